@@ -1,0 +1,66 @@
+"""Matrix products that run inside Spark tasks, each on one bounded block of profiles."""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# These routines travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MATCH_SCHEMA = "symbol string, peer_symbol string, similarity double"
+
+_SEEKERS_PER_PRODUCT = 256
+
+
+def _matrix(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(profiles)).reshape(len(profiles), -1)
+
+
+def gram_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the cells of the Gram matrix of one partition's profiles."""
+    blocks = (_matrix(batch["profile"]) for batch in batches if batch.num_rows)
+    gram = sum(block.T @ block for block in blocks)
+    if isinstance(gram, np.ndarray):
+        row, column = np.indices(gram.shape, dtype=np.int32)
+        yield pa.record_batch({"row": row.ravel(), "column": column.ravel(), "value": gram.ravel()})
+
+
+def nearest_centres(profiles: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
+    """List for each profile the numbers of its ``count`` nearest centres, nearest first."""
+    distances = np.square(centres).sum(axis=1) - 2 * _matrix(profiles) @ centres.T
+    nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
+    order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
+    ranked = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+    return pa.FixedSizeListArray.from_arrays(ranked.ravel(), count).cast(pa.list_(pa.int32()))
+
+
+def best_matches(seekers: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Table:
+    """Find each seeker's most similar candidates: at least ``n_peers``, never the seeker itself."""
+    wanted = min(n_peers + 1, candidates.num_rows)
+    seeking, offered = _matrix(seekers["profile"]), _matrix(candidates["profile"])
+    peers, similarities = [], []
+    for first in range(0, len(seeking), _SEEKERS_PER_PRODUCT):
+        products = seeking[first : first + _SEEKERS_PER_PRODUCT] @ offered.T
+        best = np.argpartition(products, -wanted, axis=1)[:, -wanted:]
+        peers.append(best.ravel())
+        similarities.append(np.take_along_axis(products, best, axis=1).ravel())
+    matches = pa.table(
+        {
+            "symbol": seekers["symbol"].take(np.repeat(np.arange(len(seeking)), wanted)),
+            "peer_symbol": candidates["symbol"].take(np.concatenate(peers)),
+            "similarity": np.concatenate(similarities),
+        }
+    )
+    return matches.filter(pc.not_equal(matches["symbol"], matches["peer_symbol"]))
+
+
+def search_block(block: pa.Table, n_peers: int) -> pa.Table:
+    """Match the rows of a block that are marked ``is_seeker`` against the others."""
+    seekers, candidates = block.filter(block["is_seeker"]), block.filter(pc.invert(block["is_seeker"]))
+    if not seekers.num_rows or not candidates.num_rows:
+        return pa.table({})
+    return best_matches(seekers, candidates, n_peers)

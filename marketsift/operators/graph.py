@@ -1,0 +1,145 @@
+"""Iterative algorithms on the graph of co-mentioned symbols.
+
+State is stored between passes, so plans stay short and a lost executor costs one pass at most.
+A hub's links are split over shards.
+"""
+
+from collections.abc import Iterator
+from itertools import islice
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketsift.operators.signals import SCORE
+from marketsift.operators.skew import ROWS_PER_SHARD, every_shard, own_shard, shard_count, with_key_summary
+from marketsift.sources.scratch import materialize
+
+DAMPING = 0.85
+
+_STEPS_PER_PASS = 6
+_FLOAT_NOISE = 1e-13
+
+
+def _both_directions(edges: DataFrame, one_end: str, other_end: str, *carried: str) -> DataFrame:
+    forward = F.struct(F.col(one_end).alias("symbol"), F.col(other_end).alias("neighbour"))
+    backward = F.struct(F.col(other_end).alias("symbol"), F.col(one_end).alias("neighbour"))
+    return edges.select(F.inline(F.array(forward, backward)), *carried)
+
+
+def _flatten_once(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on links from a ``symbol`` to a smaller ``parent``."""
+    neighbours = _both_directions(links, "symbol", "parent")
+    larger_relinked = materialize(
+        with_key_summary(neighbours, "symbol", "neighbour", least=F.min("neighbour"))
+        .where(F.col("neighbour") > F.col("symbol"))
+        .select(F.col("neighbour").alias("symbol"), F.least("symbol", "least").alias("parent"))
+        .distinct()
+    )
+    linked = F.when(F.col("parent") == F.col("least"), F.col("symbol")).otherwise(F.col("parent"))
+    return materialize(
+        with_key_summary(larger_relinked, "symbol", "parent", least=F.min("parent"))
+        .select(linked.alias("symbol"), F.col("least").alias("parent"))
+        .distinct()
+    )
+
+
+def _is_flat(links: DataFrame) -> bool:
+    """Tell whether every symbol with a parent has just that one link."""
+    degrees = _both_directions(links, "symbol", "parent").groupBy("symbol").agg(
+        F.count("*").alias("n_links"), F.bool_or(F.col("neighbour") < F.col("symbol")).alias("has_parent")
+    )
+    return degrees.where(F.col("has_parent") & (F.col("n_links") > 1)).isEmpty()
+
+
+def connected_groups(symbols: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Name each symbol's connected group by its smallest symbol, and give the group's size.
+
+    Uses the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), whose passes grow with the logarithm of the longest chain, not its length.
+    """
+    links = materialize(pairs.select(F.col("symbol_b").alias("symbol"), F.col("symbol_a").alias("parent")))
+    while not _is_flat(links):
+        links = _flatten_once(links)
+    members = materialize(
+        symbols.join(links, "symbol", "left").select("symbol", F.coalesce("parent", "symbol").alias("group_symbol"))
+    )
+    sized = with_key_summary(members, "group_symbol", "symbol", group_size=F.count("*"))
+    return sized.select("symbol", "group_symbol", "group_size")
+
+
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """Extrapolation weights that need a third of the steps of plain iteration (Golub and Varga, 1961)."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield weight
+
+
+def _spread_once(state: DataFrame, routes: DataFrame, damping: float, weight: float) -> DataFrame:
+    """Send each ``estimate`` along the routes and form the next one.
+
+    Each symbol also has a route to itself, of weight 0, that carries its own state. So a step
+    reads the state once, and several steps can be chained into one plan.
+    """
+    is_own = F.col("symbol") == F.col("neighbour")
+    kept = ("own_score", "n_shards", "estimate", "last_estimate")
+    received = (
+        state.withColumn("shard", every_shard("n_shards"))
+        .join(routes, ["symbol", "shard"])
+        .groupBy("neighbour")
+        .agg(
+            (F.sum(F.col("n_shared") * F.col("estimate")) / F.sum("n_shared")).alias("nearby"),
+            (F.count("*") - 1).alias("n_neighbours"),
+            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in kept),
+        )
+    )
+    exposure = (1 - damping) * F.col("own_score") + damping * F.col("nearby")
+    return received.select(
+        F.col("neighbour").alias("symbol"),
+        "own_score",
+        "n_neighbours",
+        "n_shards",
+        exposure.alias("exposure"),
+        (weight * exposure + (1 - weight) * F.col("last_estimate")).alias("estimate"),
+        F.col("estimate").alias("last_estimate"),
+    )
+
+
+def spillover(
+    signals: DataFrame,
+    pairs: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = 1e-6,
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """Spread one day's scores along shared-news links, to within ``tolerance`` of the fixed point.
+
+    A linked symbol's ``exposure`` is ``damping`` times the weighted mean exposure of its
+    neighbours, plus the rest of its own score. Any other symbol just keeps its score.
+    """
+    edges = _both_directions(materialize(pairs), "symbol_a", "symbol_b", "n_shared")
+    loops = edges.select("symbol", F.col("symbol").alias("neighbour"), F.lit(0).alias("n_shared")).distinct()
+    n_shards = shard_count(F.count("*"), rows_per_shard)
+    routes = with_key_summary(edges.unionByName(loops), "symbol", "neighbour", rows_per_shard, n_shards=n_shards)
+    routes = materialize(routes.withColumn("shard", own_shard("neighbour", "n_shards")))
+
+    scores = signals.select("symbol", F.col(SCORE).alias("own_score"))
+    linked = routes.where(F.col("symbol") == F.col("neighbour")).select("symbol", "n_shards")
+    state = linked.join(scores, "symbol", "left").withColumns(
+        dict.fromkeys(["own_score", "estimate", "last_estimate"], F.zeroifnull("own_score"))
+    )
+    weights = _chebyshev_weights(damping)
+    # The update is a contraction, so its last change bounds the distance to the fixed point.
+    error_bound = F.abs(F.col("exposure") - F.col("last_estimate")) * damping / (1 - damping)
+    while True:
+        for weight in islice(weights, _STEPS_PER_PASS):
+            state = _spread_once(state, routes.drop("n_shards"), damping, weight)
+        state = materialize(state)
+        if state.where(error_bound > tolerance + _FLOAT_NOISE * F.abs("exposure")).isEmpty():
+            break
+
+    unlinked = scores.join(linked, "symbol", "left_anti").withColumns(
+        {"n_neighbours": F.lit(0), "exposure": F.col("own_score")}
+    )
+    return state.select(*unlinked.columns).unionByName(unlinked)

@@ -1,0 +1,167 @@
+"""NumPy routines that run inside Spark tasks, on the histories of many symbols at once.
+
+The statistics take a column that holds the histories one after the other, with NaN for null, and
+for each row the bounds ``start`` and ``stop`` of its span. Each result is computed from its span
+alone, never by updating the previous one. So an outlier leaves no trace once it drops out, and
+the result is the same to the last bit however the symbols are batched.
+"""
+
+from collections.abc import Callable, Mapping
+from functools import wraps
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+_CELLS_PER_BLOCK = 100_000
+
+
+class Span(NamedTuple):
+    """The rows from ``oldest`` to ``newest`` bars ago, both included. The current bar is 0."""
+
+    oldest: int
+    newest: int
+
+
+class Statistic(NamedTuple):
+    """One of this module's statistics, applied to some columns over a span."""
+
+    kernel: Callable[..., np.ndarray]
+    columns: tuple[str, ...]
+    span: Span
+
+
+def extend_histories(histories: pa.Array, order: str, statistics: Mapping[str, Statistic]) -> pa.Array:
+    """Sort each list of bars by the field ``order`` and give each bar one more field per statistic."""
+    lengths = histories.value_lengths().to_numpy()
+    offsets = np.append(0, lengths.cumsum())
+    first_row = np.repeat(offsets[:-1], lengths)
+    bars = histories.flatten()
+    days = bars.field(order).cast(pa.int32()).to_numpy()
+    bars = bars.take(np.argsort((first_row << 32) + days, kind="stable"))
+
+    row = np.arange(len(bars))
+    fields = {field.name: bars.field(field.name) for field in bars.type}
+    with np.errstate(all="ignore"):
+        for name, (kernel, columns, span) in statistics.items():
+            start = np.maximum(row - span.oldest, first_row)
+            stop = np.maximum(row - span.newest + 1, first_row)
+            values = (np.asarray(fields[column], dtype=float) for column in columns)
+            fields[name] = pa.array(kernel(start, stop, *values), from_pandas=True)
+    extended = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), extended)
+
+
+def _reduce(operation: np.ufunc, start: np.ndarray, stop: np.ndarray, values: np.ndarray):
+    bounds = np.column_stack([start, stop]).ravel()
+    reduced = operation.reduceat(np.append(values, np.nan), bounds)[::2]
+    return np.where(stop > start, reduced, np.nan)
+
+
+def maximum(start: np.ndarray, stop: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The greatest value of each span."""
+    return _reduce(np.fmax, start, stop, values)
+
+
+def minimum(start: np.ndarray, stop: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The least value of each span."""
+    return _reduce(np.fmin, start, stop, values)
+
+
+def mean(start: np.ndarray, stop: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The mean of each span."""
+    known = ~np.isnan(values)
+    n_known = np.append(0, known.cumsum())
+    return _reduce(np.add, start, stop, np.where(known, values, 0)) / (n_known[stop] - n_known[start])
+
+
+def _on_span_matrix(statistic: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
+    """Hand a statistic each column as a matrix with one NaN-padded span per row.
+
+    The matrices are built a block of rows at a time, so that they stay in the processor's cache.
+    """
+
+    @wraps(statistic)
+    def over_spans(start: np.ndarray, stop: np.ndarray, *columns: np.ndarray, **options):
+        steps = np.arange(max(1, (stop - start).max()))
+        padded = [np.append(column, np.nan) for column in columns]
+        block_rows = max(1, _CELLS_PER_BLOCK // len(steps))
+        results = []
+        for first in range(0, len(start), block_rows):
+            block = slice(first, first + block_rows)
+            cells = start[block, None] + steps
+            cells[cells >= stop[block, None]] = -1
+            results.append(statistic(*(column[cells] for column in padded), **options))
+        return np.concatenate(results)
+
+    return over_spans
+
+
+def _count(spans: np.ndarray) -> np.ndarray:
+    return spans.shape[1] - np.isnan(spans).sum(axis=1)
+
+
+def _centre(spans: np.ndarray) -> np.ndarray:
+    """Subtract each span's mean and turn its gaps into 0. Equal values give exact zeros."""
+    gaps = np.isnan(spans)
+    centred = spans - np.fmin.reduce(spans, axis=1, keepdims=True)
+    centred[gaps] = 0
+    centred -= (centred.sum(axis=1) / _count(spans))[:, None]
+    centred[gaps] = 0
+    return centred
+
+
+@_on_span_matrix
+def deviation(spans: np.ndarray) -> np.ndarray:
+    """The population standard deviation of each span."""
+    return np.sqrt(np.square(_centre(spans)).sum(axis=1) / _count(spans))
+
+
+@_on_span_matrix
+def median(spans: np.ndarray) -> np.ndarray:
+    """The median of each span, averaging two middle values."""
+    rows, count = np.arange(len(spans)), _count(spans)
+    spans.sort(axis=1)
+    return (spans[rows, (count - 1) // 2] + spans[rows, count // 2]) / 2
+
+
+@_on_span_matrix
+def slope(y: np.ndarray, x: np.ndarray, min_pairs: int) -> np.ndarray:
+    """The least-squares slope of y on x over each span's complete pairs; NaN if x is constant."""
+    incomplete = np.isnan(x) | np.isnan(y)
+    x[incomplete] = y[incomplete] = np.nan
+    enough = _count(x) >= min_pairs
+    x, y = _centre(x), _centre(y)
+    return np.where(enough, (x * y).sum(axis=1) / (x * x).sum(axis=1), np.nan)
+
+
+def decayed_mean(start: np.ndarray, stop: np.ndarray, values: np.ndarray, decay: float) -> np.ndarray:
+    """The exponentially weighted mean of spans that reach back to the symbol's first row."""
+    weighted = pd.Series(values).groupby(start).ewm(alpha=1 - decay, adjust=False, ignore_na=True)
+    return np.where(stop > start, weighted.mean().to_numpy()[stop - 1], np.nan)
+
+
+def clip_outliers(samples: pa.Array) -> pa.Array:
+    """Remove from each list the values over three deviations from its mean, until none is left."""
+    sizes = samples.value_lengths().to_numpy().astype(np.int64)
+    values = samples.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    n_passes = np.zeros(len(sizes), dtype=np.int32)
+    raw_deviations = None
+    while True:
+        n_kept = np.bincount(owner)
+        means = np.bincount(owner, values) / n_kept
+        distances = np.abs(values - means[owner])
+        deviations = np.sqrt(np.bincount(owner, distances**2) / n_kept)
+        if raw_deviations is None:
+            raw_deviations = deviations
+        outlying = distances - 3 * deviations[owner] > 1e-12
+        if not outlying.any():
+            break
+        n_passes[np.unique(owner[outlying])] += 1
+        values, owner = values[~outlying], owner[~outlying]
+    return pa.StructArray.from_arrays(
+        [sizes, sizes - n_kept, n_passes, means, deviations, raw_deviations],
+        ["n_returns", "n_removed", "n_rounds", "clean_mean", "clean_std", "raw_std"],
+    )

@@ -1,0 +1,88 @@
+"""Upserts on plain Parquet that write only what changed and are safe to stop at any point."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from marketsift.sources import files
+
+_FULL, _CHANGES = "full", "changes"
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A keyed table stored as a full copy and the folders of changes that came after it.
+
+    Every write goes to a new numbered folder, which counts once Spark has marked it complete, so
+    readers never see half a write and a stopped one loses nothing. After ``max_changes`` folders
+    the next write starts a new full copy. A table takes one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: tuple[str, ...]
+    max_changes: int = 16
+
+    @property
+    def columns(self) -> list[str]:
+        """The table's column names."""
+        return StructType.fromDDL(self.schema).names
+
+    def read(self) -> DataFrame:
+        """Read the rows as they stand now. Later writes do not affect the result."""
+        folders = self._live_folders()
+        if not folders:
+            return files.empty_table(self.spark, self.schema)
+        full_copy = self.spark.read.schema(self.schema).parquet(folders[0])
+        if len(folders) == 1:
+            return full_copy
+        changes = self.spark.read.schema(f"{self.schema}, removed boolean").parquet(*folders[1:])
+        newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("newest")
+        return self._apply(changes.groupBy(*self.key).agg(newest).select("newest.*"), full_copy)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows that are unique in the key, replacing the stored rows of their keys."""
+        self._write(rows.select(*self.columns, F.lit(False).alias("removed")))
+
+    def replace(self, old_rows: DataFrame, new_rows: DataFrame) -> None:
+        """Swap part of the stored rows for new ones. Only the differences are written."""
+        old = old_rows.select(*self.key, F.struct(*self.columns).alias("old"))
+        new = new_rows.select(*self.key, F.struct(*self.columns).alias("new"))
+        differences = old.join(new, list(self.key), "full").where(~F.equal_null("old", "new"))
+        changes = differences.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("removed"))
+        self._write(changes.select("row.*", "removed"))
+
+    def obsolete_folders(self) -> list[str]:
+        """List the folders before the newest full copy, which a retention job may delete."""
+        live = self._live_folders()
+        return [folder for folder in self._all_folders() if live and folder < live[0]]
+
+    def _apply(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        same_key = [F.equal_null(f"stored.{name}", f"change.{name}") for name in self.key]
+        unchanged = stored.alias("stored").join(changes.alias("change"), same_key, "left_anti")
+        return unchanged.unionByName(changes.where(~F.col("removed")).drop("removed"))
+
+    def _write(self, changes: DataFrame) -> None:
+        n_live = len(self._live_folders())
+        if n_live == 0:
+            changes.where(~F.col("removed")).drop("removed").write.parquet(self._next_folder(_FULL))
+            return
+        changes.write.parquet(self._next_folder(_CHANGES))
+        if n_live > self.max_changes:
+            self.read().write.parquet(self._next_folder(_FULL))
+
+    def _all_folders(self) -> list[str]:
+        return files.glob(self.spark, self.path, f"*.{{{_FULL},{_CHANGES}}}")
+
+    def _live_folders(self) -> list[str]:
+        """The newest complete full copy, followed by the complete changes since."""
+        complete = [marker.rpartition("/")[0] for marker in files.glob(self.spark, self.path, "*/_SUCCESS")]
+        full_copies = [folder for folder in complete if folder.endswith(_FULL)]
+        return complete[complete.index(full_copies[-1]):] if full_copies else []
+
+    def _next_folder(self, kind: str) -> str:
+        numbers = (int(folder.rpartition("/")[2].partition(".")[0]) for folder in self._all_folders())
+        return f"{self.path}/{max(numbers, default=0) + 1:010d}.{kind}"

@@ -1,0 +1,47 @@
+"""Starting streams with a durable checkpoint and state that may outgrow memory."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from marketsift.sources.lake import Lake
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = writer.trigger(**trigger).option("checkpointLocation", lake.path(f"checkpoints/{name}"))
+    # A query copies the session's options as it starts, so the defaults need not outlast this call.
+    conf = lake.spark.conf
+    defaulted = [option for option in _STATE_ON_DISK if conf.get(option, None) is None]
+    try:
+        for option in defaulted:
+            conf.set(option, _STATE_ON_DISK[option])
+        return writer.start()
+    finally:
+        for option in defaulted:
+            conf.unset(option)
+
+
+def start_updates(
+    rows: DataFrame, apply: Callable[[DataFrame], object], lake: Lake, name: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch of new or changed rows to ``apply``, which must be safe to repeat.
+
+    With ``every``, such as "1 minute", the stream keeps running. Without, it takes what has landed
+    and stops.
+    """
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+    return _start(writer, lake, name, every)
+
+
+def start_appends(rows: DataFrame, lake: Lake, name: str, every: str | None) -> StreamingQuery:
+    """Append each batch of rows exactly once to the lake's Parquet folder ``live/<name>``."""
+    writer = rows.writeStream.format("parquet").option("path", lake.path(f"live/{name}"))
+    return _start(writer, lake, name, every)
