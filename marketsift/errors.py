@@ -13,6 +13,10 @@ class InvalidDateError(MarketSiftError, ValueError):
     """A date given as an argument or a setting is not a date."""
 
 
+class InvalidSettingsError(MarketSiftError, ValueError):
+    """The settings cannot be read, or hold a name or value that no job can use."""
+
+
 class StepError(MarketSiftError):
     """A step of a longer job failed. The steps before it are finished and stay."""
 

@@ -1,4 +1,4 @@
-"""Training runs. Each saves ``model`` and ``report`` in a folder and returns its predictions."""
+"""Training runs. Each saves ``model``, ``predictions`` and a held-out ``report`` in a folder."""
 
 import logging
 
@@ -22,6 +22,12 @@ def _save_model(model: LogisticRegressionModel, folder: str) -> None:
     model.write().overwrite().save(f"{folder}/model")
 
 
+def _save_predictions(predictions: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/predictions"
+    predictions.write.mode("overwrite").parquet(path)
+    return predictions.sparkSession.read.schema(predictions.schema).parquet(path)
+
+
 def _save_report(report: DataFrame, folder: str) -> None:
     path = f"{folder}/report"
     report.write.mode("overwrite").json(path)
@@ -35,7 +41,7 @@ def train_tone_model(archive: DataFrame, labels: DataFrame, folder: str) -> Data
     model = tone.fit_tone_model(examples)
     if model is not None:
         _save_model(model, folder)
-    predictions = materialize(tone.predict_tone(examples, model).drop("title", "text"))
+    predictions = _save_predictions(tone.predict_tone(examples, model).drop("title", "text"), folder)
     _save_report(tone.tone_report(predictions), folder)
     return predictions
 
@@ -53,5 +59,6 @@ def train_next_bar_model(market: Market, folder: str) -> DataFrame:
         predictions = next_bar.predict_next_bar(examples, model)
     else:
         predictions = examples.withColumn("probability", F.lit(rate))
+    predictions = _save_predictions(predictions.drop("inputs"), folder)
     _save_report(next_bar.next_bar_report(predictions, rate), folder)
-    return predictions.drop("inputs")
+    return predictions

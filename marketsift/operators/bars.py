@@ -1,6 +1,6 @@
 """From overlapping price snapshots to one bar per symbol and date, and the history of its versions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsift.functions.numeric import finite, relative_change
@@ -69,6 +69,11 @@ def bar_versions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def is_known_on(day: Column) -> Column:
+    """Tell whether a row of ``bar_versions`` was the standing version on a snapshot day."""
+    return (F.col("known_from") <= day) & (F.isnull("known_until") | (day < F.col("known_until")))
+
+
 def restatements(versions: DataFrame) -> DataFrame:
     """List every field that differs between consecutive ``bar_versions`` of a bar."""
     bar = Window.partitionBy(*BAR_KEY).orderBy("known_from")

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.operators.bars import bar_versions
+from marketsift.operators.bars import bar_versions, is_known_on
 from marketsift.operators.calendars import day_array, list_days, number_days
 from marketsift.operators.features import last_bar_features
 from marketsift.operators.ranking import with_position
@@ -40,8 +40,7 @@ def signals_as_known(
         .repartition("symbol")
         .join(first_listed, "symbol")
         .select("*", F.inline(_replay_days(price_snapshots)))
-        .where(as_of >= F.greatest("known_from", "listed_from"))
-        .where(F.isnull("known_until") | (as_of < F.col("known_until")))
+        .where(is_known_on(as_of) & (as_of >= F.col("listed_from")))
         .select("symbol", "as_of", "latest_date", "date", "high", "low", "close", "volume")
     )
     features = last_bar_features(known_bars, settings, series=("symbol", "as_of"))

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.streaming import fetch_health, news, news_windows, prices, universe
+from marketsift.streaming.feed import Feed
 
 
-def _catch_up(start: Callable[[Inputs, Lake], StreamingQuery], spark: SparkSession, folder: str) -> Lake:
+def _catch_up(start: Callable[[Feed], StreamingQuery], spark: SparkSession, folder: str) -> Lake:
     lake = Lake.temporary(spark)
-    start(Inputs(spark, folder), lake).awaitTermination()
+    start(Feed(Inputs(spark, folder), lake)).awaitTermination()
     return lake
 
 

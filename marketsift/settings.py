@@ -5,7 +5,7 @@ import tomllib
 from dataclasses import dataclass, fields
 from pathlib import Path
 
-from marketsift.errors import InvalidDateError
+from marketsift.errors import InvalidDateError, InvalidSettingsError
 
 DateLike = dt.date | str
 
@@ -44,15 +44,18 @@ class Settings:
 
     def __post_init__(self):
         if min(self.price_lookback_days, self.ret_lookback_days, self.vol_lookback_days) < 2:
-            raise ValueError("a lookback must be at least 2 days to cover an earlier bar")
+            raise InvalidSettingsError("a lookback must be at least 2 days to cover an earlier bar")
 
     @classmethod
     def from_toml(cls, path: str) -> "Settings":
         """Read settings from a TOML file. Keys that it leaves out keep their defaults."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise InvalidSettingsError(f"cannot read the settings in {path}: {error}") from error
         unknown = values.keys() - {field.name for field in fields(cls)}
         if unknown:
-            raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
+            raise InvalidSettingsError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
         return cls(**values)
 
 

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketsift.settings import DEFAULTS, Settings
-from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.sources.upsert_table import UpsertTable
-from marketsift.streaming.runner import start_updates
+from marketsift.streaming.feed import Feed
 
-_FEEDS = ("member", "price", "news")
+_CALL_KINDS = ("member", "price", "news")
 _MINUTES = """
     minute_start timestamp, n_member_calls bigint, n_price_calls bigint, n_news_calls bigint,
     n_errors bigint, quota_share double
@@ -23,21 +21,19 @@ def _minutes(lake: Lake) -> UpsertTable:
     return lake.upsert_table("live/fetch_health", _MINUTES, "minute_start")
 
 
-def start_fetch_health(
-    inputs: Inputs, lake: Lake, every: str | None = None, settings: Settings = DEFAULTS
-) -> StreamingQuery:
-    """Count the calls of all three feeds by the minute in which they were made."""
-    feeds = (
-        inputs.stream(f"{feed}_payloads").select(F.lit(feed).alias("feed"), "fetched_at", "error")
-        for feed in _FEEDS
+def start_fetch_health(feed: Feed) -> StreamingQuery:
+    """Count the calls of all three kinds by the minute in which they were made."""
+    calls = (
+        feed.inputs.stream(f"{kind}_payloads").select(F.lit(kind).alias("kind"), "fetched_at", "error")
+        for kind in _CALL_KINDS
     )
-    minutes = reduce(DataFrame.unionByName, feeds).groupBy(F.window("fetched_at", "1 minute")).agg(
-        *(F.count_if(F.col("feed") == feed).alias(f"n_{feed}_calls") for feed in _FEEDS),
+    minutes = reduce(DataFrame.unionByName, calls).groupBy(F.window("fetched_at", "1 minute")).agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}_calls") for kind in _CALL_KINDS),
         F.count("error").alias("n_errors"),
-        (F.count("*") / settings.calls_per_minute).alias("quota_share"),
+        (F.count("*") / feed.settings.calls_per_minute).alias("quota_share"),
     )
     rows = minutes.withColumn("minute_start", F.col("window.start"))
-    return start_updates(rows, _minutes(lake).upsert, lake, "fetch_health", every)
+    return feed.update("fetch_health", rows, _minutes(feed.lake).upsert)
 
 
 def fetch_health(lake: Lake) -> DataFrame:

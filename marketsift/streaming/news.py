@@ -10,13 +10,11 @@ from marketsift.operators.payloads import NEWS_RESPONSE_ORDER, current_news_resp
 from marketsift.operators.ranking import superseding
 from marketsift.operators.skew import every_shard, own_shard
 from marketsift.operators.universe import conform_universe
-from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.files import read_or_empty
-from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
 from marketsift.sources.upsert_table import UpsertTable
-from marketsift.streaming.runner import start_appends, start_updates
+from marketsift.streaming.feed import Feed
 
 DAYS_BEFORE_EARNINGS = 1
 DAYS_AFTER_EARNINGS = 2
@@ -38,9 +36,9 @@ _EARNINGS_NEWS = """
 """
 
 
-def distinct_articles(inputs: Inputs) -> DataFrame:
+def distinct_articles(feed: Feed) -> DataFrame:
     """Stream each archived article once, scored and without its text."""
-    scored = score_articles(inputs.stream("news_articles"))
+    scored = score_articles(feed.inputs.stream("news_articles"))
     return scored.select("article_id", "symbol", "sentiment", "published_ts", "fetched_at").dropDuplicates(["article_id"])
 
 
@@ -48,17 +46,15 @@ def _digests(lake: Lake) -> UpsertTable:
     return lake.upsert_table("live/news_skew", _DIGESTS, "symbol")
 
 
-def start_news_skew(
-    inputs: Inputs, lake: Lake, every: str | None = None, settings: Settings = DEFAULTS
-) -> StreamingQuery:
+def start_news_skew(feed: Feed) -> StreamingQuery:
     """Keep each symbol's digest of its latest successful news response. Only winners are decoded."""
-    digests = _digests(lake)
+    digests = _digests(feed.lake)
 
     def digest(batch: DataFrame) -> None:
         newer = materialize(superseding(current_news_responses(batch), digests.read(), digests.key, NEWS_RESPONSE_ORDER))
-        digests.upsert(with_news_digest(newer, decode_articles(newer, settings.articles_per_symbol)))
+        digests.upsert(with_news_digest(newer, decode_articles(newer, feed.settings.articles_per_symbol)))
 
-    return start_updates(inputs.stream("news_payloads"), digest, lake, "news_skew", every)
+    return feed.update("news_skew", feed.inputs.stream("news_payloads"), digest)
 
 
 def news_skew(lake: Lake) -> DataFrame:
@@ -67,17 +63,17 @@ def news_skew(lake: Lake) -> DataFrame:
     return _digests(lake).read().select("symbol", standing, *COUNT_COLUMNS, "skew", "headlines")
 
 
-def start_new_stories(inputs: Inputs, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_new_stories(feed: Feed) -> StreamingQuery:
     """Publish each story of a listed symbol once, when it is first seen."""
-    companies = materialize(conform_universe(inputs.read("bronze_universe")))
+    companies = materialize(conform_universe(feed.inputs.read("bronze_universe")))
     stories = (
-        with_sentiment(inputs.stream("news_articles"))
+        with_sentiment(feed.inputs.stream("news_articles"))
         .select("symbol", story_key().alias("story_key"), "article_id", "title", "sentiment")
         .dropDuplicates(["symbol", "story_key"])
         .join(companies, "symbol")
         .select("symbol", "story_key", "company_name", "sector", "article_id", "title", "sentiment")
     )
-    return start_appends(stories, lake, "stories", every)
+    return feed.append("stories", stories)
 
 
 def new_stories(lake: Lake) -> DataFrame:
@@ -85,14 +81,14 @@ def new_stories(lake: Lake) -> DataFrame:
     return read_or_empty(lake.spark, lake.path("live/stories"), _STORIES)
 
 
-def start_earnings_news(inputs: Inputs, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_earnings_news(feed: Feed) -> StreamingQuery:
     """Pair announcements with the articles published around them, whichever arrives first.
 
     The join is keyed by day as well as symbol, so a row meets the state of its own days only.
     """
     nearby_days = F.explode(F.lit(list(range(-DAYS_BEFORE_EARNINGS, DAYS_AFTER_EARNINGS + 1))))
     announcements = (
-        inputs.stream("earnings_reports")
+        feed.inputs.stream("earnings_reports")
         .select("symbol", "announced_at")
         .dropna()
         .dropDuplicates()
@@ -100,7 +96,7 @@ def start_earnings_news(inputs: Inputs, lake: Lake, every: str | None = None) ->
         .withColumn("day", F.date_add(utc_date("announced_at"), "day"))
         .withColumn("shard", every_shard(F.lit(_EARNINGS_SHARDS)))
     )
-    articles = distinct_articles(inputs).withColumns(
+    articles = distinct_articles(feed).withColumns(
         {"day": utc_date("published_ts"), "shard": own_shard("article_id", F.lit(_EARNINGS_SHARDS))}
     )
     published = F.col("published_ts")
@@ -113,7 +109,7 @@ def start_earnings_news(inputs: Inputs, lake: Lake, every: str | None = None) ->
         .where(is_nearby)
         .select("symbol", "announced_at", "article_id", "published_ts", phase.alias("phase"), "sentiment")
     )
-    return start_appends(pairs, lake, "earnings_news", every)
+    return feed.append("earnings_news", pairs)
 
 
 def earnings_news(lake: Lake) -> DataFrame:

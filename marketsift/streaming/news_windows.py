@@ -6,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketsift.functions.dates import add_hours
 from marketsift.functions.sentiment import skew, tone_counts
-from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
 from marketsift.sources.upsert_table import UpsertTable
+from marketsift.streaming.feed import Feed
 from marketsift.streaming.news import distinct_articles
-from marketsift.streaming.runner import start_updates
 
 WINDOW_LENGTH = "72 hours"
 WINDOW_SLIDE = "24 hours"
@@ -30,15 +29,15 @@ def _windows(lake: Lake) -> UpsertTable:
     return lake.upsert_table("live/sentiment_windows", _WINDOWS, "symbol", "window_start")
 
 
-def start_sentiment_windows(inputs: Inputs, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_sentiment_windows(feed: Feed) -> StreamingQuery:
     """Count each symbol's articles by tone in three-day windows that start every UTC midnight."""
-    timed = distinct_articles(inputs).withColumn("time", F.coalesce("published_ts", "fetched_at"))
+    timed = distinct_articles(feed).withColumn("time", F.coalesce("published_ts", "fetched_at"))
     windows = (
         timed.groupBy("symbol", F.window("time", WINDOW_LENGTH, WINDOW_SLIDE))
         .agg(F.count("*").alias("n_articles"), *tone_counts())
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end"), "skew": skew()})
     )
-    return start_updates(windows, _windows(lake).upsert, lake, "sentiment_windows", every)
+    return feed.update("sentiment_windows", windows, _windows(feed.lake).upsert)
 
 
 def sentiment_windows(lake: Lake) -> DataFrame:
@@ -69,7 +68,7 @@ def _bursts(lake: Lake) -> UpsertTable:
     return lake.upsert_table("live/news_bursts", _BURSTS, "symbol", "burst_start")
 
 
-def start_news_bursts(inputs: Inputs, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_news_bursts(feed: Feed) -> StreamingQuery:
     """Keep the runs of articles on one symbol that were published less than two hours apart.
 
     Spark's session windows can only drop late rows or emit every session again. So articles are
@@ -77,9 +76,9 @@ def start_news_bursts(inputs: Inputs, lake: Lake, every: str | None = None) -> S
     slots of each touched symbol are then joined. A late article may thus merge two stored bursts,
     and a symbol has twelve slots a day however much is written about it.
     """
-    slots, bursts = lake.upsert_table("live/news_slots", _SLOTS, "symbol", "slot"), _bursts(lake)
+    slots, bursts = feed.lake.upsert_table("live/news_slots", _SLOTS, "symbol", "slot"), _bursts(feed.lake)
     slot_counts = (
-        distinct_articles(inputs)
+        distinct_articles(feed)
         .groupBy("symbol", F.window("published_ts", f"{BURST_GAP_HOURS} hours"))
         .agg(
             F.min("published_ts").alias("burst_start"),
@@ -96,7 +95,7 @@ def start_news_bursts(inputs: Inputs, lake: Lake, every: str | None = None) -> S
         old_bursts, all_slots = (table.read().join(changed, "symbol", "left_semi") for table in (bursts, slots))
         bursts.replace(old_bursts, join_slots(all_slots))
 
-    return start_updates(slot_counts, revise, lake, "news_bursts", every)
+    return feed.update("news_bursts", slot_counts, revise)
 
 
 def news_bursts(lake: Lake) -> DataFrame:

@@ -11,34 +11,29 @@ from marketsift.market import Market
 from marketsift.operators import payloads
 from marketsift.operators.calendars import list_days
 from marketsift.operators.ranking import superseding
+from marketsift.operators.signals import BRIEF_COLUMNS, SIGNAL_KEY
 from marketsift.operators.universe import conform_universe, current_members
-from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources import schemas
-from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
 from marketsift.sources.upsert_table import UpsertTable
-from marketsift.streaming.runner import start_updates
+from marketsift.streaming.feed import Feed
 
 _VERDICTS = f"{schemas.REJECTED_PRICES}, bars array<struct<{schemas.BAR}>>"
-_ALERTS = """
-    symbol string, run_date date, ret_1d double, z_ret_1d double, rvol_60 double,
-    event_flag_count int, interestingness_score double
-"""
 
 
 def _verdicts(lake: Lake) -> UpsertTable:
     return lake.upsert_table("live/price_responses", _VERDICTS, *payloads.PRICE_REQUEST)
 
 
-def start_price_ingest(inputs: Inputs, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_price_ingest(feed: Feed) -> StreamingQuery:
     """Route the current members' price responses to bronze or the quarantine as they land.
 
     A later response replaces an earlier one's bars, even by none. So the standing verdicts are
     stored first, and the days that a batch touches are then written from them.
     """
-    members = materialize(current_members(inputs.read("bronze_universe")))
-    verdicts = _verdicts(lake)
+    members = materialize(current_members(feed.inputs.read("bronze_universe")))
+    verdicts = _verdicts(feed.lake)
 
     def ingest(batch: DataFrame) -> None:
         days = list_days(batch, "ingestion_date")
@@ -48,10 +43,10 @@ def start_price_ingest(inputs: Inputs, lake: Lake, every: str | None = None) ->
         verdicts.upsert(payloads.judge_price_responses(newer))
 
         standing = verdicts.read().where(is_touched)
-        lake.bronze_prices.replace_days(payloads.accepted_bars(standing), days)
-        lake.rejected_prices.replace_days(payloads.rejected_responses(standing), days)
+        feed.lake.bronze_prices.replace_days(payloads.accepted_bars(standing), days)
+        feed.lake.rejected_prices.replace_days(payloads.rejected_responses(standing), days)
 
-    return start_updates(inputs.stream("price_payloads"), ingest, lake, "price_responses", every)
+    return feed.update("price_responses", feed.inputs.stream("price_payloads"), ingest)
 
 
 def price_ingest_status(lake: Lake) -> DataFrame:
@@ -65,10 +60,10 @@ def price_ingest_status(lake: Lake) -> DataFrame:
     return verdicts.join(stored, list(payloads.PRICE_REQUEST), "left").fillna({"n_bars": 0})
 
 
-def start_price_upserts(inputs: Inputs, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_price_upserts(feed: Feed) -> StreamingQuery:
     """Keep the merged price table current. The newest snapshot wins, not the last row to arrive."""
-    snapshots = inputs.stream("bronze_prices")
-    return start_updates(snapshots, lambda batch: merge_prices(batch, lake.merged_prices), lake, "prices", every)
+    snapshots = feed.inputs.stream("bronze_prices")
+    return feed.update("prices", snapshots, lambda batch: merge_prices(batch, feed.lake.merged_prices))
 
 
 def merged_prices(lake: Lake) -> DataFrame:
@@ -77,25 +72,25 @@ def merged_prices(lake: Lake) -> DataFrame:
 
 
 def _alerts(lake: Lake) -> UpsertTable:
-    return lake.upsert_table("live/alerts", _ALERTS, "symbol", "run_date")
+    return lake.upsert_table("live/alerts", schemas.SIGNALS, *SIGNAL_KEY)
 
 
-def start_alerts(inputs: Inputs, lake: Lake, every: str | None = None, settings: Settings = DEFAULTS) -> StreamingQuery:
+def start_alerts(feed: Feed) -> StreamingQuery:
     """Raise, revise and withdraw alerts as bars and their corrections arrive.
 
     A correction of any age changes up to a year of later signals, so the bars are kept in a table
     of the stream's own and each batch's symbols are scored again from it.
     """
-    universe = materialize(conform_universe(inputs.read("bronze_universe")))
-    bars = lake.upsert_table("live/alert_bars", schemas.BRONZE_PRICES, "symbol", "date")
+    universe = materialize(conform_universe(feed.inputs.read("bronze_universe")))
+    bars = feed.lake.upsert_table("live/alert_bars", schemas.BRONZE_PRICES, "symbol", "date")
 
     def revise(batch: DataFrame) -> None:
         prices = merge_prices(batch, bars).drop("ingestion_date")
-        update_signals(Market(prices, universe, settings), _alerts(lake), batch, only_passed=True)
+        update_signals(Market(prices, universe, feed.settings), _alerts(feed.lake), batch, only_passed=True)
 
-    return start_updates(inputs.stream("bronze_prices"), revise, lake, "alerts", every)
+    return feed.update("alerts", feed.inputs.stream("bronze_prices"), revise)
 
 
 def alerts(lake: Lake) -> DataFrame:
     """Read the standing alerts: the bars that pass the screen by all that has arrived."""
-    return _alerts(lake).read()
+    return _alerts(lake).read().select(*SIGNAL_KEY, *BRIEF_COLUMNS)

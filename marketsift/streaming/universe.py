@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketsift.operators.universe import listing_state, mark_current
-from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.sources.upsert_table import UpsertTable
-from marketsift.streaming.runner import start_updates
+from marketsift.streaming.feed import Feed
 
 _STATE = """
     symbol string, company_name string, sector string, sub_sector string,
@@ -19,9 +18,9 @@ def _state(lake: Lake) -> UpsertTable:
     return lake.upsert_table("live/universe", _STATE, "symbol")
 
 
-def start_universe_state(inputs: Inputs, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_universe_state(feed: Feed) -> StreamingQuery:
     """Upsert each symbol's newest attributes and the days it was seen, in any order of arrival."""
-    return start_updates(listing_state(inputs.stream("bronze_universe")), _state(lake).upsert, lake, "universe", every)
+    return feed.update("universe", listing_state(feed.inputs.stream("bronze_universe")), _state(feed.lake).upsert)
 
 
 def universe_state(lake: Lake) -> DataFrame:
