@@ -1,4 +1,4 @@
-"""NumPy routines that run inside Spark tasks, on the histories of many symbols at once.
+"""Statistics on the histories of many symbols at once.
 
 The statistics take a column that holds the histories one after the other, with NaN for null, and
 for each row the bounds ``start`` and ``stop`` of its span. Each result is computed from its span
@@ -13,8 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-_CELLS_PER_BLOCK = 100_000
+_CELLS_PER_BLOCK = 50_000
 
 
 class Span(NamedTuple):
@@ -32,8 +33,10 @@ class Statistic(NamedTuple):
     span: Span
 
 
-def extend_histories(histories: pa.Array, order: str, statistics: Mapping[str, Statistic]) -> pa.Array:
-    """Sort each list of bars by the field ``order`` and give each bar one more field per statistic."""
+def extend_histories(
+    histories: pa.Array, order: str, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]
+) -> pa.Array:
+    """Sort each list of bars by the field ``order``, and add the lagged fields and the statistics."""
     lengths = histories.value_lengths().to_numpy()
     offsets = np.append(0, lengths.cumsum())
     first_row = np.repeat(offsets[:-1], lengths)
@@ -43,6 +46,8 @@ def extend_histories(histories: pa.Array, order: str, statistics: Mapping[str, S
 
     row = np.arange(len(bars))
     fields = {field.name: bars.field(field.name) for field in bars.type}
+    previous_row = pa.array(row - 1, mask=row == first_row)
+    fields |= {name: fields[column].take(previous_row) for name, column in lagged.items()}
     with np.errstate(all="ignore"):
         for name, (kernel, columns, span) in statistics.items():
             start = np.maximum(row - span.oldest, first_row)
@@ -53,7 +58,7 @@ def extend_histories(histories: pa.Array, order: str, statistics: Mapping[str, S
     return pa.ListArray.from_arrays(offsets.astype(np.int32), extended)
 
 
-def _reduce(operation: np.ufunc, start: np.ndarray, stop: np.ndarray, values: np.ndarray):
+def _reduce(operation: np.ufunc, start: np.ndarray, stop: np.ndarray, values: np.ndarray) -> np.ndarray:
     bounds = np.column_stack([start, stop]).ravel()
     reduced = operation.reduceat(np.append(values, np.nan), bounds)[::2]
     return np.where(stop > start, reduced, np.nan)
@@ -83,46 +88,53 @@ def _on_span_matrix(statistic: Callable[..., np.ndarray]) -> Callable[..., np.nd
     """
 
     @wraps(statistic)
-    def over_spans(start: np.ndarray, stop: np.ndarray, *columns: np.ndarray, **options):
-        steps = np.arange(max(1, (stop - start).max()))
-        padded = [np.append(column, np.nan) for column in columns]
-        block_rows = max(1, _CELLS_PER_BLOCK // len(steps))
+    def over_spans(start: np.ndarray, stop: np.ndarray, *columns: np.ndarray, **options) -> np.ndarray:
+        lengths = stop - start
+        width = max(1, lengths.max())
+        views = [sliding_window_view(np.pad(column, (0, width)), width) for column in columns]
+        past_end = np.arange(width) >= np.arange(width + 1)[:, None]
+        block_rows = max(1, _CELLS_PER_BLOCK // width)
         results = []
         for first in range(0, len(start), block_rows):
             block = slice(first, first + block_rows)
-            cells = start[block, None] + steps
-            cells[cells >= stop[block, None]] = -1
-            results.append(statistic(*(column[cells] for column in padded), **options))
+            matrices = [view[start[block]] for view in views]
+            for matrix in matrices:
+                matrix[past_end[lengths[block]]] = np.nan
+            results.append(statistic(*matrices, **options))
         return np.concatenate(results)
 
     return over_spans
 
 
-def _count(spans: np.ndarray) -> np.ndarray:
-    return spans.shape[1] - np.isnan(spans).sum(axis=1)
+def _row_dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
 
 
-def _centre(spans: np.ndarray) -> np.ndarray:
-    """Subtract each span's mean and turn its gaps into 0. Equal values give exact zeros."""
-    gaps = np.isnan(spans)
-    centred = spans - np.fmin.reduce(spans, axis=1, keepdims=True)
-    centred[gaps] = 0
-    centred -= (centred.sum(axis=1) / _count(spans))[:, None]
-    centred[gaps] = 0
-    return centred
+def _centre(spans: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Subtract each span's mean in place, turn its gaps into 0 and return its number of values.
+
+    Measuring from the span's first value keeps precision, and gives equal values exact zeros.
+    """
+    count = spans.shape[1] - gaps.sum(axis=1, dtype=np.int32)
+    spans -= spans[np.arange(len(spans)), gaps.argmin(axis=1), None]
+    spans[gaps] = 0
+    spans -= (spans.sum(axis=1) / count)[:, None]
+    spans[gaps] = 0
+    return count
 
 
 @_on_span_matrix
 def deviation(spans: np.ndarray) -> np.ndarray:
     """The population standard deviation of each span."""
-    return np.sqrt(np.square(_centre(spans)).sum(axis=1) / _count(spans))
+    count = _centre(spans, np.isnan(spans))
+    return np.sqrt(_row_dot(spans, spans) / count)
 
 
 @_on_span_matrix
 def median(spans: np.ndarray) -> np.ndarray:
     """The median of each span, averaging two middle values."""
-    rows, count = np.arange(len(spans)), _count(spans)
     spans.sort(axis=1)
+    rows, count = np.arange(len(spans)), spans.shape[1] - np.isnan(spans).sum(axis=1, dtype=np.int32)
     return (spans[rows, (count - 1) // 2] + spans[rows, count // 2]) / 2
 
 
@@ -130,10 +142,9 @@ def median(spans: np.ndarray) -> np.ndarray:
 def slope(y: np.ndarray, x: np.ndarray, min_pairs: int) -> np.ndarray:
     """The least-squares slope of y on x over each span's complete pairs; NaN if x is constant."""
     incomplete = np.isnan(x) | np.isnan(y)
-    x[incomplete] = y[incomplete] = np.nan
-    enough = _count(x) >= min_pairs
-    x, y = _centre(x), _centre(y)
-    return np.where(enough, (x * y).sum(axis=1) / (x * x).sum(axis=1), np.nan)
+    _centre(y, incomplete)
+    n_pairs = _centre(x, incomplete)
+    return np.where(n_pairs >= min_pairs, _row_dot(x, y) / _row_dot(x, x), np.nan)
 
 
 def decayed_mean(start: np.ndarray, stop: np.ndarray, values: np.ndarray, decay: float) -> np.ndarray:

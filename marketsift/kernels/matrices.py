@@ -1,15 +1,10 @@
 """Matrix products that run inside Spark tasks, each on one bounded block of profiles."""
 
-import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# These routines travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MATCH_SCHEMA = "symbol string, peer_symbol string, similarity double"
 

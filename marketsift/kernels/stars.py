@@ -1,0 +1,25 @@
+"""Contracting the part of a graph that one task holds."""
+
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_BATCHES_PER_BLOCK = 100
+
+
+def contract_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each block of links by links to the least symbol that is reachable within it."""
+    for block in batched(batches, _BATCHES_PER_BLOCK):
+        links = pa.Table.from_batches(block)
+        symbols = pa.chunked_array(links["symbol"].chunks + links["parent"].chunks).unique().sort()
+        ends = np.array([pc.index_in(column, symbols) for column in links.columns])
+        root = np.arange(len(symbols))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        children = np.flatnonzero(root != np.arange(len(symbols)))
+        yield pa.record_batch({"symbol": symbols.take(children), "parent": symbols.take(root[children])})

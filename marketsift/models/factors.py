@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions.linear import array_sum
-from marketsift.models import matrices
+from marketsift.kernels import matrices
 from marketsift.models.profiles import PROFILE_DAYS
 
 

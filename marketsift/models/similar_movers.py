@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.models import matrices
+from marketsift.kernels import matrices
 from marketsift.models.kmeans import fit_kmeans
 from marketsift.operators.ranking import top_per_group
 from marketsift.operators.skew import every_shard, own_shard, shard_count

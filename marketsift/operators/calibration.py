@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions.numeric import rounded, simple_return
-from marketsift.operators.features import baselines, history, moving_averages, with_previous_bar
+from marketsift.operators.features import PREVIOUS_BAR, baselines, history, moving_averages
 from marketsift.operators.ranking import exact_median
 from marketsift.operators.signals import FLAGS, SCORE, all_signals, score_features
 from marketsift.operators.trailing import with_trailing
@@ -36,24 +36,23 @@ def threshold_sweep(signals: DataFrame, screen_size: int) -> DataFrame:
     Each row is counted once, under the highest threshold that it reaches. Only those counts are
     then credited to the lower thresholds.
     """
-    # Counting a symbol at its best bar makes the number of distinct symbols a plain sum.
-    is_best_bar = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("level"))) == 1
-    levels = (
-        signals.select("symbol", "run_date", F.floor(rounded(rounded(SCORE) * 10)).cast("int").alias("level"))
-        .where(F.col("level") >= 0)
-        .withColumn("is_best_bar", is_best_bar)
-        .groupBy("run_date", "level")
-        .agg(F.count("*").alias("n_passed"), F.count_if("is_best_bar").alias("n_symbols"))
-    )
-    days = (
-        levels.withColumn("min_score_tenths", F.explode(F.sequence(F.lit(0), "level")))
-        .groupBy("min_score_tenths", "run_date")
-        .agg(F.sum("n_passed").alias("n_passed"), F.sum("n_symbols").alias("n_symbols"))
+    level = F.floor(rounded(rounded(SCORE) * 10)).cast("int")
+    levels = signals.select("symbol", "run_date", level.alias("level")).where(F.col("level") >= 0)
+    tallies = materialize(
+        levels.groupingSets([["run_date", "level"], ["symbol"]], "run_date", "level", "symbol").agg(
+            F.count("*").alias("n_rows"), F.max("level").alias("highest")
+        )
+    ).withColumn("min_score_tenths", F.explode(F.sequence(F.lit(0), "highest")))
+
+    # The tallies of symbols have no date, and so add up in a group of their own.
+    days = tallies.groupBy("min_score_tenths", "run_date").agg(
+        F.sum(F.when(F.isnotnull("run_date"), F.col("n_rows")).otherwise(0)).alias("n_passed"),
+        F.count("symbol").alias("n_symbols"),
     )
     totals = days.groupBy("min_score_tenths").agg(
         F.sum("n_passed").alias("n_passed"),
         F.sum("n_symbols").alias("n_symbols"),
-        F.count("*").alias("n_dates"),
+        F.count("run_date").alias("n_dates"),
         F.count_if(F.col("n_passed") > screen_size).alias("n_dates_over_50"),
         F.sum(F.least("n_passed", F.lit(screen_size))).alias("n_listed"),
     )
@@ -81,7 +80,7 @@ def lookback_sweep(
         for statistic in statistics.values():
             column_of.setdefault(statistic, f"statistic_{len(column_of)}")
     needed = moving_averages() | {name: statistic for statistic, name in column_of.items()}
-    features = with_trailing(with_previous_bar(bars.drop("open", "adj_close")), needed)
+    features = with_trailing(bars.drop("open", "adj_close"), needed, PREVIOUS_BAR)
 
     trial_features = (
         F.struct(

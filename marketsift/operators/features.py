@@ -14,6 +14,8 @@ from marketsift.settings import DEFAULTS, Settings
 FAST_AVERAGE_BARS = 50
 SLOW_AVERAGE_BARS = 200
 
+# The suffix _d2 marks a value of the previous bar.
+PREVIOUS_BAR = {"close_d2": "close", "volume_d2": "volume"}
 FEATURE_COLUMNS = (
     "close_d2", "volume_d2", "sma_50", "sma_200", "close_60d_mean", "close_60d_std",
     "vol_60d_median", "high_252d_max", "low_252d_min",
@@ -31,7 +33,7 @@ def previous(column: str) -> Column:
 
 
 def moving_averages() -> dict[str, Statistic]:
-    """The fast and slow average of the close, and each as it stood on the previous bar."""
+    """The fast and slow average of the close, and the slow one as it stood a bar earlier."""
     return {
         "sma_50": trailing.mean("close", trailing.last(FAST_AVERAGE_BARS)),
         "sma_200": trailing.mean("close", trailing.last(SLOW_AVERAGE_BARS)),
@@ -53,23 +55,16 @@ def baselines(settings: Settings) -> dict[str, Statistic]:
     }
 
 
-def with_previous_bar(bars: DataFrame) -> DataFrame:
-    """Add the previous bar's close and volume, marked by the suffix ``_d2``."""
-    return bars.withColumns({"close_d2": previous("close"), "volume_d2": previous("volume")})
-
-
 def rolling_features(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the features to every bar."""
-    return trailing.with_trailing(with_previous_bar(bars), moving_averages() | baselines(settings))
+    return trailing.with_trailing(bars, moving_averages() | baselines(settings), PREVIOUS_BAR)
 
 
 def last_bar_features(
     bars: DataFrame, settings: Settings = DEFAULTS, series: Sequence[str] = ("symbol",)
 ) -> DataFrame:
     """Give the ``rolling_features`` row of each series' last bar without computing the others."""
-    last_bars = trailing.at_last_bar(bars, moving_averages() | baselines(settings), series)
-    lagged = {"close_d2": F.col("previous.close"), "volume_d2": F.col("previous.volume")}
-    return last_bars.withColumns(lagged).drop("previous")
+    return trailing.at_last_bar(bars, moving_averages() | baselines(settings), PREVIOUS_BAR, series)
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions.numeric import reaches, simple_return, zscore
-from marketsift.operators import kernels, trailing
+from marketsift.kernels.histories import clip_outliers
+from marketsift.operators import trailing
 from marketsift.operators.features import baselines, previous
 from marketsift.settings import DEFAULTS, Settings
 
@@ -86,7 +87,7 @@ def clipped_baselines(returns: DataFrame) -> DataFrame:
     history rather than as one Spark job per pass.
     """
     clip = F.arrow_udf(
-        kernels.clip_outliers,
+        clip_outliers,
         "n_returns bigint, n_removed bigint, n_rounds int, clean_mean double, clean_std double, raw_std double",
     )
     histories = returns.where(F.isnotnull("ret_1d")).groupBy("symbol").agg(F.collect_list("ret_1d").alias("values"))

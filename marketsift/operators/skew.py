@@ -1,18 +1,18 @@
-"""Joining rows to a summary of their own key when one key may own most of them.
+"""Splitting keys that own too many rows for one task.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A summary
-comes from an aggregation, so these joins are salted explicitly.
+Adaptive execution splits neither a window's partition nor a join against an aggregate, so those
+cases are handled here.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsift.functions import ColumnOrName, as_column
 
 ROWS_PER_SHARD = 250_000
 
-# Bounds the broadcast. Any further key has less than this fraction of the rows and stays whole.
-_MAX_SPLIT_KEYS = 100_000
+# Bounds the broadcast. Any further key has under 1 in 100,000 of the rows and stays whole.
+_MAX_HOT_KEYS = 100_000
 
 
 def shard_count(n_rows: ColumnOrName, rows_per_shard: int = ROWS_PER_SHARD) -> Column:
@@ -33,15 +33,24 @@ def every_shard(n_shards: ColumnOrName) -> Column:
 def with_key_summary(
     rows: DataFrame, key: str, spread_by: str, rows_per_shard: int = ROWS_PER_SHARD, **aggregates: Column
 ) -> DataFrame:
-    """Add aggregates over each row's key, like a window, but with big keys split by ``spread_by``."""
-    summary = rows.groupBy(key).agg(
-        shard_count(F.count("*"), rows_per_shard).alias("_n_shards"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    """Add aggregates over each row's key, like a window, but without gathering a hot key's rows.
+
+    The hot keys are aggregated on their own and broadcast. Their rows are then free to scatter by
+    ``spread_by``, and only the other keys rely on the window.
+    """
+    summary = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    hot_keys = (
+        rows.groupBy(key)
+        .agg(F.count("*").alias("n_rows"), summary.alias("_hot"))
+        .where(F.col("n_rows") > rows_per_shard)
+        .orderBy(F.desc("n_rows"), key)
+        .limit(_MAX_HOT_KEYS)
+        .drop("n_rows")
     )
-    split_keys = summary.where(F.col("_n_shards") > 1).select(key, "_n_shards")
-    split_keys = split_keys.orderBy(F.desc("_n_shards"), key).limit(_MAX_SPLIT_KEYS)
-    sharded = rows.join(F.broadcast(split_keys), key, "left").select(
-        *rows.columns, F.zeroifnull(own_shard(spread_by, "_n_shards")).alias("_shard")
+    is_hot = F.isnotnull("_hot")
+    group = Window.partitionBy(key, F.when(is_hot, F.xxhash64(spread_by)))
+    columns = (
+        F.when(is_hot, F.col("_hot")[name]).otherwise(aggregate.over(group)).alias(name)
+        for name, aggregate in aggregates.items()
     )
-    copies = summary.select(key, every_shard("_n_shards").alias("_shard"), *aggregates)
-    return sharded.join(copies, [key, "_shard"]).drop("_shard")
+    return rows.join(F.broadcast(hot_keys), key, "left").select(*rows.columns, *columns)

@@ -13,17 +13,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from marketsift.functions import numeric
-from marketsift.operators import kernels
-from marketsift.operators.kernels import Span, Statistic
-
-# The kernels travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(kernels)
+from marketsift.kernels import histories as kernels
+from marketsift.kernels.histories import Span, Statistic
 
 ALL_EARLIER = Span(oldest=2**31, newest=1)
 
@@ -86,34 +82,44 @@ def decayed_mean(column: str, decay: float) -> Statistic:
     return Statistic(partial(kernels.decayed_mean, decay=decay), (column,), ALL_EARLIER)
 
 
-def with_trailing(bars: DataFrame, statistics: Mapping[str, Statistic], order: str = "date") -> DataFrame:
-    """Add a column per statistic to bars that are unique in ``symbol`` and the date ``order``."""
+def with_trailing(
+    bars: DataFrame,
+    statistics: Mapping[str, Statistic],
+    lagged: Mapping[str, str] | None = None,
+    order: str = "date",
+) -> DataFrame:
+    """Add a column per statistic to bars that are unique in ``symbol`` and the date ``order``.
+
+    ``lagged`` names further columns to add, each with the column whose previous value it holds.
+    A history has at most one bar per day, so no symbol's can outgrow a task.
+    """
+    lagged = lagged or {}
     carried = [field for field in bars.schema if field.name != "symbol"]
-    added = [StructField(name, DoubleType()) for name in statistics]
+    added = [StructField(name, bars.schema[column].dataType) for name, column in lagged.items()]
+    added += [StructField(name, DoubleType()) for name in statistics]
 
     @F.arrow_udf(ArrayType(StructType(carried + added).toNullable()))
     def extend_histories(histories: pa.Array) -> pa.Array:
-        return kernels.extend_histories(histories, order, statistics)
+        return kernels.extend_histories(histories, order, statistics, lagged)
 
     history = F.collect_list(F.struct(*(field.name for field in carried)))
     histories = bars.repartition("symbol").groupBy("symbol").agg(history.alias("history"))
     return histories.select("symbol", F.inline(extend_histories("history")))
 
 
-def at_last_bar(bars: DataFrame, statistics: Mapping[str, Statistic], series: Sequence[str]) -> DataFrame:
-    """Give only the last bar of each series, with the statistics and the struct ``previous``."""
-    carried = F.struct(*(name for name in bars.columns if name not in series))
+def at_last_bar(
+    bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str], series: Sequence[str]
+) -> DataFrame:
+    """Give the ``with_trailing`` row of the last bar of each series, and no other."""
     depth = max(statistic.span.oldest for statistic in statistics.values()) + 1
     recency = F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("date")))
     recent = bars.withColumn("recency", recency).where(F.col("recency") <= depth)
 
-    age = F.col("recency") - 1
-    summary = recent.groupBy(*series).agg(
-        F.first(F.when(age == 0, carried), ignorenulls=True).alias("current"),
-        F.first(F.when(age == 1, carried), ignorenulls=True).alias("previous"),
-        *(
-            _AGGREGATES[kernel](F.when(age.between(span.newest, span.oldest), F.col(column))).alias(name)
-            for name, (kernel, (column,), span) in statistics.items()
-        ),
-    )
-    return summary.select(*series, "current.*", "previous", *statistics)
+    def within(span: Span, column: str) -> Column:
+        return F.when(F.col("recency").between(span.newest + 1, span.oldest + 1), F.col(column))
+
+    columns = {name: F.max(within(last(1), name)) for name in bars.columns if name not in series}
+    columns |= {name: F.max(within(before(1), column)) for name, column in lagged.items()}
+    for name, (kernel, (column,), span) in statistics.items():
+        columns[name] = _AGGREGATES[kernel](within(span, column))
+    return recent.groupBy(*series).agg(*(aggregate.alias(name) for name, aggregate in columns.items()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketsift.jobs import silver
 from marketsift.market import Market
-from marketsift.operators import catalysts, co_mentions, coverage, episodes, graph, news, payloads
+from marketsift.operators import catalysts, co_mentions, components, coverage, episodes, news, payloads, spillover
 from marketsift.operators.universe import conform_universe
 from marketsift.settings import DEFAULTS
 from marketsift.sources.inputs import Inputs
@@ -98,9 +98,9 @@ def co_mentioned_symbols(spark: SparkSession, folder: str) -> DataFrame:
 def co_mention_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the symbols that shared stories link, directly or through others."""
     symbols = _archive(spark, folder).select("symbol").distinct()
-    return graph.connected_groups(symbols, co_mentioned_symbols(spark, folder))
+    return components.connected_groups(symbols, co_mentioned_symbols(spark, folder))
 
 
 def anomaly_spillover(spark: SparkSession, folder: str) -> DataFrame:
     """Spread the latest day's scores along shared stories to see who is exposed to them."""
-    return graph.spillover(Market.from_folder(spark, folder).daily_signals(), co_mentioned_symbols(spark, folder))
+    return spillover.spillover(Market.from_folder(spark, folder).daily_signals(), co_mentioned_symbols(spark, folder))

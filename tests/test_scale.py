@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsift.market import Market
-from marketsift.operators import graph
 from marketsift.operators.co_mentions import co_mentioned_pairs
+from marketsift.operators.components import connected_groups
 from marketsift.operators.ranking import exact_median, with_position
 from marketsift.operators.signals import SCORE, signals_on
 from marketsift.operators.skew import with_key_summary
+from marketsift.operators.spillover import spillover
 from marketsift.plans import indicators, news, signals
 from tests.builders import arrow_table, article, day, fetch, frame
 from tests.comparison import assert_same_rows, stated
@@ -94,13 +95,13 @@ def test_a_long_chain_is_one_group(spark):
     pairs = frame(spark, PAIRS, [(*sorted(pair), 2) for pair in [*pairwise(chain), ("X", "Y")]])
     symbols = frame(spark, "symbol string", [(symbol,) for symbol in [*chain, "X", "Y", "Z"]])
     expected = [(symbol, "C000", 100) for symbol in sorted(chain)] + [("X", "X", 2), ("Y", "X", 2), ("Z", "Z", 1)]
-    assert fetch(graph.connected_groups(symbols, pairs)) == expected
+    assert fetch(connected_groups(symbols, pairs)) == expected
 
 
 def test_spillover_through_a_sharded_hub_has_the_closed_form(spark):
     pairs = frame(spark, PAIRS, [("HUB", f"LEAF{number}", 2) for number in range(9)])
     scores = frame(spark, f"symbol string, {SCORE} double", [("HUB", 3.0), ("ALONE", 1.0)])
-    exposures = fetch(graph.spillover(scores, pairs, damping=0.1, rows_per_shard=2), "symbol", "n_neighbours", "exposure")
+    exposures = fetch(spillover(scores, pairs, damping=0.1, rows_per_shard=2), "symbol", "n_neighbours", "exposure")
     leaves = [(f"LEAF{number}", 1, pytest.approx(0.3 / 1.1, abs=1e-6)) for number in range(9)]
     assert exposures == [("ALONE", 0, 1.0), ("HUB", 9, pytest.approx(3 / 1.1, abs=1e-6)), *leaves]
 

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketsift.operators import kernels, trailing
+from marketsift.kernels import histories as kernels
+from marketsift.operators import trailing
 from tests.builders import day, frame
 from tests.comparison import assert_same_rows
 
@@ -29,7 +30,7 @@ HISTORIES = pa.list_(pa.struct({"date": pa.date32(), "x": pa.float64()}))
 def extend(series: list[list[float | None]], statistic: kernels.Statistic) -> list[list[float | None]]:
     """Apply a statistic to some symbols' values, which are handed over newest first."""
     histories = [[{"date": day(number - 21_000), "x": x} for number, x in enumerate(values)][::-1] for values in series]
-    extended = kernels.extend_histories(pa.array(histories, HISTORIES), "date", {"result": statistic})
+    extended = kernels.extend_histories(pa.array(histories, HISTORIES), "date", {"result": statistic}, {})
     return [[row["result"] for row in history] for history in extended.to_pylist()]
 
 
@@ -88,9 +89,9 @@ def test_both_operators_agree_with_window_frames(spark, set_option):
     aggregates = dict(zip(PLAIN_VERSIONS, [F.avg, F.stddev_pop, lambda x: F.percentile(x, 0.5), F.max, F.min], strict=True))
     specs = {statistic.__name__: statistic("x", trailing.before(9)) for statistic in aggregates}
     history = Window.partitionBy("symbol").orderBy("date")
-    expected = bars.withColumns(
+    expected = bars.withColumn("last", F.lag("carried").over(history)).withColumns(
         {statistic.__name__: aggregate("x").over(history.rowsBetween(-9, -1)) for statistic, aggregate in aggregates.items()}
     )
-    assert_same_rows(trailing.with_trailing(bars, specs), expected)
+    assert_same_rows(trailing.with_trailing(bars, specs, lagged={"last": "carried"}), expected)
     last_bars = expected.withColumn("next", F.lead("date").over(history)).where(F.isnull("next")).drop("next")
-    assert_same_rows(trailing.at_last_bar(bars, specs, ["symbol"]).drop("previous"), last_bars)
+    assert_same_rows(trailing.at_last_bar(bars, specs, {"last": "carried"}, ["symbol"]), last_bars)
