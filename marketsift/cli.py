@@ -14,7 +14,6 @@ from marketsift.errors import MarketSiftError
 from marketsift.jobs import ingest, refresh, reports, signals, silver, training
 from marketsift.market import Market
 from marketsift.operators import calendars, screen
-from marketsift.operators.signals import BRIEF_COLUMNS, SIGNAL_KEY
 from marketsift.plans.catalog import QUERIES
 from marketsift.session import get_session
 from marketsift.settings import DEFAULT_WORDING, DEFAULTS, Settings, Wording
@@ -23,8 +22,6 @@ from marketsift.sources.lake import Lake
 from marketsift.streaming import fetch_health, news, news_windows, prices, universe
 from marketsift.streaming.feed import Feed
 
-BEST_SIGNALS_SHOWN = 10
-
 STREAMS = {
     "price-ingest": prices.start_price_ingest,
     "prices": prices.start_price_upserts,
@@ -188,8 +185,7 @@ def _dates(call: Call) -> None:
 @_command("signals", "--lake", "--run-date")
 def _signals(call: Call) -> None:
     """Show a day's ten best signal rows, whether or not they pass the screen."""
-    best = screen.top_signals(call.market.daily_signals(), BEST_SIGNALS_SHOWN)
-    _show(best.select("signal_rank", *SIGNAL_KEY, *BRIEF_COLUMNS).orderBy("signal_rank"))
+    _show(screen.best_signals(call.market.daily_signals()).orderBy("signal_rank"))
 
 
 @_command("screen", "--lake", "--run-date", "--min-score")

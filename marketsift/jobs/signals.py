@@ -34,19 +34,32 @@ def backfill_signals(
     return table.read().where(in_range)
 
 
-def update_signals(market: Market, table: UpsertTable, snapshot: DataFrame, only_passed: bool = False) -> DataFrame:
+def _within_reach(signals: DataFrame, touched: DataFrame) -> DataFrame:
+    return signals.join(touched, "symbol").where(F.col("run_date") >= F.col("touched_from"))
+
+
+def _touched_symbols(snapshot: DataFrame) -> DataFrame:
+    return materialize(snapshot.groupBy("symbol").agg(F.min("date").alias("touched_from")))
+
+
+def _recompute(market: Market, touched: DataFrame) -> DataFrame:
+    narrowed = replace(market, universe=market.universe.join(touched, "symbol", "left_semi"))
+    return _within_reach(narrowed.signals(), touched)
+
+
+def update_signals(market: Market, table: UpsertTable, snapshot: DataFrame) -> DataFrame:
     """Bring stored signals up to date with a snapshot that ``market`` already includes.
 
     Only the snapshot's symbols are computed again, from their earliest bar in it, and only rows
-    that come out different are written. Returns the rows that are new or noticeably revised. With
-    ``only_passed`` the table holds alerts, and a row that no longer passes is withdrawn.
+    that come out different are written. Returns the rows that are new or noticeably revised.
     """
-    touched = materialize(snapshot.groupBy("symbol").agg(F.min("date").alias("touched_from")))
+    touched = _touched_symbols(snapshot)
+    before = _within_reach(table.read(), touched)
+    table.replace(before, _recompute(market, touched))
+    return revisions(before, _within_reach(table.read(), touched))
 
-    def affected(signals: DataFrame) -> DataFrame:
-        return signals.join(touched, "symbol").where(F.col("run_date") >= F.col("touched_from"))
 
-    recomputed = replace(market, universe=market.universe.join(touched, "symbol", "left_semi")).signals()
-    before = affected(table.read())
-    table.replace(before, affected(recomputed.where("passed") if only_passed else recomputed))
-    return revisions(before, affected(table.read()))
+def update_alerts(market: Market, table: UpsertTable, snapshot: DataFrame) -> None:
+    """Like ``update_signals``, for a table of passing rows. One that stops passing is withdrawn."""
+    touched = _touched_symbols(snapshot)
+    table.replace(_within_reach(table.read(), touched), _recompute(market, touched).where("passed"))

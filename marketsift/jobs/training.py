@@ -37,11 +37,11 @@ def _save_report(report: DataFrame, folder: str) -> None:
 
 def train_tone_model(archive: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Learn article tone from the editors' labels and label the whole archive."""
-    examples = materialize(tone.tone_examples(archive, labels))
-    model = tone.fit_tone_model(examples)
+    splits = materialize(tone.label_splits(archive, labels))
+    model = tone.fit_tone_model(archive, splits)
     if model is not None:
         _save_model(model, folder)
-    predictions = _save_predictions(tone.predict_tone(examples, model).drop("title", "text"), folder)
+    predictions = _save_predictions(splits.join(tone.predict_tone(archive, model), "article_id"), folder)
     _save_report(tone.tone_report(predictions), folder)
     return predictions
 

@@ -2,11 +2,11 @@
 
 The statistics take a column that holds the histories one after the other, with NaN for null, and
 for each row the bounds ``start`` and ``stop`` of its span. Each result is computed from its span
-alone, never by updating the previous one. So an outlier leaves no trace once it drops out, and
-the result is the same to the last bit however the symbols are batched.
+alone, never by updating the previous one, so an outlier leaves no trace once it drops out.
 """
 
-from collections.abc import Callable, Mapping
+import datetime as dt
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import wraps
 from typing import NamedTuple
 
@@ -33,29 +33,67 @@ class Statistic(NamedTuple):
     span: Span
 
 
-def extend_histories(
-    histories: pa.Array, order: str, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]
-) -> pa.Array:
-    """Sort each list of bars by the field ``order``, and add the lagged fields and the statistics."""
-    lengths = histories.value_lengths().to_numpy()
-    offsets = np.append(0, lengths.cumsum())
-    first_row = np.repeat(offsets[:-1], lengths)
-    bars = histories.flatten()
+def _sorted_bars(histories: pa.Array, order: str) -> tuple[pa.StructArray, np.ndarray]:
+    """Lay the lists end to end, each by its date field ``order``, and give each bar its list's number."""
+    bars, owner = histories.flatten(), histories.value_parent_indices().to_numpy()
     days = bars.field(order).cast(pa.int32()).to_numpy()
-    bars = bars.take(np.argsort((first_row << 32) + days, kind="stable"))
-
-    row = np.arange(len(bars))
-    fields = {field.name: bars.field(field.name) for field in bars.type}
-    previous_row = pa.array(row - 1, mask=row == first_row)
-    fields |= {name: fields[column].take(previous_row) for name, column in lagged.items()}
+    return bars.take(np.argsort((owner << 32) + days, kind="stable")), owner
+
+
+def _added_fields(
+    bars: pa.StructArray,
+    owner: np.ndarray,
+    rows: np.ndarray,
+    statistics: Mapping[str, Statistic],
+    lagged: Mapping[str, str],
+) -> dict[str, pa.Array]:
+    """Compute the lagged fields and the statistics of some rows of ``_sorted_bars``."""
+    first_row = np.searchsorted(owner, owner[rows])
+    previous_row = pa.array(rows - 1, mask=rows == first_row)
+    fields = {name: bars.field(column).take(previous_row) for name, column in lagged.items()}
     with np.errstate(all="ignore"):
         for name, (kernel, columns, span) in statistics.items():
-            start = np.maximum(row - span.oldest, first_row)
-            stop = np.maximum(row - span.newest + 1, first_row)
-            values = (np.asarray(fields[column], dtype=float) for column in columns)
+            start = np.maximum(rows - span.oldest, first_row)
+            stop = np.maximum(rows - span.newest + 1, first_row)
+            values = (np.asarray(bars.field(column), dtype=float) for column in columns)
             fields[name] = pa.array(kernel(start, stop, *values), from_pandas=True)
-    extended = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), extended)
+    return fields
+
+
+def _fields(bars: pa.StructArray) -> dict[str, pa.Array]:
+    return {field.name: bars.field(field.name) for field in bars.type}
+
+
+def extend_histories(
+    histories: pa.Array, order: str, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]
+) -> pa.Array:
+    """Sort each list of bars by the field ``order``, and add the lagged fields and the statistics."""
+    bars, owner = _sorted_bars(histories, order)
+    fields = _fields(bars) | _added_fields(bars, owner, np.arange(len(bars)), statistics, lagged)
+    offsets = np.searchsorted(owner, np.arange(len(histories) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+
+
+def replay_histories(
+    batches: Iterable[pa.RecordBatch],
+    dates_as_of: Mapping[dt.date, Sequence[dt.date]],
+    statistics: Mapping[str, Statistic],
+    lagged: Mapping[str, str],
+) -> Iterator[pa.RecordBatch]:
+    """From each symbol's list of bar versions, extend the wanted bars as they stood on each day."""
+    for batch in batches:
+        versions, owners = _sorted_bars(batch["history"], "date")
+        date, known_from, known_until = (
+            np.asarray(versions.field(name)) for name in ("date", "known_from", "known_until")
+        )
+        for as_of, wanted_dates in dates_as_of.items():
+            stands = (known_from <= np.datetime64(as_of)) & ~(known_until <= np.datetime64(as_of))
+            rows = np.flatnonzero(np.isin(date[stands], np.array(wanted_dates, dtype=date.dtype)))
+            if len(rows):
+                bars, owner = versions.filter(stands), owners[stands]
+                keys = {"symbol": batch["symbol"].take(owner[rows]), "as_of": pa.repeat(as_of, len(rows))}
+                added = _added_fields(bars, owner, rows, statistics, lagged)
+                yield pa.record_batch(keys | _fields(bars.take(rows)) | added)
 
 
 def _reduce(operation: np.ufunc, start: np.ndarray, stop: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from marketsift.operators.universe import with_sectors
 from marketsift.sources.scratch import materialize
 
 _MAX_ITERATIONS = 30
-_SETTLED_DISTANCE = 0.005
+_SETTLED_DISTANCE = 0.001
 
 
 def symbol_clusters(profiles: DataFrame, universe: DataFrame) -> DataFrame:

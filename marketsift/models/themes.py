@@ -42,13 +42,10 @@ def headline_vocabulary(stories: DataFrame) -> list[str]:
             *(F.count_if(F.col("use") == use).alias(use) for use in uses),
         )
     )
-    telling = counts.where(
-        (F.col("n_symbols") >= MIN_SYMBOLS_PER_TERM)
-        & (F.col("any") > 0)
-        & (F.col("name") <= F.col("small"))
-        & ~F.array_contains(F.lit(np.array(StopWordsRemover.loadDefaultStopWords("english"))), F.col("term"))
-    )
-    return [row.term for row in telling.orderBy(F.desc("any"), "term").take(MAX_VOCABULARY)]
+    is_common = (F.col("n_symbols") >= MIN_SYMBOLS_PER_TERM) & (F.col("any") > 0)
+    ranked = counts.where(is_common & (F.col("name") <= F.col("small"))).orderBy(F.desc("any"), "term")
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    return [row.term for row in ranked.take(MAX_VOCABULARY) if row.term not in stop_words]
 
 
 def _naming_terms(centre: np.ndarray, vocabulary: list[str]) -> list[str]:

@@ -9,53 +9,65 @@ from marketsift.functions.dates import add_hours
 from marketsift.functions.sentiment import TONES
 from marketsift.functions.text import words
 from marketsift.operators.news import valid_labels, with_sentiment
+from marketsift.sources.scratch import materialize
 
 TEST_DAYS = 30
 
 _N_FEATURES = 2**16
 
 
-def tone_examples(archive: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give each article its editor's ``tone``, its ``keyword_tone`` and its ``data_split``.
+def label_splits(archive: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each article id its ``data_split`` and its editor's ``tone``.
 
     The newest labelled articles are held out as "test", since the model will meet later news.
     """
-    articles = archive.select("article_id", "title", "text", "fetched_at").distinct()
     test_from = archive.agg(add_hours(F.max("fetched_at"), -24 * TEST_DAYS)).scalar()
     split = F.when(F.isnull("tone"), "unlabelled").when(F.col("fetched_at") > test_from, "test").otherwise("train")
-    return with_sentiment(articles).join(valid_labels(labels), "article_id", "left").select(
-        "article_id", split.alias("data_split"), "tone", F.col("sentiment_label").alias("keyword_tone"), "title", "text"
+    return (
+        archive.groupBy("article_id")
+        .agg(F.max("fetched_at").alias("fetched_at"))
+        .join(valid_labels(labels), "article_id", "left")
+        .select("article_id", split.alias("data_split"), "tone")
     )
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
+def _with_features(articles: DataFrame) -> DataFrame:
     """Hash the words and word pairs of the whole title and text, and the keyword verdict."""
-    # Going through upper case also folds letters such as "ß" that lower-casing leaves apart.
-    tokens = examples.withColumns({f"{part}_words": words(F.upper(part)) for part in ("title", "text")})
+    tokens = with_sentiment(articles)
     for part in ("title", "text"):
+        # Going through upper case also folds letters such as "ß" that lower-casing leaves apart.
+        tokens = tokens.withColumn(f"{part}_words", words(F.upper(part)))
         tokens = NGram(n=2, inputCol=f"{part}_words", outputCol=f"{part}_pairs").transform(tokens)
-    verdict = F.array(F.concat(F.lit("keywords:"), "keyword_tone"))
-    terms = tokens.withColumn("terms", F.concat("title_words", "title_pairs", "text_words", "text_pairs", verdict))
+    verdict = F.array(F.concat(F.lit("keywords:"), "sentiment_label"))
+    terms = F.concat("title_words", "title_pairs", "text_words", "text_pairs", verdict)
     hashing = HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(terms).select(*examples.columns, "features")
+    return hashing.transform(tokens.withColumn("terms", terms))
 
 
-def fit_tone_model(examples: DataFrame) -> LogisticRegressionModel | None:
-    """Fit a logistic regression to the "train" rows, or give None if there are none."""
-    training = examples.where(F.col("data_split") == "train")
-    if training.isEmpty():
+def fit_tone_model(archive: DataFrame, splits: DataFrame) -> LogisticRegressionModel | None:
+    """Fit a logistic regression to the "train" articles, or give None if there are none."""
+    train_labels = splits.where(F.col("data_split") == "train")
+    if train_labels.isEmpty():
         return None
+    texts = archive.select("article_id", "title", "text").dropDuplicates(["article_id"])
     label = F.array_position(F.lit(list(TONES)), F.col("tone")) - 1
+    examples = _with_features(texts.join(train_labels, "article_id")).select("features", label.alias("label"))
     learner = LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.5, maxIter=20)
-    return learner.fit(_with_features(training).withColumn("label", label))
+    return learner.fit(materialize(examples))
 
 
-def predict_tone(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Add ``predicted_tone``, which without a model is the keyword tone."""
+def predict_tone(archive: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Give each article id its ``keyword_tone`` and ``predicted_tone``, the same without a model.
+
+    Articles are judged where they are read, so only the verdicts are shuffled.
+    """
+    keyword_tone = F.col("sentiment_label")
     if model is None:
-        return examples.withColumn("predicted_tone", F.col("keyword_tone"))
-    predicted = F.get(F.lit(list(TONES)), F.col("prediction").cast("int"))
-    return model.transform(_with_features(examples)).select(*examples.columns, predicted.alias("predicted_tone"))
+        judged, predicted = with_sentiment(archive), keyword_tone
+    else:
+        judged = model.transform(_with_features(archive))
+        predicted = F.get(F.lit(list(TONES)), F.col("prediction").cast("int"))
+    return judged.select("article_id", keyword_tone.alias("keyword_tone"), predicted.alias("predicted_tone")).distinct()
 
 
 def tone_report(predictions: DataFrame) -> DataFrame:

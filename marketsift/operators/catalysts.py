@@ -1,7 +1,7 @@
 """News and earnings as possible causes of price moves.
 
-A much-covered symbol can own a large share of all stories, so stories are reduced to one row per
-symbol and day before any window or join sees them.
+A much-covered symbol can own a large share of all stories, so stories are never shuffled by symbol
+alone: windows see daily counts, and joins are keyed by the day as well.
 """
 
 from pyspark.sql import DataFrame, Window

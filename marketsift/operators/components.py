@@ -9,7 +9,7 @@ each step, so plans stay short and a lost executor costs one step at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.kernels.stars import contract_to_stars
+from marketsift.kernels.graphs import contract_to_stars
 from marketsift.operators.co_mentions import both_directions
 from marketsift.operators.skew import with_key_summary
 from marketsift.sources.scratch import materialize
@@ -50,11 +50,15 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("has_parent") & (F.col("n_links") > 1)).isEmpty()
 
 
-def connected_groups(symbols: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Name each symbol's connected group by its smallest symbol, and give the group's size."""
+def with_group(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``group_symbol``: the smallest symbol that the pairs connect with the row's, or its own."""
     links = _contract_within_tasks(pairs.select("symbol_b", "symbol_a").toDF("symbol", "parent"))
     while not _are_stars(links):
         links = _contract_within_tasks(_small_star(materialize(_large_star(links))))
-    group_symbol = F.coalesce("parent", "symbol").alias("group_symbol")
-    members = materialize(symbols.join(links, "symbol", "left").select("symbol", group_symbol))
+    return rows.join(links, "symbol", "left").select(*rows.columns, F.coalesce("parent", "symbol").alias("group_symbol"))
+
+
+def connected_groups(symbols: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Name each symbol's connected group by its smallest symbol, and give the group's size."""
+    members = materialize(with_group(symbols, pairs))
     return with_key_summary(members, "group_symbol", "symbol", group_size=F.count("*"))

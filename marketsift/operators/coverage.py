@@ -20,6 +20,7 @@ def story_sketches(archive: DataFrame, universe: DataFrame) -> DataFrame:
     mentions = archive.where(F.col("url") != "").select(
         "symbol", utc_date("fetched_at").alias("fetch_date"), F.xxhash64("url").alias("story")
     )
+    # Adaptive execution splits a much-covered symbol's join only against a stored table.
     return (
         with_sectors(mentions, materialize(universe))
         .groupBy("sector", "fetch_date")

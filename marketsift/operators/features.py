@@ -1,7 +1,5 @@
 """Rolling features: what a bar is compared with to decide whether it is unusual."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -55,16 +53,19 @@ def baselines(settings: Settings) -> dict[str, Statistic]:
     }
 
 
+def feature_statistics(settings: Settings) -> dict[str, Statistic]:
+    """All statistics that the score needs."""
+    return moving_averages() | baselines(settings)
+
+
 def rolling_features(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the features to every bar."""
-    return trailing.with_trailing(bars, moving_averages() | baselines(settings), PREVIOUS_BAR)
+    return trailing.with_trailing(bars, feature_statistics(settings), PREVIOUS_BAR)
 
 
-def last_bar_features(
-    bars: DataFrame, settings: Settings = DEFAULTS, series: Sequence[str] = ("symbol",)
-) -> DataFrame:
-    """Give the ``rolling_features`` row of each series' last bar without computing the others."""
-    return trailing.at_last_bar(bars, moving_averages() | baselines(settings), PREVIOUS_BAR, series)
+def last_bar_features(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the ``rolling_features`` row of each symbol's last bar without computing the others."""
+    return trailing.at_last_bar(bars, feature_statistics(settings), PREVIOUS_BAR)
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:

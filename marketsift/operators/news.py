@@ -139,5 +139,5 @@ def audit_lexicon(archive: DataFrame, labels: DataFrame, lexicon: Lexicon = MARK
         F.count_if(F.col("tone") == tone_of_phrase).alias("n_agreeing"),
     )
     polarities = F.map_from_arrays(F.lit(list(lexicon.polarities)), F.lit(list(lexicon.polarities.values())))
-    phrases = archive.sparkSession.range(1).select(F.explode(polarities).alias("phrase", "polarity"))
+    phrases = archive.sparkSession.tvf.explode(polarities).toDF("phrase", "polarity")
     return phrases.join(counts, "phrase", "left").fillna(0)

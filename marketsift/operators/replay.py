@@ -1,28 +1,30 @@
 """Past screens without hindsight: only the bars, members and picks that were known at the time."""
 
 import datetime as dt
-from itertools import accumulate
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsift.operators.bars import bar_versions, is_known_on
+from marketsift.kernels.cooldown import feature_in_turn
+from marketsift.operators.bars import bar_versions
 from marketsift.operators.calendars import day_array, list_days, number_days
-from marketsift.operators.features import last_bar_features
-from marketsift.operators.ranking import with_position
-from marketsift.operators.screen import best_first, screen
+from marketsift.operators.features import PREVIOUS_BAR, feature_statistics
+from marketsift.operators.screen import rank_all, screen
 from marketsift.operators.signals import BRIEF_COLUMNS, SCORE, SIGNAL_KEY, score_features
+from marketsift.operators.trailing import as_they_stood
 from marketsift.operators.universe import daily_listings
 from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.scratch import materialize
 
+_HINDSIGHT = dt.date.max
 
-def _replay_days(price_snapshots: DataFrame) -> Column:
-    """An array with each snapshot day, ``as_of``, and the latest bar date known by then."""
-    newest_bars = price_snapshots.groupBy("ingestion_date").agg(F.max("date")).collect()
-    newest_bar = {day: bar_date or dt.date.min for day, bar_date in sorted(newest_bars)}
-    latest_known = list(accumulate(newest_bar.values(), max))
-    return F.arrays_zip(day_array(list(newest_bar)).alias("as_of"), day_array(latest_known).alias("latest_date"))
+
+def _run_dates(price_snapshots: DataFrame) -> dict[dt.date, dt.date]:
+    """Fetch for each snapshot day the latest bar date that was known by then."""
+    newest_bars = price_snapshots.groupBy("ingestion_date").agg(F.max("date").alias("date"))
+    so_far = F.max("date").over(Window.orderBy("ingestion_date"))
+    return dict(newest_bars.withColumn("date", so_far).dropna().collect())
 
 
 def signals_as_known(
@@ -30,23 +32,21 @@ def signals_as_known(
 ) -> DataFrame:
     """Compute and rank, for each snapshot day ``as_of``, the signals that a run that day gave.
 
-    All days are replayed in one job. Each version of a bar is shuffled to its symbol once, and is
-    only there repeated for the snapshot days on which it stood.
+    ``final_score`` is the score of the same bar after all corrections. It comes from the same pass
+    over the histories, as a replay on the last day there can be.
     """
-    first_listed = universe_snapshots.groupBy("symbol").agg(F.min("ingestion_date").alias("listed_from"))
+    run_dates = _run_dates(price_snapshots)
+    wanted = {as_of: [run_date] for as_of, run_date in run_dates.items()} | {_HINDSIGHT: list(run_dates.values())}
+    versions = bar_versions(price_snapshots).drop("open", "adj_close", "version_no", "n_snapshots")
+    features = as_they_stood(versions, feature_statistics(settings), PREVIOUS_BAR, wanted)
+    signals = materialize(score_features(features, settings).select("as_of", *SIGNAL_KEY, *BRIEF_COLUMNS))
+
     as_of = F.col("as_of")
-    known_bars = (
-        bar_versions(price_snapshots)
-        .repartition("symbol")
-        .join(first_listed, "symbol")
-        .select("*", F.inline(_replay_days(price_snapshots)))
-        .where(is_known_on(as_of) & (as_of >= F.col("listed_from")))
-        .select("symbol", "as_of", "latest_date", "date", "high", "low", "close", "volume")
-    )
-    features = last_bar_features(known_bars, settings, series=("symbol", "as_of"))
-    signals = score_features(features.where(F.col("date") == F.col("latest_date")), settings)
-    ranked = with_position(materialize(signals.select("as_of", *SIGNAL_KEY, *BRIEF_COLUMNS)), ["as_of"], best_first())
-    return ranked.withColumn("signal_rank", F.col("position").cast("int")).drop("position", "group_size")
+    final = signals.where(as_of == _HINDSIGHT).select(*SIGNAL_KEY, F.col(SCORE).alias("final_score"))
+    first_listed = universe_snapshots.groupBy("symbol").agg(F.min("ingestion_date").alias("listed_from"))
+    listed = signals.join(first_listed, "symbol").where((as_of >= F.col("listed_from")) & (as_of < _HINDSIGHT))
+    ranked = rank_all(listed.select(*signals.columns), day="as_of")
+    return ranked.join(final, list(SIGNAL_KEY)).select(*ranked.columns, "final_score")
 
 
 def member_only_screen(signals: DataFrame, universe_snapshots: DataFrame, size: int) -> DataFrame:
@@ -54,8 +54,8 @@ def member_only_screen(signals: DataFrame, universe_snapshots: DataFrame, size:
     snapshot_days = day_array(list_days(universe_snapshots, "ingestion_date"))
     in_force = F.array_max(F.filter(snapshot_days, lambda day: day <= F.col("run_date")))
     listings = daily_listings(universe_snapshots).withColumnRenamed("ingestion_date", "snapshot_date")
-    members = signals.where("passed").withColumn("snapshot_date", in_force).join(listings, ["symbol", "snapshot_date"])
-    return screen(members, size).select(
+    passing = signals.where("passed").withColumn("snapshot_date", in_force)
+    return screen(passing.join(listings, ["symbol", "snapshot_date"]), size).select(
         "run_date", "symbol", F.col("signal_rank").alias("member_rank"), SCORE,
         "snapshot_date", "company_name", "sector",
     )
@@ -72,24 +72,11 @@ def featured_symbols(
     per trading day, goes through one task.
     """
     shortlist = screen(signals, per_day * (cooldown_days + 1)).select("run_date", "symbol", "signal_rank", SCORE)
-
-    def choose(batches):
-        last_featured = {}
-        n_featured = {}
-        for candidates in batches:
-            ranks = []
-            for symbol, day_no in zip(candidates["symbol"], candidates["day_no"], strict=True):
-                is_rested = symbol not in last_featured or day_no - last_featured[symbol] > cooldown_days
-                rank = n_featured.get(day_no, 0) + 1
-                is_chosen = is_rested and rank <= per_day
-                if is_chosen:
-                    last_featured[symbol], n_featured[day_no] = day_no, rank
-                ranks.append(rank if is_chosen else 0)
-            yield candidates.assign(feature_rank=ranks)
-
-    in_order = number_days(shortlist, "run_date", trading_days).repartition(1).sortWithinPartitions("day_no", "signal_rank")
+    candidates = number_days(shortlist, "run_date", trading_days)
+    choose = partial(feature_in_turn, per_day=per_day, cooldown_days=cooldown_days)
     return (
-        in_order.mapInPandas(choose, f"{in_order.schema.toDDL()}, feature_rank int")
-        .where(F.col("feature_rank") > 0)
+        candidates.repartition(1)
+        .sortWithinPartitions("day_no", "signal_rank")
+        .mapInArrow(choose, f"{candidates.schema.toDDL()}, feature_rank int")
         .select("run_date", "symbol", "feature_rank", "signal_rank", SCORE)
     )

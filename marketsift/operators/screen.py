@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketsift.functions.numeric import rounded
 from marketsift.operators.features import history
 from marketsift.operators.ranking import top_per_group, with_position
-from marketsift.operators.signals import MEASURES, SCORE, SIGNAL_KEY
+from marketsift.operators.signals import BRIEF_COLUMNS, MEASURES, SCORE, SIGNAL_KEY
 
 HISTORY_DAYS = 365
 
@@ -21,9 +21,9 @@ def best_first(score: str = SCORE) -> list[Column]:
     return [rounded(score).desc(), F.col("symbol").asc()]
 
 
-def rank_all(signals: DataFrame) -> DataFrame:
+def rank_all(signals: DataFrame, day: str = "run_date") -> DataFrame:
     """Number every signal row of a day in ``signal_rank``, however many there are."""
-    ranked = with_position(signals, ["run_date"], best_first())
+    ranked = with_position(signals, [day], best_first())
     return ranked.select(*signals.columns, F.col("position").cast("int").alias("signal_rank"))
 
 
@@ -32,6 +32,11 @@ def top_signals(signals: DataFrame, size: int) -> DataFrame:
     return top_per_group(signals, ["run_date"], best_first(), size, "signal_rank")
 
 
+def best_signals(signals: DataFrame, size: int = 10) -> DataFrame:
+    """Give a short list of each day's best rows, which is never empty even on a quiet day."""
+    return top_signals(signals, size).select("signal_rank", *SIGNAL_KEY, *BRIEF_COLUMNS)
+
+
 def screen(signals: DataFrame, size: int) -> DataFrame:
     """Keep each day's ``size`` best rows among those that reach the score threshold."""
     return top_signals(signals.where("passed"), size)

@@ -31,7 +31,7 @@ def every_shard(n_shards: ColumnOrName) -> Column:
 
 
 def with_key_summary(
-    rows: DataFrame, key: str, spread_by: str, rows_per_shard: int = ROWS_PER_SHARD, **aggregates: Column
+    rows: DataFrame, key: str, spread_by: ColumnOrName, rows_per_shard: int = ROWS_PER_SHARD, **aggregates: Column
 ) -> DataFrame:
     """Add aggregates over each row's key, like a window, but without gathering a hot key's rows.
 

@@ -1,16 +1,20 @@
 """Spreading a day's anomaly scores along the graph of co-mentioned symbols.
 
-The fixed point is found by Chebyshev iteration (Golub and Varga, 1961), which extrapolates from
-the last two estimates and needs about a third of the steps of plain repetition. The state is
-stored every few steps, so plans stay short and a lost executor costs only those steps.
+Scores never leave a connected group, so a group that fits one task is solved there in a single
+pass. Larger groups are solved across the cluster by Chebyshev iteration (Golub and Varga, 1961),
+which extrapolates from the last two estimates and needs about a third of the shuffles of plain
+repetition. Its state is stored every few steps, so a lost executor costs only those steps.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketsift.kernels.graphs import spread_within_groups
 from marketsift.operators.co_mentions import both_directions
+from marketsift.operators.components import with_group
 from marketsift.operators.signals import SCORE
 from marketsift.operators.skew import ROWS_PER_SHARD, every_shard, own_shard, shard_count, with_key_summary
 from marketsift.sources.scratch import materialize
@@ -21,18 +25,16 @@ _STEPS_PER_PASS = 8
 _FLOAT_NOISE = 1e-13
 
 
-def _routes(pairs: DataFrame, rows_per_shard: int) -> DataFrame:
+def _routes(links: DataFrame, rows_per_shard: int) -> DataFrame:
     """List where each linked symbol sends its estimate, with a hub's routes split over shards.
 
     Each symbol also has a route to itself, of weight 0, that carries its own state. So a step
     reads the state once, and several steps can be chained into one plan.
     """
-    edges = both_directions(pairs, "symbol_a", "symbol_b", "n_shared")
-    loops = edges.select("symbol", F.col("symbol").alias("neighbour"), F.lit(0).alias("n_shared")).distinct()
-    return (
-        with_key_summary(edges.unionByName(loops), "symbol", "neighbour", rows_per_shard, n_routes=F.count("*"))
-        .withColumn("shard", own_shard("neighbour", shard_count("n_routes", rows_per_shard)))
-    )
+    edges = links.select("symbol", "own_score", "neighbour", "n_shared")
+    loops = edges.withColumns({"neighbour": F.col("symbol"), "n_shared": F.lit(0)}).distinct()
+    routes = with_key_summary(edges.union(loops), "symbol", "neighbour", rows_per_shard, n_routes=F.count("*"))
+    return routes.withColumn("shard", own_shard("neighbour", shard_count("n_routes", rows_per_shard)))
 
 
 def _step(routes: DataFrame, damping: float, rows_per_shard: int) -> Callable[[DataFrame], DataFrame]:
@@ -64,6 +66,31 @@ def _step(routes: DataFrame, damping: float, rows_per_shard: int) -> Callable[[D
     return step
 
 
+def _spread_across_tasks(links: DataFrame, damping: float, tolerance: float, rows_per_shard: int) -> DataFrame:
+    routes = materialize(_routes(links, rows_per_shard))
+    state = (
+        routes.where(F.col("symbol") == F.col("neighbour"))
+        .select("symbol", "own_score", "n_routes", F.lit(1.0).alias("boost"))
+        .withColumns(dict.fromkeys(["estimate", "last_estimate"], F.col("own_score")))
+    )
+    step = _step(routes.drop("own_score", "n_routes"), damping, rows_per_shard)
+    # The update is a contraction, so its last change bounds the distance to the fixed point.
+    error_bound = F.abs(F.col("exposure") - F.col("last_estimate")) * damping / (1 - damping)
+    while True:
+        for _ in range(_STEPS_PER_PASS):
+            state = step(state)
+        state = materialize(state)
+        if state.where(error_bound > tolerance + _FLOAT_NOISE * F.abs("exposure")).isEmpty():
+            return state.select("symbol", "own_score", (F.col("n_routes") - 1).alias("n_neighbours"), "exposure")
+
+
+def _spread_within_tasks(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    link = F.struct("symbol", "own_score", "neighbour", "n_shared")
+    groups = links.groupBy("group_symbol").agg(F.collect_list(link).alias("links"))
+    spread = partial(spread_within_groups, damping=damping, tolerance=tolerance)
+    return groups.mapInArrow(spread, "symbol string, own_score double, n_neighbours bigint, exposure double")
+
+
 def spillover(
     signals: DataFrame,
     pairs: DataFrame,
@@ -78,22 +105,15 @@ def spillover(
     """
     if not 0 <= damping < 1:
         raise ValueError("there is a fixed point only for a damping from 0 to below 1")
-    routes = materialize(_routes(materialize(pairs), rows_per_shard))
-    scores = signals.select("symbol", F.col(SCORE).alias("own_score"))
-    linked = routes.where(F.col("symbol") == F.col("neighbour")).select("symbol", "n_routes")
-    start = dict.fromkeys(["own_score", "estimate", "last_estimate"], F.zeroifnull("own_score"))
-    state = linked.join(scores, "symbol", "left").withColumns(start | {"boost": F.lit(1.0)})
-
-    step = _step(routes.drop("n_routes"), damping, rows_per_shard)
-    # The update is a contraction, so its last change bounds the distance to the fixed point.
-    error_bound = F.abs(F.col("exposure") - F.col("last_estimate")) * damping / (1 - damping)
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = step(state)
-        state = materialize(state)
-        if state.where(error_bound > tolerance + _FLOAT_NOISE * F.abs("exposure")).isEmpty():
-            break
-
-    spread = state.select("symbol", "own_score", (F.col("n_routes") - 1).alias("n_neighbours"), "exposure")
-    unlinked = scores.join(linked, "symbol", "left_anti")
+    pairs, scores = materialize(pairs), signals.select("symbol", F.col(SCORE).alias("own_score"))
+    links = with_group(both_directions(pairs, "symbol_a", "symbol_b", "n_shared"), pairs)
+    links = materialize(links.join(scores, "symbol", "left").fillna({"own_score": 0.0}))
+    sized = with_key_summary(links, "group_symbol", F.struct("symbol", "neighbour"), rows_per_shard, size=F.count("*"))
+    sized, fits_a_task = materialize(sized), F.col("size") <= rows_per_shard
+
+    spread = _spread_within_tasks(sized.where(fits_a_task), damping, tolerance)
+    large_groups = sized.where(~fits_a_task)
+    if not large_groups.isEmpty():
+        spread = spread.unionByName(_spread_across_tasks(large_groups, damping, tolerance, rows_per_shard))
+    unlinked = scores.join(links.select("symbol").distinct(), "symbol", "left_anti")
     return spread.unionByName(unlinked.withColumns({"n_neighbours": F.lit(0), "exposure": F.col("own_score")}))

@@ -9,13 +9,13 @@ and slides over it with NumPy, which is several times faster. ``at_last_bar`` ne
 symbol only, so it uses Spark's own aggregates.
 """
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from marketsift.functions import numeric
 from marketsift.kernels import histories as kernels
@@ -82,6 +82,18 @@ def decayed_mean(column: str, decay: float) -> Statistic:
     return Statistic(partial(kernels.decayed_mean, decay=decay), (column,), ALL_EARLIER)
 
 
+def _histories(bars: DataFrame) -> DataFrame:
+    history = F.collect_list(F.struct(*bars.drop("symbol").columns))
+    # Lists do not shrink when they are combined, so build each once, after the shuffle.
+    return bars.repartition("symbol").groupBy("symbol").agg(history.alias("history"))
+
+
+def _extended_bar(bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]) -> str:
+    types = dict(bars.drop("symbol").dtypes)
+    types |= {name: types[column] for name, column in lagged.items()} | dict.fromkeys(statistics, "double")
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+
 def with_trailing(
     bars: DataFrame,
     statistics: Mapping[str, Statistic],
@@ -94,32 +106,40 @@ def with_trailing(
     A history has at most one bar per day, so no symbol's can outgrow a task.
     """
     lagged = lagged or {}
-    carried = [field for field in bars.schema if field.name != "symbol"]
-    added = [StructField(name, bars.schema[column].dataType) for name, column in lagged.items()]
-    added += [StructField(name, DoubleType()) for name in statistics]
 
-    @F.arrow_udf(ArrayType(StructType(carried + added).toNullable()))
+    @F.arrow_udf(f"array<struct<{_extended_bar(bars, statistics, lagged)}>>")
     def extend_histories(histories: pa.Array) -> pa.Array:
         return kernels.extend_histories(histories, order, statistics, lagged)
 
-    history = F.collect_list(F.struct(*(field.name for field in carried)))
-    histories = bars.repartition("symbol").groupBy("symbol").agg(history.alias("history"))
-    return histories.select("symbol", F.inline(extend_histories("history")))
+    return _histories(bars).select("symbol", F.inline(extend_histories("history")))
 
 
-def at_last_bar(
-    bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str], series: Sequence[str]
+def as_they_stood(
+    versions: DataFrame,
+    statistics: Mapping[str, Statistic],
+    lagged: Mapping[str, str],
+    dates_as_of: Mapping[dt.date, Sequence[dt.date]],
 ) -> DataFrame:
-    """Give the ``with_trailing`` row of the last bar of each series, and no other."""
+    """For each day ``as_of``, give its dates' ``with_trailing`` rows over the bar versions known then.
+
+    Each version is shuffled once, not once per day on which it stood.
+    """
+    replay = partial(kernels.replay_histories, dates_as_of=dates_as_of, statistics=statistics, lagged=lagged)
+    schema = f"symbol string, as_of date, {_extended_bar(versions, statistics, lagged)}"
+    return _histories(versions).mapInArrow(replay, schema)
+
+
+def at_last_bar(bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]) -> DataFrame:
+    """Give the ``with_trailing`` row of each symbol's last bar, and no other."""
     depth = max(statistic.span.oldest for statistic in statistics.values()) + 1
-    recency = F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("date")))
+    recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
     recent = bars.withColumn("recency", recency).where(F.col("recency") <= depth)
 
     def within(span: Span, column: str) -> Column:
         return F.when(F.col("recency").between(span.newest + 1, span.oldest + 1), F.col(column))
 
-    columns = {name: F.max(within(last(1), name)) for name in bars.columns if name not in series}
+    columns = {name: F.max(within(last(1), name)) for name in bars.columns if name != "symbol"}
     columns |= {name: F.max(within(before(1), column)) for name, column in lagged.items()}
     for name, (kernel, (column,), span) in statistics.items():
         columns[name] = _AGGREGATES[kernel](within(span, column))
-    return recent.groupBy(*series).agg(*(aggregate.alias(name) for name, aggregate in columns.items()))
+    return recent.groupBy("symbol").agg(*(aggregate.alias(name) for name, aggregate in columns.items()))

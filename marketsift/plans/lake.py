@@ -17,6 +17,13 @@ def ingest_universe(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.select("symbol", "name", "sector", "subsector", extra_keys, "ingestion_date")
 
 
+def member_page_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """List the pages of the member list that are missing from a snapshot, with their last call."""
+    lake = Lake.temporary(spark)
+    ingest.ingest_universe(Inputs(spark, folder), lake)
+    return lake.rejected_pages.read().select("ingestion_date", "page_no", "response_id", "error", "payload")
+
+
 def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the current members' price responses and store their bars, one snapshot per day."""
     inputs, lake = Inputs(spark, folder), Lake.temporary(spark)

@@ -37,10 +37,12 @@ def signal_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_signal_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the signal runs before and after the newest snapshot, keeping the higher score."""
-    markets = {"latest": Market.from_folder(spark, folder), "previous": _before_newest_snapshot(Inputs(spark, folder))}
     kept = ("z_ret_1d", "rvol_60", "event_flag_count", SCORE)
-    merged = signals.best_of_runs({name: market.signals().select(*SIGNAL_KEY, *kept) for name, market in markets.items()})
-    return merged.select(*SIGNAL_KEY, "kept_run", "n_runs", *kept)
+    runs = {
+        "latest": Market.from_folder(spark, folder).signals(),
+        "previous": _before_newest_snapshot(Inputs(spark, folder)).signals(),
+    }
+    return signals.best_of_runs(runs).select(*SIGNAL_KEY, "kept_run", "n_runs", *kept)
 
 
 def daily_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +50,11 @@ def daily_signals(spark: SparkSession, folder: str) -> DataFrame:
     return screen.rank_all(Market.from_folder(spark, folder).daily_signals().drop("passed"))
 
 
+def top_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """List the latest trading day's ten best signal rows, whether or not they pass the screen."""
+    return screen.best_signals(Market.from_folder(spark, folder).daily_signals())
+
+
 def anomaly_screen(spark: SparkSession, folder: str) -> DataFrame:
     """List the latest trading day's 50 most unusual symbols that reach the score threshold."""
     return Market.from_folder(spark, folder).screen()

@@ -1,18 +1,8 @@
-WITH bodies AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS body
-    FROM member_payloads
-    WHERE error IS NULL
-), pages AS (
-    SELECT ingestion_date, json_extract(body, '$[*]') AS members
-    FROM bodies
-    WHERE json_type(body) = 'ARRAY' AND list_distinct(json_type(body, '$[*]')) = ['OBJECT']
-    QUALIFY row_number() OVER (
-        PARTITION BY ingestion_date, page_no ORDER BY fetched_at DESC, response_id DESC) = 1
-)
+-- uses: usable_member_pages
 SELECT member ->> 'symbol' AS symbol, member ->> 'name' AS name,
        member ->> 'sector' AS sector, member ->> 'subSector' AS subsector,
        coalesce(array_to_string(list_sort(
            [k FOR k IN json_keys(member) IF k NOT IN ('symbol', 'name', 'sector', 'subSector')]
        ), ','), '') AS extra_keys,
        ingestion_date
-FROM (SELECT ingestion_date, unnest(members) AS member FROM pages)
+FROM (SELECT ingestion_date, unnest(members) AS member FROM usable_member_pages)

@@ -1,20 +1,16 @@
 """Queries that replay and calibrate the screen over all history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketsift.market import Market
 from marketsift.operators import calibration, replay
-from marketsift.operators.signals import SCORE, SIGNAL_KEY
 from marketsift.sources.inputs import Inputs
 
 
 def point_in_time_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the signals as they stood on each snapshot day, beside the scores they ended with."""
     inputs = Inputs(spark, folder)
-    as_known = replay.signals_as_known(inputs.read("bronze_prices"), inputs.read("bronze_universe"))
-    final = Market.from_folder(spark, folder).signals().select(*SIGNAL_KEY, F.col(SCORE).alias("final_score"))
-    return as_known.join(final, list(SIGNAL_KEY)).select(*as_known.columns, "final_score")
+    return replay.signals_as_known(inputs.read("bronze_prices"), inputs.read("bronze_universe"))
 
 
 def member_only_screen(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from marketsift.sources import files, schemas
 from marketsift.sources.scratch import scratch_folder
 from marketsift.sources.upsert_table import UpsertTable
 
+SCRATCH_DATABASE = "marketsift_scratch"
+
 
 def require_rows(rows: DataFrame, problem: str) -> DataFrame:
     """Return the rows, or raise ``NoDataError`` before an empty input can wipe a stored table."""
@@ -78,19 +80,21 @@ class NamedTable(Dataset):
     """A dataset that is rebuilt in full and registered in the catalog under ``name``."""
 
     name: str
+    database: str | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Overwrite the table and its Parquet folder in one write, and read it back."""
-        writer = self.conform(rows).write.format("parquet").mode("overwrite")
-        writer.option("path", self.path).saveAsTable(self.name)
+        name = f"{self.database}.{self.name}" if self.database else self.name
+        self.conform(rows).write.saveAsTable(name, format="parquet", mode="overwrite", path=self.path)
         return self.read()
 
 
 class Lake:
-    """The datasets under one root folder."""
+    """The datasets under one root folder. Its named tables go in ``database``, else the current one."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
+        self.database = database
         self.root = root = files.qualify(spark, root)
 
         self.bronze_universe = Snapshots(spark, f"{root}/bronze/universe", schemas.BRONZE_UNIVERSE)
@@ -109,7 +113,7 @@ class Lake:
         self.signals = self.upsert_table("gold/signals", schemas.SIGNALS, "symbol", "run_date")
 
     def _silver(self, name: str, schema: str) -> NamedTable:
-        return NamedTable(self.spark, f"{self.root}/silver/{name}", schema, f"silver_{name}")
+        return NamedTable(self.spark, f"{self.root}/silver/{name}", schema, f"silver_{name}", self.database)
 
     def upsert_table(self, folder: str, schema: str, *key: str) -> UpsertTable:
         """A table under the root that is changed row by row instead of rebuilt."""
@@ -121,5 +125,7 @@ class Lake:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in scratch space, which lasts as long as the process."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        """An empty lake in scratch space. Its own database keeps it from replacing real tables."""
+        location = scratch_folder(spark, "database").replace("'", r"\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION '{location}'")
+        return cls(spark, scratch_folder(spark, "lake"), SCRATCH_DATABASE)

@@ -8,7 +8,8 @@ import atexit
 import contextlib
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark import SparkContext
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsift.errors import MarketSiftError
 from marketsift.sources import files
 
+_application_folders: dict[str, str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(context: SparkContext) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
@@ -28,10 +32,16 @@ def shared_folder(context: SparkContext) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _application_folder(context: SparkContext) -> str:
-    folder = f"{shared_folder(context)}/marketsift-{uuid.uuid4().hex}"
-    system, location = files.locate(SparkSession.active(), folder)
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = _create_own_folder(spark)
+    return _application_folders[application]
+
+
+def _create_own_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark.sparkContext)}/marketsift-{uuid.uuid4().hex}"
+    system, location = files.locate(spark, folder)
     system.mkdirs(location)
 
     @atexit.register
@@ -44,7 +54,21 @@ def _application_folder(context: SparkContext) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder in this application's scratch space."""
-    return f"{_application_folder(spark.sparkContext)}/{label}-{uuid.uuid4().hex}"
+    parent = _short_lived_folder.get() or _application_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken within the block as it ends, as a long-running job must."""
+    folder = scratch_folder(spark, "block")
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        system, own_folder = files.locate(spark, folder)
+        system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Upserts on plain Parquet that write only what changed and are safe to stop at any point."""
 
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,15 @@ class UpsertTable:
         self._write(rows.select(*self.columns, F.lit(False).alias("removed")))
 
     def replace(self, old_rows: DataFrame, new_rows: DataFrame) -> None:
-        """Swap part of the stored rows for new ones. Only the differences are written."""
+        """Swap some stored rows for new ones, all with non-null keys. Only differences are written."""
+        if not self._live_folders():
+            self.upsert(new_rows)
+            return
         old = old_rows.select(*self.key, F.struct(*self.columns).alias("old"))
-        new = new_rows.select(*self.key, F.struct(*self.columns).alias("new"))
-        differences = old.join(new, list(self.key), "full").where(~F.equal_null("old", "new"))
-        changes = differences.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("removed"))
-        self._write(changes.select("row.*", "removed"))
+        new = new_rows.select(*self.columns, F.lit(False).alias("removed"))
+        paired = new.join(old, list(self.key), "full").fillna({"removed": True})
+        differs = F.col("removed") | ~F.equal_null("old", F.struct(*self.columns))
+        self._write(paired.where(differs).select(*self.columns, "removed"))
 
     def obsolete_folders(self) -> list[str]:
         """List the folders before the newest full copy, which a retention job may delete."""
@@ -68,11 +72,11 @@ class UpsertTable:
     def _write(self, changes: DataFrame) -> None:
         n_live = len(self._live_folders())
         if n_live == 0:
-            changes.where(~F.col("removed")).drop("removed").write.parquet(self._next_folder(_FULL))
-            return
-        changes.write.parquet(self._next_folder(_CHANGES))
+            self._add_folder(changes.drop("removed"), _FULL)
+        else:
+            self._add_folder(changes, _CHANGES)
         if n_live > self.max_changes:
-            self.read().write.parquet(self._next_folder(_FULL))
+            self._add_folder(self.read(), _FULL)
 
     def _all_folders(self) -> list[str]:
         return files.glob(self.spark, self.path, f"*.{{{_FULL},{_CHANGES}}}")
@@ -83,6 +87,7 @@ class UpsertTable:
         full_copies = [folder for folder in complete if folder.endswith(_FULL)]
         return complete[complete.index(full_copies[-1]):] if full_copies else []
 
-    def _next_folder(self, kind: str) -> str:
-        numbers = (int(folder.rpartition("/")[2].partition(".")[0]) for folder in self._all_folders())
-        return f"{self.path}/{max(numbers, default=0) + 1:010d}.{kind}"
+    def _add_folder(self, rows: DataFrame, kind: str) -> None:
+        numbers = (int(PurePosixPath(folder).stem) for folder in self._all_folders())
+        folder = f"{self.path}/{max(numbers, default=0) + 1:010d}.{kind}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

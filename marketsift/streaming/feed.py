@@ -1,20 +1,39 @@
 """Starting streams with a durable checkpoint and state that may outgrow memory."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
+from marketsift.sources.scratch import short_lived_scratch
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in options that the session leaves unset, for as long as a query needs to copy them.
+
+    State goes to disk, in one partition per core: adaptive execution cannot resize it later.
+    """
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    unset = [option for option in defaults if spark.conf.get(option, None) is None]
+    for option in unset:
+        spark.conf.set(option, defaults[option])
+    try:
+        yield
+    finally:
+        for option in unset:
+            spark.conf.unset(option)
 
 
 @dataclass(frozen=True)
@@ -32,8 +51,12 @@ class Feed:
 
     def update(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Hand each batch of new or changed rows to ``apply``, which must be safe to repeat."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-        return self._start(name, writer)
+
+        def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+            with short_lived_scratch(self.lake.spark):
+                apply(batch)
+
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply_batch))
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append each batch exactly once to the lake's Parquet folder ``live/<name>``."""
@@ -43,13 +66,5 @@ class Feed:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = self.lake.path(f"checkpoints/{name}")
-        # A query copies the session's options as it starts, so the defaults need not outlast it.
-        conf = self.lake.spark.conf
-        defaulted = [option for option in _STATE_ON_DISK if conf.get(option, None) is None]
-        try:
-            for option in defaulted:
-                conf.set(option, _STATE_ON_DISK[option])
+        with _stream_defaults(self.lake.spark):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-        finally:
-            for option in defaulted:
-                conf.unset(option)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketsift.functions.text import or_else
-from marketsift.jobs.signals import update_signals
+from marketsift.jobs.signals import update_alerts
 from marketsift.jobs.silver import merge_prices
 from marketsift.market import Market
 from marketsift.operators import payloads
@@ -86,7 +86,7 @@ def start_alerts(feed: Feed) -> StreamingQuery:
 
     def revise(batch: DataFrame) -> None:
         prices = merge_prices(batch, bars).drop("ingestion_date")
-        update_signals(Market(prices, universe, feed.settings), _alerts(feed.lake), batch, only_passed=True)
+        update_alerts(Market(prices, universe, feed.settings), _alerts(feed.lake), batch)
 
     return feed.update("alerts", feed.inputs.stream("bronze_prices"), revise)
 

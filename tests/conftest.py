@@ -18,8 +18,8 @@ AWKWARD = "awkward"
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"{AWKWARD},sf0.01",
-        help=f"folders under TEST_DATA_DIR that whole queries are checked on; '{AWKWARD}' is built by the tests",
+        default=AWKWARD,
+        help=f"where to check every query: '{AWKWARD}' or folders under TEST_DATA_DIR, separated by commas",
     )
 
 

@@ -179,6 +179,18 @@ def test_feature_json_parses_back_to_the_signal_row(spark, folder):
     assert_same_rows(pa.Table.from_pylist(rows, expected.schema), expected)
 
 
+def test_a_symbol_page_is_its_parts_in_order(spark, folder):
+    parts = {row["symbol"]: [row["caption"]] for row in stated("symbol_captions", folder).to_pylist()}
+    for row in stated("symbol_summary", folder).to_pylist():
+        parts[row["symbol"]].append(row["summary"])
+    for row in stated("article_cards", folder).sort_by("pos").to_pylist():
+        card = "\n\n".join(row[name] for name in ("header", "meta", "snippet") if row[name])
+        parts.get(row["symbol"], []).append(card)
+    pages = {row.symbol: row.page.split("\n\n---\n\n") for row in reports.symbol_pages(spark, folder).collect()}
+    assert {symbol: page[:-1] for symbol, page in pages.items()} == parts
+    assert all(json.loads(page[-1].split("\n")[1])["symbol"] == symbol for symbol, page in pages.items())
+
+
 def test_story_feed_shows_one_real_version_of_each_story(spark, folder):
     versions = run_sql(
         """SELECT symbol, coalesce('url:' || nullif(url, ''), 'id:' || article_id) AS story_key,

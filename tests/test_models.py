@@ -192,7 +192,7 @@ def test_tone_model_beats_both_baselines_and_survives_reloading(spark, sample_fo
     assert report["model_accuracy"] > max(report["keyword_accuracy"], report["majority_accuracy"]) + 0.05
 
     shouted = archive.withColumns({"title": F.upper("title"), "text": F.upper("text")})
-    reloaded = tone.predict_tone(tone.tone_examples(shouted, labels), training.load_model(str(tmp_path)))
+    reloaded = tone.predict_tone(shouted, training.load_model(str(tmp_path)))
     assert fetch(reloaded, "article_id", "predicted_tone") == fetch(predictions, "article_id", "predicted_tone")
 
 

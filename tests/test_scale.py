@@ -98,12 +98,18 @@ def test_a_long_chain_is_one_group(spark):
     assert fetch(connected_groups(symbols, pairs)) == expected
 
 
-def test_spillover_through_a_sharded_hub_has_the_closed_form(spark):
-    pairs = frame(spark, PAIRS, [("HUB", f"LEAF{number}", 2) for number in range(9)])
-    scores = frame(spark, f"symbol string, {SCORE} double", [("HUB", 3.0), ("ALONE", 1.0)])
-    exposures = fetch(spillover(scores, pairs, damping=0.1, rows_per_shard=2), "symbol", "n_neighbours", "exposure")
-    leaves = [(f"LEAF{number}", 1, pytest.approx(0.3 / 1.1, abs=1e-6)) for number in range(9)]
-    assert exposures == [("ALONE", 0, 1.0), ("HUB", 9, pytest.approx(3 / 1.1, abs=1e-6)), *leaves]
+def test_spillover_through_a_sharded_hub_and_a_small_group_has_the_closed_form(spark):
+    pairs = frame(spark, PAIRS, [("HUB", f"LEAF{number}", 2) for number in range(9)] + [("X", "Y", 5)])
+    scores = frame(spark, f"symbol string, {SCORE} double", [("HUB", 3.0), ("X", 3.0), ("ALONE", 1.0)])
+    exposures = spillover(scores, pairs, damping=0.5, rows_per_shard=2)
+    source, neighbour = pytest.approx(2, abs=1e-6), pytest.approx(1, abs=1e-6)
+    assert fetch(exposures, "symbol", "n_neighbours", "exposure") == [
+        ("ALONE", 0, 1.0),
+        ("HUB", 9, source),
+        *((f"LEAF{number}", 1, neighbour) for number in range(9)),
+        ("X", 1, source),
+        ("Y", 1, neighbour),
+    ]
 
 
 def test_raw_rows_are_reduced_before_anything_is_shuffled_by_symbol(spark, sample_folder):

@@ -6,9 +6,27 @@ from marketsift.plans import sql
 from marketsift.plans.catalog import QUERIES
 from tests.comparison import assert_same_rows, stated
 
+DAILY_WORK = [
+    "ingest_universe",
+    "ingest_prices",
+    "silver_universe",
+    "silver_price_daily",
+    "silver_news",
+    "signal_backfill",
+    "daily_signals",
+    "anomaly_screen",
+    "symbol_summary",
+    "prompt_bundle",
+]
+
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql.is_stated(name)])
 def test_query_matches_its_sql(spark, folder, name):
     expected = stated(name, folder)
     assert expected.num_rows > 0, "the tables do not exercise this query"
     assert_same_rows(QUERIES[name](spark, folder), expected)
+
+
+@pytest.mark.parametrize("name", DAILY_WORK)
+def test_daily_work_matches_its_sql_on_the_sample_tables(spark, sample_folder, name):
+    assert_same_rows(QUERIES[name](spark, sample_folder), stated(name, sample_folder))

@@ -94,4 +94,4 @@ def test_both_operators_agree_with_window_frames(spark, set_option):
     )
     assert_same_rows(trailing.with_trailing(bars, specs, lagged={"last": "carried"}), expected)
     last_bars = expected.withColumn("next", F.lead("date").over(history)).where(F.isnull("next")).drop("next")
-    assert_same_rows(trailing.at_last_bar(bars, specs, {"last": "carried"}, ["symbol"]), last_bars)
+    assert_same_rows(trailing.at_last_bar(bars, specs, {"last": "carried"}), last_bars)
