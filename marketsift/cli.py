@@ -191,9 +191,9 @@ def _signals(call: Call) -> None:
 @_command("screen", "--lake", "--run-date", "--min-score")
 def _screen(call: Call) -> None:
     """Show a day's overview figures and its screen."""
-    day, size = call.market.daily_signals(), call.settings.screen_size
-    _show(screen.overview(day, size))
-    _show(screen.screen_table(day, size).orderBy("signal_rank"), size)
+    listed, overview = call.market.screen()
+    _show(overview)
+    _show(listed.orderBy("signal_rank"), call.settings.screen_size)
 
 
 @_command("symbol", "symbol", "--input", "--lake", "--run-date")
@@ -217,8 +217,8 @@ def _backfill(call: Call) -> None:
 
 @_command("update-signals", "--lake")
 def _update_signals(call: Call) -> None:
-    """Update the stored signals with the newest snapshot, after a refresh."""
-    revised = signals.update_signals(call.market, call.lake.signals, call.lake.bronze_prices.read_newest())
+    """Update the stored signals with the snapshots taken since, after a refresh."""
+    revised = signals.catch_up_signals(call.lake, call.settings)
     _show(revised.groupBy("change_kind").count())
 
 

@@ -1,5 +1,8 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,13 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Return the column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Give each column the name that it is listed under."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array. Unlike ``lit``, this is typed when empty and one JVM call at any length."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

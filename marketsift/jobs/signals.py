@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marketsift.errors import InvalidDateError
 from marketsift.market import Market
 from marketsift.operators.signals import revisions
-from marketsift.settings import DateLike, to_date
+from marketsift.settings import DEFAULTS, DateLike, Settings, to_date
+from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
 from marketsift.sources.upsert_table import UpsertTable
 
@@ -59,6 +60,12 @@ def update_signals(market: Market, table: UpsertTable, snapshot: DataFrame) -> D
     return revisions(before, _within_reach(table.read(), touched))
 
 
+def catch_up_signals(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
+    """Update a refreshed lake's signals with every snapshot taken since their newest date."""
+    snapshots = lake.bronze_prices.read_since(lake.signals.read().agg(F.max("run_date")).first()[0])
+    return update_signals(Market.from_lake(lake, settings), lake.signals, snapshots)
+
+
 def update_alerts(market: Market, table: UpsertTable, snapshot: DataFrame) -> None:
     """Like ``update_signals``, for a table of passing rows. One that stops passing is withdrawn."""
     touched = _touched_symbols(snapshot)

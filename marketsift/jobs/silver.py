@@ -57,5 +57,4 @@ def merge_prices(snapshot: DataFrame, table: UpsertTable) -> DataFrame:
 def merge_new_snapshots(lake: Lake) -> DataFrame:
     """Bring the lake's merged price table up to date from the snapshots that it has not seen."""
     newest_merged = lake.merged_prices.read().agg(F.max("ingestion_date")).first()[0]
-    days = [day for day in lake.bronze_prices.days() if newest_merged is None or day >= newest_merged]
-    return merge_prices(lake.bronze_prices.read_days(days), lake.merged_prices)
+    return merge_prices(lake.bronze_prices.read_since(newest_merged), lake.merged_prices)

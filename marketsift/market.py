@@ -1,7 +1,8 @@
 """The starting point of every analysis: canonical prices, the symbol table and the settings."""
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from marketsift.errors import NoDataError
 from marketsift.operators.bars import conform_prices
 from marketsift.operators.calendars import list_days
 from marketsift.operators.features import daily_returns
-from marketsift.operators.screen import screen_table
+from marketsift.operators.screen import overview, screen_table
 from marketsift.operators.signals import all_signals, signals_on
 from marketsift.operators.universe import conform_universe, only_active
 from marketsift.settings import DEFAULTS, DateLike, Settings, to_date
@@ -19,6 +20,13 @@ from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
 
 
+class Screen(NamedTuple):
+    """A day's most unusual symbols, and one row with its counts, top score and mean absolute z."""
+
+    listed: DataFrame
+    overview: DataFrame
+
+
 @dataclass(frozen=True)
 class Market:
     """Daily ``prices`` with one row per symbol and date, and a ``universe`` with one per symbol."""
@@ -74,6 +82,8 @@ class Market:
             raise NoDataError(f"no active symbol has a bar on {day}")
         return signals
 
-    def screen(self, run_date: DateLike | None = None) -> DataFrame:
-        """One day's most unusual symbols."""
-        return screen_table(self.daily_signals(run_date), self.settings.screen_size)
+    def screen(self, run_date: DateLike | None = None, min_score: float | None = None) -> Screen:
+        """Screen one day. What is not given comes from the settings."""
+        settings = self.settings if min_score is None else replace(self.settings, min_score=min_score)
+        signals = replace(self, settings=settings).daily_signals(run_date)
+        return Screen(screen_table(signals, settings.screen_size), overview(signals, settings.screen_size))

@@ -1,25 +1,42 @@
-"""Recurring news themes, found by clustering headlines, and the ones behind a day's moves."""
+"""Recurring news themes, learned from headlines, and the ones behind a day's moves.
+
+Themes come from subsumption (Sanderson and Croft, "Deriving Concept Hierarchies from Text", 1999):
+a word belongs under a commoner word that appears in most of its headlines, as "raises" and "cuts"
+do under "guidance". Each word that belongs under no other heads a theme. Unlike clustering, this
+needs no number of themes and has no catch-all cluster for unrelated headlines.
+"""
+
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketsift.functions import literal_array
 from marketsift.functions.text import words
-from marketsift.models.kmeans import fit_kmeans
 from marketsift.operators.ranking import top_per_group
 from marketsift.operators.signals import SCORE
-from marketsift.sources.scratch import materialize
 
 MAX_VOCABULARY = 4_096
 MIN_SYMBOLS_PER_TERM = 3
+MIN_SHARE_TOGETHER = 0.6
 TERMS_PER_NAME = 3
 
 _MIN_TERM_LENGTH = 3
 _NAME_IN_SENTENCE = r"(?<=\p{Ll} )\p{Lu}\p{Ll}+"
 
-# A word helps to name a theme if it weighs at least this much beside the theme's leading word.
-_NAMING_WEIGHT = 0.6
+
+@dataclass(frozen=True)
+class Themes:
+    """A ``vocabulary``, commonest word first, and for each word the index of its theme's head."""
+
+    vocabulary: list[str]
+    heads: list[int]
+
+    def name(self, head: int) -> str:
+        """A theme's commonest words, its head first."""
+        terms = [term for term, own in zip(self.vocabulary, self.heads, strict=True) if own == head]
+        return " / ".join(terms[:TERMS_PER_NAME])
 
 
 def headline_vocabulary(stories: DataFrame) -> list[str]:
@@ -48,48 +65,72 @@ def headline_vocabulary(stories: DataFrame) -> list[str]:
     return [row.term for row in ranked.take(MAX_VOCABULARY) if row.term not in stop_words]
 
 
-def _naming_terms(centre: np.ndarray, vocabulary: list[str]) -> list[str]:
-    leading = np.argsort(-centre.round(9), kind="stable")[:TERMS_PER_NAME]
-    return [vocabulary[term] for term in leading if centre[term] >= _NAMING_WEIGHT * centre.max()]
-
+def _with_term_ids(stories: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add ``term_ids``: the sorted vocabulary indexes of the headline's distinct words."""
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
+    counted = vectorizer.transform(stories.withColumn("terms", words("title")))
+    return counted.select(*stories.columns, F.unwrap_udt("counts")["indices"].alias("term_ids"))
 
-def with_themes(stories: DataFrame, n_themes: int = 32) -> DataFrame:
-    """Add each story's ``theme``, named by the leading words of its cluster of headlines.
 
-    A story whose headline has none of those words only landed there for want of a better place,
-    and gets no theme.
-    """
+def discover_themes(stories: DataFrame) -> Themes:
+    """Learn the themes from how often each two words of the vocabulary share a headline."""
     vocabulary = headline_vocabulary(stories)
     if not vocabulary:
+        return Themes([], [])
+    # Headlines follow formulas, so counting the distinct word sets first saves most of the work.
+    word_sets = _with_term_ids(stories, vocabulary).groupBy("term_ids").count()
+    together = (
+        word_sets.withColumn("term", F.explode("term_ids"))
+        .withColumn("other", F.explode("term_ids"))
+        .where(F.col("other") <= F.col("term"))
+        .groupBy("term", "other")
+        .agg(F.sum("count").alias("n_stories"))
+        .withColumn("share", F.col("n_stories") / F.max("n_stories").over(Window.partitionBy("term")))
+    )
+    subsumed = together.where((F.col("other") < F.col("term")) & (F.col("share") >= MIN_SHARE_TOGETHER))
+    closest = top_per_group(subsumed, ["term"], [F.desc("share"), "other"], 1, "rank")
+    parents = dict(closest.select("term", "other").collect())
+
+    heads = []
+    for term in range(len(vocabulary)):
+        heads.append(heads[parents[term]] if term in parents else term)
+    return Themes(vocabulary, heads)
+
+
+def with_theme(stories: DataFrame, themes: Themes) -> DataFrame:
+    """Add the ``theme`` with the most words in the headline, the commoner on a tie; null if none."""
+    if not themes.vocabulary:
         return stories.withColumn("theme", F.lit(None).cast("string"))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    vectors = vectorizer.transform(stories.withColumn("terms", words("title", _MIN_TERM_LENGTH)))
-    vectors = vectors.withColumn("term_ids", F.unwrap_udt("features")["indices"])
-    has_terms = F.size("term_ids") > 0
-
-    # Headlines follow formulas, so clustering the distinct word sets, weighted, is far less work.
-    word_sets = materialize(
-        vectors.where(has_terms).groupBy("term_ids").agg(F.first("features").alias("features"), F.count("*").alias("n"))
+    distinct_heads = sorted(set(themes.heads))
+    names = literal_array([themes.name(head) for head in distinct_heads], "string")
+    theme_of_term = literal_array([distinct_heads.index(head) for head in themes.heads], "int")
+
+    def standing(theme: Column) -> Column:
+        return F.struct(F.size(F.array_remove("votes", theme)).alias("against"), theme.alias("theme"))
+
+    winner = F.array_min(F.transform("votes", standing))["theme"]
+    return (
+        _with_term_ids(stories, themes.vocabulary)
+        .withColumn("votes", F.transform("term_ids", lambda term: F.get(theme_of_term, term)))
+        .select(*stories.columns, F.get(names, winner).alias("theme"))
     )
-    model = fit_kmeans(word_sets, "term_ids", word_sets.count(), n_themes, distanceMeasure="cosine", weightCol="n")
-    names = F.get(F.lit([_naming_terms(centre, vocabulary) for centre in model.clusterCenters()]), F.col("cluster"))
-    theme = F.when(F.arrays_overlap("terms", names), F.array_join(names, " / "))
-    themed = model.transform(vectors.where(has_terms)).select(*stories.columns, theme.alias("theme"))
-    return themed.unionByName(vectors.where(~has_terms).select(*stories.columns), allowMissingColumns=True)
 
 
-def themes_behind_moves(screen: DataFrame, themed_stories: DataFrame, news_days: int = 7, size: int = 3) -> DataFrame:
+def themes_behind_moves(
+    screen: DataFrame, stories: DataFrame, themes: Themes, news_days: int = 7, size: int = 3
+) -> DataFrame:
     """Rank the themes of each screened symbol's stories from the run date and ``news_days`` before.
 
     ``story_share`` is the theme's part of those stories, ``net_tone`` its positive less its
     negative ones and ``latest_title`` an example. A symbol without a theme has one row of nulls.
     """
     picks = screen.select("symbol", "run_date", "signal_rank", SCORE)
-    recent = themed_stories.join(F.broadcast(picks), "symbol").where(
+    recent = stories.join(F.broadcast(picks), "symbol").where(
         F.datediff("run_date", "news_date").between(0, news_days)
     )
-    themes = (
-        recent.groupBy("symbol", "theme")
+    tallies = (
+        with_theme(recent, themes)
+        .groupBy("symbol", "theme")
         .agg(
             F.count("*").alias("n_stories"),
             F.sum(F.signum("sentiment").cast("int")).alias("net_tone"),
@@ -99,7 +140,7 @@ def themes_behind_moves(screen: DataFrame, themed_stories: DataFrame, news_days:
         .withColumn("story_share", F.col("n_stories") / F.sum("n_stories").over(Window.partitionBy("symbol")))
         .where(F.isnotnull("theme"))
     )
-    main = top_per_group(themes, ["symbol"], [F.desc("n_stories"), F.desc("latest_date"), "theme"], size, "theme_rank")
+    main = top_per_group(tallies, ["symbol"], [F.desc("n_stories"), F.desc("latest_date"), "theme"], size, "theme_rank")
     return picks.join(main, "symbol", "left").select(
         *picks.columns, "theme_rank", "theme", F.zeroifnull("n_stories").alias("n_stories"),
         "story_share", "net_tone", "latest_date", "latest_title",

@@ -5,11 +5,12 @@ ordering it in one window, holding it in one array and broadcasting it.
 """
 
 import datetime as dt
-import json
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketsift.functions import literal_array
+
 
 def trading_days(prices: DataFrame) -> DataFrame:
     """List the dates of the daily price table with ``n_symbols`` and ``recency_rank`` (1 is newest)."""
@@ -22,14 +23,9 @@ def list_days(rows: DataFrame, column: str) -> list[dt.date]:
     return rows.select(column).distinct().agg(F.sort_array(F.collect_list(column))).first()[0]
 
 
-def day_array(days: list[dt.date]) -> Column:
-    """A literal array of days, typed also when it is empty."""
-    return F.from_json(F.lit(json.dumps(days, default=str)), "array<date>")
-
-
 def number_days(rows: DataFrame, column: str, days: list[dt.date]) -> DataFrame:
     """Keep the rows dated on one of ``days`` and add ``day_no``, that day's index in the list."""
-    calendar = rows.sparkSession.tvf.posexplode(day_array(days)).toDF("day_no", column)
+    calendar = rows.sparkSession.tvf.posexplode(literal_array(days, "date")).toDF("day_no", column)
     return rows.join(F.broadcast(calendar), column)
 
 

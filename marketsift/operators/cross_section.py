@@ -1,8 +1,9 @@
 """Comparisons between the symbols of one day. No step brings a whole day into one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketsift.functions import named
 from marketsift.functions.numeric import rounded
 from marketsift.operators import trailing
 from marketsift.operators.features import history
@@ -80,16 +81,15 @@ def sector_rollup(signals: DataFrame, universe: DataFrame) -> DataFrame:
         "max_score": F.max("max_score"),
         "top_symbol": F.min("best")["symbol"],
     }
-    groups = sub_sectors.groupingSets(levels, *levels[0]).agg(*(c.alias(name) for name, c in totals.items()))
-    return groups.select("run_date", _group_level().alias("group_level"), "sector", "sub_sector", *totals).fillna(
-        "ALL", ["sector", "sub_sector"]
+    level = F.when(F.isnull("sector"), "market").when(F.isnull("sub_sector"), "sector").otherwise("sub_sector")
+    return (
+        sub_sectors.groupingSets(levels, *levels[0])
+        .agg(*named(totals))
+        .select("run_date", level.alias("group_level"), "sector", "sub_sector", *totals)
+        .fillna("ALL", ["sector", "sub_sector"])
     )
 
 
-def _group_level() -> Column:
-    return F.when(F.isnull("sector"), "market").when(F.isnull("sub_sector"), "sector").otherwise("sub_sector")
-
-
 def sector_relative_moves(returns: DataFrame, universe: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each return into its sector's part, by a trailing ``beta``, and the ``own_ret`` left over."""
     rows = materialize(with_sectors(returns, universe).select("symbol", "run_date", "sector", "ret_1d"))

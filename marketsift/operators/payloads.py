@@ -5,10 +5,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketsift.functions import literal_array
 from marketsift.functions.dates import parse_date
 from marketsift.functions.json_bodies import holds_nothing, is_json, only_objects, records
 from marketsift.functions.numeric import is_true, parse_double, parse_long
-from marketsift.operators.calendars import day_array
 from marketsift.operators.ranking import latest_per_key
 
 # Of several responses to one request the latest counts, in this order.
@@ -75,7 +75,7 @@ def latest_price_responses(responses: DataFrame, members: DataFrame) -> DataFram
 
 def expected_price_responses(responses: DataFrame, members: DataFrame, days: list[dt.date]) -> DataFrame:
     """Give every member its latest response for each of the days, or nulls if none landed."""
-    requests = members.select("symbol", F.explode(day_array(days)).alias("ingestion_date"))
+    requests = members.select("symbol", F.explode(literal_array(days, "date")).alias("ingestion_date"))
     latest = latest_per_key(responses, PRICE_REQUEST, RESPONSE_ORDER)
     return requests.join(latest, list(PRICE_REQUEST), "left")
 

@@ -6,26 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions.numeric import correlation, rounded
+from marketsift.operators.calendars import number_days
 from marketsift.operators.ranking import top_per_group
 from marketsift.operators.screen import screen
-from marketsift.operators.signals import SCORE
+from marketsift.operators.signals import SCORE, SIGNAL_KEY
 from marketsift.sources.scratch import materialize
 
 COMPARED_DAYS = 60
 MIN_COMMON_DAYS = 30
 
 
-def screened_peers(
-    signals: DataFrame, returns: DataFrame, earlier_days: list[dt.date], screen_size: int, n_peers: int = 5
-) -> DataFrame:
-    """Find the best-correlated peers of each symbol on one day's screen, and their moves that day.
+def screened_peers(signals: DataFrame, trading_days: list[dt.date], screen_size: int, n_peers: int = 5) -> DataFrame:
+    """Find the best-correlated peers of each symbol on the last day's screen, and their moves then.
 
-    ``earlier_days`` are the trading days before that of ``signals``. The screened symbols' returns,
-    at most ``screen_size * COMPARED_DAYS`` rows, are broadcast, so the work is linear in the number
-    of symbols and each correlation is finished in the task that holds the peer.
+    Returns are compared over the days before. Those of the screened symbols, at most
+    ``screen_size * COMPARED_DAYS`` rows, are broadcast, so the work is linear in the number of
+    symbols and each correlation is finished in the task that holds the peer.
     """
-    recent = materialize(returns.where(F.col("run_date").isin(earlier_days[-COMPARED_DAYS:])).dropna())
-    screened = recent.join(F.broadcast(screen(signals, screen_size).select("symbol")), "symbol")
+    days = trading_days[-COMPARED_DAYS - 1 :]
+    rows = materialize(number_days(signals.select(*SIGNAL_KEY, "ret_1d", SCORE, "passed"), "run_date", days))
+    is_last_day = F.col("day_no") == len(days) - 1
+    last_day = rows.where(is_last_day)
+    recent = rows.where(~is_last_day).select(*SIGNAL_KEY, "ret_1d").dropna()
+
+    screened = recent.join(F.broadcast(screen(last_day, screen_size).select("symbol")), "symbol")
     others = recent.select("run_date", F.col("symbol").alias("peer_symbol"), F.col("ret_1d").alias("peer_return"))
     pairs = (
         others.repartition("peer_symbol")
@@ -36,7 +40,7 @@ def screened_peers(
         .where((F.col("n_common") >= MIN_COMMON_DAYS) & F.isnotnull("correlation"))
     )
     peers = top_per_group(pairs, ["symbol"], [rounded("correlation").desc(), "peer_symbol"], n_peers, "peer_rank")
-    moves = signals.select("symbol", "ret_1d", SCORE).toDF("peer_symbol", "peer_ret_1d", "peer_score")
+    moves = last_day.select("symbol", "ret_1d", SCORE).toDF("peer_symbol", "peer_ret_1d", "peer_score")
     return peers.join(moves, "peer_symbol", "left").select(
         "symbol", "peer_symbol", "peer_rank", "n_common", "correlation", "peer_ret_1d", "peer_score"
     )

@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketsift.functions import literal_array
 from marketsift.operators.bars import conform_prices
-from marketsift.operators.calendars import day_array, number_days
+from marketsift.operators.calendars import number_days
 from marketsift.operators.features import history
 
 
@@ -49,7 +50,7 @@ def missing_bars(prices: DataFrame, members: DataFrame, trading_days: list[dt.da
         F.zeroifnull(F.col("day_no") + 1).alias("start"),
         F.lead("day_no", default=len(trading_days)).over(history()).alias("stop"),
     )
-    days, start, stop = day_array(trading_days), F.col("start"), F.col("stop")
+    days, start, stop = literal_array(trading_days, "date"), F.col("start"), F.col("stop")
     return bounds.where(stop > start).select(
         "symbol",
         F.get(days, start).alias("gap_start"),

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketsift.functions import literal_array
 from marketsift.kernels.cooldown import feature_in_turn
 from marketsift.operators.bars import bar_versions
-from marketsift.operators.calendars import day_array, list_days, number_days
+from marketsift.operators.calendars import list_days, number_days
 from marketsift.operators.features import PREVIOUS_BAR, feature_statistics
 from marketsift.operators.screen import rank_all, screen
 from marketsift.operators.signals import BRIEF_COLUMNS, SCORE, SIGNAL_KEY, score_features
@@ -51,7 +52,7 @@ def signals_as_known(
 
 def member_only_screen(signals: DataFrame, universe_snapshots: DataFrame, size: int) -> DataFrame:
     """Screen each day among the symbols of the universe snapshot in force on that day."""
-    snapshot_days = day_array(list_days(universe_snapshots, "ingestion_date"))
+    snapshot_days = literal_array(list_days(universe_snapshots, "ingestion_date"), "date")
     in_force = F.array_max(F.filter(snapshot_days, lambda day: day <= F.col("run_date")))
     listings = daily_listings(universe_snapshots).withColumnRenamed("ingestion_date", "snapshot_date")
     passing = signals.where("passed").withColumn("snapshot_date", in_force)

@@ -7,7 +7,7 @@ cases are handled here.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsift.functions import ColumnOrName, as_column
+from marketsift.functions import ColumnOrName, as_column, named
 
 ROWS_PER_SHARD = 250_000
 
@@ -38,7 +38,7 @@ def with_key_summary(
     The hot keys are aggregated on their own and broadcast. Their rows are then free to scatter by
     ``spread_by``, and only the other keys rely on the window.
     """
-    summary = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    summary = F.struct(*named(aggregates))
     hot_keys = (
         rows.groupBy(key)
         .agg(F.count("*").alias("n_rows"), summary.alias("_hot"))

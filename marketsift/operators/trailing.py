@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsift.functions import numeric
+from marketsift.functions import named, numeric
 from marketsift.kernels import histories as kernels
 from marketsift.kernels.histories import Span, Statistic
 
@@ -142,4 +142,4 @@ def at_last_bar(bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Ma
     columns |= {name: F.max(within(before(1), column)) for name, column in lagged.items()}
     for name, (kernel, (column,), span) in statistics.items():
         columns[name] = _AGGREGATES[kernel](within(span, column))
-    return recent.groupBy("symbol").agg(*(aggregate.alias(name) for name, aggregate in columns.items()))
+    return recent.groupBy("symbol").agg(*named(columns))

@@ -78,5 +78,4 @@ def sector_relative_moves(spark: SparkSession, folder: str) -> DataFrame:
 def screened_peers(spark: SparkSession, folder: str) -> DataFrame:
     """Find the five symbols that tracked each screened one best, and show whether they moved too."""
     market = Market.from_folder(spark, folder)
-    earlier_days = market.trading_days()[:-1]
-    return peers.screened_peers(market.daily_signals(), market.returns(), earlier_days, market.settings.screen_size)
+    return peers.screened_peers(market.signals(), market.trading_days(), market.settings.screen_size)

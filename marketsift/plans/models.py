@@ -64,4 +64,5 @@ def learned_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def learned_news_themes(spark: SparkSession, folder: str) -> DataFrame:
     """Discover the archive's recurring themes and name the main ones behind each screened move."""
     stories = materialize(conform_stories(Inputs(spark, folder).read("news_articles")))
-    return themes.themes_behind_moves(Market.from_folder(spark, folder).screen(), themes.with_themes(stories))
+    listed = Market.from_folder(spark, folder).screen().listed
+    return themes.themes_behind_moves(listed, stories, themes.discover_themes(stories))

@@ -57,13 +57,13 @@ def top_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_screen(spark: SparkSession, folder: str) -> DataFrame:
     """List the latest trading day's 50 most unusual symbols that reach the score threshold."""
-    return Market.from_folder(spark, folder).screen()
+    return Market.from_folder(spark, folder).screen().listed
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Give the year of closes and volumes behind every symbol on the screen."""
     market = Market.from_folder(spark, folder)
-    return screen.price_history(materialize(market.screen()), market.prices)
+    return screen.price_history(materialize(market.screen().listed), market.prices)
 
 
 def screen_backfill(spark: SparkSession, folder: str) -> DataFrame:

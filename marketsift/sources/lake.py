@@ -52,6 +52,10 @@ class Snapshots(Dataset):
         """Read the given days and no other files."""
         return self.read().where(F.col("ingestion_date").isin(*days))
 
+    def read_since(self, first_day: dt.date | None) -> DataFrame:
+        """Read the snapshots from a day on, or all of them."""
+        return self.read().where(F.col("ingestion_date") >= first_day) if first_day else self.read()
+
     def read_newest(self) -> DataFrame:
         """Read the newest snapshot, or raise ``NoDataError`` if there is none."""
         days = self.days()

@@ -30,8 +30,10 @@ def test_a_lake_is_filled_refreshed_and_screened(spark, landing, lake, tmp_path,
 
     run("merge-prices", *target)
     assert fetch(lake.merged_prices.read(), "close") == [10, 11, 30]
-    run("backfill", *target, "--start", str(day(1)))
-    assert fetch(lake.signals.read(), "run_date") == [day(1), day(2)]
+    run("backfill", *target, "--start", str(day(1)), "--end", str(day(1)))
+    assert fetch(lake.signals.read(), "run_date") == [day(1)]
+    run("update-signals", *target)
+    assert fetch(lake.signals.read(), "run_date") == [day(0), day(1), day(2)]
 
     settings = tmp_path / "settings.toml"
     settings.write_text(f"run_date = {day(1)}")

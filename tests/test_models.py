@@ -246,13 +246,14 @@ def test_themes_recover_planted_topics_and_leave_out_names(spark):
         article(101, "Aldor", None),
         article(102, "Aldor", "Aldor raises yearly guidance", publisheddate=str(day(101))),
     ]
-    stories = themes.with_themes(conform_stories(frame(spark, "news_articles", rows)), n_themes=3)
+    stories = conform_stories(frame(spark, "news_articles", rows))
     screen = frame(
         spark,
         "symbol string, run_date date, signal_rank int, interestingness_score double",
         [("Aldor", day(100), 1, 3.0), ("Quiet", day(100), 2, 2.5)],
     )
-    assert fetch(themes.themes_behind_moves(screen, stories), "symbol", "theme_rank", "theme", "story_share") == [
+    result = themes.themes_behind_moves(screen, stories, themes.discover_themes(stories))
+    assert fetch(result, "symbol", "theme_rank", "theme", "story_share") == [
         ("Aldor", 1, "filed / lawsuit", 0.4),
         ("Aldor", 2, "earnings / grow / quarterly", 0.2),
         ("Aldor", 3, "guidance / raises / yearly", 0.2),
@@ -260,11 +261,23 @@ def test_themes_recover_planted_topics_and_leave_out_names(spark):
     ]
 
 
-def test_every_screened_symbol_gets_themes_that_its_headlines_bear_out(spark, folder):
+def test_themes_of_the_sample_archive_gather_their_variants(spark, sample_folder):
+    stories = conform_stories(Inputs(spark, sample_folder).read("news_articles"))
+    themed = themes.with_theme(stories, themes.discover_themes(stories)).select("title", "theme").toPandas()
+    assert themed.theme.notna().mean() > 0.9
+    for word in ("guidance", "lawsuit", "earnings"):
+        is_about_word = themed.title.str.contains(word, case=False)
+        is_in_theme = themed.theme.str.contains(word, na=False)
+        assert is_in_theme[is_about_word].mean() > 0.8
+        assert is_about_word[is_in_theme].mean() > 0.8
+
+
+def test_every_screened_symbol_gets_its_recent_themes(spark, folder):
     result = models.learned_news_themes(spark, folder).collect()
     assert {row.symbol for row in result} == set(stated("anomaly_screen", folder)["symbol"].to_pylist())
+    stories = {(row["symbol"], row["news_date"], row["title"]) for row in stated("silver_news", folder).to_pylist()}
     themed = [row for row in result if row.theme]
     assert themed
     for row in themed:
-        assert any(term in row.latest_title.lower() for term in row.theme.split(" / "))
+        assert (row.symbol, row.latest_date, row.latest_title) in stories
         assert 0 <= (row.run_date - row.latest_date).days <= 7
