@@ -49,7 +49,10 @@ _ARGUMENTS = {
     "--start": {"help": "the first date; by default the earliest"},
     "--end": {"help": "the last date; by default the latest"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
-    "--retire-former-members": {"action": "store_true", "help": "mark symbols that left as inactive"},
+    "--retire-former-members": {
+        "action": "store_true",
+        "help": "mark symbols that left as inactive",
+    },
     **{name: {"help": "replaces that passage of the bundles"} for name in _WORDING},
 }
 
@@ -62,7 +65,9 @@ class Call:
 
     def _overridden[T](self, defaults: T) -> T:
         given = {field.name: getattr(self.options, field.name, None) for field in fields(defaults)}
-        return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+        return replace(
+            defaults, **{name: value for name, value in given.items() if value is not None}
+        )
 
     @cached_property
     def spark(self) -> SparkSession:
@@ -83,7 +88,7 @@ class Call:
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.options.lake)
+        return Lake(self.spark, self.options.lake, self.options.database, self.options.buckets)
 
     @cached_property
     def market(self) -> Market:
@@ -115,7 +120,10 @@ def _adopt(call: Call) -> None:
 @_command("import-flat", "--input", "--lake")
 def _import_flat(call: Call) -> None:
     """Copy price snapshots that are stored as one file per day into the lake."""
-    _show(ingest.import_flat_snapshots(call.options.input, call.lake).orderBy(F.desc("ingestion_date")))
+    _show(
+        ingest.import_flat_snapshots(call.options.input, call.lake)
+        .orderBy(F.desc("ingestion_date"))
+    )
 
 
 @_command("ingest-universe", "--input", "--lake")
@@ -133,7 +141,9 @@ def _ingest_prices(call: Call) -> None:
 @_command("build-universe", "--lake", "--retire-former-members")
 def _build_universe(call: Call) -> None:
     """Rebuild the symbol table."""
-    silver.build_universe(call.lake.bronze_universe.read(), call.lake, call.options.retire_former_members)
+    silver.build_universe(
+        call.lake.bronze_universe.read(), call.lake, call.options.retire_former_members
+    )
 
 
 @_command("build-prices", "--lake")
@@ -254,8 +264,12 @@ def _query(call: Call) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketsift", description=__doc__)
-    parser.add_argument("--master", help="the Spark master; by default that of the Spark configuration")
+    parser.add_argument(
+        "--master", help="the Spark master; by default that of the Spark configuration"
+    )
     parser.add_argument("--settings", help="a TOML file of lookbacks and thresholds")
+    parser.add_argument("--database", default="default", help="where the lake's tables are named")
+    parser.add_argument("--buckets", type=int, help="bucket the symbol and price tables by symbol")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

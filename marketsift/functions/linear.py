@@ -13,7 +13,9 @@ from marketsift.functions import ColumnOrName, as_column
 
 def dot(left: Sequence[ColumnOrName], right: Sequence[ColumnOrName]) -> Column:
     """The dot product of two vectors that are given as one column per entry."""
-    return reduce(operator.add, (as_column(a) * as_column(b) for a, b in zip(left, right, strict=True)))
+    return reduce(
+        operator.add, (as_column(a) * as_column(b) for a, b in zip(left, right, strict=True))
+    )
 
 
 def array_sum(values: ColumnOrName, then: Callable[[Column], Column] | None = None) -> Column:
@@ -33,7 +35,11 @@ def covariances(variables: Sequence[str]) -> list[Column]:
 
 
 def solve_ridge(
-    rows: DataFrame, variables: Sequence[str], ridge: Column, right_side: Sequence[str], solution: Sequence[str]
+    rows: DataFrame,
+    variables: Sequence[str],
+    ridge: Column,
+    right_side: Sequence[str],
+    solution: Sequence[str],
 ) -> DataFrame:
     """Solve (covariances + ridge * I) x = right_side in each row, into the ``solution`` columns.
 
@@ -41,10 +47,15 @@ def solve_ridge(
     step is a projection of its own, which keeps the expressions from multiplying.
     """
     size = len(variables)
-    cells = [[f"_cell_{row}_{column}" for column in range(size)] + [solution[row]] for row in range(size)]
+    cells = [
+        [f"_cell_{row}_{column}" for column in range(size)] + [solution[row]] for row in range(size)
+    ]
     system = dict(zip(solution, map(F.col, right_side), strict=True))
     for row, first in enumerate(variables):
-        system |= {cells[row][column]: F.col(covariance(first, second)) for column, second in enumerate(variables)}
+        system |= {
+            cells[row][column]: F.col(covariance(first, second))
+            for column, second in enumerate(variables)
+        }
         system[cells[row][row]] += ridge
 
     solved = rows.withColumns(system)

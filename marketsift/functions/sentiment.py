@@ -70,7 +70,9 @@ def tone_counts(score: ColumnOrName = "sentiment") -> list[Column]:
     return [F.count_if(score > 0).alias("n_positive"), F.count_if(score < 0).alias("n_negative")]
 
 
-def skew(n_positive: ColumnOrName = "n_positive", n_negative: ColumnOrName = "n_negative") -> Column:
+def skew(
+    n_positive: ColumnOrName = "n_positive", n_negative: ColumnOrName = "n_negative"
+) -> Column:
     """State which way a set of articles leans. Equal counts, also of zero, are "mixed"."""
     lead = as_column(n_positive) - as_column(n_negative)
     return F.when(lead > 0, "positive").when(lead < 0, "negative").otherwise("mixed")

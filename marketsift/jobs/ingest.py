@@ -10,9 +10,10 @@ from marketsift.errors import NoDataError
 from marketsift.operators import payloads
 from marketsift.operators.calendars import list_days
 from marketsift.operators.universe import current_members
+from marketsift.sources.datasets import Snapshots
 from marketsift.sources.flat_snapshots import read_flat_prices
 from marketsift.sources.inputs import Inputs
-from marketsift.sources.lake import Lake, Snapshots
+from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,9 @@ def _accepted_days(judged: DataFrame, is_accepted: Column, what: str) -> list[dt
         F.collect_set(F.when(is_accepted, F.col("ingestion_date"))), F.count_if(~is_accepted)
     ).first()
     if not days:
-        raise NoDataError(f"no {what} is usable ({n_rejected} rejected); the snapshots are unchanged")
+        raise NoDataError(
+            f"no {what} is usable ({n_rejected} rejected); the snapshots are unchanged"
+        )
     if n_rejected:
         log.warning("%d requests have no usable %s; see the quarantine", n_rejected, what)
     return days
@@ -37,7 +40,9 @@ def ingest_universe(inputs: Inputs, lake: Lake) -> DataFrame:
     """
     pages = materialize(payloads.judge_member_pages(inputs.read("member_payloads")))
     days = _accepted_days(pages, F.col("usable"), "member response")
-    lake.rejected_pages.replace_days(pages.where(~F.col("usable")), list_days(pages, "ingestion_date"))
+    lake.rejected_pages.replace_days(
+        pages.where(~F.col("usable")), list_days(pages, "ingestion_date")
+    )
     lake.bronze_universe.write(payloads.listed_members(pages))
     return lake.bronze_universe.read_days(days)
 
@@ -69,7 +74,9 @@ def _add_missing_days(rows: DataFrame, snapshots: Snapshots) -> None:
 
 def adopt_snapshots(inputs: Inputs, lake: Lake) -> None:
     """Start a lake from the bronze tables of an input folder. Days that it already has stay."""
-    _add_missing_days(payloads.fold_extra_fields(inputs.read("bronze_universe")), lake.bronze_universe)
+    _add_missing_days(
+        payloads.fold_extra_fields(inputs.read("bronze_universe")), lake.bronze_universe
+    )
     _add_missing_days(inputs.read("bronze_prices"), lake.bronze_prices)
 
 

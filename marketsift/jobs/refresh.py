@@ -49,4 +49,6 @@ def refresh_and_report(
     refresh_lake(inputs, lake)
     with _step("publish reports"):
         market = Market.from_lake(lake, settings)
-        return publish_reports(market, inputs.read("news_payloads"), lake.path("reports"), wording=wording)
+        return publish_reports(
+            market, inputs.read("news_payloads"), lake.path("reports"), wording=wording
+        )

@@ -7,11 +7,14 @@ from marketsift.operators.bars import bar_changes, bar_versions, conform_prices
 from marketsift.operators.coverage import story_sketches
 from marketsift.operators.news import conform_stories
 from marketsift.operators.universe import conform_universe, membership_periods
-from marketsift.sources.lake import Lake, require_rows
+from marketsift.sources.datasets import require_rows
+from marketsift.sources.lake import Lake
 from marketsift.sources.upsert_table import UpsertTable
 
 
-def build_universe(snapshots: DataFrame, lake: Lake, retire_former_members: bool = False) -> DataFrame:
+def build_universe(
+    snapshots: DataFrame, lake: Lake, retire_former_members: bool = False
+) -> DataFrame:
     """Rebuild the table ``silver_universe`` from all universe snapshots."""
     require_rows(snapshots, "there is no universe snapshot to build the symbol table from")
     return lake.silver_universe.replace(conform_universe(snapshots, retire_former_members))

@@ -41,7 +41,9 @@ def train_tone_model(archive: DataFrame, labels: DataFrame, folder: str) -> Data
     model = tone.fit_tone_model(archive, splits)
     if model is not None:
         _save_model(model, folder)
-    predictions = _save_predictions(splits.join(tone.predict_tone(archive, model), "article_id"), folder)
+    predictions = _save_predictions(
+        splits.join(tone.predict_tone(archive, model), "article_id"), folder
+    )
     _save_report(tone.tone_report(predictions), folder)
     return predictions
 

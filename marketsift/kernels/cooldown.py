@@ -6,7 +6,9 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 
 
-def feature_in_turn(batches: Iterable[pa.RecordBatch], per_day: int, cooldown_days: int) -> Iterator[pa.RecordBatch]:
+def feature_in_turn(
+    batches: Iterable[pa.RecordBatch], per_day: int, cooldown_days: int
+) -> Iterator[pa.RecordBatch]:
     """Keep each day's first rested candidates, from rows sorted by ``day_no`` and merit."""
     rested_from, n_featured = Counter(), Counter()
 
@@ -18,5 +20,7 @@ def feature_in_turn(batches: Iterable[pa.RecordBatch], per_day: int, cooldown_da
         return n_featured[day_no]
 
     for batch in batches:
-        ranks = pa.array(map(feature_rank, batch["symbol"].to_pylist(), batch["day_no"].to_pylist()), pa.int32())
+        ranks = pa.array(
+            map(feature_rank, batch["symbol"].to_pylist(), batch["day_no"].to_pylist()), pa.int32()
+        )
         yield batch.append_column("feature_rank", ranks).filter(ranks.is_valid())

@@ -22,7 +22,9 @@ def contract_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             while (root != root[root]).any():
                 root = root[root]
         children = np.flatnonzero(root != np.arange(len(symbols)))
-        yield pa.record_batch({"symbol": symbols.take(children), "parent": symbols.take(root[children])})
+        yield pa.record_batch(
+            {"symbol": symbols.take(children), "parent": symbols.take(root[children])}
+        )
 
 
 def spread_within_groups(
@@ -32,7 +34,9 @@ def spread_within_groups(
     for batch in batches:
         links = batch["links"].flatten()
         symbols = links.field("symbol").unique()
-        symbol, neighbour = (pc.index_in(links.field(end), symbols).to_numpy() for end in ("symbol", "neighbour"))
+        symbol, neighbour = (
+            pc.index_in(links.field(end), symbols).to_numpy() for end in ("symbol", "neighbour")
+        )
         weight = links.field("n_shared").to_numpy()
         share = weight / np.bincount(symbol, weight)[symbol]
         own_score = np.zeros(len(symbols))
@@ -40,8 +44,16 @@ def spread_within_groups(
 
         exposure, error_bound = own_score, np.ptp(own_score)
         while error_bound > tolerance:
-            exposure = (1 - damping) * own_score + damping * np.bincount(symbol, share * exposure[neighbour])
+            exposure = (
+                (1 - damping) * own_score
+                + damping * np.bincount(symbol, share * exposure[neighbour])
+            )
             error_bound *= damping
         yield pa.record_batch(
-            {"symbol": symbols, "own_score": own_score, "n_neighbours": np.bincount(symbol), "exposure": exposure}
+            {
+                "symbol": symbols,
+                "own_score": own_score,
+                "n_neighbours": np.bincount(symbol),
+                "exposure": exposure,
+            }
         )

@@ -15,6 +15,11 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
+CLIPPED_SCHEMA = """
+    n_returns bigint, n_removed bigint, n_rounds int,
+    clean_mean double, clean_std double, raw_std double
+"""
+
 _CELLS_PER_BLOCK = 50_000
 
 
@@ -34,7 +39,7 @@ class Statistic(NamedTuple):
 
 
 def _sorted_bars(histories: pa.Array, order: str) -> tuple[pa.StructArray, np.ndarray]:
-    """Lay the lists end to end, each by its date field ``order``, and give each bar its list's number."""
+    """Lay the lists end to end, each sorted by ``order``, and give each bar its list's number."""
     bars, owner = histories.flatten(), histories.value_parent_indices().to_numpy()
     days = bars.field(order).cast(pa.int32()).to_numpy()
     return bars.take(np.argsort((owner << 32) + days, kind="stable")), owner
@@ -67,7 +72,7 @@ def _fields(bars: pa.StructArray) -> dict[str, pa.Array]:
 def extend_histories(
     histories: pa.Array, order: str, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]
 ) -> pa.Array:
-    """Sort each list of bars by the field ``order``, and add the lagged fields and the statistics."""
+    """Sort each list of bars by the date ``order``, and add the lagged fields and statistics."""
     bars, owner = _sorted_bars(histories, order)
     fields = _fields(bars) | _added_fields(bars, owner, np.arange(len(bars)), statistics, lagged)
     offsets = np.searchsorted(owner, np.arange(len(histories) + 1)).astype(np.int32)
@@ -91,12 +96,17 @@ def replay_histories(
             rows = np.flatnonzero(np.isin(date[stands], np.array(wanted_dates, dtype=date.dtype)))
             if len(rows):
                 bars, owner = versions.filter(stands), owners[stands]
-                keys = {"symbol": batch["symbol"].take(owner[rows]), "as_of": pa.repeat(as_of, len(rows))}
+                keys = {
+                    "symbol": batch["symbol"].take(owner[rows]),
+                    "as_of": pa.repeat(as_of, len(rows)),
+                }
                 added = _added_fields(bars, owner, rows, statistics, lagged)
                 yield pa.record_batch(keys | _fields(bars.take(rows)) | added)
 
 
-def _reduce(operation: np.ufunc, start: np.ndarray, stop: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _reduce(
+    operation: np.ufunc, start: np.ndarray, stop: np.ndarray, values: np.ndarray
+) -> np.ndarray:
     bounds = np.column_stack([start, stop]).ravel()
     reduced = operation.reduceat(np.append(values, np.nan), bounds)[::2]
     return np.where(stop > start, reduced, np.nan)
@@ -116,7 +126,9 @@ def mean(start: np.ndarray, stop: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The mean of each span."""
     known = ~np.isnan(values)
     n_known = np.append(0, known.cumsum())
-    return _reduce(np.add, start, stop, np.where(known, values, 0)) / (n_known[stop] - n_known[start])
+    return (
+        _reduce(np.add, start, stop, np.where(known, values, 0)) / (n_known[stop] - n_known[start])
+    )
 
 
 def _on_span_matrix(statistic: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
@@ -126,7 +138,9 @@ def _on_span_matrix(statistic: Callable[..., np.ndarray]) -> Callable[..., np.nd
     """
 
     @wraps(statistic)
-    def over_spans(start: np.ndarray, stop: np.ndarray, *columns: np.ndarray, **options) -> np.ndarray:
+    def over_spans(
+        start: np.ndarray, stop: np.ndarray, *columns: np.ndarray, **options
+    ) -> np.ndarray:
         lengths = stop - start
         width = max(1, lengths.max())
         views = [sliding_window_view(np.pad(column, (0, width)), width) for column in columns]
@@ -172,7 +186,9 @@ def deviation(spans: np.ndarray) -> np.ndarray:
 def median(spans: np.ndarray) -> np.ndarray:
     """The median of each span, averaging two middle values."""
     spans.sort(axis=1)
-    rows, count = np.arange(len(spans)), spans.shape[1] - np.isnan(spans).sum(axis=1, dtype=np.int32)
+    rows, count = np.arange(len(spans)), spans.shape[1] - np.isnan(spans).sum(
+        axis=1, dtype=np.int32
+    )
     return (spans[rows, (count - 1) // 2] + spans[rows, count // 2]) / 2
 
 
@@ -185,7 +201,9 @@ def slope(y: np.ndarray, x: np.ndarray, min_pairs: int) -> np.ndarray:
     return np.where(n_pairs >= min_pairs, _row_dot(x, y) / _row_dot(x, x), np.nan)
 
 
-def decayed_mean(start: np.ndarray, stop: np.ndarray, values: np.ndarray, decay: float) -> np.ndarray:
+def decayed_mean(
+    start: np.ndarray, stop: np.ndarray, values: np.ndarray, decay: float
+) -> np.ndarray:
     """The exponentially weighted mean of spans that reach back to the symbol's first row."""
     weighted = pd.Series(values).groupby(start).ewm(alpha=1 - decay, adjust=False, ignore_na=True)
     return np.where(stop > start, weighted.mean().to_numpy()[stop - 1], np.nan)

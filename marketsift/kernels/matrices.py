@@ -55,7 +55,9 @@ def best_matches(seekers: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Ta
 
 def search_block(block: pa.Table, n_peers: int) -> pa.Table:
     """Match the rows of a block that are marked ``is_seeker`` against the others."""
-    seekers, candidates = block.filter(block["is_seeker"]), block.filter(pc.invert(block["is_seeker"]))
+    seekers, candidates = block.filter(block["is_seeker"]), block.filter(
+        pc.invert(block["is_seeker"])
+    )
     if not seekers.num_rows or not candidates.num_rows:
         return pa.table({})
     return best_matches(seekers, candidates, n_peers)

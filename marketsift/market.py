@@ -41,15 +41,21 @@ class Market:
         return cls(lake.silver_prices.read(), lake.silver_universe.read(), settings)
 
     @classmethod
-    def from_snapshots(cls, prices: DataFrame, universe: DataFrame, settings: Settings = DEFAULTS) -> "Market":
+    def from_snapshots(
+        cls, prices: DataFrame, universe: DataFrame, settings: Settings = DEFAULTS
+    ) -> "Market":
         """Conform raw price and universe snapshots on the fly."""
         return cls(conform_prices(prices), conform_universe(universe), settings)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Market":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    ) -> "Market":
         """Conform the snapshots of an input folder on the fly."""
         inputs = Inputs(spark, folder)
-        return cls.from_snapshots(inputs.read("bronze_prices"), inputs.read("bronze_universe"), settings)
+        return cls.from_snapshots(
+            inputs.read("bronze_prices"), inputs.read("bronze_universe"), settings
+        )
 
     def bars(self) -> DataFrame:
         """The bars of active symbols."""
@@ -84,6 +90,10 @@ class Market:
 
     def screen(self, run_date: DateLike | None = None, min_score: float | None = None) -> Screen:
         """Screen one day. What is not given comes from the settings."""
-        settings = self.settings if min_score is None else replace(self.settings, min_score=min_score)
+        settings = (
+            self.settings if min_score is None else replace(self.settings, min_score=min_score)
+        )
         signals = replace(self, settings=settings).daily_signals(run_date)
-        return Screen(screen_table(signals, settings.screen_size), overview(signals, settings.screen_size))
+        return Screen(
+            screen_table(signals, settings.screen_size), overview(signals, settings.screen_size)
+        )

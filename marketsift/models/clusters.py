@@ -19,10 +19,13 @@ def symbol_clusters(profiles: DataFrame, universe: DataFrame) -> DataFrame:
 
     A cluster is named by its smallest symbol. ``sq_distance`` is measured to its mean profile.
     """
-    symbols = materialize(with_sectors(profiles, universe)).withColumn("features", array_to_vector("profile"))
+    symbols = (
+        materialize(with_sectors(profiles, universe))
+        .withColumn("features", array_to_vector("profile"))
+    )
     n_symbols, k = symbols.agg(F.count("*"), F.count_distinct("sector")).first()
     if k > 1:
-        model = fit_kmeans(symbols, "symbol", n_symbols, k, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE)
+        model = fit_kmeans(symbols, n_symbols, k, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE)
         assigned = model.transform(symbols)
     else:
         assigned = symbols.withColumn("cluster", F.lit(0))
@@ -32,7 +35,9 @@ def symbol_clusters(profiles: DataFrame, universe: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
     )
-    sq_distance = array_sum(F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean)))
+    sq_distance = array_sum(
+        F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
+    )
     return assigned.join(materialize(clusters), "cluster").select(
         "symbol", "sector", "cluster_symbol", "cluster_size", sq_distance.alias("sq_distance")
     )

@@ -15,19 +15,29 @@ def fit_factors(profiles: DataFrame, n_factors: int) -> np.ndarray:
     They are the eigenvectors of its Gram matrix, which tasks add up and which has one row and
     column per day.
     """
-    parts = profiles.select("profile").mapInArrow(matrices.gram_cells, "row int, column int, value double")
+    parts = profiles.select("profile").mapInArrow(
+        matrices.gram_cells, "row int, column int, value double"
+    )
     cells = parts.groupBy("row", "column").agg(F.sum("value").alias("value")).toPandas()
     if cells.empty:
         return np.zeros((n_factors, PROFILE_DAYS))
-    _, vectors = np.linalg.eigh(cells.pivot(index="row", columns="column", values="value").to_numpy())
+    _, vectors = np.linalg.eigh(
+        cells.pivot(index="row", columns="column", values="value").to_numpy()
+    )
     return vectors.T[::-1][:n_factors]
 
 
 def factor_shares(profiles: DataFrame, n_factors: int = 3) -> DataFrame:
     """Give the share of each symbol's movement that each factor explains, and its ``own_share``."""
     shares = {
-        f"share_{number}": F.pow(array_sum(F.zip_with("profile", F.lit(factor), lambda a, b: a * b)), 2)
+        f"share_{number}": F.pow(
+            array_sum(F.zip_with("profile", F.lit(factor), lambda a, b: a * b)), 2
+        )
         for number, factor in enumerate(fit_factors(profiles, n_factors), start=1)
     }
-    explained = profiles.select("symbol", *(F.least(share, F.lit(1.0)).alias(name) for name, share in shares.items()))
-    return explained.withColumn("own_share", F.greatest(1 - array_sum(F.array(*shares)), F.lit(0.0)))
+    explained = profiles.select(
+        "symbol", *(F.least(share, F.lit(1.0)).alias(name) for name, share in shares.items())
+    )
+    return explained.withColumn(
+        "own_share", F.greatest(1 - array_sum(F.array(*shares)), F.lit(0.0))
+    )

@@ -17,14 +17,22 @@ _RIDGE = 1e-6
 
 
 def joint_outliers(signals: DataFrame, trading_days: list[dt.date]) -> DataFrame:
-    """Give the bars of the newest days their Mahalanobis ``distance`` from the symbol's earlier bars.
+    """Give the newest bars their Mahalanobis ``distance`` from the symbol's earlier bars.
 
     One aggregation both fits each symbol's model and gathers its few bars to score.
     """
     high, low, close = F.col("high"), F.col("low"), F.col("close")
-    measures = {"move": F.col("ret_1d"), "activity": F.log1p("rvol_60"), "range": F.try_divide(high - low, close)}
-    is_usable = F.isnotnull("ret_1d") & (F.col("rvol_60") >= 0) & (high > 0) & (low > 0) & (close > 0)
-    vector = F.when(is_usable, F.struct(*(measure.alias(name) for name, measure in measures.items())))
+    measures = {
+        "move": F.col("ret_1d"),
+        "activity": F.log1p("rvol_60"),
+        "range": F.try_divide(high - low, close),
+    }
+    is_usable = (
+        F.isnotnull("ret_1d") & (F.col("rvol_60") >= 0) & (high > 0) & (low > 0) & (close > 0)
+    )
+    vector = F.when(
+        is_usable, F.struct(*(measure.alias(name) for name, measure in measures.items()))
+    )
     is_recent = F.col("run_date").isin(trading_days[-SCORED_DAYS:])
     bars = signals.select(
         "symbol",
@@ -41,7 +49,9 @@ def joint_outliers(signals: DataFrame, trading_days: list[dt.date]) -> DataFrame
     offsets = {f"offset_{name}": F.col(f"vector.{name}") - F.col(name) for name in measures}
     scaled = [f"scaled_{name}" for name in measures]
     scored = fits.select("*", F.inline("recent")).withColumns(offsets)
-    distance = F.when(F.col("n_train") >= MIN_TRAINING_BARS, F.sqrt(F.abs(dot(list(offsets), scaled))))
+    distance = F.when(
+        F.col("n_train") >= MIN_TRAINING_BARS, F.sqrt(F.abs(dot(list(offsets), scaled)))
+    )
     return (
         solve_ridge(scored, list(measures), F.lit(_RIDGE), list(offsets), scaled)
         .select("symbol", "run_date", "n_train", distance.alias("distance"))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from marketsift.models import SEED
 
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 20_000
 
 
-def fit_kmeans(rows: DataFrame, key: str, n_rows: int, k: int, **options) -> KMeansModel:
-    """Fit up to ``k`` centres to the vector column ``features``; ``key`` identifies a row.
+def fit_kmeans(vectors: DataFrame, n_symbols: int, k: int, **options) -> KMeansModel:
+    """Fit up to ``k`` centres to the ``features`` of each symbol.
 
-    The seeding samples partition by partition, so the rows are first laid out by key alone.
+    The seeding samples partition by partition, so the rows are first laid out by symbol alone.
     """
-    laid_out = rows.repartition(math.ceil(n_rows / _ROWS_PER_TASK), key).sortWithinPartitions(key)
+    n_tasks = math.ceil(n_symbols / _ROWS_PER_TASK)
+    laid_out = vectors.repartition(n_tasks, "symbol").sortWithinPartitions("symbol")
     return KMeans(k=k, seed=SEED, predictionCol="cluster", **options).fit(laid_out)

@@ -32,14 +32,18 @@ def _inputs() -> dict[str, Column]:
 
 
 def next_bar_examples(signals: DataFrame, trading_days: list[dt.date]) -> DataFrame:
-    """Give each signal row its model ``inputs``, its outcome ``next_passed`` and its ``data_split``.
+    """Give each signal row its model ``inputs``, its outcome ``next_passed`` and a ``data_split``.
 
     Rows whose outcome falls on the newest days are "test", and each symbol's last is "forecast".
     """
     by_date = history("run_date")
     next_date = F.lead("run_date").over(by_date)
     test_from = min(trading_days[-TEST_DAYS:], default=None)
-    split = F.when(next_date.isNull(), "forecast").when(next_date >= F.lit(test_from), "test").otherwise("train")
+    split = (
+        F.when(next_date.isNull(), "forecast")
+        .when(next_date >= F.lit(test_from), "test")
+        .otherwise("train")
+    )
     return signals.select(
         *SIGNAL_KEY,
         split.alias("data_split"),
@@ -58,7 +62,8 @@ def base_rate(examples: DataFrame) -> float:
 def fit_next_bar_model(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to the "train" rows, which must hold both outcomes."""
     training = examples.where(F.col("data_split") == "train").select(
-        array_to_vector("inputs").alias("features"), F.col("next_passed").cast("double").alias("label")
+        array_to_vector("inputs").alias("features"),
+        F.col("next_passed").cast("double").alias("label"),
     )
     return LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4).fit(training)
 
@@ -75,7 +80,11 @@ def next_bar_report(predictions: DataFrame, train_rate: float) -> DataFrame:
     The areas come from counts per rounded prediction, a few thousand rows, not from a full sort.
     """
     outcome = F.col("next_passed").cast("double")
-    predictors = {"model": F.col("probability"), "base_rate": F.lit(train_rate), "score": F.col(SCORE)}
+    predictors = {
+        "model": F.col("probability"),
+        "base_rate": F.lit(train_rate),
+        "score": F.col(SCORE),
+    }
     by_name = F.map_from_arrays(F.lit(list(predictors)), F.array(*predictors.values()))
     levels = (
         predictions.where(F.col("data_split") == "test")
@@ -87,10 +96,13 @@ def next_bar_report(predictions: DataFrame, train_rate: float) -> DataFrame:
             F.sum(F.pow(F.col("value") - outcome, 2)).alias("squared_error"),
         )
     )
-    misses_below = F.sum("misses").over(Window.partitionBy("predictor").orderBy("level")) - F.col("misses") / 2
+    misses_below = (
+        F.sum("misses").over(Window.partitionBy("predictor").orderBy("level")) - F.col("misses") / 2
+    )
     hits, misses = F.sum("hits"), F.sum("misses")
     return levels.withColumn("misses_below", misses_below).groupBy("predictor").agg(
         (hits + misses).cast("bigint").alias("n_test"),
-        F.when(F.col("predictor") != "score", F.sum("squared_error") / (hits + misses)).alias("mean_squared_error"),
+        F.when(F.col("predictor") != "score", F.sum("squared_error") / (hits + misses))
+        .alias("mean_squared_error"),
         F.try_divide(F.sum(F.col("hits") * F.col("misses_below")), hits * misses).alias("roc_area"),
     )

@@ -1,4 +1,4 @@
-"""Return profiles: each symbol's recent moves as a unit vector, so a dot product is a correlation."""
+"""Each symbol's recent moves as a unit vector, so that a dot product is a correlation."""
 
 import datetime as dt
 
@@ -29,10 +29,18 @@ def return_profiles(returns: DataFrame, trading_days: list[dt.date]) -> DataFram
         .agg(F.map_from_entries(F.collect_list(F.struct("day_no", clipped))).alias("by_day"))
         .where(F.size("by_day") >= MIN_RETURNS)
     )
-    vector = F.transform(F.array_repeat(F.lit(0.0), len(days)), lambda zero, day: F.coalesce(F.col("by_day")[day], zero))
-    centred = array_sum("vector", lambda total: F.transform("vector", lambda move: move - total / len(days)))
+    vector = F.transform(
+        F.array_repeat(F.lit(0.0), len(days)),
+        lambda zero, day: F.coalesce(F.col("by_day")[day], zero),
+    )
+    centred = array_sum(
+        "vector", lambda total: F.transform("vector", lambda move: move - total / len(days))
+    )
     squares = F.transform("centred", lambda move: move * move)
-    profile = array_sum(squares, lambda total: F.transform("centred", lambda move: F.try_divide(move, F.sqrt(total))))
+    profile = array_sum(
+        squares,
+        lambda total: F.transform("centred", lambda move: F.try_divide(move, F.sqrt(total))),
+    )
     return materialize(
         moves.withColumn("vector", vector)
         .where(F.size(F.array_distinct("vector")) > 1)

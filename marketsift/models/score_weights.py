@@ -26,17 +26,23 @@ def fit_score_weights(
     examples = (
         with_sectors(all_signals(ahead, settings), universe)
         .where(F.isnotnull("next_return"))
-        .withColumns({**terms, "move": F.least(100 * F.abs("next_return"), F.lit(MAX_MOVE_PERCENT))})
+        .withColumns(
+            {**terms, "move": F.least(100 * F.abs("next_return"), F.lit(MAX_MOVE_PERCENT))}
+        )
     )
     variables = [*terms, "move"]
     moments = examples.groupBy("sector").agg(
-        F.count("*").alias("n_rows"), *(F.avg(name).alias(name) for name in variables), *covariances(variables)
+        F.count("*").alias("n_rows"),
+        *(F.avg(name).alias(name) for name in variables),
+        *covariances(variables),
     )
 
     weights = [f"weight_{name}" for name in terms]
     with_move = [covariance(name, "move") for name in terms]
     ridge = penalty / F.col("n_rows")
-    mean_squared_error = F.col(covariance("move", "move")) - dot(weights, with_move) - ridge * dot(weights, weights)
+    mean_squared_error = (
+        F.col(covariance("move", "move")) - dot(weights, with_move) - ridge * dot(weights, weights)
+    )
     return solve_ridge(moments, list(terms), ridge, with_move, weights).select(
         "sector",
         "n_rows",

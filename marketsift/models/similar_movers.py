@@ -23,7 +23,6 @@ from marketsift.sources.files import empty_table
 from marketsift.sources.scratch import materialize
 
 _MAX_CELLS = 4_096
-_TRAINING_ROWS_PER_CELL = 64
 _TRAINING_ITERATIONS = 6
 
 
@@ -47,19 +46,23 @@ def _nearest_cells(centres: np.ndarray, count: int) -> Column:
 
 
 def _best(matches: DataFrame, n_peers: int) -> DataFrame:
-    return top_per_group(matches, ["symbol"], [F.desc("similarity"), "peer_symbol"], n_peers, "peer_rank")
+    return top_per_group(
+        matches, ["symbol"], [F.desc("similarity"), "peer_symbol"], n_peers, "peer_rank"
+    )
 
 
 def _fit_centres(candidates: DataFrame, n_candidates: int) -> np.ndarray:
     n_cells = min(max(2, math.isqrt(n_candidates)), _MAX_CELLS)
-    stride = max(1, n_candidates // (n_cells * _TRAINING_ROWS_PER_CELL))
-    training = candidates.where(own_shard("symbol", F.lit(stride)) == 0)
-    training = training.withColumn("features", array_to_vector("profile"))
-    model = fit_kmeans(training, "symbol", n_candidates // stride, n_cells, initMode="random", maxIter=_TRAINING_ITERATIONS)
+    vectors = candidates.withColumn("features", array_to_vector("profile"))
+    model = fit_kmeans(
+        vectors, n_candidates, n_cells, initMode="random", maxIter=_TRAINING_ITERATIONS
+    )
     return np.array(model.clusterCenters())
 
 
-def _cells_to_search(profiles: DataFrame, index: DataFrame, centres: np.ndarray, search: Search) -> int:
+def _cells_to_search(
+    profiles: DataFrame, index: DataFrame, centres: np.ndarray, search: Search
+) -> int:
     """Measure how many cells a symbol must search to reach the target recall."""
     panel = profiles.orderBy(F.hash("symbol"), "symbol").limit(search.panel_size).toArrow()
     n_peers = search.n_peers
@@ -70,7 +73,11 @@ def _cells_to_search(profiles: DataFrame, index: DataFrame, centres: np.ndarray,
 
     exact = _best(index.mapInArrow(search_exactly, matrices.MATCH_SCHEMA), n_peers)
     peer_cells = index.select(F.col("symbol").alias("peer_symbol"), "cell")
-    true_peers = peer_cells.join(F.broadcast(exact), "peer_symbol").select("symbol", "cell").collect()
+    true_peers = (
+        peer_cells.join(F.broadcast(exact), "peer_symbol")
+        .select("symbol", "cell")
+        .collect()
+    )
 
     search_orders = matrices.nearest_centres(panel["profile"], centres, len(centres))
     search_order = dict(zip(panel["symbol"].to_pylist(), search_orders.to_pylist(), strict=True))
@@ -88,10 +95,14 @@ def _cells_for_full_lists(index: DataFrame, n_cells: int, n_peers: int) -> int:
 def _search_cells(seekers: DataFrame, index: DataFrame, search: Search) -> DataFrame:
     """Compare each cell's seekers with its candidates, a crowded cell in a grid of blocks."""
     is_seeker = F.col("is_seeker")
-    rows = seekers.withColumn("is_seeker", F.lit(True)).unionByName(index.withColumn("is_seeker", F.lit(False)))
+    rows = (
+        seekers.withColumn("is_seeker", F.lit(True))
+        .unionByName(index.withColumn("is_seeker", F.lit(False)))
+    )
     grid = rows.groupBy("cell").agg(
         shard_count(F.count_if(is_seeker), search.seekers_per_block).alias("n_seeker_blocks"),
-        shard_count(F.count_if(~is_seeker), search.candidates_per_block).alias("n_candidate_blocks"),
+        shard_count(F.count_if(~is_seeker), search.candidates_per_block)
+        .alias("n_candidate_blocks"),
     )
 
     def by_role(for_seeker: str, for_candidate: str) -> Column:
@@ -102,16 +113,22 @@ def _search_cells(seekers: DataFrame, index: DataFrame, search: Search) -> DataF
         rows.join(F.broadcast(grid), "cell")
         .withColumn("own", own_shard("symbol", by_role("n_seeker_blocks", "n_candidate_blocks")))
         .withColumn("other", every_shard(by_role("n_candidate_blocks", "n_seeker_blocks")))
-        .select(*rows.columns, by_role("own", "other").alias("row"), by_role("other", "own").alias("column"))
+        .select(
+            *rows.columns,
+            by_role("own", "other").alias("row"),
+            by_role("other", "own").alias("column"),
+        )
         .groupBy("cell", "row", "column")
         .applyInArrow(lambda block: matrices.search_block(block, n_peers), matrices.MATCH_SCHEMA)
     )
 
 
 def similar_movers(profiles: DataFrame, search: Search = Search()) -> DataFrame:
-    """Find for every symbol about the ``n_peers`` most similar ones, with their exact similarity."""
+    """Find for every symbol about the most similar ones, with their exact similarity."""
     # Of many identical profiles, as frozen feeds give, a few serve as well as all of them.
-    candidates = materialize(top_per_group(profiles, ["profile"], ["symbol"], search.n_peers + 1, "copy").drop("copy"))
+    candidates = materialize(
+        top_per_group(profiles, ["profile"], ["symbol"], search.n_peers + 1, "copy").drop("copy")
+    )
     n_candidates = candidates.count()
     if n_candidates < 2:
         matches = empty_table(profiles.sparkSession, matrices.MATCH_SCHEMA)

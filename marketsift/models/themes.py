@@ -51,7 +51,9 @@ def headline_vocabulary(stories: DataFrame) -> list[str]:
         "name": F.regexp_extract_all("title", F.lit(_NAME_IN_SENTENCE), 0),
     }
     counts = (
-        stories.select("symbol", F.explode(F.map_from_arrays(F.lit(list(uses)), F.array(*uses.values()))))
+        stories.select(
+            "symbol", F.explode(F.map_from_arrays(F.lit(list(uses)), F.array(*uses.values())))
+        )
         .select("symbol", F.col("key").alias("use"), F.explode("value").alias("word"))
         .groupBy(F.lower("word").alias("term"))
         .agg(
@@ -60,7 +62,10 @@ def headline_vocabulary(stories: DataFrame) -> list[str]:
         )
     )
     is_common = (F.col("n_symbols") >= MIN_SYMBOLS_PER_TERM) & (F.col("any") > 0)
-    ranked = counts.where(is_common & (F.col("name") <= F.col("small"))).orderBy(F.desc("any"), "term")
+    ranked = (
+        counts.where(is_common & (F.col("name") <= F.col("small")))
+        .orderBy(F.desc("any"), "term")
+    )
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     return [row.term for row in ranked.take(MAX_VOCABULARY) if row.term not in stop_words]
 
@@ -85,9 +90,13 @@ def discover_themes(stories: DataFrame) -> Themes:
         .where(F.col("other") <= F.col("term"))
         .groupBy("term", "other")
         .agg(F.sum("count").alias("n_stories"))
-        .withColumn("share", F.col("n_stories") / F.max("n_stories").over(Window.partitionBy("term")))
+        .withColumn(
+            "share", F.col("n_stories") / F.max("n_stories").over(Window.partitionBy("term"))
+        )
+    )
+    subsumed = together.where(
+        (F.col("other") < F.col("term")) & (F.col("share") >= MIN_SHARE_TOGETHER)
     )
-    subsumed = together.where((F.col("other") < F.col("term")) & (F.col("share") >= MIN_SHARE_TOGETHER))
     closest = top_per_group(subsumed, ["term"], [F.desc("share"), "other"], 1, "rank")
     parents = dict(closest.select("term", "other").collect())
 
@@ -98,7 +107,7 @@ def discover_themes(stories: DataFrame) -> Themes:
 
 
 def with_theme(stories: DataFrame, themes: Themes) -> DataFrame:
-    """Add the ``theme`` with the most words in the headline, the commoner on a tie; null if none."""
+    """Add the ``theme`` with the most words in the headline, if any; the commoner wins a tie."""
     if not themes.vocabulary:
         return stories.withColumn("theme", F.lit(None).cast("string"))
     distinct_heads = sorted(set(themes.heads))
@@ -106,7 +115,9 @@ def with_theme(stories: DataFrame, themes: Themes) -> DataFrame:
     theme_of_term = literal_array([distinct_heads.index(head) for head in themes.heads], "int")
 
     def standing(theme: Column) -> Column:
-        return F.struct(F.size(F.array_remove("votes", theme)).alias("against"), theme.alias("theme"))
+        return F.struct(
+            F.size(F.array_remove("votes", theme)).alias("against"), theme.alias("theme")
+        )
 
     winner = F.array_min(F.transform("votes", standing))["theme"]
     return (
@@ -135,12 +146,22 @@ def themes_behind_moves(
             F.count("*").alias("n_stories"),
             F.sum(F.signum("sentiment").cast("int")).alias("net_tone"),
             F.max("news_date").alias("latest_date"),
-            F.max_by("title", F.struct("news_date", "published_ts", "article_id")).alias("latest_title"),
+            F.max_by("title", F.struct("news_date", "published_ts", "article_id"))
+            .alias("latest_title"),
+        )
+        .withColumn(
+            "story_share",
+            F.col("n_stories") / F.sum("n_stories").over(Window.partitionBy("symbol")),
         )
-        .withColumn("story_share", F.col("n_stories") / F.sum("n_stories").over(Window.partitionBy("symbol")))
         .where(F.isnotnull("theme"))
     )
-    main = top_per_group(tallies, ["symbol"], [F.desc("n_stories"), F.desc("latest_date"), "theme"], size, "theme_rank")
+    main = top_per_group(
+        tallies,
+        ["symbol"],
+        [F.desc("n_stories"), F.desc("latest_date"), "theme"],
+        size,
+        "theme_rank",
+    )
     return picks.join(main, "symbol", "left").select(
         *picks.columns, "theme_rank", "theme", F.zeroifnull("n_stories").alias("n_stories"),
         "story_share", "net_tone", "latest_date", "latest_title",

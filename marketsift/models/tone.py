@@ -22,7 +22,11 @@ def label_splits(archive: DataFrame, labels: DataFrame) -> DataFrame:
     The newest labelled articles are held out as "test", since the model will meet later news.
     """
     test_from = archive.agg(add_hours(F.max("fetched_at"), -24 * TEST_DAYS)).scalar()
-    split = F.when(F.isnull("tone"), "unlabelled").when(F.col("fetched_at") > test_from, "test").otherwise("train")
+    split = (
+        F.when(F.isnull("tone"), "unlabelled")
+        .when(F.col("fetched_at") > test_from, "test")
+        .otherwise("train")
+    )
     return (
         archive.groupBy("article_id")
         .agg(F.max("fetched_at").alias("fetched_at"))
@@ -40,7 +44,9 @@ def _with_features(articles: DataFrame) -> DataFrame:
         tokens = NGram(n=2, inputCol=f"{part}_words", outputCol=f"{part}_pairs").transform(tokens)
     verdict = F.array(F.concat(F.lit("keywords:"), "sentiment_label"))
     terms = F.concat("title_words", "title_pairs", "text_words", "text_pairs", verdict)
-    hashing = HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="features"
+    )
     return hashing.transform(tokens.withColumn("terms", terms))
 
 
@@ -51,8 +57,13 @@ def fit_tone_model(archive: DataFrame, splits: DataFrame) -> LogisticRegressionM
         return None
     texts = archive.select("article_id", "title", "text").dropDuplicates(["article_id"])
     label = F.array_position(F.lit(list(TONES)), F.col("tone")) - 1
-    examples = _with_features(texts.join(train_labels, "article_id")).select("features", label.alias("label"))
-    learner = LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.5, maxIter=20)
+    examples = (
+        _with_features(texts.join(train_labels, "article_id"))
+        .select("features", label.alias("label"))
+    )
+    learner = LogisticRegression(
+        family="multinomial", regParam=0.01, elasticNetParam=0.5, maxIter=20
+    )
     return learner.fit(materialize(examples))
 
 
@@ -67,15 +78,23 @@ def predict_tone(archive: DataFrame, model: LogisticRegressionModel | None) -> D
     else:
         judged = model.transform(_with_features(archive))
         predicted = F.get(F.lit(list(TONES)), F.col("prediction").cast("int"))
-    return judged.select("article_id", keyword_tone.alias("keyword_tone"), predicted.alias("predicted_tone")).distinct()
+    return judged.select(
+        "article_id", keyword_tone.alias("keyword_tone"), predicted.alias("predicted_tone")
+    ).distinct()
 
 
 def tone_report(predictions: DataFrame) -> DataFrame:
     """Give the test accuracy of the model, of the keywords and of the commonest training tone."""
     split = F.col("data_split")
     commonest = predictions.where(split == "train").agg(F.mode("tone", deterministic=True)).scalar()
-    guesses = {"model": F.col("predicted_tone"), "keyword": F.col("keyword_tone"), "majority": commonest}
+    guesses = {
+        "model": F.col("predicted_tone"),
+        "keyword": F.col("keyword_tone"),
+        "majority": commonest,
+    }
     hits = predictions.where(split == "test").select(
         *((guess == F.col("tone")).cast("int").alias(name) for name, guess in guesses.items())
     )
-    return hits.agg(F.count("*").alias("n_test"), *(F.avg(name).alias(f"{name}_accuracy") for name in guesses))
+    return hits.agg(
+        F.count("*").alias("n_test"), *(F.avg(name).alias(f"{name}_accuracy") for name in guesses)
+    )

@@ -15,7 +15,9 @@ _ADJUSTED_DECIMALS = 8
 
 
 def _adjustment_factor() -> Column:
-    return F.when((F.col("close") > 0) & (F.col("adj_close") > 0), F.try_divide("adj_close", "close"))
+    return F.when(
+        (F.col("close") > 0) & (F.col("adj_close") > 0), F.try_divide("adj_close", "close")
+    )
 
 
 def split_events(prices: DataFrame) -> DataFrame:
@@ -33,14 +35,23 @@ def split_events(prices: DataFrame) -> DataFrame:
         )
     )
     ratio = rounded("split_ratio")
-    kind = F.when(ratio >= MIN_SPLIT_RATIO, "split").when(ratio <= 1 / MIN_SPLIT_RATIO, "reverse_split")
+    kind = (
+        F.when(ratio >= MIN_SPLIT_RATIO, "split")
+        .when(ratio <= 1 / MIN_SPLIT_RATIO, "reverse_split")
+    )
     return steps.where(kind.isNotNull()).select(
-        "symbol", "date", "prev_date", kind.alias("kind"), "split_ratio", "raw_return", "adjusted_return"
+        "symbol",
+        "date",
+        "prev_date",
+        kind.alias("kind"),
+        "split_ratio",
+        "raw_return",
+        "adjusted_return",
     )
 
 
 def adjustment_errors(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the bars that pass the screen on raw prices only ("false_alarm") or on adjusted ones only."""
+    """List the bars that pass only on raw prices ("false_alarm") or only on adjusted ones."""
     known_factor = F.last(_adjustment_factor(), ignorenulls=True).over(history())
     is_ever_adjusted = F.bool_or(F.col("factor") != 1).over(Window.partitionBy("symbol"))
     affected = (
@@ -54,7 +65,10 @@ def adjustment_errors(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     adjusted = all_signals(affected, settings).select(
         "symbol",
         F.col("run_date").alias("date"),
-        *(rounded(factor * F.col(name), _ADJUSTED_DECIMALS).alias(name) for name in ("high", "low", "close")),
+        *(
+            rounded(factor * F.col(name), _ADJUSTED_DECIMALS).alias(name)
+            for name in ("high", "low", "close")
+        ),
         rounded(F.try_divide("volume", factor), _ADJUSTED_DECIMALS).alias("volume"),
         "factor",
         F.col(SCORE).alias("raw_score"),

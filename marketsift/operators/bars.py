@@ -1,4 +1,4 @@
-"""From overlapping price snapshots to one bar per symbol and date, and the history of its versions."""
+"""From overlapping price snapshots to one bar per symbol and date, and to its past versions."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,10 @@ _PRECEDENCE = ("ingestion_date", *BAR_FIELDS)
 def usable_rows(snapshots: DataFrame) -> DataFrame:
     """Drop undated rows and turn NaN and infinite prices into null."""
     prices = (finite(name).alias(name) for name in PRICE_FIELDS)
-    return snapshots.where(F.isnotnull("date")).select(*BAR_KEY, *prices, "volume", "ingestion_date")
+    return (
+        snapshots.where(F.isnotnull("date"))
+        .select(*BAR_KEY, *prices, "volume", "ingestion_date")
+    )
 
 
 def latest_bars(snapshots: DataFrame) -> DataFrame:
@@ -37,7 +40,11 @@ def bar_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     winners = superseding(latest_bars(arrivals), stored, BAR_KEY, _PRECEDENCE)
     same_values = F.struct(*BAR_FIELDS) == F.col("replaced").dropFields("ingestion_date")
-    kind = F.when(F.isnull("replaced"), "inserted").when(same_values, "confirmed").otherwise("updated")
+    kind = (
+        F.when(F.isnull("replaced"), "inserted")
+        .when(same_values, "confirmed")
+        .otherwise("updated")
+    )
     return winners.withColumn("change_kind", kind).drop("replaced")
 
 

@@ -13,7 +13,7 @@ from marketsift.functions import literal_array
 
 
 def trading_days(prices: DataFrame) -> DataFrame:
-    """List the dates of the daily price table with ``n_symbols`` and ``recency_rank`` (1 is newest)."""
+    """List the dates of the daily prices with ``n_symbols`` and ``recency_rank`` (1 is newest)."""
     days = prices.groupBy("date").agg(F.count("*").alias("n_symbols"))
     return days.withColumn("recency_rank", F.row_number().over(Window.orderBy(F.desc("date"))))
 
@@ -45,7 +45,7 @@ def earlier_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def join_next_bar(events: DataFrame, day: str, signals: DataFrame, max_wait_days: int) -> DataFrame:
-    """Left-join each event to its symbol's first signal row from ``day`` to ``max_wait_days`` later.
+    """Left-join each event to its symbol's first signal row on or up to some days after ``day``.
 
     Each signal row is listed under the days for which it is the next one, usually just its own,
     which makes this an equi-join with at most one partner per event.

@@ -71,7 +71,9 @@ def lookback_sweep(
     """
     trials = {
         (short, long): baselines(
-            replace(settings, ret_lookback_days=short, vol_lookback_days=short, price_lookback_days=long)
+            replace(
+                settings, ret_lookback_days=short, vol_lookback_days=short, price_lookback_days=long
+            )
         )
         for short, long in product(short_lookbacks, long_lookbacks)
     }
@@ -104,9 +106,12 @@ def lookback_sweep(
         "n_shared": F.col("passed") & F.col("passed_as_set"),
     }
     totals = score_features(per_trial, settings).groupBy("short_lookback", "long_lookback").agg(
-        *(F.count_if(flag).alias(name) for name, flag in counted.items()), F.avg(SCORE).alias("mean_score")
+        *(F.count_if(flag).alias(name) for name, flag in counted.items()),
+        F.avg(SCORE).alias("mean_score"),
+    )
+    return _complete(
+        totals, list(counted), short_lookback=short_lookbacks, long_lookback=long_lookbacks
     )
-    return _complete(totals, list(counted), short_lookback=short_lookbacks, long_lookback=long_lookbacks)
 
 
 def _forward_return(horizon: int) -> Column:
@@ -114,7 +119,9 @@ def _forward_return(horizon: int) -> Column:
     return F.when((close > 0) & (later_close > 0), simple_return(later_close, close))
 
 
-def forward_returns(bars: DataFrame, settings: Settings = DEFAULTS, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
+def forward_returns(
+    bars: DataFrame, settings: Settings = DEFAULTS, horizons: Sequence[int] = (1, 5, 20)
+) -> DataFrame:
     """Summarise the returns some bars after each kind of flag, beside those after "all_bars"."""
     ahead = {f"return_{horizon}": _forward_return(horizon) for horizon in horizons}
     events = F.array(F.lit("all_bars"), *(F.when(F.col(flag), flag) for flag in FLAGS))
@@ -131,9 +138,11 @@ def forward_returns(bars: DataFrame, settings: Settings = DEFAULTS, horizons: Se
         F.count_if(F.col("forward_return") > 0).alias("n_up"),
         F.avg("forward_return").alias("mean_return"),
     )
-    medians = exact_median(outcomes, study, "forward_return", "symbol").withColumnRenamed("median", "median_return")
+    medians = exact_median(outcomes, study, "forward_return", "median_return")
     results = totals.join(medians, study, "left")
-    return _complete(results, ["n_events", "n_up"], event_name=["all_bars", *FLAGS], horizon=horizons)
+    return _complete(
+        results, ["n_events", "n_up"], event_name=["all_bars", *FLAGS], horizon=horizons
+    )
 
 
 def score_quantiles(signals: DataFrame, universe: DataFrame) -> DataFrame:
@@ -146,7 +155,8 @@ def score_quantiles(signals: DataFrame, universe: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("metric"),
             F.count(value).alias("n_values"),
-            F.percentile_approx(value, list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
+            F.percentile_approx(value, list(QUANTILES.values()), _QUANTILE_ACCURACY)
+            .alias("estimates"),
         )
         for name, value in metrics.items()
     )

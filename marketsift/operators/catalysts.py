@@ -45,7 +45,9 @@ def news_intensity(stories: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     n_days, total = F.col("n_baseline_days"), F.col("total")
     return (
         sums.withColumn("baseline_mean", F.try_divide(total.cast("double"), n_days))
-        .withColumn("baseline_std", F.try_divide(F.sqrt(n_days * F.col("squares") - total * total), n_days))
+        .withColumn(
+            "baseline_std", F.try_divide(F.sqrt(n_days * F.col("squares") - total * total), n_days)
+        )
         .withColumn("intensity_z", zscore("n_stories", "baseline_mean", "baseline_std"))
         .withColumn("flag_news_spike", reaches("intensity_z", settings.news_intensity_z_threshold))
         .drop("total", "squares")
@@ -57,12 +59,16 @@ def news_behind_anomalies(signals: DataFrame, stories: DataFrame, news_days: int
 
     The lead story is the newest, then the strongest in tone, then the one with the smallest id.
     """
-    precedence = F.struct("published_ts", F.abs("sentiment"), F.bitwise_not("article_id"), "article_id", "title")
+    precedence = F.struct(
+        "published_ts", F.abs("sentiment"), F.bitwise_not("article_id"), "article_id", "title"
+    )
     counts = ("n_stories", "n_positive", "n_negative")
     days = stories.groupBy("symbol", "news_date").agg(
         F.count("*").alias("n_stories"), *tone_counts(), F.max(precedence).alias("lead")
     )
-    served_dates = F.array(*(F.date_add("news_date", days_later) for days_later in range(news_days + 1)))
+    served_dates = F.array(
+        *(F.date_add("news_date", days_later) for days_later in range(news_days + 1))
+    )
     windows = days.withColumn("run_date", F.explode(served_dates)).groupBy(*SIGNAL_KEY).agg(
         *(F.sum(name).alias(name) for name in counts), F.max("lead").alias("lead")
     )
@@ -93,7 +99,9 @@ def site_agreement(stories: DataFrame, returns: DataFrame, max_wait_days: int =
     )
 
 
-def earnings_surprises(reports: DataFrame, signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def earnings_surprises(
+    reports: DataFrame, signals: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Judge each quarter's latest report against its estimate and attach the market's reaction.
 
     The reaction is the symbol's first bar to close after the announcement, within a week.

@@ -13,8 +13,12 @@ SYMBOLS_PER_BLOCK = 1_000
 def _count_in_blocks(mentions: DataFrame, block_size: int) -> DataFrame:
     """Count the URLs that two symbols share, cutting a URL with many symbols into blocks."""
     n_blocks = shard_count("n_symbols", block_size)
-    one_side = mentions.select("url", own_shard("symbol", n_blocks).alias("block"), F.col("holder").alias("a"))
-    other_side = mentions.select("url", every_shard(n_blocks).alias("block"), F.col("holder").alias("b"))
+    one_side = mentions.select(
+        "url", own_shard("symbol", n_blocks).alias("block"), F.col("holder").alias("a")
+    )
+    other_side = mentions.select(
+        "url", every_shard(n_blocks).alias("block"), F.col("holder").alias("b")
+    )
     return (
         one_side.join(other_side.hint("shuffle_merge"), ["url", "block"])
         .where(F.col("a.symbol") < F.col("b.symbol"))
@@ -37,7 +41,9 @@ def co_mentioned_pairs(archive: DataFrame, block_size: int = SYMBOLS_PER_BLOCK)
     narrower = materialize(
         with_key_summary(sized, "symbol", "url", n_urls=F.count("*"), widest=F.max(reach))
         .where((F.col("n_symbols") > 1) & (reach < F.col("widest")))
-        .select("url", "n_symbols", "symbol", F.struct("widest", "symbol", "n_urls").alias("holder"))
+        .select(
+            "url", "n_symbols", "symbol", F.struct("widest", "symbol", "n_urls").alias("holder")
+        )
     )
 
     # Of the two URLs set aside only the narrower can be shared: the other symbol has none wider.

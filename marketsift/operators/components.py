@@ -51,11 +51,14 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def with_group(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``group_symbol``: the smallest symbol that the pairs connect with the row's, or its own."""
+    """Add ``group_symbol``: the smallest symbol connected with the row's, which may be its own."""
     links = _contract_within_tasks(pairs.select("symbol_b", "symbol_a").toDF("symbol", "parent"))
     while not _are_stars(links):
         links = _contract_within_tasks(_small_star(materialize(_large_star(links))))
-    return rows.join(links, "symbol", "left").select(*rows.columns, F.coalesce("parent", "symbol").alias("group_symbol"))
+    return (
+        rows.join(links, "symbol", "left")
+        .select(*rows.columns, F.coalesce("parent", "symbol").alias("group_symbol"))
+    )
 
 
 def connected_groups(symbols: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -29,8 +29,12 @@ def story_sketches(archive: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def distinct_stories(sketches: DataFrame, n_days: int = 30) -> DataFrame:
-    """Estimate from daily sketches the distinct stories of each day and of the ``n_days`` up to it."""
-    period = Window.partitionBy("sector").orderBy(F.unix_date("fetch_date")).rangeBetween(1 - n_days, 0)
+    """Estimate from sketches the distinct stories of each day and of the ``n_days`` up to it."""
+    period = (
+        Window.partitionBy("sector")
+        .orderBy(F.unix_date("fetch_date"))
+        .rangeBetween(1 - n_days, 0)
+    )
     return sketches.select(
         "sector",
         "fetch_date",

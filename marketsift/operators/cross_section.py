@@ -47,7 +47,9 @@ def relative_strength(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def market_breadth(signals: DataFrame) -> DataFrame:
     """Give each day's advancers, decliners, new extremes, median return and share in an uptrend."""
     rows = materialize(
-        signals.select("symbol", "run_date", "ret_1d", "is_52w_high", "is_52w_low", "above_200_curr")
+        signals.select(
+            "symbol", "run_date", "ret_1d", "is_52w_high", "is_52w_low", "above_200_curr"
+        )
     )
     days = rows.groupBy("run_date").agg(
         F.count("*").alias("n_symbols"),
@@ -57,7 +59,7 @@ def market_breadth(signals: DataFrame) -> DataFrame:
         F.count_if("is_52w_low").alias("n_lows"),
         F.avg(F.col("above_200_curr").cast("int")).alias("share_above_200"),
     )
-    medians = exact_median(rows, ["run_date"], "ret_1d", "symbol").withColumnRenamed("median", "median_return")
+    medians = exact_median(rows, ["run_date"], "ret_1d", "median_return")
     running_lead = F.sum(F.col("n_up") - F.col("n_down")).over(Window.orderBy("run_date"))
     return days.join(medians, "run_date", "left").withColumn("advance_decline_line", running_lead)
 
@@ -81,7 +83,11 @@ def sector_rollup(signals: DataFrame, universe: DataFrame) -> DataFrame:
         "max_score": F.max("max_score"),
         "top_symbol": F.min("best")["symbol"],
     }
-    level = F.when(F.isnull("sector"), "market").when(F.isnull("sub_sector"), "sector").otherwise("sub_sector")
+    level = (
+        F.when(F.isnull("sector"), "market")
+        .when(F.isnull("sub_sector"), "sector")
+        .otherwise("sub_sector")
+    )
     return (
         sub_sectors.groupingSets(levels, *levels[0])
         .agg(*named(totals))
@@ -90,12 +96,21 @@ def sector_rollup(signals: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
-def sector_relative_moves(returns: DataFrame, universe: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split each return into its sector's part, by a trailing ``beta``, and the ``own_ret`` left over."""
-    rows = materialize(with_sectors(returns, universe).select("symbol", "run_date", "sector", "ret_1d"))
+def sector_relative_moves(
+    returns: DataFrame, universe: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Split each return into its sector's part, by a trailing ``beta``, and its ``own_ret``."""
+    rows = materialize(
+        with_sectors(returns, universe).select("symbol", "run_date", "sector", "ret_1d")
+    )
     sector_day = ["run_date", "sector"]
-    medians = exact_median(rows, sector_day, "ret_1d", "symbol").withColumnRenamed("median", "sector_ret")
+    medians = exact_median(rows, sector_day, "ret_1d", "sector_ret")
     paired = rows.join(materialize(medians), sector_day, "left")
-    beta = trailing.slope("ret_1d", "sector_ret", trailing.lookback(settings.ret_lookback_days), MIN_BETA_PAIRS)
+    beta = trailing.slope(
+        "ret_1d", "sector_ret", trailing.lookback(settings.ret_lookback_days), MIN_BETA_PAIRS
+    )
     own_ret = F.col("ret_1d") - F.col("beta") * F.col("sector_ret")
-    return trailing.with_trailing(paired, {"beta": beta}, order="run_date").withColumn("own_ret", own_ret)
+    return (
+        trailing.with_trailing(paired, {"beta": beta}, order="run_date")
+        .withColumn("own_ret", own_ret)
+    )

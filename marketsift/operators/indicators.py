@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions.numeric import reaches, simple_return, zscore
-from marketsift.kernels.histories import clip_outliers
+from marketsift.kernels.histories import CLIPPED_SCHEMA, clip_outliers
 from marketsift.operators import trailing
 from marketsift.operators.features import baselines, previous
 from marketsift.settings import DEFAULTS, Settings
@@ -17,15 +17,24 @@ _LEAST_RETURN_DEVIATION = 1e-12
 
 
 def return_zscores(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score each return against earlier returns; ``disagrees`` compares with the price-based flag."""
+    """Score each return against earlier ones; ``disagrees`` compares with the price-based flag."""
     span = trailing.lookback(settings.ret_lookback_days)
     statistics = {name: baselines(settings)[name] for name in ("close_60d_mean", "close_60d_std")}
-    statistics |= {"ret_mean": trailing.mean("ret_1d", span), "ret_std": trailing.deviation("ret_1d", span)}
-    returns = bars.select("symbol", "date", "close", simple_return("close", previous("close")).alias("ret_1d"))
+    statistics |= {
+        "ret_mean": trailing.mean("ret_1d", span),
+        "ret_std": trailing.deviation("ret_1d", span),
+    }
+    returns = bars.select(
+        "symbol", "date", "close", simple_return("close", previous("close")).alias("ret_1d")
+    )
 
-    ret_z = F.when(F.col("ret_std") >= _LEAST_RETURN_DEVIATION, zscore("ret_1d", "ret_mean", "ret_std"))
+    ret_z = F.when(
+        F.col("ret_std") >= _LEAST_RETURN_DEVIATION, zscore("ret_1d", "ret_mean", "ret_std")
+    )
     by_return = reaches(F.abs(ret_z), settings.min_abs_ret_z)
-    by_price = reaches(F.abs(zscore("close", "close_60d_mean", "close_60d_std")), settings.min_abs_ret_z)
+    by_price = reaches(
+        F.abs(zscore("close", "close_60d_mean", "close_60d_std")), settings.min_abs_ret_z
+    )
     return trailing.with_trailing(returns, statistics).select(
         "symbol",
         F.col("date").alias("run_date"),
@@ -49,7 +58,9 @@ def opening_gaps(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "symbol", "date", (F.col("open") - last_close).alias("gap"), true_range.alias("true_range")
     )
     return (
-        trailing.with_trailing(ranges, {"atr": trailing.mean("true_range", trailing.before(ATR_BARS))})
+        trailing.with_trailing(
+            ranges, {"atr": trailing.mean("true_range", trailing.before(ATR_BARS))}
+        )
         .drop("true_range")
         .withColumn("gap_atr", F.try_divide("gap", "atr"))
         .where(reaches(F.abs("gap_atr"), settings.min_gap_atr))
@@ -60,7 +71,10 @@ def opening_gaps(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def volume_spikes(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Find bars whose volume is at least ``min_vol_spike_z`` deviations above its trailing mean."""
     span = trailing.lookback(settings.vol_lookback_days)
-    statistics = {"vol_mean": trailing.mean("volume", span), "vol_std": trailing.deviation("volume", span)}
+    statistics = {
+        "vol_mean": trailing.mean("volume", span),
+        "vol_std": trailing.deviation("volume", span),
+    }
     return (
         trailing.with_trailing(bars.select("symbol", "date", "volume"), statistics)
         .withColumn("vol_z", zscore("volume", "vol_mean", "vol_std"))
@@ -86,9 +100,13 @@ def clipped_baselines(returns: DataFrame) -> DataFrame:
     Every symbol needs its own number of passes, so they run inside the task that holds its
     history rather than as one Spark job per pass.
     """
-    clip = F.arrow_udf(
-        clip_outliers,
-        "n_returns bigint, n_removed bigint, n_rounds int, clean_mean double, clean_std double, raw_std double",
+    clip = F.arrow_udf(clip_outliers, CLIPPED_SCHEMA)
+    histories = (
+        returns.where(F.isnotnull("ret_1d"))
+        .groupBy("symbol")
+        .agg(F.collect_list("ret_1d").alias("values"))
+    )
+    return (
+        histories.select("symbol", clip("values").alias("baseline"))
+        .select("symbol", "baseline.*")
     )
-    histories = returns.where(F.isnotnull("ret_1d")).groupBy("symbol").agg(F.collect_list("ret_1d").alias("values"))
-    return histories.select("symbol", clip("values").alias("baseline")).select("symbol", "baseline.*")

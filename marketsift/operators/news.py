@@ -92,7 +92,9 @@ def with_headlines(articles: DataFrame, lexicon: Lexicon = MARKET_LEXICON) -> Da
     )
 
 
-def with_news_digest(rows: DataFrame, articles: DataFrame, lexicon: Lexicon = MARKET_LEXICON) -> DataFrame:
+def with_news_digest(
+    rows: DataFrame, articles: DataFrame, lexicon: Lexicon = MARKET_LEXICON
+) -> DataFrame:
     """Add the tone counts, ``skew`` and joined ``headlines`` of each symbol's current articles.
 
     A symbol without articles keeps its row, with counts of 0 and a null skew.
@@ -116,8 +118,10 @@ def valid_labels(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("tone").isin(*TONES))
 
 
-def audit_lexicon(archive: DataFrame, labels: DataFrame, lexicon: Lexicon = MARKET_LEXICON) -> DataFrame:
-    """Count per phrase the articles that hold it, hold it only inside words, and back it by label."""
+def audit_lexicon(
+    archive: DataFrame, labels: DataFrame, lexicon: Lexicon = MARKET_LEXICON
+) -> DataFrame:
+    """Count per phrase the articles that hold it, only inside words, and with a fitting label."""
 
     def hit(phrase: str) -> Column:
         stands_alone = F.col("content").rlike(f"(?<![a-z]){re.escape(phrase)}(?![a-z])")
@@ -131,13 +135,18 @@ def audit_lexicon(archive: DataFrame, labels: DataFrame, lexicon: Lexicon = MARK
         .distinct()
         .join(valid_labels(labels), "article_id", "left")
     )
-    tone_of_phrase = F.when(F.col("phrase").isin(*lexicon.positive), "positive").otherwise("negative")
+    tone_of_phrase = (
+        F.when(F.col("phrase").isin(*lexicon.positive), "positive")
+        .otherwise("negative")
+    )
     counts = hits.groupBy("phrase").agg(
         F.count("*").alias("n_articles"),
         F.count_if(~F.col("stands_alone")).alias("n_inside_words"),
         F.count("tone").alias("n_labelled"),
         F.count_if(F.col("tone") == tone_of_phrase).alias("n_agreeing"),
     )
-    polarities = F.map_from_arrays(F.lit(list(lexicon.polarities)), F.lit(list(lexicon.polarities.values())))
+    polarities = F.map_from_arrays(
+        F.lit(list(lexicon.polarities)), F.lit(list(lexicon.polarities.values()))
+    )
     phrases = archive.sparkSession.tvf.explode(polarities).toDF("phrase", "polarity")
     return phrases.join(counts, "phrase", "left").fillna(0)

@@ -70,12 +70,19 @@ def fold_extra_fields(snapshots: DataFrame) -> DataFrame:
 
 def latest_price_responses(responses: DataFrame, members: DataFrame) -> DataFrame:
     """Keep the latest response per member and day."""
-    return latest_per_key(responses, PRICE_REQUEST, RESPONSE_ORDER).join(members, "symbol", "left_semi")
+    return (
+        latest_per_key(responses, PRICE_REQUEST, RESPONSE_ORDER)
+        .join(members, "symbol", "left_semi")
+    )
 
 
-def expected_price_responses(responses: DataFrame, members: DataFrame, days: list[dt.date]) -> DataFrame:
+def expected_price_responses(
+    responses: DataFrame, members: DataFrame, days: list[dt.date]
+) -> DataFrame:
     """Give every member its latest response for each of the days, or nulls if none landed."""
-    requests = members.select("symbol", F.explode(literal_array(days, "date")).alias("ingestion_date"))
+    requests = members.select(
+        "symbol", F.explode(literal_array(days, "date")).alias("ingestion_date")
+    )
     latest = latest_per_key(responses, PRICE_REQUEST, RESPONSE_ORDER)
     return requests.join(latest, list(PRICE_REQUEST), "left")
 
@@ -125,7 +132,8 @@ def judge_price_responses(responses: DataFrame) -> DataFrame:
             *RESPONSE_ORDER,
             "error",
             "reason",
-            F.when(F.col("reason") == "missing_columns", F.array_join(missing, ",")).alias("missing_keys"),
+            F.when(F.col("reason") == "missing_columns", F.array_join(missing, ","))
+            .alias("missing_keys"),
             F.when(F.isnotnull("reason"), payload).alias("payload"),
             F.when(F.isnull("reason"), F.transform(raw_bars, _typed_bar)).alias("bars"),
         )
@@ -160,7 +168,11 @@ def decode_articles(responses: DataFrame, limit: int) -> DataFrame:
     return (
         responses.select("symbol", F.posexplode(elements).alias("pos", "article"))
         .where(F.isnotnull("article"))
-        .select("symbol", "pos", *(F.col("article")[key].alias(name) for name, key in _ARTICLE_KEYS.items()))
+        .select(
+            "symbol",
+            "pos",
+            *(F.col("article")[key].alias(name) for name, key in _ARTICLE_KEYS.items()),
+        )
     )
 
 

@@ -16,7 +16,9 @@ COMPARED_DAYS = 60
 MIN_COMMON_DAYS = 30
 
 
-def screened_peers(signals: DataFrame, trading_days: list[dt.date], screen_size: int, n_peers: int = 5) -> DataFrame:
+def screened_peers(
+    signals: DataFrame, trading_days: list[dt.date], screen_size: int, n_peers: int = 5
+) -> DataFrame:
     """Find the best-correlated peers of each symbol on the last day's screen, and their moves then.
 
     Returns are compared over the days before. Those of the screened symbols, at most
@@ -24,23 +26,35 @@ def screened_peers(signals: DataFrame, trading_days: list[dt.date], screen_size:
     symbols and each correlation is finished in the task that holds the peer.
     """
     days = trading_days[-COMPARED_DAYS - 1 :]
-    rows = materialize(number_days(signals.select(*SIGNAL_KEY, "ret_1d", SCORE, "passed"), "run_date", days))
+    rows = materialize(
+        number_days(signals.select(*SIGNAL_KEY, "ret_1d", SCORE, "passed"), "run_date", days)
+    )
     is_last_day = F.col("day_no") == len(days) - 1
     last_day = rows.where(is_last_day)
     recent = rows.where(~is_last_day).select(*SIGNAL_KEY, "ret_1d").dropna()
 
     screened = recent.join(F.broadcast(screen(last_day, screen_size).select("symbol")), "symbol")
-    others = recent.select("run_date", F.col("symbol").alias("peer_symbol"), F.col("ret_1d").alias("peer_return"))
+    others = recent.select(
+        "run_date", F.col("symbol").alias("peer_symbol"), F.col("ret_1d").alias("peer_return")
+    )
     pairs = (
         others.repartition("peer_symbol")
         .join(F.broadcast(screened), "run_date")
         .where(F.col("symbol") != F.col("peer_symbol"))
         .groupBy("symbol", "peer_symbol")
-        .agg(F.count("*").cast("int").alias("n_common"), correlation("ret_1d", "peer_return").alias("correlation"))
+        .agg(
+            F.count("*").cast("int").alias("n_common"),
+            correlation("ret_1d", "peer_return").alias("correlation"),
+        )
         .where((F.col("n_common") >= MIN_COMMON_DAYS) & F.isnotnull("correlation"))
     )
-    peers = top_per_group(pairs, ["symbol"], [rounded("correlation").desc(), "peer_symbol"], n_peers, "peer_rank")
-    moves = last_day.select("symbol", "ret_1d", SCORE).toDF("peer_symbol", "peer_ret_1d", "peer_score")
+    peers = top_per_group(
+        pairs, ["symbol"], [rounded("correlation").desc(), "peer_symbol"], n_peers, "peer_rank"
+    )
+    moves = (
+        last_day.select("symbol", "ret_1d", SCORE)
+        .toDF("peer_symbol", "peer_ret_1d", "peer_score")
+    )
     return peers.join(moves, "peer_symbol", "left").select(
         "symbol", "peer_symbol", "peer_rank", "n_common", "correlation", "peer_ret_1d", "peer_score"
     )

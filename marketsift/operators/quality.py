@@ -35,7 +35,9 @@ def bar_quality(snapshots: DataFrame, universe: DataFrame) -> DataFrame:
     )
     listed = universe.select("symbol", F.lit(True).alias("in_universe"))
     report = listed.join(raw.join(bars, "symbol", "left"), "symbol", "full")
-    return report.fillna({"in_universe": False} | dict.fromkeys(["n_raw", "n_undated", "n_bars", *faults], 0))
+    return report.fillna(
+        {"in_universe": False} | dict.fromkeys(["n_raw", "n_undated", "n_bars", *faults], 0)
+    )
 
 
 def missing_bars(prices: DataFrame, members: DataFrame, trading_days: list[dt.date]) -> DataFrame:

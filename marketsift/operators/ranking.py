@@ -44,7 +44,9 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= size)
 
 
-def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def with_position(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
     A window would sort each group in one task. Here a range partitioning cuts the sorted rows into
@@ -76,13 +78,13 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     )
 
 
-def exact_median(rows: DataFrame, groups: Sequence[str], value: str, tiebreak: str) -> DataFrame:
-    """Give the ``median`` of each group's non-null values, averaging two middle values.
+def exact_median(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+    """Give each group the median of its non-null values, as ``name``, averaging two middle ones.
 
-    Spark's own exact median holds a whole group in the memory of one task. ``tiebreak`` is any
-    column that spreads equal values.
+    Spark's own exact median holds a whole group in the memory of one task. Here the values are
+    numbered in slices, equal ones in the order of their ``symbol``.
     """
-    values = rows.where(F.isnotnull(value)).select(*groups, value, tiebreak)
+    values = rows.where(F.isnotnull(value)).select(*groups, value, "symbol")
     from_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1)
-    middle = with_position(values, groups, [value, tiebreak]).where(from_middle <= 1)
-    return middle.groupBy(*groups).agg(F.avg(value).alias("median"))
+    middle = with_position(values, groups, [value, "symbol"]).where(from_middle <= 1)
+    return middle.groupBy(*groups).agg(F.avg(value).alias(name))

@@ -37,15 +37,29 @@ def signals_as_known(
     over the histories, as a replay on the last day there can be.
     """
     run_dates = _run_dates(price_snapshots)
-    wanted = {as_of: [run_date] for as_of, run_date in run_dates.items()} | {_HINDSIGHT: list(run_dates.values())}
+    wanted = (
+        {as_of: [run_date] for as_of, run_date in run_dates.items()}
+        | {_HINDSIGHT: list(run_dates.values())}
+    )
     versions = bar_versions(price_snapshots).drop("open", "adj_close", "version_no", "n_snapshots")
     features = as_they_stood(versions, feature_statistics(settings), PREVIOUS_BAR, wanted)
-    signals = materialize(score_features(features, settings).select("as_of", *SIGNAL_KEY, *BRIEF_COLUMNS))
+    signals = materialize(
+        score_features(features, settings).select("as_of", *SIGNAL_KEY, *BRIEF_COLUMNS)
+    )
 
     as_of = F.col("as_of")
-    final = signals.where(as_of == _HINDSIGHT).select(*SIGNAL_KEY, F.col(SCORE).alias("final_score"))
-    first_listed = universe_snapshots.groupBy("symbol").agg(F.min("ingestion_date").alias("listed_from"))
-    listed = signals.join(first_listed, "symbol").where((as_of >= F.col("listed_from")) & (as_of < _HINDSIGHT))
+    final = (
+        signals.where(as_of == _HINDSIGHT)
+        .select(*SIGNAL_KEY, F.col(SCORE).alias("final_score"))
+    )
+    first_listed = (
+        universe_snapshots.groupBy("symbol")
+        .agg(F.min("ingestion_date").alias("listed_from"))
+    )
+    listed = (
+        signals.join(first_listed, "symbol")
+        .where((as_of >= F.col("listed_from")) & (as_of < _HINDSIGHT))
+    )
     ranked = rank_all(listed.select(*signals.columns), day="as_of")
     return ranked.join(final, list(SIGNAL_KEY)).select(*ranked.columns, "final_score")
 
@@ -54,7 +68,10 @@ def member_only_screen(signals: DataFrame, universe_snapshots: DataFrame, size:
     """Screen each day among the symbols of the universe snapshot in force on that day."""
     snapshot_days = literal_array(list_days(universe_snapshots, "ingestion_date"), "date")
     in_force = F.array_max(F.filter(snapshot_days, lambda day: day <= F.col("run_date")))
-    listings = daily_listings(universe_snapshots).withColumnRenamed("ingestion_date", "snapshot_date")
+    listings = (
+        daily_listings(universe_snapshots)
+        .withColumnRenamed("ingestion_date", "snapshot_date")
+    )
     passing = signals.where("passed").withColumn("snapshot_date", in_force)
     return screen(passing.join(listings, ["symbol", "snapshot_date"]), size).select(
         "run_date", "symbol", F.col("signal_rank").alias("member_rank"), SCORE,
@@ -72,7 +89,10 @@ def featured_symbols(
     ``per_day`` can be chosen. The shortlist is found in parallel, and only it, a few dozen rows
     per trading day, goes through one task.
     """
-    shortlist = screen(signals, per_day * (cooldown_days + 1)).select("run_date", "symbol", "signal_rank", SCORE)
+    shortlist = (
+        screen(signals, per_day * (cooldown_days + 1))
+        .select("run_date", "symbol", "signal_rank", SCORE)
+    )
     candidates = number_days(shortlist, "run_date", trading_days)
     choose = partial(feature_in_turn, per_day=per_day, cooldown_days=cooldown_days)
     return (

@@ -17,7 +17,10 @@ from marketsift.sources.scratch import materialize
 def _least_passing_score(threshold: Column) -> Column:
     """Raise a threshold to the next value that a rounded score can have. The same rows pass."""
     nearest = rounded(threshold)
-    return F.when(nearest >= threshold, nearest).otherwise(rounded(nearest + 10.0**-COMPARISON_DECIMALS))
+    return (
+        F.when(nearest >= threshold, nearest)
+        .otherwise(rounded(nearest + 10.0**-COMPARISON_DECIMALS))
+    )
 
 
 def _pass_counts(questions: DataFrame, scores: DataFrame) -> DataFrame:
@@ -27,18 +30,27 @@ def _pass_counts(questions: DataFrame, scores: DataFrame) -> DataFrame:
     Scores are capped and rounded, so a day has a limited number of them for any number of symbols.
     """
     found = scores.select("day", rounded(SCORE).alias("level"), F.lit(False).alias("is_asked"))
-    asked = questions.select("day", "level", F.lit(True).alias("is_asked")).where(F.isnotnull("day"))
+    asked = (
+        questions.select("day", "level", F.lit(True).alias("is_asked"))
+        .where(F.isnotnull("day"))
+    )
     levels = found.unionByName(asked).groupBy("day", "level").agg(
         F.count_if(~F.col("is_asked")).alias("n_rows"), F.bool_or("is_asked").alias("is_asked")
     )
     downwards = Window.partitionBy("day").orderBy(F.desc("level"))
     whole_day = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = {"n_passed": F.sum("n_rows").over(downwards), "n_signals": F.sum("n_rows").over(whole_day)}
+    counts = {
+        "n_passed": F.sum("n_rows").over(downwards),
+        "n_signals": F.sum("n_rows").over(whole_day),
+    }
     return levels.withColumns(counts).where("is_asked").select("day", "level", *counts)
 
 
 def answer_requests(
-    requests: DataFrame, signals: DataFrame, latest_date: dt.date | None, settings: Settings = DEFAULTS
+    requests: DataFrame,
+    signals: DataFrame,
+    latest_date: dt.date | None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Give each request a ``status``, its count of passing symbols and, if "ok", the row it picks.
 
@@ -50,15 +62,22 @@ def answer_requests(
         "request_id",
         "run_date",
         "symbol",
-        F.when(typed_date.isNull(), F.lit(latest_date)).otherwise(parse_date(typed_date)).alias("day"),
-        _least_passing_score(F.coalesce(F.nanvl("min_score", F.lit(None)), F.lit(settings.min_score))).alias("level"),
+        F.when(typed_date.isNull(), F.lit(latest_date))
+        .otherwise(parse_date(typed_date))
+        .alias("day"),
+        _least_passing_score(
+            F.coalesce(F.nanvl("min_score", F.lit(None)), F.lit(settings.min_score))
+        ).alias("level"),
     )
     scores = materialize(signals.select("run_date", "symbol", SCORE))
     counts = materialize(_pass_counts(questions, scores.withColumnRenamed("run_date", "day")))
 
     # Whatever the threshold, a screen is the start of the day's unscreened top list. Its first
     # row is listed a second time under a null symbol, for the requests that name none.
-    asked_as = F.when(F.col("signal_rank") == 1, F.array("symbol", F.lit(None))).otherwise(F.array("symbol"))
+    asked_as = (
+        F.when(F.col("signal_rank") == 1, F.array("symbol", F.lit(None)))
+        .otherwise(F.array("symbol"))
+    )
     listed = top_signals(scores, settings.screen_size).select(
         F.col("run_date").alias("listed_on"),
         F.explode(asked_as).alias("asked_as"),
@@ -66,7 +85,11 @@ def answer_requests(
         "signal_rank",
         SCORE,
     )
-    is_pick = [F.col("day") == F.col("listed_on"), F.equal_null("symbol", "asked_as"), rounded(SCORE) >= F.col("level")]
+    is_pick = [
+        F.col("day") == F.col("listed_on"),
+        F.equal_null("symbol", "asked_as"),
+        rounded(SCORE) >= F.col("level"),
+    ]
     status = (
         F.when(F.isnull("day"), "bad_date")
         .when(F.col("n_signals") == 0, "no_signals")

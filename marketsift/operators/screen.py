@@ -61,10 +61,16 @@ def overview(signals: DataFrame, size: int) -> DataFrame:
         F.max(SCORE).alias("max_score"),
         F.avg(F.abs("z_ret_1d")).alias("mean_abs_z"),
     )
-    return _daily_counts(signals).join(F.broadcast(listed), "run_date", "left").fillna({"n_listed": 0})
+    return (
+        _daily_counts(signals)
+        .join(F.broadcast(listed), "run_date", "left")
+        .fillna({"n_listed": 0})
+    )
 
 
-def price_history(picks: DataFrame, prices: DataFrame, include_later_bars: bool = False) -> DataFrame:
+def price_history(
+    picks: DataFrame, prices: DataFrame, include_later_bars: bool = False
+) -> DataFrame:
     """Give the year of closes and volumes that leads up to each picked symbol and run date."""
     bars = prices.join(picks.select(*SIGNAL_KEY), "symbol")
     bars = bars.where(F.col("date") >= F.date_sub("run_date", HISTORY_DAYS))

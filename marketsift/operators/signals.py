@@ -78,7 +78,9 @@ def score_features(features: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
     weighted_terms = (term * SCORE_WEIGHTS[name] for name, term in score_terms().items())
     return (
-        flagged.withColumn("event_flag_count", reduce(operator.add, (F.col(f).cast("int") for f in FLAGS)))
+        flagged.withColumn(
+            "event_flag_count", reduce(operator.add, (F.col(f).cast("int") for f in FLAGS))
+        )
         .withColumn(SCORE, reduce(operator.add, weighted_terms))
         .withColumn("passed", reaches(SCORE, settings.min_score))
     )
@@ -124,7 +126,11 @@ def revisions(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """List the recomputed signal rows that are "new" or were noticeably "revised"."""
 
     def outcome(signals: DataFrame, age: str) -> DataFrame:
-        names = {SCORE: f"{age}_score", "event_flag_count": f"{age}_flag_count", "passed": f"{age}_passed"}
+        names = {
+            SCORE: f"{age}_score",
+            "event_flag_count": f"{age}_flag_count",
+            "passed": f"{age}_passed",
+        }
         return signals.select(*SIGNAL_KEY, *names).withColumnsRenamed(names)
 
     paired = outcome(recomputed, "new").join(outcome(stored, "old"), list(SIGNAL_KEY), "left")

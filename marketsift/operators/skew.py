@@ -4,10 +4,13 @@ Adaptive execution splits neither a window's partition nor a join against an agg
 cases are handled here.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsift.functions import ColumnOrName, as_column, named
+from marketsift.kernels.copies import first_per_key
 
 ROWS_PER_SHARD = 250_000
 
@@ -30,8 +33,21 @@ def every_shard(n_shards: ColumnOrName) -> Column:
     return F.explode(F.sequence(F.lit(0), as_column(n_shards) - 1))
 
 
+def drop_copies(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per key of a stream.
+
+    On a stream ``dropDuplicates`` has no partial step and would send all copies of a much-fetched
+    row to one task, so each task first thins out its own rows.
+    """
+    return stream.mapInArrow(partial(first_per_key, key=key), stream.schema).dropDuplicates(key)
+
+
 def with_key_summary(
-    rows: DataFrame, key: str, spread_by: ColumnOrName, rows_per_shard: int = ROWS_PER_SHARD, **aggregates: Column
+    rows: DataFrame,
+    key: str,
+    spread_by: ColumnOrName,
+    rows_per_shard: int = ROWS_PER_SHARD,
+    **aggregates: Column,
 ) -> DataFrame:
     """Add aggregates over each row's key, like a window, but without gathering a hot key's rows.
 

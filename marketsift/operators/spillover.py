@@ -16,7 +16,13 @@ from marketsift.kernels.graphs import spread_within_groups
 from marketsift.operators.co_mentions import both_directions
 from marketsift.operators.components import with_group
 from marketsift.operators.signals import SCORE
-from marketsift.operators.skew import ROWS_PER_SHARD, every_shard, own_shard, shard_count, with_key_summary
+from marketsift.operators.skew import (
+    ROWS_PER_SHARD,
+    every_shard,
+    own_shard,
+    shard_count,
+    with_key_summary,
+)
 from marketsift.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -33,16 +39,24 @@ def _routes(links: DataFrame, rows_per_shard: int) -> DataFrame:
     """
     edges = links.select("symbol", "own_score", "neighbour", "n_shared")
     loops = edges.withColumns({"neighbour": F.col("symbol"), "n_shared": F.lit(0)}).distinct()
-    routes = with_key_summary(edges.union(loops), "symbol", "neighbour", rows_per_shard, n_routes=F.count("*"))
-    return routes.withColumn("shard", own_shard("neighbour", shard_count("n_routes", rows_per_shard)))
+    routes = with_key_summary(
+        edges.union(loops), "symbol", "neighbour", rows_per_shard, n_routes=F.count("*")
+    )
+    return routes.withColumn(
+        "shard", own_shard("neighbour", shard_count("n_routes", rows_per_shard))
+    )
 
 
-def _step(routes: DataFrame, damping: float, rows_per_shard: int) -> Callable[[DataFrame], DataFrame]:
+def _step(
+    routes: DataFrame, damping: float, rows_per_shard: int
+) -> Callable[[DataFrame], DataFrame]:
     """Build the function that sends each ``estimate`` along the routes and forms the next state."""
     is_own = F.col("symbol") == F.col("neighbour")
     own_state = ("own_score", "n_routes", "estimate", "last_estimate", "boost")
     received = [F.max(F.when(is_own, F.col(name))).alias(name) for name in own_state]
-    received.append((F.sum(F.col("n_shared") * F.col("estimate")) / F.sum("n_shared")).alias("nearby"))
+    received.append(
+        (F.sum(F.col("n_shared") * F.col("estimate")) / F.sum("n_shared")).alias("nearby")
+    )
 
     exposure = (1 - damping) * F.col("own_score") + damping * F.col("nearby")
     # The extrapolation weight travels in the state, so that all steps share their generated code.
@@ -66,7 +80,9 @@ def _step(routes: DataFrame, damping: float, rows_per_shard: int) -> Callable[[D
     return step
 
 
-def _spread_across_tasks(links: DataFrame, damping: float, tolerance: float, rows_per_shard: int) -> DataFrame:
+def _spread_across_tasks(
+    links: DataFrame, damping: float, tolerance: float, rows_per_shard: int
+) -> DataFrame:
     routes = materialize(_routes(links, rows_per_shard))
     state = (
         routes.where(F.col("symbol") == F.col("neighbour"))
@@ -81,14 +97,18 @@ def _spread_across_tasks(links: DataFrame, damping: float, tolerance: float, row
             state = step(state)
         state = materialize(state)
         if state.where(error_bound > tolerance + _FLOAT_NOISE * F.abs("exposure")).isEmpty():
-            return state.select("symbol", "own_score", (F.col("n_routes") - 1).alias("n_neighbours"), "exposure")
+            return state.select(
+                "symbol", "own_score", (F.col("n_routes") - 1).alias("n_neighbours"), "exposure"
+            )
 
 
 def _spread_within_tasks(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     link = F.struct("symbol", "own_score", "neighbour", "n_shared")
     groups = links.groupBy("group_symbol").agg(F.collect_list(link).alias("links"))
     spread = partial(spread_within_groups, damping=damping, tolerance=tolerance)
-    return groups.mapInArrow(spread, "symbol string, own_score double, n_neighbours bigint, exposure double")
+    return groups.mapInArrow(
+        spread, "symbol string, own_score double, n_neighbours bigint, exposure double"
+    )
 
 
 def spillover(
@@ -108,12 +128,18 @@ def spillover(
     pairs, scores = materialize(pairs), signals.select("symbol", F.col(SCORE).alias("own_score"))
     links = with_group(both_directions(pairs, "symbol_a", "symbol_b", "n_shared"), pairs)
     links = materialize(links.join(scores, "symbol", "left").fillna({"own_score": 0.0}))
-    sized = with_key_summary(links, "group_symbol", F.struct("symbol", "neighbour"), rows_per_shard, size=F.count("*"))
+    sized = with_key_summary(
+        links, "group_symbol", F.struct("symbol", "neighbour"), rows_per_shard, size=F.count("*")
+    )
     sized, fits_a_task = materialize(sized), F.col("size") <= rows_per_shard
 
     spread = _spread_within_tasks(sized.where(fits_a_task), damping, tolerance)
     large_groups = sized.where(~fits_a_task)
     if not large_groups.isEmpty():
-        spread = spread.unionByName(_spread_across_tasks(large_groups, damping, tolerance, rows_per_shard))
+        spread = spread.unionByName(
+            _spread_across_tasks(large_groups, damping, tolerance, rows_per_shard)
+        )
     unlinked = scores.join(links.select("symbol").distinct(), "symbol", "left_anti")
-    return spread.unionByName(unlinked.withColumns({"n_neighbours": F.lit(0), "exposure": F.col("own_score")}))
+    return spread.unionByName(
+        unlinked.withColumns({"n_neighbours": F.lit(0), "exposure": F.col("own_score")})
+    )

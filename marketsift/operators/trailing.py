@@ -84,13 +84,17 @@ def decayed_mean(column: str, decay: float) -> Statistic:
 
 def _histories(bars: DataFrame) -> DataFrame:
     history = F.collect_list(F.struct(*bars.drop("symbol").columns))
-    # Lists do not shrink when they are combined, so build each once, after the shuffle.
-    return bars.repartition("symbol").groupBy("symbol").agg(history.alias("history"))
+    return bars.groupBy("symbol").agg(history.alias("history"))
 
 
-def _extended_bar(bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]) -> str:
+def _extended_bar(
+    bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]
+) -> str:
     types = dict(bars.drop("symbol").dtypes)
-    types |= {name: types[column] for name, column in lagged.items()} | dict.fromkeys(statistics, "double")
+    types |= (
+        {name: types[column] for name, column in lagged.items()}
+        | dict.fromkeys(statistics, "double")
+    )
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
@@ -120,16 +124,21 @@ def as_they_stood(
     lagged: Mapping[str, str],
     dates_as_of: Mapping[dt.date, Sequence[dt.date]],
 ) -> DataFrame:
-    """For each day ``as_of``, give its dates' ``with_trailing`` rows over the bar versions known then.
+    """Give for each day ``as_of`` its dates' ``with_trailing`` rows over the versions known then.
 
     Each version is shuffled once, not once per day on which it stood.
     """
-    replay = partial(kernels.replay_histories, dates_as_of=dates_as_of, statistics=statistics, lagged=lagged)
+    replay = partial(
+        kernels.replay_histories, dates_as_of=dates_as_of, statistics=statistics, lagged=lagged
+    )
     schema = f"symbol string, as_of date, {_extended_bar(versions, statistics, lagged)}"
-    return _histories(versions).mapInArrow(replay, schema)
+    # Lists do not shrink when they are combined, so build each once, after the shuffle.
+    return _histories(versions.repartition("symbol")).mapInArrow(replay, schema)
 
 
-def at_last_bar(bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]) -> DataFrame:
+def at_last_bar(
+    bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]
+) -> DataFrame:
     """Give the ``with_trailing`` row of each symbol's last bar, and no other."""
     depth = max(statistic.span.oldest for statistic in statistics.values()) + 1
     recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))

@@ -44,7 +44,9 @@ def current_members(snapshots: DataFrame) -> DataFrame:
 def in_fetch_order(members: DataFrame) -> DataFrame:
     """Number members from 1 in the order in which their prices are requested."""
     numbered = with_position(members, [], ["symbol"])
-    return numbered.select("symbol", F.col("position").cast("int").alias("fetch_order"), "ingestion_date")
+    return numbered.select(
+        "symbol", F.col("position").cast("int").alias("fetch_order"), "ingestion_date"
+    )
 
 
 def only_active(rows: DataFrame, universe: DataFrame) -> DataFrame:
@@ -70,7 +72,11 @@ def membership_periods(snapshots: DataFrame) -> DataFrame:
     "rejoined", and ``closed_by`` is "changed", "left" or null while the period lasts.
     """
     following_day = F.lead("ingestion_date").over(Window.orderBy("ingestion_date"))
-    calendar = snapshots.select("ingestion_date").distinct().withColumn("following_day", following_day)
+    calendar = (
+        snapshots.select("ingestion_date")
+        .distinct()
+        .withColumn("following_day", following_day)
+    )
 
     symbol = Window.partitionBy("symbol").orderBy("ingestion_date")
     attributes = F.struct(*ATTRIBUTES)

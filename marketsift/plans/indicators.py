@@ -76,6 +76,8 @@ def sector_relative_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screened_peers(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the five symbols that tracked each screened one best, and show whether they moved too."""
+    """Find the five symbols that tracked each screened one best, and show if they moved too."""
     market = Market.from_folder(spark, folder)
-    return peers.screened_peers(market.signals(), market.trading_days(), market.settings.screen_size)
+    return peers.screened_peers(
+        market.signals(), market.trading_days(), market.settings.screen_size
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from marketsift.jobs import ingest, refresh, silver
 from marketsift.market import Market
 from marketsift.operators import bars, calendars, payloads, quality, universe
+from marketsift.sources.datasets import require_rows
 from marketsift.sources.inputs import Inputs
-from marketsift.sources.lake import Lake, require_rows
+from marketsift.sources.lake import Lake
 
 
 def ingest_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +22,9 @@ def member_page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """List the pages of the member list that are missing from a snapshot, with their last call."""
     lake = Lake.temporary(spark)
     ingest.ingest_universe(Inputs(spark, folder), lake)
-    return lake.rejected_pages.read().select("ingestion_date", "page_no", "response_id", "error", "payload")
+    return lake.rejected_pages.read().select(
+        "ingestion_date", "page_no", "response_id", "error", "payload"
+    )
 
 
 def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,11 +40,13 @@ def price_payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     inputs, lake = Inputs(spark, folder), Lake.temporary(spark)
     members = universe.current_members(inputs.read("bronze_universe"))
     ingest.quarantine_price_responses(inputs.read("price_payloads"), members, lake)
-    return lake.rejected_prices.read().select("symbol", "ingestion_date", "response_id", "reason", "missing_keys")
+    return lake.rejected_prices.read().select(
+        "symbol", "ingestion_date", "response_id", "reason", "missing_keys"
+    )
 
 
 def current_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the symbols of the newest universe snapshot in the order their prices are requested."""
+    """Number the newest snapshot's members in the order in which their prices are requested."""
     snapshots = Inputs(spark, folder).read_or_empty("bronze_universe")
     require_rows(snapshots, f"there is no universe snapshot in {folder}")
     return universe.in_fetch_order(universe.current_members(snapshots))
@@ -49,12 +54,16 @@ def current_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Build the symbol table: every symbol ever listed, with its newest attributes."""
-    return silver.build_universe(Inputs(spark, folder).read_or_empty("bronze_universe"), Lake.temporary(spark))
+    return silver.build_universe(
+        Inputs(spark, folder).read_or_empty("bronze_universe"), Lake.temporary(spark)
+    )
 
 
 def silver_price_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Build the daily price table: the newest version of every bar."""
-    return silver.build_prices(Inputs(spark, folder).read_or_empty("bronze_prices"), Lake.temporary(spark))
+    return silver.build_prices(
+        Inputs(spark, folder).read_or_empty("bronze_prices"), Lake.temporary(spark)
+    )
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +76,16 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_price_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the newest snapshot into a price table of the earlier ones, and tell what it changed."""
-    snapshots, table = Inputs(spark, folder).read("bronze_prices"), Lake.temporary(spark).merged_prices
+    """Merge the newest snapshot into a price table of the earlier ones, and mark what changed."""
+    snapshots, table = Inputs(spark, folder).read(
+        "bronze_prices"
+    ), Lake.temporary(spark).merged_prices
     silver.merge_prices(calendars.earlier_snapshots(snapshots), table)
     merged = silver.merge_prices(calendars.newest_snapshot(snapshots), table)
     is_touched = F.col("ingestion_date") == calendars.newest_day(snapshots)
-    return merged.withColumn("change_kind", F.when(is_touched, F.col("change_kind")).otherwise("untouched"))
+    return merged.withColumn(
+        "change_kind", F.when(is_touched, F.col("change_kind")).otherwise("untouched")
+    )
 
 
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,19 +99,25 @@ def bar_restatements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def universe_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the periods of membership that show joins, exits, returns, renames and sector changes."""
-    return silver.build_universe_history(Inputs(spark, folder).read("bronze_universe"), Lake.temporary(spark))
+    """Store the membership periods that show joins, exits, returns, renames and sector changes."""
+    return silver.build_universe_history(
+        Inputs(spark, folder).read("bronze_universe"), Lake.temporary(spark)
+    )
 
 
 def available_dates(spark: SparkSession, folder: str) -> DataFrame:
     """List the trading days that can be analysed, newest first; none without a price table."""
-    return calendars.trading_days(bars.conform_prices(Inputs(spark, folder).read_or_empty("bronze_prices")))
+    return calendars.trading_days(
+        bars.conform_prices(Inputs(spark, folder).read_or_empty("bronze_prices"))
+    )
 
 
 def bar_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report each symbol's coverage and its incomplete or impossible bars."""
     inputs = Inputs(spark, folder)
-    return quality.bar_quality(inputs.read("bronze_prices"), universe.conform_universe(inputs.read("bronze_universe")))
+    return quality.bar_quality(
+        inputs.read("bronze_prices"), universe.conform_universe(inputs.read("bronze_universe"))
+    )
 
 
 def missing_bar_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,9 @@ def learned_joint_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_next_bar_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the chance that a symbol passes the screen on its next bar."""
-    return training.train_next_bar_model(Market.from_folder(spark, folder), scratch_folder(spark, "next-bar"))
+    return training.train_next_bar_model(
+        Market.from_folder(spark, folder), scratch_folder(spark, "next-bar")
+    )
 
 
 def learned_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:

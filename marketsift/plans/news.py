@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from marketsift.jobs import silver
 from marketsift.market import Market
-from marketsift.operators import catalysts, co_mentions, components, coverage, episodes, news, payloads, spillover
+from marketsift.operators import (
+    catalysts,
+    co_mentions,
+    components,
+    coverage,
+    episodes,
+    news,
+    payloads,
+    spillover,
+)
 from marketsift.operators.universe import conform_universe
 from marketsift.settings import DEFAULTS
 from marketsift.sources.inputs import Inputs
@@ -22,7 +31,9 @@ def _stories(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_news(spark: SparkSession, folder: str) -> DataFrame:
     """Decode each symbol's current news response into its articles."""
-    return payloads.current_articles(Inputs(spark, folder).read("news_payloads"), DEFAULTS.articles_per_symbol)
+    return payloads.current_articles(
+        Inputs(spark, folder).read("news_payloads"), DEFAULTS.articles_per_symbol
+    )
 
 
 def news_skew(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +72,9 @@ def approx_headline_terms(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_stories(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of each sector's stories per day, and estimate daily and 30-day counts."""
     universe = conform_universe(Inputs(spark, folder).read("bronze_universe"))
-    return coverage.distinct_stories(silver.build_story_sketches(_archive(spark, folder), universe, Lake.temporary(spark)))
+    return coverage.distinct_stories(
+        silver.build_story_sketches(_archive(spark, folder), universe, Lake.temporary(spark))
+    )
 
 
 def news_intensity_zscore(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +84,16 @@ def news_intensity_zscore(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_news_window(spark: SparkSession, folder: str) -> DataFrame:
     """Attach the last few days' news to every past anomaly."""
-    return catalysts.news_behind_anomalies(Market.from_folder(spark, folder).signals(), _stories(spark, folder))
+    return catalysts.news_behind_anomalies(
+        Market.from_folder(spark, folder).signals(), _stories(spark, folder)
+    )
 
 
 def sentiment_return_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how well each site's keyword sentiment matches the price move."""
-    return catalysts.site_agreement(_stories(spark, folder), Market.from_folder(spark, folder).returns())
+    return catalysts.site_agreement(
+        _stories(spark, folder), Market.from_folder(spark, folder).returns()
+    )
 
 
 def eps_surprises(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +104,9 @@ def eps_surprises(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_recap(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each week's ten most unusual symbols, with their move and their news."""
-    return episodes.weekly_recap(Market.from_folder(spark, folder).signals(), _stories(spark, folder))
+    return episodes.weekly_recap(
+        Market.from_folder(spark, folder).signals(), _stories(spark, folder)
+    )
 
 
 def co_mentioned_symbols(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,4 +122,6 @@ def co_mention_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_spillover(spark: SparkSession, folder: str) -> DataFrame:
     """Spread the latest day's scores along shared stories to see who is exposed to them."""
-    return spillover.spillover(Market.from_folder(spark, folder).daily_signals(), co_mentioned_symbols(spark, folder))
+    return spillover.spillover(
+        Market.from_folder(spark, folder).daily_signals(), co_mentioned_symbols(spark, folder)
+    )

@@ -84,4 +84,6 @@ def request_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the analysts' screen requests, each with its own date, threshold and symbol."""
     market = Market.from_folder(spark, folder)
     latest_date = max(market.trading_days(), default=None)
-    return requests.answer_requests(Inputs(spark, folder).read("screen_requests"), market.signals(), latest_date)
+    return requests.answer_requests(
+        Inputs(spark, folder).read("screen_requests"), market.signals(), latest_date
+    )

@@ -25,5 +25,7 @@ def _with_dependencies(name: str) -> dict[str, str]:
 
 def statement(name: str) -> str:
     """A query's SQL as one statement that needs only the input tables."""
-    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in _with_dependencies(name).items())
+    tables = ",\n".join(
+        f"{table} AS (\n{text})" for table, text in _with_dependencies(name).items()
+    )
     return f"WITH {tables}\nSELECT * FROM {name}"

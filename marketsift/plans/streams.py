@@ -54,7 +54,9 @@ def stream_earnings_news(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_sentiment_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Track each symbol's news counts and skew over sliding three-day windows."""
-    return news_windows.sentiment_windows(_catch_up(news_windows.start_sentiment_windows, spark, folder))
+    return news_windows.sentiment_windows(
+        _catch_up(news_windows.start_sentiment_windows, spark, folder)
+    )
 
 
 def stream_news_bursts(spark: SparkSession, folder: str) -> DataFrame:

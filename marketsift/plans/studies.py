@@ -15,7 +15,9 @@ def point_in_time_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_only_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild each day's screen from only the symbols that were index members then."""
-    market, snapshots = Market.from_folder(spark, folder), Inputs(spark, folder).read("bronze_universe")
+    market, snapshots = Market.from_folder(spark, folder), Inputs(spark, folder).read(
+        "bronze_universe"
+    )
     return replay.member_only_screen(market.signals(), snapshots, market.settings.screen_size)
 
 

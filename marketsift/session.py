@@ -16,7 +16,9 @@ _OPTIONS = {
 }
 
 
-def get_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return the running session or start one. Results are the same in any other session."""
     builder = SparkSession.builder.appName("marketsift").config(map={**_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

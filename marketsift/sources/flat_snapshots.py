@@ -32,5 +32,8 @@ def read_flat_prices(spark: SparkSession, folder: str) -> DataFrame:
     if not paths_by_schema:
         raise NoDataError(f"nothing in {folder} is named like {NAME_PATTERN}")
     declared = [_as_declared(field) for field in StructType.fromDDL(BRONZE_PRICES)]
-    scans = (spark.read.schema(schema).parquet(*paths).select(declared) for schema, paths in paths_by_schema.items())
+    scans = (
+        spark.read.schema(schema).parquet(*paths).select(declared)
+        for schema, paths in paths_by_schema.items()
+    )
     return reduce(DataFrame.unionByName, scans)

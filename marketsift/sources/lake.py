@@ -1,135 +1,105 @@
-"""The lake: where each dataset lies and how it is replaced."""
+"""The lake: which datasets there are and where each lies."""
 
-import datetime as dt
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from marketsift.errors import NoDataError
 from marketsift.sources import files, schemas
+from marketsift.sources.datasets import NamedTable, Snapshots
 from marketsift.sources.scratch import scratch_folder
 from marketsift.sources.upsert_table import UpsertTable
 
 SCRATCH_DATABASE = "marketsift_scratch"
 
 
-def require_rows(rows: DataFrame, problem: str) -> DataFrame:
-    """Return the rows, or raise ``NoDataError`` before an empty input can wipe a stored table."""
-    if rows.isEmpty():
-        raise NoDataError(problem)
-    return rows
-
-
 @dataclass(frozen=True)
-class Dataset:
-    """A Parquet folder with a declared schema."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def read(self) -> DataFrame:
-        """Read all rows; there are none before the first write."""
-        return files.read_or_empty(self.spark, self.path, self.schema)
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select the dataset's columns in the declared order and types."""
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)))
-
-
-class Snapshots(Dataset):
-    """A dataset with one partition per ``ingestion_date``."""
-
-    def days(self) -> list[dt.date]:
-        """List the stored days, oldest first, from the folder names alone."""
-        folders = files.glob(self.spark, self.path, "ingestion_date=????-??-??")
-        return [dt.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
-
-    def read_days(self, days: Iterable[dt.date]) -> DataFrame:
-        """Read the given days and no other files."""
-        return self.read().where(F.col("ingestion_date").isin(*days))
-
-    def read_since(self, first_day: dt.date | None) -> DataFrame:
-        """Read the snapshots from a day on, or all of them."""
-        return self.read().where(F.col("ingestion_date") >= first_day) if first_day else self.read()
-
-    def read_newest(self) -> DataFrame:
-        """Read the newest snapshot, or raise ``NoDataError`` if there is none."""
-        days = self.days()
-        if not days:
-            raise NoDataError(f"there is no snapshot in {self.path}")
-        return self.read_days(days[-1:])
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the snapshot of every day that has rows, and leave the other days."""
-        writer = self.conform(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("ingestion_date").parquet(self.path)
-
-    def replace_days(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
-        """Like ``write``, but a stored day among ``days`` that has no rows any more is emptied."""
-        emptied = set(days) & set(self.days())
-        if emptied:
-            emptied -= set(rows.agg(F.collect_set("ingestion_date")).first()[0])
-        self.write(rows)
-        for day in emptied:
-            nothing = files.empty_table(self.spark, self.schema).drop("ingestion_date")
-            nothing.write.mode("overwrite").parquet(f"{self.path}/ingestion_date={day}")
-
-
-@dataclass(frozen=True)
-class NamedTable(Dataset):
-    """A dataset that is rebuilt in full and registered in the catalog under ``name``."""
-
-    name: str
-    database: str | None = None
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Overwrite the table and its Parquet folder in one write, and read it back."""
-        name = f"{self.database}.{self.name}" if self.database else self.name
-        self.conform(rows).write.saveAsTable(name, format="parquet", mode="overwrite", path=self.path)
-        return self.read()
-
-
 class Lake:
-    """The datasets under one root folder. Its named tables go in ``database``, else the current one."""
+    """The datasets under one ``root`` folder.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
-        self.spark = spark
-        self.database = database
-        self.root = root = files.qualify(spark, root)
+    Its named tables are registered in ``database``, which it must not share with another lake.
+    With ``n_buckets``, the symbol and price tables are bucketed alike by symbol.
+    """
 
-        self.bronze_universe = Snapshots(spark, f"{root}/bronze/universe", schemas.BRONZE_UNIVERSE)
-        self.bronze_prices = Snapshots(spark, f"{root}/bronze/prices", schemas.BRONZE_PRICES)
-        self.rejected_pages = Snapshots(spark, f"{root}/quarantine/universe", schemas.REJECTED_PAGES)
-        self.rejected_prices = Snapshots(spark, f"{root}/quarantine/prices", schemas.REJECTED_PRICES)
+    spark: SparkSession
+    root: str
+    database: str = "default"
+    n_buckets: int | None = None
 
-        self.silver_universe = self._silver("universe", schemas.SILVER_UNIVERSE)
-        self.silver_prices = self._silver("price_daily", schemas.SILVER_PRICES)
-        self.silver_news = self._silver("news", schemas.SILVER_NEWS)
-        self.story_sketches = self._silver("story_sketches", schemas.STORY_SKETCHES)
-        self.bar_versions = self._silver("bar_versions", schemas.BAR_VERSIONS)
-        self.universe_history = self._silver("universe_history", schemas.UNIVERSE_HISTORY)
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "Lake":
+        """An empty lake in scratch space. Its own database keeps it from replacing real tables."""
+        location = scratch_folder(spark, "database").replace("'", r"\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION '{location}'")
+        return cls(spark, scratch_folder(spark, "lake"), SCRATCH_DATABASE)
 
-        self.merged_prices = self.upsert_table("silver/price_merged", schemas.MERGED_PRICES, "symbol", "date")
-        self.signals = self.upsert_table("gold/signals", schemas.SIGNALS, "symbol", "run_date")
+    @property
+    def bronze_universe(self) -> Snapshots:
+        """The member lists as the vendor sent them each day."""
+        return Snapshots(self.spark, self.path("bronze/universe"), schemas.BRONZE_UNIVERSE)
+
+    @property
+    def bronze_prices(self) -> Snapshots:
+        """The bars as the vendor sent them each day."""
+        return Snapshots(self.spark, self.path("bronze/prices"), schemas.BRONZE_PRICES)
+
+    @property
+    def rejected_pages(self) -> Snapshots:
+        """The pages of the member list that had no usable response."""
+        return Snapshots(self.spark, self.path("quarantine/universe"), schemas.REJECTED_PAGES)
+
+    @property
+    def rejected_prices(self) -> Snapshots:
+        """The price responses that were missing, failed or malformed."""
+        return Snapshots(self.spark, self.path("quarantine/prices"), schemas.REJECTED_PRICES)
+
+    @property
+    def silver_universe(self) -> NamedTable:
+        """One row per symbol."""
+        return self._silver("universe", schemas.SILVER_UNIVERSE, self.n_buckets)
+
+    @property
+    def silver_prices(self) -> NamedTable:
+        """One bar per symbol and date."""
+        return self._silver("price_daily", schemas.SILVER_PRICES, self.n_buckets)
+
+    @property
+    def silver_news(self) -> NamedTable:
+        """One row per symbol and story."""
+        return self._silver("news", schemas.SILVER_NEWS)
+
+    @property
+    def story_sketches(self) -> NamedTable:
+        """One sketch of the distinct stories per sector and day."""
+        return self._silver("story_sketches", schemas.STORY_SKETCHES)
+
+    @property
+    def bar_versions(self) -> NamedTable:
+        """One row per version of a bar, with the days on which it stood."""
+        return self._silver("bar_versions", schemas.BAR_VERSIONS)
+
+    @property
+    def universe_history(self) -> NamedTable:
+        """One row per period of membership."""
+        return self._silver("universe_history", schemas.UNIVERSE_HISTORY)
+
+    @property
+    def merged_prices(self) -> UpsertTable:
+        """The bars of ``silver_prices``, kept up by merging snapshots instead of rebuilding."""
+        return self.upsert_table("silver/price_merged", schemas.MERGED_PRICES, "symbol", "date")
+
+    @property
+    def signals(self) -> UpsertTable:
+        """The signals of every symbol and date."""
+        return self.upsert_table("gold/signals", schemas.SIGNALS, "symbol", "run_date")
 
-    def _silver(self, name: str, schema: str) -> NamedTable:
-        return NamedTable(self.spark, f"{self.root}/silver/{name}", schema, f"silver_{name}", self.database)
+    def path(self, folder: str) -> str:
+        """The full location of a folder under the root."""
+        return files.qualify(self.spark, f"{self.root}/{folder}")
 
     def upsert_table(self, folder: str, schema: str, *key: str) -> UpsertTable:
         """A table under the root that is changed row by row instead of rebuilt."""
         return UpsertTable(self.spark, self.path(folder), schema, key)
 
-    def path(self, folder: str) -> str:
-        """The location of a folder under the root."""
-        return f"{self.root}/{folder}"
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in scratch space. Its own database keeps it from replacing real tables."""
-        location = scratch_folder(spark, "database").replace("'", r"\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION '{location}'")
-        return cls(spark, scratch_folder(spark, "lake"), SCRATCH_DATABASE)
+    def _silver(self, name: str, schema: str, n_buckets: int | None = None) -> NamedTable:
+        table = f"{self.database}.silver_{name}"
+        return NamedTable(self.spark, self.path(f"silver/{name}"), schema, table, n_buckets)

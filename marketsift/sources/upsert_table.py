@@ -49,7 +49,7 @@ class UpsertTable:
         self._write(rows.select(*self.columns, F.lit(False).alias("removed")))
 
     def replace(self, old_rows: DataFrame, new_rows: DataFrame) -> None:
-        """Swap some stored rows for new ones, all with non-null keys. Only differences are written."""
+        """Swap some stored rows for new ones, writing only differences. Keys must not be null."""
         if not self._live_folders():
             self.upsert(new_rows)
             return
@@ -83,7 +83,9 @@ class UpsertTable:
 
     def _live_folders(self) -> list[str]:
         """The newest complete full copy, followed by the complete changes since."""
-        complete = [marker.rpartition("/")[0] for marker in files.glob(self.spark, self.path, "*/_SUCCESS")]
+        complete = [
+            marker.rpartition("/")[0] for marker in files.glob(self.spark, self.path, "*/_SUCCESS")
+        ]
         full_copies = [folder for folder in complete if folder.endswith(_FULL)]
         return complete[complete.index(full_copies[-1]):] if full_copies else []
 

@@ -49,7 +49,9 @@ class Feed:
     settings: Settings = DEFAULTS
     every: str | None = None
 
-    def update(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
+    def update(
+        self, name: str, rows: DataFrame, apply: Callable[[DataFrame], object]
+    ) -> StreamingQuery:
         """Hand each batch of new or changed rows to ``apply``, which must be safe to repeat."""
 
         def apply_batch(batch: DataFrame, _batch_id: int) -> None:

@@ -24,7 +24,8 @@ def _minutes(lake: Lake) -> UpsertTable:
 def start_fetch_health(feed: Feed) -> StreamingQuery:
     """Count the calls of all three kinds by the minute in which they were made."""
     calls = (
-        feed.inputs.stream(f"{kind}_payloads").select(F.lit(kind).alias("kind"), "fetched_at", "error")
+        feed.inputs.stream(f"{kind}_payloads")
+        .select(F.lit(kind).alias("kind"), "fetched_at", "error")
         for kind in _CALL_KINDS
     )
     minutes = reduce(DataFrame.unionByName, calls).groupBy(F.window("fetched_at", "1 minute")).agg(

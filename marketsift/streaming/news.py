@@ -5,10 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketsift.functions.dates import add_hours, utc_date
-from marketsift.operators.news import COUNT_COLUMNS, score_articles, story_key, with_news_digest, with_sentiment
-from marketsift.operators.payloads import NEWS_RESPONSE_ORDER, current_news_responses, decode_articles
+from marketsift.operators.news import (
+    COUNT_COLUMNS,
+    score_articles,
+    story_key,
+    with_news_digest,
+    with_sentiment,
+)
+from marketsift.operators.payloads import (
+    NEWS_RESPONSE_ORDER,
+    current_news_responses,
+    decode_articles,
+)
 from marketsift.operators.ranking import superseding
-from marketsift.operators.skew import every_shard, own_shard
+from marketsift.operators.skew import drop_copies, every_shard, own_shard
 from marketsift.operators.universe import conform_universe
 from marketsift.sources.files import read_or_empty
 from marketsift.sources.lake import Lake
@@ -39,7 +49,8 @@ _EARNINGS_NEWS = """
 def distinct_articles(feed: Feed) -> DataFrame:
     """Stream each archived article once, scored and without its text."""
     scored = score_articles(feed.inputs.stream("news_articles"))
-    return scored.select("article_id", "symbol", "sentiment", "published_ts", "fetched_at").dropDuplicates(["article_id"])
+    narrow = scored.select("article_id", "symbol", "sentiment", "published_ts", "fetched_at")
+    return drop_copies(narrow, ["article_id"])
 
 
 def _digests(lake: Lake) -> UpsertTable:
@@ -47,18 +58,20 @@ def _digests(lake: Lake) -> UpsertTable:
 
 
 def start_news_skew(feed: Feed) -> StreamingQuery:
-    """Keep each symbol's digest of its latest successful news response. Only winners are decoded."""
+    """Keep a digest of each symbol's latest successful news response. No other is decoded."""
     digests = _digests(feed.lake)
 
     def digest(batch: DataFrame) -> None:
-        newer = materialize(superseding(current_news_responses(batch), digests.read(), digests.key, NEWS_RESPONSE_ORDER))
-        digests.upsert(with_news_digest(newer, decode_articles(newer, feed.settings.articles_per_symbol)))
+        arrived = current_news_responses(batch)
+        newer = materialize(superseding(arrived, digests.read(), digests.key, NEWS_RESPONSE_ORDER))
+        articles = decode_articles(newer, feed.settings.articles_per_symbol)
+        digests.upsert(with_news_digest(newer, articles))
 
     return feed.update("news_skew", feed.inputs.stream("news_payloads"), digest)
 
 
 def news_skew(lake: Lake) -> DataFrame:
-    """Read each symbol's counts, skew and headlines; ``response_id`` is null if all calls failed."""
+    """Read each symbol's digest. Its ``response_id`` is null if all its calls failed."""
     standing = F.when(F.col("succeeded"), F.col("response_id")).alias("response_id")
     return _digests(lake).read().select("symbol", standing, *COUNT_COLUMNS, "skew", "headlines")
 
@@ -66,10 +79,11 @@ def news_skew(lake: Lake) -> DataFrame:
 def start_new_stories(feed: Feed) -> StreamingQuery:
     """Publish each story of a listed symbol once, when it is first seen."""
     companies = materialize(conform_universe(feed.inputs.read("bronze_universe")))
+    versions = with_sentiment(feed.inputs.stream("news_articles")).select(
+        "symbol", story_key().alias("story_key"), "article_id", "title", "sentiment"
+    )
     stories = (
-        with_sentiment(feed.inputs.stream("news_articles"))
-        .select("symbol", story_key().alias("story_key"), "article_id", "title", "sentiment")
-        .dropDuplicates(["symbol", "story_key"])
+        drop_copies(versions, ["symbol", "story_key"])
         .join(companies, "symbol")
         .select("symbol", "story_key", "company_name", "sector", "article_id", "title", "sentiment")
     )
@@ -101,13 +115,21 @@ def start_earnings_news(feed: Feed) -> StreamingQuery:
     )
     published = F.col("published_ts")
     is_nearby = published.between(
-        add_hours("announced_at", -24 * DAYS_BEFORE_EARNINGS), add_hours("announced_at", 24 * DAYS_AFTER_EARNINGS)
+        add_hours("announced_at", -24 * DAYS_BEFORE_EARNINGS),
+        add_hours("announced_at", 24 * DAYS_AFTER_EARNINGS),
     )
     phase = F.when(published < F.col("announced_at"), "before").otherwise("after")
     pairs = (
         announcements.join(articles, ["symbol", "day", "shard"])
         .where(is_nearby)
-        .select("symbol", "announced_at", "article_id", "published_ts", phase.alias("phase"), "sentiment")
+        .select(
+            "symbol",
+            "announced_at",
+            "article_id",
+            "published_ts",
+            phase.alias("phase"),
+            "sentiment",
+        )
     )
     return feed.append("earnings_news", pairs)
 

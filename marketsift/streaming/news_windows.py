@@ -21,7 +21,10 @@ _WINDOWS = """
     symbol string, window_start timestamp, window_end timestamp,
     n_articles bigint, n_positive bigint, n_negative bigint, skew string
 """
-_BURSTS = "symbol string, burst_start timestamp, burst_end timestamp, n_articles bigint, sentiment_sum bigint"
+_BURSTS = """
+    symbol string, burst_start timestamp, burst_end timestamp,
+    n_articles bigint, sentiment_sum bigint
+"""
 _SLOTS = f"{_BURSTS}, slot timestamp"
 
 
@@ -35,7 +38,13 @@ def start_sentiment_windows(feed: Feed) -> StreamingQuery:
     windows = (
         timed.groupBy("symbol", F.window("time", WINDOW_LENGTH, WINDOW_SLIDE))
         .agg(F.count("*").alias("n_articles"), *tone_counts())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end"), "skew": skew()})
+        .withColumns(
+            {
+                "window_start": F.col("window.start"),
+                "window_end": F.col("window.end"),
+                "skew": skew(),
+            }
+        )
     )
     return feed.update("sentiment_windows", windows, _windows(feed.lake).upsert)
 
@@ -46,7 +55,7 @@ def sentiment_windows(lake: Lake) -> DataFrame:
 
 
 def join_slots(slots: DataFrame) -> DataFrame:
-    """Join a symbol's time slots into bursts wherever less than the gap lies between their articles."""
+    """Join a symbol's slots into bursts wherever their articles are less than the gap apart."""
     in_time = Window.partitionBy("symbol").orderBy("slot")
     after_gap = F.col("burst_start") >= add_hours(F.lag("burst_end").over(in_time), BURST_GAP_HOURS)
     return (
@@ -76,7 +85,9 @@ def start_news_bursts(feed: Feed) -> StreamingQuery:
     slots of each touched symbol are then joined. A late article may thus merge two stored bursts,
     and a symbol has twelve slots a day however much is written about it.
     """
-    slots, bursts = feed.lake.upsert_table("live/news_slots", _SLOTS, "symbol", "slot"), _bursts(feed.lake)
+    slots, bursts = feed.lake.upsert_table(
+        "live/news_slots", _SLOTS, "symbol", "slot"
+    ), _bursts(feed.lake)
     slot_counts = (
         distinct_articles(feed)
         .groupBy("symbol", F.window("published_ts", f"{BURST_GAP_HOURS} hours"))
@@ -92,7 +103,9 @@ def start_news_bursts(feed: Feed) -> StreamingQuery:
     def revise(batch: DataFrame) -> None:
         changed = materialize(batch)
         slots.upsert(changed)
-        old_bursts, all_slots = (table.read().join(changed, "symbol", "left_semi") for table in (bursts, slots))
+        old_bursts, all_slots = (
+            table.read().join(changed, "symbol", "left_semi") for table in (bursts, slots)
+        )
         bursts.replace(old_bursts, join_slots(all_slots))
 
     return feed.update("news_bursts", slot_counts, revise)

@@ -36,10 +36,12 @@ def start_price_ingest(feed: Feed) -> StreamingQuery:
     verdicts = _verdicts(feed.lake)
 
     def ingest(batch: DataFrame) -> None:
-        days = list_days(batch, "ingestion_date")
-        is_touched = F.col("ingestion_date").isin(days)
         arrived = payloads.latest_price_responses(batch, members)
-        newer = superseding(arrived, verdicts.read().where(is_touched), verdicts.key, payloads.RESPONSE_ORDER)
+        days = list_days(arrived, "ingestion_date")
+        is_touched = F.col("ingestion_date").isin(days)
+        newer = superseding(
+            arrived, verdicts.read().where(is_touched), verdicts.key, payloads.RESPONSE_ORDER
+        )
         verdicts.upsert(payloads.judge_price_responses(newer))
 
         standing = verdicts.read().where(is_touched)
@@ -63,7 +65,9 @@ def price_ingest_status(lake: Lake) -> DataFrame:
 def start_price_upserts(feed: Feed) -> StreamingQuery:
     """Keep the merged price table current. The newest snapshot wins, not the last row to arrive."""
     snapshots = feed.inputs.stream("bronze_prices")
-    return feed.update("prices", snapshots, lambda batch: merge_prices(batch, feed.lake.merged_prices))
+    return feed.update(
+        "prices", snapshots, lambda batch: merge_prices(batch, feed.lake.merged_prices)
+    )
 
 
 def merged_prices(lake: Lake) -> DataFrame:

@@ -20,9 +20,11 @@ def _state(lake: Lake) -> UpsertTable:
 
 def start_universe_state(feed: Feed) -> StreamingQuery:
     """Upsert each symbol's newest attributes and the days it was seen, in any order of arrival."""
-    return feed.update("universe", listing_state(feed.inputs.stream("bronze_universe")), _state(feed.lake).upsert)
+    return feed.update(
+        "universe", listing_state(feed.inputs.stream("bronze_universe")), _state(feed.lake).upsert
+    )
 
 
 def universe_state(lake: Lake) -> DataFrame:
-    """Read the symbol table. ``is_current`` is derived here, so leaving the index rewrites no row."""
+    """Read the symbol table. ``is_current`` is derived here, so an exit rewrites no row."""
     return mark_current(_state(lake).read())

@@ -1,4 +1,4 @@
-"""A small input folder full of odd rows. All of it, the broken text included, is made up for the tests."""
+"""An input folder full of odd rows. All of it, broken text included, is made up for the tests."""
 
 import json
 import math
@@ -11,33 +11,78 @@ import pyarrow.parquet as pq
 from tests.builders import arrow_table, article, bar, day, instant, listing, response, vendor_bar
 
 HOT = "HOT"
-MEMBERS = [HOT, "hot", "HOT ", "", "007", "A/B=C%", 'Q"\\', "ÄÖ", "Ａ", "😀", "FROZEN", "ONE", "STALE", "SPLIT"]
+MEMBERS = [
+    HOT,
+    "hot",
+    "HOT ",
+    "",
+    "007",
+    "A/B=C%",
+    'Q"\\',
+    "ÄÖ",
+    "Ａ",
+    "😀",
+    "FROZEN",
+    "ONE",
+    "STALE",
+    "SPLIT",
+]
 MEMBERS += [f"S{number:02}" for number in range(14)]
 SNAPSHOTS = [200, 240, 278, 280]
 
 _TITLES = [
-    None, "", " — ", "Upgraded", "strong strong...", "NOT STRONG ", "weak rally –", "Firm beats",
-    "Surgery wing opens", "Record loss - probe widens.\n", "Société 发布 📈", "Shares plunge after lawsuit",
+    None, "", " — ", "Upgraded", "strong strong...", "NOT STRONG\u00a0", "weak rally –",
+    "Firm beats",
+    "Surgery wing opens",
+    "Record loss - probe widens.\n",
+    "Société 发布 📈",
+    "Shares plunge after lawsuit",
     "Board meets", "Board names chief", "Firm cuts guidance",
 ]
 _TEXTS = [
-    None, "", "\n", "estimates again", "one\r\ntwo\rthree\x0b\x1c\x85 four\n\n", "é" * 400, "📈" * 401,
+    None,
+    "",
+    "\n",
+    "estimates again",
+    "one\r\ntwo\rthree\x0b\x1c\x85\u2028four\n\n",
+    "é" * 400,
+    "📈" * 401,
     "x" * 999 + "\r\n" + "y" * 3000 + " downgraded", "Trading was orderly.",
 ]
 _BAD_BODIES = [
-    None, "", " ", "null", "[]", "{}", "0", '"busy"', "<html>", "[1]", "[null]", "[[]]", '[{"date": "2025-',
-    "[{'date': 1}]", '[{"a": 1}] trailing', '[{"a": 1}]]', '[{"a": 1}], [{"a": 1}]', '{"notice": "slow down"}',
+    None,
+    "",
+    " ",
+    "null",
+    "[]",
+    "{}",
+    "0",
+    '"busy"',
+    "<html>",
+    "[1]",
+    "[null]",
+    "[[]]",
+    '[{"date": "2025-',
+    "[{'date': 1}]",
+    '[{"a": 1}] trailing',
+    '[{"a": 1}]]',
+    '[{"a": 1}], [{"a": 1}]',
+    '{"notice": "slow down"}',
 ]
 
 
 def _price_history(chance: random.Random, symbol: str) -> list[dict]:
-    first, last = {"ONE": (280, 280), "STALE": (0, 150), HOT: (-120, 280)}.get(symbol, (chance.randrange(170), 280))
+    first, last = {"ONE": (280, 280), "STALE": (0, 150), HOT: (-120, 280)}.get(
+        symbol, (chance.randrange(170), 280)
+    )
     price, rows = chance.uniform(5, 500), []
     for number in range(first, last + 1):
         if day(number).weekday() > 4 or (number < last and chance.random() < 0.04):
             continue
         if symbol != "FROZEN":
-            price *= math.exp(0.01 * math.sin(number) + chance.gauss(0, chance.choice([0.01] * 9 + [0.08])))
+            price *= math.exp(
+                0.01 * math.sin(number) + chance.gauss(0, chance.choice([0.01] * 9 + [0.08]))
+            )
         split = 4 if symbol == "SPLIT" and number < 230 else 1
         snapshot = min(known for known in SNAPSHOTS if known >= number)
         row = bar(symbol, number, round(price * split, 2), snapshot, adj_close=round(price, 2))
@@ -55,8 +100,12 @@ def _price_history(chance: random.Random, symbol: str) -> list[dict]:
 def _bronze_prices(chance: random.Random) -> list[dict]:
     rows = [row for symbol in [*MEMBERS, "OUTSIDER"] for row in _price_history(chance, symbol)]
     for row in chance.sample([row for row in rows if row["symbol"] != "FROZEN"], 400):
-        for later in chance.choices([known for known in SNAPSHOTS if day(known) >= row["ingestion_date"]], k=2):
-            change = chance.choice([{}, {"close": None}, {"volume": 7}, {"close": round(chance.uniform(5, 500), 2)}])
+        for later in chance.choices(
+            [known for known in SNAPSHOTS if day(known) >= row["ingestion_date"]], k=2
+        ):
+            change = chance.choice(
+                [{}, {"close": None}, {"volume": 7}, {"close": round(chance.uniform(5, 500), 2)}]
+            )
             rows.append(row | change | {"ingestion_date": day(later)})
     rows += [row for row in rows if row["symbol"] == HOT] * 8
     return rows + [bar("UNDATED", None, 1.0, 240), bar(HOT, None, 1.0, 260)]
@@ -68,21 +117,34 @@ def _bronze_universe(chance: random.Random) -> list[dict]:
         sector = chance.choice(["Tech", "Tech", "Food", "Food", "ALL", "Unknown", "", None])
         for snapshot in SNAPSHOTS:
             for _ in range(chance.choice([0, 1, 1, 1, 1, 1, 2, 3])):
-                change = chance.choice([{}] * 6 + [{"name": None}, {"name": "Renamed"}, {"subsector": ""}])
+                change = chance.choice(
+                    [{}] * 6 + [{"name": None}, {"name": "Renamed"}, {"subsector": ""}]
+                )
                 rows.append(listing(symbol, snapshot, sector=sector, **change))
     return rows
 
 
 def _member_payloads(chance: random.Random) -> list[dict]:
-    members = [{"symbol": symbol, "name": f"{symbol} Plc", "sector": "Tech", "subSector": "Chips"} for symbol in MEMBERS]
-    members += [{}, {"Symbol": "CASE", "name": 12, "sector": True, "z": None, "é": [1]}, members[0], {"symbol": "NEW"}]
+    members = [
+        {"symbol": symbol, "name": f"{symbol} Plc", "sector": "Tech", "subSector": "Chips"}
+        for symbol in MEMBERS
+    ]
+    members += [
+        {},
+        {"Symbol": "CASE", "name": 12, "sector": True, "z": None, "é": [1]},
+        members[0],
+        {"symbol": "NEW"},
+    ]
     ids, rows = count(), []
     for snapshot in (280, 281):
         for page in range(4):
             rows.append(response(next(ids), page, members[:1], snapshot))
             rows.append(response(next(ids), page, members[page::4], snapshot))
             rows.append(response(next(ids), page, members, snapshot, minute=1, error="timeout"))
-        rows += [response(next(ids), chance.randrange(6), body, snapshot, minute=2) for body in _BAD_BODIES]
+        rows += [
+            response(next(ids), chance.randrange(6), body, snapshot, minute=2)
+            for body in _BAD_BODIES
+        ]
         rows.append(response(next(ids), 0, [members[0], "stray"], snapshot, minute=3))
     return rows
 
@@ -91,27 +153,52 @@ def _price_payloads(chance: random.Random) -> list[dict]:
     good = [vendor_bar(281, 52.5), vendor_bar(280, 11.0)]
     odd_values = vendor_bar(279, open="1.5", high="NaN", low="n/a", close=[1], volume="1200.9")
     bodies = _BAD_BODIES + [
-        {"historical": None}, {"historical": []}, {"historical": {}}, {"historical": json.dumps(good)},
-        {"Historical": good}, {"historical": [*good, 5]}, [{}], [{"Date": "2025-01-01", "open": 1, "low": None}],
-        [vendor_bar(0, date="2025-02-30")], [vendor_bar(0, date=20250101)], [vendor_bar(0, date="2025-01-01Z")],
-        [*good, odd_values, {}], [*good, vendor_bar(279, adjClose=3)], [vendor_bar(281, adjClose=3, adj_close=None)],
-        [vendor_bar(0, date=f"{day(281)}T23:30:00-05:00", volume=2**63 - 1)], "\n " + json.dumps(good * 2),
-        [vendor_bar(281, volume=2**63, open="1e999"), vendor_bar(0, date=None, volume=-2.5, close=True)],
+        {"historical": None},
+        {"historical": []},
+        {"historical": {}},
+        {"historical": json.dumps(good)},
+        {"Historical": good},
+        {"historical": [*good, 5]},
+        [{}],
+        [{"Date": "2025-01-01", "open": 1, "low": None}],
+        [vendor_bar(0, date="2025-02-30")],
+        [vendor_bar(0, date=20250101)],
+        [vendor_bar(0, date="2025-01-01Z")],
+        [*good, odd_values, {}],
+        [*good, vendor_bar(279, adjClose=3)],
+        [vendor_bar(281, adjClose=3, adj_close=None)],
+        [vendor_bar(0, date=f"{day(281)}T23:30:00-05:00", volume=2**63 - 1)],
+        "\n " + json.dumps(good * 2),
+        [
+            vendor_bar(281, volume=2**63, open="1e999"),
+            vendor_bar(0, date=None, volume=-2.5, close=True),
+        ],
+    ]
+    requests = [
+        (symbol, snapshot) for snapshot in (280, 281, 282) for symbol in [*MEMBERS[:-1], "OUTSIDER"]
     ]
-    requests = [(symbol, snapshot) for snapshot in (280, 281, 282) for symbol in [*MEMBERS[:-1], "OUTSIDER"]]
     bodies += [{"symbol": "WRONG", "historical": good}] * (len(requests) - len(bodies))
     chance.shuffle(bodies)
     ids, rows = count(), []
     for (symbol, snapshot), body in zip(requests, bodies, strict=True):
-        rows.append(response(next(ids), symbol, body, snapshot, minute=5, error=chance.choice([None] * 15 + [""])))
+        rows.append(
+            response(
+                next(ids), symbol, body, snapshot, minute=5, error=chance.choice([None] * 15 + [""])
+            )
+        )
         rows.append(response(next(ids), symbol, [vendor_bar(1)], snapshot, minute=4))
     return rows
 
 
 def _publication_time(chance: random.Random, day_number: int) -> str | None:
     date, time = day(day_number), f"{chance.randrange(0, 24, 2):02}:00:00"
-    readable = [f"{date} {time}"] * 6 + [f"{date}", f"{date}T{time}Z", f"{date}T{time}.25-05:00", f"{date} {time}+09:30"]
-    return chance.choice(readable + [None, "", "3 hours ago", "2025-02-30", f"{date} 10:00", f" {date}", f"{date}\n"])
+    readable = (
+        [f"{date} {time}"] * 6
+        + [f"{date}", f"{date}T{time}Z", f"{date}T{time}.25-05:00", f"{date} {time}+09:30"]
+    )
+    return chance.choice(
+        readable + [None, "", "3 hours ago", "2025-02-30", f"{date} 10:00", f" {date}", f"{date}\n"]
+    )
 
 
 def _article_fields(chance: random.Random, day_number: int) -> dict:
@@ -127,9 +214,18 @@ def _article_fields(chance: random.Random, day_number: int) -> dict:
 
 def _news_payloads(chance: random.Random) -> list[dict]:
     def item():
-        fields = _article_fields(chance, 279) | {"url": chance.choice([None, "", "https://news.example/x"])}
+        fields = (
+            _article_fields(chance, 279)
+            | {"url": chance.choice([None, "", "https://news.example/x"])}
+        )
         fields["publishedDate"] = fields.pop("publisheddate")
-        strays = [None, 7, json.dumps({"title": "quoted"}), {"Title": "case"}, {"title": 12, "text": False}]
+        strays = [
+            None,
+            7,
+            json.dumps({"title": "quoted"}),
+            {"Title": "case"},
+            {"title": 12, "text": False},
+        ]
         return chance.choice([dict(chance.sample(list(fields.items()), 6))] * 60 + strays)
 
     ids, rows = count(), []
@@ -138,8 +234,13 @@ def _news_payloads(chance: random.Random) -> list[dict]:
         rows.append(response(next(ids), symbol, [item()], 280))
         rows.append(response(next(ids), symbol, chance.choice([items, {"items": items}]), 280))
         rows.append(response(next(ids), symbol, [item()], 280, minute=1, error="timeout"))
-    for number, body in enumerate([*_BAD_BODIES, {"items": {"title": "alone"}}, {"items": '[{"title": "quoted"}]'}]):
-        rows += [response(next(ids), f"N{number}", [item()], 279), response(next(ids), f"N{number}", body, 280)]
+    for number, body in enumerate(
+        [*_BAD_BODIES, {"items": {"title": "alone"}}, {"items": '[{"title": "quoted"}]'}]
+    ):
+        rows += [
+            response(next(ids), f"N{number}", [item()], 279),
+            response(next(ids), f"N{number}", body, 280),
+        ]
     return rows + [response(next(ids), MEMBERS[-1], None, 280, error="refused")]
 
 
@@ -147,13 +248,26 @@ def _news_articles(chance: random.Random) -> list[dict]:
     ids, rows = count(-5), []
     for story in range(500):
         start = chance.randrange(len(MEMBERS))
-        symbols = chance.choice([[HOT]] * 3 + [[MEMBERS[start]]] * 3 + [MEMBERS[start : start + 2], ["OUTSIDER"]])
+        symbols = chance.choice(
+            [[HOT]] * 3 + [[MEMBERS[start]]] * 3 + [MEMBERS[start : start + 2], ["OUTSIDER"]]
+        )
         url = chance.choice([f"https://news.example/{story}"] * 10 + [None, ""])
         day_number = chance.choice([chance.randrange(60, 283), chance.randrange(274, 281)])
         for symbol in symbols * chance.choice([1, 1, 1, 2]):
             fetched_at = instant(day_number + chance.choice([0, 0, 1, 20]), 23.5)
-            rows.append(article(next(ids), symbol, url=url, fetched_at=fetched_at, **_article_fields(chance, day_number)))
-    rows += [article(next(ids), symbol, "Market wrap", url="https://news.example/wrap") for symbol in MEMBERS[::2]]
+            rows.append(
+                article(
+                    next(ids),
+                    symbol,
+                    url=url,
+                    fetched_at=fetched_at,
+                    **_article_fields(chance, day_number),
+                )
+            )
+    rows += [
+        article(next(ids), symbol, "Market wrap", url="https://news.example/wrap")
+        for symbol in MEMBERS[::2]
+    ]
     return rows + chance.sample(rows, 60)
 
 
@@ -164,7 +278,11 @@ def _earnings_reports(chance: random.Random) -> list[dict]:
             "report_id": report_id,
             "symbol": chance.choice([*MEMBERS, HOT, HOT, "UNPRICED"]),
             "period_end": chance.choice([None, day(89), day(180), day(272)]),
-            "announced_at": instant(chance.randrange(140, 284), chance.choice([0, 19.99, 20, 22])) if report_id % 9 else None,
+            "announced_at": (
+                instant(chance.randrange(140, 284), chance.choice([0, 19.99, 20, 22]))
+                if report_id % 9
+                else None
+            ),
             "eps_actual": chance.choice(figures),
             "eps_estimate": chance.choice(figures),
             "ingestion_date": day(chance.choice(SNAPSHOTS)),
@@ -174,14 +292,28 @@ def _earnings_reports(chance: random.Random) -> list[dict]:
 
 
 def _screen_requests(chance: random.Random) -> list[dict]:
-    dates = [None, "", " ", "latest", "2025-02-30", "1999-01-01", f"{day(279)} ", f" {day(279)}", f"{day(279)}\n"]
-    dates += [f"{day(number)}{time}" for number in range(272, 281) for time in ("", "T09:30", " noon")]
+    dates = [
+        None,
+        "",
+        " ",
+        "latest",
+        "2025-02-30",
+        "1999-01-01",
+        f"{day(279)} ",
+        f" {day(279)}",
+        f"{day(279)}\n",
+    ]
+    dates += [
+        f"{day(number)}{time}" for number in range(272, 281) for time in ("", "T09:30", " noon")
+    ]
     return [
         {
             "request_id": request_id,
             "requested_at": instant(281),
             "run_date": chance.choice(dates),
-            "min_score": chance.choice([None, math.nan, math.inf, -math.inf, -1.0, 0.0, 0.3, 0.1 + 0.2, 0.3000004, 1.5]),
+            "min_score": chance.choice(
+                [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 0.3, 0.1 + 0.2, 0.3000004, 1.5]
+            ),
             "symbol": chance.choice([None, None, HOT, "hot", "", "FROZEN", "ONE", "OUTSIDER"]),
         }
         for request_id in range(400)
@@ -202,7 +334,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "screen_requests": _screen_requests(chance),
     }
     tones = ["positive", "negative", "neutral", "Positive", None]
-    tables["article_labels"] = [{"article_id": number, "tone": chance.choice(tones)} for number in range(0, 900, 3)]
+    tables["article_labels"] = [
+        {"article_id": number, "tone": chance.choice(tones)} for number in range(0, 900, 3)
+    ]
     for name, rows in tables.items():
         chance.shuffle(rows)
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

@@ -35,7 +35,7 @@ def instant(day_number: int, hours: float = 0) -> dt.datetime:
 
 
 def bar(symbol: str, day_number: int | None, price: float, snapshot: int = 100, **values) -> dict:
-    """A row of ``bronze_prices`` that opens and closes at ``price``, with a range of 1 either way."""
+    """A row of ``bronze_prices`` that opens and closes at ``price`` and ranges 1 either way."""
     return {
         "symbol": symbol,
         "date": None if day_number is None else day(day_number),
@@ -61,7 +61,9 @@ def vendor_bar(day_number: int, price: float = 10.0, **values) -> dict:
     return {"date": str(day(day_number)), **prices, "volume": 1000} | values
 
 
-def response(response_id: int, key: str | int, body, snapshot: int = 100, minute: int = 0, error=None) -> dict:
+def response(
+    response_id: int, key: str | int, body, snapshot: int = 100, minute: int = 0, error=None
+) -> dict:
     """A vendor call for a symbol or a page number. A list or dict body is sent as JSON."""
     return {
         "response_id": response_id,
@@ -84,7 +86,10 @@ def arrow_table(schema: str, rows: Iterable[dict | Sequence]) -> pa.Table:
     """Build a table from an input table's name or a flat schema. Missing values are null."""
     columns = [column.split() for column in INPUT_TABLES.get(schema, schema).split(",")]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
-    named = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True))
+        for row in rows
+    ]
     return pa.Table.from_pylist(named, arrow_schema)
 
 
@@ -95,7 +100,9 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | Sequence]) ->
 def market_of(spark: SparkSession, bars: list[dict], settings: Settings = DEFAULTS) -> Market:
     """A market in which every symbol of the bars is a member."""
     members = [listing(symbol) for symbol in {row["symbol"] for row in bars}]
-    return Market.from_snapshots(frame(spark, "bronze_prices", bars), frame(spark, "bronze_universe", members), settings)
+    return Market.from_snapshots(
+        frame(spark, "bronze_prices", bars), frame(spark, "bronze_universe", members), settings
+    )
 
 
 def fetch(rows: DataFrame, *columns) -> list:
@@ -119,5 +126,7 @@ class Landing:
             table_folder = self.path / f"{name}.parquet"
             table_folder.mkdir(parents=True, exist_ok=True)
             table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-            pq.write_table(table, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+            pq.write_table(
+                table, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet"
+            )
         return self.inputs

@@ -18,7 +18,9 @@ def run_sql(statement: str, folder: str | Path | None = None, **tables: pa.Table
         for name in INPUT_TABLES.keys() - tables.keys() if folder else ():
             path = Path(folder, f"{name}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                connection.read_parquet(
+                    str(path / "*.parquet" if path.is_dir() else path)
+                ).create_view(name)
         for name, table in tables.items():
             connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
@@ -34,26 +36,35 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
+) -> None:
     """Require equal column names, types and rows; doubles may differ by the tolerance."""
-    actual, expected = (_in_order(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected))
+    actual, expected = (
+        _in_order(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected)
+    )
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
+    assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
         if pa.types.is_timestamp(got.type):
             got = got.cast(wanted.type)
         assert got.type == wanted.type, f"{name} is {got.type}, expected {wanted.type}"
         if pa.types.is_floating(got.type):
-            same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=tolerance, equal_nan=True)
+            same = np.isclose(
+                got.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=tolerance, equal_nan=True
+            )
             same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
         elif got.equals(wanted):
             continue
         else:
-            same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist(), strict=True)])
+            same = np.array(
+                [a == b for a, b in zip(got.to_pylist(), wanted.to_pylist(), strict=True)]
+            )
         if not same.all():
             row = int(same.argmin())
             raise AssertionError(
                 f"{name} differs in {(~same).sum()} rows, such as\n"
-                f"{actual.slice(row, 1).to_pylist()[0]}\nexpected\n{expected.slice(row, 1).to_pylist()[0]}"
+                f"{actual.slice(row, 1).to_pylist()[0]}\nexpected\n"
+                f"{expected.slice(row, 1).to_pylist()[0]}"
             )

@@ -19,13 +19,15 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default=AWKWARD,
-        help=f"where to check every query: '{AWKWARD}' or folders under TEST_DATA_DIR, separated by commas",
+        help="folders under TEST_DATA_DIR to check every query on, separated by commas",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "folder" in metafunc.fixturenames:
-        metafunc.parametrize("folder", metafunc.config.getoption("tables").split(","), indirect=True)
+        metafunc.parametrize(
+            "folder", metafunc.config.getoption("tables").split(","), indirect=True
+        )
 
 
 @pytest.fixture(scope="session")

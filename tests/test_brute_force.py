@@ -19,14 +19,21 @@ REPLACE_DAYS = """
 
 
 def refreshed_bronze(folder: str) -> dict[str, pa.Table]:
-    universe = run_sql(REPLACE_DAYS.format(table="bronze_universe"), folder, fresh=stated("ingest_universe", folder))
+    universe = run_sql(
+        REPLACE_DAYS.format(table="bronze_universe"),
+        folder,
+        fresh=stated("ingest_universe", folder),
+    )
     fresh_prices = stated("ingest_prices", folder, bronze_universe=universe)
     prices = run_sql(REPLACE_DAYS.format(table="bronze_prices"), folder, fresh=fresh_prices)
     return {"bronze_universe": universe, "bronze_prices": prices}
 
 
 def both_signal_runs(folder: str) -> dict[str, pa.Table]:
-    earlier = run_sql("FROM bronze_prices WHERE ingestion_date < (SELECT max(ingestion_date) FROM bronze_prices)", folder)
+    earlier = run_sql(
+        "FROM bronze_prices WHERE ingestion_date < (SELECT max(ingestion_date) FROM bronze_prices)",
+        folder,
+    )
     return {
         "latest": stated("signal_backfill", folder),
         "previous": stated("signal_backfill", folder, bronze_prices=earlier),
@@ -36,7 +43,8 @@ def both_signal_runs(folder: str) -> dict[str, pa.Table]:
 def test_full_refresh_equals_its_steps_in_turn(spark, folder):
     bronze = refreshed_bronze(folder)
     expected = run_sql(
-        "SELECT p.*, company_name, sector, is_active IS TRUE AS is_active FROM p LEFT JOIN u USING (symbol)",
+        """SELECT p.*, company_name, sector, is_active IS TRUE AS is_active
+           FROM p LEFT JOIN u USING (symbol)""",
         p=stated("silver_price_daily", **bronze),
         u=stated("silver_universe", **bronze),
     )
@@ -45,10 +53,13 @@ def test_full_refresh_equals_its_steps_in_turn(spark, folder):
 
 def test_daily_run_reports_on_the_refreshed_tables(spark, folder):
     bronze = refreshed_bronze(folder)
-    parts = ("anomaly_screen", "silver_universe", "price_history", "symbol_summary", "prompt_bundle")
+    parts = (
+        "anomaly_screen", "silver_universe", "price_history", "symbol_summary", "prompt_bundle"
+    )
     expected = run_sql(
         """SELECT symbol, s.run_date, signal_rank, interestingness_score, company_name,
-                  (SELECT count(*) FROM price_history h WHERE h.symbol = s.symbol)::INT AS history_bars,
+                  (SELECT count(*) FROM price_history h WHERE h.symbol = s.symbol)::INT
+                      AS history_bars,
                   summary, file_name, bundle
            FROM anomaly_screen s JOIN silver_universe USING (symbol)
            JOIN symbol_summary USING (symbol) JOIN prompt_bundle USING (symbol)""",
@@ -65,7 +76,8 @@ def test_revisions_are_the_differences_between_two_full_runs(spark, folder):
                   o.event_flag_count AS old_flag_count, n.event_flag_count AS new_flag_count,
                   o.passed AS old_passed, n.passed AS new_passed
            FROM latest n LEFT JOIN previous o USING (symbol, run_date)
-           WHERE old_flag_count IS DISTINCT FROM new_flag_count OR abs(old_score - new_score) > 0.0001""",
+           WHERE old_flag_count IS DISTINCT FROM new_flag_count
+              OR abs(old_score - new_score) > 0.0001""",
         **both_signal_runs(folder),
     )
     assert_same_rows(signals.signal_revisions(spark, folder), expected)
@@ -78,7 +90,8 @@ def test_merged_runs_keep_the_higher_score(spark, folder):
            FROM (SELECT *, 'latest' AS kept_run, 1e-6 AS head_start FROM latest
                  UNION ALL SELECT *, 'previous', 0 FROM previous)
            WINDOW rivals AS (PARTITION BY symbol, run_date)
-           QUALIFY row_number() OVER (rivals ORDER BY interestingness_score + head_start DESC) = 1""",
+           QUALIFY row_number() OVER (
+               rivals ORDER BY interestingness_score + head_start DESC) = 1""",
         **both_signal_runs(folder),
     )
     assert_same_rows(signals.best_signal_dedup(spark, folder), expected)
@@ -90,14 +103,21 @@ def test_adjusted_signals_compare_two_full_runs(spark, folder):
         if (row["close"] or 0) > 0 and (row["adj_close"] or 0) > 0:
             factors[row["symbol"]] = row["adj_close"] / row["close"]
         factor = factors.get(row["symbol"], 1.0)
-        for name, scale in {"high": factor, "low": factor, "close": factor, "volume": 1 / factor}.items():
+        for name, scale in {
+            "high": factor,
+            "low": factor,
+            "close": factor,
+            "volume": 1 / factor,
+        }.items():
             row[name] = None if row[name] is None else round(row[name] * scale, 8)
         adjusted_bars.append(row | {"factor": factor, "ingestion_date": row["date"]})
     bars = pa.Table.from_pylist(adjusted_bars)
     expected = run_sql(
         """SELECT r.symbol, r.run_date, if(r.passed, 'false_alarm', 'missed') AS verdict,
-                  r.interestingness_score AS raw_score, a.interestingness_score AS adjusted_score, factor
-           FROM r JOIN a USING (symbol, run_date) JOIN bars ON bars.symbol = r.symbol AND date = r.run_date
+                  r.interestingness_score AS raw_score,
+                  a.interestingness_score AS adjusted_score, factor
+           FROM r JOIN a USING (symbol, run_date)
+           JOIN bars ON bars.symbol = r.symbol AND date = r.run_date
            WHERE r.passed <> a.passed""",
         r=stated("signal_backfill", folder),
         a=stated("signal_backfill", folder, bronze_prices=bars),
@@ -108,7 +128,9 @@ def test_adjusted_signals_compare_two_full_runs(spark, folder):
 
 def test_replay_equals_one_daily_run_per_snapshot(spark, folder):
     replays = []
-    for as_of in run_sql("SELECT DISTINCT ingestion_date FROM bronze_prices", folder)[0].to_pylist():
+    for as_of in run_sql(
+        "SELECT DISTINCT ingestion_date FROM bronze_prices", folder
+    )[0].to_pylist():
         known = {
             name: run_sql(f"FROM {name} WHERE ingestion_date <= '{as_of}'", folder)
             for name in ("bronze_prices", "bronze_universe")
@@ -136,7 +158,8 @@ def test_lookback_sweep_equals_one_backfill_per_setting(spark, folder):
                    count(*) FILTER (t.flag_high_rvol) AS n_high_rvol,
                    count(*) FILTER (t.flag_52w_high) AS n_confirmed_high,
                    count(*) FILTER (t.flag_52w_low) AS n_confirmed_low,
-                   count(*) FILTER (t.passed) AS n_passed, count(*) FILTER (t.passed AND d.passed) AS n_shared,
+                   count(*) FILTER (t.passed) AS n_passed,
+                   count(*) FILTER (t.passed AND d.passed) AS n_shared,
                    avg(t.interestingness_score) AS mean_score
             FROM t JOIN d USING (symbol, run_date)"""
         rows.append(run_sql(totals, t=trial, d=default))
@@ -144,20 +167,31 @@ def test_lookback_sweep_equals_one_backfill_per_setting(spark, folder):
 
 
 def test_cooldown_equals_a_walk_through_all_candidates(spark, folder):
-    ranked = run_sql("FROM r WHERE passed ORDER BY run_date, signal_rank", r=stated("ranked_signals", folder))
-    candidates = {date: list(rows) for date, rows in groupby(ranked.to_pylist(), lambda row: row["run_date"])}
+    ranked = run_sql(
+        "FROM r WHERE passed ORDER BY run_date, signal_rank", r=stated("ranked_signals", folder)
+    )
+    candidates = {
+        date: list(rows) for date, rows in groupby(ranked.to_pylist(), lambda row: row["run_date"])
+    }
     featured_by_day, expected = [], []
     for date in sorted(stated("available_dates", folder)["date"].to_pylist()):
         blocked = {row["symbol"] for featured in featured_by_day[-5:] for row in featured}
-        featured_by_day.append([row for row in candidates.get(date, []) if row["symbol"] not in blocked][:10])
-        expected += [row | {"feature_rank": rank} for rank, row in enumerate(featured_by_day[-1], start=1)]
+        featured_by_day.append(
+            [row for row in candidates.get(date, []) if row["symbol"] not in blocked][:10]
+        )
+        expected += [
+            row | {"feature_rank": rank} for rank, row in enumerate(featured_by_day[-1], start=1)
+        ]
     actual = studies.alert_cooldown(spark, folder).toArrow()
     assert_same_rows(actual, pa.Table.from_pylist(expected, actual.schema))
 
 
 def test_spillover_solves_its_linear_system(spark, folder):
     links = stated("co_mention_links", folder).to_pylist()
-    scores = {row["symbol"]: row["interestingness_score"] for row in stated("daily_signals", folder).to_pylist()}
+    scores = {
+        row["symbol"]: row["interestingness_score"]
+        for row in stated("daily_signals", folder).to_pylist()
+    }
     symbols = sorted(scores.keys() | {link["symbol"] for link in links})
     weights = np.zeros((len(symbols), len(symbols)))
     for link in links:
@@ -173,22 +207,31 @@ def test_spillover_solves_its_linear_system(spark, folder):
 
 def test_feature_json_parses_back_to_the_signal_row(spark, folder):
     expected = stated("daily_signals", folder).drop_columns("signal_rank")
-    parsed = [json.loads(row.feature_json) for row in reports.feature_row_json(spark, folder).collect()]
+    parsed = [
+        json.loads(row.feature_json) for row in reports.feature_row_json(spark, folder).collect()
+    ]
     assert all(list(row) == expected.column_names for row in parsed)
     rows = [row | {"run_date": dt.date.fromisoformat(row["run_date"])} for row in parsed]
     assert_same_rows(pa.Table.from_pylist(rows, expected.schema), expected)
 
 
 def test_a_symbol_page_is_its_parts_in_order(spark, folder):
-    parts = {row["symbol"]: [row["caption"]] for row in stated("symbol_captions", folder).to_pylist()}
+    parts = {
+        row["symbol"]: [row["caption"]] for row in stated("symbol_captions", folder).to_pylist()
+    }
     for row in stated("symbol_summary", folder).to_pylist():
         parts[row["symbol"]].append(row["summary"])
     for row in stated("article_cards", folder).sort_by("pos").to_pylist():
         card = "\n\n".join(row[name] for name in ("header", "meta", "snippet") if row[name])
         parts.get(row["symbol"], []).append(card)
-    pages = {row.symbol: row.page.split("\n\n---\n\n") for row in reports.symbol_pages(spark, folder).collect()}
+    pages = {
+        row.symbol: row.page.split("\n\n---\n\n")
+        for row in reports.symbol_pages(spark, folder).collect()
+    }
     assert {symbol: page[:-1] for symbol, page in pages.items()} == parts
-    assert all(json.loads(page[-1].split("\n")[1])["symbol"] == symbol for symbol, page in pages.items())
+    assert all(
+        json.loads(page[-1].split("\n")[1])["symbol"] == symbol for symbol, page in pages.items()
+    )
 
 
 def test_story_feed_shows_one_real_version_of_each_story(spark, folder):
@@ -224,7 +267,9 @@ def test_quantile_estimates_lie_within_their_rank_error(spark, folder):
         slack = 0.001 * len(values) + 1
         for share, estimate in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             noise = 1e-9 * (1 + abs(estimate))
-            first, last = bisect_left(values, estimate - noise) + 1, bisect_right(values, estimate + noise)
+            first, last = bisect_left(values, estimate - noise) + 1, bisect_right(
+                values, estimate + noise
+            )
             assert first <= last
             assert first - slack <= share * len(values) <= last + slack
 
@@ -232,17 +277,23 @@ def test_quantile_estimates_lie_within_their_rank_error(spark, folder):
 def test_story_estimates_are_close_to_the_exact_counts(spark, folder):
     exact = run_sql(
         """WITH seen AS (
-               SELECT DISTINCT coalesce(sector, 'Unknown') AS sector, fetched_at::DATE AS fetch_date, url
+               SELECT DISTINCT coalesce(sector, 'Unknown') AS sector,
+                      fetched_at::DATE AS fetch_date, url
                FROM news_articles LEFT JOIN u USING (symbol) WHERE url <> '')
-           SELECT d.sector, d.fetch_date, count(DISTINCT url) FILTER (s.fetch_date = d.fetch_date) AS in_day,
+           SELECT d.sector, d.fetch_date,
+                  count(DISTINCT url) FILTER (s.fetch_date = d.fetch_date) AS in_day,
                   count(DISTINCT url) AS in_period
            FROM (SELECT DISTINCT sector, fetch_date FROM seen) d
-           JOIN seen s ON s.sector = d.sector AND s.fetch_date BETWEEN d.fetch_date - 29 AND d.fetch_date
+           JOIN seen s ON s.sector = d.sector
+                      AND s.fetch_date BETWEEN d.fetch_date - 29 AND d.fetch_date
            GROUP BY ALL""",
         folder,
         u=stated("symbol_sectors", folder),
     )
-    counts = {(sector, date): tuple(values) for sector, date, *values in (row.values() for row in exact.to_pylist())}
+    counts = {
+        (sector, date): tuple(values)
+        for sector, date, *values in (row.values() for row in exact.to_pylist())
+    }
     estimates = {row[:2]: row[2:] for row in news.approx_distinct_stories(spark, folder).collect()}
     assert estimates.keys() == counts.keys()
     assert all(estimates[key] == pytest.approx(counts[key], rel=0.05, abs=2) for key in counts)

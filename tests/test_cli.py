@@ -14,7 +14,9 @@ def test_a_lake_is_filled_refreshed_and_screened(spark, landing, lake, tmp_path,
         bronze_prices=[bar("A", 0, 10.0, 1), bar("A", 1, 11.0, 1)],
         member_payloads=[response(1, 1, [{"symbol": "A"}], 2)],
         price_payloads=[response(1, "A", [vendor_bar(2, 30)], 2)],
-        news_payloads=[response(1, "A", [{"title": "Record day", "url": "https://news.example/1"}], 2)],
+        news_payloads=[
+            response(1, "A", [{"title": "Record day", "url": "https://news.example/1"}], 2)
+        ],
     )
     source, target = ["--input", str(landing.path)], ["--lake", lake.root]
 
@@ -37,19 +39,46 @@ def test_a_lake_is_filled_refreshed_and_screened(spark, landing, lake, tmp_path,
 
     settings = tmp_path / "settings.toml"
     settings.write_text(f"run_date = {day(1)}")
-    run("--settings", str(settings), "bundles", *source, *target, "--output", str(tmp_path / "out"), "--closing", "Thanks.")
+    run(
+        "--settings",
+        str(settings),
+        "bundles",
+        *source,
+        *target,
+        "--output",
+        str(tmp_path / "out"),
+        "--closing",
+        "Thanks.",
+    )
     (bundle,) = tmp_path.glob(f"out/run_date={day(1)}/symbol=A/*.txt")
     assert bundle.read_text(encoding="utf-8").endswith("\n\nThanks.\n")
 
 
 def test_a_named_query_can_be_saved(spark, awkward_folder, tmp_path):
-    assert main(["query", "available_dates", "--input", awkward_folder, "--save-as", str(tmp_path / "dates")]) == 0
-    assert spark.read.parquet(str(tmp_path / "dates")).columns == ["date", "n_symbols", "recency_rank"]
+    assert (
+        main(
+            [
+                "query",
+                "available_dates",
+                "--input",
+                awkward_folder,
+                "--save-as",
+                str(tmp_path / "dates"),
+            ]
+        )
+        == 0
+    )
+    assert spark.read.parquet(str(tmp_path / "dates")).columns == [
+        "date", "n_symbols", "recency_rank"
+    ]
 
 
 def test_expected_failures_are_reported_in_one_line(lake, capsys):
     assert main(["screen", "--lake", lake.root]) == 1
-    assert capsys.readouterr().err == "marketsift: the daily price table is empty; refresh the lake first\n"
+    assert (
+        capsys.readouterr().err
+        == "marketsift: the daily price table is empty; refresh the lake first\n"
+    )
 
 
 @pytest.mark.parametrize("text", ["min_rvoll = 3", "ret_lookback_days = 1", "min_rvol ="])

@@ -16,28 +16,40 @@ def check(spark):
     """Apply a function to the keys of ``cases`` and expect their values."""
 
     def compare(function, cases: dict, kind: str = "string") -> None:
-        results = frame(spark, f"value {kind}", [(value,) for value in cases]).select(function(F.col("value")))
+        results = (
+            frame(spark, f"value {kind}", [(value,) for value in cases])
+            .select(function(F.col("value")))
+        )
         assert dict(zip(cases, results.toArrow()[0].to_pylist(), strict=True)) == cases
 
     return compare
 
 
 def test_numbers_are_read_from_plain_decimal_text_only(check):
-    unreadable = dict.fromkeys([None, "", "n/a", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,5", "true"])
+    unreadable = dict.fromkeys(
+        [None, "", "n/a", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,5", "true"]
+    )
     check(numeric.parse_double, {"1.5": 1.5, "-.5": -0.5, "2e3": 2000.0, " 7 ": 7.0} | unreadable)
     longs = {"1200.0": 1200, "-2.9": -2, "1e3": 1000, str(2**63 - 1): 2**63 - 1, str(2**63): None}
     check(numeric.parse_long, longs | unreadable)
 
 
 def test_missing_values_neither_reach_thresholds_nor_score_the_cap(check):
-    check(lambda value: numeric.reaches(value, 2), {1.9999996: True, 1.999999: False, None: False}, "double")
+    check(
+        lambda value: numeric.reaches(value, 2),
+        {1.9999996: True, 1.999999: False, None: False},
+        "double",
+    )
     check(lambda value: numeric.capped(value, 4), {9.0: 4.0, -1.0: -1.0, None: 0.0}, "double")
     check(numeric.finite, {math.nan: None, math.inf: None, -math.inf: None, -1.0: -1.0}, "double")
 
 
 def test_dates_must_be_valid_and_complete(check):
     readable = dict.fromkeys(["2025-01-02", "2025-01-02 noon", "2025-01-02T23:59:59-11:00"], day(1))
-    unreadable = [None, "", "2025", "2025-1-2", "2025-02-30", " 2025-01-02", "2025-01-02T", "2025-01-02\n", "0000-01-01"]
+    unreadable = [
+        None, "", "2025", "2025-1-2", "2025-02-30", " 2025-01-02", "2025-01-02T", "2025-01-02\n",
+        "0000-01-01",
+    ]
     check(dates.parse_date, readable | dict.fromkeys(unreadable))
 
 
@@ -49,7 +61,9 @@ def test_times_default_to_midnight_and_utc(check):
         "2025-01-02 22:00:00-05:00": instant(2, 3),
         "2025-03-09 02:30:00": dt.datetime(2025, 3, 9, 2, 30, tzinfo=dt.UTC),
     }
-    unreadable = [None, "2025-01-02 06:30", "2025-01-02 24:00:00", "2025-01-02Z", "2025-01-02 06:30:00 EST"]
+    unreadable = [
+        None, "2025-01-02 06:30", "2025-01-02 24:00:00", "2025-01-02Z", "2025-01-02 06:30:00 EST"
+    ]
     check(dates.parse_timestamp, readable | dict.fromkeys(unreadable))
 
 
@@ -62,7 +76,18 @@ def test_calendar_arithmetic_ignores_the_session_zone(check):
 
 def test_json_must_be_one_strict_value(check):
     valid = ["[]", " {} ", "null", "0", '"text"', '{"a": 1, "a": 2}']
-    invalid = [None, "", "[1,]", "[NaN]", "{'a': 1}", "[1] x", "[1]]", "[1], [2]", '{"a": "\\q"}', '["cut']
+    invalid = [
+        None,
+        "",
+        "[1,]",
+        "[NaN]",
+        "{'a': 1}",
+        "[1] x",
+        "[1]]",
+        "[1], [2]",
+        '{"a": "\\q"}',
+        '["cut',
+    ]
     check(json_bodies.is_json, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 
@@ -82,8 +107,16 @@ def test_records_keep_positions_and_give_other_values_as_json_text(check):
 
 def test_numbers_print_like_python_formats(check):
     values = [0.0, -0.0001, 0.125, 2.675, -1234567.891, 1e15, 0.99995]
-    check(lambda value: text.fixed_point(value, 2), {value: f"{value:.2f}" for value in values}, "double")
-    check(lambda value: text.percentage(value, signed=True), {value: f"{value:+.2%}" for value in values}, "double")
+    check(
+        lambda value: text.fixed_point(value, 2),
+        {value: f"{value:.2f}" for value in values},
+        "double",
+    )
+    check(
+        lambda value: text.percentage(value, signed=True),
+        {value: f"{value:+.2%}" for value in values},
+        "double",
+    )
     check(text.percentage, {None: None}, "double")
 
 
@@ -92,12 +125,21 @@ def test_snippets_count_code_points(check):
 
 
 def test_indenting_knows_every_kind_of_line_break(check):
-    samples = ["a", "\n", "a\n\n", "a\r\n", "a\r\nb\rc\n\rd", "a\x0bb\x0cc\x1cd\x1ee\x1ff\x85g h "]
-    check(lambda value: text.indent(value, "> "), {s: "\n".join(f"> {line}" for line in s.splitlines()) for s in samples})
+    samples = [
+        "a", "\n", "a\n\n", "a\r\n", "a\r\nb\rc\n\rd",
+        "a\x0bb\x0cc\x1cd\x1ee\x1ff\x85g\u2028h\u2029",
+    ]
+    check(
+        lambda value: text.indent(value, "> "),
+        {s: "\n".join(f"> {line}" for line in s.splitlines()) for s in samples},
+    )
 
 
 def test_headlines_lose_only_their_loose_ending(check):
-    check(text.clean_headline, {"A - b. – —\n": "A - b", "...": "", "Up 5%!": "Up 5%!", "Wait…": "Wait…"})
+    check(
+        text.clean_headline,
+        {"A - b. –\u00a0—\n": "A - b", "...": "", "Up 5%!": "Up 5%!", "Wait…": "Wait…"},
+    )
 
 
 def test_sentiment_counts_each_phrase_once_as_a_substring(check):
@@ -106,19 +148,32 @@ def test_sentiment_counts_each_phrase_once_as_a_substring(check):
         return sentiment.sentiment_score(sentiment.article_content(title, body))
 
     at_the_very_end = "|" + "filler " * 5000 + "lawsuit"
-    cases = {"Upgraded": 2, "strong strong": 1, "not strong": 1, "weak rally": 0, "SURGERY": 1, None: 0}
+    cases = {
+        "Upgraded": 2,
+        "strong strong": 1,
+        "not strong": 1,
+        "weak rally": 0,
+        "SURGERY": 1,
+        None: 0,
+    }
     check(score, cases | {"beats|estimates": 1, "beats |estimates": 0, at_the_very_end: -1})
 
 
 def test_the_lexicon_can_be_replaced(check):
     lexicon = sentiment.Lexicon(positive=("hausse",), negative=("baisse", "perte"))
-    check(lambda value: sentiment.sentiment_score(value, lexicon), {"strong": 0, "baisse et perte": -2})
+    check(
+        lambda value: sentiment.sentiment_score(value, lexicon),
+        {"strong": 0, "baisse et perte": -2},
+    )
 
 
 def test_ridge_solution_matches_numpy(spark):
     data = np.random.default_rng(0).normal(size=(30, 3)) * [1, 100, 0]
     moments = frame(spark, "a double, b double, c double", data.tolist()).agg(
-        *linear.covariances("abc"), *(F.lit(value).alias(name) for name, value in zip("pqr", [1.0, -2.0, 3.0], strict=True))
+        *linear.covariances("abc"),
+        *(F.lit(value).alias(name) for name, value in zip("pqr", [1.0, -2.0, 3.0], strict=True)),
     )
     solved = linear.solve_ridge(moments, "abc", F.lit(0.5), "pqr", "xyz").select(*"xyz").first()
-    assert list(solved) == pytest.approx(np.linalg.solve(np.cov(data.T, bias=True) + 0.5 * np.eye(3), [1, -2, 3]))
+    assert list(solved) == pytest.approx(
+        np.linalg.solve(np.cov(data.T, bias=True) + 0.5 * np.eye(3), [1, -2, 3])
+    )

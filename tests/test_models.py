@@ -32,8 +32,17 @@ def unit_rows(vectors: pd.DataFrame) -> pd.DataFrame:
 
 
 def exact_profiles(folder: str) -> pd.DataFrame:
-    returns = stated("signal_backfill", folder).to_pandas().pivot(index="symbol", columns="run_date", values="ret_1d")
-    vectors = returns.reindex(columns=newest_days(folder, 60)).dropna(thresh=30).clip(-0.2, 0.2).fillna(0)
+    returns = (
+        stated("signal_backfill", folder)
+        .to_pandas()
+        .pivot(index="symbol", columns="run_date", values="ret_1d")
+    )
+    vectors = (
+        returns.reindex(columns=newest_days(folder, 60))
+        .dropna(thresh=30)
+        .clip(-0.2, 0.2)
+        .fillna(0)
+    )
     return unit_rows(vectors[vectors.nunique(axis=1) > 1])
 
 
@@ -44,7 +53,9 @@ def random_profiles(n_symbols: int) -> pd.DataFrame:
 
 def as_frame(spark, profiles: pd.DataFrame):
     schema = pa.schema({"symbol": pa.string(), "profile": pa.list_(pa.float64())})
-    return spark.createDataFrame(pa.table([list(profiles.index), profiles.to_numpy().tolist()], schema=schema))
+    return spark.createDataFrame(
+        pa.table([list(profiles.index), profiles.to_numpy().tolist()], schema=schema)
+    )
 
 
 def recall_of(peers: pd.DataFrame, profiles: pd.DataFrame) -> float:
@@ -91,7 +102,12 @@ def test_with_few_symbols_all_others_are_peers(spark):
 
 def test_clusters_are_settled_and_no_looser_than_sectors(spark, folder):
     profiles = exact_profiles(folder)
-    result = models.learned_symbol_clusters(spark, folder).toPandas().set_index("symbol").sort_index()
+    result = (
+        models.learned_symbol_clusters(spark, folder)
+        .toPandas()
+        .set_index("symbol")
+        .sort_index()
+    )
     assert result.index.equals(profiles.index)
 
     def sq_distances(groups: pd.Series) -> pd.Series:
@@ -101,7 +117,9 @@ def test_clusters_are_settled_and_no_looser_than_sectors(spark, folder):
     assert (result.cluster_symbol == members.transform("min")).all()
     assert (result.cluster_size == members.transform("size")).all()
     assert result.cluster_symbol.nunique() <= result.sector.nunique()
-    assert result.sq_distance.tolist() == pytest.approx(sq_distances(result.cluster_symbol).tolist(), abs=1e-9)
+    assert result.sq_distance.tolist() == pytest.approx(
+        sq_distances(result.cluster_symbol).tolist(), abs=1e-9
+    )
     assert result.sq_distance.sum() <= 1.1 * sq_distances(result.sector).sum()
     means = profiles.groupby(result.cluster_symbol).mean().to_numpy()
     to_nearest = ((profiles.to_numpy()[:, None] - means) ** 2).sum(axis=2).min(axis=1)
@@ -113,14 +131,22 @@ def test_clusters_do_not_depend_on_row_order_or_partitions(spark):
     sectors = [listing(symbol, sector=symbol[-1]) for symbol in profiles.index]
     universe = conform_universe(frame(spark, "bronze_universe", sectors))
     shuffled = as_frame(spark, profiles[::-1]).repartition(5)
-    assert_same_rows(symbol_clusters(shuffled, universe), symbol_clusters(as_frame(spark, profiles), universe))
+    assert_same_rows(
+        symbol_clusters(shuffled, universe), symbol_clusters(as_frame(spark, profiles), universe)
+    )
 
 
 def test_factor_shares_match_a_singular_value_decomposition(spark, folder):
     profiles = exact_profiles(folder)
     shares = (profiles.to_numpy() @ np.linalg.svd(profiles, full_matrices=False).Vh[:3].T) ** 2
-    expected = {"symbol": list(profiles.index), **{f"share_{n + 1}": shares[:, n] for n in range(3)}}
-    assert_same_rows(models.learned_return_factors(spark, folder), pa.table(expected | {"own_share": 1 - shares.sum(axis=1)}))
+    expected = {
+        "symbol": list(profiles.index),
+        **{f"share_{n + 1}": shares[:, n] for n in range(3)},
+    }
+    assert_same_rows(
+        models.learned_return_factors(spark, folder),
+        pa.table(expected | {"own_share": 1 - shares.sum(axis=1)}),
+    )
 
 
 def test_a_single_profile_is_its_own_first_factor(spark):
@@ -140,16 +166,21 @@ def test_score_weights_match_a_least_squares_solution(spark, folder):
     actual, expected = models.learned_score_weights(spark, folder).toArrow(), []
     for sector, group in rows.groupby("sector"):
         inputs, target = group[["one", "z", "rvol", "flags"]].to_numpy(), group.move.clip(upper=20)
-        weights = np.linalg.lstsq(np.vstack([inputs, np.eye(4)[1:]]), np.append(target, np.zeros(3)))[0]
+        weights = np.linalg.lstsq(
+            np.vstack([inputs, np.eye(4)[1:]]), np.append(target, np.zeros(3))
+        )[0]
         rmse = np.sqrt(np.mean((inputs @ weights - target) ** 2))
-        expected.append(dict(zip(actual.column_names, [sector, len(group), *weights, rmse], strict=True)))
+        expected.append(
+            dict(zip(actual.column_names, [sector, len(group), *weights, rmse], strict=True))
+        )
     assert_same_rows(actual, pa.Table.from_pylist(expected), tolerance=1e-7)
 
 
 def test_joint_outliers_match_a_fit_per_symbol(spark, folder):
     rows = run_sql(
         f"""SELECT s.symbol, run_date, run_date >= '{newest_days(folder, 20)[0]}' AS is_recent,
-                   CASE WHEN ret_1d IS NOT NULL AND rvol_60 >= 0 AND high > 0 AND low > 0 AND close > 0
+                   CASE WHEN ret_1d IS NOT NULL AND rvol_60 >= 0
+                             AND high > 0 AND low > 0 AND close > 0
                         THEN [ret_1d, ln(1 + rvol_60), (high - low) / close] END AS vector
             FROM s JOIN p ON p.symbol = s.symbol AND date = run_date""",
         s=stated("signal_backfill", folder),
@@ -162,10 +193,19 @@ def test_joint_outliers_match_a_fit_per_symbol(spark, folder):
             distance = None
             if len(earlier) >= 30 and row.vector is not None:
                 offset = row.vector - earlier.mean(axis=0)
-                distance = float(np.sqrt(offset @ np.linalg.solve(np.cov(earlier.T, bias=True) + 1e-6 * np.eye(3), offset)))
+                distance = float(
+                    np.sqrt(
+                        offset
+                        @ np.linalg.solve(np.cov(earlier.T, bias=True) + 1e-6 * np.eye(3), offset)
+                    )
+                )
             scored = {"distance": distance, "is_outlier": round(distance or 0, 6) >= 4}
-            expected.append({"symbol": symbol, "run_date": row.run_date, "n_train": len(earlier)} | scored)
-    assert_same_rows(models.learned_joint_outliers(spark, folder), pa.Table.from_pylist(expected), tolerance=1e-7)
+            expected.append(
+                {"symbol": symbol, "run_date": row.run_date, "n_train": len(earlier)} | scored
+            )
+    assert_same_rows(
+        models.learned_joint_outliers(spark, folder), pa.Table.from_pylist(expected), tolerance=1e-7
+    )
 
 
 def test_tone_model_beats_both_baselines_and_survives_reloading(spark, sample_folder, tmp_path):
@@ -179,7 +219,8 @@ def test_tone_model_beats_both_baselines_and_survives_reloading(spark, sample_fo
                        ELSE 'train' END AS data_split,
                   tone, sentiment_label AS keyword_tone
            FROM news_articles JOIN s USING (article_id)
-           LEFT JOIN (FROM article_labels WHERE tone IN ('positive', 'negative', 'neutral')) USING (article_id)""",
+           LEFT JOIN (FROM article_labels WHERE tone IN ('positive', 'negative', 'neutral'))
+               USING (article_id)""",
         sample_folder,
         s=stated("article_sentiment", sample_folder),
     )
@@ -189,18 +230,35 @@ def test_tone_model_beats_both_baselines_and_survives_reloading(spark, sample_fo
     (report,) = read_report(tmp_path)
     assert report["model_accuracy"] == pytest.approx((test.predicted_tone == test.tone).mean())
     assert report["keyword_accuracy"] == pytest.approx((test.keyword_tone == test.tone).mean())
-    assert report["model_accuracy"] > max(report["keyword_accuracy"], report["majority_accuracy"]) + 0.05
+    assert (
+        report["model_accuracy"]
+        > max(report["keyword_accuracy"], report["majority_accuracy"]) + 0.05
+    )
 
     shouted = archive.withColumns({"title": F.upper("title"), "text": F.upper("text")})
     reloaded = tone.predict_tone(shouted, training.load_model(str(tmp_path)))
-    assert fetch(reloaded, "article_id", "predicted_tone") == fetch(predictions, "article_id", "predicted_tone")
+    assert fetch(reloaded, "article_id", "predicted_tone") == fetch(
+        predictions, "article_id", "predicted_tone"
+    )
 
 
-@pytest.mark.parametrize(("labelled_ids", "expected"), [([2], ["positive", "negative"]), ([1, 2], ["neutral", "neutral"])])
+@pytest.mark.parametrize(
+    ("labelled_ids", "expected"),
+    [([2], ["positive", "negative"]), ([1, 2], ["neutral", "neutral"])],
+)
 def test_tone_is_learned_from_train_labels_only(spark, tmp_path, labelled_ids, expected):
-    articles = [article(1, "A", "Strong quarter", fetched_at=instant(0)), article(2, "A", None, text="weak")]
-    labels = frame(spark, "article_labels", [(number, ["neutral", "positive"][number - 1]) for number in labelled_ids])
-    predictions = training.train_tone_model(frame(spark, "news_articles", articles), labels, str(tmp_path))
+    articles = [
+        article(1, "A", "Strong quarter", fetched_at=instant(0)),
+        article(2, "A", None, text="weak"),
+    ]
+    labels = frame(
+        spark,
+        "article_labels",
+        [(number, ["neutral", "positive"][number - 1]) for number in labelled_ids],
+    )
+    predictions = training.train_tone_model(
+        frame(spark, "news_articles", articles), labels, str(tmp_path)
+    )
     assert fetch(predictions, "article_id", "predicted_tone") == list(enumerate(expected, start=1))
 
 
@@ -210,7 +268,8 @@ def test_next_bar_model_beats_its_baselines_and_survives_reloading(spark, sample
     splits = run_sql(
         f"""SELECT symbol, run_date,
                    CASE WHEN lead(run_date) OVER w IS NULL THEN 'forecast'
-                        WHEN lead(run_date) OVER w >= '{newest_days(sample_folder, 60)[0]}' THEN 'test'
+                        WHEN lead(run_date) OVER w >= '{newest_days(sample_folder, 60)[0]}'
+                        THEN 'test'
                         ELSE 'train' END AS data_split,
                    lead(passed) OVER w AS next_passed, interestingness_score
             FROM s WINDOW w AS (PARTITION BY symbol ORDER BY run_date)""",
@@ -222,14 +281,23 @@ def test_next_bar_model_beats_its_baselines_and_survives_reloading(spark, sample
     assert rows.probability.between(0, 1).all()
     test = rows.query("data_split == 'test'").astype({"next_passed": bool})
     report = {row["predictor"]: row for row in read_report(tmp_path)}
-    assert report["model"]["mean_squared_error"] == pytest.approx(((test.probability - test.next_passed) ** 2).mean())
-    assert report["model"]["roc_area"] == pytest.approx(roc_area(test.next_passed, test.probability), abs=1e-3)
-    assert report["score"]["roc_area"] == pytest.approx(roc_area(test.next_passed, test.interestingness_score), abs=1e-3)
+    assert report["model"]["mean_squared_error"] == pytest.approx(
+        ((test.probability - test.next_passed) ** 2).mean()
+    )
+    assert report["model"]["roc_area"] == pytest.approx(
+        roc_area(test.next_passed, test.probability), abs=1e-3
+    )
+    assert report["score"]["roc_area"] == pytest.approx(
+        roc_area(test.next_passed, test.interestingness_score), abs=1e-3
+    )
     assert report["model"]["mean_squared_error"] < report["base_rate"]["mean_squared_error"]
     assert report["model"]["roc_area"] >= report["score"]["roc_area"] - 0.02
 
     examples = next_bar.next_bar_examples(market.signals(), market.trading_days())
-    assert_same_rows(next_bar.predict_next_bar(examples, training.load_model(str(tmp_path))).drop("inputs"), predictions)
+    assert_same_rows(
+        next_bar.predict_next_bar(examples, training.load_model(str(tmp_path))).drop("inputs"),
+        predictions,
+    )
 
 
 def test_history_without_a_pass_predicts_none(spark, tmp_path):
@@ -238,9 +306,17 @@ def test_history_without_a_pass_predicts_none(spark, tmp_path):
 
 
 def test_themes_recover_planted_topics_and_leave_out_names(spark):
-    topics = ["{name} raises yearly guidance", "Lawsuit filed against {name}", "Quarterly earnings grow at {name}"]
+    topics = [
+        "{name} raises yearly guidance",
+        "Lawsuit filed against {name}",
+        "Quarterly earnings grow at {name}",
+    ]
     names = ["Aldor", "Brixo", "Cavel", "Dunmo", "Elvar", "Fenwy"]
-    rows = [article(10 * n + t, name, topic.format(name=name)) for n, name in enumerate(names) for t, topic in enumerate(topics)]
+    rows = [
+        article(10 * n + t, name, topic.format(name=name))
+        for n, name in enumerate(names)
+        for t, topic in enumerate(topics)
+    ]
     rows += [
         article(100, "Aldor", "Second lawsuit filed against Aldor"),
         article(101, "Aldor", None),
@@ -263,7 +339,11 @@ def test_themes_recover_planted_topics_and_leave_out_names(spark):
 
 def test_themes_of_the_sample_archive_gather_their_variants(spark, sample_folder):
     stories = conform_stories(Inputs(spark, sample_folder).read("news_articles"))
-    themed = themes.with_theme(stories, themes.discover_themes(stories)).select("title", "theme").toPandas()
+    themed = (
+        themes.with_theme(stories, themes.discover_themes(stories))
+        .select("title", "theme")
+        .toPandas()
+    )
     assert themed.theme.notna().mean() > 0.9
     for word in ("guidance", "lawsuit", "earnings"):
         is_about_word = themed.title.str.contains(word, case=False)
@@ -274,8 +354,13 @@ def test_themes_of_the_sample_archive_gather_their_variants(spark, sample_folder
 
 def test_every_screened_symbol_gets_its_recent_themes(spark, folder):
     result = models.learned_news_themes(spark, folder).collect()
-    assert {row.symbol for row in result} == set(stated("anomaly_screen", folder)["symbol"].to_pylist())
-    stories = {(row["symbol"], row["news_date"], row["title"]) for row in stated("silver_news", folder).to_pylist()}
+    assert {row.symbol for row in result} == set(
+        stated("anomaly_screen", folder)["symbol"].to_pylist()
+    )
+    stories = {
+        (row["symbol"], row["news_date"], row["title"])
+        for row in stated("silver_news", folder).to_pylist()
+    }
     themed = [row for row in result if row.theme]
     assert themed
     for row in themed:

@@ -15,9 +15,16 @@ JUMP = [vendor_bar(0, 10), vendor_bar(1, 11), vendor_bar(2, 30)]
 
 
 def test_universe_ingest_keeps_every_field_and_reports_lost_pages(landing, lake):
-    pages = [response(1, 1, MEMBERS), response(2, 1, "[", minute=1), response(3, 2, MEMBERS, error="timeout")]
+    pages = [
+        response(1, 1, MEMBERS),
+        response(2, 1, "[", minute=1),
+        response(3, 2, MEMBERS, error="timeout"),
+    ]
     stored = ingest.ingest_universe(landing.deliver(member_payloads=pages), lake)
-    assert {row.symbol: row.extra_fields for row in stored.collect()} == {"A": {"founded": "1999", "tags": '["x"]'}, "B": {}}
+    assert {row.symbol: row.extra_fields for row in stored.collect()} == {
+        "A": {"founded": "1999", "tags": '["x"]'},
+        "B": {},
+    }
     assert fetch(lake.rejected_pages.read(), "page_no", "error") == [(2, "timeout")]
 
 
@@ -27,7 +34,12 @@ def test_ingest_without_usable_responses_leaves_the_snapshots(spark, landing, la
     )
     with pytest.raises(NoDataError, match="no snapshot"):
         ingest.ingest_prices(broken, lake)
-    refresh.refresh_lake(landing.deliver(member_payloads=[response(1, 1, MEMBERS)], price_payloads=[response(1, "A", JUMP)]), lake)
+    refresh.refresh_lake(
+        landing.deliver(
+            member_payloads=[response(1, 1, MEMBERS)], price_payloads=[response(1, "A", JUMP)]
+        ),
+        lake,
+    )
     for job in (ingest.ingest_universe, ingest.ingest_prices):
         with pytest.raises(NoDataError, match="usable"):
             job(broken, lake)
@@ -38,13 +50,19 @@ def test_ingest_without_usable_responses_leaves_the_snapshots(spark, landing, la
 
 
 def test_a_rerun_replaces_its_own_day_and_clears_mended_rejects(spark, landing, lake):
-    lake.bronze_prices.write(frame(spark, "bronze_prices", [bar("KEPT", 0, 1.0, 99), bar("REPLACED", 0, 1.0, 100)]))
-    inputs = landing.deliver(member_payloads=[response(1, 1, MEMBERS)], price_payloads=[response(1, "A", JUMP[:1])])
+    lake.bronze_prices.write(
+        frame(spark, "bronze_prices", [bar("KEPT", 0, 1.0, 99), bar("REPLACED", 0, 1.0, 100)])
+    )
+    inputs = landing.deliver(
+        member_payloads=[response(1, 1, MEMBERS)], price_payloads=[response(1, "A", JUMP[:1])]
+    )
     ingest.ingest_universe(inputs, lake)
     assert fetch(ingest.ingest_prices(inputs, lake), "symbol") == ["A"]
     assert fetch(lake.rejected_prices.read(), "symbol") == ["B"]
 
-    ingest.ingest_prices(landing.deliver(price_payloads=[response(2, "B", {"historical": JUMP[:1]})]), lake)
+    ingest.ingest_prices(
+        landing.deliver(price_payloads=[response(2, "B", {"historical": JUMP[:1]})]), lake
+    )
     assert fetch(lake.bronze_prices.read(), "symbol") == ["A", "B", "KEPT"]
     assert lake.rejected_prices.read().isEmpty()
 
@@ -61,29 +79,42 @@ def test_a_failed_run_names_its_step_and_a_restart_finishes_it(spark, landing, l
     assert lake.bronze_universe.days() == [day(100)]
     assert lake.silver_universe.read().isEmpty()
 
-    briefs = refresh.refresh_and_report(landing.deliver(price_payloads=[response(2, "A", JUMP, minute=1)]), lake)
+    briefs = refresh.refresh_and_report(
+        landing.deliver(price_payloads=[response(2, "A", JUMP, minute=1)]), lake
+    )
     assert fetch(lake.bronze_universe.read(), "symbol") == ["A", "B"]
     assert fetch(briefs, "symbol", "company_name", "history_bars", "summary") == [
         (
             "A",
             "A Corp",
             3,
-            "On **2025-01-03**, **A** moved **+172.73% (39.00σ)** on **1.0×** its 60-day median volume "
-            "and reached a new 52-week high.\n\n"
-            "News flow over the last few days was **positive** (1 positive, 0 negative, 0 neutral headline). "
+            "On **2025-01-03**, **A** moved **+172.73% (39.00σ)** "
+            "on **1.0×** its 60-day median volume and reached a new 52-week high.\n\n"
+            "News flow over the last few days was **positive** "
+            "(1 positive, 0 negative, 0 neutral headline). "
             "Notable themes include: A Corp raises guidance.\n\n"
             "**Key technical context:**\n- Reached a new 52-week high",
         )
     ]
-    assert fetch(spark.read.parquet(lake.path("reports/overview")), "n_passed", "max_score", "mean_abs_z") == [(1, 2.5, 39)]
-    assert fetch(read_bundles(spark, lake.path("reports/bundles")), "text") == [briefs.first().bundle + "\n"]
+    assert (
+        fetch(
+            spark.read.parquet(lake.path("reports/overview")), "n_passed", "max_score", "mean_abs_z"
+        )
+        == [(1, 2.5, 39)]
+    )
+    assert fetch(
+        read_bundles(spark, lake.path("reports/bundles")), "text"
+    ) == [briefs.first().bundle + "\n"]
 
 
 def test_an_empty_screen_withdraws_that_days_reports(spark, tmp_path):
     bars = [bar("A", number, price) for number, price in enumerate([10.0, 11.0, 30.0])]
     no_news, folder = frame(spark, "news_payloads", []), str(tmp_path)
     assert reports.publish_reports(market_of(spark, bars), no_news, folder).count() == 1
-    assert reports.publish_reports(market_of(spark, bars, Settings(min_score=9)), no_news, folder).isEmpty()
+    assert (
+        reports.publish_reports(market_of(spark, bars, Settings(min_score=9)), no_news, folder)
+        .isEmpty()
+    )
     assert spark.read.parquet(f"{folder}/screen").isEmpty()
     assert not list(Path(folder).rglob("*.txt"))
 
@@ -91,7 +122,9 @@ def test_an_empty_screen_withdraws_that_days_reports(spark, tmp_path):
 def test_bundles_are_found_by_date_and_symbol_and_a_rerun_replaces_one_date(spark, tmp_path):
     symbols = ["007", "A ", "A/B=C%", "a", "😀"]
     market = market_of(spark, [bar(symbol, number, 1.0) for symbol in symbols for number in (0, 1)])
-    news, folder = frame(spark, "news_payloads", [response(1, "a", [{"text": "é\r\n📈"}])]), str(tmp_path)
+    news, folder = frame(
+        spark, "news_payloads", [response(1, "a", [{"text": "é\r\n📈"}])]
+    ), str(tmp_path)
     kept = reports.export_bundles(market, news, folder, day(0), Wording(preamble="Résumé {please}"))
     reports.export_bundles(market, news, folder)
     rerun = reports.export_bundles(market_of(spark, [bar("NEW", 1, 1.0)]), news, folder)
@@ -99,4 +132,6 @@ def test_bundles_are_found_by_date_and_symbol_and_a_rerun_replaces_one_date(spar
     bundles = fetch(kept.union(rerun), "run_date", "symbol", "bundle")
     assert [symbol for _, symbol, _ in bundles] == [*symbols, "NEW"]
     assert bundles[0][2].startswith("Résumé {please}\n\n====")
-    assert fetch(read_bundles(spark, folder)) == [(date, symbol, text + "\n") for date, symbol, text in bundles]
+    assert fetch(read_bundles(spark, folder)) == [
+        (date, symbol, text + "\n") for date, symbol, text in bundles
+    ]

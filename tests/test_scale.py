@@ -2,12 +2,14 @@
 
 import random
 import re
+from dataclasses import replace
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketsift.jobs import silver
 from marketsift.market import Market
 from marketsift.operators.co_mentions import co_mentioned_pairs
 from marketsift.operators.components import connected_groups
@@ -16,6 +18,7 @@ from marketsift.operators.signals import SCORE, signals_on
 from marketsift.operators.skew import with_key_summary
 from marketsift.operators.spillover import spillover
 from marketsift.plans import indicators, news, signals
+from marketsift.sources.inputs import Inputs
 from tests.builders import arrow_table, article, day, fetch, frame
 from tests.comparison import assert_same_rows, stated
 
@@ -38,7 +41,11 @@ def lopsided(spark) -> DataFrame:
     """Rows of which most share one group, and many one value."""
     chance = random.Random(3)
     rows = [
-        (number, chance.choice(["hot"] * 9 + [f"g{number % 30}"]), chance.choice([0.0, 0.0, None, chance.gauss(0, 1)]))
+        (
+            number,
+            chance.choice(["hot"] * 9 + [f"g{number % 30}"]),
+            chance.choice([0.0, 0.0, None, chance.gauss(0, 1)]),
+        )
         for number in range(2000)
     ]
     return frame(spark, "id int, group string, value double", rows)
@@ -48,20 +55,26 @@ def lopsided(spark) -> DataFrame:
 def test_positions_equal_those_of_a_window(lopsided, groups):
     order, group = [F.desc("value"), "id"], Window.partitionBy(*groups)
     expected = lopsided.withColumns(
-        {"position": F.row_number().over(group.orderBy(*order)).cast("bigint"), "group_size": F.count("*").over(group)}
+        {
+            "position": F.row_number().over(group.orderBy(*order)).cast("bigint"),
+            "group_size": F.count("*").over(group),
+        }
     )
     assert_same_rows(with_position(lopsided, groups, order), expected)
 
 
 def test_a_hot_group_is_numbered_in_many_tasks(spark, lopsided):
-    stored_slices = [spark.read.parquet(path) for path in with_position(lopsided, ["group"], ["value", "id"]).inputFiles()]
+    stored_slices = [
+        spark.read.parquet(path)
+        for path in with_position(lopsided, ["group"], ["value", "id"]).inputFiles()
+    ]
     assert max(rows.count() for rows in stored_slices) < 2000 / 4
 
 
 def test_medians_equal_those_of_the_built_in_aggregate(lopsided):
-    values = lopsided.withColumn("value", F.col("value") + F.col("id") % 2)
+    values = lopsided.selectExpr("id AS symbol", "group", "value + id % 2 AS value")
     expected = values.groupBy("group").agg(F.median("value").alias("median")).dropna()
-    assert_same_rows(exact_median(values, ["group"], "value", "id"), expected)
+    assert_same_rows(exact_median(values, ["group"], "value", "median"), expected)
 
 
 def test_a_sharded_key_summary_equals_a_window(lopsided):
@@ -71,21 +84,32 @@ def test_a_sharded_key_summary_equals_a_window(lopsided):
 
 
 def test_ties_that_straddle_slices_share_their_rank(spark, awkward_folder):
-    assert_same_rows(indicators.relative_strength_ranks(spark, awkward_folder), stated("relative_strength_ranks", awkward_folder))
+    assert_same_rows(
+        indicators.relative_strength_ranks(spark, awkward_folder),
+        stated("relative_strength_ranks", awkward_folder),
+    )
 
 
 def test_co_mentions_are_exact_when_urls_are_cut_into_blocks(spark):
     chance = random.Random(4)
     symbols = [f"S{number}" for number in range(40)]
     sizes = [40, 25, 25, 12] + [chance.randint(1, 4) for _ in range(60)]
-    rows = [article(0, symbol, url=f"u{url}") for url, size in enumerate(sizes) for symbol in chance.sample(symbols, size)]
+    rows = [
+        article(0, symbol, url=f"u{url}")
+        for url, size in enumerate(sizes)
+        for symbol in chance.sample(symbols, size)
+    ]
     pairs = co_mentioned_pairs(frame(spark, "news_articles", rows), block_size=3)
-    assert_same_rows(pairs, stated("co_mentioned_symbols", news_articles=arrow_table("news_articles", rows)))
+    assert_same_rows(
+        pairs, stated("co_mentioned_symbols", news_articles=arrow_table("news_articles", rows))
+    )
 
 
 def test_a_story_that_names_everybody_is_counted_without_pairing_everybody(spark):
     """Pairing these symbols would take five billion rows."""
-    wrap = spark.range(100_000).select(F.col("id").cast("string").alias("symbol"), F.lit("wrap").alias("url"))
+    wrap = spark.range(100_000).select(
+        F.col("id").cast("string").alias("symbol"), F.lit("wrap").alias("url")
+    )
     deal = frame(spark, "symbol string, url string", [("1", "deal"), ("2", "deal")])
     assert fetch(co_mentioned_pairs(wrap.union(deal))) == [("1", "2", 2, 2, 2, 1.0)]
 
@@ -94,13 +118,20 @@ def test_a_long_chain_is_one_group(spark):
     chain = random.Random(5).sample([f"C{number:03}" for number in range(100)], 100)
     pairs = frame(spark, PAIRS, [(*sorted(pair), 2) for pair in [*pairwise(chain), ("X", "Y")]])
     symbols = frame(spark, "symbol string", [(symbol,) for symbol in [*chain, "X", "Y", "Z"]])
-    expected = [(symbol, "C000", 100) for symbol in sorted(chain)] + [("X", "X", 2), ("Y", "X", 2), ("Z", "Z", 1)]
+    expected = (
+        [(symbol, "C000", 100) for symbol in sorted(chain)]
+        + [("X", "X", 2), ("Y", "X", 2), ("Z", "Z", 1)]
+    )
     assert fetch(connected_groups(symbols, pairs)) == expected
 
 
 def test_spillover_through_a_sharded_hub_and_a_small_group_has_the_closed_form(spark):
-    pairs = frame(spark, PAIRS, [("HUB", f"LEAF{number}", 2) for number in range(9)] + [("X", "Y", 5)])
-    scores = frame(spark, f"symbol string, {SCORE} double", [("HUB", 3.0), ("X", 3.0), ("ALONE", 1.0)])
+    pairs = frame(
+        spark, PAIRS, [("HUB", f"LEAF{number}", 2) for number in range(9)] + [("X", "Y", 5)]
+    )
+    scores = frame(
+        spark, f"symbol string, {SCORE} double", [("HUB", 3.0), ("X", 3.0), ("ALONE", 1.0)]
+    )
     exposures = spillover(scores, pairs, damping=0.5, rows_per_shard=2)
     source, neighbour = pytest.approx(2, abs=1e-6), pytest.approx(1, abs=1e-6)
     assert fetch(exposures, "symbol", "n_neighbours", "exposure") == [
@@ -115,10 +146,22 @@ def test_spillover_through_a_sharded_hub_and_a_small_group_has_the_closed_form(s
 def test_raw_rows_are_reduced_before_anything_is_shuffled_by_symbol(spark, sample_folder):
     all_signals = Market.from_folder(spark, sample_folder).signals()
     assert shuffle_keys(all_signals) == ["symbol", "symbol", "symbol, date"]
-    assert re.search(r"Exchange hashpartitioning\(symbol#\d+, date.*\n.*partial_max", plan_of(all_signals))
+    assert re.search(
+        r"Exchange hashpartitioning\(symbol#\d+, date.*\n.*partial_max", plan_of(all_signals)
+    )
     assert plan_of(all_signals.where("passed")).count("ArrowEvalPython") == 1
 
 
+def test_signals_of_a_bucketed_lake_need_no_shuffle(spark, lake, awkward_folder):
+    inputs, bucketed = Inputs(spark, awkward_folder), replace(lake, n_buckets=3)
+    silver.build_universe(inputs.read("bronze_universe"), bucketed)
+    silver.build_prices(inputs.read("bronze_prices"), bucketed)
+    market, expected = Market.from_lake(bucketed), stated("signal_backfill", awkward_folder)
+    assert "Exchange" not in plan_of(market.signals())
+    assert "Exchange" not in plan_of(signals_on(market.bars(), day(280)))
+    assert_same_rows(market.signals().select(expected.column_names), expected)
+
+
 def test_one_day_needs_no_python_and_skips_later_bars_in_the_scan(spark, sample_folder):
     plan = plan_of(signals_on(Market.from_folder(spark, sample_folder).bars(), day(30)))
     assert "Python" not in plan
@@ -127,11 +170,15 @@ def test_one_day_needs_no_python_and_skips_later_bars_in_the_scan(spark, sample_
 
 def test_top_lists_are_cut_before_their_shuffle(spark, sample_folder):
     plan = plan_of(signals.screen_backfill(spark, sample_folder))
-    assert re.search(r"Exchange hashpartitioning\(run_date.*\n.*WindowGroupLimit.*50, Partial", plan)
+    assert re.search(
+        r"Exchange hashpartitioning\(run_date.*\n.*WindowGroupLimit.*50, Partial", plan
+    )
 
 
 def test_article_texts_are_never_shuffled(spark, sample_folder):
-    assert shuffle_keys(news.article_sentiment(spark, sample_folder)) == ["article_id, symbol, sentiment, sentiment_label"]
+    assert shuffle_keys(news.article_sentiment(spark, sample_folder)) == [
+        "article_id, symbol, sentiment, sentiment_label"
+    ]
 
 
 def test_news_is_decoded_and_ranked_with_one_shuffle(spark, sample_folder):

@@ -27,33 +27,63 @@ def series(symbol: str, closes: list[float]) -> list[dict]:
 
 def test_a_steady_rise_gives_the_values_worked_out_by_hand(spark):
     listed_twice = frame(spark, "bronze_universe", [listing("UP", 1), listing("UP", 2)])
-    (row,) = Market.from_snapshots(frame(spark, "bronze_prices", RAMP), listed_twice).daily_signals().collect()
+    (row,) = Market.from_snapshots(
+        frame(spark, "bronze_prices", RAMP), listed_twice
+    ).daily_signals().collect()
     z = 30 / math.sqrt(290)
     expected = {
-        "close_d1": 169, "close_d2": 168, "volume_d1": 1400, "volume_d2": 1300, "sma_50": 144.5, "sma_200": 134.5,
-        "close_60d_mean": 139, "close_60d_std": math.sqrt(290), "vol_60d_median": 1200, "high_252d_max": 169,
-        "low_252d_min": 99, "ret_1d": 1 / 168, "z_ret_1d": z, "rvol_60": 7 / 6, "event_flag_count": 0,
+        "close_d1": 169,
+        "close_d2": 168,
+        "volume_d1": 1400,
+        "volume_d2": 1300,
+        "sma_50": 144.5,
+        "sma_200": 134.5,
+        "close_60d_mean": 139,
+        "close_60d_std": math.sqrt(290),
+        "vol_60d_median": 1200,
+        "high_252d_max": 169,
+        "low_252d_min": 99,
+        "ret_1d": 1 / 168,
+        "z_ret_1d": z,
+        "rvol_60": 7 / 6,
+        "event_flag_count": 0,
         SCORE: 0.5 * z + 0.3 * 7 / 6,
     }
     assert {name: row[name] for name in expected} == pytest.approx(expected)
-    assert (row.run_date, row.is_52w_high, row.is_52w_low, row.above_200_prev) == (day(69), True, False, True)
+    assert (
+        row.run_date, row.is_52w_high, row.is_52w_low, row.above_200_prev
+    ) == (day(69), True, False, True)
 
 
 def test_spans_hold_one_bar_less_than_their_lookback(spark):
-    rows = market_of(spark, series("A", [1000] + [10] * 252)).signals().orderBy("run_date").collect()
+    rows = (
+        market_of(spark, series("A", [1000] + [10] * 252))
+        .signals()
+        .orderBy("run_date")
+        .collect()
+    )
     assert rows[59].close_60d_mean > 10
     assert (rows[60].close_60d_mean, rows[60].close_60d_std, rows[60].z_ret_1d) == (10, 0, None)
     assert (rows[251].high_252d_max, rows[251].is_52w_high) == (1001, False)
     assert (rows[252].high_252d_max, rows[252].is_52w_high) == (11, True)
     first = rows[0]
-    assert (first.ret_1d, first.z_ret_1d, first.rvol_60, first.is_52w_high, first[SCORE]) == (None, None, None, None, 0)
+    assert (
+        first.ret_1d,
+        first.z_ret_1d,
+        first.rvol_60,
+        first.is_52w_high,
+        first[SCORE],
+    ) == (None, None, None, None, 0)
     assert [first[flag] for flag in FLAGS] == [False] * 6
 
 
 def test_crosses_fire_unless_switched_off(spark):
     market = market_of(spark, series("A", [10, 9, 12, 5]))
     crosses = ["flag_200d_cross_up", "flag_200d_cross_down"]
-    assert fetch(market.signals(), "run_date", *crosses)[2:] == [(day(2), True, False), (day(3), False, True)]
+    assert fetch(market.signals(), "run_date", *crosses)[2:] == [
+        (day(2), True, False),
+        (day(3), False, True),
+    ]
     assert fetch(market.daily_signals(day(2)), *crosses) == [(True, False)]
     without = replace(market, settings=Settings(detect_crosses=False))
     assert set(fetch(without.signals(), *crosses)) == {(False, False)}
@@ -62,16 +92,26 @@ def test_crosses_fire_unless_switched_off(spark):
 def test_score_caps_its_terms_and_thresholds_are_settings(spark):
     crash = [*series("A", [101, 99]), bar("A", 2, 91.0, volume=8000)]
     outcome = ["z_ret_1d", "rvol_60", "event_flag_count", SCORE]
-    assert fetch(market_of(spark, crash).daily_signals(), *outcome) == [pytest.approx((-9, 8, 3, 4.1))]
+    assert fetch(market_of(spark, crash).daily_signals(), *outcome) == [
+        pytest.approx((-9, 8, 3, 4.1))
+    ]
     strict = Settings(min_abs_ret_z=9, min_rvol=8.5)
-    assert fetch(market_of(spark, crash, strict).daily_signals(), *outcome) == [pytest.approx((-9, 8, 1, 3.7))]
+    assert fetch(market_of(spark, crash, strict).daily_signals(), *outcome) == [
+        pytest.approx((-9, 8, 1, 3.7))
+    ]
 
 
 def test_one_day_equals_that_day_of_the_backfill_under_other_lookbacks(spark, awkward_folder):
-    market = Market.from_folder(spark, awkward_folder, Settings(price_lookback_days=30, ret_lookback_days=5, vol_lookback_days=8))
+    market = Market.from_folder(
+        spark,
+        awkward_folder,
+        Settings(price_lookback_days=30, ret_lookback_days=5, vol_lookback_days=8),
+    )
     one_day, all_days = market.daily_signals(day(272)), market.signals()
     shared = [name for name in one_day.columns if name in all_days.columns]
-    assert_same_rows(one_day.select(shared), all_days.where(F.col("run_date") == day(272)).select(shared))
+    assert_same_rows(
+        one_day.select(shared), all_days.where(F.col("run_date") == day(272)).select(shared)
+    )
 
 
 def test_run_date_comes_from_the_argument_then_the_setting_then_the_data(spark):
@@ -95,44 +135,74 @@ def test_a_run_without_a_usable_date_fails(spark):
 def test_former_members_can_be_retired(spark):
     market = market_of(spark, [bar("STAYS", 0, 1.0), bar("LEFT", 0, 1.0), bar("NEVER", 0, 1.0)])
     snapshots = frame(spark, "bronze_universe", [listing("LEFT", 1), listing("STAYS", 2)])
-    assert fetch(replace(market, universe=conform_universe(snapshots)).bars(), "symbol") == ["LEFT", "STAYS"]
+    assert fetch(
+        replace(market, universe=conform_universe(snapshots)).bars(), "symbol"
+    ) == ["LEFT", "STAYS"]
     retired = conform_universe(snapshots, retire_former_members=True)
     assert fetch(replace(market, universe=retired).bars(), "symbol") == ["STAYS"]
 
 
 def test_overview_counts_all_passing_rows_but_averages_the_listed_ones(spark):
-    rows = [("C", day(0), -4.0, 3.0, True), ("B", day(0), 9.0, 2.5 + 1e-9, True), ("A", day(0), None, 2.5, True)]
+    rows = [
+        ("C", day(0), -4.0, 3.0, True),
+        ("B", day(0), 9.0, 2.5 + 1e-9, True),
+        ("A", day(0), None, 2.5, True),
+    ]
     signals = frame(spark, SCORES, [*rows, ("A", day(1), 1.0, 1.0, False)])
     assert fetch(screen.screen(signals, 2), "signal_rank", "symbol") == [(1, "C"), (2, "A")]
-    assert fetch(screen.overview(signals, 2)) == [(day(0), 3, 3, 2, 3.0, 4.0), (day(1), 1, 0, 0, None, None)]
+    assert fetch(screen.overview(signals, 2)) == [
+        (day(0), 3, 3, 2, 3.0, 4.0),
+        (day(1), 1, 0, 0, None, None),
+    ]
 
 
 def test_price_history_ends_at_the_run_date_unless_asked(spark):
     prices = market_of(spark, [bar("A", number, 1.0) for number in (-366, -365, 0, 1)]).prices
     picks = frame(spark, "symbol string, run_date date", [("A", day(0))])
-    assert fetch(screen.price_history(picks, prices), "bar_no", "date") == [(1, day(-365)), (2, day(0))]
+    assert fetch(screen.price_history(picks, prices), "bar_no", "date") == [
+        (1, day(-365)),
+        (2, day(0)),
+    ]
     assert fetch(screen.price_history(picks, prices, include_later_bars=True), "date")[-1] == day(1)
 
 
 def test_cooldown_reaches_past_every_blocked_symbol_and_counts_quiet_days(spark):
-    rows = [(symbol, day(number), 0.0, 3.0, True) for symbol in "ABCDEFGH" for number in (0, 1, 2, 3, 5)]
-    featured = featured_symbols(frame(spark, SCORES, rows), [day(n) for n in range(6)], per_day=2, cooldown_days=2)
-    assert "".join(row[2] for row in fetch(featured, "run_date", "feature_rank", "symbol")) == "ABCDEFABCD"
+    rows = [
+        (symbol, day(number), 0.0, 3.0, True) for symbol in "ABCDEFGH" for number in (0, 1, 2, 3, 5)
+    ]
+    featured = featured_symbols(
+        frame(spark, SCORES, rows), [day(n) for n in range(6)], per_day=2, cooldown_days=2
+    )
+    assert (
+        "".join(row[2] for row in fetch(featured, "run_date", "feature_rank", "symbol"))
+        == "ABCDEFABCD"
+    )
 
 
 def test_a_backfill_replaces_its_own_dates_only(spark, lake):
-    backfill_signals(market_of(spark, series("A", [1, 2, 4, 8]) + series("GONE", [1, 1])), lake.signals)
-    stored = backfill_signals(market_of(spark, series("A", [1, 3, 9, 27])), lake.signals, day(1), str(day(2)))
+    backfill_signals(
+        market_of(spark, series("A", [1, 2, 4, 8]) + series("GONE", [1, 1])), lake.signals
+    )
+    stored = backfill_signals(
+        market_of(spark, series("A", [1, 3, 9, 27])), lake.signals, day(1), str(day(2))
+    )
     assert fetch(stored, "run_date") == [day(1), day(2)]
     assert fetch(lake.signals.read(), "symbol", "run_date", "ret_1d") == [
-        ("A", day(0), None), ("A", day(1), 2.0), ("A", day(2), 2.0), ("A", day(3), 1.0), ("GONE", day(0), None),
+        ("A", day(0), None),
+        ("A", day(1), 2.0),
+        ("A", day(2), 2.0),
+        ("A", day(3), 1.0),
+        ("GONE", day(0), None),
     ]
     with pytest.raises(InvalidDateError):
         backfill_signals(market_of(spark, RAMP), lake.signals, day(2), day(1))
 
 
 def test_an_update_carries_an_old_correction_forward_and_can_be_repeated(spark, lake):
-    earlier, snapshot = RAMP + series("OTHER", [1, 2, 3]), [bar("UP", 20, 900.0, 101), bar("UP", 70, 170.0, 101)]
+    earlier, snapshot = RAMP + series("OTHER", [1, 2, 3]), [
+        bar("UP", 20, 900.0, 101),
+        bar("UP", 70, 170.0, 101),
+    ]
     backfill_signals(market_of(spark, earlier), lake.signals)
     market, arrived = market_of(spark, earlier + snapshot), frame(spark, "bronze_prices", snapshot)
     changes = fetch(update_signals(market, lake.signals, arrived), "run_date", "change_kind")

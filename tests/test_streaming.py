@@ -13,14 +13,34 @@ from tests.comparison import assert_same_rows, stated
 
 # For each stated result: how its stream starts, how its table is read and which tables stream in.
 STREAMS = {
-    "stream_price_ingest": (prices.start_price_ingest, prices.price_ingest_status, ["price_payloads"]),
+    "stream_price_ingest": (
+        prices.start_price_ingest,
+        prices.price_ingest_status,
+        ["price_payloads"],
+    ),
     "stream_silver_upsert": (prices.start_price_upserts, prices.merged_prices, ["bronze_prices"]),
     "stream_signal_alerts": (prices.start_alerts, prices.alerts, ["bronze_prices"]),
-    "stream_universe_state": (universe.start_universe_state, universe.universe_state, ["bronze_universe"]),
+    "stream_universe_state": (
+        universe.start_universe_state,
+        universe.universe_state,
+        ["bronze_universe"],
+    ),
     "stream_news_skew": (news.start_news_skew, news.news_skew, ["news_payloads"]),
-    "stream_earnings_news": (news.start_earnings_news, news.earnings_news, ["earnings_reports", "news_articles"]),
-    "stream_sentiment_windows": (news_windows.start_sentiment_windows, news_windows.sentiment_windows, ["news_articles"]),
-    "stream_news_bursts": (news_windows.start_news_bursts, news_windows.news_bursts, ["news_articles"]),
+    "stream_earnings_news": (
+        news.start_earnings_news,
+        news.earnings_news,
+        ["earnings_reports", "news_articles"],
+    ),
+    "stream_sentiment_windows": (
+        news_windows.start_sentiment_windows,
+        news_windows.sentiment_windows,
+        ["news_articles"],
+    ),
+    "stream_news_bursts": (
+        news_windows.start_news_bursts,
+        news_windows.news_bursts,
+        ["news_articles"],
+    ),
     "stream_fetch_health": (
         fetch_health.start_fetch_health,
         fetch_health.fetch_health,
@@ -44,7 +64,9 @@ def forget_last_commit(lake_folder: Path) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_overlapping_batches_and_a_replay_give_the_stated_table(feed, landing, awkward_folder, tmp_path, name):
+def test_shuffled_overlapping_batches_and_a_replay_give_the_stated_table(
+    feed, landing, awkward_folder, tmp_path, name
+):
     start, read, streamed = STREAMS[name]
     tables = {table: pq.read_table(f"{awkward_folder}/{table}.parquet") for table in streamed}
     if "bronze_universe" not in tables:
@@ -58,17 +80,22 @@ def test_shuffled_overlapping_batches_and_a_replay_give_the_stated_table(feed, l
     resumed.awaitTermination()
 
     assert [progress.batchId for progress in resumed.recentProgress] == [0, 1]
-    assert_same_rows(read(feed.lake), stated(name, landing.path))
+    delivered = {table: pq.read_table(feed.inputs.path(table)) for table in streamed}
+    assert_same_rows(read(feed.lake), stated(name, awkward_folder, **delivered))
 
 
 def test_a_later_rejected_response_takes_back_the_bars(feed, landing):
-    landing.deliver(bronze_universe=[listing("A")], price_payloads=[response(1, "A", [vendor_bar(0)], minute=1)])
+    landing.deliver(
+        bronze_universe=[listing("A")], price_payloads=[response(1, "A", [vendor_bar(0)], minute=1)]
+    )
     prices.start_price_ingest(feed).awaitTermination()
     assert fetch(feed.lake.bronze_prices.read(), "date") == [day(0)]
 
     landing.deliver(price_payloads=[response(2, "A", "[", minute=2)])
     landing.deliver(price_payloads=[response(3, "A", [vendor_bar(1)], minute=0)])
-    prices.start_price_ingest(replace(feed, inputs=replace(feed.inputs, batch_bytes=1))).awaitTermination()
+    prices.start_price_ingest(
+        replace(feed, inputs=replace(feed.inputs, batch_bytes=1))
+    ).awaitTermination()
     assert fetch(prices.price_ingest_status(feed.lake)) == [("A", day(100), 2, "bad_json", 0, None)]
     assert fetch(feed.lake.rejected_prices.read(), "payload") == ["["]
 
@@ -85,11 +112,17 @@ def test_a_correction_withdraws_its_alert(feed, landing):
 
 def test_a_late_article_merges_two_bursts(feed, landing):
     def published(*hours: float) -> list[dict]:
-        return [article(int(hour * 10), "A", publisheddate=f"{instant(0, hour):%F %T}") for hour in hours]
+        return [
+            article(int(hour * 10), "A", publisheddate=f"{instant(0, hour):%F %T}")
+            for hour in hours
+        ]
 
     landing.deliver(news_articles=published(1, 1.5, 3, 5, 6.5, 8))
     news_windows.start_news_bursts(feed).awaitTermination()
-    assert fetch(news_windows.news_bursts(feed.lake), "burst_start") == [instant(0, 1), instant(0, 5)]
+    assert fetch(news_windows.news_bursts(feed.lake), "burst_start") == [
+        instant(0, 1),
+        instant(0, 5),
+    ]
     landing.deliver(news_articles=published(4))
     news_windows.start_news_bursts(feed).awaitTermination()
     assert fetch(news_windows.news_bursts(feed.lake)) == [("A", instant(0, 1), instant(0, 8), 7, 0)]
@@ -97,12 +130,22 @@ def test_a_late_article_merges_two_bursts(feed, landing):
 
 def test_a_running_feed_never_rewrites_a_story(feed, landing):
     first = article(1, "A", "First wording")
-    landing.deliver(bronze_universe=[listing("A")], news_articles=[first, first, article(2, "UNLISTED")])
+    landing.deliver(
+        bronze_universe=[listing("A")], news_articles=[first, first, article(2, "UNLISTED")]
+    )
     running = news.start_new_stories(replace(feed, every="0 seconds"))
     try:
         running.processAllAvailable()
-        landing.deliver(news_articles=[article(3, "A", "Edited wording", url=first["url"]), article(4, "A", None, url="")])
+        landing.deliver(
+            news_articles=[
+                article(3, "A", "Edited wording", url=first["url"]),
+                article(4, "A", None, url=""),
+            ]
+        )
         running.processAllAvailable()
     finally:
         running.stop()
-    assert fetch(news.new_stories(feed.lake), "story_key", "title") == [("id:4", None), (f"url:{first['url']}", "First wording")]
+    assert fetch(news.new_stories(feed.lake), "story_key", "title") == [
+        ("id:4", None),
+        (f"url:{first['url']}", "First wording"),
+    ]

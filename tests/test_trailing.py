@@ -27,24 +27,41 @@ PLAIN_VERSIONS = {
 HISTORIES = pa.list_(pa.struct({"date": pa.date32(), "x": pa.float64()}))
 
 
-def extend(series: list[list[float | None]], statistic: kernels.Statistic) -> list[list[float | None]]:
+def extend(
+    series: list[list[float | None]], statistic: kernels.Statistic
+) -> list[list[float | None]]:
     """Apply a statistic to some symbols' values, which are handed over newest first."""
-    histories = [[{"date": day(number - 21_000), "x": x} for number, x in enumerate(values)][::-1] for values in series]
-    extended = kernels.extend_histories(pa.array(histories, HISTORIES), "date", {"result": statistic}, {})
+    histories = [
+        [{"date": day(number - 21_000), "x": x} for number, x in enumerate(values)][::-1]
+        for values in series
+    ]
+    extended = kernels.extend_histories(
+        pa.array(histories, HISTORIES), "date", {"result": statistic}, {}
+    )
     return [[row["result"] for row in history] for history in extended.to_pylist()]
 
 
 @pytest.mark.parametrize("statistic", PLAIN_VERSIONS)
 @settings(database=None, deadline=None, derandomize=True, max_examples=60)
 @given(
-    series=st.lists(st.lists(st.none() | st.floats(-1e6, 1e6), min_size=1, max_size=12), min_size=1, max_size=4),
-    span=st.builds(trailing.last, st.integers(1, 5)) | st.builds(trailing.before, st.integers(1, 5)),
+    series=st.lists(
+        st.lists(st.none() | st.floats(-1e6, 1e6), min_size=1, max_size=12), min_size=1, max_size=4
+    ),
+    span=(
+        st.builds(trailing.last, st.integers(1, 5)) | st.builds(trailing.before, st.integers(1, 5))
+    ),
 )
 def test_statistics_see_their_own_span_and_symbol_only(statistic, series, span):
     for values, results in zip(series, extend(series, statistic("x", span)), strict=True):
         for row, result in enumerate(results):
-            known = [x for x in values[max(0, row - span.oldest) : row - span.newest + 1] if x is not None]
-            assert result == (pytest.approx(PLAIN_VERSIONS[statistic](known), abs=1e-8) if known else None)
+            known = [
+                x
+                for x in values[max(0, row - span.oldest) : row - span.newest + 1]
+                if x is not None
+            ]
+            assert result == (
+                pytest.approx(PLAIN_VERSIONS[statistic](known), abs=1e-8) if known else None
+            )
 
 
 def test_an_outlier_leaves_no_trace_once_it_drops_out():
@@ -74,24 +91,52 @@ def test_decayed_mean_remembers_a_very_long_history():
 def test_clipping_goes_on_until_nothing_is_removed():
     nested_outliers = [0.0, 1.0] * 50 + [100.0**power for power in range(1, 41)]
     clipped, single = kernels.clip_outliers(pa.array([nested_outliers, [7.0]])).to_pylist()
-    assert (clipped["n_rounds"], clipped["n_removed"], clipped["clean_mean"], clipped["clean_std"]) == (40, 40, 0.5, 0.5)
-    assert single == {"n_returns": 1, "n_removed": 0, "n_rounds": 0, "clean_mean": 7, "clean_std": 0, "raw_std": 0}
+    assert (
+        (clipped["n_rounds"], clipped["n_removed"], clipped["clean_mean"], clipped["clean_std"])
+        == (40, 40, 0.5, 0.5)
+    )
+    assert single == {
+        "n_returns": 1,
+        "n_removed": 0,
+        "n_rounds": 0,
+        "clean_mean": 7,
+        "clean_std": 0,
+        "raw_std": 0,
+    }
 
 
 def test_both_operators_agree_with_window_frames(spark, set_option):
     set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     rows = [
-        (f"S{length}", day(3 * number), None if number % 7 == 0 else math.sin(number), 2**62 + number)
+        (
+            f"S{length}",
+            day(3 * number),
+            None if number % 7 == 0 else math.sin(number),
+            2**62 + number,
+        )
         for length in (1, 2, 9, 10, 11, 40)
         for number in range(length)
     ]
     bars = frame(spark, "symbol string, date date, x double, carried bigint", rows[::-1])
-    aggregates = dict(zip(PLAIN_VERSIONS, [F.avg, F.stddev_pop, lambda x: F.percentile(x, 0.5), F.max, F.min], strict=True))
+    aggregates = dict(
+        zip(
+            PLAIN_VERSIONS,
+            [F.avg, F.stddev_pop, lambda x: F.percentile(x, 0.5), F.max, F.min],
+            strict=True,
+        )
+    )
     specs = {statistic.__name__: statistic("x", trailing.before(9)) for statistic in aggregates}
     history = Window.partitionBy("symbol").orderBy("date")
     expected = bars.withColumn("last", F.lag("carried").over(history)).withColumns(
-        {statistic.__name__: aggregate("x").over(history.rowsBetween(-9, -1)) for statistic, aggregate in aggregates.items()}
+        {
+            statistic.__name__: aggregate("x").over(history.rowsBetween(-9, -1))
+            for statistic, aggregate in aggregates.items()
+        }
     )
     assert_same_rows(trailing.with_trailing(bars, specs, lagged={"last": "carried"}), expected)
-    last_bars = expected.withColumn("next", F.lead("date").over(history)).where(F.isnull("next")).drop("next")
+    last_bars = (
+        expected.withColumn("next", F.lead("date").over(history))
+        .where(F.isnull("next"))
+        .drop("next")
+    )
     assert_same_rows(trailing.at_last_bar(bars, specs, {"last": "carried"}), last_bars)
