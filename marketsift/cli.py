@@ -14,7 +14,7 @@ from marketsift.errors import MarketSiftError
 from marketsift.jobs import ingest, refresh, reports, signals, silver, training
 from marketsift.market import Market
 from marketsift.operators import calendars, screen
-from marketsift.plans.catalog import QUERIES
+from marketsift.plans.catalog import QUERIES, run_query
 from marketsift.session import get_session
 from marketsift.settings import DEFAULT_WORDING, DEFAULTS, Settings, Wording
 from marketsift.sources.inputs import Inputs
@@ -252,10 +252,10 @@ def _stream(call: Call) -> None:
     STREAMS[call.options.stream](feed).awaitTermination()
 
 
-@_command("query", "query", "--input", "--save-as")
+@_command("query", "query", "--input", "--run-date", "--min-score", "--save-as")
 def _query(call: Call) -> None:
-    """Run a named query on an input folder, with the default settings."""
-    result = QUERIES[call.options.query](call.spark, call.options.input)
+    """Run a named query on an input folder."""
+    result = run_query(call.options.query, call.spark, call.options.input, call.settings)
     if call.options.save_as:
         result.write.parquet(call.options.save_as)
     else:

@@ -36,7 +36,7 @@ def threshold_sweep(signals: DataFrame, screen_size: int) -> DataFrame:
     Each row is counted once, under the highest threshold that it reaches. Only those counts are
     then credited to the lower thresholds.
     """
-    level = F.floor(rounded(rounded(SCORE) * 10)).cast("int")
+    level = F.floor(rounded(rounded(SCORE) * 10)).try_cast("int")
     levels = signals.select("symbol", "run_date", level.alias("level")).where(F.col("level") >= 0)
     tallies = materialize(
         levels.groupingSets([["run_date", "level"], ["symbol"]], "run_date", "level", "symbol").agg(

@@ -10,6 +10,7 @@ from marketsift.functions.dates import parse_date
 from marketsift.functions.json_bodies import holds_nothing, is_json, only_objects, records
 from marketsift.functions.numeric import is_true, parse_double, parse_long
 from marketsift.operators.ranking import latest_per_key
+from marketsift.sources.schemas import PRICE_FIELDS
 
 # Of several responses to one request the latest counts, in this order.
 RESPONSE_ORDER = ("fetched_at", "response_id")
@@ -87,14 +88,13 @@ def expected_price_responses(
     return requests.join(latest, list(PRICE_REQUEST), "left")
 
 
-def _typed_bar(bar: Column) -> Column:
-    adjusted_key = F.get(F.array_intersect(F.lit(_ADJUSTED_CLOSE_KEYS), "keys"), 0)
-    return F.struct(
-        parse_date(bar["date"]).alias("date"),
-        *(parse_double(bar[name]).alias(name) for name in ("open", "high", "low", "close")),
-        parse_double(bar[adjusted_key]).alias("adj_close"),
-        parse_long(bar["volume"]).alias("volume"),
+def _bar_texts(bar: Column) -> Column:
+    """Pick a decoded bar's fields as text, given the ``keys`` that occur in its response."""
+    adjusted_key = F.coalesce(
+        *(F.when(F.array_contains("keys", key), key) for key in _ADJUSTED_CLOSE_KEYS)
     )
+    required = (bar[key].alias(key) for key in _REQUIRED_BAR_KEYS)
+    return F.struct(*required, bar[adjusted_key].alias("adj_close"))
 
 
 def _has_bad_date(bar: Column) -> Column:
@@ -102,7 +102,7 @@ def _has_bad_date(bar: Column) -> Column:
 
 
 def judge_price_responses(responses: DataFrame) -> DataFrame:
-    """Give each response either its typed ``bars`` or a ``reason`` to reject it as a whole.
+    """Give each response either its ``bars``, still as text, or a ``reason`` to reject it.
 
     A key is present if any bar has it, and the source of ``adj_close`` is chosen once per
     response, so adjusted and raw closes never mix. Only rejects keep their raw ``payload``.
@@ -135,14 +135,20 @@ def judge_price_responses(responses: DataFrame) -> DataFrame:
             F.when(F.col("reason") == "missing_columns", F.array_join(missing, ","))
             .alias("missing_keys"),
             F.when(F.isnotnull("reason"), payload).alias("payload"),
-            F.when(F.isnull("reason"), F.transform(raw_bars, _typed_bar)).alias("bars"),
+            F.when(F.isnull("reason"), F.transform(raw_bars, _bar_texts)).alias("bars"),
         )
     )
 
 
 def accepted_bars(judged: DataFrame) -> DataFrame:
-    """Give one snapshot row per accepted bar, under the symbol that was asked for."""
-    return judged.select("symbol", F.inline("bars"), "ingestion_date")
+    """Give one typed snapshot row per accepted bar, under the symbol that was asked for."""
+    return judged.select(*PRICE_REQUEST, F.inline("bars")).select(
+        "symbol",
+        parse_date(F.col("date")).alias("date"),
+        *(parse_double(F.col(name)).alias(name) for name in PRICE_FIELDS),
+        parse_long(F.col("volume")).alias("volume"),
+        "ingestion_date",
+    )
 
 
 def rejected_responses(judged: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsift.plans import indicators, lake, models, news, reports, signals, streams, studies
+from marketsift.settings import Settings
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,3 +16,10 @@ QUERIES: dict[str, Query] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def run_query(name: str, spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    """Run a named query, with the settings if it depends on any."""
+    query = QUERIES[name]
+    options = {"settings": settings} if "settings" in inspect.signature(query).parameters else {}
+    return query(spark, folder, **options)

@@ -5,27 +5,36 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsift.market import Market
 from marketsift.operators import adjustments, cross_section, episodes, indicators, peers
 from marketsift.operators.bars import conform_prices
+from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
 
 
-def return_zscore(spark: SparkSession, folder: str) -> DataFrame:
+def return_zscore(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score each return against earlier returns, and mark where the price-based z disagrees."""
-    return indicators.return_zscores(Market.from_folder(spark, folder).bars())
+    market = Market.from_folder(spark, folder, settings)
+    return indicators.return_zscores(market.bars(), settings)
 
 
-def gap_atr_signals(spark: SparkSession, folder: str) -> DataFrame:
+def gap_atr_signals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the opening gaps that are wide for the symbol's usual daily range."""
-    return indicators.opening_gaps(Market.from_folder(spark, folder).bars())
+    market = Market.from_folder(spark, folder, settings)
+    return indicators.opening_gaps(market.bars(), settings)
 
 
-def volume_spike_zscore(spark: SparkSession, folder: str) -> DataFrame:
+def volume_spike_zscore(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find the days of unusually high volume."""
-    return indicators.volume_spikes(Market.from_folder(spark, folder).bars())
+    market = Market.from_folder(spark, folder, settings)
+    return indicators.volume_spikes(market.bars(), settings)
 
 
-def ewma_volatility_signals(spark: SparkSession, folder: str) -> DataFrame:
+def ewma_volatility_signals(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score each return against a volatility that remembers the symbol's whole history."""
-    return indicators.volatility_shocks(Market.from_folder(spark, folder).returns())
+    market = Market.from_folder(spark, folder, settings)
+    return indicators.volatility_shocks(market.returns(), settings)
 
 
 def clipped_return_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +47,9 @@ def sma_crossovers(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.average_crossovers(Market.from_folder(spark, folder).bars())
 
 
-def anomaly_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_streaks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge consecutive anomalous bars into episodes."""
-    return episodes.anomaly_streaks(Market.from_folder(spark, folder).signals())
+    return episodes.anomaly_streaks(Market.from_folder(spark, folder, settings).signals())
 
 
 def adjustment_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,36 +57,42 @@ def adjustment_events(spark: SparkSession, folder: str) -> DataFrame:
     return adjustments.split_events(conform_prices(Inputs(spark, folder).read("bronze_prices")))
 
 
-def adjusted_signals(spark: SparkSession, folder: str) -> DataFrame:
+def adjusted_signals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the false alarms and misses that come from using raw instead of adjusted prices."""
-    return adjustments.adjustment_errors(Market.from_folder(spark, folder).bars())
+    market = Market.from_folder(spark, folder, settings)
+    return adjustments.adjustment_errors(market.bars(), settings)
 
 
-def relative_strength_ranks(spark: SparkSession, folder: str) -> DataFrame:
+def relative_strength_ranks(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank all symbols of each day by their 60-bar return."""
-    return cross_section.relative_strength(Market.from_folder(spark, folder).bars())
+    market = Market.from_folder(spark, folder, settings)
+    return cross_section.relative_strength(market.bars(), settings)
 
 
-def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+def market_breadth(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Describe how the whole market did on each day."""
-    return cross_section.market_breadth(Market.from_folder(spark, folder).signals())
+    return cross_section.market_breadth(Market.from_folder(spark, folder, settings).signals())
 
 
-def sector_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def sector_rollup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise each day's anomalies by sub-sector, sector and market."""
-    market = Market.from_folder(spark, folder)
+    market = Market.from_folder(spark, folder, settings)
     return cross_section.sector_rollup(market.signals(), market.universe)
 
 
-def sector_relative_moves(spark: SparkSession, folder: str) -> DataFrame:
+def sector_relative_moves(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Separate each symbol's own move from that of its sector."""
-    market = Market.from_folder(spark, folder)
-    return cross_section.sector_relative_moves(market.returns(), market.universe)
+    market = Market.from_folder(spark, folder, settings)
+    return cross_section.sector_relative_moves(market.returns(), market.universe, settings)
 
 
-def screened_peers(spark: SparkSession, folder: str) -> DataFrame:
+def screened_peers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the five symbols that tracked each screened one best, and show if they moved too."""
-    market = Market.from_folder(spark, folder)
-    return peers.screened_peers(
-        market.signals(), market.trading_days(), market.settings.screen_size
-    )
+    market = Market.from_folder(spark, folder, settings)
+    run_date = market.resolve_run_date()
+    days = [day for day in market.trading_days() if day < run_date] + [run_date]
+    return peers.screened_peers(market.signals(), days, settings.screen_size)

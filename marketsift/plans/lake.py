@@ -14,7 +14,8 @@ from marketsift.sources.lake import Lake
 def ingest_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the landed member lists into one universe snapshot per day."""
     snapshots = ingest.ingest_universe(Inputs(spark, folder), Lake.temporary(spark))
-    extra_keys = F.array_join(F.sort_array(F.map_keys("extra_fields")), ",").alias("extra_keys")
+    keys = F.sort_array(F.array_distinct(F.map_keys("extra_fields")))
+    extra_keys = F.array_join(keys, ",").alias("extra_keys")
     return snapshots.select("symbol", "name", "sector", "subsector", extra_keys, "ingestion_date")
 
 

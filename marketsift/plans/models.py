@@ -12,6 +12,7 @@ from marketsift.models.profiles import return_profiles
 from marketsift.models.score_weights import fit_score_weights
 from marketsift.models.similar_movers import similar_movers
 from marketsift.operators.news import conform_stories
+from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.scratch import materialize, scratch_folder
 
@@ -36,23 +37,28 @@ def learned_return_factors(spark: SparkSession, folder: str) -> DataFrame:
     return factor_shares(_profiles(Market.from_folder(spark, folder)))
 
 
-def learned_score_weights(spark: SparkSession, folder: str) -> DataFrame:
+def learned_score_weights(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit per sector the score weights that best predict the size of the next move."""
-    market = Market.from_folder(spark, folder)
-    return fit_score_weights(market.bars(), market.universe)
+    market = Market.from_folder(spark, folder, settings)
+    return fit_score_weights(market.bars(), market.universe, settings)
 
 
-def learned_joint_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def learned_joint_outliers(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score how far each recent bar departs from its symbol's usual return, volume and range."""
-    market = Market.from_folder(spark, folder)
+    market = Market.from_folder(spark, folder, settings)
     return joint_outliers(market.signals(), market.trading_days())
 
 
-def learned_next_bar_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+def learned_next_bar_anomaly(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict the chance that a symbol passes the screen on its next bar."""
-    return training.train_next_bar_model(
-        Market.from_folder(spark, folder), scratch_folder(spark, "next-bar")
-    )
+    market = Market.from_folder(spark, folder, settings)
+    return training.train_next_bar_model(market, scratch_folder(spark, "next-bar"))
 
 
 def learned_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +69,10 @@ def learned_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def learned_news_themes(spark: SparkSession, folder: str) -> DataFrame:
+def learned_news_themes(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Discover the archive's recurring themes and name the main ones behind each screened move."""
     stories = materialize(conform_stories(Inputs(spark, folder).read("news_articles")))
-    listed = Market.from_folder(spark, folder).screen().listed
+    listed = Market.from_folder(spark, folder, settings).screen().listed
     return themes.themes_behind_moves(listed, stories, themes.discover_themes(stories))

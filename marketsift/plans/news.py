@@ -16,7 +16,7 @@ from marketsift.operators import (
     spillover,
 )
 from marketsift.operators.universe import conform_universe
-from marketsift.settings import DEFAULTS
+from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 
@@ -29,22 +29,24 @@ def _stories(spark: SparkSession, folder: str) -> DataFrame:
     return news.conform_stories(_archive(spark, folder))
 
 
-def decode_news(spark: SparkSession, folder: str) -> DataFrame:
+def decode_news(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode each symbol's current news response into its articles."""
-    return payloads.current_articles(
-        Inputs(spark, folder).read("news_payloads"), DEFAULTS.articles_per_symbol
-    )
+    responses = Inputs(spark, folder).read("news_payloads")
+    return payloads.current_articles(responses, settings.articles_per_symbol)
 
 
-def news_skew(spark: SparkSession, folder: str) -> DataFrame:
+def news_skew(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each symbol's current articles by tone and state which way they lean."""
     symbols = Inputs(spark, folder).read("news_payloads").select("symbol").distinct()
-    return news.with_news_digest(symbols, decode_news(spark, folder)).drop("headlines")
+    return news.with_news_digest(symbols, decode_news(spark, folder, settings)).drop("headlines")
 
 
-def notable_headlines(spark: SparkSession, folder: str) -> DataFrame:
+def notable_headlines(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick and clean up to three current headlines per symbol."""
-    notable = news.with_headlines(decode_news(spark, folder)).where(F.isnotnull("headline"))
+    notable = (
+        news.with_headlines(decode_news(spark, folder, settings))
+        .where(F.isnotnull("headline"))
+    )
     return notable.select("symbol", "headline_rank", "pos", "published_ts", "sentiment", "headline")
 
 
@@ -77,16 +79,19 @@ def approx_distinct_stories(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def news_intensity_zscore(spark: SparkSession, folder: str) -> DataFrame:
+def news_intensity_zscore(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Flag the days on which a symbol gets unusually many stories."""
-    return catalysts.news_intensity(_stories(spark, folder))
+    return catalysts.news_intensity(_stories(spark, folder), settings)
 
 
-def signal_news_window(spark: SparkSession, folder: str) -> DataFrame:
+def signal_news_window(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Attach the last few days' news to every past anomaly."""
-    return catalysts.news_behind_anomalies(
-        Market.from_folder(spark, folder).signals(), _stories(spark, folder)
-    )
+    market = Market.from_folder(spark, folder, settings)
+    return catalysts.news_behind_anomalies(market.signals(), _stories(spark, folder))
 
 
 def sentiment_return_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,17 +101,17 @@ def sentiment_return_agreement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def eps_surprises(spark: SparkSession, folder: str) -> DataFrame:
+def eps_surprises(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Judge each earnings report against its estimate and attach the first bar that could react."""
+    market = Market.from_folder(spark, folder, settings)
     reports = Inputs(spark, folder).read("earnings_reports")
-    return catalysts.earnings_surprises(reports, Market.from_folder(spark, folder).signals())
+    return catalysts.earnings_surprises(reports, market.signals(), settings)
 
 
-def weekly_recap(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_recap(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank each week's ten most unusual symbols, with their move and their news."""
-    return episodes.weekly_recap(
-        Market.from_folder(spark, folder).signals(), _stories(spark, folder)
-    )
+    market = Market.from_folder(spark, folder, settings)
+    return episodes.weekly_recap(market.signals(), _stories(spark, folder))
 
 
 def co_mentioned_symbols(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +125,7 @@ def co_mention_groups(spark: SparkSession, folder: str) -> DataFrame:
     return components.connected_groups(symbols, co_mentioned_symbols(spark, folder))
 
 
-def anomaly_spillover(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_spillover(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spread the latest day's scores along shared stories to see who is exposed to them."""
-    return spillover.spillover(
-        Market.from_folder(spark, folder).daily_signals(), co_mentioned_symbols(spark, folder)
-    )
+    market = Market.from_folder(spark, folder, settings)
+    return spillover.spillover(market.daily_signals(), co_mentioned_symbols(spark, folder))

@@ -6,84 +6,88 @@ from marketsift.jobs.signals import backfill_signals, update_signals
 from marketsift.market import Market
 from marketsift.operators import calendars, features, requests, screen, signals
 from marketsift.operators.signals import BRIEF_COLUMNS, SCORE, SIGNAL_KEY
+from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
 
 
-def _before_newest_snapshot(inputs: Inputs) -> Market:
+def _before_newest_snapshot(inputs: Inputs, settings: Settings) -> Market:
     prices = calendars.earlier_snapshots(inputs.read("bronze_prices"))
-    return Market.from_snapshots(prices, inputs.read("bronze_universe"))
+    return Market.from_snapshots(prices, inputs.read("bronze_universe"), settings)
 
 
-def rolling_features(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_features(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every bar its previous bar, moving averages, trailing statistics and extremes."""
     bars = Market.from_folder(spark, folder).bars().drop("open", "adj_close")
-    return features.rolling_features(bars).select(*bars.columns, *features.FEATURE_COLUMNS)
+    rows = features.rolling_features(bars, settings)
+    return rows.select(*bars.columns, *features.FEATURE_COLUMNS)
 
 
-def signal_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def signal_backfill(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the measures, flags and anomaly score of every symbol and date."""
-    return backfill_signals(Market.from_folder(spark, folder), Lake.temporary(spark).signals)
+    market = Market.from_folder(spark, folder, settings)
+    return backfill_signals(market, Lake.temporary(spark).signals)
 
 
-def signal_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def signal_revisions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Update stored signals with the newest snapshot, and list the new and the revised rows."""
     inputs, table = Inputs(spark, folder), Lake.temporary(spark).signals
-    backfill_signals(_before_newest_snapshot(inputs), table)
+    backfill_signals(_before_newest_snapshot(inputs, settings), table)
     snapshot = calendars.newest_snapshot(inputs.read("bronze_prices"))
-    return update_signals(Market.from_folder(spark, folder), table, snapshot)
+    return update_signals(Market.from_folder(spark, folder, settings), table, snapshot)
 
 
-def best_signal_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def best_signal_dedup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the signal runs before and after the newest snapshot, keeping the higher score."""
     kept = ("z_ret_1d", "rvol_60", "event_flag_count", SCORE)
     runs = {
-        "latest": Market.from_folder(spark, folder).signals(),
-        "previous": _before_newest_snapshot(Inputs(spark, folder)).signals(),
+        "latest": Market.from_folder(spark, folder, settings).signals(),
+        "previous": _before_newest_snapshot(Inputs(spark, folder), settings).signals(),
     }
     return signals.best_of_runs(runs).select(*SIGNAL_KEY, "kept_run", "n_runs", *kept)
 
 
-def daily_signals(spark: SparkSession, folder: str) -> DataFrame:
+def daily_signals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute and rank the full signal row of every active symbol on the latest trading day."""
-    return screen.rank_all(Market.from_folder(spark, folder).daily_signals().drop("passed"))
+    return screen.rank_all(
+        Market.from_folder(spark, folder, settings).daily_signals().drop("passed")
+    )
 
 
-def top_signals(spark: SparkSession, folder: str) -> DataFrame:
+def top_signals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the latest trading day's ten best signal rows, whether or not they pass the screen."""
-    return screen.best_signals(Market.from_folder(spark, folder).daily_signals())
+    return screen.best_signals(Market.from_folder(spark, folder, settings).daily_signals())
 
 
-def anomaly_screen(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_screen(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the latest trading day's 50 most unusual symbols that reach the score threshold."""
-    return Market.from_folder(spark, folder).screen().listed
+    return Market.from_folder(spark, folder, settings).screen().listed
 
 
-def price_history(spark: SparkSession, folder: str) -> DataFrame:
+def price_history(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the year of closes and volumes behind every symbol on the screen."""
-    market = Market.from_folder(spark, folder)
+    market = Market.from_folder(spark, folder, settings)
     return screen.price_history(materialize(market.screen().listed), market.prices)
 
 
-def screen_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def screen_backfill(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the screen of every past trading day."""
-    market = Market.from_folder(spark, folder)
-    listed = screen.screen(market.signals(), market.settings.screen_size)
+    market = Market.from_folder(spark, folder, settings)
+    listed = screen.screen(market.signals(), settings.screen_size)
     return listed.select("run_date", "symbol", "signal_rank", *BRIEF_COLUMNS)
 
 
-def screen_overview(spark: SparkSession, folder: str) -> DataFrame:
+def screen_overview(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the headline figures of every trading day's screen."""
-    market = Market.from_folder(spark, folder)
+    market = Market.from_folder(spark, folder, settings)
     scores = materialize(market.signals().select(*SIGNAL_KEY, "z_ret_1d", SCORE, "passed"))
-    return screen.overview(scores, market.settings.screen_size)
+    return screen.overview(scores, settings.screen_size)
 
 
-def request_lookups(spark: SparkSession, folder: str) -> DataFrame:
+def request_lookups(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer the analysts' screen requests, each with its own date, threshold and symbol."""
-    market = Market.from_folder(spark, folder)
+    market = Market.from_folder(spark, folder, settings)
+    asked = Inputs(spark, folder).read("screen_requests")
     latest_date = max(market.trading_days(), default=None)
-    return requests.answer_requests(
-        Inputs(spark, folder).read("screen_requests"), market.signals(), latest_date
-    )
+    return requests.answer_requests(asked, market.signals(), latest_date, settings)

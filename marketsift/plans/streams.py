@@ -5,15 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.streaming import fetch_health, news, news_windows, prices, universe
 from marketsift.streaming.feed import Feed
 
 
-def _catch_up(start: Callable[[Feed], StreamingQuery], spark: SparkSession, folder: str) -> Lake:
+def _catch_up(
+    start: Callable[[Feed], StreamingQuery],
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+) -> Lake:
     lake = Lake.temporary(spark)
-    start(Feed(Inputs(spark, folder), lake)).awaitTermination()
+    start(Feed(Inputs(spark, folder), lake, settings)).awaitTermination()
     return lake
 
 
@@ -27,9 +33,11 @@ def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return prices.merged_prices(_catch_up(prices.start_price_upserts, spark, folder))
 
 
-def stream_signal_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_signal_alerts(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Raise, revise and withdraw anomaly alerts as bars stream in."""
-    return prices.alerts(_catch_up(prices.start_alerts, spark, folder))
+    return prices.alerts(_catch_up(prices.start_alerts, spark, folder, settings))
 
 
 def stream_universe_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +45,9 @@ def stream_universe_state(spark: SparkSession, folder: str) -> DataFrame:
     return universe.universe_state(_catch_up(universe.start_universe_state, spark, folder))
 
 
-def stream_news_skew(spark: SparkSession, folder: str) -> DataFrame:
+def stream_news_skew(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each symbol's news skew and headlines current as responses land."""
-    return news.news_skew(_catch_up(news.start_news_skew, spark, folder))
+    return news.news_skew(_catch_up(news.start_news_skew, spark, folder, settings))
 
 
 def stream_new_stories(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +72,9 @@ def stream_news_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return news_windows.news_bursts(_catch_up(news_windows.start_news_bursts, spark, folder))
 
 
-def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Monitor vendor calls, failures and use of the rate limit minute by minute."""
-    return fetch_health.fetch_health(_catch_up(fetch_health.start_fetch_health, spark, folder))
+    lake = _catch_up(fetch_health.start_fetch_health, spark, folder, settings)
+    return fetch_health.fetch_health(lake)

@@ -4,46 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketsift.market import Market
 from marketsift.operators import calibration, replay
+from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
 
 
-def point_in_time_signals(spark: SparkSession, folder: str) -> DataFrame:
+def point_in_time_signals(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replay the signals as they stood on each snapshot day, beside the scores they ended with."""
     inputs = Inputs(spark, folder)
-    return replay.signals_as_known(inputs.read("bronze_prices"), inputs.read("bronze_universe"))
+    prices, universe = inputs.read("bronze_prices"), inputs.read("bronze_universe")
+    return replay.signals_as_known(prices, universe, settings)
 
 
-def member_only_screen(spark: SparkSession, folder: str) -> DataFrame:
+def member_only_screen(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rebuild each day's screen from only the symbols that were index members then."""
-    market, snapshots = Market.from_folder(spark, folder), Inputs(spark, folder).read(
-        "bronze_universe"
-    )
-    return replay.member_only_screen(market.signals(), snapshots, market.settings.screen_size)
+    market = Market.from_folder(spark, folder, settings)
+    snapshots = Inputs(spark, folder).read("bronze_universe")
+    return replay.member_only_screen(market.signals(), snapshots, settings.screen_size)
 
 
-def alert_cooldown(spark: SparkSession, folder: str) -> DataFrame:
+def alert_cooldown(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feature ten symbols a day, none of them twice within six trading days."""
-    market = Market.from_folder(spark, folder)
+    market = Market.from_folder(spark, folder, settings)
     return replay.featured_symbols(market.signals(), market.trading_days())
 
 
-def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what each possible score threshold would have let through."""
-    market = Market.from_folder(spark, folder)
-    return calibration.threshold_sweep(market.signals(), market.settings.screen_size)
+    market = Market.from_folder(spark, folder, settings)
+    return calibration.threshold_sweep(market.signals(), settings.screen_size)
 
 
-def lookback_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def lookback_sweep(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare lookback settings by their flags and by their agreement with the default."""
-    return calibration.lookback_sweep(Market.from_folder(spark, folder).bars())
+    market = Market.from_folder(spark, folder, settings)
+    return calibration.lookback_sweep(market.bars(), settings)
 
 
-def forward_returns_by_flag(spark: SparkSession, folder: str) -> DataFrame:
+def forward_returns_by_flag(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Study the returns over the 1, 5 and 20 bars after each kind of flag."""
-    return calibration.forward_returns(Market.from_folder(spark, folder).bars())
+    market = Market.from_folder(spark, folder, settings)
+    return calibration.forward_returns(market.bars(), settings)
 
 
-def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_score_quantiles(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate the quantiles of the score and its inputs per sector and month."""
-    market = Market.from_folder(spark, folder)
+    market = Market.from_folder(spark, folder, settings)
     return calibration.score_quantiles(market.signals(), market.universe)

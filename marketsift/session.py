@@ -11,6 +11,8 @@ _OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A daily run generates more classes than the default cache holds, and meets many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,14 +4,14 @@ PRICE_FIELDS = ("open", "high", "low", "close", "adj_close")
 BAR_FIELDS = (*PRICE_FIELDS, "volume")
 
 _BAR_VALUES = "open double, high double, low double, close double, adj_close double, volume bigint"
-BAR = f"date date, {_BAR_VALUES}"
+_BAR = f"date date, {_BAR_VALUES}"
 _MEMBER = "symbol string, name string, sector string, subsector string"
 _CALL = "payload string, error string, fetched_at timestamp, ingestion_date date"
 
-BRONZE_PRICES = f"symbol string, {BAR}, ingestion_date date"
+BRONZE_PRICES = f"symbol string, {_BAR}, ingestion_date date"
 BRONZE_UNIVERSE = f"{_MEMBER}, extra_fields map<string,string>, ingestion_date date"
 
-SILVER_PRICES = f"symbol string, {BAR}"
+SILVER_PRICES = f"symbol string, {_BAR}"
 SILVER_UNIVERSE = (
     "symbol string, company_name string, sector string, sub_sector string, is_active boolean"
 )

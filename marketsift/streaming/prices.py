@@ -19,7 +19,11 @@ from marketsift.sources.scratch import materialize
 from marketsift.sources.upsert_table import UpsertTable
 from marketsift.streaming.feed import Feed
 
-_VERDICTS = f"{schemas.REJECTED_PRICES}, bars array<struct<{schemas.BAR}>>"
+_VERDICTS = f"""
+    {schemas.REJECTED_PRICES},
+    bars array<struct<date string, open string, high string, low string, close string,
+                      volume string, adj_close string>>
+"""
 
 
 def _verdicts(lake: Lake) -> UpsertTable:

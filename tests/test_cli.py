@@ -54,23 +54,12 @@ def test_a_lake_is_filled_refreshed_and_screened(spark, landing, lake, tmp_path,
     assert bundle.read_text(encoding="utf-8").endswith("\n\nThanks.\n")
 
 
-def test_a_named_query_can_be_saved(spark, awkward_folder, tmp_path):
-    assert (
-        main(
-            [
-                "query",
-                "available_dates",
-                "--input",
-                awkward_folder,
-                "--save-as",
-                str(tmp_path / "dates"),
-            ]
-        )
-        == 0
-    )
-    assert spark.read.parquet(str(tmp_path / "dates")).columns == [
-        "date", "n_symbols", "recency_rank"
-    ]
+def test_a_named_query_follows_the_settings_and_can_be_saved(spark, awkward_folder, tmp_path):
+    settings, saved = tmp_path / "settings.toml", str(tmp_path / "gaps")
+    settings.write_text("min_gap_atr = 4.0")
+    query = ["query", "gap_atr_signals", "--input", awkward_folder, "--save-as", saved]
+    assert main(["--settings", str(settings), *query]) == 0
+    assert 4 <= min(map(abs, fetch(spark.read.parquet(saved), "gap_atr"))) < 4.5
 
 
 def test_expected_failures_are_reported_in_one_line(lake, capsys):

@@ -10,6 +10,7 @@ from marketsift.errors import InvalidDateError, NoDataError
 from marketsift.jobs.signals import backfill_signals, update_signals
 from marketsift.market import Market
 from marketsift.operators import screen
+from marketsift.operators.calibration import threshold_sweep
 from marketsift.operators.replay import featured_symbols
 from marketsift.operators.signals import FLAGS, SCORE
 from marketsift.operators.universe import conform_universe
@@ -156,6 +157,14 @@ def test_overview_counts_all_passing_rows_but_averages_the_listed_ones(spark):
     ]
 
 
+def test_threshold_sweep_compares_exact_tenths_and_survives_absurd_scores(spark):
+    scores = {"A": 0.1 + 0.2, "B": 0.2999996, "C": 0.299999, "D": -1e18}
+    signals = frame(spark, SCORES, [(s, day(0), 0.0, score, False) for s, score in scores.items()])
+    sweep = fetch(threshold_sweep(signals, screen_size=2))
+    assert len(sweep) == 101
+    assert sweep[2:5] == [(2, 3, 3, 1, 1, 2), (3, 2, 2, 1, 0, 2), (4, 0, 0, 0, 0, 0)]
+
+
 def test_price_history_ends_at_the_run_date_unless_asked(spark):
     prices = market_of(spark, [bar("A", number, 1.0) for number in (-366, -365, 0, 1)]).prices
     picks = frame(spark, "symbol string, run_date date", [("A", day(0))])
