@@ -117,13 +117,17 @@ def _adopt(call: Call) -> None:
     ingest.adopt_snapshots(call.inputs, call.lake)
 
 
-@_command("import-flat", "--input", "--lake")
-def _import_flat(call: Call) -> None:
+@_command("import-flat-universe", "--input", "--lake")
+def _import_flat_universe(call: Call) -> None:
+    """Copy universe snapshots that are stored as one file per day into the lake."""
+    ingest.import_flat_universe(call.options.input, call.lake)
+
+
+@_command("import-flat-prices", "--input", "--lake")
+def _import_flat_prices(call: Call) -> None:
     """Copy price snapshots that are stored as one file per day into the lake."""
-    _show(
-        ingest.import_flat_snapshots(call.options.input, call.lake)
-        .orderBy(F.desc("ingestion_date"))
-    )
+    profile = ingest.import_flat_prices(call.options.input, call.lake)
+    _show(profile.orderBy(F.desc("ingestion_date")))
 
 
 @_command("ingest-universe", "--input", "--lake")

@@ -23,6 +23,22 @@ def array_sum(values: ColumnOrName, then: Callable[[Column], Column] | None = No
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, then)
 
 
+def centred(vector: ColumnOrName) -> Column:
+    """Subtract an array's mean from its entries."""
+    return array_sum(
+        vector, lambda total: F.transform(vector, lambda x: x - total / F.size(vector))
+    )
+
+
+def unit_length(vector: ColumnOrName) -> Column:
+    """Scale an array to a Euclidean length of 1."""
+
+    def scale(sum_of_squares: Column) -> Column:
+        return F.transform(vector, lambda x: F.try_divide(x, F.sqrt(sum_of_squares)))
+
+    return array_sum(F.transform(vector, lambda x: x * x), scale)
+
+
 def covariance(first: str, second: str) -> str:
     """The name of the column that holds the covariance of two variables."""
     return "cov_" + "_".join(sorted((first, second)))

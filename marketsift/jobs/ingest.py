@@ -11,7 +11,7 @@ from marketsift.operators import payloads
 from marketsift.operators.calendars import list_days
 from marketsift.operators.universe import current_members
 from marketsift.sources.datasets import Snapshots
-from marketsift.sources.flat_snapshots import read_flat_prices
+from marketsift.sources.flat_snapshots import as_bronze_prices, read_flat_snapshots
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
@@ -80,9 +80,14 @@ def adopt_snapshots(inputs: Inputs, lake: Lake) -> None:
     _add_missing_days(inputs.read("bronze_prices"), lake.bronze_prices)
 
 
-def import_flat_snapshots(folder: str, lake: Lake) -> DataFrame:
+def import_flat_universe(folder: str, lake: Lake) -> None:
+    """Copy universe snapshots from the flat layout into the lake, with whatever fields each has."""
+    lake.bronze_universe.write(read_flat_snapshots(lake.spark, folder, payloads.fold_extra_fields))
+
+
+def import_flat_prices(folder: str, lake: Lake) -> DataFrame:
     """Copy price snapshots from the flat layout into the lake, and profile what it then holds."""
-    lake.bronze_prices.write(read_flat_prices(lake.spark, folder))
+    lake.bronze_prices.write(read_flat_snapshots(lake.spark, folder, as_bronze_prices))
     return lake.bronze_prices.read().groupBy("ingestion_date").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("symbol").alias("n_symbols"),

@@ -53,6 +53,14 @@ def best_matches(seekers: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Ta
     return matches.filter(pc.not_equal(matches["symbol"], matches["peer_symbol"]))
 
 
+def search_batches(
+    candidates: Iterable[pa.RecordBatch], seekers: pa.Table, n_peers: int
+) -> Iterator[pa.RecordBatch]:
+    """Match the same few seekers against each batch of candidates."""
+    for batch in candidates:
+        yield from best_matches(seekers, pa.table(batch), n_peers).to_batches()
+
+
 def search_block(block: pa.Table, n_peers: int) -> pa.Table:
     """Match the rows of a block that are marked ``is_seeker`` against the others."""
     seekers, candidates = block.filter(block["is_seeker"]), block.filter(

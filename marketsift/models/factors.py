@@ -1,9 +1,10 @@
 """The common patterns behind recent returns."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketsift.functions import named
 from marketsift.functions.linear import array_sum
 from marketsift.kernels import matrices
 from marketsift.models.profiles import PROFILE_DAYS
@@ -27,17 +28,14 @@ def fit_factors(profiles: DataFrame, n_factors: int) -> np.ndarray:
     return vectors.T[::-1][:n_factors]
 
 
+def _share_of(factor: np.ndarray) -> Column:
+    loading = array_sum(F.zip_with("profile", F.lit(factor), lambda own, common: own * common))
+    return F.least(F.pow(loading, 2), F.lit(1.0))
+
+
 def factor_shares(profiles: DataFrame, n_factors: int = 3) -> DataFrame:
     """Give the share of each symbol's movement that each factor explains, and its ``own_share``."""
-    shares = {
-        f"share_{number}": F.pow(
-            array_sum(F.zip_with("profile", F.lit(factor), lambda a, b: a * b)), 2
-        )
-        for number, factor in enumerate(fit_factors(profiles, n_factors), start=1)
-    }
-    explained = profiles.select(
-        "symbol", *(F.least(share, F.lit(1.0)).alias(name) for name, share in shares.items())
-    )
-    return explained.withColumn(
-        "own_share", F.greatest(1 - array_sum(F.array(*shares)), F.lit(0.0))
-    )
+    factors = enumerate(fit_factors(profiles, n_factors), start=1)
+    shares = {f"share_{number}": _share_of(factor) for number, factor in factors}
+    own_share = F.greatest(1 - array_sum(F.array(*shares)), F.lit(0.0))
+    return profiles.select("symbol", *named(shares)).withColumn("own_share", own_share)

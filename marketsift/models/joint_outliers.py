@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketsift.functions import named
 from marketsift.functions.linear import covariances, dot, solve_ridge
 from marketsift.functions.numeric import reaches
 
@@ -30,9 +31,7 @@ def joint_outliers(signals: DataFrame, trading_days: list[dt.date]) -> DataFrame
     is_usable = (
         F.isnotnull("ret_1d") & (F.col("rvol_60") >= 0) & (high > 0) & (low > 0) & (close > 0)
     )
-    vector = F.when(
-        is_usable, F.struct(*(measure.alias(name) for name, measure in measures.items()))
-    )
+    vector = F.when(is_usable, F.struct(*named(measures)))
     is_recent = F.col("run_date").isin(trading_days[-SCORED_DAYS:])
     bars = signals.select(
         "symbol",

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.functions.linear import array_sum
+from marketsift.functions.linear import centred, unit_length
 from marketsift.operators.calendars import number_days
 from marketsift.sources.scratch import materialize
 
@@ -33,17 +33,9 @@ def return_profiles(returns: DataFrame, trading_days: list[dt.date]) -> DataFram
         F.array_repeat(F.lit(0.0), len(days)),
         lambda zero, day: F.coalesce(F.col("by_day")[day], zero),
     )
-    centred = array_sum(
-        "vector", lambda total: F.transform("vector", lambda move: move - total / len(days))
-    )
-    squares = F.transform("centred", lambda move: move * move)
-    profile = array_sum(
-        squares,
-        lambda total: F.transform("centred", lambda move: F.try_divide(move, F.sqrt(total))),
-    )
     return materialize(
         moves.withColumn("vector", vector)
         .where(F.size(F.array_distinct("vector")) > 1)
-        .withColumn("centred", centred)
-        .select("symbol", profile.alias("profile"))
+        .withColumn("centred", centred("vector"))
+        .select("symbol", unit_length("centred").alias("profile"))
     )

@@ -8,6 +8,7 @@ all of the panel's true peers.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from marketsift.sources.scratch import materialize
 _MAX_CELLS = 4_096
 _TRAINING_ITERATIONS = 6
 
+# Moves the centre of an empty cell so far from all unit vectors that nobody searches it.
+_OUT_OF_REACH = 100.0
+
 
 @dataclass(frozen=True)
 class Search:
@@ -65,13 +69,8 @@ def _cells_to_search(
 ) -> int:
     """Measure how many cells a symbol must search to reach the target recall."""
     panel = profiles.orderBy(F.hash("symbol"), "symbol").limit(search.panel_size).toArrow()
-    n_peers = search.n_peers
-
-    def search_exactly(batches):
-        for batch in batches:
-            yield from matrices.best_matches(panel, pa.table(batch), n_peers).to_batches()
-
-    exact = _best(index.mapInArrow(search_exactly, matrices.MATCH_SCHEMA), n_peers)
+    search_all = partial(matrices.search_batches, seekers=panel, n_peers=search.n_peers)
+    exact = _best(index.mapInArrow(search_all, matrices.MATCH_SCHEMA), search.n_peers)
     peer_cells = index.select(F.col("symbol").alias("peer_symbol"), "cell")
     true_peers = (
         peer_cells.join(F.broadcast(exact), "peer_symbol")
@@ -85,11 +84,19 @@ def _cells_to_search(
     return int(np.quantile(depths, search.target_recall, method="higher"))
 
 
-def _cells_for_full_lists(index: DataFrame, n_cells: int, n_peers: int) -> int:
-    """How many cells are sure to hold a symbol and all its peers, even if they are the smallest."""
-    sizes = index.groupBy("cell").count().toPandas()["count"]
-    smallest_first = np.sort(np.pad(sizes, (n_cells - len(sizes), 0)))
-    return min(n_cells, int(np.searchsorted(smallest_first.cumsum(), n_peers + 1)) + 1)
+def _with_probes(
+    profiles: DataFrame, index: DataFrame, centres: np.ndarray, search: Search
+) -> DataFrame:
+    """List each profile under every ``cell`` that it must search."""
+    sizes = dict(index.groupBy("cell").count().collect())
+    centres = np.array(
+        [centre if cell in sizes else centre + _OUT_OF_REACH for cell, centre in enumerate(centres)]
+    )
+    # Even the smallest cells must hold a symbol and all its peers between them.
+    n_too_few = np.count_nonzero(np.cumsum(sorted(sizes.values())) <= search.n_peers)
+    width = max(_cells_to_search(profiles, index, centres, search), int(n_too_few) + 1)
+    probes = profiles.withColumn("cell", _nearest_cells(centres, min(width, len(sizes))))
+    return materialize(probes).withColumn("cell", F.explode("cell"))
 
 
 def _search_cells(seekers: DataFrame, index: DataFrame, search: Search) -> DataFrame:
@@ -99,10 +106,10 @@ def _search_cells(seekers: DataFrame, index: DataFrame, search: Search) -> DataF
         seekers.withColumn("is_seeker", F.lit(True))
         .unionByName(index.withColumn("is_seeker", F.lit(False)))
     )
+    n_seekers, n_candidates = F.count_if(is_seeker), F.count_if(~is_seeker)
     grid = rows.groupBy("cell").agg(
-        shard_count(F.count_if(is_seeker), search.seekers_per_block).alias("n_seeker_blocks"),
-        shard_count(F.count_if(~is_seeker), search.candidates_per_block)
-        .alias("n_candidate_blocks"),
+        shard_count(n_seekers, search.seekers_per_block).alias("n_seeker_blocks"),
+        shard_count(n_candidates, search.candidates_per_block).alias("n_candidate_blocks"),
     )
 
     def by_role(for_seeker: str, for_candidate: str) -> Column:
@@ -135,10 +142,5 @@ def similar_movers(profiles: DataFrame, search: Search = Search()) -> DataFrame:
     else:
         centres = _fit_centres(candidates, n_candidates)
         index = materialize(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
-        width = max(
-            _cells_to_search(profiles, index, centres, search),
-            _cells_for_full_lists(index, len(centres), search.n_peers),
-        )
-        probes = materialize(profiles.withColumn("cell", _nearest_cells(centres, width)))
-        matches = _search_cells(probes.withColumn("cell", F.explode("cell")), index, search)
+        matches = _search_cells(_with_probes(profiles, index, centres, search), index, search)
     return _best(matches, search.n_peers).select("symbol", "peer_rank", "peer_symbol", "similarity")

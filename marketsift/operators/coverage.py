@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketsift.functions.dates import utc_date
 from marketsift.functions.text import words
-from marketsift.operators.news import score_articles
+from marketsift.operators.news import with_sentiment
 from marketsift.operators.universe import with_sectors
 from marketsift.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def frequent_headline_terms(archive: DataFrame, min_share: float = 0.005) -> Dat
     Tasks count their own words before the shuffle, which then carries about as little as a sketch
     would, so ``estimated_count`` is exact.
     """
-    titles = score_articles(archive).select("article_id", "sentiment_label", "title").distinct()
+    titles = with_sentiment(archive).select("article_id", "sentiment_label", "title").distinct()
     counts = materialize(
         titles.select("sentiment_label", F.explode(words("title", MIN_TERM_LENGTH)).alias("term"))
         .groupBy("sentiment_label", "term")

@@ -62,11 +62,16 @@ def listed_members(pages: DataFrame) -> DataFrame:
 
 
 def fold_extra_fields(snapshots: DataFrame) -> DataFrame:
-    """Move the further vendor columns of flat universe snapshots into ``extra_fields``."""
-    extras = [name for name in snapshots.columns if name not in (*_MEMBER_KEYS, "ingestion_date")]
-    keys = F.lit([_EXTRA_MEMBER_KEYS.get(name, name) for name in extras])
-    values = F.array(*(F.col(name).cast("string") for name in extras))
-    return snapshots.withColumn("extra_fields", F.map_from_arrays(keys, values)).drop(*extras)
+    """Turn universe snapshots with one column per vendor field into those of ``listed_members``."""
+    known = (*_MEMBER_KEYS, "ingestion_date")
+    extras = [name for name in snapshots.columns if name.lower() not in known]
+    keys = literal_array((_EXTRA_MEMBER_KEYS.get(name, name) for name in extras), "string")
+    values = F.array(*(F.col(name).cast("string") for name in extras)).cast("array<string>")
+    return snapshots.select(
+        *(F.col(name).cast("string").alias(name) for name in _MEMBER_KEYS),
+        F.map_from_arrays(keys, values).alias("extra_fields"),
+        F.col("ingestion_date").cast("date"),
+    )
 
 
 def latest_price_responses(responses: DataFrame, members: DataFrame) -> DataFrame:

@@ -125,13 +125,15 @@ def spillover(
     """
     if not 0 <= damping < 1:
         raise ValueError("there is a fixed point only for a damping from 0 to below 1")
-    pairs, scores = materialize(pairs), signals.select("symbol", F.col(SCORE).alias("own_score"))
+    pairs = materialize(pairs)
+    scores = signals.select("symbol", F.col(SCORE).alias("own_score"))
     links = with_group(both_directions(pairs, "symbol_a", "symbol_b", "n_shared"), pairs)
     links = materialize(links.join(scores, "symbol", "left").fillna({"own_score": 0.0}))
-    sized = with_key_summary(
-        links, "group_symbol", F.struct("symbol", "neighbour"), rows_per_shard, size=F.count("*")
+    link = F.struct("symbol", "neighbour")
+    sized = materialize(
+        with_key_summary(links, "group_symbol", link, rows_per_shard, size=F.count("*"))
     )
-    sized, fits_a_task = materialize(sized), F.col("size") <= rows_per_shard
+    fits_a_task = F.col("size") <= rows_per_shard
 
     spread = _spread_within_tasks(sized.where(fits_a_task), damping, tolerance)
     large_groups = sized.where(~fits_a_task)

@@ -140,12 +140,14 @@ def at_last_bar(
     bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]
 ) -> DataFrame:
     """Give the ``with_trailing`` row of each symbol's last bar, and no other."""
-    depth = max(statistic.span.oldest for statistic in statistics.values()) + 1
-    recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
-    recent = bars.withColumn("recency", recency).where(F.col("recency") <= depth)
+    oldest = max(statistic.span.oldest for statistic in statistics.values())
+    # Filtering on the row number itself would make Spark sort before the shuffle too, in vain:
+    # a symbol's bars are scattered there.
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date"))) - 1
+    recent = bars.withColumn("age", age).where(F.col("age") <= oldest)
 
     def within(span: Span, column: str) -> Column:
-        return F.when(F.col("recency").between(span.newest + 1, span.oldest + 1), F.col(column))
+        return F.when(F.col("age").between(span.newest, span.oldest), F.col(column))
 
     columns = {name: F.max(within(last(1), name)) for name in bars.columns if name != "symbol"}
     columns |= {name: F.max(within(before(1), column)) for name, column in lagged.items()}

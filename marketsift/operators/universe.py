@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsift.functions.text import non_empty, or_else
-from marketsift.operators.calendars import newest_snapshot
+from marketsift.operators.calendars import newest_day, newest_snapshot
 from marketsift.operators.ranking import latest_per_key, with_position
 
 UNKNOWN_SECTOR = "Unknown"
@@ -25,7 +25,7 @@ def conform_universe(snapshots: DataFrame, retire_former_members: bool = False)
     newest = latest_per_key(listed, ["symbol"], ["ingestion_date", *ATTRIBUTES])
     is_active = F.lit(True)
     if retire_former_members:
-        is_active = F.col("ingestion_date") == snapshots.agg(F.max("ingestion_date")).scalar()
+        is_active = F.col("ingestion_date") == newest_day(snapshots)
     return newest.select("symbol", *ATTRIBUTES, is_active.alias("is_active"))
 
 

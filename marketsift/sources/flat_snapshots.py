@@ -1,6 +1,7 @@
-"""Price snapshots in the older flat layout: one ``ingestion_date=<day>.parquet`` per day."""
+"""Snapshots in the older flat layout: one ``ingestion_date=<day>.parquet`` per day."""
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,15 @@ def _as_declared(field: StructField) -> Column:
     return (finite(value) if field.dataType == DoubleType() else value).alias(field.name)
 
 
-def read_flat_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all flat snapshots as one table of the declared types, with non-finite values as null.
+def as_bronze_prices(snapshot: DataFrame) -> DataFrame:
+    """Cast a flat price snapshot to the declared types, with non-finite values as null."""
+    return snapshot.select(*map(_as_declared, StructType.fromDDL(BRONZE_PRICES)))
+
+
+def read_flat_snapshots(
+    spark: SparkSession, folder: str, conform: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Read all flat snapshots as one table; ``conform`` gives each the same columns and types.
 
     Their writer inferred types day by day, and one scan cannot read a column that is an integer
     in one file and a double in the next. So there is one scan per set of types that occurs.
@@ -31,9 +39,5 @@ def read_flat_prices(spark: SparkSession, folder: str) -> DataFrame:
         paths_by_schema[spark.read.parquet(path).schema].append(path)
     if not paths_by_schema:
         raise NoDataError(f"nothing in {folder} is named like {NAME_PATTERN}")
-    declared = [_as_declared(field) for field in StructType.fromDDL(BRONZE_PRICES)]
-    scans = (
-        spark.read.schema(schema).parquet(*paths).select(declared)
-        for schema, paths in paths_by_schema.items()
-    )
-    return reduce(DataFrame.unionByName, scans)
+    scans = (spark.read.schema(schema).parquet(*paths) for schema, paths in paths_by_schema.items())
+    return reduce(DataFrame.unionByName, map(conform, scans))
