@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketsift.functions import ColumnOrName, as_column
 
+# What counts as a line break in a text, and the characters that a headline should not end in.
 _LINE_BREAK = r"(?:\r\n|[\n\r\x0B\f\x1C-\x1E\x85\u2028\u2029])"
 _LOOSE_ENDING = r"[\p{IsWhite_Space}.\-–—]"
 

@@ -61,7 +61,10 @@ def update_signals(market: Market, table: UpsertTable, snapshot: DataFrame) -> D
 
 
 def catch_up_signals(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
-    """Update a refreshed lake's signals with every snapshot taken since their newest date."""
+    """Update a refreshed lake's signals with every snapshot taken since their newest date.
+
+    This sees what snapshots hold, not what a rerun took out of one. After such a rerun, backfill.
+    """
     snapshots = lake.bronze_prices.read_since(lake.signals.read().agg(F.max("run_date")).first()[0])
     return update_signals(Market.from_lake(lake, settings), lake.signals, snapshots)
 

@@ -39,17 +39,8 @@ def test_a_lake_is_filled_refreshed_and_screened(spark, landing, lake, tmp_path,
 
     settings = tmp_path / "settings.toml"
     settings.write_text(f"run_date = {day(1)}")
-    run(
-        "--settings",
-        str(settings),
-        "bundles",
-        *source,
-        *target,
-        "--output",
-        str(tmp_path / "out"),
-        "--closing",
-        "Thanks.",
-    )
+    export = ["bundles", *source, *target, "--output", str(tmp_path / "out")]
+    run("--settings", str(settings), *export, "--closing", "Thanks.")
     (bundle,) = tmp_path.glob(f"out/run_date={day(1)}/symbol=A/*.txt")
     assert bundle.read_text(encoding="utf-8").endswith("\n\nThanks.\n")
 
