@@ -11,49 +11,15 @@ _BATCHES_PER_BLOCK = 100
 
 
 def contract_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each block of links by links to the least symbol that is reachable within it."""
+    """Replace each block of links by links to the least node that is reachable within it."""
     for block in batched(batches, _BATCHES_PER_BLOCK):
         links = pa.Table.from_batches(block)
-        symbols = pa.chunked_array(links["symbol"].chunks + links["parent"].chunks).unique().sort()
-        ends = np.array([pc.index_in(column, symbols) for column in links.columns])
-        root = np.arange(len(symbols))
+        nodes = pa.chunked_array(links["node"].chunks + links["parent"].chunks).unique().sort()
+        ends = np.array([pc.index_in(column, nodes) for column in links.columns])
+        root = np.arange(len(nodes))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
-        children = np.flatnonzero(root != np.arange(len(symbols)))
-        yield pa.record_batch(
-            {"symbol": symbols.take(children), "parent": symbols.take(root[children])}
-        )
-
-
-def spread_within_groups(
-    batches: Iterable[pa.RecordBatch], damping: float, tolerance: float
-) -> Iterator[pa.RecordBatch]:
-    """Find the exposures of whole connected groups, each given as the list of its ``links``."""
-    for batch in batches:
-        links = batch["links"].flatten()
-        symbols = links.field("symbol").unique()
-        symbol, neighbour = (
-            pc.index_in(links.field(end), symbols).to_numpy() for end in ("symbol", "neighbour")
-        )
-        weight = links.field("n_shared").to_numpy()
-        share = weight / np.bincount(symbol, weight)[symbol]
-        own_score = np.zeros(len(symbols))
-        own_score[symbol] = links.field("own_score")
-
-        exposure, error_bound = own_score, np.ptp(own_score)
-        while error_bound > tolerance:
-            exposure = (
-                (1 - damping) * own_score
-                + damping * np.bincount(symbol, share * exposure[neighbour])
-            )
-            error_bound *= damping
-        yield pa.record_batch(
-            {
-                "symbol": symbols,
-                "own_score": own_score,
-                "n_neighbours": np.bincount(symbol),
-                "exposure": exposure,
-            }
-        )
+        children = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})

@@ -65,10 +65,3 @@ def co_mentioned_pairs(archive: DataFrame, block_size: int = SYMBOLS_PER_BLOCK)
         .withColumn("jaccard", n_shared / (F.col("n_urls_a") + F.col("n_urls_b") - n_shared))
         .drop(*shared.columns)
     )
-
-
-def both_directions(edges: DataFrame, one_end: str, other_end: str, *carried: str) -> DataFrame:
-    """List each edge under both of its ends, as ``symbol`` and ``neighbour``."""
-    forward = F.struct(F.col(one_end).alias("symbol"), F.col(other_end).alias("neighbour"))
-    backward = F.struct(F.col(other_end).alias("symbol"), F.col(one_end).alias("neighbour"))
-    return edges.select(F.inline(F.array(forward, backward)), *carried)

@@ -1,7 +1,7 @@
-"""Connected groups in the graph of co-mentioned symbols.
+"""Connected groups of a graph, such as that of co-mentioned symbols.
 
 This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). It rewires links from a ``symbol`` to a smaller ``parent`` until each group is a star, in
+(2014). It rewires links from a ``node`` to a smaller ``parent`` until each group is a star, in
 a number of passes that grows with the logarithm of the longest chain. The links are stored after
 each step, so plans stay short and a lost executor costs one step at most.
 """
@@ -10,58 +10,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.kernels.graphs import contract_to_stars
-from marketsift.operators.co_mentions import both_directions
 from marketsift.operators.skew import with_key_summary
 from marketsift.sources.scratch import materialize
 
 
+def both_directions(edges: DataFrame, one_end: str, other_end: str, *carried: str) -> DataFrame:
+    """List each edge under both of its ends, as ``node`` and ``neighbour``."""
+    forward = F.struct(F.col(one_end).alias("node"), F.col(other_end).alias("neighbour"))
+    backward = F.struct(F.col(other_end).alias("node"), F.col(one_end).alias("neighbour"))
+    return edges.select(F.inline(F.array(forward, backward)), *carried)
+
+
 def _contract_within_tasks(links: DataFrame) -> DataFrame:
     """Let each task settle the links that it holds anyway, like a combiner, which saves passes."""
-    return materialize(links.mapInArrow(contract_to_stars, "symbol string, parent string"))
+    return materialize(links.mapInArrow(contract_to_stars, links.schema))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link each symbol's larger neighbours to the least symbol of its neighbourhood."""
-    neighbours = both_directions(links, "symbol", "parent")
+    """Link each node's larger neighbours to the least node of its neighbourhood."""
+    neighbours = both_directions(links, "node", "parent")
     return (
-        with_key_summary(neighbours, "symbol", "neighbour", least=F.min("neighbour"))
-        .where(F.col("neighbour") > F.col("symbol"))
-        .select(F.col("neighbour").alias("symbol"), F.least("symbol", "least").alias("parent"))
+        with_key_summary(neighbours, "node", "neighbour", least=F.min("neighbour"))
+        .where(F.col("neighbour") > F.col("node"))
+        .select(F.col("neighbour").alias("node"), F.least("node", "least").alias("parent"))
         .distinct()
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link each symbol and all its parents to the least of those parents."""
-    relinked = F.when(F.col("parent") == F.col("least"), F.col("symbol")).otherwise(F.col("parent"))
+    """Link each node and all its parents to the least of those parents."""
+    relinked = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return (
-        with_key_summary(links, "symbol", "parent", least=F.min("parent"))
-        .select(relinked.alias("symbol"), F.col("least").alias("parent"))
+        with_key_summary(links, "node", "parent", least=F.min("parent"))
+        .select(relinked.alias("node"), F.col("least").alias("parent"))
         .distinct()
     )
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Tell whether every symbol with a parent has just that one link."""
-    degrees = both_directions(links, "symbol", "parent").groupBy("symbol").agg(
+    """Tell whether every node with a parent has just that one link."""
+    degrees = both_directions(links, "node", "parent").groupBy("node").agg(
         F.count("*").alias("n_links"),
-        F.bool_or(F.col("neighbour") < F.col("symbol")).alias("has_parent"),
+        F.bool_or(F.col("neighbour") < F.col("node")).alias("has_parent"),
     )
     return degrees.where(F.col("has_parent") & (F.col("n_links") > 1)).isEmpty()
 
 
-def with_group(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``group_symbol``: the smallest symbol connected with the row's, which may be its own."""
-    links = _contract_within_tasks(pairs.select("symbol_b", "symbol_a").toDF("symbol", "parent"))
+def least_reachable(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of two-column edges the least node of its group as its ``parent``.
+
+    The least nodes themselves get no row. Nodes may be strings or numbers.
+    """
+    links = _contract_within_tasks(edges.toDF("node", "parent"))
     while not _are_stars(links):
-        links = _contract_within_tasks(_small_star(materialize(_large_star(links))))
-    return (
-        rows.join(links, "symbol", "left")
-        .select(*rows.columns, F.coalesce("parent", "symbol").alias("group_symbol"))
-    )
+        links = _contract_within_tasks(materialize(_small_star(materialize(_large_star(links)))))
+    return links
 
 
 def connected_groups(symbols: DataFrame, pairs: DataFrame) -> DataFrame:
     """Name each symbol's connected group by its smallest symbol, and give the group's size."""
-    members = materialize(with_group(symbols, pairs))
+    parents = least_reachable(pairs.select("symbol_b", "symbol_a")).toDF("symbol", "parent")
+    members = materialize(
+        symbols.join(parents, "symbol", "left")
+        .select("symbol", F.coalesce("parent", "symbol").alias("group_symbol"))
+    )
     return with_key_summary(members, "group_symbol", "symbol", group_size=F.count("*"))

@@ -6,16 +6,14 @@ cases are handled here.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions import ColumnOrName, as_column, named
 from marketsift.kernels.copies import first_per_key
 
 ROWS_PER_SHARD = 250_000
-
-# Bounds the broadcast. Any further key has under 1 in 100,000 of the rows and stays whole.
-_MAX_HOT_KEYS = 100_000
+SALT = "_salt"
 
 
 def shard_count(n_rows: ColumnOrName, rows_per_shard: int = ROWS_PER_SHARD) -> Column:
@@ -42,31 +40,29 @@ def drop_copies(stream: DataFrame, key: list[str]) -> DataFrame:
     return stream.mapInArrow(partial(first_per_key, key=key), stream.schema).dropDuplicates(key)
 
 
-def with_key_summary(
-    rows: DataFrame,
-    key: str,
-    spread_by: ColumnOrName,
-    rows_per_shard: int = ROWS_PER_SHARD,
-    **aggregates: Column,
+def with_salt(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+    """Add ``SALT``, which lets the rows of any one key scatter over all shuffle partitions."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(SALT, own_shard(spread_by, F.lit(n_partitions)))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
-    """Add aggregates over each row's key, like a window, but without gathering a hot key's rows.
+    """Join rows to a lookup table (inner or left) without gathering the rows of a hot key.
 
-    The hot keys are aggregated on their own and broadcast. Their rows are then free to scatter by
-    ``spread_by``, and only the other keys rely on the window.
+    The rows scatter by ``spread_by``. A lookup row is repeated only for the salts that its key
+    really has, so rare keys cost nothing extra and nobody needs to know which keys are hot. The
+    rows are read twice and should be stored.
     """
-    summary = F.struct(*named(aggregates))
-    hot_keys = (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("n_rows"), summary.alias("_hot"))
-        .where(F.col("n_rows") > rows_per_shard)
-        .orderBy(F.desc("n_rows"), key)
-        .limit(_MAX_HOT_KEYS)
-        .drop("n_rows")
-    )
-    is_hot = F.isnotnull("_hot")
-    group = Window.partitionBy(key, F.when(is_hot, F.xxhash64(spread_by)))
-    columns = (
-        F.when(is_hot, F.col("_hot")[name]).otherwise(aggregate.over(group)).alias(name)
-        for name, aggregate in aggregates.items()
-    )
-    return rows.join(F.broadcast(hot_keys), key, "left").select(*rows.columns, *columns)
+    salted = with_salt(rows, spread_by)
+    repeated = salted.select(key, SALT).distinct().join(lookup, key)
+    return salted.join(repeated, [key, SALT], how).drop(SALT)
+
+
+def with_key_summary(
+    rows: DataFrame, key: str, spread_by: ColumnOrName, **aggregates: Column
+) -> DataFrame:
+    """Add aggregates over each row's non-null key, like a window, but with hot keys split."""
+    summaries = rows.groupBy(key).agg(*named(aggregates))
+    return salted_join(rows, summaries, key, spread_by).select(*rows.columns, *aggregates)

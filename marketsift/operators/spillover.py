@@ -1,20 +1,16 @@
 """Spreading a day's anomaly scores along the graph of co-mentioned symbols.
 
-Scores never leave a connected group, so a group that fits one task is solved there in a single
-pass. Larger groups are solved across the cluster by Chebyshev iteration (Golub and Varga, 1961),
-which extrapolates from the last two estimates and needs about a third of the shuffles of plain
-repetition. Its state is stored every few steps, so a lost executor costs only those steps.
+The exposures are found by Chebyshev iteration (Golub and Varga, 1961), which extrapolates from the
+last two estimates and needs about a third of the shuffles of plain repetition. A step is one join
+and one aggregate. The state is stored every few steps, so a lost executor costs only those steps.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.kernels.graphs import spread_within_groups
-from marketsift.operators.co_mentions import both_directions
-from marketsift.operators.components import with_group
+from marketsift.operators.components import both_directions
 from marketsift.operators.signals import SCORE
 from marketsift.operators.skew import (
     ROWS_PER_SHARD,
@@ -39,9 +35,7 @@ def _routes(links: DataFrame, rows_per_shard: int) -> DataFrame:
     """
     edges = links.select("symbol", "own_score", "neighbour", "n_shared")
     loops = edges.withColumns({"neighbour": F.col("symbol"), "n_shared": F.lit(0)}).distinct()
-    routes = with_key_summary(
-        edges.union(loops), "symbol", "neighbour", rows_per_shard, n_routes=F.count("*")
-    )
+    routes = with_key_summary(edges.union(loops), "symbol", "neighbour", n_routes=F.count("*"))
     return routes.withColumn(
         "shard", own_shard("neighbour", shard_count("n_routes", rows_per_shard))
     )
@@ -80,9 +74,7 @@ def _step(
     return step
 
 
-def _spread_across_tasks(
-    links: DataFrame, damping: float, tolerance: float, rows_per_shard: int
-) -> DataFrame:
+def _spread(links: DataFrame, damping: float, tolerance: float, rows_per_shard: int) -> DataFrame:
     routes = materialize(_routes(links, rows_per_shard))
     state = (
         routes.where(F.col("symbol") == F.col("neighbour"))
@@ -102,15 +94,6 @@ def _spread_across_tasks(
             )
 
 
-def _spread_within_tasks(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    link = F.struct("symbol", "own_score", "neighbour", "n_shared")
-    groups = links.groupBy("group_symbol").agg(F.collect_list(link).alias("links"))
-    spread = partial(spread_within_groups, damping=damping, tolerance=tolerance)
-    return groups.mapInArrow(
-        spread, "symbol string, own_score double, n_neighbours bigint, exposure double"
-    )
-
-
 def spillover(
     signals: DataFrame,
     pairs: DataFrame,
@@ -125,23 +108,14 @@ def spillover(
     """
     if not 0 <= damping < 1:
         raise ValueError("there is a fixed point only for a damping from 0 to below 1")
-    pairs = materialize(pairs)
     scores = signals.select("symbol", F.col(SCORE).alias("own_score"))
-    links = with_group(both_directions(pairs, "symbol_a", "symbol_b", "n_shared"), pairs)
-    links = materialize(links.join(scores, "symbol", "left").fillna({"own_score": 0.0}))
-    link = F.struct("symbol", "neighbour")
-    sized = materialize(
-        with_key_summary(links, "group_symbol", link, rows_per_shard, size=F.count("*"))
+    links = materialize(
+        both_directions(pairs, "symbol_a", "symbol_b", "n_shared")
+        .withColumnRenamed("node", "symbol")
+        .join(scores, "symbol", "left")
+        .fillna({"own_score": 0.0})
     )
-    fits_a_task = F.col("size") <= rows_per_shard
-
-    spread = _spread_within_tasks(sized.where(fits_a_task), damping, tolerance)
-    large_groups = sized.where(~fits_a_task)
-    if not large_groups.isEmpty():
-        spread = spread.unionByName(
-            _spread_across_tasks(large_groups, damping, tolerance, rows_per_shard)
-        )
     unlinked = scores.join(links.select("symbol").distinct(), "symbol", "left_anti")
-    return spread.unionByName(
+    return _spread(links, damping, tolerance, rows_per_shard).unionByName(
         unlinked.withColumns({"n_neighbours": F.lit(0), "exposure": F.col("own_score")})
     )

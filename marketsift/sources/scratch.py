@@ -8,7 +8,7 @@ import atexit
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsift.errors import MarketSiftError
 from marketsift.sources import files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
@@ -71,13 +73,37 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         system.delete(own_folder, True)
 
 
+@contextlib.contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they fill the executors' disks until a garbage collection happens to notice them.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with short_lived_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a stored copy.
 
     This cuts the lineage and survives the loss of executors. Being Parquet, the copy also lets
     each reader prune columns, and gives the planner a true size to choose joins by.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the outcome of a computation in many steps, and free all that the steps stored."""
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with short_lived_scratch(spark):
+        return _store(compute(), path)

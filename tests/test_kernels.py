@@ -19,9 +19,9 @@ def test_stars_link_every_symbol_to_the_least_that_it_can_reach(links):
         group_of |= dict.fromkeys(merged, merged)
     expected = {symbol: min(group) for symbol, group in group_of.items() if symbol != min(group)}
 
-    table = pa.table(list(zip(*links, strict=True)), names=["symbol", "parent"])
+    table = pa.table(list(zip(*links, strict=True)), names=["node", "parent"])
     (stars,) = contract_to_stars(table.to_batches(max_chunksize=5))
-    assert {row["symbol"]: row["parent"] for row in stars.to_pylist()} == expected
+    assert {row["node"]: row["parent"] for row in stars.to_pylist()} == expected
 
 
 def test_thinning_keeps_one_whole_row_per_key_and_batch():

@@ -5,6 +5,7 @@ import re
 from dataclasses import replace
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from marketsift.operators.co_mentions import co_mentioned_pairs
 from marketsift.operators.components import connected_groups
 from marketsift.operators.ranking import exact_median, with_position
 from marketsift.operators.signals import SCORE, signals_on
-from marketsift.operators.skew import with_key_summary
+from marketsift.operators.skew import salted_join, with_key_summary
 from marketsift.operators.spillover import spillover
 from marketsift.plans import indicators, news, signals
 from marketsift.sources.inputs import Inputs
@@ -78,9 +79,19 @@ def test_medians_equal_those_of_the_built_in_aggregate(lopsided):
 
 
 def test_a_sharded_key_summary_equals_a_window(lopsided):
-    summarised = with_key_summary(lopsided, "group", "id", rows_per_shard=5, total=F.sum("id"))
+    summarised = with_key_summary(lopsided, "group", "id", total=F.sum("id"))
     expected = lopsided.withColumn("total", F.sum("id").over(Window.partitionBy("group")))
     assert_same_rows(summarised.select(expected.columns), expected)
+    assert not re.search("Broadcast|Limit|TakeOrdered", plan_of(summarised))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_scatters_the_hot_key(spark, lopsided, how):
+    lookup = frame(spark, "group string, tag int", [("hot", 1), ("hot", 2), ("g3", 3), ("no", 4)])
+    joined = salted_join(lopsided, lookup, "group", "id", how)
+    assert_same_rows(joined, lopsided.join(lookup, "group", how))
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 2
 
 
 def test_ties_that_straddle_slices_share_their_rank(spark, awkward_folder):
@@ -143,6 +154,25 @@ def test_spillover_through_a_sharded_hub_and_a_small_group_has_the_closed_form(s
     ]
 
 
+def test_spillover_along_a_long_chain_and_through_a_hub_equals_the_direct_solution(spark):
+    chance = random.Random(6)
+    chain = [(node, node + 1, chance.randint(2, 9)) for node in range(149)]
+    hub = [(150, node, chance.randint(2, 9)) for node in range(151, 400)]
+    weights = np.zeros((400, 400))
+    for one, other, weight in chain + hub:
+        weights[one, other] = weights[other, one] = weight
+    own = [chance.choice([0.0, chance.uniform(0, 4.5)]) for _ in range(400)]
+    shares = weights / weights.sum(axis=1, keepdims=True)
+    expected = np.linalg.solve(np.eye(400) - 0.85 * shares, 0.15 * np.array(own))
+
+    pairs = frame(spark, PAIRS, [(f"{a:03}", f"{b:03}", weight) for a, b, weight in chain + hub])
+    scores = frame(
+        spark, f"symbol string, {SCORE} double", [(f"{n:03}", own[n]) for n in range(400)]
+    )
+    found = fetch(spillover(scores, pairs, rows_per_shard=40), "symbol", "exposure")
+    assert [exposure for _, exposure in found] == pytest.approx(expected, abs=1e-6)
+
+
 def test_raw_rows_are_reduced_before_anything_is_shuffled_by_symbol(spark, sample_folder):
     all_signals = Market.from_folder(spark, sample_folder).signals()
     assert shuffle_keys(all_signals) == ["symbol", "symbol", "symbol, date"]
