@@ -31,6 +31,12 @@ def every_shard(n_shards: ColumnOrName) -> Column:
     return F.explode(F.sequence(F.lit(0), as_column(n_shards) - 1))
 
 
+def own_or_every_shard(to_all: Column, spread_by: ColumnOrName, n_shards: ColumnOrName) -> Column:
+    """A generator that gives a row its own shard, or every shard of its key if ``to_all``."""
+    every = F.sequence(F.lit(0), as_column(n_shards) - 1)
+    return F.explode(F.when(to_all, every).otherwise(F.array(own_shard(spread_by, n_shards))))
+
+
 def drop_copies(stream: DataFrame, key: list[str]) -> DataFrame:
     """Keep one row per key of a stream.
 
