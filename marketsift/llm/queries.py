@@ -41,6 +41,11 @@ def _size(array: str) -> Column:
     return F.size(array).cast("bigint")
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Format each conversation as one training text with a loss mask."""
+    return chats.format_chats(as_reply_chains(read_table(spark, folder, "conversations")))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format each conversation, read it back, and digest its turns and the text under its mask."""
     read = chats.read_back(chats.format_chats(as_reply_chains(turns)))
