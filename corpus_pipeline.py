@@ -5,6 +5,7 @@ but the last return the columns that they were given, whatever those are called,
 passes through as an empty table.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketsift.llm import bpe, decontamination, language_id, simhash, substrings
 from marketsift.llm.queries import read_table, token_digests
+from marketsift.session import get_session
 from marketsift.sources.scratch import materialize_outcome
 
 
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(get_session(), options.input).write.parquet(options.output)
