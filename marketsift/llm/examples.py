@@ -13,7 +13,7 @@ from marketsift.errors import MarketSiftError
 from marketsift.llm.kernels.arrays import pieces
 from marketsift.llm.kernels.ngrams import CharNgrams
 from marketsift.llm.kernels.sums import BLOCKS, to_blocks
-from marketsift.llm.membership import may_hold, shared_filter
+from marketsift.llm.membership import may_have_partner
 from marketsift.llm.tasks import MEBIBYTE, sum_parts
 from marketsift.sources.scratch import materialize
 
@@ -24,8 +24,8 @@ MAX_LABELS = 1_000
 class SampleBound:
     """How many examples, and how many bytes of them, a classifier's weights are fitted on.
 
-    The labels share both bounds equally, so that a rare one is not crowded out. Examples are
-    whole texts; one of over ``max_text_bytes`` is not drawn.
+    The labels share both bounds equally, so that a rare one is not crowded out, and each gets at
+    least one example. Examples are whole texts; one of over ``max_text_bytes`` is not drawn.
     """
 
     max_rows: int = 20_000
@@ -54,10 +54,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     marks = labels.where(F.col(label).cast("double").isin(0, 1)).select(
         "doc_id", F.col(label).cast("int").alias("label")
     )
-    hashed_id = F.xxhash64(F.col("doc_id").cast("bigint"))
-    likely = docs.where(may_hold(shared_filter(marks, hashed_id), hashed_id))
     return materialize(
-        likely.select("doc_id", F.col("text").cast("string"))
+        docs.select("doc_id", F.col("text").cast("string"))
+        .where(may_have_partner(marks, ["doc_id"]))
         .join(marks.distinct(), "doc_id")
         .select("text", "label")
     )
@@ -97,8 +96,8 @@ def draw_sample(examples: DataFrame, bound: SampleBound) -> Sample | None:
         examples.where(F.col("draw") < share[F.col("label")])
         .distinct()
         .withColumn("number", F.row_number().over(in_order))
-        .withColumn("bytes_before", F.sum("size").over(in_order) - F.col("size"))
-        .where((F.col("number") <= max_rows) & (F.col("bytes_before") < max_bytes))
+        .withColumn("fits", (F.sum("size").over(in_order) <= max_bytes) | (F.col("number") == 1))
+        .where((F.col("number") <= max_rows) & F.col("fits"))
         .toArrow()
         .sort_by([("label", "ascending"), ("number", "ascending")])
     )

@@ -36,11 +36,15 @@ def shared_filter(rows: DataFrame, hashed: Column, max_bytes: int = MAX_FILTER_B
     return share(rows.sparkSession, BloomFilter(slots))
 
 
-def may_hold(shared: Broadcast, hashed: Column) -> Column:
-    """Tell whether a hash may be in a shared filter."""
-
+def _may_hold(shared: Broadcast, hashed: Column) -> Column:
     @F.arrow_udf("boolean")
     def look_up(hashes: pa.Array) -> pa.Array:
         return pa.array(shared.value.may_hold(hashes.to_numpy()))
 
     return look_up(hashed)
+
+
+def may_have_partner(others: DataFrame, key: list[str]) -> Column:
+    """Tell whether a row's key may be that of one of some stored other rows."""
+    hashed = F.xxhash64(*(F.col(name).cast("bigint") for name in key))
+    return _may_hold(shared_filter(others, hashed), hashed)

@@ -38,6 +38,7 @@ from marketsift.llm.kernels.passages import (
     match,
     match_by_shard,
 )
+from marketsift.llm.membership import may_have_partner
 from marketsift.llm.tasks import MEBIBYTE, share
 from marketsift.operators.skew import (
     SALT,
@@ -98,7 +99,8 @@ def _route(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
         passages.sparkSession, lambda: _owned_runs(passages, window, anchor_words)
     )
     cut = partial(cut_runs, window=window)
-    return materialize(passages.join(runs, _PASSAGE).mapInArrow(cut, _ROUTED))
+    involved = passages.where(may_have_partner(runs, _PASSAGE))
+    return materialize(involved.join(runs, _PASSAGE).mapInArrow(cut, _ROUTED))
 
 
 def _match_by_broadcast(routed: DataFrame, window: int) -> DataFrame:
@@ -222,10 +224,13 @@ def _cut(docs: DataFrame, search: SubstringSearch) -> DataFrame:
         lambda start, stop: F.slice("words", start + 1, F.greatest(stop - start, F.lit(0))),
     )
     indent = F.regexp_extract(text, r"\A\s*", 0)
+    # Most documents lose nothing, and pass by the shuffle.
+    rows, may_lose = keyed(docs), may_have_partner(spans, KEY)
     # Generators evaluate the two arrays once, wherever later filters and projections use them.
     return (
-        keyed(docs)
+        rows.where(may_lose)
         .join(spans, KEY, "left")
+        .unionByName(rows.where(~may_lose), allowMissingColumns=True)
         .withColumn("spans", F.coalesce("spans", F.array()))
         .withColumn("words", F.explode(F.array(words)))
         .withColumn("kept", F.explode(F.array(F.flatten(between_spans))))
