@@ -3,23 +3,38 @@
 A body holds its records in an array, either at the top or under one key of an object.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketsift.functions.numeric import is_true
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_RECORDS = "array<map<string,string>>"
+_RECORD = "map<string,string>"
+_RECORDS = f"array<{_RECORD}>"
+
+# A JSON string, whose content is captured only if it is a key.
+_STRING = r'"(?:((?:[^"\\]++|\\.)*+)"(?=\s*:)|(?:[^"\\]++|\\.)*+")'
 
 
-def _parse_whole(body: Column, schema: str) -> Column:
-    """Parse a body into the array ``[value, null]``, or null unless it is exactly one JSON value.
+def _parse_whole(
+    body: Column, schema: str, around: str, mark_of: Callable[[Column], Column]
+) -> Column:
+    """Parse a body into the array ``[value, mark]``, or null unless it is exactly one JSON value.
 
-    ``from_json`` ignores whatever follows the first value. Inside an array, such text breaks
-    the parse or changes the array's length.
+    ``from_json`` ignores whatever follows the first value. So the body is followed by its own hash,
+    which it cannot hold, and that must come back as the second of two elements. ``around`` puts the
+    hash into a value of the schema, and ``mark_of`` finds it there again.
     """
-    values = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), f"array<{schema}>", _STRICT)
-    return F.get(F.filter(F.array(values), lambda parsed: F.size(parsed) == 2), 0)
+    mark = F.xxhash64(body).cast("string")
+    opening, closing = around.split("?")
+    marked = F.concat(F.lit("["), body, F.lit(f',{opening}"'), mark, F.lit(f'"{closing}]'))
+
+    def is_whole(values: Column) -> Column:
+        return (F.size(values) == 2) & (mark_of(F.get(values, 1)) == mark)
+
+    return F.get(F.filter(F.array(F.from_json(marked, f"array<{schema}>", _STRICT)), is_whole), 0)
 
 
 def _is_object(body: Column) -> Column:
@@ -28,7 +43,28 @@ def _is_object(body: Column) -> Column:
 
 def is_json(body: Column) -> Column:
     """Tell whether a body is one valid JSON value."""
-    return _parse_whole(body, "string").isNotNull()
+    return _parse_whole(body, "string", "?", lambda mark: mark).isNotNull()
+
+
+def _uniform_records(body: Column, wrapper_key: str | None) -> Column:
+    def mark_of(array: Column) -> Column:
+        return F.get(array, 0)["mark"]
+
+    bare = F.get(_parse_whole(body, _RECORDS, '[{"mark":?}]', mark_of), 0)
+    if wrapper_key is None:
+        return bare
+    wrapped = _parse_whole(
+        body, f"struct<{wrapper_key}:{_RECORDS},mark:string>", '{"mark":?}', lambda o: o["mark"]
+    )
+    return F.when(_is_object(body), F.get(wrapped, 0)[wrapper_key]).otherwise(bare)
+
+
+def _element_texts(body: Column, wrapper_key: str | None) -> Column:
+    bare = F.from_json(body, "array<string>")
+    if wrapper_key is None:
+        return bare
+    wrapped = F.from_json(body, f"struct<{wrapper_key}:array<string>>")[wrapper_key]
+    return F.when(_is_object(body), wrapped).otherwise(bare)
 
 
 def records(body: Column, wrapper_key: str | None = None) -> Column:
@@ -37,15 +73,14 @@ def records(body: Column, wrapper_key: str | None = None) -> Column:
     Keys are case-sensitive, strings stay as they are and other values become their JSON text.
     An element that is not an object becomes null and keeps its position.
     """
-    uniform = F.get(_parse_whole(body, _RECORDS), 0)
-    path = F.lit("$")
-    if wrapper_key:
-        wrapper = F.get(_parse_whole(body, f"struct<{wrapper_key}:{_RECORDS}>"), 0)
-        uniform = F.when(_is_object(body), wrapper[wrapper_key]).otherwise(uniform)
-        path = F.when(_is_object(body), f"$.{wrapper_key}").otherwise(path)
-    # One stray scalar makes from_json give up on the array. The slower variant parser copes.
-    mixed = F.when(is_json(body), F.try_variant_get(F.try_parse_json(body), path, _RECORDS))
-    return F.coalesce(uniform, mixed)
+    # One stray scalar makes from_json give up on the array, which is then parsed element by
+    # element. The same body with its strings emptied tells objects from strings that look like one.
+    one_by_one = F.zip_with(
+        _element_texts(body, wrapper_key),
+        _element_texts(F.regexp_replace(body, _STRING, '"$1"'), wrapper_key),
+        lambda text, shape: F.when(_is_object(shape), F.from_json(text, _RECORD)),
+    )
+    return F.coalesce(_uniform_records(body, wrapper_key), F.when(is_json(body), one_by_one))
 
 
 def holds_nothing(body: Column, wrapper_key: str) -> Column:

@@ -11,6 +11,7 @@ COMPARISON_DECIMALS = 6
 
 # Spark's own cast would also take Java literals such as "1d" and "0x1p3".
 _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_WHOLE_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -26,9 +27,11 @@ def parse_double(text: Column) -> Column:
 
 def parse_long(text: Column) -> Column:
     """Read decimal text as a 64-bit integer, dropping any fraction."""
-    number = parse_double(text)
-    truncated = F.when(F.abs(number) < 2.0**63, number.cast("bigint"))
-    return F.coalesce(text.try_cast("bigint"), truncated)
+    whole_part = F.regexp_extract(text, _WHOLE_PART, 1)
+    # A double would round the digits, so it only keeps absurd exponents away from the decimal.
+    size = F.abs(parse_double(text))
+    scaled = F.when(size < 0.5, F.lit("0")).when(size < 1e19, text).try_cast("decimal(38,19)")
+    return F.coalesce(*(number.try_cast("bigint") for number in (text, whole_part, scaled)))
 
 
 def rounded(value: ColumnOrName, decimals: int = COMPARISON_DECIMALS) -> Column:

@@ -34,6 +34,21 @@ def test_numbers_are_read_from_plain_decimal_text_only(check):
     check(numeric.parse_long, longs | unreadable)
 
 
+def test_a_fraction_is_dropped_without_rounding_any_digit(check):
+    check(
+        numeric.parse_long,
+        {
+            "1199.99999999999999": 1199,
+            "9007199254740993.0": 9007199254740993,
+            "9.007199254740993e15": 9007199254740993,
+            f"{2**63 - 1}.9": 2**63 - 1,
+            f"{-(2**63) - 1}.0": None,
+            "-.9": 0,
+            "1e-999999999": 0,
+        },
+    )
+
+
 def test_missing_values_neither_reach_thresholds_nor_score_the_cap(check):
     check(
         lambda value: numeric.reaches(value, 2),
@@ -85,6 +100,8 @@ def test_json_must_be_one_strict_value(check):
         "[1] x",
         "[1]]",
         "[1], [2]",
+        '[{"symbol": "BAD"}],[]]',
+        '[{"title": "a"}],null] <html>',
         '{"a": "\\q"}',
         '["cut',
     ]
@@ -101,6 +118,13 @@ def test_records_keep_positions_and_give_other_values_as_json_text(check):
             '{"a": "x"}': None,
             '{"items": {"a": "x"}}': None,
             '[{"a": "x"}] and more': None,
+            '[{"a": "x"}],[]]': None,
+            '[{"a": "x"}],null] <html>': None,
+            '{"items": [{"a": "x"}]},{}]': None,
+            '{"items": "[{\\"a\\": 1}]"}': None,
+            '[5, {"a": "one", "x": 1, "x": 2}, {"a": "two"}]': [None, "one", "two"],
+            '[5, {"a": 100.0}, {"a": {"b": 1, "a": 2}}]': [None, "100.0", '{"b":1,"a":2}'],
+            '[[{"a": 1}], null, "\\":", {"a": "\\\\"}]': [None, None, None, "\\"],
         },
     )
 
