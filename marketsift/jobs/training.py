@@ -3,23 +3,35 @@
 import logging
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.market import Market
 from marketsift.models import next_bar, tone
+from marketsift.sources import files
 from marketsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# With nothing to learn from, the tone model is None and the next-bar model is the base rate.
+Model = LogisticRegressionModel | float | None
 
-def load_model(folder: str) -> LogisticRegressionModel:
-    """Load the model that a training run saved in a folder."""
-    return LogisticRegressionModel.load(f"{folder}/model")
 
+def load_model(folder: str) -> Model:
+    """Load the model that the last training run saved in a folder."""
+    spark, path = SparkSession.active(), f"{folder}/model"
+    if files.exists(spark, f"{path}/metadata"):
+        return LogisticRegressionModel.load(path)
+    return spark.read.parquet(path).first().fallback
 
-def _save_model(model: LogisticRegressionModel, folder: str) -> None:
-    model.write().overwrite().save(f"{folder}/model")
+
+def _save_model(model: Model, folder: str) -> None:
+    path = f"{folder}/model"
+    if isinstance(model, LogisticRegressionModel):
+        model.write().overwrite().save(path)
+    else:
+        fallback = F.lit(model).cast("double").alias("fallback")
+        SparkSession.active().range(1).select(fallback).write.parquet(path, mode="overwrite")
 
 
 def _save_predictions(predictions: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +51,7 @@ def train_tone_model(archive: DataFrame, labels: DataFrame, folder: str) -> Data
     """Learn article tone from the editors' labels and label the whole archive."""
     splits = materialize(tone.label_splits(archive, labels))
     model = tone.fit_tone_model(archive, splits)
-    if model is not None:
-        _save_model(model, folder)
+    _save_model(model, folder)
     predictions = _save_predictions(
         splits.join(tone.predict_tone(archive, model), "article_id"), folder
     )
@@ -55,12 +66,9 @@ def train_next_bar_model(market: Market, folder: str) -> DataFrame:
     """
     examples = materialize(next_bar.next_bar_examples(market.signals(), market.trading_days()))
     rate = next_bar.base_rate(examples)
-    if 0 < rate < 1:
-        model = next_bar.fit_next_bar_model(examples)
-        _save_model(model, folder)
-        predictions = next_bar.predict_next_bar(examples, model)
-    else:
-        predictions = examples.withColumn("probability", F.lit(rate))
+    model = next_bar.fit_next_bar_model(examples) if 0 < rate < 1 else rate
+    _save_model(model, folder)
+    predictions = next_bar.predict_next_bar(examples, model)
     predictions = _save_predictions(predictions.drop("inputs"), folder)
     _save_report(next_bar.next_bar_report(predictions, rate), folder)
     return predictions

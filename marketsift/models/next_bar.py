@@ -68,8 +68,10 @@ def fit_next_bar_model(examples: DataFrame) -> LogisticRegressionModel:
     return LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4).fit(training)
 
 
-def predict_next_bar(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the ``probability`` that the next bar passes."""
+def predict_next_bar(examples: DataFrame, model: LogisticRegressionModel | float) -> DataFrame:
+    """Add the ``probability`` that the next bar passes; a mere base rate is that of every bar."""
+    if isinstance(model, float):
+        return examples.withColumn("probability", F.lit(model))
     scored = model.transform(examples.withColumn("features", array_to_vector("inputs")))
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
 
