@@ -24,13 +24,14 @@ def gram_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"row": row.ravel(), "column": column.ravel(), "value": gram.ravel()})
 
 
-def nearest_centres(profiles: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
-    """List for each profile the numbers of its ``count`` nearest centres, nearest first."""
-    distances = np.square(centres).sum(axis=1) - 2 * _matrix(profiles) @ centres.T
-    nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-    order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-    ranked = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-    return pa.FixedSizeListArray.from_arrays(ranked.ravel(), count).cast(pa.list_(pa.int32()))
+def hyperplane_buckets(profiles: pa.Array, tables: range, n_planes: int) -> pa.Array:
+    """List each profile's bucket per table: the table's number, then a bit per hyperplane."""
+    vectors, buckets = _matrix(profiles), []
+    for table in tables:
+        planes = np.random.default_rng(table).normal(size=(vectors.shape[1], n_planes))
+        buckets.append((table << n_planes) + (vectors @ planes > 0) @ 2 ** np.arange(n_planes))
+    flat = np.column_stack(buckets).ravel()
+    return pa.FixedSizeListArray.from_arrays(flat, len(tables)).cast(pa.list_(pa.int64()))
 
 
 def best_matches(seekers: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Table:
@@ -53,19 +54,9 @@ def best_matches(seekers: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Ta
     return matches.filter(pc.not_equal(matches["symbol"], matches["peer_symbol"]))
 
 
-def search_batches(
-    candidates: Iterable[pa.RecordBatch], seekers: pa.Table, n_peers: int
-) -> Iterator[pa.RecordBatch]:
-    """Match the same few seekers against each batch of candidates."""
-    for batch in candidates:
-        yield from best_matches(seekers, pa.table(batch), n_peers).to_batches()
-
-
 def search_block(block: pa.Table, n_peers: int) -> pa.Table:
     """Match the rows of a block that are marked ``is_seeker`` against the others."""
-    seekers, candidates = block.filter(block["is_seeker"]), block.filter(
-        pc.invert(block["is_seeker"])
-    )
+    seekers, candidates = block.filter(pc.field("is_seeker")), block.filter(~pc.field("is_seeker"))
     if not seekers.num_rows or not candidates.num_rows:
         return pa.table({})
     return best_matches(seekers, candidates, n_peers)

@@ -1,146 +1,124 @@
-"""Approximate nearest neighbours among return profiles, through an inverted file.
+"""Approximate nearest neighbours among return profiles, through random hyperplanes.
 
-K-means divides the profiles into cells, and each symbol searches only the cells nearest to it.
-How many it must search depends on how clustered the market is, so that number is measured: a
-small panel of symbols is searched exactly, and the search is made just wide enough to find nearly
-all of the panel's true peers.
+A table lists each profile in the bucket named by its sides of some hyperplanes (Charikar, 2002),
+and profiles that share a bucket are compared exactly. There is one more hyperplane whenever the
+market doubles, so buckets keep their size. The chance that two profiles share a bucket follows from
+their similarity. So each symbol goes on to further tables until a peer as good as its last one
+would probably have turned up: symbols with close peers stop early, and nobody sets another's pace.
 """
 
+import logging
 import math
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.kernels import matrices
-from marketsift.models.kmeans import fit_kmeans
 from marketsift.operators.ranking import top_per_group
-from marketsift.operators.skew import every_shard, own_shard, shard_count
+from marketsift.operators.skew import own_or_every_shard, salted_join, shard_count
 from marketsift.sources.files import empty_table
 from marketsift.sources.scratch import materialize
 
-_MAX_CELLS = 4_096
-_TRAINING_ITERATIONS = 6
+log = logging.getLogger(__name__)
 
-# Moves the centre of an empty cell so far from all unit vectors that nobody searches it.
-_OUT_OF_REACH = 100.0
+_FIRST_TABLES = 4
+_MAX_TABLES_PER_PASS = 64
 
 
 @dataclass(frozen=True)
 class Search:
-    """How many peers to find, how surely, and how many rows one task may compare."""
+    """How many peers to find, how surely, and how many rows a bucket and a task should hold."""
 
     n_peers: int = 5
-    target_recall: float = 0.92
-    panel_size: int = 300
+    target_recall: float = 0.85
+    bucket_rows: int = 64
     candidates_per_block: int = 8_192
     seekers_per_block: int = 65_536
 
 
-def _nearest_cells(centres: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest_cells(profiles: pa.Array) -> pa.Array:
-        return matrices.nearest_centres(profiles, centres, count)
-
-    return nearest_cells("profile")
-
-
 def _best(matches: DataFrame, n_peers: int) -> DataFrame:
+    distinct = matches.groupBy("symbol", "peer_symbol").agg(F.max("similarity").alias("similarity"))
     return top_per_group(
-        matches, ["symbol"], [F.desc("similarity"), "peer_symbol"], n_peers, "peer_rank"
+        distinct, ["symbol"], [F.desc("similarity"), "peer_symbol"], n_peers, "peer_rank"
     )
 
 
-def _fit_centres(candidates: DataFrame, n_candidates: int) -> np.ndarray:
-    n_cells = min(max(2, math.isqrt(n_candidates)), _MAX_CELLS)
-    vectors = candidates.withColumn("features", array_to_vector("profile"))
-    model = fit_kmeans(
-        vectors, n_candidates, n_cells, initMode="random", maxIter=_TRAINING_ITERATIONS
-    )
-    return np.array(model.clusterCenters())
-
-
-def _cells_to_search(
-    profiles: DataFrame, index: DataFrame, centres: np.ndarray, search: Search
-) -> int:
-    """Measure how many cells a symbol must search to reach the target recall."""
-    panel = profiles.orderBy(F.hash("symbol"), "symbol").limit(search.panel_size).toArrow()
-    search_all = partial(matrices.search_batches, seekers=panel, n_peers=search.n_peers)
-    exact = _best(index.mapInArrow(search_all, matrices.MATCH_SCHEMA), search.n_peers)
-    peer_cells = index.select(F.col("symbol").alias("peer_symbol"), "cell")
-    true_peers = (
-        peer_cells.join(F.broadcast(exact), "peer_symbol")
-        .select("symbol", "cell")
-        .collect()
-    )
-
-    search_orders = matrices.nearest_centres(panel["profile"], centres, len(centres))
-    search_order = dict(zip(panel["symbol"].to_pylist(), search_orders.to_pylist(), strict=True))
-    depths = [search_order[symbol].index(cell) + 1 for symbol, cell in true_peers]
-    return int(np.quantile(depths, search.target_recall, method="higher"))
+def _in_buckets(rows: DataFrame, tables: range, n_planes: int) -> DataFrame:
+    """List each profile under its ``bucket`` in each of the tables."""
 
+    @F.arrow_udf("array<bigint>")
+    def buckets(profiles: pa.Array) -> pa.Array:
+        return matrices.hyperplane_buckets(profiles, tables, n_planes)
 
-def _with_probes(
-    profiles: DataFrame, index: DataFrame, centres: np.ndarray, search: Search
-) -> DataFrame:
-    """List each profile under every ``cell`` that it must search."""
-    sizes = dict(index.groupBy("cell").count().collect())
-    centres = np.array(
-        [centre if cell in sizes else centre + _OUT_OF_REACH for cell, centre in enumerate(centres)]
-    )
-    # Even the smallest cells must hold a symbol and all its peers between them.
-    n_too_few = np.count_nonzero(np.cumsum(sorted(sizes.values())) <= search.n_peers)
-    width = max(_cells_to_search(profiles, index, centres, search), int(n_too_few) + 1)
-    probes = profiles.withColumn("cell", _nearest_cells(centres, min(width, len(sizes))))
-    return materialize(probes).withColumn("cell", F.explode("cell"))
+    stored = materialize(rows.withColumn("bucket", buckets("profile")))
+    return stored.withColumn("bucket", F.explode("bucket"))
 
 
-def _search_cells(seekers: DataFrame, index: DataFrame, search: Search) -> DataFrame:
-    """Compare each cell's seekers with its candidates, a crowded cell in a grid of blocks."""
+def _search_buckets(seekers: DataFrame, index: DataFrame, search: Search) -> DataFrame:
+    """Compare each bucket's seekers with its candidates, a crowded bucket in a grid of blocks."""
     is_seeker = F.col("is_seeker")
-    rows = (
-        seekers.withColumn("is_seeker", F.lit(True))
-        .unionByName(index.withColumn("is_seeker", F.lit(False)))
+    rows = index.withColumn("is_seeker", F.lit(False)).union(
+        seekers.select(*index.columns, F.lit(True))
     )
     n_seekers, n_candidates = F.count_if(is_seeker), F.count_if(~is_seeker)
-    grid = rows.groupBy("cell").agg(
-        shard_count(n_seekers, search.seekers_per_block).alias("n_seeker_blocks"),
-        shard_count(n_candidates, search.candidates_per_block).alias("n_candidate_blocks"),
-    )
-
-    def by_role(for_seeker: str, for_candidate: str) -> Column:
-        return F.when(is_seeker, F.col(for_seeker)).otherwise(F.col(for_candidate))
-
+    grid = materialize(
+        rows.groupBy("bucket").agg(
+            shard_count(n_seekers, search.seekers_per_block).alias("n_rows"),
+            shard_count(n_candidates, search.candidates_per_block).alias("n_columns"),
+            (n_seekers * n_candidates).alias("n_pairs"),
+        )
+    ).where(F.col("n_pairs") > 0)
+    log.info("comparing %d pairs of profiles", grid.agg(F.sum("n_pairs")).first()[0] or 0)
     n_peers = search.n_peers
     return (
-        rows.join(F.broadcast(grid), "cell")
-        .withColumn("own", own_shard("symbol", by_role("n_seeker_blocks", "n_candidate_blocks")))
-        .withColumn("other", every_shard(by_role("n_candidate_blocks", "n_seeker_blocks")))
-        .select(
-            *rows.columns,
-            by_role("own", "other").alias("row"),
-            by_role("other", "own").alias("column"),
-        )
-        .groupBy("cell", "row", "column")
+        salted_join(rows, grid, "bucket", "symbol")
+        .withColumn("row", own_or_every_shard(~is_seeker, "symbol", "n_rows"))
+        .withColumn("column", own_or_every_shard(is_seeker, "symbol", "n_columns"))
+        .groupBy("bucket", "row", "column")
         .applyInArrow(lambda block: matrices.search_block(block, n_peers), matrices.MATCH_SCHEMA)
     )
 
 
+def _tables_needed(n_planes: int, recall: float) -> Column:
+    """After how many tables a peer of that ``similarity`` has shared a bucket surely enough."""
+    similarity = F.least(F.greatest("similarity", F.lit(0.0)), F.lit(1 - 1e-9))
+    same_bucket = F.pow(1 - F.acos(similarity) / math.pi, n_planes)
+    return math.log(1 - recall) / F.log1p(-same_bucket)
+
+
 def similar_movers(profiles: DataFrame, search: Search = Search()) -> DataFrame:
     """Find for every symbol about the most similar ones, with their exact similarity."""
     # Of many identical profiles, as frozen feeds give, a few serve as well as all of them.
     candidates = materialize(
         top_per_group(profiles, ["profile"], ["symbol"], search.n_peers + 1, "copy").drop("copy")
     )
-    n_candidates = candidates.count()
-    if n_candidates < 2:
-        matches = empty_table(profiles.sparkSession, matrices.MATCH_SCHEMA)
-    else:
-        centres = _fit_centres(candidates, n_candidates)
-        index = materialize(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
-        matches = _search_cells(_with_probes(profiles, index, centres, search), index, search)
-    return _best(matches, search.n_peers).select("symbol", "peer_rank", "peer_symbol", "similarity")
+    n_planes = max(candidates.count() // search.bucket_rows, 1).bit_length()
+    peers = _best(empty_table(profiles.sparkSession, matrices.MATCH_SCHEMA), search.n_peers)
+
+    def improved(seekers: DataFrame, tables: range) -> DataFrame:
+        found = _search_buckets(seekers, _in_buckets(candidates, tables, n_planes), search)
+        return materialize(_best(peers.drop("peer_rank").union(found), search.n_peers))
+
+    seekers, tables = profiles.withColumn("n_tables", F.lit(math.inf)), range(_FIRST_TABLES)
+    while tables:
+        is_needed = F.shiftright("bucket", n_planes) < F.col("n_tables")
+        peers = improved(_in_buckets(seekers, tables, n_planes).where(is_needed), tables)
+        last_peers = peers.where(F.col("peer_rank") == search.n_peers)
+        needed = _tables_needed(n_planes, search.target_recall).alias("n_tables")
+        seekers = (
+            profiles.join(last_peers, "symbol", "left")
+            .select("symbol", "profile", needed)
+            .where(F.col("n_tables") > tables.stop)
+        )
+        most = math.ceil(seekers.agg(F.max("n_tables")).first()[0] or 0)
+        done = tables.stop
+        tables = range(done, min(most, 3 * done, done + _MAX_TABLES_PER_PASS))
+
+    # A symbol that is opposite to nearly all others meets too few of them, and visits every bucket.
+    lonely = materialize(profiles.join(last_peers, "symbol", "left_anti"))
+    if not lonely.isEmpty():
+        every_bucket = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(2**n_planes - 1)))
+        peers = improved(lonely.withColumn("bucket", every_bucket), range(1))
+    return peers.select("symbol", "peer_rank", "peer_symbol", "similarity")
