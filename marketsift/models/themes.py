@@ -1,134 +1,189 @@
-"""Recurring news themes, learned from headlines, and the ones behind a day's moves.
+"""Recurring news themes, learned from the archive, and the ones behind a day's moves.
 
 Themes come from subsumption (Sanderson and Croft, "Deriving Concept Hierarchies from Text", 1999):
-a word belongs under a commoner word that appears in most of its headlines, as "raises" and "cuts"
-do under "guidance". Each word that belongs under no other heads a theme. Unlike clustering, this
+a term belongs under a commoner one that appears in most of its headlines, as "raises" and "cuts"
+do under "guidance". Each term that belongs under no other heads a theme. Unlike clustering, this
 needs no number of themes and has no catch-all cluster for unrelated headlines.
-"""
 
-from dataclasses import dataclass
+A story takes the theme with the most terms in its headline. Its text settles ties and speaks for a
+story whose headline says nothing, but only through terms that are not mere boilerplate: in the
+texts of other stories, they must mostly agree with the headline.
+
+Terms, pairs and themes are tables throughout, so the vocabulary may have any size.
+"""
 
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsift.functions import literal_array
-from marketsift.functions.text import words
+from marketsift.functions.text import joined_in_order
+from marketsift.operators.components import least_reachable
 from marketsift.operators.ranking import top_per_group
 from marketsift.operators.signals import SCORE
+from marketsift.operators.skew import salted_join
+from marketsift.sources.scratch import materialize
 
-MAX_VOCABULARY = 4_096
 MIN_SYMBOLS_PER_TERM = 3
 MIN_SHARE_TOGETHER = 0.6
 TERMS_PER_NAME = 3
 
-_MIN_TERM_LENGTH = 3
-_NAME_IN_SENTENCE = r"(?<=\p{Ll} )\p{Lu}\p{Ll}+"
+# Terms count as together if at most so many others stand between them in a headline.
+_NEARBY_TERMS = 12
 
+# A word of three letters or more, with the space before it if it stands within a sentence.
+_WORD = r"(?:(?<=\p{Ll}) )?\p{L}{3,}"
+_NAME = r"^ \p{Lu}\p{Ll}"
 
-@dataclass(frozen=True)
-class Themes:
-    """A ``vocabulary``, commonest word first, and for each word the index of its theme's head."""
+# The English endings that word forms differ by, and a letter that an ending may have doubled.
+_ENDING = r"(?<=...)(?:ie[sd]|y|ed|(?:ing|e)s?|(?<!s)s)\z"
+_DOUBLED = r"(.)\1\z"
 
-    vocabulary: list[str]
-    heads: list[int]
 
-    def name(self, head: int) -> str:
-        """A theme's commonest words, its head first."""
-        terms = [term for term, own in zip(self.vocabulary, self.heads, strict=True) if own == head]
-        return " / ".join(terms[:TERMS_PER_NAME])
+def _stem(word: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(word, _ENDING, ""), _DOUBLED, "$1")
 
 
-def headline_vocabulary(stories: DataFrame) -> list[str]:
-    """Fetch the commonest headline words that say what happened, rather than to whom or where.
+def _mentions(stories: DataFrame) -> DataFrame:
+    """One row per story, part (``in_title`` or not) and ``term``, without stop words.
 
-    Left out are stop words, words used for very few symbols, and names: words that are
-    capitalised within a sentence more often than they are written small.
+    ``name_votes`` is positive if the term is capitalised within a sentence, and negative if it is
+    written small in a passage that does use capitals.
     """
-    uses = {
-        "any": words("title", _MIN_TERM_LENGTH),
-        "small": F.regexp_extract_all("title", F.lit(r"(?<!\p{L})\p{Ll}+"), 0),
-        "name": F.regexp_extract_all("title", F.lit(_NAME_IN_SENTENCE), 0),
-    }
-    counts = (
-        stories.select(
-            "symbol", F.explode(F.map_from_arrays(F.lit(list(uses)), F.array(*uses.values())))
-        )
-        .select("symbol", F.col("key").alias("use"), F.explode("value").alias("word"))
-        .groupBy(F.lower("word").alias("term"))
+    passages = F.create_map(F.lit(True), "title", F.lit(False), "text")
+    written = F.array_distinct(F.regexp_extract_all("passage", F.lit(_WORD), 0))
+    word, token = F.lower(F.trim("token")), F.col("token")
+    is_small = F.col("has_capitals") & (F.lower(token) == token)
+    return materialize(
+        stories.select("article_id", "symbol", F.explode(passages).alias("in_title", "passage"))
+        .withColumn("has_capitals", F.col("passage").rlike(r"\p{Lu}"))
+        .select("*", F.posexplode(written).alias("place", "token"))
+        .where(~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .groupBy("article_id", "symbol", "in_title", _stem(word).alias("term"))
         .agg(
-            F.count_distinct("symbol").alias("n_symbols"),
-            *(F.count_if(F.col("use") == use).alias(use) for use in uses),
+            F.min("place").alias("place"),
+            F.min(word).alias("word"),
+            (F.count_if(token.rlike(_NAME)) - F.count_if(is_small)).alias("name_votes"),
         )
     )
-    is_common = (F.col("n_symbols") >= MIN_SYMBOLS_PER_TERM) & (F.col("any") > 0)
-    ranked = (
-        counts.where(is_common & (F.col("name") <= F.col("small")))
-        .orderBy(F.desc("any"), "term")
-    )
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return [row.term for row in ranked.take(MAX_VOCABULARY) if row.term not in stop_words]
-
-
-def _with_term_ids(stories: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add ``term_ids``: the sorted vocabulary indexes of the headline's distinct words."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    counted = vectorizer.transform(stories.withColumn("terms", words("title")))
-    return counted.select(*stories.columns, F.unwrap_udt("counts")["indices"].alias("term_ids"))
-
-
-def discover_themes(stories: DataFrame) -> Themes:
-    """Learn the themes from how often each two words of the vocabulary share a headline."""
-    vocabulary = headline_vocabulary(stories)
-    if not vocabulary:
-        return Themes([], [])
-    # Headlines follow formulas, so counting the distinct word sets first saves most of the work.
-    word_sets = _with_term_ids(stories, vocabulary).groupBy("term_ids").count()
-    together = (
-        word_sets.withColumn("term", F.explode("term_ids"))
-        .withColumn("other", F.explode("term_ids"))
-        .where(F.col("other") <= F.col("term"))
-        .groupBy("term", "other")
-        .agg(F.sum("count").alias("n_stories"))
-        .withColumn(
-            "share", F.col("n_stories") / F.max("n_stories").over(Window.partitionBy("term"))
+
+
+def _vocabulary(mentions: DataFrame) -> DataFrame:
+    """The headline terms that say what happened, rather than to whom or where.
+
+    ``word`` is a term's usual spelling, and ``node`` a name for it that sorts commoner terms first.
+    """
+    in_title = F.col("in_title")
+    terms = mentions.groupBy("term").agg(
+        F.count_if(in_title).alias("n_headlines"),
+        F.count_distinct(F.when(in_title, F.col("symbol"))).alias("n_symbols"),
+        F.sum("name_votes").alias("name_votes"),
+        F.mode(F.when(in_title, F.col("word")), deterministic=True).alias("word"),
+    )
+    node = F.format_string("%018d %s", 10**17 - F.col("n_headlines"), "term")
+    return materialize(
+        terms.where((F.col("n_symbols") >= MIN_SYMBOLS_PER_TERM) & (F.col("name_votes") <= 0))
+        .select("term", "word", "n_headlines", node.alias("node"))
+    )
+
+
+def _subsumptions(mentions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Link each term to the commoner one that stands with it most, if that is often enough."""
+    known = salted_join(mentions.where("in_title"), vocabulary.drop("word"), "term", "article_id")
+    # Headlines follow formulas, so counting the distinct ones first saves most of the work.
+    formulas = (
+        known.groupBy("article_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "node")))["node"].alias("nodes"))
+        .groupBy("nodes")
+        .count()
+    )
+    closest = (
+        formulas.select("*", F.posexplode("nodes").alias("place", "one"))
+        .withColumn("other", F.explode(F.slice("nodes", F.col("place") + 2, _NEARBY_TERMS + 1)))
+        .groupBy(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
+        .agg(F.sum("count").alias("together"))
+        .groupBy("node")
+        .agg(
+            F.max("together").alias("together"),
+            F.min_by("parent", F.struct(-F.col("together"), "parent")).alias("parent"),
         )
     )
-    subsumed = together.where(
-        (F.col("other") < F.col("term")) & (F.col("share") >= MIN_SHARE_TOGETHER)
+    is_subsumed = F.col("together") >= MIN_SHARE_TOGETHER * F.col("n_headlines")
+    return closest.join(vocabulary, "node").where(is_subsumed).select("node", "parent")
+
+
+def _elect(votes: DataFrame, *carried: str) -> DataFrame:
+    """Give each story the ``head`` with most terms in its title, then its text; or the commoner."""
+    in_title = F.col("in_title")
+    standing = F.struct(-F.count_if(in_title), -F.count_if(~in_title), "head", *carried)
+    return (
+        votes.groupBy("article_id", "head", *carried)
+        .agg(standing.alias("standing"))
+        .groupBy("article_id")
+        .agg(*(F.min("standing")[name].alias(name) for name in ("head", *carried)))
     )
-    closest = top_per_group(subsumed, ["term"], [F.desc("share"), "other"], 1, "rank")
-    parents = dict(closest.select("term", "other").collect())
 
-    heads = []
-    for term in range(len(vocabulary)):
-        heads.append(heads[parents[term]] if term in parents else term)
-    return Themes(vocabulary, heads)
 
+def discover_themes(stories: DataFrame) -> DataFrame:
+    """Learn the themes of stories with a ``title`` and a ``text``.
 
-def with_theme(stories: DataFrame, themes: Themes) -> DataFrame:
-    """Add the ``theme`` with the most words in the headline, if any; the commoner wins a tie."""
-    if not themes.vocabulary:
-        return stories.withColumn("theme", F.lit(None).cast("string"))
-    distinct_heads = sorted(set(themes.heads))
-    names = literal_array([themes.name(head) for head in distinct_heads], "string")
-    theme_of_term = literal_array([distinct_heads.index(head) for head in themes.heads], "int")
+    The result gives each ``term`` its theme's ``head``, the ``theme``'s name, and whether the term
+    is ``telling_in_text``. A name is made of the words that best tell a theme's headlines from all
+    others.
+    """
+    mentions = _mentions(stories)
+    vocabulary = _vocabulary(mentions)
+    terms = materialize(
+        vocabulary.join(least_reachable(_subsumptions(mentions, vocabulary)), "node", "left")
+        .withColumn("head", F.coalesce("parent", "node"))
+    )
+    votes = materialize(salted_join(mentions, terms.select("term", "head"), "term", "article_id"))
+    elected = _elect(votes.where("in_title")).withColumnRenamed("head", "elected")
+    in_title, agrees = F.col("in_title"), F.col("head") == F.col("elected")
+    evidence = votes.join(elected, "article_id").groupBy("term").agg(
+        F.count_if(in_title & agrees).alias("n_won"),
+        (F.count_if(~in_title & agrees) + 1 >= F.count_if(~in_title & ~agrees))
+        .alias("telling_in_text"),
+    )
+    terms = materialize(
+        terms.join(evidence, "term").withColumn("fit", F.pow("n_won", 2) / F.col("n_headlines"))
+    )
+    names = (
+        top_per_group(terms, ["head"], [F.desc("fit"), "word"], TERMS_PER_NAME, "rank")
+        .withColumn("best_fit", F.max("fit").over(Window.partitionBy("head")))
+        .where(2 * F.col("fit") >= F.col("best_fit"))
+        .groupBy("head")
+        .agg(joined_in_order("word", "rank", " / ").alias("theme"))
+    )
+    named = salted_join(terms, names, "head", "term")
+    return materialize(named.select("term", "head", "theme", "telling_in_text"))
 
-    def standing(theme: Column) -> Column:
-        return F.struct(
-            F.size(F.array_remove("votes", theme)).alias("against"), theme.alias("theme")
-        )
 
-    winner = F.array_min(F.transform("votes", standing))["theme"]
-    return (
-        _with_term_ids(stories, themes.vocabulary)
-        .withColumn("votes", F.transform("term_ids", lambda term: F.get(theme_of_term, term)))
-        .select(*stories.columns, F.get(names, winner).alias("theme"))
+def with_theme(stories: DataFrame, themes: DataFrame) -> DataFrame:
+    """Add each story's ``theme``, which is null if neither title nor text points to one."""
+    votes = salted_join(_mentions(stories), themes, "term", "article_id")
+    elected = _elect(votes.where(F.col("in_title") | F.col("telling_in_text")), "theme")
+    return stories.join(elected, "article_id", "left").select(*stories.columns, "theme")
+
+
+def agreement_with_editors(themed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each theme its size, the ``editor_theme`` it mostly stands for, and how purely."""
+    counts = (
+        themed.where(F.isnotnull("theme"))
+        .join(labels, "article_id", "left")
+        .groupBy("theme", "editor_theme")
+        .agg(F.count("*").alias("n_stories"), F.count("editor_theme").alias("n_labelled"))
+    )
+    n_labelled = F.col("n_labelled")
+    return counts.groupBy("theme").agg(
+        F.sum("n_stories").alias("n_stories"),
+        F.sum(n_labelled).alias("n_labelled"),
+        F.min_by("editor_theme", F.struct(-n_labelled, "editor_theme")).alias("editor_theme"),
+        F.try_divide(F.max(n_labelled), F.sum(n_labelled)).alias("purity"),
     )
 
 
 def themes_behind_moves(
-    screen: DataFrame, stories: DataFrame, themes: Themes, news_days: int = 7, size: int = 3
+    screen: DataFrame, stories: DataFrame, themes: DataFrame, news_days: int = 7, size: int = 3
 ) -> DataFrame:
     """Rank the themes of each screened symbol's stories from the run date and ``news_days`` before.
 

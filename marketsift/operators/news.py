@@ -75,6 +75,12 @@ def conform_stories(archive: DataFrame, lexicon: Lexicon = MARKET_LEXICON) -> Da
     )
 
 
+def stories_with_text(archive: DataFrame) -> DataFrame:
+    """The stories of ``conform_stories``, each with the ``text`` of its latest version."""
+    texts = archive.select("article_id", "text").distinct()
+    return conform_stories(archive).join(texts, "article_id")
+
+
 def with_headlines(articles: DataFrame, lexicon: Lexicon = MARKET_LEXICON) -> DataFrame:
     """Score and rank each symbol's current articles: newest first, then strongest sentiment.
 

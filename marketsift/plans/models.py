@@ -11,7 +11,7 @@ from marketsift.models.joint_outliers import joint_outliers
 from marketsift.models.profiles import return_profiles
 from marketsift.models.score_weights import fit_score_weights
 from marketsift.models.similar_movers import similar_movers
-from marketsift.operators.news import conform_stories
+from marketsift.operators.news import stories_with_text
 from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.scratch import materialize, scratch_folder
@@ -73,6 +73,14 @@ def learned_news_themes(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Discover the archive's recurring themes and name the main ones behind each screened move."""
-    stories = materialize(conform_stories(Inputs(spark, folder).read("news_articles")))
+    stories = materialize(stories_with_text(Inputs(spark, folder).read("news_articles")))
     listed = Market.from_folder(spark, folder, settings).screen().listed
     return themes.themes_behind_moves(listed, stories, themes.discover_themes(stories))
+
+
+def news_theme_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold each discovered theme against the editors' themes, which took no part in finding it."""
+    inputs = Inputs(spark, folder)
+    stories = materialize(stories_with_text(inputs.read("news_articles")))
+    themed = themes.with_theme(stories, themes.discover_themes(stories))
+    return themes.agreement_with_editors(themed, inputs.read_or_empty("article_themes"))

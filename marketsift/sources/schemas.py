@@ -7,9 +7,14 @@ _BAR_VALUES = "open double, high double, low double, close double, adj_close dou
 _BAR = f"date date, {_BAR_VALUES}"
 _MEMBER = "symbol string, name string, sector string, subsector string"
 _CALL = "payload string, error string, fetched_at timestamp, ingestion_date date"
+_ARTICLE = """
+    article_id bigint, symbol string, pos int, title string, text string, url string,
+    publisheddate string, published_at string, site string, source string, fetched_at timestamp
+"""
 
 BRONZE_PRICES = f"symbol string, {_BAR}, ingestion_date date"
 BRONZE_UNIVERSE = f"{_MEMBER}, extra_fields map<string,string>, ingestion_date date"
+BRONZE_NEWS = f"{_ARTICLE}, response_id bigint, batch_no int"
 
 SILVER_PRICES = f"symbol string, {_BAR}"
 SILVER_UNIVERSE = (
@@ -19,6 +24,12 @@ SILVER_NEWS = """
     article_id bigint, symbol string, url string, title string, site string, sentiment int,
     published_ts timestamp, first_fetched_at timestamp, news_date date, n_versions bigint
 """
+STORIES = """
+    symbol string, story_key string, title string, site string, sentiment int,
+    published_ts timestamp, first_fetched_at timestamp, news_date date, n_versions bigint,
+    n_new_versions bigint, fetched_at timestamp, response_id bigint, article_id bigint, pos int,
+    batch_no int
+"""
 STORY_SKETCHES = "sector string, fetch_date date, sketch binary"
 MERGED_PRICES = f"{BRONZE_PRICES}, change_kind string"
 BAR_VERSIONS = f"""
@@ -36,6 +47,14 @@ SIGNALS = """
     flag_high_rvol boolean, flag_52w_high boolean, flag_52w_low boolean,
     event_flag_count int, interestingness_score double, passed boolean
 """
+SCREENS = """
+    run_date date, symbol string, signal_rank int, ret_1d double, z_ret_1d double, rvol_60 double,
+    event_flag_count int, interestingness_score double
+"""
+
+LEDGER = """
+    symbol string, first_date date, periods array<string>, version string, ingestion_date date
+"""
 
 REJECTED_PAGES = f"page_no bigint, response_id bigint, {_CALL}"
 REJECTED_PRICES = f"symbol string, response_id bigint, reason string, missing_keys string, {_CALL}"
@@ -47,11 +66,9 @@ INPUT_TABLES = {
     "news_payloads": f"response_id bigint, symbol string, {_CALL}",
     "bronze_prices": BRONZE_PRICES,
     "bronze_universe": f"{_MEMBER}, headquarter string, founded string, ingestion_date date",
-    "news_articles": """
-        article_id bigint, symbol string, pos int, title string, text string, url string,
-        publisheddate string, published_at string, site string, source string, fetched_at timestamp
-    """,
+    "news_articles": _ARTICLE,
     "article_labels": "article_id bigint, tone string",
+    "article_themes": "article_id bigint, editor_theme string",
     "earnings_reports": """
         report_id bigint, symbol string, period_end date, announced_at timestamp,
         eps_actual double, eps_estimate double, ingestion_date date

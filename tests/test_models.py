@@ -1,6 +1,7 @@
 """The learned models, against exact solutions or by their quality on held-out rows."""
 
 import json
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from marketsift.models import next_bar, themes, tone
 from marketsift.models.clusters import symbol_clusters
 from marketsift.models.factors import factor_shares
 from marketsift.models.similar_movers import Search, similar_movers
-from marketsift.operators.news import conform_stories
+from marketsift.operators.news import stories_with_text
 from marketsift.operators.universe import conform_universe
 from marketsift.plans import models
 from marketsift.sources.inputs import Inputs
@@ -90,10 +91,17 @@ def test_similar_movers_find_most_true_peers(spark, folder):
 def test_similar_movers_cope_with_noise_copies_and_crowded_cells(spark, as_if_large):
     profiles = random_profiles(600)
     profiles.iloc[:200] = profiles.iloc[0]
-    search = Search(panel_size=150, candidates_per_block=10, seekers_per_block=150)
+    search = Search(candidates_per_block=40, seekers_per_block=150)
     assert recall_of(similar_movers(as_frame(spark, profiles), search).toPandas(), profiles) >= 0.85
 
 
+def test_a_symbol_opposite_to_all_others_still_gets_its_peers(spark):
+    profiles = random_profiles(200)
+    profiles = unit_rows(profiles.iloc[0] + 0.01 * profiles)
+    profiles.iloc[0] *= -1
+    assert recall_of(similar_movers(as_frame(spark, profiles)).toPandas(), profiles) >= 0.85
+
+
 def test_with_few_symbols_all_others_are_peers(spark):
     profiles = random_profiles(4)
     assert recall_of(similar_movers(as_frame(spark, profiles)).toPandas(), profiles) == 1
@@ -241,6 +249,10 @@ def test_tone_model_beats_both_baselines_and_survives_reloading(spark, sample_fo
         predictions, "article_id", "predicted_tone"
     )
 
+    fallback = training.train_tone_model(archive, labels.limit(0), str(tmp_path))
+    reloaded = tone.predict_tone(archive, training.load_model(str(tmp_path)))
+    assert fetch(reloaded) == fetch(fallback, *reloaded.columns)
+
 
 @pytest.mark.parametrize(
     ("labelled_ids", "expected"),
@@ -299,6 +311,12 @@ def test_next_bar_model_beats_its_baselines_and_survives_reloading(spark, sample
         predictions,
     )
 
+    quiet = market_of(spark, [bar("A", number, 10.0) for number in range(70)])
+    fallback = training.train_next_bar_model(quiet, str(tmp_path))
+    examples = next_bar.next_bar_examples(quiet.signals(), quiet.trading_days())
+    reloaded = next_bar.predict_next_bar(examples, training.load_model(str(tmp_path)))
+    assert_same_rows(reloaded.drop("inputs"), fallback)
+
 
 def test_history_without_a_pass_predicts_none(spark, tmp_path):
     market = market_of(spark, [bar("A", number, 10.0) for number in range(70)])
@@ -322,7 +340,7 @@ def test_themes_recover_planted_topics_and_leave_out_names(spark):
         article(101, "Aldor", None),
         article(102, "Aldor", "Aldor raises yearly guidance", publisheddate=str(day(101))),
     ]
-    stories = conform_stories(frame(spark, "news_articles", rows))
+    stories = stories_with_text(frame(spark, "news_articles", rows))
     screen = frame(
         spark,
         "symbol string, run_date date, signal_rank int, interestingness_score double",
@@ -337,8 +355,34 @@ def test_themes_recover_planted_topics_and_leave_out_names(spark):
     ]
 
 
+def test_a_rare_theme_is_found_beside_5000_commoner_words_in_any_form_and_in_texts(spark):
+    common = ["".join(letters) + "ko" for letters in product("bcdfghjklmnpqrtvwxz", repeat=3)]
+    common = common[:5000]
+    titles = [(symbol, word, "Trading was orderly.") for word in common for symbol in "ABCDE"]
+    titles += [(symbol, "Trading halted", None) for symbol in "ABC"]
+    planted = [
+        ("A", "Shares downgraded", None),
+        ("B", "A downgrade of the share", None),
+        ("C", "Downgrading shares", None),
+        ("D", None, "Trading was orderly. Two downgrades followed."),
+        ("E", None, "Trading was orderly."),
+    ]
+    rows = [(number, *row) for number, row in enumerate(planted + titles)]
+    stories = frame(spark, "article_id bigint, symbol string, title string, text string", rows)
+    themed = themes.with_theme(stories.where("article_id < 5"), themes.discover_themes(stories))
+    assert [theme for _, theme in fetch(themed, "article_id", "theme")] == [
+        *["downgrade / shares"] * 4, None,
+    ]
+
+
+def test_themes_mostly_lie_within_one_of_the_editors(spark, sample_folder):
+    rows = models.news_theme_agreement(spark, sample_folder).toPandas()
+    assert (rows.purity * rows.n_labelled).sum() / rows.n_labelled.sum() > 0.75
+    assert rows.editor_theme.nunique() == 7
+
+
 def test_themes_of_the_sample_archive_gather_their_variants(spark, sample_folder):
-    stories = conform_stories(Inputs(spark, sample_folder).read("news_articles"))
+    stories = stories_with_text(Inputs(spark, sample_folder).read("news_articles"))
     themed = (
         themes.with_theme(stories, themes.discover_themes(stories))
         .select("title", "theme")
