@@ -1,5 +1,7 @@
 """The screen: each day's best-scoring symbols, their overview figures and their price histories."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from marketsift.operators.signals import BRIEF_COLUMNS, MEASURES, SCORE, SIGNAL_
 
 HISTORY_DAYS = 365
 
+# Up to so many picked symbols are named in the scan's filter; more are left to the join alone.
+_SYMBOLS_IN_FILTER = 1_000
+
 SCREEN_COLUMNS = (
     *SIGNAL_KEY, *MEASURES, "is_52w_high", "is_52w_low", "flag_200d_cross_up",
     "flag_200d_cross_down", "event_flag_count", SCORE, "signal_rank",
@@ -68,11 +73,43 @@ def overview(signals: DataFrame, size: int) -> DataFrame:
     )
 
 
+def screen_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Tell for each row of two sets of screens if it "entered", "left", "moved" or was "kept"."""
+    key = ["run_date", "symbol"]
+    old, new = (
+        screens.select(*key, "signal_rank", SCORE).toDF(*key, f"{age}_rank", f"{age}_score")
+        for screens, age in ((before, "old"), (after, "new"))
+    )
+    kind = (
+        F.when(F.isnull("old_rank"), "entered")
+        .when(F.isnull("new_rank"), "left")
+        .when(F.col("old_rank") != F.col("new_rank"), "moved")
+        .otherwise("kept")
+    )
+    return old.join(new, key, "full").select(
+        *key, kind.alias("change_kind"), "old_rank", "new_rank", "old_score", "new_score"
+    )
+
+
+def _narrowed(prices: DataFrame, picks: DataFrame, include_later_bars: bool) -> DataFrame:
+    """Bound the prices by constants, which unlike a join's columns reach the scan."""
+    first, last, n_picks = picks.agg(F.min("run_date"), F.max("run_date"), F.count("*")).first()
+    if first is None:
+        return prices.limit(0)
+    prices = prices.where(F.col("date") >= first - dt.timedelta(days=HISTORY_DAYS))
+    if not include_later_bars:
+        prices = prices.where(F.col("date") <= last)
+    if n_picks > _SYMBOLS_IN_FILTER:
+        return prices
+    return prices.where(F.col("symbol").isin([row.symbol for row in picks.collect()]))
+
+
 def price_history(
     picks: DataFrame, prices: DataFrame, include_later_bars: bool = False
 ) -> DataFrame:
-    """Give the year of closes and volumes that leads up to each picked symbol and run date."""
-    bars = prices.join(picks.select(*SIGNAL_KEY), "symbol")
+    """Give the year of closes and volumes that leads up to each stored pick's run date."""
+    picks = picks.select(*SIGNAL_KEY)
+    bars = _narrowed(prices, picks, include_later_bars).join(picks, "symbol")
     bars = bars.where(F.col("date") >= F.date_sub("run_date", HISTORY_DAYS))
     if not include_later_bars:
         bars = bars.where(F.col("date") <= F.col("run_date"))
