@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from marketsift.errors import MarketSiftError
 from marketsift.jobs import ingest, refresh, reports, signals, silver, training
+from marketsift.jobs.catch_up import catch_up
+from marketsift.jobs.news import adopt_archive, refresh_news
 from marketsift.market import Market
 from marketsift.operators import calendars, screen
 from marketsift.plans.catalog import QUERIES, run_query
@@ -19,6 +21,7 @@ from marketsift.session import get_session
 from marketsift.settings import DEFAULT_WORDING, DEFAULTS, Settings, Wording
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
+from marketsift.sources.partitions import PERIOD_STARTS
 from marketsift.streaming import fetch_health, news, news_windows, prices, universe
 from marketsift.streaming.feed import Feed
 
@@ -51,6 +54,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--retire-former-members": {
         "action": "store_true",
+        "default": None,
         "help": "mark symbols that left as inactive",
     },
     **{name: {"help": "replaces that passage of the bundles"} for name in _WORDING},
@@ -88,7 +92,9 @@ class Call:
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.options.lake, self.options.database, self.options.buckets)
+        given = self.options
+        layout = given.buckets, given.period, given.parts
+        return Lake(self.spark, given.lake, given.database, *layout)
 
     @cached_property
     def market(self) -> Market:
@@ -146,7 +152,7 @@ def _ingest_prices(call: Call) -> None:
 def _build_universe(call: Call) -> None:
     """Rebuild the symbol table."""
     silver.build_universe(
-        call.lake.bronze_universe.read(), call.lake, call.options.retire_former_members
+        call.lake.bronze_universe.read(), call.lake, call.settings.retire_former_members
     )
 
 
@@ -177,13 +183,27 @@ def _merge_prices(call: Call) -> None:
     silver.merge_new_snapshots(call.lake)
 
 
-@_command("refresh", "--input", "--lake")
+@_command("refresh", "--input", "--lake", "--retire-former-members")
 def _refresh(call: Call) -> None:
     """Ingest members and prices, then rebuild the symbol and price tables."""
-    refresh.refresh_lake(call.inputs, call.lake)
+    refresh.refresh_lake(call.inputs, call.lake, call.settings)
 
 
-@_command("daily", "--input", "--lake", "--run-date", "--min-score", *_WORDING)
+@_command("adopt-news", "--input", "--lake")
+def _adopt_news(call: Call) -> None:
+    """Start the lake's article archive and story table from the input folder's articles."""
+    adopt_archive(call.inputs, call.lake)
+
+
+@_command("refresh-news", "--input", "--lake")
+def _refresh_news(call: Call) -> None:
+    """Archive the newly landed news responses and merge them into the story table."""
+    refresh_news(call.inputs, call.lake)
+
+
+@_command(
+    "daily", "--input", "--lake", "--run-date", "--min-score", "--retire-former-members", *_WORDING
+)
 def _daily(call: Call) -> None:
     """Refresh the lake and publish the day's reports and bundles."""
     briefs = refresh.refresh_and_report(call.inputs, call.lake, call.settings, call.wording)
@@ -212,7 +232,7 @@ def _screen(call: Call) -> None:
 
 @_command("symbol", "symbol", "--input", "--lake", "--run-date")
 def _symbol(call: Call) -> None:
-    """Print one symbol's caption, summary, article cards and signal row as Markdown."""
+    """Print one symbol's caption, summary, article cards, prices and signal row as Markdown."""
     print(reports.symbol_page(call.market, call.inputs.read("news_payloads"), call.options.symbol))
 
 
@@ -229,11 +249,16 @@ def _backfill(call: Call) -> None:
     signals.backfill_signals(call.market, call.lake.signals, call.options.start, call.options.end)
 
 
-@_command("update-signals", "--lake")
+@_command("catch-up", "--lake", "--retire-former-members")
+def _catch_up(call: Call) -> None:
+    """Apply new, late and rerun snapshots to silver, signals and screens; count screen changes."""
+    _show(catch_up(call.lake, call.settings).screen_changes.groupBy("change_kind").count())
+
+
+@_command("update-signals", "--lake", "--retire-former-members")
 def _update_signals(call: Call) -> None:
-    """Update the stored signals with the snapshots taken since, after a refresh."""
-    revised = signals.catch_up_signals(call.lake, call.settings)
-    _show(revised.groupBy("change_kind").count())
+    """Catch up likewise, but count the signal rows that changed."""
+    _show(catch_up(call.lake, call.settings).revisions.groupBy("change_kind").count())
 
 
 @_command("train-tone", "--input", "--output")
@@ -274,6 +299,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--settings", help="a TOML file of lookbacks and thresholds")
     parser.add_argument("--database", default="default", help="where the lake's tables are named")
     parser.add_argument("--buckets", type=int, help="bucket the symbol and price tables by symbol")
+    parser.add_argument(
+        "--period", choices=PERIOD_STARTS, default=Lake.period, help="a dated table's partitions"
+    )
+    parser.add_argument(
+        "--parts", type=int, default=Lake.n_parts, help="how many partitions other tables have"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,41 +20,58 @@ from marketsift.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def _accepted_days(judged: DataFrame, is_accepted: Column, what: str) -> list[dt.date]:
-    """Log how many judged responses failed, and fetch the days that have an accepted one."""
-    days, n_rejected = judged.agg(
-        F.collect_set(F.when(is_accepted, F.col("ingestion_date"))), F.count_if(~is_accepted)
-    ).first()
-    if not days:
+class _Tally(NamedTuple):
+    """The days that have an accepted response, those that have a rejected one, and how many."""
+
+    accepted_days: list[dt.date]
+    rejected_days: list[dt.date]
+    n_rejected: int
+
+
+def _quarantine(judged: DataFrame, is_accepted: Column, quarantine: Snapshots) -> _Tally:
+    """Replace the quarantine of every judged day, also where nothing is rejected any more."""
+    day = F.col("ingestion_date")
+    figures = judged.agg(
+        F.collect_set(F.when(is_accepted, day)),
+        F.collect_set(F.when(~is_accepted, day)),
+        F.count_if(~is_accepted),
+    )
+    tally = _Tally(*figures.first())
+    quarantine.write(judged.where(~is_accepted), {*tally.accepted_days} - {*tally.rejected_days})
+    return tally
+
+
+def _accepted_days(tally: _Tally, what: str) -> list[dt.date]:
+    if not tally.accepted_days:
         raise NoDataError(
-            f"no {what} is usable ({n_rejected} rejected); the snapshots are unchanged"
+            f"no {what} is usable ({tally.n_rejected} rejected); the snapshots are unchanged"
         )
-    if n_rejected:
-        log.warning("%d requests have no usable %s; see the quarantine", n_rejected, what)
-    return days
+    if tally.n_rejected:
+        log.warning("%d requests have no usable %s; see the quarantine", tally.n_rejected, what)
+    return tally.accepted_days
 
 
 def ingest_universe(inputs: Inputs, lake: Lake) -> DataFrame:
     """Write one universe snapshot per day of landed member responses, and read them back.
 
-    Pages without a usable response go to the quarantine.
+    Pages without a usable response go to the quarantine. If none is usable, the job then fails.
     """
     pages = materialize(payloads.judge_member_pages(inputs.read("member_payloads")))
-    days = _accepted_days(pages, F.col("usable"), "member response")
-    lake.rejected_pages.replace_days(
-        pages.where(~F.col("usable")), list_days(pages, "ingestion_date")
-    )
+    tally = _quarantine(pages, F.col("usable"), lake.rejected_pages)
+    days = _accepted_days(tally, "member response")
     lake.bronze_universe.write(payloads.listed_members(pages))
     return lake.bronze_universe.read_days(days)
 
 
-def quarantine_price_responses(responses: DataFrame, members: DataFrame, lake: Lake) -> DataFrame:
-    """Judge each member's response of each day, quarantine the bad ones and return all verdicts."""
+def _judge_prices(responses: DataFrame, members: DataFrame) -> DataFrame:
     days = list_days(responses, "ingestion_date")
     expected = payloads.expected_price_responses(responses, members, days)
-    judged = materialize(payloads.judge_price_responses(expected))
-    lake.rejected_prices.replace_days(payloads.rejected_responses(judged), days)
-    return judged
+    return materialize(payloads.judge_price_responses(expected))
+
+
+def quarantine_price_responses(responses: DataFrame, members: DataFrame, lake: Lake) -> None:
+    """Judge each member's response of each day, and quarantine the bad ones."""
+    _quarantine(_judge_prices(responses, members), F.isnull("reason"), lake.rejected_prices)
 
 
 def ingest_prices(inputs: Inputs, lake: Lake) -> DataFrame:
@@ -62,27 +80,43 @@ def ingest_prices(inputs: Inputs, lake: Lake) -> DataFrame:
     If nothing is accepted the job fails with only the quarantine written, which tells why.
     """
     members = current_members(lake.bronze_universe.read_newest())
-    judged = quarantine_price_responses(inputs.read("price_payloads"), members, lake)
-    days = _accepted_days(judged, F.isnull("reason"), "price response")
+    judged = _judge_prices(inputs.read("price_payloads"), members)
+    tally = _quarantine(judged, F.isnull("reason"), lake.rejected_prices)
+    days = _accepted_days(tally, "price response")
     lake.bronze_prices.write(payloads.accepted_bars(judged))
     return lake.bronze_prices.read_days(days)
 
 
+def ingest_price_reruns(inputs: Inputs, lake: Lake) -> None:
+    """Replace the stored price snapshots of the days that have accepted responses, and add none."""
+    members = current_members(lake.bronze_universe.read())
+    is_rerun = F.col("ingestion_date").isin(lake.bronze_prices.days())
+    judged = _judge_prices(inputs.read("price_payloads").where(is_rerun), members)
+    _quarantine(judged, F.isnull("reason"), lake.rejected_prices)
+    lake.bronze_prices.write(payloads.accepted_bars(judged))
+
+
 def _add_missing_days(rows: DataFrame, snapshots: Snapshots) -> None:
     snapshots.write(rows.where(~F.col("ingestion_date").isin(snapshots.days())))
 
 
-def adopt_snapshots(inputs: Inputs, lake: Lake) -> None:
-    """Start a lake from the bronze tables of an input folder. Days that it already has stay."""
-    _add_missing_days(
-        payloads.fold_extra_fields(inputs.read("bronze_universe")), lake.bronze_universe
+def adopt_snapshots(inputs: Inputs, lake: Lake, only: Column | None = None) -> None:
+    """Copy the bronze tables of an input folder, or ``only`` some days. Stored days stay."""
+    universe, prices = (
+        inputs.read(name).where(F.lit(True) if only is None else only)
+        for name in ("bronze_universe", "bronze_prices")
     )
-    _add_missing_days(inputs.read("bronze_prices"), lake.bronze_prices)
+    _add_missing_days(payloads.fold_extra_fields(universe), lake.bronze_universe)
+    _add_missing_days(prices, lake.bronze_prices)
+
 
+def import_flat_universe(folder: str, lake: Lake) -> DataFrame:
+    """Copy universe snapshots from the flat layout into the lake, with whatever fields each has.
 
-def import_flat_universe(folder: str, lake: Lake) -> None:
-    """Copy universe snapshots from the flat layout into the lake, with whatever fields each has."""
+    Returns what the lake then holds, with the usual vendor fields as columns.
+    """
     lake.bronze_universe.write(read_flat_snapshots(lake.spark, folder, payloads.fold_extra_fields))
+    return payloads.unfold_extra_fields(lake.bronze_universe.read())
 
 
 def import_flat_prices(folder: str, lake: Lake) -> DataFrame:

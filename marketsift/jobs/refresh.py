@@ -1,44 +1,29 @@
 """The daily run. Every step replaces its own output whole, so a restart is simply another run."""
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
-from marketsift.errors import StepError
 from marketsift.jobs.ingest import ingest_prices, ingest_universe
 from marketsift.jobs.reports import publish_reports
 from marketsift.jobs.silver import build_prices, build_universe
+from marketsift.jobs.steps import step
 from marketsift.market import Market
 from marketsift.settings import DEFAULT_WORDING, DEFAULTS, Settings, Wording
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 
-log = logging.getLogger(__name__)
-
-
-@contextmanager
-def _step(name: str) -> Iterator[None]:
-    log.info("starting step '%s'", name)
-    try:
-        yield
-    except Exception as error:
-        raise StepError(name, error) from error
-
 
-def refresh_lake(inputs: Inputs, lake: Lake) -> None:
+def refresh_lake(inputs: Inputs, lake: Lake, settings: Settings = DEFAULTS) -> None:
     """Ingest the landed members and prices, then rebuild both silver tables.
 
     Stops at the first error with a ``StepError`` that names the step. Finished steps stay.
     """
-    with _step("ingest universe"):
+    with step("ingest universe"):
         ingest_universe(inputs, lake)
-    with _step("ingest prices"):
+    with step("ingest prices"):
         ingest_prices(inputs, lake)
-    with _step("build universe"):
-        build_universe(lake.bronze_universe.read(), lake)
-    with _step("build prices"):
+    with step("build universe"):
+        build_universe(lake.bronze_universe.read(), lake, settings.retire_former_members)
+    with step("build prices"):
         build_prices(lake.bronze_prices.read(), lake)
 
 
@@ -46,8 +31,8 @@ def refresh_and_report(
     inputs: Inputs, lake: Lake, settings: Settings = DEFAULTS, wording: Wording = DEFAULT_WORDING
 ) -> DataFrame:
     """Refresh the lake, publish the day's reports under ``reports`` and return the briefs."""
-    refresh_lake(inputs, lake)
-    with _step("publish reports"):
+    refresh_lake(inputs, lake, settings)
+    with step("publish reports"):
         market = Market.from_lake(lake, settings)
         return publish_reports(
             market, inputs.read("news_payloads"), lake.path("reports"), wording=wording

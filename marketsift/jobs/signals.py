@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from marketsift.errors import InvalidDateError
 from marketsift.market import Market
-from marketsift.operators.signals import revisions
-from marketsift.settings import DEFAULTS, DateLike, Settings, to_date
-from marketsift.sources.lake import Lake
+from marketsift.operators.features import bars_within_reach
+from marketsift.operators.signals import all_signals, revisions
+from marketsift.settings import DateLike, to_date
 from marketsift.sources.scratch import materialize
-from marketsift.sources.upsert_table import UpsertTable
+from marketsift.sources.tables import UpsertTable
 
 
 def backfill_signals(
@@ -31,45 +31,45 @@ def backfill_signals(
     if last:
         in_range &= F.col("run_date") <= last
         market = replace(market, prices=market.prices.where(F.col("date") <= last))
-    table.replace(table.read().where(in_range), market.signals().where(in_range))
-    return table.read().where(in_range)
-
-
-def _within_reach(signals: DataFrame, touched: DataFrame) -> DataFrame:
-    return signals.join(touched, "symbol").where(F.col("run_date") >= F.col("touched_from"))
+    table.replace(table.read_periods(first, last).where(in_range), market.signals().where(in_range))
+    return table.read_periods(first, last).where(in_range)
 
 
 def _touched_symbols(snapshot: DataFrame) -> DataFrame:
     return materialize(snapshot.groupBy("symbol").agg(F.min("date").alias("touched_from")))
 
 
-def _recompute(market: Market, touched: DataFrame) -> DataFrame:
-    narrowed = replace(market, universe=market.universe.join(touched, "symbol", "left_semi"))
-    return _within_reach(narrowed.signals(), touched)
+def _stored_and_recomputed(
+    market: Market, table: UpsertTable, touched: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the touched symbols from their ``touched_from`` on, as stored and as due."""
+    first = touched.agg(F.min("touched_from")).first()[0]
+    if first is None:
+        return table.read_partitions([]), table.read_partitions([])
+    is_affected = F.col("run_date") >= F.col("touched_from")
+    stored = table.read_periods(first).join(touched, "symbol").where(is_affected)
+    bars = bars_within_reach(market.bars().join(touched, "symbol"), "touched_from", market.settings)
+    recomputed = all_signals(bars, market.settings).where(is_affected)
+    return stored.select(table.columns), recomputed.select(table.columns)
 
 
-def update_signals(market: Market, table: UpsertTable, snapshot: DataFrame) -> DataFrame:
-    """Bring stored signals up to date with a snapshot that ``market`` already includes.
+def recompute_signals(market: Market, table: UpsertTable, touched: DataFrame) -> DataFrame:
+    """Compute each ``touched`` symbol's signals again from its ``touched_from`` on.
 
-    Only the snapshot's symbols are computed again, from their earliest bar in it, and only rows
-    that come out different are written. Returns the rows that are new or noticeably revised.
+    Only the bars that those rows can see are scored, and only periods with a row that comes out
+    different are written. Returns the rows that are new, removed or noticeably revised.
     """
-    touched = _touched_symbols(snapshot)
-    before = _within_reach(table.read(), touched)
-    table.replace(before, _recompute(market, touched))
-    return revisions(before, _within_reach(table.read(), touched))
+    before, after = map(materialize, _stored_and_recomputed(market, table, touched))
+    table.replace(before, after)
+    return revisions(before, after)
 
 
-def catch_up_signals(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
-    """Update a refreshed lake's signals with every snapshot taken since their newest date.
-
-    This sees what snapshots hold, not what a rerun took out of one. After such a rerun, backfill.
-    """
-    snapshots = lake.bronze_prices.read_since(lake.signals.read().agg(F.max("run_date")).first()[0])
-    return update_signals(Market.from_lake(lake, settings), lake.signals, snapshots)
+def update_signals(market: Market, table: UpsertTable, snapshot: DataFrame) -> DataFrame:
+    """Bring stored signals up to date with an added snapshot that ``market`` already includes."""
+    return recompute_signals(market, table, _touched_symbols(snapshot))
 
 
 def update_alerts(market: Market, table: UpsertTable, snapshot: DataFrame) -> None:
     """Like ``update_signals``, for a table of passing rows. One that stops passing is withdrawn."""
-    touched = _touched_symbols(snapshot)
-    table.replace(_within_reach(table.read(), touched), _recompute(market, touched).where("passed"))
+    stored, recomputed = _stored_and_recomputed(market, table, _touched_symbols(snapshot))
+    table.replace(stored, recomputed.where("passed"))

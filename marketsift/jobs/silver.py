@@ -9,7 +9,7 @@ from marketsift.operators.news import conform_stories
 from marketsift.operators.universe import conform_universe, membership_periods
 from marketsift.sources.datasets import require_rows
 from marketsift.sources.lake import Lake
-from marketsift.sources.upsert_table import UpsertTable
+from marketsift.sources.tables import UpsertTable
 
 
 def build_universe(
@@ -46,18 +46,42 @@ def compact_prices(snapshots: DataFrame, lake: Lake) -> DataFrame:
     return lake.bar_versions.replace(bar_versions(snapshots))
 
 
+def _bars_of_periods(lake: Lake, periods: list[str]) -> DataFrame:
+    """Read the snapshot rows of some periods. The plain bound lets the scan skip older files."""
+    is_within = lake.by_period("date").value.isin(periods)
+    return lake.bronze_prices.read().where((F.col("date") >= min(periods)) & is_within)
+
+
+def rebuild_periods(lake: Lake, periods: list[str]) -> None:
+    """Rebuild some periods of ``silver_price_daily``, or all of a table that has no partitions."""
+    table = lake.silver_prices
+    if periods and table.is_partitioned():
+        table.overwrite(conform_prices(_bars_of_periods(lake, periods)), periods)
+    elif periods:
+        table.overwrite(conform_prices(lake.bronze_prices.read()))
+
+
 def merge_prices(snapshot: DataFrame, table: UpsertTable) -> DataFrame:
     """Upsert snapshot rows of any age into a price table, without reading other snapshots.
 
-    Only the stored bars within the snapshot's dates are looked at, and only winners are written.
+    Only the periods in which the snapshot has bars are read, and only those with a winner written.
     """
-    first_date, last_date = snapshot.agg(F.min("date"), F.max("date")).first()
-    rivals = table.read().where(F.col("date").between(F.lit(first_date), F.lit(last_date)))
+    rivals = table.read_partitions(table.partitioning.values_in(snapshot))
     table.upsert(bar_changes(rivals, snapshot))
     return table.read()
 
 
 def merge_new_snapshots(lake: Lake) -> DataFrame:
-    """Bring the lake's merged price table up to date from the snapshots that it has not seen."""
-    newest_merged = lake.merged_prices.read().agg(F.max("ingestion_date")).first()[0]
-    return merge_prices(lake.bronze_prices.read_since(newest_merged), lake.merged_prices)
+    """Bring the lake's merged price table up to date with new, late and replaced snapshots.
+
+    A bar that a rerun no longer has falls back to its newest other version, or goes.
+    """
+    backlog, table = lake.price_backlog("merge_prices"), lake.merged_prices
+    if periods := backlog.periods():
+        stored = table.read_partitions(periods)
+        is_withdrawn = F.col("ingestion_date").isin(backlog.rerun_days)
+        arrivals = _bars_of_periods(lake, periods) if backlog.rerun_days else backlog.rows
+        winners = bar_changes(stored.where(~is_withdrawn), arrivals)
+        table.replace(stored.where(is_withdrawn), winners)
+    backlog.settle()
+    return table.read()

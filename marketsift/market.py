@@ -45,7 +45,8 @@ class Market:
         cls, prices: DataFrame, universe: DataFrame, settings: Settings = DEFAULTS
     ) -> "Market":
         """Conform raw price and universe snapshots on the fly."""
-        return cls(conform_prices(prices), conform_universe(universe), settings)
+        members = conform_universe(universe, settings.retire_former_members)
+        return cls(conform_prices(prices), members, settings)
 
     @classmethod
     def from_folder(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from marketsift.functions.dates import utc_date
 from marketsift.functions.text import words
 from marketsift.operators.news import with_sentiment
-from marketsift.operators.universe import with_sectors
+from marketsift.operators.skew import salted_join
+from marketsift.operators.universe import sector_name
 from marketsift.sources.scratch import materialize
 
 MIN_TERM_LENGTH = 4
@@ -20,10 +21,9 @@ def story_sketches(archive: DataFrame, universe: DataFrame) -> DataFrame:
     mentions = archive.where(F.col("url") != "").select(
         "symbol", utc_date("fetched_at").alias("fetch_date"), F.xxhash64("url").alias("story")
     )
-    # Adaptive execution splits a much-covered symbol's join only against a stored table.
     return (
-        with_sectors(mentions, materialize(universe))
-        .groupBy("sector", "fetch_date")
+        salted_join(mentions, universe.select("symbol", "sector"), "symbol", "story", "left")
+        .groupBy(sector_name("sector").alias("sector"), "fetch_date")
         .agg(F.hll_sketch_agg("story", _SKETCH_SIZE_LOG2).alias("sketch"))
     )
 

@@ -74,6 +74,12 @@ def fold_extra_fields(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def unfold_extra_fields(snapshots: DataFrame) -> DataFrame:
+    """Give the usual ``extra_fields`` a column each, which is null where a row lacks the field."""
+    extras = (F.col("extra_fields")[key].alias(name) for name, key in _EXTRA_MEMBER_KEYS.items())
+    return snapshots.select(*_MEMBER_KEYS, *extras, "ingestion_date")
+
+
 def latest_price_responses(responses: DataFrame, members: DataFrame) -> DataFrame:
     """Keep the latest response per member and day."""
     return (
@@ -93,13 +99,17 @@ def expected_price_responses(
     return requests.join(latest, list(PRICE_REQUEST), "left")
 
 
-def _bar_texts(bar: Column) -> Column:
-    """Pick a decoded bar's fields as text, given the ``keys`` that occur in its response."""
+def _typed_bar(bar: Column) -> Column:
+    """Read a decoded bar's fields, given the ``keys`` that occur in its response."""
     adjusted_key = F.coalesce(
         *(F.when(F.array_contains("keys", key), key) for key in _ADJUSTED_CLOSE_KEYS)
     )
-    required = (bar[key].alias(key) for key in _REQUIRED_BAR_KEYS)
-    return F.struct(*required, bar[adjusted_key].alias("adj_close"))
+    key_of = {name: name for name in PRICE_FIELDS} | {"adj_close": adjusted_key}
+    return F.struct(
+        parse_date(bar["date"]).alias("date"),
+        *(parse_double(bar[key]).alias(name) for name, key in key_of.items()),
+        parse_long(bar["volume"]).alias("volume"),
+    )
 
 
 def _has_bad_date(bar: Column) -> Column:
@@ -107,7 +117,7 @@ def _has_bad_date(bar: Column) -> Column:
 
 
 def judge_price_responses(responses: DataFrame) -> DataFrame:
-    """Give each response either its ``bars``, still as text, or a ``reason`` to reject it.
+    """Give each response either its typed ``bars`` or a ``reason`` to reject it.
 
     A key is present if any bar has it, and the source of ``adj_close`` is chosen once per
     response, so adjusted and raw closes never mix. Only rejects keep their raw ``payload``.
@@ -140,20 +150,14 @@ def judge_price_responses(responses: DataFrame) -> DataFrame:
             F.when(F.col("reason") == "missing_columns", F.array_join(missing, ","))
             .alias("missing_keys"),
             F.when(F.isnotnull("reason"), payload).alias("payload"),
-            F.when(F.isnull("reason"), F.transform(raw_bars, _bar_texts)).alias("bars"),
+            F.when(F.isnull("reason"), F.transform(raw_bars, _typed_bar)).alias("bars"),
         )
     )
 
 
 def accepted_bars(judged: DataFrame) -> DataFrame:
     """Give one typed snapshot row per accepted bar, under the symbol that was asked for."""
-    return judged.select(*PRICE_REQUEST, F.inline("bars")).select(
-        "symbol",
-        parse_date(F.col("date")).alias("date"),
-        *(parse_double(F.col(name)).alias(name) for name in PRICE_FIELDS),
-        parse_long(F.col("volume")).alias("volume"),
-        "ingestion_date",
-    )
+    return judged.select("symbol", F.inline("bars"), "ingestion_date")
 
 
 def rejected_responses(judged: DataFrame) -> DataFrame:
@@ -173,16 +177,22 @@ def current_news_responses(responses: DataFrame) -> DataFrame:
     return latest_per_key(candidates, ["symbol"], NEWS_RESPONSE_ORDER)
 
 
-def decode_articles(responses: DataFrame, limit: int) -> DataFrame:
-    """Give the articles among the first ``limit`` elements of each body, with their ``pos``."""
-    elements = F.slice(records(F.col("payload"), _ARTICLES_KEY), 1, limit)
+def decode_articles(responses: DataFrame, limit: int | None, *carried: str) -> DataFrame:
+    """Give the articles among the first ``limit`` elements of each body, or among all.
+
+    They have their ``pos``, their response's symbol and its ``carried`` columns.
+    """
+    elements = records(F.col("payload"), _ARTICLES_KEY)
+    if limit is not None:
+        elements = F.slice(elements, 1, limit)
     return (
-        responses.select("symbol", F.posexplode(elements).alias("pos", "article"))
+        responses.select("symbol", *carried, F.posexplode(elements).alias("pos", "article"))
         .where(F.isnotnull("article"))
         .select(
             "symbol",
             "pos",
             *(F.col("article")[key].alias(name) for name, key in _ARTICLE_KEYS.items()),
+            *carried,
         )
     )
 

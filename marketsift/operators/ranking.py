@@ -72,7 +72,7 @@ def with_position(
         F.sum("n_rows").over(group).alias("group_size"),
     )
     return (
-        sliced.join(materialize(offsets), [*groups, "_slice"])
+        sliced.join(offsets, [*groups, "_slice"])
         .withColumn("position", F.col("_serial") + F.col("_offset"))
         .select(*rows.columns, "position", "group_size")
     )

@@ -123,7 +123,7 @@ def best_of_runs(runs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def revisions(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """List the recomputed signal rows that are "new" or were noticeably "revised"."""
+    """List the signal rows that are "new", were "removed" or were noticeably "revised"."""
 
     def outcome(signals: DataFrame, age: str) -> DataFrame:
         names = {
@@ -133,10 +133,14 @@ def revisions(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
         }
         return signals.select(*SIGNAL_KEY, *names).withColumnsRenamed(names)
 
-    paired = outcome(recomputed, "new").join(outcome(stored, "old"), list(SIGNAL_KEY), "left")
+    paired = outcome(recomputed, "new").join(outcome(stored, "old"), list(SIGNAL_KEY), "full")
     score_moved = F.abs(F.col("new_score") - F.col("old_score")) > _NOTABLE_REVISION
     flags_changed = F.col("new_flag_count") != F.col("old_flag_count")
-    kind = F.when(F.isnull("old_score"), "new").when(score_moved | flags_changed, "revised")
+    kind = (
+        F.when(F.isnull("old_score"), "new")
+        .when(F.isnull("new_score"), "removed")
+        .when(score_moved | flags_changed, "revised")
+    )
     return paired.where(kind.isNotNull()).select(
         *SIGNAL_KEY, kind.alias("change_kind"), "old_score", "new_score",
         "old_flag_count", "new_flag_count", "old_passed", "new_passed",

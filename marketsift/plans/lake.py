@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.jobs import ingest, refresh, silver
+from marketsift.jobs.catch_up import catch_up
 from marketsift.market import Market
 from marketsift.operators import bars, calendars, payloads, quality, universe
+from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.datasets import require_rows
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
@@ -76,11 +78,19 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return lake.silver_prices.read().join(companies, "symbol", "left").fillna({"is_active": False})
 
 
+def lake_catch_up(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Let the snapshots of odd days land late, catch up, and show how the past screens changed."""
+    inputs, lake = Inputs(spark, folder), Lake.temporary(spark)
+    ingest.adopt_snapshots(inputs, lake, only=F.day("ingestion_date") % 2 == 0)
+    catch_up(lake, settings)
+    ingest.adopt_snapshots(inputs, lake)
+    return catch_up(lake, settings).screen_changes
+
+
 def silver_price_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newest snapshot into a price table of the earlier ones, and mark what changed."""
-    snapshots, table = Inputs(spark, folder).read(
-        "bronze_prices"
-    ), Lake.temporary(spark).merged_prices
+    snapshots = Inputs(spark, folder).read("bronze_prices")
+    table = Lake.temporary(spark).merged_prices
     silver.merge_prices(calendars.earlier_snapshots(snapshots), table)
     merged = silver.merge_prices(calendars.newest_snapshot(snapshots), table)
     is_touched = F.col("ingestion_date") == calendars.newest_day(snapshots)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.jobs import silver
+from marketsift.jobs.news import adopt_archive, refresh_news
 from marketsift.market import Market
 from marketsift.operators import (
     catalysts,
@@ -15,6 +16,7 @@ from marketsift.operators import (
     payloads,
     spillover,
 )
+from marketsift.operators.stories import STORY_COLUMNS
 from marketsift.operators.universe import conform_universe
 from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
@@ -61,6 +63,13 @@ def silver_news(spark: SparkSession, folder: str) -> DataFrame:
     return silver.build_news(_archive(spark, folder), Lake.temporary(spark))
 
 
+def news_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Add all landed news responses to the archive, and merge them into the story table."""
+    inputs, lake = Inputs(spark, folder), Lake.temporary(spark)
+    adopt_archive(inputs, lake)
+    return refresh_news(inputs, lake).select(*STORY_COLUMNS)
+
+
 def lexicon_phrase_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Audit each sentiment phrase against the archive and the editors' labels."""
     return news.audit_lexicon(_archive(spark, folder), Inputs(spark, folder).read("article_labels"))

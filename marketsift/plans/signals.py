@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketsift.jobs.catch_up import catch_up
+from marketsift.jobs.ingest import adopt_snapshots, ingest_price_reruns
 from marketsift.jobs.signals import backfill_signals, update_signals
 from marketsift.market import Market
 from marketsift.operators import calendars, features, requests, screen, signals
@@ -38,6 +40,17 @@ def signal_revisions(spark: SparkSession, folder: str, settings: Settings = DEFA
     return update_signals(Market.from_folder(spark, folder, settings), table, snapshot)
 
 
+def signal_rerun_revisions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Update stored signals after reruns replaced snapshots, and list the rows that changed."""
+    inputs, lake = Inputs(spark, folder), Lake.temporary(spark)
+    adopt_snapshots(inputs, lake)
+    catch_up(lake, settings)
+    ingest_price_reruns(inputs, lake)
+    return catch_up(lake, settings).revisions
+
+
 def best_signal_dedup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the signal runs before and after the newest snapshot, keeping the higher score."""
     kept = ("z_ret_1d", "rvol_60", "event_flag_count", SCORE)

@@ -1,4 +1,4 @@
-SELECT symbol, response_id, CASE WHEN json_valid(payload) THEN payload::JSON END AS body
+SELECT symbol, response_id
 FROM news_payloads
 WHERE error IS NULL
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, response_id DESC) = 1

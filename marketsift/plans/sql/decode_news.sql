@@ -1,11 +1,4 @@
--- uses: current_news_responses
-WITH lists AS (
-    SELECT symbol, json_extract(
-        CASE WHEN json_type(body) = 'OBJECT' THEN body -> 'items' ELSE body END, '$[*]') AS elements
-    FROM current_news_responses
-)
-SELECT symbol, pos::INT AS pos, a ->> 'title' AS title, a ->> 'text' AS text, a ->> 'url' AS url,
-       a ->> 'publishedDate' AS publisheddate, a ->> 'published_at' AS published_at,
-       a ->> 'site' AS site, a ->> 'source' AS source
-FROM (SELECT symbol, unnest(elements) AS a, generate_subscripts(elements, 1) - 1 AS pos FROM lists)
-WHERE pos < 50 AND json_type(a) = 'OBJECT'
+-- uses: landed_articles, current_news_responses
+SELECT * EXCLUDE (response_id, fetched_at)
+FROM landed_articles SEMI JOIN current_news_responses USING (response_id)
+WHERE pos < 50

@@ -18,6 +18,7 @@ class Settings:
     """
 
     run_date: DateLike | None = None
+    retire_former_members: bool = False
 
     price_lookback_days: int = 252
     ret_lookback_days: int = 60
@@ -42,6 +43,11 @@ class Settings:
     articles_per_symbol: int = 50
     calls_per_minute: int = 750
 
+    # A stream's state partitions, by default the session's shuffle partitions, and the shards over
+    # which it spreads one symbol in a join. Neither can change once the stream has run.
+    stream_partitions: int | None = None
+    stream_symbol_shards: int = 8
+
     def __post_init__(self):
         if min(self.price_lookback_days, self.ret_lookback_days, self.vol_lookback_days) < 2:
             raise InvalidSettingsError("a lookback must be at least 2 days to cover an earlier bar")

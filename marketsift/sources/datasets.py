@@ -1,8 +1,12 @@
-"""The kinds of Parquet dataset in a lake, and how each is replaced."""
+"""Parquet datasets with a declared schema, and those that hold one snapshot per day."""
 
 import datetime as dt
+import hashlib
+import re
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from marketsift.errors import NoDataError
 from marketsift.sources import files
+from marketsift.sources.partitions import Partitioning
+
+_FILE_OF_DAY = re.compile(r".*/ingestion_date=([\d-]+)/(.+)")
 
 
 def require_rows(rows: DataFrame, problem: str) -> None:
@@ -26,31 +33,61 @@ class Dataset:
     path: str
     schema: str
 
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
+    def columns(self) -> list[str]:
+        """The declared column names."""
+        return self._fields.names
+
     def read(self) -> DataFrame:
         """Read all rows; there are none before the first write."""
         return files.read_or_empty(self.spark, self.path, self.schema)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the dataset's columns in the declared order and types."""
-        declared = StructType.fromDDL(self.schema)
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
 
 
 class Snapshots(Dataset):
-    """A dataset with one partition per ``ingestion_date``."""
+    """A dataset with one partition per ``ingestion_date``, which a stream may split further."""
 
     def days(self) -> list[dt.date]:
         """List the stored days, oldest first, from the folder names alone."""
         folders = files.glob(self.spark, self.path, "ingestion_date=????-??-??")
         return [dt.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
+    def folder(self, day: dt.date) -> str:
+        """Where a day's snapshot lies."""
+        return f"{self.path}/ingestion_date={day}"
+
+    def versions(self) -> dict[dt.date, str]:
+        """A digest of each day's file names, which every write of that day changes."""
+        digests = defaultdict(hashlib.sha256)
+        for path in sorted(self.read().inputFiles()):
+            day, name = _FILE_OF_DAY.fullmatch(path).groups()
+            digests[dt.date.fromisoformat(day)].update(name.encode())
+        return {day: digest.hexdigest() for day, digest in digests.items()}
+
+    def read(self) -> DataFrame:
+        """Read all days; there are no rows before the first write."""
+        return self.read_days(self.days())
+
     def read_days(self, days: Iterable[dt.date]) -> DataFrame:
         """Read the given days and no other files."""
-        return self.read().where(F.col("ingestion_date").isin(*days))
-
-    def read_since(self, first_day: dt.date | None) -> DataFrame:
-        """Read the snapshots from a day on, or all of them."""
-        return self.read().where(F.col("ingestion_date") >= first_day) if first_day else self.read()
+        wanted = set(days) & set(self.days())
+        parts = files.glob(self.spark, self.path, "ingestion_date=????-??-??/*=*")
+        split = {dt.date.fromisoformat(_FILE_OF_DAY.fullmatch(part)[1]) for part in parts}
+        # One scan cannot read folders of different depths.
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        scans = [
+            reader.parquet(*map(self.folder, sorted(alike))).select(self.columns)
+            for alike in (wanted - split, wanted & split)
+            if alike
+        ]
+        return reduce(DataFrame.union, scans or [files.empty_table(self.spark, self.schema)])
 
     def read_newest(self) -> DataFrame:
         """Read the newest snapshot, or raise ``NoDataError`` if there is none."""
@@ -59,46 +96,27 @@ class Snapshots(Dataset):
             raise NoDataError(f"there is no snapshot in {self.path}")
         return self.read_days(days[-1:])
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the snapshot of every day that has rows, and leave the other days."""
-        writer = self.conform(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="ingestion_date")
+    def write(self, rows: DataFrame, emptied: Iterable[dt.date] = ()) -> None:
+        """Replace the snapshot of every day that has rows, empty some others and leave the rest."""
+        by_day = Partitioning("ingestion_date", F.col("ingestion_date"))
+        by_day.overwrite(by_day.clustered(self.conform(rows)), self.path, map(str, emptied))
 
     def replace_days(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
         """Like ``write``, but a stored day among ``days`` that has no rows any more is emptied."""
         emptied = set(days) & set(self.days())
         if emptied:
             emptied -= set(rows.agg(F.collect_set("ingestion_date")).first()[0])
-        self.write(rows)
-        for day in emptied:
-            nothing = files.empty_table(self.spark, self.schema).drop("ingestion_date")
-            nothing.write.mode("overwrite").parquet(f"{self.path}/ingestion_date={day}")
-
-
-@dataclass(frozen=True)
-class NamedTable(Dataset):
-    """A dataset that is rebuilt in full and registered in the catalog under ``name``.
-
-    With ``n_buckets`` it is bucketed by symbol. That costs the build one more shuffle, and saves
-    every later join and per-symbol computation theirs.
-    """
-
-    name: str
-    n_buckets: int | None = None
-
-    def read(self) -> DataFrame:
-        """Read all rows; through the catalog if there are buckets, since only it knows of them."""
-        if self.n_buckets and self.spark.catalog.tableExists(self.name):
-            return self.spark.table(self.name)
-        return super().read()
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Overwrite the table and its Parquet folder in one write, and read it back."""
-        rows = self.conform(rows)
-        if self.n_buckets:
-            one_task_per_bucket = rows.repartition(self.n_buckets, "symbol")
-            writer = one_task_per_bucket.write.bucketBy(self.n_buckets, "symbol").sortBy("symbol")
-        else:
-            writer = rows.write
-        writer.saveAsTable(self.name, format="parquet", mode="overwrite", path=self.path)
-        return self.read()
+        self.write(rows, emptied)
+
+    def replace_parts(
+        self, rows: DataFrame, day: dt.date, split: Partitioning, parts: set[str]
+    ) -> None:
+        """Replace some parts of a day by their new rows. A day not yet split so starts afresh."""
+        rows, folder = self.conform(rows).drop("ingestion_date"), self.folder(day)
+        if not split.fits(self.spark, folder):
+            split.overwrite_all(split.clustered(rows), folder)
+            return
+        emptied = parts & split.folders(self.spark, folder).keys()
+        if emptied:
+            emptied -= split.values_in(rows)
+        split.overwrite(split.clustered(rows), folder, emptied)

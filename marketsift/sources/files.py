@@ -31,6 +31,30 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def visible(spark: SparkSession, folder: str) -> list[str]:
+    """List what a folder holds, without the marks and checksums that readers skip."""
+    return glob(spark, folder, "[!_.]*")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    system, location = locate(spark, path)
+    system.create(location).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name."""
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = locate(spark, path)

@@ -1,15 +1,22 @@
 """The lake: which datasets there are and where each lies."""
 
+import atexit
+import contextlib
+import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from marketsift.errors import InvalidSettingsError
+from marketsift.functions import ColumnOrName
 from marketsift.sources import files, schemas
-from marketsift.sources.datasets import NamedTable, Snapshots
+from marketsift.sources.backlog import Backlog
+from marketsift.sources.datasets import Dataset, Snapshots
+from marketsift.sources.partitions import PERIOD_STARTS, Partitioning, by_hash, by_period
 from marketsift.sources.scratch import scratch_folder
-from marketsift.sources.upsert_table import UpsertTable
-
-SCRATCH_DATABASE = "marketsift_scratch"
+from marketsift.sources.tables import NamedTable, Table, UpsertTable
 
 
 @dataclass(frozen=True)
@@ -18,19 +25,35 @@ class Lake:
 
     Its named tables are registered in ``database``, which it must not share with another lake.
     With ``n_buckets``, the symbol and price tables are bucketed alike by symbol.
+
+    An update rewrites whole partitions, so choose them to be a few gigabytes at most: dated tables
+    have one per ``period``, and the others ``n_parts``. Neither can change once a table is stored.
     """
 
     spark: SparkSession
     root: str
     database: str = "default"
     n_buckets: int | None = None
+    period: str = "month"
+    n_parts: int = 8
+
+    def __post_init__(self):
+        if self.period not in PERIOD_STARTS:
+            raise InvalidSettingsError(f"a period is one of: {', '.join(PERIOD_STARTS)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in scratch space. Its own database keeps it from replacing real tables."""
+        """An empty lake in scratch space, with a database of its own until the process ends."""
+        database = f"marketsift_scratch_{uuid.uuid4().hex}"
         location = scratch_folder(spark, "database").replace("'", r"\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION '{location}'")
-        return cls(spark, scratch_folder(spark, "lake"), SCRATCH_DATABASE)
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+
+        @atexit.register
+        def drop_own_database() -> None:
+            with contextlib.suppress(Py4JError, PySparkException, ConnectionError):
+                spark._jsparkSession.sql(f"DROP DATABASE {database} CASCADE")
+
+        return cls(spark, scratch_folder(spark, "lake"), database)
 
     @property
     def bronze_universe(self) -> Snapshots:
@@ -42,6 +65,11 @@ class Lake:
         """The bars as the vendor sent them each day."""
         return Snapshots(self.spark, self.path("bronze/prices"), schemas.BRONZE_PRICES)
 
+    @property
+    def articles(self) -> Dataset:
+        """Every fetched version of every article, with one partition per ``batch_no``."""
+        return Dataset(self.spark, self.path("bronze/news"), schemas.BRONZE_NEWS)
+
     @property
     def rejected_pages(self) -> Snapshots:
         """The pages of the member list that had no usable response."""
@@ -60,7 +88,8 @@ class Lake:
     @property
     def silver_prices(self) -> NamedTable:
         """One bar per symbol and date."""
-        return self._silver("price_daily", schemas.SILVER_PRICES, self.n_buckets)
+        layout = None if self.n_buckets else self.by_period("date")
+        return self._silver("price_daily", schemas.SILVER_PRICES, self.n_buckets, layout)
 
     @property
     def silver_news(self) -> NamedTable:
@@ -85,21 +114,71 @@ class Lake:
     @property
     def merged_prices(self) -> UpsertTable:
         """The bars of ``silver_prices``, kept up by merging snapshots instead of rebuilding."""
-        return self.upsert_table("silver/price_merged", schemas.MERGED_PRICES, "symbol", "date")
+        return self.upsert_table(
+            "silver/price_merged", schemas.MERGED_PRICES, self.by_period("date"), "symbol", "date"
+        )
+
+    @property
+    def stories(self) -> UpsertTable:
+        """The stories of ``articles``, kept up by merging its batches."""
+        key = ("symbol", "story_key")
+        return self.upsert_table("silver/stories", schemas.STORIES, self.by_hash(*key), *key)
 
     @property
     def signals(self) -> UpsertTable:
         """The signals of every symbol and date."""
-        return self.upsert_table("gold/signals", schemas.SIGNALS, "symbol", "run_date")
+        return self.daily_table("gold/signals", schemas.SIGNALS)
+
+    @property
+    def screens(self) -> UpsertTable:
+        """The screen of every date."""
+        return self.daily_table("gold/screens", schemas.SCREENS)
+
+    @property
+    def scored_symbols(self) -> Table:
+        """The symbols that were active when the signals last caught up."""
+        return Table(self.spark, self.path("ledgers/scored_symbols"), "symbol string")
+
+    def price_backlog(self, job: str) -> Backlog:
+        """Open the list of price snapshots that a job has yet to apply."""
+        return Backlog(self.bronze_prices, self._ledger(job, "prices"), "date", self.period)
+
+    def universe_backlog(self, job: str) -> Backlog:
+        """Open the list of universe snapshots that a job has yet to apply."""
+        ledger = self._ledger(job, "universe")
+        return Backlog(self.bronze_universe, ledger, "ingestion_date", self.period)
 
     def path(self, folder: str) -> str:
         """The full location of a folder under the root."""
         return files.qualify(self.spark, f"{self.root}/{folder}")
 
-    def upsert_table(self, folder: str, schema: str, *key: str) -> UpsertTable:
-        """A table under the root that is changed row by row instead of rebuilt."""
-        return UpsertTable(self.spark, self.path(folder), schema, key)
+    def by_period(self, day: ColumnOrName) -> Partitioning:
+        """This lake's partitions for dated rows."""
+        return by_period(day, self.period)
 
-    def _silver(self, name: str, schema: str, n_buckets: int | None = None) -> NamedTable:
-        table = f"{self.database}.silver_{name}"
-        return NamedTable(self.spark, self.path(f"silver/{name}"), schema, table, n_buckets)
+    def by_hash(self, *columns: str) -> Partitioning:
+        """This lake's partitions for rows without a date."""
+        return by_hash(self.n_parts, *columns)
+
+    def upsert_table(
+        self, folder: str, schema: str, layout: Partitioning, *key: str
+    ) -> UpsertTable:
+        """A table under the root that is changed row by row instead of rebuilt."""
+        return UpsertTable(self.spark, self.path(folder), schema, layout, key=key)
+
+    def daily_table(self, folder: str, schema: str) -> UpsertTable:
+        """Such a table with one row per symbol and ``run_date``."""
+        return self.upsert_table(folder, schema, self.by_period("run_date"), "symbol", "run_date")
+
+    def _ledger(self, job: str, dataset: str) -> Snapshots:
+        return Snapshots(self.spark, self.path(f"ledgers/{job}/{dataset}"), schemas.LEDGER)
+
+    def _silver(
+        self,
+        name: str,
+        schema: str,
+        n_buckets: int | None = None,
+        layout: Partitioning | None = None,
+    ) -> NamedTable:
+        path, table = self.path(f"silver/{name}"), f"{self.database}.silver_{name}"
+        return NamedTable(self.spark, path, schema, layout, name=table, n_buckets=n_buckets)

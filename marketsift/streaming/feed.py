@@ -13,27 +13,36 @@ from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import short_lived_scratch
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in options that the session leaves unset, for as long as a query needs to copy them.
+def _stream_options(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
+    """Set a stream's options for as long as a query needs to copy them.
 
-    State goes to disk, in one partition per core: adaptive execution cannot resize it later.
+    Unless the session says otherwise, state goes to disk. Adaptive execution cannot resize it, so a
+    single machine gets one partition per core. A cluster's cores may change and are no guide.
     """
     defaults = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     }
-    unset = [option for option in defaults if spark.conf.get(option, None) is None]
-    for option in unset:
-        spark.conf.set(option, defaults[option])
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        defaults[_PARTITIONS] = spark.sparkContext.defaultParallelism
+    before = {option: spark.conf.get(option, None) for option in (*defaults, _PARTITIONS)}
+    options = {option: value for option, value in defaults.items() if before[option] is None}
+    if n_partitions:
+        options[_PARTITIONS] = n_partitions
+    for option, value in options.items():
+        spark.conf.set(option, value)
     try:
         yield
     finally:
-        for option in unset:
-            spark.conf.unset(option)
+        for option in options:
+            if before[option] is None:
+                spark.conf.unset(option)
+            else:
+                spark.conf.set(option, before[option])
 
 
 @dataclass(frozen=True)
@@ -68,5 +77,5 @@ class Feed:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = self.lake.path(f"checkpoints/{name}")
-        with _stream_defaults(self.lake.spark):
+        with _stream_options(self.lake.spark, self.settings.stream_partitions):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketsift.functions.dates import utc_date
 from marketsift.sources.lake import Lake
-from marketsift.sources.upsert_table import UpsertTable
+from marketsift.sources.tables import UpsertTable
 from marketsift.streaming.feed import Feed
 
 _CALL_KINDS = ("member", "price", "news")
@@ -18,7 +19,8 @@ _MINUTES = """
 
 
 def _minutes(lake: Lake) -> UpsertTable:
-    return lake.upsert_table("live/fetch_health", _MINUTES, "minute_start")
+    layout = lake.by_period(utc_date("minute_start"))
+    return lake.upsert_table("live/fetch_health", _MINUTES, layout, "minute_start")
 
 
 def start_fetch_health(feed: Feed) -> StreamingQuery:

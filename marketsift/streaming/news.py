@@ -23,15 +23,12 @@ from marketsift.operators.universe import conform_universe
 from marketsift.sources.files import read_or_empty
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
-from marketsift.sources.upsert_table import UpsertTable
+from marketsift.sources.tables import UpsertTable
 from marketsift.streaming.feed import Feed
 
 DAYS_BEFORE_EARNINGS = 1
 DAYS_AFTER_EARNINGS = 2
 
-# A symbol's coverage peaks on its earnings day, so that day's articles are spread over shards.
-_EARNINGS_SHARDS = 4
-
 _DIGESTS = """
     symbol string, succeeded boolean, fetched_at timestamp, response_id bigint, n_articles int,
     n_positive int, n_negative int, n_neutral int, skew string, headlines string
@@ -54,7 +51,7 @@ def distinct_articles(feed: Feed) -> DataFrame:
 
 
 def _digests(lake: Lake) -> UpsertTable:
-    return lake.upsert_table("live/news_skew", _DIGESTS, "symbol")
+    return lake.upsert_table("live/news_skew", _DIGESTS, lake.by_hash("symbol"), "symbol")
 
 
 def start_news_skew(feed: Feed) -> StreamingQuery:
@@ -63,7 +60,8 @@ def start_news_skew(feed: Feed) -> StreamingQuery:
 
     def digest(batch: DataFrame) -> None:
         arrived = current_news_responses(batch)
-        newer = materialize(superseding(arrived, digests.read(), digests.key, NEWS_RESPONSE_ORDER))
+        stored = digests.read_partitions(digests.partitioning.values_in(batch))
+        newer = materialize(superseding(arrived, stored, digests.key, NEWS_RESPONSE_ORDER))
         articles = decode_articles(newer, feed.settings.articles_per_symbol)
         digests.upsert(with_news_digest(newer, articles))
 
@@ -77,14 +75,19 @@ def news_skew(lake: Lake) -> DataFrame:
 
 
 def start_new_stories(feed: Feed) -> StreamingQuery:
-    """Publish each story of a listed symbol once, when it is first seen."""
+    """Publish each story of a listed symbol once, when it is first seen.
+
+    Nothing splits a skewed join in a stream, so every symbol's stories are spread over shards.
+    """
+    n_shards = F.lit(feed.settings.stream_symbol_shards)
     companies = materialize(conform_universe(feed.inputs.read("bronze_universe")))
     versions = with_sentiment(feed.inputs.stream("news_articles")).select(
         "symbol", story_key().alias("story_key"), "article_id", "title", "sentiment"
     )
     stories = (
         drop_copies(versions, ["symbol", "story_key"])
-        .join(companies, "symbol")
+        .withColumn("shard", own_shard("story_key", n_shards))
+        .join(companies.withColumn("shard", every_shard(n_shards)), ["symbol", "shard"])
         .select("symbol", "story_key", "company_name", "sector", "article_id", "title", "sentiment")
     )
     return feed.append("stories", stories)
@@ -98,8 +101,10 @@ def new_stories(lake: Lake) -> DataFrame:
 def start_earnings_news(feed: Feed) -> StreamingQuery:
     """Pair announcements with the articles published around them, whichever arrives first.
 
-    The join is keyed by day as well as symbol, so a row meets the state of its own days only.
+    The join is keyed by day as well as symbol, so a row meets the state of its own days only. A
+    symbol's coverage peaks on its earnings day, so each day's articles are spread over shards.
     """
+    n_shards = F.lit(feed.settings.stream_symbol_shards)
     nearby_days = F.explode(F.lit(list(range(-DAYS_BEFORE_EARNINGS, DAYS_AFTER_EARNINGS + 1))))
     announcements = (
         feed.inputs.stream("earnings_reports")
@@ -108,10 +113,10 @@ def start_earnings_news(feed: Feed) -> StreamingQuery:
         .dropDuplicates()
         .withColumn("day", nearby_days)
         .withColumn("day", F.date_add(utc_date("announced_at"), "day"))
-        .withColumn("shard", every_shard(F.lit(_EARNINGS_SHARDS)))
+        .withColumn("shard", every_shard(n_shards))
     )
     articles = distinct_articles(feed).withColumns(
-        {"day": utc_date("published_ts"), "shard": own_shard("article_id", F.lit(_EARNINGS_SHARDS))}
+        {"day": utc_date("published_ts"), "shard": own_shard("article_id", n_shards)}
     )
     published = F.col("published_ts")
     is_nearby = published.between(

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketsift.functions.dates import add_hours
+from marketsift.functions.dates import add_hours, utc_date
 from marketsift.functions.sentiment import skew, tone_counts
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
-from marketsift.sources.upsert_table import UpsertTable
+from marketsift.sources.tables import UpsertTable
 from marketsift.streaming.feed import Feed
 from marketsift.streaming.news import distinct_articles
 
@@ -28,8 +28,12 @@ _BURSTS = """
 _SLOTS = f"{_BURSTS}, slot timestamp"
 
 
+def _timed_table(lake: Lake, name: str, schema: str, time: str) -> UpsertTable:
+    return lake.upsert_table(f"live/{name}", schema, lake.by_period(utc_date(time)), "symbol", time)
+
+
 def _windows(lake: Lake) -> UpsertTable:
-    return lake.upsert_table("live/sentiment_windows", _WINDOWS, "symbol", "window_start")
+    return _timed_table(lake, "sentiment_windows", _WINDOWS, "window_start")
 
 
 def start_sentiment_windows(feed: Feed) -> StreamingQuery:
@@ -55,7 +59,7 @@ def sentiment_windows(lake: Lake) -> DataFrame:
 
 
 def join_slots(slots: DataFrame) -> DataFrame:
-    """Join a symbol's slots into bursts wherever their articles are less than the gap apart."""
+    """Join a symbol's slots into sessions wherever their articles are less than the gap apart."""
     in_time = Window.partitionBy("symbol").orderBy("slot")
     after_gap = F.col("burst_start") >= add_hours(F.lag("burst_end").over(in_time), BURST_GAP_HOURS)
     return (
@@ -68,13 +72,39 @@ def join_slots(slots: DataFrame) -> DataFrame:
             F.sum("n_articles").alias("n_articles"),
             F.sum("sentiment_sum").alias("sentiment_sum"),
         )
-        .where(F.col("n_articles") >= MIN_BURST_ARTICLES)
         .drop("session_no")
     )
 
 
-def _bursts(lake: Lake) -> UpsertTable:
-    return lake.upsert_table("live/news_bursts", _BURSTS, "symbol", "burst_start")
+def _sessions(lake: Lake) -> UpsertTable:
+    return _timed_table(lake, "news_sessions", _BURSTS, "burst_end")
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("symbol").agg(
+        F.min("burst_start").alias("since"), F.max("burst_end").alias("until")
+    )
+
+
+def _rejoin(changed: DataFrame, slots: UpsertTable, sessions: UpsertTable) -> None:
+    """Form again, from their slots, the sessions that come within the gap of what has changed."""
+    earliest = utc_date(add_hours(F.min("burst_start"), -BURST_GAP_HOURS))
+    first_day = changed.agg(earliest).first()[0]
+    if first_day is None:
+        return
+    is_near = (add_hours("burst_end", BURST_GAP_HOURS) > F.col("since")) & (
+        add_hours("burst_start", -BURST_GAP_HOURS) < F.col("until")
+    )
+    recent = sessions.read_periods(first_day)
+    near = materialize(recent.join(_spans(changed), "symbol").where(is_near))
+    affected = near.select(sessions.columns).union(changed.select(sessions.columns))
+    days = affected.agg(earliest, utc_date(F.max("burst_end"))).first()
+    their_slots = (
+        slots.read_periods(*days)
+        .join(_spans(affected), "symbol")
+        .where(F.col("burst_start").between(F.col("since"), F.col("until")))
+    )
+    sessions.replace(near, join_slots(their_slots))
 
 
 def start_news_bursts(feed: Feed) -> StreamingQuery:
@@ -82,12 +112,10 @@ def start_news_bursts(feed: Feed) -> StreamingQuery:
 
     Spark's session windows can only drop late rows or emit every session again. So articles are
     counted in fixed slots as long as the gap, within which they always belong together, and the
-    slots of each touched symbol are then joined. A late article may thus merge two stored bursts,
+    slots around each change are then joined. A late article may thus merge two stored bursts,
     and a symbol has twelve slots a day however much is written about it.
     """
-    slots, bursts = feed.lake.upsert_table(
-        "live/news_slots", _SLOTS, "symbol", "slot"
-    ), _bursts(feed.lake)
+    slots = _timed_table(feed.lake, "news_slots", _SLOTS, "slot")
     slot_counts = (
         distinct_articles(feed)
         .groupBy("symbol", F.window("published_ts", f"{BURST_GAP_HOURS} hours"))
@@ -103,14 +131,11 @@ def start_news_bursts(feed: Feed) -> StreamingQuery:
     def revise(batch: DataFrame) -> None:
         changed = materialize(batch)
         slots.upsert(changed)
-        old_bursts, all_slots = (
-            table.read().join(changed, "symbol", "left_semi") for table in (bursts, slots)
-        )
-        bursts.replace(old_bursts, join_slots(all_slots))
+        _rejoin(changed, slots, _sessions(feed.lake))
 
     return feed.update("news_bursts", slot_counts, revise)
 
 
 def news_bursts(lake: Lake) -> DataFrame:
     """Read the bursts, those that may still grow included."""
-    return _bursts(lake).read()
+    return _sessions(lake).read().where(F.col("n_articles") >= MIN_BURST_ARTICLES)

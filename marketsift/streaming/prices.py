@@ -1,56 +1,65 @@
 """Price streams: responses into bronze, snapshot rows into silver, and bars into alerts."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketsift.functions.text import or_else
+from marketsift.functions.text import fill, or_else
 from marketsift.jobs.signals import update_alerts
 from marketsift.jobs.silver import merge_prices
 from marketsift.market import Market
 from marketsift.operators import payloads
-from marketsift.operators.calendars import list_days
 from marketsift.operators.ranking import superseding
 from marketsift.operators.signals import BRIEF_COLUMNS, SIGNAL_KEY
 from marketsift.operators.universe import conform_universe, current_members
+from marketsift.settings import to_date
 from marketsift.sources import schemas
 from marketsift.sources.lake import Lake
+from marketsift.sources.partitions import Partitioning
 from marketsift.sources.scratch import materialize
-from marketsift.sources.upsert_table import UpsertTable
+from marketsift.sources.tables import UpsertTable
 from marketsift.streaming.feed import Feed
 
 _VERDICTS = f"""
     {schemas.REJECTED_PRICES},
-    bars array<struct<date string, open string, high string, low string, close string,
-                      volume string, adj_close string>>
+    bars array<struct<date date, open double, high double, low double, close double,
+                      adj_close double, volume bigint>>
 """
 
 
 def _verdicts(lake: Lake) -> UpsertTable:
-    return lake.upsert_table("live/price_responses", _VERDICTS, *payloads.PRICE_REQUEST)
+    split = lake.by_hash("symbol")
+    layout = Partitioning(f"day_part_{split.name}", fill("{ingestion_date}_{n}", n=split.value))
+    return lake.upsert_table("live/price_responses", _VERDICTS, layout, *payloads.PRICE_REQUEST)
 
 
 def start_price_ingest(feed: Feed) -> StreamingQuery:
     """Route the current members' price responses to bronze or the quarantine as they land.
 
     A later response replaces an earlier one's bars, even by none. So the standing verdicts are
-    stored first, and the days that a batch touches are then written from them.
+    stored first. Each day is split into parts by symbol, and the parts that a batch touches are
+    then written from the verdicts.
     """
     members = materialize(current_members(feed.inputs.read("bronze_universe")))
-    verdicts = _verdicts(feed.lake)
+    lake, verdicts, split = feed.lake, _verdicts(feed.lake), feed.lake.by_hash("symbol")
 
     def ingest(batch: DataFrame) -> None:
         arrived = payloads.latest_price_responses(batch, members)
-        days = list_days(arrived, "ingestion_date")
-        is_touched = F.col("ingestion_date").isin(days)
-        newer = superseding(
-            arrived, verdicts.read().where(is_touched), verdicts.key, payloads.RESPONSE_ORDER
-        )
+        touched = verdicts.partitioning.values_in(arrived)
+        stored = verdicts.read_partitions(touched)
+        newer = superseding(arrived, stored, verdicts.key, payloads.RESPONSE_ORDER)
         verdicts.upsert(payloads.judge_price_responses(newer))
 
-        standing = verdicts.read().where(is_touched)
-        feed.lake.bronze_prices.replace_days(payloads.accepted_bars(standing), days)
-        feed.lake.rejected_prices.replace_days(payloads.rejected_responses(standing), days)
+        parts_of = defaultdict(set)
+        for day, part in (value.split("_") for value in touched):
+            parts_of[to_date(day)].add(part)
+        for day, parts in parts_of.items():
+            standing = verdicts.read_partitions(f"{day}_{part}" for part in parts)
+            rejects = payloads.rejected_responses(standing)
+            lake.bronze_prices.replace_parts(payloads.accepted_bars(standing), day, split, parts)
+            lake.rejected_prices.replace_parts(rejects, day, split, parts)
 
     return feed.update("price_responses", feed.inputs.stream("price_payloads"), ingest)
 
@@ -80,7 +89,7 @@ def merged_prices(lake: Lake) -> DataFrame:
 
 
 def _alerts(lake: Lake) -> UpsertTable:
-    return lake.upsert_table("live/alerts", schemas.SIGNALS, *SIGNAL_KEY)
+    return lake.daily_table("live/alerts", schemas.SIGNALS)
 
 
 def start_alerts(feed: Feed) -> StreamingQuery:
@@ -90,7 +99,9 @@ def start_alerts(feed: Feed) -> StreamingQuery:
     of the stream's own and each batch's symbols are scored again from it.
     """
     universe = materialize(conform_universe(feed.inputs.read("bronze_universe")))
-    bars = feed.lake.upsert_table("live/alert_bars", schemas.BRONZE_PRICES, "symbol", "date")
+    bars = feed.lake.upsert_table(
+        "live/alert_bars", schemas.BRONZE_PRICES, feed.lake.by_period("date"), "symbol", "date"
+    )
 
     def revise(batch: DataFrame) -> None:
         prices = merge_prices(batch, bars).drop("ingestion_date")

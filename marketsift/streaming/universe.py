@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketsift.operators.universe import listing_state, mark_current
 from marketsift.sources.lake import Lake
-from marketsift.sources.upsert_table import UpsertTable
+from marketsift.sources.tables import UpsertTable
 from marketsift.streaming.feed import Feed
 
 _STATE = """
@@ -15,7 +15,7 @@ _STATE = """
 
 
 def _state(lake: Lake) -> UpsertTable:
-    return lake.upsert_table("live/universe", _STATE, "symbol")
+    return lake.upsert_table("live/universe", _STATE, lake.by_hash("symbol"), "symbol")
 
 
 def start_universe_state(feed: Feed) -> StreamingQuery:

@@ -56,9 +56,15 @@ def awkward_folder(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp(AWKWARD))
 
 
+def tables_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return tables_folder("sf0.01")
 
 
 @pytest.fixture
@@ -66,7 +72,7 @@ def folder(request) -> str:
     """Each of the input folders that whole queries are checked on."""
     if request.param == AWKWARD:
         return request.getfixturevalue("awkward_folder")
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return tables_folder(request.param)
 
 
 @pytest.fixture

@@ -69,20 +69,61 @@ def test_daily_run_reports_on_the_refreshed_tables(spark, folder):
     assert_same_rows(reports.refresh_to_reports(spark, folder), expected)
 
 
-def test_revisions_are_the_differences_between_two_full_runs(spark, folder):
-    expected = run_sql(
-        """SELECT symbol, run_date, if(o.passed IS NULL, 'new', 'revised') AS change_kind,
+def revisions_between(previous: pa.Table, latest: pa.Table) -> pa.Table:
+    return run_sql(
+        """SELECT symbol, run_date,
+                  CASE WHEN o.passed IS NULL THEN 'new' WHEN n.passed IS NULL THEN 'removed'
+                       ELSE 'revised' END AS change_kind,
                   o.interestingness_score AS old_score, n.interestingness_score AS new_score,
                   o.event_flag_count AS old_flag_count, n.event_flag_count AS new_flag_count,
                   o.passed AS old_passed, n.passed AS new_passed
-           FROM latest n LEFT JOIN previous o USING (symbol, run_date)
+           FROM latest n FULL JOIN previous o USING (symbol, run_date)
            WHERE old_flag_count IS DISTINCT FROM new_flag_count
               OR abs(old_score - new_score) > 0.0001""",
-        **both_signal_runs(folder),
+        previous=previous,
+        latest=latest,
     )
+
+
+def test_revisions_are_the_differences_between_two_full_runs(spark, folder):
+    expected = revisions_between(**both_signal_runs(folder))
     assert_same_rows(signals.signal_revisions(spark, folder), expected)
 
 
+def test_rerun_revisions_are_the_differences_between_two_full_runs(spark, folder):
+    reruns = run_sql(
+        "FROM landed WHERE ingestion_date IN (SELECT ingestion_date FROM bronze_prices)",
+        folder,
+        landed=stated("ingest_prices", folder),
+    )
+    replaced = run_sql(REPLACE_DAYS.format(table="bronze_prices"), folder, fresh=reruns)
+    expected = revisions_between(
+        stated("signal_backfill", folder), stated("signal_backfill", folder, bronze_prices=replaced)
+    )
+    assert "removed" in expected["change_kind"].to_pylist()
+    assert_same_rows(signals.signal_rerun_revisions(spark, folder), expected)
+
+
+def test_catching_up_turns_the_earlier_screens_into_the_full_ones(spark, folder):
+    early = {
+        table: run_sql(f"FROM {table} WHERE day(ingestion_date) % 2 = 0", folder)
+        for table in ("bronze_prices", "bronze_universe")
+    }
+    expected = run_sql(
+        """SELECT run_date, symbol,
+                  CASE WHEN o.signal_rank IS NULL THEN 'entered'
+                       WHEN n.signal_rank IS NULL THEN 'left'
+                       WHEN o.signal_rank <> n.signal_rank THEN 'moved'
+                       ELSE 'kept' END AS change_kind,
+                  o.signal_rank AS old_rank, n.signal_rank AS new_rank,
+                  o.interestingness_score AS old_score, n.interestingness_score AS new_score
+           FROM o FULL JOIN n USING (run_date, symbol)""",
+        o=stated("screen_backfill", **early),
+        n=stated("screen_backfill", folder),
+    )
+    assert_same_rows(lake.lake_catch_up(spark, folder), expected)
+
+
 def test_merged_runs_keep_the_higher_score(spark, folder):
     expected = run_sql(
         """SELECT symbol, run_date, kept_run, count(*) OVER rivals::INT AS n_runs,
@@ -224,6 +265,17 @@ def test_a_symbol_page_is_its_parts_in_order(spark, folder):
     for row in stated("article_cards", folder).sort_by("pos").to_pylist():
         card = "\n\n".join(row[name] for name in ("header", "meta", "snippet") if row[name])
         parts.get(row["symbol"], []).append(card)
+    year = run_sql(
+        """SELECT s.symbol, string_agg(format('| {} | {} | {} |', date::VARCHAR,
+                      coalesce(format('{:.2f}', close), 'n/a'), coalesce(volume::VARCHAR, 'n/a')),
+                      chr(10) ORDER BY date) AS lines
+           FROM s JOIN p ON p.symbol = s.symbol AND date BETWEEN run_date - 365 AND run_date
+           GROUP BY s.symbol""",
+        s=stated("daily_signals", folder),
+        p=stated("silver_price_daily", folder),
+    )
+    for symbol, lines in zip(*year.to_pydict().values(), strict=True):
+        parts[symbol].append(f"| Date | Close | Volume |\n| --- | ---: | ---: |\n{lines}")
     pages = {
         row.symbol: row.page.split("\n\n---\n\n")
         for row in reports.symbol_pages(spark, folder).collect()

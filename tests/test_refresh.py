@@ -1,5 +1,6 @@
 """Ingest, the restartable refresh and what a day's run publishes."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,29 @@ def test_ingest_without_usable_responses_leaves_the_snapshots(spark, landing, la
     ]
 
 
+def test_a_body_that_closes_its_own_bracket_is_not_json(landing, lake):
+    # Both broken bodies are made up for the test.
+    inputs = landing.deliver(
+        member_payloads=[response(1, 1, MEMBERS), response(2, 1, '[{"symbol":"BAD"}],[]]')],
+        price_payloads=[
+            response(1, "A", [vendor_bar(0, volume="1199.99999999999999")]),
+            response(2, "B", f"{json.dumps(JUMP)},[]]"),
+        ],
+    )
+    assert fetch(ingest.ingest_universe(inputs, lake), "symbol") == ["A", "B"]
+    assert fetch(ingest.ingest_prices(inputs, lake), "symbol", "volume") == [("A", 1199)]
+    assert fetch(lake.rejected_prices.read(), "symbol", "reason") == [("B", "bad_json")]
+
+
+def test_a_refresh_keeps_former_members_retired(landing, lake):
+    inputs = landing.deliver(
+        member_payloads=[response(1, 1, MEMBERS, 99), response(2, 1, MEMBERS[:1])],
+        price_payloads=[response(1, "A", JUMP)],
+    )
+    refresh.refresh_lake(inputs, lake, Settings(retire_former_members=True))
+    assert fetch(lake.silver_universe.read(), "symbol", "is_active") == [("A", True), ("B", False)]
+
+
 def test_a_rerun_replaces_its_own_day_and_clears_mended_rejects(spark, landing, lake):
     lake.bronze_prices.write(
         frame(spark, "bronze_prices", [bar("KEPT", 0, 1.0, 99), bar("REPLACED", 0, 1.0, 100)])
@@ -120,11 +144,10 @@ def test_an_empty_screen_withdraws_that_days_reports(spark, tmp_path):
 
 
 def test_bundles_are_found_by_date_and_symbol_and_a_rerun_replaces_one_date(spark, tmp_path):
-    symbols = ["007", "A ", "A/B=C%", "a", "😀"]
+    symbols = ["", "007", "A ", "A/B=C%", "_", "__HIVE_DEFAULT_PARTITION__", "a", "😀"]
     market = market_of(spark, [bar(symbol, number, 1.0) for symbol in symbols for number in (0, 1)])
-    news, folder = frame(
-        spark, "news_payloads", [response(1, "a", [{"text": "é\r\n📈"}])]
-    ), str(tmp_path)
+    news = frame(spark, "news_payloads", [response(1, "a", [{"text": "é\r\n📈"}])])
+    folder = str(tmp_path)
     kept = reports.export_bundles(market, news, folder, day(0), Wording(preamble="Résumé {please}"))
     reports.export_bundles(market, news, folder)
     rerun = reports.export_bundles(market_of(spark, [bar("NEW", 1, 1.0)]), news, folder)

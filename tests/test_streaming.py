@@ -1,14 +1,16 @@
 """Streams give the same tables whatever the order of arrival, the batches and the restarts."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from marketsift.settings import Settings
 from marketsift.streaming import fetch_health, news, news_windows, prices, universe
 from marketsift.streaming.feed import Feed
-from tests.builders import article, bar, day, fetch, instant, listing, response, vendor_bar
+from tests.builders import article, bar, day, fetch, frame, instant, listing, response, vendor_bar
 from tests.comparison import assert_same_rows, stated
 
 # For each stated result: how its stream starts, how its table is read and which tables stream in.
@@ -100,6 +102,33 @@ def test_a_later_rejected_response_takes_back_the_bars(feed, landing):
     assert fetch(feed.lake.rejected_prices.read(), "payload") == ["["]
 
 
+def test_a_batch_rewrites_only_the_parts_of_a_day_that_it_touches(spark, feed, landing):
+    symbols, bronze = [f"S{number}" for number in range(30)], feed.lake.bronze_prices
+    bronze.write(frame(spark, "bronze_prices", [bar("KEPT", 0, 1.0, 99), bar("REPLACED", 0, 1.0)]))
+    landing.deliver(
+        bronze_universe=[listing(symbol) for symbol in symbols],
+        price_payloads=[response(n, symbol, [vendor_bar(0)]) for n, symbol in enumerate(symbols)],
+    )
+    prices.start_price_ingest(feed).awaitTermination()
+    before = set(bronze.read().inputFiles())
+    landing.deliver(price_payloads=[response(99, "S0", [vendor_bar(0, 20)], minute=1)])
+    prices.start_price_ingest(feed).awaitTermination()
+    assert len(before) > 5
+    assert len(before - set(bronze.read().inputFiles())) == 1
+    expected = dict.fromkeys(symbols, 10) | {"S0": 20, "KEPT": 1}
+    assert fetch(bronze.read(), "symbol", "close") == sorted(expected.items())
+
+
+def test_stories_are_never_exchanged_on_the_symbol_alone(spark, feed, landing, as_if_large):
+    landing.deliver(bronze_universe=[listing("A")], news_articles=[article(1, "A")])
+    stream = news.start_new_stories(replace(feed, settings=Settings(stream_partitions=3)))
+    stream.awaitTermination()
+    (join_keys,) = set(re.findall(r"Join \[(.*?)\]", stream._jsq.explainInternal(False)))
+    assert re.sub(r"#\d+", "", join_keys) == "symbol, shard"
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_a_correction_withdraws_its_alert(feed, landing):
     spike = [bar("A", number, price, 10) for number, price in enumerate([10.0, 12.0, 110.0])]
     landing.deliver(bronze_universe=[listing("A")], bronze_prices=spike)
@@ -128,6 +157,27 @@ def test_a_late_article_merges_two_bursts(feed, landing):
     assert fetch(news_windows.news_bursts(feed.lake)) == [("A", instant(0, 1), instant(0, 8), 7, 0)]
 
 
+def test_a_burst_grows_into_the_next_period_without_older_ones_being_read(feed, landing, tmp_path):
+    def published(*times: tuple) -> list[dict]:
+        stamps = [instant(*time) for time in times]
+        return [article(int(at.timestamp()), "A", publisheddate=f"{at:%F %T}") for at in stamps]
+
+    landing.deliver(news_articles=published((0, 1), (58, 20), (58, 21.5), (58, 23)))
+    news_windows.start_news_bursts(feed).awaitTermination()
+    # Made unreadable for the test, so that any read of them fails.
+    january = {path: path.read_bytes() for path in tmp_path.rglob("month=2025-01-01/*.parquet")}
+    for path in january:
+        path.write_bytes(b"not a table")
+    landing.deliver(news_articles=published((59, 0.5)))
+    news_windows.start_news_bursts(feed).awaitTermination()
+    for path, content in january.items():
+        path.write_bytes(content)
+    assert len(january) == 2
+    assert fetch(news_windows.news_bursts(feed.lake)) == [
+        ("A", instant(58, 20), instant(59, 0.5), 4, 0)
+    ]
+
+
 def test_a_running_feed_never_rewrites_a_story(feed, landing):
     first = article(1, "A", "First wording")
     landing.deliver(
