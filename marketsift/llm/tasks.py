@@ -1,7 +1,7 @@
 """Getting models to the tasks, texts through the kernels, and sums back from the tasks."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +43,11 @@ def per_text(
     """A column that a kernel computes from whole texts, of which it gets a few at a time."""
 
     @F.arrow_udf(returns)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[piece]) for piece in pieces(texts, piece_bytes)])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (compute(texts[piece]) for piece in pieces(texts, piece_bytes))
+            # Workers outlive their tasks, and would otherwise sit on their peak memory.
+            pa.default_memory_pool().release_unused()
 
     return over_texts(as_column(text).cast("string"))
 
