@@ -71,8 +71,10 @@ def with_position(
         (last_position - F.col("last_serial")).alias("_offset"),
         F.sum("n_rows").over(group).alias("group_size"),
     )
+    # Days are bounded by the calendar. Of other groups, a stored copy tells Spark the true size.
+    by_days = all(kind == "date" for name, kind in rows.dtypes if name in groups)
     return (
-        sliced.join(offsets, [*groups, "_slice"])
+        sliced.join(F.broadcast(offsets) if by_days else materialize(offsets), [*groups, "_slice"])
         .withColumn("position", F.col("_serial") + F.col("_offset"))
         .select(*rows.columns, "position", "group_size")
     )

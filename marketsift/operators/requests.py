@@ -13,6 +13,8 @@ from marketsift.operators.signals import SCORE
 from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.scratch import materialize
 
+_BAND_DECIMALS = 2
+
 
 def _least_passing_score(threshold: Column) -> Column:
     """Raise a threshold to the next value that a rounded score can have. The same rows pass."""
@@ -27,7 +29,7 @@ def _pass_counts(questions: DataFrame, scores: DataFrame) -> DataFrame:
     """Count for each distinct day and ``level`` asked the day's rows, and those at or above it.
 
     The levels are sorted in among the day's distinct rounded scores and read off a running count.
-    Scores are capped and rounded, so a day has a limited number of them for any number of symbols.
+    That count runs within narrow bands of scores, so only the bands' totals meet for a whole day.
     """
     found = scores.select("day", rounded(SCORE).alias("level"), F.lit(False).alias("is_asked"))
     asked = (
@@ -37,13 +39,21 @@ def _pass_counts(questions: DataFrame, scores: DataFrame) -> DataFrame:
     levels = found.unionByName(asked).groupBy("day", "level").agg(
         F.count_if(~F.col("is_asked")).alias("n_rows"), F.bool_or("is_asked").alias("is_asked")
     )
-    downwards = Window.partitionBy("day").orderBy(F.desc("level"))
-    whole_day = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = {
-        "n_passed": F.sum("n_rows").over(downwards),
-        "n_signals": F.sum("n_rows").over(whole_day),
-    }
-    return levels.withColumns(counts).where("is_asked").select("day", "level", *counts)
+    levels = levels.withColumn("band", rounded(F.greatest("level", F.lit(0.0)), _BAND_DECIMALS))
+    day, n_rows = Window.partitionBy("day"), F.sum("n_rows")
+    bands = levels.groupBy("day", "band").agg(n_rows.alias("n_rows")).select(
+        "day",
+        "band",
+        (n_rows.over(day.orderBy(F.desc("band"))) - F.col("n_rows")).alias("n_higher"),
+        n_rows.over(day).alias("n_signals"),
+    )
+    downwards = Window.partitionBy("day", "band").orderBy(F.desc("level"))
+    return (
+        levels.join(bands, ["day", "band"])
+        .withColumn("n_passed", F.col("n_higher") + n_rows.over(downwards))
+        .where("is_asked")
+        .select("day", "level", "n_passed", "n_signals")
+    )
 
 
 def answer_requests(
