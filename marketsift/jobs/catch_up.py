@@ -29,9 +29,13 @@ class CaughtUp(NamedTuple):
     screen_changes: DataFrame
 
 
-def _touched_symbols(reach: DataFrame, active: DataFrame, scored: DataFrame) -> DataFrame:
-    """From when on each symbol's signals may change; from the start if it became active or not."""
-    switched = active.union(scored).groupBy("symbol").count().where(F.col("count") == 1)
+def _switched_symbols(active: DataFrame, scored: DataFrame) -> DataFrame:
+    """The symbols that became active, or ceased to be, since their signals were last stored."""
+    return materialize(active.union(scored).groupBy("symbol").count().where(F.col("count") == 1))
+
+
+def _touched_symbols(reach: DataFrame, switched: DataFrame) -> DataFrame:
+    """From when on each symbol's signals may change; for a switched one, from the start."""
     return materialize(
         reach.select("symbol", "first_date")
         .union(switched.select("symbol", F.lit("0001-01-01").cast("date")))
@@ -58,7 +62,8 @@ def catch_up(lake: Lake, settings: Settings = DEFAULTS) -> CaughtUp:
     with step("update signals"):
         market = Market.from_lake(lake, settings)
         active = market.universe.where("is_active").select("symbol")
-        touched = _touched_symbols(prices.reach, active, lake.scored_symbols.read())
+        switched = _switched_symbols(active, lake.scored_symbols.read())
+        touched = _touched_symbols(prices.reach, switched)
         revisions = recompute_signals(market, lake.signals, touched)
     with step("update screens"):
         before = materialize(lake.screens.read())
@@ -66,7 +71,7 @@ def catch_up(lake: Lake, settings: Settings = DEFAULTS) -> CaughtUp:
             listed = screen(lake.signals.read_periods(first), settings.screen_size)
             lake.screens.replace(lake.screens.read_periods(first), listed)
     with step("record snapshots"):
-        if listings.days:
+        if not switched.isEmpty():
             lake.scored_symbols.overwrite(active)
         listings.settle()
         prices.settle()

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,58 +19,56 @@ from marketsift.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-class _Tally(NamedTuple):
-    """The days that have an accepted response, those that have a rejected one, and how many."""
+class _Verdicts:
+    """Judged responses, stored, with the days that have an accepted or a rejected one."""
 
-    accepted_days: list[dt.date]
-    rejected_days: list[dt.date]
-    n_rejected: int
+    def __init__(self, judged: DataFrame, is_accepted: Column):
+        self.rows, self._is_accepted = materialize(judged), is_accepted
+        day = F.col("ingestion_date")
+        self._accepted_days, self._rejected_days, self._n_rejected = self.rows.agg(
+            F.collect_set(F.when(is_accepted, day)),
+            F.collect_set(F.when(~is_accepted, day)),
+            F.count_if(~is_accepted),
+        ).first()
 
+    def quarantine(self, rejects: Snapshots) -> None:
+        """Replace the rejects of every judged day, also where there are none any more."""
+        faultless_days = set(self._accepted_days) - set(self._rejected_days)
+        rejects.write(self.rows.where(~self._is_accepted), emptied=faultless_days)
 
-def _quarantine(judged: DataFrame, is_accepted: Column, quarantine: Snapshots) -> _Tally:
-    """Replace the quarantine of every judged day, also where nothing is rejected any more."""
-    day = F.col("ingestion_date")
-    figures = judged.agg(
-        F.collect_set(F.when(is_accepted, day)),
-        F.collect_set(F.when(~is_accepted, day)),
-        F.count_if(~is_accepted),
-    )
-    tally = _Tally(*figures.first())
-    quarantine.write(judged.where(~is_accepted), {*tally.accepted_days} - {*tally.rejected_days})
-    return tally
-
-
-def _accepted_days(tally: _Tally, what: str) -> list[dt.date]:
-    if not tally.accepted_days:
-        raise NoDataError(
-            f"no {what} is usable ({tally.n_rejected} rejected); the snapshots are unchanged"
-        )
-    if tally.n_rejected:
-        log.warning("%d requests have no usable %s; see the quarantine", tally.n_rejected, what)
-    return tally.accepted_days
+    def accepted_days(self, what: str) -> list[dt.date]:
+        """Log how many responses failed, and give the days with an accepted one, or raise."""
+        n_rejected = self._n_rejected
+        if not self._accepted_days:
+            raise NoDataError(
+                f"no {what} is usable ({n_rejected} rejected); the snapshots are unchanged"
+            )
+        if n_rejected:
+            log.warning("%d requests have no usable %s; see the quarantine", n_rejected, what)
+        return self._accepted_days
 
 
 def ingest_universe(inputs: Inputs, lake: Lake) -> DataFrame:
     """Write one universe snapshot per day of landed member responses, and read them back.
 
-    Pages without a usable response go to the quarantine. If none is usable, the job then fails.
+    Pages without a usable response go to the quarantine.
     """
-    pages = materialize(payloads.judge_member_pages(inputs.read("member_payloads")))
-    tally = _quarantine(pages, F.col("usable"), lake.rejected_pages)
-    days = _accepted_days(tally, "member response")
-    lake.bronze_universe.write(payloads.listed_members(pages))
+    pages = _Verdicts(payloads.judge_member_pages(inputs.read("member_payloads")), F.col("usable"))
+    days = pages.accepted_days("member response")
+    pages.quarantine(lake.rejected_pages)
+    lake.bronze_universe.write(payloads.listed_members(pages.rows))
     return lake.bronze_universe.read_days(days)
 
 
-def _judge_prices(responses: DataFrame, members: DataFrame) -> DataFrame:
+def _judge_prices(responses: DataFrame, members: DataFrame) -> _Verdicts:
     days = list_days(responses, "ingestion_date")
     expected = payloads.expected_price_responses(responses, members, days)
-    return materialize(payloads.judge_price_responses(expected))
+    return _Verdicts(payloads.judge_price_responses(expected), F.isnull("reason"))
 
 
 def quarantine_price_responses(responses: DataFrame, members: DataFrame, lake: Lake) -> None:
     """Judge each member's response of each day, and quarantine the bad ones."""
-    _quarantine(_judge_prices(responses, members), F.isnull("reason"), lake.rejected_prices)
+    _judge_prices(responses, members).quarantine(lake.rejected_prices)
 
 
 def ingest_prices(inputs: Inputs, lake: Lake) -> DataFrame:
@@ -81,9 +78,9 @@ def ingest_prices(inputs: Inputs, lake: Lake) -> DataFrame:
     """
     members = current_members(lake.bronze_universe.read_newest())
     judged = _judge_prices(inputs.read("price_payloads"), members)
-    tally = _quarantine(judged, F.isnull("reason"), lake.rejected_prices)
-    days = _accepted_days(tally, "price response")
-    lake.bronze_prices.write(payloads.accepted_bars(judged))
+    judged.quarantine(lake.rejected_prices)
+    days = judged.accepted_days("price response")
+    lake.bronze_prices.write(payloads.accepted_bars(judged.rows))
     return lake.bronze_prices.read_days(days)
 
 
@@ -92,8 +89,8 @@ def ingest_price_reruns(inputs: Inputs, lake: Lake) -> None:
     members = current_members(lake.bronze_universe.read())
     is_rerun = F.col("ingestion_date").isin(lake.bronze_prices.days())
     judged = _judge_prices(inputs.read("price_payloads").where(is_rerun), members)
-    _quarantine(judged, F.isnull("reason"), lake.rejected_prices)
-    lake.bronze_prices.write(payloads.accepted_bars(judged))
+    judged.quarantine(lake.rejected_prices)
+    lake.bronze_prices.write(payloads.accepted_bars(judged.rows))
 
 
 def _add_missing_days(rows: DataFrame, snapshots: Snapshots) -> None:
