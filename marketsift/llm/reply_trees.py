@@ -75,7 +75,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while True:
         arrived.append(level.where(has_arrived))
         climbing = level.where(~has_arrived)
-        # In a tree every doubling brings some message to its root; the rest go round in circles.
+        # In a tree every doubling brings some message to its root; the rest are caught in cycles.
         if (n_climbing := climbing.count()) in (0, n_before):
             return reduce(DataFrame.union, arrived), jumps
         n_before = n_climbing
