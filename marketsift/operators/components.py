@@ -13,6 +13,8 @@ from marketsift.kernels.graphs import contract_to_stars
 from marketsift.operators.skew import with_key_summary
 from marketsift.sources.scratch import materialize
 
+LINKS_PER_TASK = 1_000_000
+
 
 def both_directions(edges: DataFrame, one_end: str, other_end: str, *carried: str) -> DataFrame:
     """List each edge under both of its ends, as ``node`` and ``neighbour``."""
@@ -21,9 +23,10 @@ def both_directions(edges: DataFrame, one_end: str, other_end: str, *carried: st
     return edges.select(F.inline(F.array(forward, backward)), *carried)
 
 
-def _contract_within_tasks(links: DataFrame) -> DataFrame:
-    """Let each task settle the links that it holds anyway, like a combiner, which saves passes."""
-    return materialize(links.mapInArrow(contract_to_stars, links.schema))
+def _contract_within_tasks(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Let each task settle its own links, like a combiner. Fuller tasks save more passes."""
+    filled = links.coalesce(links.count() // links_per_task + 1)
+    return materialize(filled.mapInArrow(contract_to_stars, links.schema))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -56,15 +59,17 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("has_parent") & (F.col("n_links") > 1)).isEmpty()
 
 
-def least_reachable(edges: DataFrame) -> DataFrame:
+def least_reachable(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give each ``node`` of two-column edges the least node of its group as its ``parent``.
 
     The least nodes themselves get no row. Nodes may be strings or numbers.
     """
-    links = _contract_within_tasks(edges.toDF("node", "parent"))
-    while not _are_stars(links):
-        links = _contract_within_tasks(materialize(_small_star(materialize(_large_star(links)))))
-    return links
+    links = edges.toDF("node", "parent")
+    while True:
+        links = _contract_within_tasks(materialize(links), links_per_task)
+        if _are_stars(links):
+            return links
+        links = _small_star(materialize(_large_star(links)))
 
 
 def connected_groups(symbols: DataFrame, pairs: DataFrame) -> DataFrame:

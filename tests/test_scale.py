@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from marketsift.jobs import silver
 from marketsift.market import Market
 from marketsift.operators.co_mentions import co_mentioned_pairs
-from marketsift.operators.components import connected_groups
+from marketsift.operators.components import connected_groups, least_reachable
+from marketsift.operators.features import bars_within_reach
 from marketsift.operators.ranking import exact_median, with_position
+from marketsift.operators.screen import price_history
 from marketsift.operators.signals import SCORE, signals_on
 from marketsift.operators.skew import salted_join, with_key_summary
 from marketsift.operators.spillover import spillover
 from marketsift.plans import indicators, news, signals
 from marketsift.sources.inputs import Inputs
-from tests.builders import arrow_table, article, day, fetch, frame
+from tests.builders import arrow_table, article, bar, day, fetch, frame, market_of
 from tests.comparison import assert_same_rows, stated
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -136,6 +138,15 @@ def test_a_long_chain_is_one_group(spark):
     assert fetch(connected_groups(symbols, pairs)) == expected
 
 
+def test_a_chain_and_a_hub_that_no_task_holds_whole_become_stars(spark):
+    chain = random.Random(5).sample(range(100), 100)
+    edges = [*pairwise(chain), *((500, leaf) for leaf in range(200, 300))]
+    parents = least_reachable(frame(spark, "a bigint, b bigint", edges).repartition(8), 25)
+    assert fetch(parents) == (
+        [(node, 0) for node in range(1, 100)] + [(node, 200) for node in (*range(201, 300), 500)]
+    )
+
+
 def test_spillover_through_a_sharded_hub_and_a_small_group_has_the_closed_form(spark):
     pairs = frame(
         spark, PAIRS, [("HUB", f"LEAF{number}", 2) for number in range(9)] + [("X", "Y", 5)]
@@ -198,6 +209,22 @@ def test_one_day_needs_no_python_and_skips_later_bars_in_the_scan(spark, sample_
     assert f"LessThanOrEqual(date,{day(30)})" in plan
 
 
+def test_price_histories_bound_their_scan_by_dates_and_symbols(spark, sample_folder):
+    picks = frame(spark, "symbol string, run_date date", [("A", day(30)), ("B", day(30))])
+    history = price_history(picks, Market.from_folder(spark, sample_folder).prices)
+    plan = spark._jvm.PythonSQLUtils.explainString(history._jdf.queryExecution(), "formatted")
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    assert f"GreaterThanOrEqual(date,{day(30 - 365)})" in pushed
+    assert f"LessThanOrEqual(date,{day(30)})" in pushed
+    assert "In(symbol, [A,B])" in pushed
+
+
+def test_an_update_scores_only_the_bars_that_its_rows_can_see(spark):
+    bars = market_of(spark, [bar("A", 3 * number, 1.0) for number in range(400)]).bars()
+    within = bars_within_reach(bars.withColumn("since", F.lit(day(3 * 398))), "since")
+    assert fetch(within, "date") == [day(3 * number) for number in range(398 - 251, 400)]
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, sample_folder):
     plan = plan_of(signals.screen_backfill(spark, sample_folder))
     assert re.search(
