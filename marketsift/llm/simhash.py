@@ -115,7 +115,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
     def find() -> DataFrame:
         rows = materialize(docs.select("doc_id", *key_columns(), fingerprint.alias("fingerprint")))
-        parents = least_reachable(materialize(close_fingerprints(rows, max_distance)))
+        parents = least_reachable(close_fingerprints(rows, max_distance))
         return salted_join(
             rows, parents.toDF("fingerprint", "parent"), "fingerprint", "doc", "left"
         ).withColumn("group", F.coalesce("parent", "fingerprint"))
