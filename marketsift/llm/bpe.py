@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketsift.errors import InvalidSettingsError
 from marketsift.llm.kernels.arrays import struct_array
 from marketsift.llm.kernels.merges import MergeTable, Tokenizer
-from marketsift.llm.tasks import MEBIBYTE, per_text, share
+from marketsift.llm.tasks import MEBIBYTE, per_batch, per_text, share
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 INDEX_BYTES = 8 * MEBIBYTE
@@ -98,12 +98,8 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     UTF-8 become U+FFFD. The text replaces any column of that name.
     """
     shared = share(rows.sparkSession, tokenizer)
-
-    @F.arrow_udf("string")
-    def spell(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(ids)
-
-    return rows.withColumn("decoded", spell("token_ids"))
+    decoded = per_batch(F.col("token_ids"), lambda ids: [shared.value.decode(ids)], "string")
+    return rows.withColumn("decoded", decoded)
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -1,5 +1,7 @@
 """Ragged arrays, held as Arrow holds them: flat values, and the offsets at which rows begin."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,14 +82,25 @@ def python_texts(texts: pa.Array) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
 
 
+def runs_within(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
+    """Cut rows of these sizes into runs of at most ``max_size`` in all, or of one larger row."""
+    ends, start = offsets_of(sizes + 1), 0
+    while start < len(sizes):
+        stop = max(int(np.searchsorted(ends, ends[start] + max_size, "right")) - 1, start + 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of at most ``max_bytes``, or of one longer text.
+    """Cut a batch into runs of whole texts.
 
     Working piece by piece bounds a task's memory and keeps its arrays in the processor's cache.
     """
-    ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
-    start = 0
-    while start < len(texts):
-        stop = max(int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1, start + 1)
-        yield slice(start, stop)
-        start = stop
+    return runs_within(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task and would sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

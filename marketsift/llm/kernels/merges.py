@@ -17,9 +17,12 @@ import regex
 from marketsift.llm.kernels.arrays import (
     list_array,
     offsets_of,
+    pieces,
     python_texts,
     ranges,
+    release_memory,
     run_offsets,
+    runs_within,
     text_array,
     text_bytes,
 )
@@ -31,6 +34,7 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _NONE = -1
+_IDS_AT_ONCE = 100_000
 
 
 class MergeTable:
@@ -64,14 +68,14 @@ class PairIndex:
         self._rank_at = np.full_like(self._symbols, _NONE)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        for positions in np.array_split(np.arange(self._outside), 1 + self._outside // 2**19):
+        for positions in np.array_split(np.arange(self._outside), 1 + self._outside // 2**18):
             self._index(positions)
 
     def _index(self, at: np.ndarray) -> None:
         ranks = self._table.ranks(self._symbols[at], self._symbols[self._right[at]])
         self._rank_at[at] = ranks
         entries = np.sort(((ranks << 32) | at)[ranks != _NONE])
-        ranks, at = entries >> 32, entries & (2**32 - 1)
+        ranks, at = entries >> 32, entries.astype(np.int32)
         runs = run_offsets(ranks)
         for rank, (start, stop) in zip(ranks[runs[:-1]].tolist(), pairwise(runs.tolist())):
             if rank not in self._positions:
@@ -101,7 +105,7 @@ class PairIndex:
         """Apply every merge, and return each position's symbol, or -1 where it was absorbed."""
         while self._active_ranks:
             rank = heapq.heappop(self._active_ranks)
-            listed = np.concatenate(self._positions.pop(rank))
+            listed = np.concatenate(self._positions.pop(rank), dtype=np.intp)
             # An entry is out of date if one of its two symbols was merged in the meantime.
             current = listed[self._rank_at[listed] == rank]
             if len(current):
@@ -149,9 +153,11 @@ class Tokenizer:
             parts = ([part] if part in self.added else ordinary(part) for part in added.split(text))
             return [pre_token for part in parts for pre_token in part]
 
-        texts = python_texts(stretches)
-        split = around_added if added.search("".join(texts)) else ordinary
-        return pa.array(map(split, texts), pa.list_(pa.string()))
+        def split(texts: list[str]) -> list[list[str]]:
+            return list(map(around_added if added.search("".join(texts)) else ordinary, texts))
+
+        parts = (split(python_texts(stretches[piece])) for piece in pieces(stretches))
+        return pa.chunked_array(parts, pa.list_(pa.string())).combine_chunks()
 
     def _merged(self, pre_tokens: pa.Array) -> pa.ListArray:
         data, offsets = text_bytes(pre_tokens)
@@ -170,14 +176,22 @@ class Tokenizer:
         stretches = stretches.dictionary_encode()
         split = self._pre_tokens(stretches.dictionary)
         pre_tokens = split.values.dictionary_encode()
+        # Arrow and NumPy keep separate heaps, whose peaks would otherwise add up.
+        release_memory()
         ids = self._merged(pre_tokens.dictionary)
+        release_memory()
         ids = _concatenated(ids, pre_tokens.indices, split.offsets.to_numpy())
         return _concatenated(ids, stretches.indices, offsets)
 
-    def decode(self, lists: pa.ListArray) -> pa.StringArray:
-        """The text of each list of ids, without unknown ids and with U+FFFD for broken UTF-8."""
+    def _spelled(self, lists: pa.ListArray, lengths: np.ndarray) -> list[str]:
         ids = lists.flatten().fill_null(_NONE).to_numpy()
         tokens = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
         data, starts = text_bytes(tokens)
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pa.array(python_texts(text_array(data, starts[offsets])), pa.string())
+        return python_texts(text_array(data, starts[offsets_of(lengths)]))
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids, without unknown ids and with U+FFFD for broken UTF-8."""
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        runs = runs_within(lengths, _IDS_AT_ONCE)
+        parts = (self._spelled(lists[run], lengths[run]) for run in runs)
+        return pa.chunked_array(parts, pa.string()).combine_chunks()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketsift.llm.kernels.arrays import struct_array
 from marketsift.llm.kernels.bloom import BloomFilter, places
-from marketsift.llm.tasks import MEBIBYTE, share
+from marketsift.llm.tasks import MEBIBYTE, per_batch, share
 
 MAX_FILTER_BYTES = 32 * MEBIBYTE
 
@@ -20,13 +20,12 @@ def shared_filter(rows: DataFrame, hashed: Column, max_bytes: int = MAX_FILTER_B
     """
     n_slots = 2 ** (min(4 * rows.count() + 1, max_bytes // 8).bit_length() - 1)
 
-    @F.arrow_udf("slot bigint, bits bigint")
-    def place(hashes: pa.Array) -> pa.Array:
+    def place(hashes: pa.Array) -> list[pa.Array]:
         slot, bits = places(hashes.to_numpy(), n_slots)
-        return struct_array(slot=slot, bits=bits)
+        return [struct_array(slot=slot, bits=bits)]
 
     filled = (
-        rows.select(place(hashed).alias("place"))
+        rows.select(per_batch(hashed, place, "slot bigint, bits bigint").alias("place"))
         .groupBy("place.slot")
         .agg(F.bit_or("place.bits").alias("bits"))
         .toArrow()
@@ -36,15 +35,10 @@ def shared_filter(rows: DataFrame, hashed: Column, max_bytes: int = MAX_FILTER_B
     return share(rows.sparkSession, BloomFilter(slots))
 
 
-def _may_hold(shared: Broadcast, hashed: Column) -> Column:
-    @F.arrow_udf("boolean")
-    def look_up(hashes: pa.Array) -> pa.Array:
-        return pa.array(shared.value.may_hold(hashes.to_numpy()))
-
-    return look_up(hashed)
-
-
 def may_have_partner(others: DataFrame, key: list[str]) -> Column:
     """Tell whether a row's key may be that of one of some stored other rows."""
     hashed = F.xxhash64(*(F.col(name).cast("bigint") for name in key))
-    return _may_hold(shared_filter(others, hashed), hashed)
+    shared = shared_filter(others, hashed)
+    return per_batch(
+        hashed, lambda hashes: [pa.array(shared.value.may_hold(hashes.to_numpy()))], "boolean"
+    )

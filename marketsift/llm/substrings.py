@@ -18,7 +18,6 @@ shuffle, as several copies if one task would have too much to stream.
 """
 
 import math
-import pickle
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
@@ -39,7 +38,7 @@ from marketsift.llm.kernels.passages import (
     match_by_shard,
 )
 from marketsift.llm.membership import may_have_partner
-from marketsift.llm.tasks import MEBIBYTE, share
+from marketsift.llm.tasks import MEBIBYTE, Pickled
 from marketsift.operators.skew import (
     SALT,
     own_or_every_shard,
@@ -99,8 +98,9 @@ def _route(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
         passages.sparkSession, lambda: _owned_runs(passages, window, anchor_words)
     )
     cut = partial(cut_runs, window=window)
-    involved = passages.where(may_have_partner(runs, _PASSAGE))
-    return materialize(involved.join(runs, _PASSAGE).mapInArrow(cut, _ROUTED))
+    # The shuffle also parts the filter from the cutting, so that no task needs two Python workers.
+    involved = passages.where(may_have_partner(runs, _PASSAGE)).join(runs.hint("merge"), _PASSAGE)
+    return materialize(involved.mapInArrow(cut, _ROUTED))
 
 
 def _match_by_broadcast(routed: DataFrame, window: int) -> DataFrame:
@@ -113,8 +113,8 @@ def _match_by_broadcast(routed: DataFrame, window: int) -> DataFrame:
         .groupBy("shard")
         .applyInArrow(build, "shard int, automaton binary")
     )
-    automata = share(
-        routed.sparkSession, {shard: pickle.loads(pickled) for shard, pickled in built.collect()}
+    automata = routed.sparkSession.sparkContext.broadcast(
+        {shard: Pickled(automaton) for shard, automaton in built.collect()}
     )
     return routed.where(~F.col("is_reference")).mapInArrow(
         lambda batches: match_by_shard(batches, automata.value, window), _MATCHED

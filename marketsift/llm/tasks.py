@@ -1,7 +1,7 @@
 """Getting models to the tasks, texts through the kernels, and sums back from the tasks."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.functions import ColumnOrName, as_column
-from marketsift.llm.kernels.arrays import PIECE_BYTES, pieces
+from marketsift.llm.kernels.arrays import PIECE_BYTES, pieces, release_memory
 from marketsift.llm.kernels.sums import BLOCKS, add_blocks, read_blocks
 from marketsift.sources.scratch import short_lived_shuffles
 
@@ -19,19 +19,37 @@ MEBIBYTE = 1024**2
 _PARTS_PER_SUBTOTAL = 512
 
 
-class _ByValue:
-    """Pickles as the wrapped value together with its kernel classes, which executors may lack."""
+class Pickled:
+    """The bytes of a pickled value, which turn back into that value wherever they are sent."""
 
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
+    def __init__(self, pickled: bytes):
+        self._pickled = pickled
 
     def __reduce__(self) -> tuple:
         return pickle.loads, (self._pickled,)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast a value, whose size the caller must have bounded."""
-    return spark.sparkContext.broadcast(_ByValue(value))
+    """Broadcast a value of bounded size with its kernel classes, which executors may lack."""
+    return spark.sparkContext.broadcast(Pickled(cloudpickle.dumps(value)))
+
+
+def per_batch(
+    column: Column, compute: Callable[[pa.Array], Iterable[pa.Array]], returns: str
+) -> Column:
+    """A column that a kernel computes from batches of another, in as many parts as it likes.
+
+    Such columns of one another are computed in the same Python worker.
+    """
+
+    @F.arrow_udf(returns)
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from compute(batch)
+            del batch
+            release_memory()
+
+    return over_batches(column)
 
 
 def per_text(
@@ -41,15 +59,11 @@ def per_text(
     piece_bytes: int = PIECE_BYTES,
 ) -> Column:
     """A column that a kernel computes from whole texts, of which it gets a few at a time."""
-
-    @F.arrow_udf(returns)
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from (compute(texts[piece]) for piece in pieces(texts, piece_bytes))
-            # Workers outlive their tasks, and would otherwise sit on their peak memory.
-            pa.default_memory_pool().release_unused()
-
-    return over_texts(as_column(text).cast("string"))
+    return per_batch(
+        as_column(text).cast("string"),
+        lambda texts: (compute(texts[piece]) for piece in pieces(texts, piece_bytes)),
+        returns,
+    )
 
 
 def sum_parts(blocks: DataFrame, shape: tuple[int, ...]) -> np.ndarray:

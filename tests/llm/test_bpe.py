@@ -53,7 +53,7 @@ def test_the_sample_documents_match_the_library_without_a_shuffle(spark, sample_
         (doc, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for doc, ids, text in encoded
     ]
     assert "Exchange" not in plan_of(result)
-    assert plan_of(result).count("over_texts") == 1
+    assert plan_of(result).count("over_batches") == 1
 
 
 def test_odd_rows_are_encoded_and_decoded_apart(spark, ours, library):
