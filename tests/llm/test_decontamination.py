@@ -90,6 +90,12 @@ def test_ten_words_hit_but_nine_do_not_and_odd_rows_have_their_results(spark, as
     assert [row[0] for row in expected if row[2]] == [None, 3, 4, 21, 21, 30]
 
 
+def test_a_long_text_that_is_hit_throughout_takes_linear_work(spark):
+    """Splitting the whole text again for every hit would take 40 billion steps."""
+    rows, items = [(1, "again " * 200_000)], [(7, "Again?")]
+    assert found(spark, rows, items, OverlapSearch()) == [(1, 200_000, 200_000, [7])]
+
+
 def test_either_table_may_be_empty(spark):
     assert found(spark, [(1, "some words")], [], OverlapSearch()) == [(1, 2, 0, [])]
     assert found(spark, [], [(1, "some words")], OverlapSearch()) == []
