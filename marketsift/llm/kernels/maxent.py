@@ -5,9 +5,13 @@ and all other words share outputs by their ending. Output ``n`` is member ``n %
 ``n // width``, so a prediction takes two softmaxes of ``width`` logits instead of one of
 ``width ** 2``. Each feature of the context is hashed to one row of weights for the class and,
 together with the class, to one row for the member.
+
+So every token answers two *questions*: which class follows this context, and which member of that
+class. An *event* is a question with its answer, packed into one number.
 """
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -19,11 +23,13 @@ from marketsift.llm.kernels.arrays import (
     mix,
     pieces,
     ranges,
+    row_numbers,
     row_sums,
     run_offsets,
     struct_array,
     text_bytes,
 )
+from marketsift.llm.kernels.ngrams import SparseRows
 from marketsift.llm.kernels.words import LOWER_CASE, split_words
 
 # The features, each as the distances back to the tokens it looks at: bigram, trigram and skip.
@@ -31,7 +37,7 @@ FEATURES = ((1,), (1, 2), (2,))
 END = 0
 
 _REACH = max(map(max, FEATURES))
-_BATCH_TOKENS = 4096
+_BATCH_QUESTIONS = 4096
 
 
 def count_words(texts: pa.Array) -> pa.RecordBatch:
@@ -57,18 +63,18 @@ class Outputs:
         own = pc.index_in(words, self.own_words).fill_null(-1).to_numpy() + 1
         return np.where(own > 0, own, shared)
 
-    def histories(self, words: pa.Array, offsets: np.ndarray) -> np.ndarray:
-        """One row per token, ends included: its output, then those of the tokens before it.
+    def events(self, outputs: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+        """Both events of every token of texts with these lengths. Before a text stand ends.
 
-        Before the beginning of a text stand ends.
+        The digits of an event are the earlier outputs, the nearest last; the class asked about, or
+        ``width`` if the class itself is asked for; and the answer.
         """
-        outputs = np.insert(self.of(words), offsets[1:], END)
-        n_tokens = np.diff(offsets) + 1
-        position = ranges(np.zeros_like(n_tokens), n_tokens)
-        columns = [
-            np.where(position >= back, np.roll(outputs, back), END) for back in range(_REACH + 1)
-        ]
-        return np.column_stack(columns).astype(np.min_scalar_type(self.width**2))
+        width, position = self.width, ranges(np.zeros_like(n_tokens), n_tokens)
+        outputs = outputs.astype(np.min_scalar_type(width ** (2 * _REACH + 1) * (width + 1)))
+        context = np.zeros_like(outputs)
+        for back in range(_REACH, 0, -1):
+            context = context * width**2 + np.where(position >= back, np.roll(outputs, back), END)
+        return context * (width + 1) * width + np.array([width**2 + outputs // width, outputs])
 
 
 @dataclass(frozen=True)
@@ -84,69 +90,79 @@ class MaxEnt:
     weights: np.ndarray
     visits: np.ndarray
 
-    def _predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The active rows per feature, the probabilities and the true answers of all choices.
-
-        The tokens' choices of a class come first, and their choices of a member follow.
-        """
+    def _predict(self, questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The active row of each feature and question, and the probabilities of all answers."""
         width = self.outputs.width
-        own_class, member = np.divmod(histories[:, 0].astype(np.intp), width)
-        question = np.concatenate([np.full_like(own_class, width), own_class])
         mass = self.mass.reshape(width, width)
         biases = np.log(np.vstack([mass, mass.sum(axis=1)])).astype(np.float32)
+        context = questions // (width + 1)
+        asked = (questions - context * (width + 1)).astype(np.uint64)
+        earlier = [context // width ** (2 * back) % width**2 for back in range(_REACH)]
 
-        logits, rows = biases.take(question, axis=0), []
+        logits, rows = biases.take(asked.view(np.intp), axis=0), []
         for number, distances in enumerate(FEATURES):
-            key = np.full(len(histories), number, np.uint64)
+            key = asked
             for back in distances:
-                key = key * width**2 + histories[:, back]
-            hashes = mix(np.tile(mix(key), 2) + question.view(np.uint64))
-            rows.append((hashes & (len(self.weights) - 1)).view(np.intp))
+                key = key * width**2 + earlier[back - 1]
+            rows.append((mix(key * len(FEATURES) + number) & (len(self.weights) - 1)).view(np.intp))
             logits += self.weights.take(rows[-1], axis=0)
 
         # Within these bounds single precision neither overflows nor rounds a probability to zero.
         odds = np.exp(logits.clip(-30, 50, out=logits), out=logits)
         odds /= (odds @ np.ones(width, np.float32))[:, None]
-        return np.array(rows), odds, np.concatenate([own_class, member])
-
-    def log_probabilities(self, histories: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's output, given the tokens before it."""
-        result = np.empty(len(histories))
-        for start in range(0, len(histories), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            _, probabilities, answers = self._predict(histories[batch])
-            chosen = probabilities[np.arange(len(answers)), answers].astype(np.float64)
-            result[batch] = np.log10(chosen.reshape(2, -1).prod(axis=0))
-        return result
-
-    def _descend(self, histories: np.ndarray, learning_rate: float) -> None:
-        """Take one gradient step on the log loss, in place and on the active rows only."""
-        rows, errors, answers = self._predict(histories)
-        choices = np.arange(len(answers))
-        errors[choices, answers] -= 1
-        entries = np.sort((rows << 32) | choices, axis=None)
-        runs = run_offsets(entries >> 32)
-        touched, n_visits = entries[runs[:-1]] >> 32, np.diff(runs).astype(np.float32)
-        gradient = _run_sums(errors, entries & (2**32 - 1), runs)
-
-        self.visits[touched] += n_visits
+        return np.array(rows), odds
+
+    def log_probabilities(self, events: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token's output, from its two events."""
+        questions, answers = np.divmod(events.ravel(), self.outputs.width)
+        chosen = np.empty(events.size)
+        for start in range(0, events.size, _BATCH_QUESTIONS):
+            batch = slice(start, start + _BATCH_QUESTIONS)
+            _, probabilities = self._predict(questions[batch])
+            chosen[batch] = probabilities[np.arange(len(probabilities)), answers[batch]]
+        return np.log10(chosen.reshape(2, -1).prod(axis=0))
+
+    def _descend(self, questions: np.ndarray, answers: SparseRows, learning_rate: float) -> None:
+        """Take one gradient step on the log loss of the counted answers, in place."""
+        rows, errors = self._predict(questions)
+        n_asked = row_sums(answers.values, answers.offsets)
+        errors *= n_asked[:, None]
+        errors[row_numbers(answers.offsets), answers.columns] -= answers.values
+        touched, sums = _sums_by_row(rows, np.column_stack([errors, n_asked]))
+        gradient, n_visits = sums[:, :-1], sums[:, -1]
+
+        self.visits[touched] = visits = self.visits[touched] + n_visits
         # Steps shrink as a row matures, and never overshoot when many tokens pull on it at once.
-        stiffness = np.sqrt(self.visits[touched]) / learning_rate + n_visits * len(FEATURES) / 4
-        gradient /= stiffness[:, None]
-        self.weights[touched] = self.weights.take(touched, axis=0) - gradient
+        stiffness = np.sqrt(visits) / learning_rate + n_visits * len(FEATURES) / 4
+        step = gradient / stiffness.astype(np.float32)[:, None]
+        self.weights[touched] = self.weights.take(touched, axis=0) - step
+
+    def _tally(self, texts: pa.Array) -> tuple[np.ndarray, SparseRows]:
+        """The distinct questions that texts answer, and how often each got which answer."""
+
+        def events(piece: slice) -> np.ndarray:
+            words = split_words(texts[piece], LOWER_CASE)
+            outputs = np.insert(self.outputs.of(words.strings()), words.offsets[1:], END)
+            return self.outputs.events(outputs, words.counts() + 1).ravel()
+
+        found = np.sort(np.concatenate([events(piece) for piece in pieces(texts)]))
+        repeats = run_offsets(found)
+        questions, answers = np.divmod(found[repeats[:-1]], self.outputs.width)
+        runs = run_offsets(questions)
+        return questions[runs[:-1]], SparseRows(runs, answers, np.diff(repeats).astype(np.float32))
 
     def update_from(self, texts: pa.Array, learning_rate: float) -> np.ndarray:
-        """Train a copy on all tokens of a shard, in random order, and return what it learned.
+        """Train a copy on all tokens of a shard, and return what it learned.
 
+        Tokens that answer the same question share one softmax, and questions come in random order.
         A row of the result has the change of its weights times its visits, and then the visits.
         """
-        split = (split_words(texts[piece], LOWER_CASE) for piece in pieces(texts))
-        histories = np.concatenate([self.outputs.histories(w.strings(), w.offsets) for w in split])
-        order = np.random.default_rng(0).permutation(len(histories))
+        questions, answers = self._tally(texts)
+        order = np.random.default_rng(0).permutation(len(questions))
         copy = replace(self, weights=self.weights.copy(), visits=self.visits.copy())
-        for start in range(0, len(order), _BATCH_TOKENS):
-            batch = histories.take(order[start : start + _BATCH_TOKENS], axis=0)
-            copy._descend(batch, learning_rate)
+        for start in range(0, len(order), _BATCH_QUESTIONS):
+            batch = order[start : start + _BATCH_QUESTIONS]
+            copy._descend(questions[batch], answers.take(batch), learning_rate)
         visits = (copy.visits - self.visits).astype(np.float32)[:, None]
         return np.hstack([(copy.weights - self.weights) * visits, visits])
 
@@ -157,15 +173,21 @@ class MaxEnt:
         return replace(self, weights=self.weights + step, visits=self.visits + visits)
 
 
-def _run_sums(matrix: np.ndarray, rows: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Add up the matrix rows that each run names. Most runs name one row, which is just copied."""
-    lengths = np.diff(runs)
-    sums = matrix.take(rows[runs[:-1]], axis=0)
-    for length in np.unique(lengths[lengths > 1]):
-        alike = np.flatnonzero(lengths == length)
-        named = rows[runs[alike] + np.arange(length)[:, None]]
-        sums[alike] = matrix.take(named, axis=0).sum(axis=0)
-    return sums
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct active rows, each with the sum of the values of the questions that have it.
+
+    Rows with equally many questions are added up together, which takes few steps for all of them.
+    """
+    entries = np.sort((rows << 32) | np.arange(len(values)), axis=None)
+    row, question = entries >> 32, entries & (2**32 - 1)
+    runs = run_offsets(row)
+    by_length = np.sort((np.diff(runs) << 32) | runs[:-1])
+    lengths, starts = by_length >> 32, by_length & (2**32 - 1)
+    sums = np.empty((len(starts), values.shape[1]), values.dtype)
+    for first, stop in pairwise(run_offsets(lengths).tolist()):
+        chosen = question[starts[first:stop] + np.arange(lengths[first])[:, None]]
+        np.add.reduce(values.take(chosen, axis=0), out=sums[first:stop])
+    return row[starts], sums
 
 
 @dataclass(frozen=True)
@@ -190,9 +212,9 @@ class Scorer:
         rare_offsets = np.searchsorted(rare, words.offsets)
         log_counts = np.log10(np.append(self.common_counts, 0) + 1)[place]
 
-        histories = self.model.outputs.histories(strings, words.offsets)
-        log_shares = self.model.log_probabilities(histories)
-        log_shares -= np.log10(self.model.mass)[histories[:, 0]]
+        outputs = np.insert(self.model.outputs.of(strings), words.offsets[1:], END)
+        events = self.model.outputs.events(outputs, words.counts() + 1)
+        log_shares = self.model.log_probabilities(events) - np.log10(self.model.mass)[outputs]
         return struct_array(
             n_tokens=words.counts() + 1,
             n_known=words.counts() - np.diff(rare_offsets) + (self.n_texts > 0),

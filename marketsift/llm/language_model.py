@@ -127,7 +127,8 @@ def fit_language_model(
     totals = counts.agg(F.count("*"), F.sum("count"), F.sum(size)).first()
     n_distinct, n_words, n_bytes = (total or 0 for total in totals)
     common, rare = _common_and_rare(counts, training.max_common_words)
-    own_words = pa.array(common["word"][: 3 * training.width**2 // 4 - 1].to_pylist(), pa.string())
+    common_words = common["word"].combine_chunks()
+    own_words = pa.concat_arrays([common_words[: 3 * training.width**2 // 4 - 1]])
     model = _unigram_model(counts, own_words, n_texts, training)
 
     n_shards = training.steps * ((n_bytes + n_texts) // (training.steps * training.shard_bytes) + 1)
@@ -136,7 +137,7 @@ def fit_language_model(
         in_step = shards.where(F.col("shard") % training.steps == step)
         model = _mix_in(model, in_step, training.learning_rate)
 
-    scorer = Scorer(model, common["word"].combine_chunks(), common["count"].to_numpy(), n_texts)
+    scorer = Scorer(model, common_words, common["count"].to_numpy(), n_texts)
     return LanguageModel(scorer, rare, n_words + n_texts, n_distinct + (n_texts > 0))
 
 
