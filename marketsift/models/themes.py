@@ -2,8 +2,9 @@
 
 Themes come from subsumption (Sanderson and Croft, "Deriving Concept Hierarchies from Text", 1999):
 a term belongs under a commoner one that appears in most of its headlines, as "raises" and "cuts"
-do under "guidance". Each term that belongs under no other heads a theme. Unlike clustering, this
-needs no number of themes and has no catch-all cluster for unrelated headlines.
+do under "guidance". Terms that belong under no other join up if they share nearly half of each
+other's headlines, and the commonest term of each group heads a theme. Unlike clustering, this needs
+no number of themes and has no catch-all cluster. A term is a word in all its forms.
 
 A story takes the theme with the most terms in its headline. Its text settles ties and speaks for a
 story whose headline says nothing, but only through terms that are not mere boilerplate: in the
@@ -25,6 +26,7 @@ from marketsift.sources.scratch import materialize
 
 MIN_SYMBOLS_PER_TERM = 3
 MIN_SHARE_TOGETHER = 0.6
+MIN_SHARE_OF_PEERS = 0.45
 TERMS_PER_NAME = 3
 
 # Terms count as together if at most so many others stand between them in a headline.
@@ -34,13 +36,8 @@ _NEARBY_TERMS = 12
 _WORD = r"(?:(?<=\p{Ll}) )?\p{L}{3,}"
 _NAME = r"^ \p{Lu}\p{Ll}"
 
-# The English endings that word forms differ by, and a letter that an ending may have doubled.
-_ENDING = r"(?<=...)(?:ie[sd]|y|ed|(?:ing|e)s?|(?<!s)s)\z"
-_DOUBLED = r"(.)\1\z"
-
-
-def _stem(word: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(word, _ENDING, ""), _DOUBLED, "$1")
+# The English endings that word forms differ by, with any consonant that they double.
+_ENDING = r"(?<=...)(?:ie[sd]|y|(?:(?<=([^lsz]))\1)?(?:ed|ings?)|es?|(?<!s)s)\z"
 
 
 def _mentions(stories: DataFrame) -> DataFrame:
@@ -58,7 +55,8 @@ def _mentions(stories: DataFrame) -> DataFrame:
         .withColumn("has_capitals", F.col("passage").rlike(r"\p{Lu}"))
         .select("*", F.posexplode(written).alias("place", "token"))
         .where(~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .groupBy("article_id", "symbol", "in_title", _stem(word).alias("term"))
+        .withColumn("term", F.regexp_replace(word, _ENDING, ""))
+        .groupBy("article_id", "symbol", "in_title", "term")
         .agg(
             F.min("place").alias("place"),
             F.min(word).alias("word"),
@@ -86,29 +84,36 @@ def _vocabulary(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _subsumptions(mentions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Link each term to the commoner one that stands with it most, if that is often enough."""
+def _links(mentions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Link each term to the commoner one that subsumes it best or, without one, to its peers."""
     known = salted_join(mentions.where("in_title"), vocabulary.drop("word"), "term", "article_id")
+    entry = F.struct("place", F.struct("node", "n_headlines").alias("term"))
     # Headlines follow formulas, so counting the distinct ones first saves most of the work.
     formulas = (
         known.groupBy("article_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "node")))["node"].alias("nodes"))
-        .groupBy("nodes")
+        .agg(F.sort_array(F.collect_list(entry))["term"].alias("terms"))
+        .groupBy("terms")
         .count()
     )
-    closest = (
-        formulas.select("*", F.posexplode("nodes").alias("place", "one"))
-        .withColumn("other", F.explode(F.slice("nodes", F.col("place") + 2, _NEARBY_TERMS + 1)))
-        .groupBy(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
+    pairs = materialize(
+        formulas.select("*", F.posexplode("terms").alias("place", "one"))
+        .withColumn("other", F.explode(F.slice("terms", F.col("place") + 2, _NEARBY_TERMS + 1)))
+        .groupBy(F.greatest("one", "other").alias("rarer"), F.least("one", "other").alias("parent"))
         .agg(F.sum("count").alias("together"))
-        .groupBy("node")
-        .agg(
-            F.max("together").alias("together"),
-            F.min_by("parent", F.struct(-F.col("together"), "parent")).alias("parent"),
-        )
     )
-    is_subsumed = F.col("together") >= MIN_SHARE_TOGETHER * F.col("n_headlines")
-    return closest.join(vocabulary, "node").where(is_subsumed).select("node", "parent")
+    together = F.col("together")
+    subsumed = (
+        pairs.where(together >= MIN_SHARE_TOGETHER * F.col("rarer.n_headlines"))
+        .groupBy("rarer.node")
+        .agg(F.min_by("parent.node", F.struct(-together, "parent")).alias("parent"))
+    )
+    peers = (
+        pairs.where(together >= MIN_SHARE_OF_PEERS * F.col("parent.n_headlines"))
+        .select("rarer.node", F.col("parent.node").alias("parent"))
+        .join(subsumed.select("node"), "node", "left_anti")
+        .join(subsumed.select(F.col("node").alias("parent")), "parent", "left_anti")
+    )
+    return subsumed.unionByName(peers)
 
 
 def _elect(votes: DataFrame, *carried: str) -> DataFrame:
@@ -133,7 +138,7 @@ def discover_themes(stories: DataFrame) -> DataFrame:
     mentions = _mentions(stories)
     vocabulary = _vocabulary(mentions)
     terms = materialize(
-        vocabulary.join(least_reachable(_subsumptions(mentions, vocabulary)), "node", "left")
+        vocabulary.join(least_reachable(_links(mentions, vocabulary)), "node", "left")
         .withColumn("head", F.coalesce("parent", "node"))
     )
     votes = materialize(salted_join(mentions, terms.select("term", "head"), "term", "article_id"))

@@ -382,18 +382,22 @@ def test_themes_mostly_lie_within_one_of_the_editors(spark, sample_folder):
 
 
 def test_themes_of_the_sample_archive_gather_their_variants(spark, sample_folder):
-    stories = stories_with_text(Inputs(spark, sample_folder).read("news_articles"))
+    inputs = Inputs(spark, sample_folder)
+    stories = stories_with_text(inputs.read("news_articles"))
     themed = (
         themes.with_theme(stories, themes.discover_themes(stories))
-        .select("title", "theme")
+        .join(inputs.read("article_themes"), "article_id", "left")
+        .select("title", "theme", "editor_theme")
         .toPandas()
     )
     assert themed.theme.notna().mean() > 0.9
-    for word in ("guidance", "lawsuit", "earnings"):
-        is_about_word = themed.title.str.contains(word, case=False)
-        is_in_theme = themed.theme.str.contains(word, na=False)
-        assert is_in_theme[is_about_word].mean() > 0.8
-        assert is_about_word[is_in_theme].mean() > 0.8
+    variants = {"guidance": "guidance", "legal": "lawsuit", "earnings": "earnings|estimates"}
+    for editor_theme, words in variants.items():
+        is_about_words = themed.title.str.contains(words, case=False)
+        is_in_theme = themed.theme.str.contains(words, na=False)
+        assert themed.theme[is_in_theme].nunique() == 1
+        assert is_in_theme[is_about_words].mean() > 0.8
+        assert (themed.editor_theme[is_in_theme].dropna() == editor_theme).mean() > 0.8
 
 
 def test_every_screened_symbol_gets_its_recent_themes(spark, folder):
