@@ -13,6 +13,9 @@ _OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A daily run generates more classes than the default cache holds, and meets many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing and sizing a calendar's worth of partitions is quicker without a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.hive.gatherFastStats": "false",
     # Recording a Python call site per column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
