@@ -39,14 +39,7 @@ from marketsift.llm.kernels.passages import (
 )
 from marketsift.llm.membership import may_have_partner
 from marketsift.llm.tasks import MEBIBYTE, Pickled
-from marketsift.operators.skew import (
-    SALT,
-    own_or_every_shard,
-    own_shard,
-    salted_join,
-    shard_count,
-    with_salt,
-)
+from marketsift.operators.skew import SALT, own_or_every_shard, own_shard, shard_count, with_salt
 from marketsift.sources.scratch import materialize, materialize_outcome
 
 _PASSAGE = [*KEY, "origin"]
@@ -128,8 +121,10 @@ def _match_by_shuffle(routed: DataFrame, copies: DataFrame, window: int) -> Data
         matched = list(match(streamed, automaton, window))
         return pa.Table.from_batches(matched) if matched else pa.table({})
 
+    # Few shards need copies. Stored apart, they let Spark join by their size, and spare a shuffle.
     return (
-        salted_join(routed, copies, "shard", "doc")
+        routed.join(materialize(copies.where(F.col("n_copies") > 1)), "shard", "left")
+        .fillna({"n_copies": 1})
         .withColumn("copy", own_or_every_shard(F.col("is_reference"), "doc", "n_copies"))
         .groupBy("shard", "copy")
         .applyInArrow(build_and_stream, _MATCHED)
