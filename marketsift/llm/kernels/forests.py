@@ -150,8 +150,12 @@ class Forest:
         self, rows: np.ndarray, query_id: int, query: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         rows = rows[self._ids[rows] != query_id]
-        distances = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
-        best = distances.argsort(stable=True)[:k]
+        offsets = self._vectors.take(rows, axis=0)
+        offsets -= query
+        distances = np.sqrt(np.square(offsets, out=offsets).sum(axis=1))
+        farthest = np.partition(distances, k)[k] if len(rows) > k else math.inf
+        near = np.flatnonzero(distances <= farthest)
+        best = near[distances[near].argsort(stable=True)[:k]]
         return self._ids[rows[best]], distances[best]
 
     def search(
