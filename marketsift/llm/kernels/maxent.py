@@ -1,13 +1,11 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001).
 
-The model predicts *outputs*. The end of a text and each frequent word are an output of their own,
-and all other words share outputs by their ending. Output ``n`` is member ``n % width`` of class
-``n // width``, so a prediction takes two softmaxes of ``width`` logits instead of one of
-``width ** 2``. Each feature of the context is hashed to one row of weights for the class and,
-together with the class, to one row for the member.
-
-So every token answers two *questions*: which class follows this context, and which member of that
-class. An *event* is a question with its answer, packed into one number.
+Every training word has its own *place* in nested classes (see ``word_classes``), as do the end of
+a text and the unseen word. So a token answers one *question* per class above its place: which
+member of this class follows this context? Each takes a softmax over the members alone.
+
+A token's *context* is the hashes of the two words before it, packed into one number. Each feature
+of the context is hashed, together with the class asked about, to one row of weights.
 """
 
 from dataclasses import dataclass, replace
@@ -21,23 +19,28 @@ import pyarrow.compute as pc
 from marketsift.llm.kernels.arrays import (
     list_array,
     mix,
-    pieces,
+    offsets_of,
     ranges,
-    row_numbers,
     row_sums,
     run_offsets,
     struct_array,
-    text_bytes,
 )
-from marketsift.llm.kernels.ngrams import SparseRows
-from marketsift.llm.kernels.words import LOWER_CASE, split_words
+from marketsift.llm.kernels.word_classes import WordClasses
+from marketsift.llm.kernels.words import LOWER_CASE, Words, split_words
+
+_REACH = 2
+_WORD_BITS = 64 // _REACH
+_ENDING_BITS = 8
+_WORD, _ENDING = 2**_WORD_BITS - 1, 2**_ENDING_BITS - 1
 
-# The features, each as the distances back to the tokens it looks at: bigram, trigram and skip.
-FEATURES = ((1,), (1, 2), (2,))
-END = 0
+# The features, each as the bits of the context that it looks at: bigram, trigram, skip, and the
+# last word's ending, which still tells something after a word that training hardly saw.
+FEATURES = (_WORD, _WORD << _WORD_BITS | _WORD, _WORD << _WORD_BITS, _ENDING)
 
-_REACH = max(map(max, FEATURES))
-_BATCH_QUESTIONS = 4096
+_FEATURE_MASKS = np.array(FEATURES, np.uint64)[:, None]
+_FEATURE_SEEDS = mix(np.arange(1, len(FEATURES) + 1, dtype=np.uint64))[:, None]
+_BATCH_TOKENS = 1024
+_RARE = -1
 
 
 def count_words(texts: pa.Array) -> pa.RecordBatch:
@@ -46,135 +49,143 @@ def count_words(texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(counts.flatten(), names=["word", "count"])
 
 
+def contexts_of(words: Words) -> np.ndarray:
+    """The context of each text's words and then of its end. Before a text stand zeros.
+
+    The upper bits of a word's hash come from all its bytes, and the lowest from its last two.
+    """
+    last = words.starts[1:] - 2
+    endings = mix(words.data[last - 1].astype(np.uint64) << 8 | words.data[last]) & _ENDING
+    hashes = np.insert(words.hashes() & (_WORD - _ENDING) | endings, words.offsets[1:], 0)
+    position = ranges(np.zeros_like(words.counts()), words.counts() + 1)
+    contexts = np.zeros_like(hashes)
+    for back in range(1, _REACH + 1):
+        contexts |= np.where(position >= back, np.roll(hashes, back), 0) << _WORD_BITS * (back - 1)
+    return contexts.view(np.int64)
+
+
 @dataclass(frozen=True)
-class Outputs:
-    """The ``width ** 2`` outputs: the end, the ``own_words`` in order, and the shared ones."""
-
-    own_words: pa.StringArray
-    width: int
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The output of each word."""
-        n_own = len(self.own_words) + 1
-        data, offsets = text_bytes(words)
-        last_but_one = np.where(np.diff(offsets) > 1, data[offsets[1:] - 2], 0)
-        ending = (last_but_one.astype(np.uint64) << 8) | data[offsets[1:] - 1]
-        shared = n_own + (mix(ending) % (self.width**2 - n_own)).astype(np.int32)
-        own = pc.index_in(words, self.own_words).fill_null(-1).to_numpy() + 1
-        return np.where(own > 0, own, shared)
-
-    def events(self, outputs: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-        """Both events of every token of texts with these lengths. Before a text stand ends.
-
-        The digits of an event are the earlier outputs, the nearest last; the class asked about, or
-        ``width`` if the class itself is asked for; and the answer.
-        """
-        width, position = self.width, ranges(np.zeros_like(n_tokens), n_tokens)
-        outputs = outputs.astype(np.min_scalar_type(width ** (2 * _REACH + 1) * (width + 1)))
-        context = np.zeros_like(outputs)
-        for back in range(_REACH, 0, -1):
-            context = context * width**2 + np.where(position >= back, np.roll(outputs, back), END)
-        return context * (width + 1) * width + np.array([width**2 + outputs // width, outputs])
+class Tokens:
+    """The tokens whose place a task knows, by text, and each text's ``rare`` words in context."""
+
+    offsets: np.ndarray
+    places: np.ndarray
+    contexts: np.ndarray
+    counts: np.ndarray
+    rare: pa.ListArray
+
+
+@dataclass(frozen=True)
+class CommonWords:
+    """The ``words`` that tasks look up, with their places and counts and, last, the end's."""
+
+    words: pa.StringArray
+    places: np.ndarray
+    counts: np.ndarray
+
+    def tokens(self, texts: pa.Array) -> Tokens:
+        """Split whole texts into their tokens."""
+        words = split_words(texts, LOWER_CASE)
+        strings, contexts = words.strings(), contexts_of(words)
+        found = pc.index_in(strings, self.words).fill_null(_RARE).to_numpy()
+        rare_words = np.flatnonzero(found == _RARE)
+        found = np.insert(found, words.offsets[1:], len(self.words))
+        is_rare = found == _RARE
+        rare_offsets = np.searchsorted(rare_words, words.offsets)
+        rare = struct_array(word=strings.take(rare_words), context=contexts[is_rare])
+        found = found[~is_rare]
+        return Tokens(
+            offsets_of(words.counts() + 1) - rare_offsets,
+            self.places[found],
+            contexts[~is_rare],
+            self.counts[found],
+            list_array(rare_offsets, rare),
+        )
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """Hashed ``weights``, how often each row was trained on, and the ``mass`` of each output.
+    """The words' ``classes``, hashed ``weights``, and how often each row was trained on.
 
-    The masses are smoothed counts. Their logarithms are the fixed biases, so that a model whose
-    weights are all zero is the unigram model.
+    The members' log shares of their class's smoothed count are the fixed biases, so that a model
+    whose weights are all zero is the unigram model.
     """
 
-    outputs: Outputs
-    mass: np.ndarray
+    classes: WordClasses
     weights: np.ndarray
     visits: np.ndarray
 
-    def _predict(self, questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The active row of each feature and question, and the probabilities of all answers."""
-        width = self.outputs.width
-        mass = self.mass.reshape(width, width)
-        biases = np.log(np.vstack([mass, mass.sum(axis=1)])).astype(np.float32)
-        context = questions // (width + 1)
-        asked = (questions - context * (width + 1)).astype(np.uint64)
-        earlier = [context // width ** (2 * back) % width**2 for back in range(_REACH)]
-
-        logits, rows = biases.take(asked.view(np.intp), axis=0), []
-        for number, distances in enumerate(FEATURES):
-            key = asked
-            for back in distances:
-                key = key * width**2 + earlier[back - 1]
-            rows.append((mix(key * len(FEATURES) + number) & (len(self.weights) - 1)).view(np.intp))
-            logits += self.weights.take(rows[-1], axis=0)
+    def _predict(self, places: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per question: its token, its answer, each feature's row, and the odds of all answers."""
+        tokens, classes, answers, runs = self.classes.paths(places)
+        features = mix((contexts.view(np.uint64) & _FEATURE_MASKS) ^ _FEATURE_SEEDS)
+        keys = mix(features.take(tokens, axis=1) + classes.view(np.uint64))
+        rows = (keys & (len(self.weights) - 1)).view(np.intp)
+        logits = self.weights.take(rows[0], axis=0)
+        for active in rows[1:]:
+            logits += self.weights.take(active, axis=0)
 
         # Within these bounds single precision neither overflows nor rounds a probability to zero.
-        odds = np.exp(logits.clip(-30, 50, out=logits), out=logits)
-        odds /= (odds @ np.ones(width, np.float32))[:, None]
-        return np.array(rows), odds
-
-    def log_probabilities(self, events: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's output, from its two events."""
-        questions, answers = np.divmod(events.ravel(), self.outputs.width)
-        chosen = np.empty(events.size)
-        for start in range(0, events.size, _BATCH_QUESTIONS):
-            batch = slice(start, start + _BATCH_QUESTIONS)
-            _, probabilities = self._predict(questions[batch])
-            chosen[batch] = probabilities[np.arange(len(probabilities)), answers[batch]]
-        return np.log10(chosen.reshape(2, -1).prod(axis=0))
-
-    def _descend(self, questions: np.ndarray, answers: SparseRows, learning_rate: float) -> None:
-        """Take one gradient step on the log loss of the counted answers, in place."""
-        rows, errors = self._predict(questions)
-        n_asked = row_sums(answers.values, answers.offsets)
-        errors *= n_asked[:, None]
-        errors[row_numbers(answers.offsets), answers.columns] -= answers.values
-        touched, sums = _sums_by_row(rows, np.column_stack([errors, n_asked]))
-        gradient, n_visits = sums[:, :-1], sums[:, -1]
+        logits.clip(-30, 30, out=logits)
+        logits += self.classes.log_shares.take(runs, axis=0)
+        return tokens, answers, rows, np.exp(logits, out=logits)
+
+    def log_probabilities(self, places: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The log10 probability of the word in each place, after its context."""
+        result = np.empty(len(places))
+        for start in range(0, len(places), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            tokens, answers, _, odds = self._predict(places[batch], contexts[batch])
+            chosen = odds[np.arange(len(odds)), answers] / _totals(odds)
+            result[batch] = np.bincount(tokens, np.log10(chosen, dtype=np.float64))
+        return result
+
+    def _descend(self, places: np.ndarray, contexts: np.ndarray, learning_rate: float) -> None:
+        """Take one gradient step on the log loss of these tokens, in place."""
+        _, answers, rows, errors = self._predict(places, contexts)
+        errors /= _totals(errors)[:, None]
+        errors[np.arange(len(errors)), answers] -= 1
+        touched, n_visits, step = _sums_by_row(rows, errors)
 
         self.visits[touched] = visits = self.visits[touched] + n_visits
         # Steps shrink as a row matures, and never overshoot when many tokens pull on it at once.
         stiffness = np.sqrt(visits) / learning_rate + n_visits * len(FEATURES) / 4
-        step = gradient / stiffness.astype(np.float32)[:, None]
-        self.weights[touched] = self.weights.take(touched, axis=0) - step
-
-    def _tally(self, texts: pa.Array) -> tuple[np.ndarray, SparseRows]:
-        """The distinct questions that texts answer, and how often each got which answer."""
+        step /= stiffness.astype(np.float32)[:, None]
+        self.weights[touched] = np.subtract(self.weights.take(touched, axis=0), step, out=step)
 
-        def events(piece: slice) -> np.ndarray:
-            words = split_words(texts[piece], LOWER_CASE)
-            outputs = np.insert(self.outputs.of(words.strings()), words.offsets[1:], END)
-            return self.outputs.events(outputs, words.counts() + 1).ravel()
+    def update_from(
+        self, places: np.ndarray, contexts: np.ndarray, learning_rate: float
+    ) -> np.ndarray:
+        """Train a copy on all tokens of a shard, in random order, and return what it learned.
 
-        found = np.sort(np.concatenate([events(piece) for piece in pieces(texts)]))
-        repeats = run_offsets(found)
-        questions, answers = np.divmod(found[repeats[:-1]], self.outputs.width)
-        runs = run_offsets(questions)
-        return questions[runs[:-1]], SparseRows(runs, answers, np.diff(repeats).astype(np.float32))
-
-    def update_from(self, texts: pa.Array, learning_rate: float) -> np.ndarray:
-        """Train a copy on all tokens of a shard, and return what it learned.
-
-        Tokens that answer the same question share one softmax, and questions come in random order.
         A row of the result has the change of its weights times its visits, and then the visits.
         """
-        questions, answers = self._tally(texts)
-        order = np.random.default_rng(0).permutation(len(questions))
+        # Sorting first makes the result independent of the order in which the tokens arrive.
+        order = np.argsort(mix(contexts.view(np.uint64)) + places.view(np.uint64))
+        np.random.default_rng(0).shuffle(order)
         copy = replace(self, weights=self.weights.copy(), visits=self.visits.copy())
-        for start in range(0, len(order), _BATCH_QUESTIONS):
-            batch = order[start : start + _BATCH_QUESTIONS]
-            copy._descend(questions[batch], answers.take(batch), learning_rate)
+        for start in range(0, len(order), _BATCH_TOKENS):
+            batch = order[start : start + _BATCH_TOKENS]
+            copy._descend(places[batch], contexts[batch], learning_rate)
         visits = (copy.visits - self.visits).astype(np.float32)[:, None]
-        return np.hstack([(copy.weights - self.weights) * visits, visits])
+        changes = np.subtract(copy.weights, self.weights, out=copy.weights)
+        changes *= visits
+        return np.hstack([changes, visits])
 
     def updated(self, summed_updates: np.ndarray) -> Self:
         """Move each row by the mean of the shards' changes, weighted by their visits to it."""
-        changes, visits = summed_updates[:, :-1], summed_updates[:, -1]
-        step = (changes / np.maximum(visits, 1)[:, None]).astype(np.float32)
-        return replace(self, weights=self.weights + step, visits=self.visits + visits)
+        step, visits = summed_updates[:, :-1].astype(np.float32), summed_updates[:, -1]
+        step /= np.maximum(visits, 1)[:, None]
+        weights = np.add(self.weights, step, out=step)
+        return replace(self, weights=weights, visits=self.visits + visits)
+
 
+def _totals(odds: np.ndarray) -> np.ndarray:
+    return odds @ np.ones(odds.shape[1], np.float32)
 
-def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct active rows, each with the sum of the values of the questions that have it.
+
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct active rows, how many questions have each, and the sum of their values.
 
     Rows with equally many questions are added up together, which takes few steps for all of them.
     """
@@ -187,38 +198,28 @@ def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
     for first, stop in pairwise(run_offsets(lengths).tolist()):
         chosen = question[starts[first:stop] + np.arange(lengths[first])[:, None]]
         np.add.reduce(values.take(chosen, axis=0), out=sums[first:stop])
-    return row[starts], sums
+    return row[starts], lengths, sums
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """A model with the training counts of the ``common_words`` and the number of training texts."""
+    """A model with the words whose places and training counts every task knows."""
 
     model: MaxEnt
-    common_words: pa.StringArray
-    common_counts: np.ndarray
-    n_texts: int
+    common: CommonWords
 
     def partial_scores(self, texts: pa.Array) -> pa.StructArray:
-        """What can be told of each text without the counts of its ``rare_words``.
+        """What can be told of each text without the places and counts of its ``rare`` words.
 
-        ``log_counts`` sums log10 of each other token's count plus one. ``log_shares`` sums log10 of
-        the probability of each token's output divided by that output's mass.
+        Over the other tokens, ``log_counts`` sums log10 of the count plus one, and ``score`` sums
+        log10 of the probability.
         """
-        words = split_words(texts, LOWER_CASE)
-        strings = words.strings()
-        place = pc.index_in(strings, self.common_words).fill_null(-1).to_numpy()
-        rare = np.flatnonzero(place < 0)
-        rare_offsets = np.searchsorted(rare, words.offsets)
-        log_counts = np.log10(np.append(self.common_counts, 0) + 1)[place]
-
-        outputs = np.insert(self.model.outputs.of(strings), words.offsets[1:], END)
-        events = self.model.outputs.events(outputs, words.counts() + 1)
-        log_shares = self.model.log_probabilities(events) - np.log10(self.model.mass)[outputs]
+        tokens = self.common.tokens(texts)
+        scores = self.model.log_probabilities(tokens.places, tokens.contexts)
         return struct_array(
-            n_tokens=words.counts() + 1,
-            n_known=words.counts() - np.diff(rare_offsets) + (self.n_texts > 0),
-            log_counts=row_sums(log_counts, words.offsets) + np.log10(self.n_texts + 1),
-            log_shares=row_sums(log_shares, words.offsets + np.arange(len(texts) + 1)),
-            rare_words=list_array(rare_offsets, strings.take(rare)),
+            n_tokens=np.diff(tokens.offsets + tokens.rare.offsets.to_numpy()),
+            n_known=row_sums(np.sign(tokens.counts), tokens.offsets),
+            log_counts=row_sums(np.log10(tokens.counts + 1), tokens.offsets),
+            score=row_sums(scores, tokens.offsets),
+            rare=tokens.rare,
         )

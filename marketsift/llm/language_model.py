@@ -1,14 +1,15 @@
 """Scoring texts with a maximum-entropy language model that is trained on the corpus itself.
 
 Tokens are the words that ASCII white space separates, with A to Z lower-cased, and one end per
-text. The model (see ``kernels.maxent``) gives the probability of a token's output. Words that share
-an output divide it in proportion to their counts plus one, with one more share for unseen words.
-
-Every word is counted exactly, in a table that is never gathered. Only the most common counts are
-broadcast; the other words are joined. Training is iterative parameter mixing (McDonald et al.,
-2010) in one pass over all tokens: in each step, tasks descend the gradient on their own shards from
-the broadcast weights, and Spark averages the changes. Shards follow from the rows' hashes, so the
-model does not depend on how the input is partitioned or on which tasks had to be repeated.
+text. The model (see ``kernels.maxent``) predicts each token from the two words before it. Every
+training word, however rare or long, has its own place in the softmax; unseen words share one.
+
+Every word is counted exactly, in a table that is never gathered. Only the most common words are
+broadcast; the others get their counts and places by a join, in training as in scoring. Training is
+iterative parameter mixing (McDonald et al., 2010) in one pass over all tokens: in each step, tasks
+descend the gradient on their own shards from the broadcast weights, and Spark averages the changes.
+Shards follow from the rows' hashes, so the model does not depend on how the input is partitioned or
+on which tasks had to be repeated.
 """
 
 import math
@@ -17,21 +18,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsift.llm.kernels.arrays import pieces
-from marketsift.llm.kernels.maxent import END, MaxEnt, Outputs, Scorer, count_words
+from marketsift.llm.kernels.arrays import pieces, release_memory
+from marketsift.llm.kernels.maxent import CommonWords, MaxEnt, Scorer, count_words
 from marketsift.llm.kernels.sums import BLOCKS, to_blocks
-from marketsift.llm.tasks import MEBIBYTE, per_text, share, sum_parts
-from marketsift.operators.skew import salted_join
-from marketsift.sources.scratch import materialize
+from marketsift.llm.kernels.word_classes import nest_classes
+from marketsift.llm.tasks import MEBIBYTE, per_batch, per_text, share, sum_parts
+from marketsift.operators.skew import own_shard, salted_join
+from marketsift.sources.scratch import materialize, materialize_outcome
 
 _PIECE_BYTES = 8 * MEBIBYTE
 _MAX_COMMON_WORD_BYTES = 32
+_SLICES_PER_COUNT = 1024
+_RARE_TOKENS = "array<struct<word: string, context: bigint>>"
 _PARTIAL_SCORES = (
-    "n_tokens bigint, n_known bigint, log_counts double, log_shares double,"
-    " rare_words array<string>"
+    f"n_tokens bigint, n_known bigint, log_counts double, score double, rare {_RARE_TOKENS}"
 )
 
 
@@ -39,9 +43,10 @@ _PARTIAL_SCORES = (
 class MaxEntTraining:
     """The size of the model and how it is trained.
 
-    There are ``width`` classes of ``width`` outputs, three quarters of them for the most frequent
-    words, and ``2 ** bits`` rows of weights. The weights are averaged ``steps`` times, over shards
-    of about ``shard_bytes``. At most ``max_common_words`` counts are broadcast.
+    A class has ``width`` members. The table of weights has a row per training token, rounded up to
+    a power of two from ``2 ** bits`` to ``2 ** max_bits``. The weights are averaged ``steps``
+    times, over shards of about ``shard_bytes``. At most ``max_common_words`` words are broadcast,
+    which spares them a join and has no bearing on the scores.
     """
 
     width: int = 32
@@ -50,14 +55,16 @@ class MaxEntTraining:
     steps: int = 4
     shard_bytes: int = 16 * MEBIBYTE
     max_common_words: int = 500_000
+    max_bits: int = 18
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What tasks score with, the counts of the words it lacks, and the training tokens' totals."""
+    """What tasks score with, the other words' counts and places, and the training totals."""
 
     scorer: Scorer
-    rare_counts: DataFrame
+    rare_words: DataFrame
+    unseen_place: int
     n_tokens: int
     n_distinct: int
 
@@ -88,31 +95,61 @@ def _common_and_rare(counts: DataFrame, max_common: int) -> tuple[pa.Table, Data
     return counts.where(band >= lowest).toArrow().sort_by(by_frequency), counts.where(band < lowest)
 
 
-def _unigram_model(
-    counts: DataFrame, own_words: pa.Array, n_texts: int, training: MaxEntTraining
-) -> MaxEnt:
-    outputs = Outputs(own_words, training.width)
-    output = per_text("word", lambda words: pa.array(outputs.of(words)), "int")
-    mass = np.zeros(training.width**2)
-    mass[END], mass[len(own_words) + 1 :] = n_texts + 1, 1
-    for number, total in counts.groupBy(output).agg(F.sum(F.col("count") + 1)).collect():
-        mass[number] += total
-    n_rows = 2**training.bits
-    return MaxEnt(outputs, mass, np.zeros((n_rows, training.width), np.float32), np.zeros(n_rows))
+def _with_places(counts: DataFrame, first_places: pa.Table) -> DataFrame:
+    """Number the words of each count from its first place on, in slices that spread the work."""
+    sliced = counts.withColumn("slice", own_shard("word", F.lit(_SLICES_PER_COUNT)))
+    n_before = F.sum("size").over(Window.partitionBy("count").orderBy("slice")) - F.col("size")
+    starts = (
+        sliced.groupBy("count", "slice")
+        .agg(F.count("*").alias("size"))
+        .join(F.broadcast(counts.sparkSession.createDataFrame(first_places)), "count")
+        .select("count", "slice", (F.col("first_place") + n_before).alias("start"))
+    )
+    number = F.row_number().over(Window.partitionBy("count", "slice").orderBy("word"))
+    return materialize(
+        sliced.join(starts.hint("shuffle_hash"), ["count", "slice"]).select(
+            "word", "count", (F.col("start") + number - 1).alias("place")
+        )
+    )
 
 
-def _mix_in(model: MaxEnt, shards: DataFrame, learning_rate: float) -> MaxEnt:
+def _rare_tokens(shards: DataFrame, common: Broadcast, rare_words: DataFrame) -> DataFrame:
+    """The shard, place and context of each token whose word is not broadcast."""
+    rare = per_text(
+        "text", lambda texts: common.value.tokens(texts).rare, _RARE_TOKENS, _PIECE_BYTES
+    )
+    tokens = materialize(shards.select("shard", "draw", rare.alias("rare")))
+    tokens = tokens.select("shard", "draw", F.inline("rare"))
+    return salted_join(tokens, rare_words, "word", "draw").select("shard", "place", "context")
+
+
+def _mix_in(
+    model: MaxEnt, shards: DataFrame, rare: DataFrame, common: Broadcast, learning_rate: float
+) -> MaxEnt:
     """Train a copy of the model on each shard, and move it by the mean of their changes."""
     shared = share(shards.sparkSession, model)
 
-    def train(shard: pa.Table) -> pa.Table:
-        texts = shard.sort_by("draw")["text"].combine_chunks()
-        update = shared.value.update_from(texts, learning_rate)
+    def all_tokens(texts: pa.Array, joined: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        places, contexts = [joined["place"].to_numpy()], [joined["context"].to_numpy()]
+        for piece in pieces(texts, _PIECE_BYTES):
+            tokens = common.value.tokens(texts[piece])
+            places.append(tokens.places)
+            contexts.append(tokens.contexts)
+        return np.concatenate(places), np.concatenate(contexts)
+
+    def train(shard: pa.Table, joined: pa.Table) -> pa.Table:
+        tokens = all_tokens(shard["text"].combine_chunks(), joined)
+        release_memory()
+        update = shared.value.update_from(*tokens, learning_rate)
+        del tokens
+        release_memory()
         return pa.table(to_blocks(shard["shard"][0].as_py(), update))
 
     n_rows, width = model.weights.shape
-    updates = sum_parts(shards.groupBy("shard").applyInArrow(train, BLOCKS), (n_rows, width + 1))
+    blocks = shards.groupBy("shard").cogroup(rare.groupBy("shard")).applyInArrow(train, BLOCKS)
+    updates = sum_parts(blocks, (n_rows, width + 1))
     shared.destroy()
+    release_memory()
     return model.updated(updates)
 
 
@@ -126,19 +163,37 @@ def fit_language_model(
     size = F.col("count") * (F.octet_length("word") + 1)
     totals = counts.agg(F.count("*"), F.sum("count"), F.sum(size)).first()
     n_distinct, n_words, n_bytes = (total or 0 for total in totals)
-    common, rare = _common_and_rare(counts, training.max_common_words)
-    common_words = common["word"].combine_chunks()
-    own_words = pa.concat_arrays([common_words[: 3 * training.width**2 // 4 - 1]])
-    model = _unigram_model(counts, own_words, n_texts, training)
+    n_tokens = n_words + n_texts
+
+    sizes = counts.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by("count")
+    groups = [(row["count"] + 1, row["size"]) for row in sizes.to_pylist()]
+    classes, (unseen_place, end_place, *first_places) = nest_classes(
+        [(1, 1), (n_texts + 1, 1), *groups], training.width
+    )
+    first_places = pa.table(
+        {"count": sizes["count"], "first_place": pa.array(first_places, pa.int64())}
+    )
+    listed, rare = _common_and_rare(_with_places(counts, first_places), training.max_common_words)
+    common = CommonWords(
+        listed["word"].combine_chunks(),
+        np.append(listed["place"].to_numpy(), end_place),
+        np.append(listed["count"].to_numpy(), n_texts),
+    )
+    n_rows = 2 ** max(training.bits, min(n_tokens.bit_length(), training.max_bits))
+    model = MaxEnt(classes, np.zeros((n_rows, training.width), np.float32), np.zeros(n_rows))
 
     n_shards = training.steps * ((n_bytes + n_texts) // (training.steps * training.shard_bytes) + 1)
     shards = texts.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+    shared = share(docs.sparkSession, common)
+    joined = materialize_outcome(docs.sparkSession, lambda: _rare_tokens(shards, shared, rare))
     for step in range(training.steps):
-        in_step = shards.where(F.col("shard") % training.steps == step)
-        model = _mix_in(model, in_step, training.learning_rate)
+        in_step = F.col("shard") % training.steps == step
+        own_texts = shards.where(in_step).drop("draw")
+        model = _mix_in(model, own_texts, joined.where(in_step), shared, training.learning_rate)
+    shared.destroy()
 
-    scorer = Scorer(model, common_words, common["count"].to_numpy(), n_texts)
-    return LanguageModel(scorer, rare, n_words + n_texts, n_distinct + (n_texts > 0))
+    scorer = Scorer(model, common)
+    return LanguageModel(scorer, rare, unseen_place, n_tokens, n_distinct + (n_texts > 0))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -153,17 +208,28 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scores = per_text(
         "text", lambda texts: shared.value.partial_scores(texts), _PARTIAL_SCORES, _PIECE_BYTES
     )
+
+    def score_joined(tokens: pa.StructArray) -> Iterator[pa.Array]:
+        places, contexts = (field.to_numpy() for field in tokens.flatten())
+        yield pa.array(shared.value.model.log_probabilities(places, contexts))
+
     # Row numbers are safe from repeated tasks here, because they are read only once stored.
     rows = materialize(
         docs.select("doc_id", scores.alias("scores")).select(
             "doc_id", "scores.*", F.monotonically_increasing_id().alias("row")
         )
     )
-    rare_words = rows.select("row", F.explode("rare_words").alias("word"))
+    tokens = rows.select("row", F.inline("rare"))
+    place = F.coalesce("place", F.lit(model.unseen_place)).alias("place")
     rare = (
-        salted_join(rare_words, model.rare_counts, "word", "row")
+        salted_join(tokens, model.rare_words, "word", "row", "left")
+        .withColumn("score", per_batch(F.struct(place, "context"), score_joined, "double"))
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+        .agg(
+            F.count("count").alias("n_rare"),
+            F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
+            F.sum("score").alias("rare_score"),
+        )
     )
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
@@ -172,5 +238,5 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_shares")).alias("score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0))).alias("score"),
     )

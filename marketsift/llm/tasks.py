@@ -71,14 +71,15 @@ def sum_parts(blocks: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
 
     Subtotals come first, so that no task has to read a block from every part.
     """
-    totals = (
-        blocks.repartition("start", F.floor(F.col("part") / _PARTS_PER_SUBTOTAL))
-        .mapInArrow(lambda batches: add_blocks(batches, np.float32), BLOCKS)
-        .repartition("start")
-        .mapInArrow(lambda batches: add_blocks(batches, np.float64), BLOCKS)
-    )
     result = np.zeros(shape)
     with short_lived_shuffles(blocks.sparkSession):
+        # A table settles whether its shuffles are freed when it is defined, not when it is fetched.
+        totals = (
+            blocks.repartition("start", F.floor(F.col("part") / _PARTS_PER_SUBTOTAL))
+            .mapInArrow(lambda batches: add_blocks(batches, np.float32), BLOCKS)
+            .repartition("start")
+            .mapInArrow(lambda batches: add_blocks(batches, np.float64), BLOCKS)
+        )
         for start, numbers in read_blocks(totals.toArrow(), np.float64):
             result.ravel()[start : start + len(numbers)] = numbers
     return result

@@ -4,11 +4,15 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketsift.llm import queries
+from marketsift.llm.kernels.maxent import FEATURES, contexts_of
+from marketsift.llm.kernels.words import LOWER_CASE, split_words
 from marketsift.llm.language_model import MaxEntTraining, fit_language_model, score_texts
 from tests.builders import fetch
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns, words_of
@@ -31,6 +35,13 @@ def unigram_scores(trained_on: list[tuple], rows: list[tuple]) -> list[tuple]:
     return [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in scores]
 
 
+def places_and_counts(model) -> np.ndarray:
+    """Those of every training word, of the end and of the unseen word."""
+    common, rare = model.scorer.common, fetch(model.rare_words, "place", "count")
+    listed = zip(common.places, common.counts, strict=True)
+    return np.array([*listed, *rare, (model.unseen_place, 0)]).T
+
+
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
     chance = random.Random(14)
@@ -69,22 +80,52 @@ def test_word_order_matters(spark, model):
     assert usual[4] > reverse[4] + 3
 
 
-def test_the_next_outputs_probabilities_add_up_to_one(model):
-    maxent = model.scorer.model
-    for context in ([0, 0], [3, 5], [35, 1]):
-        texts = np.array([[*context, output] for output in range(SMALL.width**2)])
-        events = maxent.outputs.events(texts.ravel(), np.full(len(texts), 3))
-        assert (10 ** maxent.log_probabilities(events)[2::3]).sum() == pytest.approx(1, abs=1e-5)
+def test_uncommon_words_with_one_ending_are_told_apart_as_context_and_as_next_word(spark):
+    pairs = [(f"first{n}ing", f"{'second' * (1 + n % 2 * 9)}{n}ing") for n in range(60)]
+    texts = [" ".join(pair) for pair in pairs] * 30
+    texts += [" ".join(f"common{n}" for n in range(800))] * 50
+    training = MaxEntTraining(max_common_words=800)
+    model = fit_language_model(documents(spark, enumerate(texts)), training)
+    usual = [" ".join(pair) for pair in pairs]
+    exchanged = [f"{pairs[n - 1][0]} {pairs[n][1]}" for n in range(60)]
+    scores = fetch(score_texts(documents(spark, enumerate(usual + exchanged)), model))
+    for seen, unseen in zip(scores[:60], scores[60:], strict=True):
+        assert seen[3] == pytest.approx(unseen[3])
+        assert seen[4] > unseen[4] + 0.5
+    assert model.rare_words.count() == 120
+
+
+def test_scores_do_not_depend_on_which_words_are_broadcast(spark, corpus, model):
+    docs = documents(spark, corpus)
+    other = fit_language_model(docs, replace(SMALL, max_common_words=100_000))
+    scores = [[row[4] for row in fetch(score_texts(docs, fitted))] for fitted in (model, other)]
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_every_word_has_its_own_place_and_their_probabilities_add_up_to_one(model):
+    maxent, (places, counts) = model.scorer.model, places_and_counts(model)
+    assert len(set(places)) == model.n_distinct + 1
+    untrained = replace(maxent, weights=0 * maxent.weights)
+    for context in contexts_of(split_words(pa.array([f"{PHRASE} never seen"]), LOWER_CASE)):
+        contexts = np.full(len(places), context)
+        total = (10 ** maxent.log_probabilities(places, contexts)).sum()
+        assert total == pytest.approx(1, abs=1e-5)
+        unigrams = 10 ** untrained.log_probabilities(places, contexts)
+        assert unigrams == pytest.approx((counts + 1) / (counts + 1).sum(), rel=1e-5)
 
 
 def test_every_token_is_trained_on_once_however_the_rows_are_partitioned(spark, corpus, model):
     again = fit_language_model(documents(spark, corpus[::-1]).repartition(7), SMALL).scorer.model
     assert again.weights == pytest.approx(model.scorer.model.weights, abs=1e-6)
-    assert again.visits.sum() == 2 * 3 * model.n_tokens
+    places, counts = places_and_counts(model)
+    assert counts.sum() == model.n_tokens
+    n_questions = counts @ np.bincount(again.classes.paths(places)[0])
+    assert again.visits.sum() == len(FEATURES) * n_questions
 
 
 def test_a_model_of_nothing_knows_no_token(spark):
     empty = fit_language_model(documents(spark, []), SMALL)
     ((*counts, score),) = fetch(score_texts(documents(spark, [(1, "two words")]), empty))
     assert counts == [1, 3, 0, 0.0]
-    assert score == pytest.approx(-3 * math.log10(SMALL.width**2))
+    # Only the end and the unseen word have a place.
+    assert score == pytest.approx(-3 * math.log10(2))
