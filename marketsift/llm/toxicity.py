@@ -26,8 +26,9 @@ _COLUMNS_AT_ONCE = 65_536
 class ToxicityTraining:
     """The features, the optimiser and the bound on the sample that it sees.
 
-    A ratio counts only if it is at least ``min_ratio`` from zero and its G statistic reaches
-    ``min_evidence``. Otherwise the thousands of rare n-grams of a long text would drown one insult.
+    A ratio counts if it is at least ``min_ratio`` from zero: in full if its G statistic reaches
+    ``min_evidence``, and shrunk smoothly below that. So a rare insult can be learned, while the
+    thousands of rare n-grams of a long text do not drown it.
     """
 
     ngrams: CharNgrams = CharNgrams(orders=(3, 4, 5, 6, 7, 8), bits=22)
@@ -58,7 +59,9 @@ def _log_count_ratios(examples: DataFrame, training: ToxicityTraining) -> np.nda
         columns = slice(start, start + _COLUMNS_AT_ONCE)
         clean, toxic = with_ngram[:, columns] / n_texts + 1 / n_texts.sum()
         ratio, evidence = np.log(toxic / clean), _evidence(with_ngram[:, columns], n_texts)
-        ratios[columns] = ratio * ((abs(ratio) >= training.min_ratio) & (evidence >= needed))
+        # Half of G is a log likelihood ratio, so this is the share reached of the needed odds.
+        support = np.exp(np.minimum(evidence - needed, 0) / 2)
+        ratios[columns] = ratio * support * (abs(ratio) >= training.min_ratio)
     return ratios
 
 
