@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsift.errors import MarketSiftError
@@ -25,7 +25,8 @@ class SampleBound:
     """How many examples, and how many bytes of them, a classifier's weights are fitted on.
 
     The labels share both bounds equally, so that a rare one is not crowded out, and each gets at
-    least one example. Examples are whole texts; one of over ``max_text_bytes`` is not drawn.
+    least one example. Examples are whole texts; one of over ``max_text_bytes`` is drawn only as
+    the shortest of its label. The labels and their shares come from texts of every length.
     """
 
     max_rows: int = 20_000
@@ -73,10 +74,16 @@ def draw_sample(examples: DataFrame, bound: SampleBound) -> Sample | None:
         text.alias("text"),
         F.octet_length(text).alias("size"),
         (F.pmod(F.xxhash64(text), 2**53) / 2**53).alias("draw"),
-    ).where(F.isnotnull("label") & (F.col("size") <= bound.max_text_bytes))
+    ).where(F.isnotnull("label"))
+    is_short = F.col("size") <= bound.max_text_bytes
     totals = sorted(
         examples.groupBy("label")
-        .agg(F.approx_count_distinct("draw"), F.avg("size"))
+        .agg(
+            F.approx_count_distinct("draw").alias("n_texts"),
+            F.approx_count_distinct(F.when(is_short, F.col("draw"))).alias("n_short"),
+            F.avg(F.when(is_short, F.col("size"))).alias("mean_size"),
+            F.min(F.struct("size", "draw"))["draw"].alias("shortest"),
+        )
         .take(MAX_LABELS + 1)
     )
     if not totals:
@@ -87,13 +94,21 @@ def draw_sample(examples: DataFrame, bound: SampleBound) -> Sample | None:
     max_rows, max_bytes = (max(n // len(totals), 1) for n in (bound.max_rows, bound.max_bytes))
     # Only about twice the quota leaves the scan; the windows below then make the bound exact.
     shares = {
-        label: (2 * min(max_rows, max_bytes / (mean_size + 1)) + 20) / n_texts
-        for label, n_texts, mean_size in totals
+        row.label: (2 * min(max_rows, max_bytes / (row.mean_size + 1)) + 20) / row.n_short
+        for row in totals
+        if row.n_short
     }
-    share = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))
+    shortest = {row.label: row.shortest for row in totals if not row.n_short}
+    labels = [row.label for row in totals]
+
+    def by_label(values: dict) -> Column:
+        entries = ((label, values.get(label, -1.0)) for label in labels)
+        return F.create_map(*(F.lit(part) for entry in entries for part in entry))[F.col("label")]
+
+    draw = F.col("draw")
     in_order = Window.partitionBy("label").orderBy("draw")
     drawn = (
-        examples.where(F.col("draw") < share[F.col("label")])
+        examples.where((is_short & (draw < by_label(shares))) | (draw == by_label(shortest)))
         .distinct()
         .withColumn("number", F.row_number().over(in_order))
         .withColumn("fits", (F.sum("size").over(in_order) <= max_bytes) | (F.col("number") == 1))
@@ -101,11 +116,11 @@ def draw_sample(examples: DataFrame, bound: SampleBound) -> Sample | None:
         .toArrow()
         .sort_by([("label", "ascending"), ("number", "ascending")])
     )
-    code_of = {label: code for code, label in enumerate(shares)}
+    code_of = {label: code for code, label in enumerate(labels)}
     codes = np.array([code_of[label] for label in drawn["label"].to_pylist()])
-    importance = np.array([n_texts for _, n_texts, _ in totals])[codes] / np.bincount(codes)[codes]
+    importance = np.array([row.n_texts for row in totals])[codes] / np.bincount(codes)[codes]
     texts = drawn["text"].combine_chunks()
-    return Sample(list(shares), codes, texts, importance / importance.mean())
+    return Sample(labels, codes, texts, importance / importance.mean())
 
 
 def document_frequencies(
