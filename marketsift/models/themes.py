@@ -21,7 +21,7 @@ from marketsift.functions.text import joined_in_order
 from marketsift.operators.components import least_reachable
 from marketsift.operators.ranking import top_per_group
 from marketsift.operators.signals import SCORE
-from marketsift.operators.skew import salted_join
+from marketsift.operators.skew import salted_join, with_key_summary
 from marketsift.sources.scratch import materialize
 
 MIN_SYMBOLS_PER_TERM = 3
@@ -29,8 +29,8 @@ MIN_SHARE_TOGETHER = 0.6
 MIN_SHARE_OF_PEERS = 0.45
 TERMS_PER_NAME = 3
 
-# Terms count as together if at most so many others stand between them in a headline.
-_NEARBY_TERMS = 12
+# A headline with more terms is paired by joins instead of within its row. The links are the same.
+_TERMS_PAIRED_IN_ROW = 32
 
 # A word of three letters or more, with the space before it if it stands within a sentence.
 _WORD = r"(?:(?<=\p{Ll}) )?\p{L}{3,}"
@@ -53,12 +53,11 @@ def _mentions(stories: DataFrame) -> DataFrame:
     return materialize(
         stories.select("article_id", "symbol", F.explode(passages).alias("in_title", "passage"))
         .withColumn("has_capitals", F.col("passage").rlike(r"\p{Lu}"))
-        .select("*", F.posexplode(written).alias("place", "token"))
+        .select("*", F.explode(written).alias("token"))
         .where(~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
         .withColumn("term", F.regexp_replace(word, _ENDING, ""))
         .groupBy("article_id", "symbol", "in_title", "term")
         .agg(
-            F.min("place").alias("place"),
             F.min(word).alias("word"),
             (F.count_if(token.rlike(_NAME)) - F.count_if(is_small)).alias("name_votes"),
         )
@@ -84,23 +83,56 @@ def _vocabulary(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _links(mentions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Link each term to the commoner one that subsumes it best or, without one, to its peers."""
-    known = salted_join(mentions.where("in_title"), vocabulary.drop("word"), "term", "article_id")
-    entry = F.struct("place", F.struct("node", "n_headlines").alias("term"))
+def _pairs(known: DataFrame) -> DataFrame:
+    """Count the headlines that two terms have ``together``, for every pair that could be linked.
+
+    This is an exact overlap join with a prefix filter. A link needs a share of the rarer term's
+    headlines. If its long ones cannot make up that share, the two terms also meet in a short one,
+    and the long ones are looked up for those candidates alone.
+    """
     # Headlines follow formulas, so counting the distinct ones first saves most of the work.
-    formulas = (
+    formulas = materialize(
         known.groupBy("article_id")
-        .agg(F.sort_array(F.collect_list(entry))["term"].alias("terms"))
+        .agg(F.sort_array(F.collect_list(F.struct("node", "n_headlines"))).alias("terms"))
         .groupBy("terms")
         .count()
+        .withColumn("formula", F.monotonically_increasing_id())
+    )
+    is_long = F.size("terms") > _TERMS_PAIRED_IN_ROW
+    in_short = (
+        formulas.where(~is_long)
+        .select("*", F.posexplode("terms").alias("place", "parent"))
+        .withColumn("rarer", F.explode(F.slice("terms", F.col("place") + 2, F.size("terms"))))
+        .groupBy("rarer", "parent")
+        .agg(F.sum("count").alias("count"))
+    )
+
+    long = formulas.where(is_long).select("formula", "count", F.explode("terms").alias("rarer"))
+    long = materialize(with_key_summary(long, "rarer", "formula", n_long=F.sum("count")))
+    parents = long.select("formula", F.col("rarer").alias("parent"))
+    needed = min(MIN_SHARE_TOGETHER, MIN_SHARE_OF_PEERS) * F.col("rarer.n_headlines")
+    n_long = F.col("n_long")
+    candidates = (
+        in_short.join(long.select("rarer", "n_long").distinct(), "rarer")
+        .where((n_long < needed) & (F.col("count") + n_long >= needed))
+        .select("rarer", "parent")
     )
-    pairs = materialize(
-        formulas.select("*", F.posexplode("terms").alias("place", "one"))
-        .withColumn("other", F.explode(F.slice("terms", F.col("place") + 2, _NEARBY_TERMS + 1)))
-        .groupBy(F.greatest("one", "other").alias("rarer"), F.least("one", "other").alias("parent"))
+    asked = salted_join(long, candidates, "rarer", "formula")
+    looked_up = asked.join(parents, ["formula", "parent"])
+    paired = long.where(n_long >= needed).join(parents, "formula").where("parent < rarer")
+    return materialize(
+        in_short.union(looked_up.select(in_short.columns))
+        .union(paired.select(in_short.columns))
+        .groupBy("rarer", "parent")
         .agg(F.sum("count").alias("together"))
+        .where(F.col("together") >= needed)
     )
+
+
+def _links(mentions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Link each term to the commoner one that subsumes it best or, without one, to its peers."""
+    known = salted_join(mentions.where("in_title"), vocabulary.drop("word"), "term", "article_id")
+    pairs = _pairs(known)
     together = F.col("together")
     subsumed = (
         pairs.where(together >= MIN_SHARE_TOGETHER * F.col("rarer.n_headlines"))

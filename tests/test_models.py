@@ -375,6 +375,24 @@ def test_a_rare_theme_is_found_beside_5000_commoner_words_in_any_form_and_in_tex
     ]
 
 
+def test_terms_share_a_theme_however_far_apart_they_stand_in_their_headlines(spark):
+    fillers = ("".join(letters) + "ko" for letters in product("bcdfghjklmnpqrtvwxz", repeat=3))
+    gaps = {"merger talk": [20, 20, 20], "plant flood": [60, 60, 60], "patent grant": [0, 60, 60]}
+    titles = [(symbol, word) for word in ("patent", "grant") for symbol in "DE"]
+    for pair, lengths in gaps.items():
+        first, last = pair.split()
+        for own, length in zip("ABC", lengths, strict=True):
+            between = [next(fillers) for _ in range(length)]
+            titles.append((own, " ".join([first, *between, last])))
+            titles += [(symbol, word) for word in between for symbol in "ABCDE"]
+    rows = [(number, *row, None) for number, row in enumerate(titles)]
+    stories = frame(spark, "article_id bigint, symbol string, title string, text string", rows)
+    found = themes.discover_themes(stories).toPandas().groupby("head").term.agg(sorted)
+    assert sorted(terms for terms in found if len(terms) > 1) == [
+        ["flood", "plant"], ["grant", "patent"], ["merger", "talk"],
+    ]
+
+
 def test_themes_mostly_lie_within_one_of_the_editors(spark, sample_folder):
     rows = models.news_theme_agreement(spark, sample_folder).toPandas()
     assert (rows.purity * rows.n_labelled).sum() / rows.n_labelled.sum() > 0.75
