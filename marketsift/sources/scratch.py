@@ -102,6 +102,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but in buckets, so that no join or grouping on the key moves the rows.
+
+    Each task writes a file per bucket that it has rows of, which suits few and large rows.
+    """
+    spark, name = rows.sparkSession, f"marketsift_scratch_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    with short_lived_shuffles(spark):
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "table"))
+    # Only the catalog knows of buckets, but a table that has been looked up no longer needs it.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the outcome of a computation in many steps, and free all that the steps stored."""
     path = scratch_folder(spark, "table")
