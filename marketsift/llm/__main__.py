@@ -17,6 +17,9 @@ COMMANDS = {
     "neighbours": queries.nearest_vectors,
     "tokens": queries.token_round_trips,
     "likelihood": queries.language_model_scores,
+    "phrases": queries.top_phrases,
+    "exact-copies": queries.exact_copies,
+    "search": queries.benchmark_search,
 }
 
 

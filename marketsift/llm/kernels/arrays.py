@@ -2,7 +2,7 @@
 
 import ctypes
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +99,41 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     return runs_within(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 
 
+def shards(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup a task's rows into batches of about ``max_bytes`` at most, or of one longer text."""
+    held, size = [], 0
+    for batch in batches:
+        for piece in pieces(batch["text"], min(max_bytes, PIECE_BYTES)):
+            if held and size + batch[piece].nbytes > max_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            held.append(batch[piece])
+            size += held[-1].nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
+def one_row(**fields: np.ndarray | pa.Array | bytes | int) -> pa.RecordBatch:
+    """A batch of a single row, in which each array is a list."""
+    columns = {
+        name: [value] if isinstance(value, bytes | int) else list_array([0, len(value)], value)
+        for name, value in fields.items()
+    }
+    return pa.record_batch(columns)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Natural numbers in as few bytes each as the largest needs, followed by that width."""
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    return numbers.astype(f"<u{width}").tobytes() + bytes([width])
+
+
+def unpacked(value: pa.BinaryScalar) -> np.ndarray:
+    """The numbers that ``packed`` was given, without copying them."""
+    data = np.frombuffer(value.as_buffer(), np.uint8)
+    return data[:-1].view(f"<u{data[-1]}")
+
+
 def release_memory() -> None:
     """Return freed memory to the system. A worker outlives its task and would sit on its peak."""
     pa.default_memory_pool().release_unused()

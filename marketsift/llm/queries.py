@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from marketsift.llm import (
     bpe,
     chats,
+    collocations,
     decontamination,
+    exact_dedup,
     language_id,
     language_model,
+    lexical_search,
     neighbours,
     quality,
     simhash,
@@ -155,3 +158,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank each language's 2,000 frequent phrases whose words stick together most."""
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    best = collocations.top_collocations(read_table(spark, folder, "documents"))
+    return best.withColumnsRenamed(short_names).select(
+        "lang", F.col("rank").cast("bigint"), "phrase", *short_names.values(), "score"
+    )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are equal but for the case of A to Z; the largest id stays."""
+    match = exact_dedup.ExactMatch(fold_case=True, keep_largest_id=True)
+    groups = exact_dedup.exact_duplicate_groups(read_table(spark, folder, "documents"), match)
+    return groups.withColumn("text_sha256", F.lower(F.hex("sha"))).drop("sha")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 documents that match the words of each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"))
