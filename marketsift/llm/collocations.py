@@ -5,11 +5,11 @@ Each task turns the documents that it reads into FM-indexes of bounded size (see
 enumerates the phrases of a shard, one word longer at a time, with their counts and their extensions
 to the left and to the right. Spark sums these across the shards.
 
-Most phrases are rare, but no shard can tell which. So after each length the shards pool their counts
-by hash, and each is told which of its phrases may be frequent; only those are extended, and only
-those are spelled out in the end. Hashes that collide can only let a rare phrase through, which the
-final sum by spelling removes, so all counts are exact. Nothing is broadcast, and the commonest
-phrase is one number per shard.
+Most phrases are rare, but no shard can tell which. So after each length the shards pool their
+counts by hash, and each is told which of its phrases may be frequent; only those are extended, and
+only those are spelled out in the end. Hashes that collide can only let a rare phrase through, which
+the final sum by spelling removes, so all counts are exact. No list of phrases is broadcast, and the
+commonest phrase is one number per shard.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -99,7 +99,8 @@ def _screen(
     def pool(bucket: pa.Table) -> pa.Table:
         return frequent_tallies(bucket, min_count)
 
-    return _in_each_shard(index, known, tally, TALLIES).groupBy("bucket").applyInArrow(pool, FREQUENT)
+    tallies = _in_each_shard(index, known, tally, TALLIES)
+    return tallies.groupBy("bucket").applyInArrow(pool, FREQUENT)
 
 
 def _frequent_phrases(docs: DataFrame, mining: PhraseMining) -> DataFrame:
@@ -159,8 +160,8 @@ def collocations(docs: DataFrame, mining: PhraseMining = PhraseMining()) -> Data
     """Score the ``frequent_phrases`` of two words or more that no longer one absorbs.
 
     A phrase is as strong as its weakest cut into two parts, the leftmost of equally weak ones.
-    ``left_count`` and ``right_count`` are those of the parts, and ``score`` is the exact quotient of
-    1000 * ``count`` * ``lang_words`` by their product.
+    ``left_count`` and ``right_count`` are those of the parts, and ``score`` is the exact quotient
+    of 1000 * ``count`` * ``lang_words`` by their product.
     """
     phrases, count = frequent_phrases(docs, mining), F.col("count")
     # Counts only fall as a phrase grows, so whatever absorbs it, one word more does so too.

@@ -47,7 +47,7 @@ class ExactMatch:
 
     def __post_init__(self):
         if self.fan_in < 2 or not 1 <= self.digest_bytes <= 32:
-            raise InvalidSettingsError("a merge takes two runs or more, of digests of 1 to 32 bytes")
+            raise InvalidSettingsError("a merge takes two runs or more, and a digest 1 to 32 bytes")
 
 
 def partners_by_round(n_partitions: int, fan_in: int) -> list[int]:
@@ -59,7 +59,7 @@ def partners_by_round(n_partitions: int, fan_in: int) -> list[int]:
 
 
 def tree_merge(rows: DataFrame, fan_in: int) -> DataFrame:
-    """Reduce stored rows to one per ``sha`` and ``text``, with the least ``first`` and the ``size``."""
+    """Reduce stored rows to one per ``sha`` and ``text``, with the least ``first`` and a size."""
 
     def merge(
         batches: Iterable[pa.RecordBatch], are_runs: bool, n_partners: int
@@ -71,7 +71,8 @@ def tree_merge(rows: DataFrame, fan_in: int) -> DataFrame:
         return merge_and_deal(runs, TaskContext.get().partitionId(), n_partners)
 
     n_partitions = rows.rdd.getNumPartitions()
-    level, are_runs = rows.select("sha", "text", "first", F.lit(1).cast("bigint").alias("size")), False
+    level = rows.select("sha", "text", "first", F.lit(1).cast("bigint").alias("size"))
+    are_runs = False
     for n_partners in partners_by_round(n_partitions, fan_in):
         dealt = level.mapInArrow(partial(merge, are_runs=are_runs, n_partners=n_partners), RUNS)
         n_receivers = math.ceil(n_partitions / n_partners) * n_partners

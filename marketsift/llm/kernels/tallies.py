@@ -14,7 +14,8 @@ FREQUENT = "shard bigint, hashes array<bigint>"
 
 def deal_tallies(shard: int, hashes: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.Table:
     """Deal a shard's counts into buckets by their unsigned 64-bit hashes."""
-    places = np.sort(((hashes >> 32) * n_buckets >> 32).view(np.int64) << 32 | np.arange(len(hashes)))
+    buckets = ((hashes >> 32) * n_buckets >> 32).view(np.int64)
+    places = np.sort(buckets << 32 | np.arange(len(hashes)))
     buckets, order = places >> 32, places & (2**32 - 1)
     runs = run_offsets(buckets)
     columns = {

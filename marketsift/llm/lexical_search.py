@@ -34,7 +34,7 @@ _BLOCKS_PER_TASK = 16
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """Stored ``shards``, one per row; how many documents have a term, and how many terms they have."""
+    """Stored ``shards``, one per row; how many documents have a term, and how many terms."""
 
     shards: DataFrame
     n_docs: int
@@ -45,7 +45,8 @@ class LexicalIndex:
         """Open saved shards. Those of several corpora together are the index of them all."""
         length = F.col("length")
         lengths = shards.select(F.explode("lengths").alias("length"))
-        return cls(shards, *lengths.agg(F.count_if(length > 0), F.zeroifnull(F.sum(length))).first())
+        totals = lengths.agg(F.count_if(length > 0), F.zeroifnull(F.sum(length)))
+        return cls(shards, *totals.first())
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,9 @@ def _weighted_terms(index: LexicalIndex, queries: DataFrame) -> DataFrame:
 
     terms = F.explode(per_text("text", split, "array<string>")).alias("term")
     asked = materialize(queries.select("query", terms).groupBy("query", "term").count())
+    vocabulary = F.inline(F.arrays_zip("terms", "n_postings")).alias("term", "n_postings")
     frequencies = (
-        index.shards.select(F.inline(F.arrays_zip("terms", "n_postings")).alias("term", "n_postings"))
+        index.shards.select(vocabulary)
         .join(materialize(asked.select("term").distinct()), "term", "left_semi")
         .groupBy("term")
         .agg(F.sum("n_postings").alias("df"))
@@ -103,17 +105,19 @@ def _in_blocks(terms: DataFrame, block_bytes: int) -> Iterator[QueryBlock]:
     """Fetch the queries in blocks, none of which passes the size by more than its last query."""
     terms = materialize(terms.withColumn("size", F.octet_length("term") + _BYTES_PER_TERM))
     n_tasks = (terms.agg(F.sum("size")).first()[0] or 0) // (_BLOCKS_PER_TASK * block_bytes) + 1
-    earlier = Window.partitionBy("task").orderBy("query").rangeBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("task").orderBy("query")
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
     number = F.floor(F.zeroifnull(F.sum("size").over(earlier)) / block_bytes)
     terms = materialize(
         terms.withColumn("task", own_shard("query", F.lit(n_tasks)))
         .withColumn("block", number * n_tasks + F.col("task"))
     )
     for (block,) in terms.select("block").distinct().collect():
-        rows = terms.where(F.col("block") == block).select("query", "term", "df", "weight").toArrow()
-        rows = rows.sort_by([("query", "ascending"), ("df", "ascending")])
-        queries, vocabulary = rows["query"].to_numpy(), rows["term"].combine_chunks().dictionary_encode()
+        rows = terms.where(F.col("block") == block).select("query", "term", "df", "weight")
+        rows = rows.toArrow().sort_by([("query", "ascending"), ("df", "ascending")])
+        queries = rows["query"].to_numpy()
         offsets = run_offsets(queries)
+        vocabulary = rows["term"].combine_chunks().dictionary_encode()
         yield QueryBlock(
             queries[offsets[:-1]],
             offsets,
@@ -142,8 +146,8 @@ def search(index: LexicalIndex, queries: DataFrame, ranking: Ranking = Ranking()
 
     A query is a distinct pair of ``item_id``, which may be null, and whole ``text``. Each of its
     terms, as often as it occurs, adds its weight in thousandths times its impact in millionths.
-    Only scores above 0 are listed, so a query without a known term has no rows, and neither has
-    any if a table is empty. Ties go to the smaller ``doc_id``, null last. Other columns are ignored.
+    Only scores above 0 are listed, so a query without a known term has no rows, and an empty
+    table gives none. Ties go to the smaller ``doc_id``, null last. Other columns are ignored.
     """
     # Row numbers are safe from repeated tasks here, because they are read only once stored.
     queries = materialize(

@@ -99,9 +99,8 @@ def test_odd_rows_have_their_results(spark):
     docs = with_clashing_columns(frame(spark, TEXTS, rows).repartition(3))
     found = fetch(top_collocations(docs, mining=PhraseMining(shard_bytes=100_000)), *RANKED)
     assert found == by_counting(rows, PhraseMining(), 2_000)
-    assert {("und", "two words", 100), ("long", "far end", 100), ("same", "la la la la la", 100)} < {
-        (lang, phrase, count) for lang, _, phrase, count, *_ in found
-    }
+    just_frequent = {(lang, phrase) for lang, _, phrase, count, *_ in found if count == 100}
+    assert {("und", "two words"), ("long", "far end"), ("same", "la la la la la")} < just_frequent
 
 
 def test_a_phrase_knows_its_extensions_on_both_sides(spark):
@@ -118,7 +117,8 @@ def test_no_documents_give_no_rows(spark):
 def test_scores_are_exact_beyond_64_bits(spark):
     count, left, right, n_words = 10**13 + 1, 3 * 10**13 + 7, 7 * 10**13 + 1, 10**15 + 3
     numbers = (F.lit(number) for number in (count, left, right, n_words))
-    assert fetch(spark.range(1), association(*numbers)) == [1000 * count * n_words // (left * right)]
+    expected = 1000 * count * n_words // (left * right)
+    assert fetch(spark.range(1), association(*numbers)) == [expected]
 
 
 def index_of(rows: list[tuple], depth: int) -> FmIndex:

@@ -75,13 +75,15 @@ def test_odd_rows_have_their_results(spark):
     rows = [*enumerate(ODD_TEXTS), (20, long), (None, "one"), (21, "one"), (21, "one")]
     items = [*enumerate(ODD_TEXTS), (None, "NEEDLE,needle"), (20, "one"), (20, "one"), (21, long)]
     items += [(22, "unheard"), (23, "äöü")]
-    docs, asked = documents(spark, rows), frame(spark, ITEMS, items)
-    found = fetch(search(build_index(with_clashing_columns(docs), 1_000), with_clashing_columns(asked)))
+    docs, asked = map(with_clashing_columns, (documents(spark, rows), frame(spark, ITEMS, items)))
+    found = fetch(search(build_index(docs, 1_000), asked))
     assert found == by_scoring_all(rows, items, Ranking())
     assert [doc for item, _, doc, _ in found if item in (None, 20, 22, 23)] == [20, 3, 21, 21, None]
 
 
-@pytest.mark.parametrize("rows, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])])
+@pytest.mark.parametrize(
+    "rows, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "")])]
+)
 def test_tables_without_terms_give_no_rows(spark, rows, items):
     assert fetch(search(build_index(documents(spark, rows)), frame(spark, ITEMS, items))) == []
 
