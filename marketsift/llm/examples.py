@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsift.errors import MarketSiftError
+from marketsift.functions import literal_array
 from marketsift.llm.kernels.arrays import pieces
 from marketsift.llm.kernels.ngrams import CharNgrams
 from marketsift.llm.kernels.sums import BLOCKS, to_blocks
@@ -17,8 +17,6 @@ from marketsift.llm.membership import may_have_partner
 from marketsift.llm.tasks import MEBIBYTE, sum_parts
 from marketsift.sources.scratch import materialize
 
-MAX_LABELS = 1_000
-
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -84,12 +82,10 @@ def draw_sample(examples: DataFrame, bound: SampleBound) -> Sample | None:
             F.avg(F.when(is_short, F.col("size"))).alias("mean_size"),
             F.min(F.struct("size", "draw"))["draw"].alias("shortest"),
         )
-        .take(MAX_LABELS + 1)
+        .collect()
     )
     if not totals:
         return None
-    if len(totals) > MAX_LABELS:
-        raise MarketSiftError(f"a classifier can learn {MAX_LABELS} labels at most")
 
     max_rows, max_bytes = (max(n // len(totals), 1) for n in (bound.max_rows, bound.max_bytes))
     # Only about twice the quota leaves the scan; the windows below then make the bound exact.
@@ -102,8 +98,8 @@ def draw_sample(examples: DataFrame, bound: SampleBound) -> Sample | None:
     labels = [row.label for row in totals]
 
     def by_label(values: dict) -> Column:
-        entries = ((label, values.get(label, -1.0)) for label in labels)
-        return F.create_map(*(F.lit(part) for entry in entries for part in entry))[F.col("label")]
+        keys = literal_array(values, examples.schema["label"].dataType.simpleString())
+        return F.map_from_arrays(keys, literal_array(values.values(), "double"))[F.col("label")]
 
     draw = F.col("draw")
     in_order = Window.partitionBy("label").orderBy("draw")

@@ -1,14 +1,16 @@
 """Sparse multinomial logistic regression, fitted by FTRL-Proximal (McMahan et al., 2013)."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
 
-from marketsift.llm.kernels.arrays import row_numbers, row_sums
+from marketsift.llm.kernels.arrays import row_numbers, runs_within
 from marketsift.llm.kernels.ngrams import SparseRows
 
+_PRODUCTS_AT_ONCE = 500_000
+
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Turn each row of logits into probabilities."""
@@ -18,20 +20,32 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Per class a ``bias`` and a row of ``weights``, in which ``place`` finds a feature's weight.
-
-    Only features with a non-zero weight have a place of their own; the rest share place 0.
-    """
+    """A ``bias`` per class, and per feature a row with the classes' ``weights`` that are not 0."""
 
-    place: np.ndarray
-    weights: np.ndarray
+    weights: SparseRows
     bias: np.ndarray
 
     def logits(self, features: SparseRows) -> np.ndarray:
         """One row of class logits per row of features."""
-        places = self.place[features.columns].astype(np.intp)
-        sums = [row_sums(row[places] * features.values, features.offsets) for row in self.weights]
-        return np.column_stack(sums).astype(np.float64) + self.bias
+        offsets, logits = self.weights.offsets, np.tile(self.bias.astype(float), len(features))
+        sizes = offsets[features.columns + 1] - offsets[features.columns]
+        active = np.flatnonzero(sizes)
+        first_cells = row_numbers(features.offsets) * len(self.bias)
+        for entries in (active[run] for run in runs_within(sizes[active], _PRODUCTS_AT_ONCE)):
+            weights = self.weights.take(features.columns[entries])
+            entries = np.repeat(entries, sizes[entries])
+            products = features.values[entries] * weights.values
+            logits += np.bincount(first_cells[entries] + weights.columns, products, len(logits))
+        return logits.reshape(-1, len(self.bias))
+
+
+def _pairs_seen(features: SparseRows, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """The pairs of a feature and the class of a row that has it, sorted, as cells of a matrix."""
+    cells = (
+        np.unique(features.take(np.flatnonzero(classes == one)).columns) * np.int64(n_classes) + one
+        for one in range(n_classes)
+    )
+    return np.sort(np.concatenate(list(cells)))
 
 
 @dataclass(frozen=True)
@@ -39,7 +53,9 @@ class Ftrl:
     """Follow-the-regularised-leader, with a learning rate per weight and elastic-net penalties.
 
     ``l1`` keeps the weights of uninformative features at exactly zero, and ``l2`` shrinks the
-    others. A small sample gets more than ``epochs`` passes, so that ``min_steps`` are made.
+    others. A small sample gets more than ``epochs`` passes, so that ``min_steps`` are made. With
+    ``only_pairs_seen``, a feature has weights only for the classes that it occurs with, so the
+    state is no larger than the sample however many classes there are.
     """
 
     learning_rate: float
@@ -48,6 +64,7 @@ class Ftrl:
     epochs: int = 3
     batch_rows: int = 16
     min_steps: int = 400
+    only_pairs_seen: bool = False
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the penalised losses so far, which have a closed form."""
@@ -55,39 +72,50 @@ class Ftrl:
         return (pull.clip(-self.l1, self.l1) - pull) / stiffness
 
     def fit(
-        self, features: SparseRows, n_features: int, targets: np.ndarray, importance: np.ndarray
+        self,
+        features: SparseRows,
+        shape: tuple[int, int],
+        classes: np.ndarray,
+        importance: np.ndarray,
     ) -> LinearModel:
-        """Fit to ``targets``, one row of class probabilities for each weighted row of features."""
-        used = np.zeros(n_features, bool)
-        used[features.columns] = True
-        # State is kept for the bias, in row 0, and for the features that occur.
-        state_row = np.cumsum(used, dtype=np.int32)
-        pull, squares = np.zeros((2, used.sum() + 1, targets.shape[1]), np.float32)
+        """Fit weights in the ``shape`` of features by classes to the weighted rows' ``classes``."""
+        n_features, n_classes = shape
+        cells = _pairs_seen(features, classes, n_classes)
+        if not self.only_pairs_seen:
+            cells = (np.unique(cells // n_classes)[:, None] * n_classes + range(n_classes)).ravel()
+        # The bias is one more feature, which every row has. State is kept for these cells alone.
+        cells = np.append(cells, n_features * n_classes + np.arange(n_classes))
+        offsets = np.searchsorted(cells, np.arange(n_features + 2) * n_classes).astype(np.int32)
+        slots = SparseRows(offsets, (cells % n_classes).astype(np.int32), np.arange(len(cells)))
+        pull, squares = np.zeros((2, len(cells)), np.float32)
 
         chance = np.random.default_rng(0)
         epochs = max(self.epochs, math.ceil(self.min_steps * self.batch_rows / len(features)))
         order = np.concatenate([chance.permutation(len(features)) for _ in range(epochs)])
         for rows in map(np.array, batched(order, self.batch_rows)):
             batch = features.take(rows)
-            touched, places = np.unique(np.append(0, state_row[batch.columns]), return_inverse=True)
+            touched, places = np.unique(np.append(batch.columns, n_features), return_inverse=True)
             dense = np.zeros((len(rows), len(touched)), np.float32)
-            dense[:, 0] = 1
-            dense[row_numbers(batch.offsets), places[1:]] = batch.values
-
-            old_pull, old_squares = pull[touched], squares[touched]
-            weights = self._weights(old_pull, old_squares)
-            errors = (softmax(dense @ weights) - targets[rows]) * importance[rows, None]
-            gradient = dense.T @ errors.astype(np.float32)
+            dense[:, -1] = 1
+            dense[row_numbers(batch.offsets), places[:-1]] = batch.values
+
+            state = slots.take(touched)
+            own, at = state.values, (row_numbers(state.offsets), state.columns)
+            old_pull, old_squares = pull[own], squares[own]
+            weights = np.zeros((len(touched), n_classes), np.float32)
+            weights[at] = old_weights = self._weights(old_pull, old_squares)
+            errors = softmax(dense @ weights)
+            errors[np.arange(len(rows)), classes[rows]] -= 1
+            gradient = (dense.T @ (errors * importance[rows, None]).astype(np.float32))[at]
             new_squares = old_squares + gradient**2
             stiffening = (np.sqrt(new_squares) - np.sqrt(old_squares)) / self.learning_rate
-            pull[touched] = old_pull + gradient - stiffening * weights
-            squares[touched] = new_squares
+            pull[own] = old_pull + gradient - stiffening * old_weights
+            squares[own] = new_squares
 
         weights = self._weights(pull, squares)
-        bias, active = weights[0], weights[1:].any(axis=1)
-        place = np.zeros(n_features, np.int32)
-        place[np.flatnonzero(used)[active]] = np.arange(1, active.sum() + 1)
-        return LinearModel(place, np.vstack([0 * bias, weights[1:][active]]).T.copy(), bias)
+        kept = slots.with_values(weights[:-n_classes])
+        kept = replace(kept, offsets=kept.offsets[:-1].astype(np.int32))
+        return LinearModel(kept, weights[-n_classes:].copy())
 
 
 def fit_temperature(logits: np.ndarray, targets: np.ndarray, importance: np.ndarray) -> float:

@@ -2,7 +2,8 @@
 
 Document frequencies are counted over all labelled texts. The weights are fitted on a bounded
 sample with FTRL and elastic-net penalties, and a fifth of that sample is held back to fit the
-temperature. The model has a fixed size and is broadcast, so predicting needs no shuffle.
+temperature. A language has weights only for the n-grams of its own sampled texts. So the sample
+also bounds the model, with any number of languages; broadcasting it spares prediction a shuffle.
 """
 
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ class LanguageTraining:
     """The features, the optimiser and the bound on the sample that it sees."""
 
     ngrams: CharNgrams = CharNgrams(orders=(1, 2, 3), bits=18)
-    optimiser: Ftrl = Ftrl(learning_rate=2.0, l1=0.02, l2=0.01, epochs=2)
+    optimiser: Ftrl = Ftrl(learning_rate=2.0, l1=0.02, l2=0.01, epochs=2, only_pairs_seen=True)
     sample: SampleBound = SampleBound(max_bytes=16 * MEBIBYTE)
 
 
@@ -54,15 +55,18 @@ def fit_language_id(
     tf_idf = TfIdf(training.ngrams, idf)
 
     features = SparseRows.stack(tf_idf(sample.texts[piece]) for piece in pieces(sample.texts))
-    targets = np.eye(len(sample.labels))[sample.codes]
     number_in_label = np.arange(len(features)) - np.searchsorted(sample.codes, sample.codes) + 1
     is_held_back = number_in_label % _CALIBRATION_FOLDS == 0
     fitted, held_back = np.flatnonzero(~is_held_back), np.flatnonzero(is_held_back)
     linear = training.optimiser.fit(
-        features.take(fitted), len(idf), targets[fitted], np.ones(len(fitted))
+        features.take(fitted),
+        (len(idf), len(sample.labels)),
+        sample.codes[fitted],
+        np.ones(len(fitted)),
     )
+    targets = sample.codes[held_back, None] == np.arange(len(sample.labels))
     temperature = fit_temperature(
-        linear.logits(features.take(held_back)), targets[held_back], sample.importance[held_back]
+        linear.logits(features.take(held_back)), targets, sample.importance[held_back]
     )
     return TextClassifier(sample.labels, tf_idf, linear, temperature)
 
@@ -87,7 +91,8 @@ def identify_language(docs: DataFrame, model: TextClassifier | None) -> DataFram
 
     Only the text is an input, whatever its length. A text that is null or has no letter gets
     ``und`` and 0, as does every text without a model. Ties go to the smaller language code. Every
-    row, repeated or not, gives one row, and the new columns replace any of the same name.
+    row, repeated or not, gives one row, so an empty table gives none. The new columns replace any
+    of the same name.
     """
     prediction = _prediction(docs, model)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})

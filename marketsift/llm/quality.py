@@ -31,7 +31,7 @@ def score_quality(docs: DataFrame, network: ConvNet) -> DataFrame:
     """Add ``score``: the probability that the text is good, judged on every byte of it.
 
     Only the text is an input, and a null text scores like the empty one. Every row, repeated or
-    not, gives one row, and the score replaces any column of that name.
+    not, gives one row, so an empty table gives none. The score replaces any column of that name.
     """
     score = per_text("text", lambda texts: pa.array(network.probabilities(texts)), "double")
     return docs.withColumn("score", score)

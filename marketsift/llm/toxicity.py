@@ -75,8 +75,8 @@ def fit_toxicity(
         return None
     scaled = LogCountRatios(training.ngrams, _log_count_ratios(examples, training))
     features = SparseRows.stack(scaled(sample.texts[piece]) for piece in pieces(sample.texts))
-    targets = np.eye(2)[sample.labels][sample.codes]
-    linear = training.optimiser.fit(features, len(scaled.ratios), targets, sample.importance)
+    labels = np.array(sample.labels)[sample.codes]
+    linear = training.optimiser.fit(features, (len(scaled.ratios), 2), labels, sample.importance)
     return TextClassifier([0, 1], scaled, linear)
 
 
@@ -84,8 +84,8 @@ def score_toxicity(docs: DataFrame, model: TextClassifier | None) -> DataFrame:
     """Add ``score``: the probability that the whole text, however long, is toxic.
 
     Only the text is an input. A null or empty text scores like any text without a telling n-gram,
-    and without a model every score is 0. Every row, repeated or not, gives one row, and the score
-    replaces any column of that name.
+    and without a model every score is 0. Every row, repeated or not, gives one row, so an empty
+    table gives none. The score replaces any column of that name.
     """
     if model is None:
         return docs.withColumn("score", F.lit(0.0))

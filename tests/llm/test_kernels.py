@@ -124,8 +124,8 @@ def test_the_l1_penalty_leaves_noise_features_without_a_weight():
     labels = chance.integers(0, 3, 600)
     columns = np.column_stack([labels, chance.integers(3, 300, 600)]).ravel()
     features = SparseRows(np.arange(0, 1201, 2), columns, np.ones(1200, np.float32))
-    model = Ftrl(0.5, l1=2, l2=0.1).fit(features, 300, np.eye(3)[labels], np.ones(600))
-    assert np.flatnonzero(model.place).tolist() == [0, 1, 2]
+    model = Ftrl(0.5, l1=2, l2=0.1).fit(features, (300, 3), labels, np.ones(600))
+    assert np.flatnonzero(np.diff(model.weights.offsets)).tolist() == [0, 1, 2]
     assert (model.logits(features).argmax(axis=1) == labels).all()
 
 
