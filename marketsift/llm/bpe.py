@@ -6,12 +6,16 @@ occurrences (see ``kernels.merges``), several megabytes at a time. Nothing is sh
 
 import json
 import os
+import sys
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from marketsift.errors import InvalidSettingsError
 from marketsift.llm.kernels.arrays import struct_array
@@ -27,6 +31,29 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + number): byte for number, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
 }
 
+# What byte-level tokenizers cut a text into, by its letters (L), numbers (N) and white space (S).
+_PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+_SURROGATES = range(0xD800, 0xE000)
+
+
+@cache
+def _pre_token_pattern() -> str:
+    """Spell out the character classes as the ``tokenizers`` library has them.
+
+    Every regular-expression engine follows its own version of Unicode, with other letters in it.
+    """
+    finders = {name: Split(Regex(f"{one}+"), "removed", True) for name, one in _CLASSES.items()}
+    spans = {name: [] for name in _CLASSES}
+    for start in sorted({*range(0, sys.maxunicode, len(_SURROGATES))} - {_SURROGATES.start}):
+        codes = np.arange(start, start + len(_SURROGATES), dtype="<u4")
+        block = codes.tobytes().decode("utf-32-le")
+        for name, found in spans.items():
+            for run, _ in finders[name].pre_tokenize_str(block):
+                goes_on = found and ord(found[-1][1]) + 1 == ord(run[0])
+                found.append((found.pop()[0] if goes_on else run[0], run[-1]))
+    return _PRE_TOKEN.format_map({name: "".join(map("-".join, spans[name])) for name in spans})
+
 
 def _spelled_bytes(token: str) -> bytes:
     if all(char in _BYTE_OF for char in token):
@@ -77,6 +104,7 @@ def load_tokenizer(path: str | Path | None = None) -> Tokenizer:
         byte_ids=np.array([id_of[char] for char in sorted(_BYTE_OF, key=_BYTE_OF.get)], np.int32),
         table=MergeTable(merges),
         added=added,
+        pre_token=_pre_token_pattern(),
     )
 
 
@@ -84,7 +112,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``token_ids`` of the whole text, however long.
 
     A null text gives no ids, and the string of an added token gives that token. Every row,
-    repeated or not, gives one row, and the ids replace any column of that name.
+    repeated or not, gives one row, so an empty table gives none. The ids replace any column of
+    that name.
     """
     shared = share(docs.sparkSession, tokenizer)
     ids = per_text("text", lambda texts: shared.value.encode(texts), "array<int>", INDEX_BYTES)

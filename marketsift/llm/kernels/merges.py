@@ -6,13 +6,13 @@ one step, and only the pairs next to a merge are indexed anew.
 """
 
 import heapq
+import re
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from marketsift.llm.kernels.arrays import (
     list_array,
@@ -28,9 +28,6 @@ from marketsift.llm.kernels.arrays import (
 )
 from marketsift.llm.kernels.words import SPACE
 
-# What byte-level tokenizers cut a text into before they merge.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _NONE = -1
@@ -121,12 +118,16 @@ def _concatenated(lists: pa.ListArray, chosen: pa.Array, offsets: np.ndarray) ->
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A vocabulary: the bytes of each id, the id of each byte, the merges and the added tokens."""
+    """A vocabulary: the bytes of each id, the id of each byte, the merges and the added tokens.
+
+    ``pre_token`` is the pattern of the pieces that a text is cut into before they are merged.
+    """
 
     tokens: pa.BinaryArray
     byte_ids: np.ndarray
     table: MergeTable
     added: dict[str, int]
+    pre_token: str
 
     def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts at the spaces that surely begin a pre-token, and give each text's first cut.
@@ -145,9 +146,9 @@ class Tokenizer:
 
     def _pre_tokens(self, stretches: pa.Array) -> pa.ListArray:
         """Split each stretch into added tokens, longest first, and the pre-tokens between them."""
-        ordinary = regex.compile(PRE_TOKEN).findall
+        ordinary = re.compile(self.pre_token).findall
         longest_first = sorted(self.added, key=len, reverse=True)
-        added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         def around_added(text: str) -> list[str]:
             parts = ([part] if part in self.added else ordinary(part) for part in added.split(text))

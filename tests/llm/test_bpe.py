@@ -1,6 +1,8 @@
 """BPE encoding and decoding, against the tokenizers library."""
 
 import os
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,6 +40,15 @@ def test_any_texts_get_the_librarys_ids_and_come_back(ours, library, texts):
     assert ours.decode(ids).to_pylist() == texts
 
 
+def test_every_code_point_is_cut_and_merged_as_in_the_library(ours, library):
+    # A letter, a number, white space and anything else each cut this context in another way.
+    characters = (chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    texts = ["".join(f"a{one}'s" for one in some) for some in batched(characters, 512)]
+    for some in batched(texts, 256):
+        expected = library.encode_batch_fast(list(some), add_special_tokens=False)
+        assert ours.encode(pa.array(some)).to_pylist() == [encoding.ids for encoding in expected]
+
+
 @settings(database=None, deadline=None, derandomize=True)
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260)))
 def test_any_ids_decode_as_in_the_library(ours, library, ids):
