@@ -167,7 +167,8 @@ def find_contamination(
     - ``n_hit``: how many words they cover;
     - ``item_ids``: the distinct items that occur, sorted. One without an id hits but is not listed.
 
-    A null text has no words. Repeated items count once, and other columns are ignored.
+    A null text has no words. Repeated items count once, and other columns are ignored. Without
+    documents there are no rows, and without items no hits.
     """
     item_windows = materialize(_item_windows(benchmark, search.window))
     rows, matches = _search(docs, item_windows, search)
@@ -197,7 +198,11 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: OverlapSearch = OverlapSearch()
 ) -> DataFrame:
-    """Keep, unchanged, the rows in which no window of a benchmark item occurs."""
+    """Keep, unchanged, the rows in which no window of a benchmark item occurs.
+
+    Each row is judged by its own text, whatever its id, null included. Null texts and the repeats
+    of a clean row stay, an empty benchmark removes nothing, and an empty table stays empty.
+    """
     _, matches = _search(docs, _item_windows(benchmark, search.window), search)
     contaminated = materialize(matches.select(KEY).distinct())
     return keyed(docs).join(contaminated, KEY, "left_anti").select("row.*")

@@ -1,4 +1,4 @@
-"""How the operators tell documents apart, whatever their ids and their other columns are."""
+"""How the operators tell documents apart, even if their integer ids are null or repeated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

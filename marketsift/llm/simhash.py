@@ -96,13 +96,15 @@ def close_fingerprints(
         crowded = materialize(
             entries.groupBy(_BUCKET).count().where(F.col("count") > bucket_rows).select(_BUCKET)
         )
-        found = (
-            probes.join(materialize(entries.join(crowded, _BUCKET, "left_anti")), _BUCKET)
-            .where(is_link)
-            .select("fingerprint", "other")
-        )
+        listed = materialize(entries.join(crowded, _BUCKET, "left_anti"))
+
+        def verified(visitors: DataFrame) -> DataFrame:
+            return visitors.join(listed, _BUCKET).where(is_link).select("fingerprint", "other")
+
         if crowded.isEmpty():
-            return found
+            return verified(probes)
+        # The probes of a crowded bucket would find nothing listed, and all of them in one task.
+        found = verified(materialize(probes.join(crowded, _BUCKET, "left_anti")))
         rest = (materialize(side.join(crowded, _BUCKET, "left_semi")) for side in (probes, entries))
         return found.union(links(*rest, width // 2))
 
@@ -131,7 +133,8 @@ def near_duplicate_groups(
     The fingerprint covers all shingles of the whole text, with A to Z lower-cased. A text of fewer
     words is one shingle, and a text without words, or null, has fingerprint 0. The component is
     the smallest id that links of at most ``max_distance`` bits reach. Null ids are never the
-    smallest. Every row, repeated or not, gives one row; other columns are ignored.
+    smallest. Every row, repeated or not, gives one row, so an empty table gives none; other
+    columns are ignored.
     """
     members = _members(docs, shingle_words, max_distance)
     return with_key_summary(members, "group", "doc", component_id=F.min("doc_id")).select(
@@ -142,7 +145,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group, unchanged: the one with the smallest id."""
+    """Keep exactly one row of each group, unchanged: the one with the smallest id.
+
+    Null and wordless texts form one group. A row without an id stays only if no other of its group
+    has one, repeated rows become one, and an empty table stays empty.
+    """
     members = _members(docs, shingle_words, max_distance)
     firsts = members.groupBy("group").agg(F.min(F.struct(*KEY)).alias("key")).select("key.*")
     kept = keyed(docs).join(materialize(firsts), KEY, "left_semi")
