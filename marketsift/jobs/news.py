@@ -1,28 +1,44 @@
 """Keeping the article archive and the story table current with the landed news responses.
 
-Each run adds one numbered batch to the archive and rewrites none. A story remembers the last batch
-that it has taken in, so the batches beyond the greatest such number are exactly those still to be
-merged, also after a stop between the two writes.
+A run costs what has newly landed. It adds one numbered batch to the archive, the batch's response
+ids to a ledger and its partial stories to the story table, and rewrites nothing. Both of the latter
+know the last batch that they have taken in, so after a stop they are completed from the archive.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.jobs.steps import step
-from marketsift.operators.payloads import decode_articles
+from marketsift.operators.payloads import chosen_responses, count_copies, decode_articles
 from marketsift.operators.stories import merge_stories, story_versions
+from marketsift.sources import schemas
 from marketsift.sources.inputs import Inputs
+from marketsift.sources.journals import Journal
 from marketsift.sources.lake import Lake
 from marketsift.sources.partitions import Partitioning
 from marketsift.sources.scratch import materialize
 
+# The batch of the articles that the lake started with, which came from no landed response.
+_ADOPTED = 0
+
+
+def story_table(lake: Lake) -> Journal:
+    """One row per symbol and story of the lake's archive."""
+    return lake.journal("silver/stories", schemas.STORIES, merge_stories)
+
+
+def _seen_responses(lake: Lake) -> Journal:
+    return lake.journal("ledgers/news_responses", "response_id bigint", lambda ids: ids.distinct())
+
 
 def _batches() -> Partitioning:
     return Partitioning("batch_no", F.col("batch_no"))
 
 
-def _stored_batches(lake: Lake) -> list[int]:
-    return [int(number) for number in _batches().folders(lake.spark, lake.articles.path)]
+def _stored_batches(lake: Lake) -> dict[int, str]:
+    return {int(n): path for n, path in _batches().folders(lake.spark, lake.articles.path).items()}
 
 
 def _add_batch(versions: DataFrame, number: int, lake: Lake) -> None:
@@ -31,13 +47,15 @@ def _add_batch(versions: DataFrame, number: int, lake: Lake) -> None:
     _batches().overwrite(rows, lake.articles.path, emptied=())
 
 
-def _merge_new_batches(lake: Lake) -> None:
-    merged_up_to = lake.stories.read().agg(F.coalesce(F.max("batch_no"), F.lit(-1))).first()[0]
-    waiting = lake.articles.read().where(F.col("batch_no") > merged_up_to)
-    arrived = materialize(merge_stories(story_versions(waiting)))
-    stored = lake.stories.read_partitions(lake.stories.partitioning.values_in(arrived))
-    continued = stored.join(arrived, list(lake.stories.key), "left_semi")
-    lake.stories.upsert(merge_stories(continued.unionByName(arrived)))
+def _follow_archive(
+    journal: Journal, lake: Lake, first_batch: int, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append to a journal what the batches beyond its last give, and read no other batch."""
+    taken_in = int(journal.last_batch() or first_batch - 1)
+    if waiting := {n: path for n, path in _stored_batches(lake).items() if n > taken_in}:
+        reader = lake.spark.read.schema(lake.articles.schema).option("basePath", lake.articles.path)
+        articles = reader.parquet(*waiting.values())
+        journal.append(journal.combine(derive(articles)), str(max(waiting)))
 
 
 def adopt_archive(inputs: Inputs, lake: Lake) -> None:
@@ -46,8 +64,8 @@ def adopt_archive(inputs: Inputs, lake: Lake) -> None:
     Run this before the first refresh; a lake that already has an archive keeps it.
     """
     if not _stored_batches(lake):
-        _add_batch(inputs.read("news_articles"), 0, lake)
-    _merge_new_batches(lake)
+        _add_batch(inputs.read("news_articles"), _ADOPTED, lake)
+    _follow_archive(story_table(lake), lake, _ADOPTED, story_versions)
 
 
 def refresh_news(inputs: Inputs, lake: Lake) -> DataFrame:
@@ -56,11 +74,15 @@ def refresh_news(inputs: Inputs, lake: Lake) -> DataFrame:
     A failed or malformed response gives no articles and affects no other.
     """
     with step("archive responses"):
-        archived = lake.articles.read().select("response_id").distinct()
-        unseen = inputs.read("news_payloads").where(F.isnull("error"))
-        unseen = unseen.join(archived, "response_id", "left_anti")
-        versions = decode_articles(unseen, None, "response_id", "fetched_at")
-        _add_batch(versions, max(_stored_batches(lake), default=0) + 1, lake)
+        seen, landed = _seen_responses(lake), inputs.read("news_payloads").where(F.isnull("error"))
+        _follow_archive(seen, lake, _ADOPTED + 1, seen.conform)
+        calls = count_copies(landed.select("response_id"))
+        unseen = materialize(calls.join(seen.entries(), "response_id", "left_anti"))
+        if not unseen.isEmpty():
+            number = int(seen.last_batch() or _ADOPTED) + 1
+            responses = chosen_responses(landed, unseen)
+            _add_batch(decode_articles(responses, None, "response_id", "fetched_at"), number, lake)
+            seen.append(unseen, str(number))
     with step("merge stories"):
-        _merge_new_batches(lake)
-    return lake.stories.read()
+        _follow_archive(story_table(lake), lake, _ADOPTED, story_versions)
+    return story_table(lake).read()

@@ -1,5 +1,6 @@
 """Keeping the stored signal table: backfills of a date range and updates after a snapshot."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,14 @@ from marketsift.sources.scratch import materialize
 from marketsift.sources.tables import UpsertTable
 
 
-def backfill_signals(
-    market: Market, table: UpsertTable, start: DateLike | None = None, end: DateLike | None = None
+def replace_dates(
+    market: Market,
+    table: UpsertTable,
+    start: DateLike | None,
+    end: DateLike | None,
+    derive: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Store the signals from ``start`` to ``end``, by default of all dates, and read them back.
+    """Store what ``derive`` makes of the signals from ``start`` to ``end``, and read it back.
 
     Stored rows of those dates are replaced and all others stay. Bars before ``start`` are still
     read, because the spans count bars and a sparse symbol's can reach back any distance.
@@ -31,10 +36,18 @@ def backfill_signals(
     if last:
         in_range &= F.col("run_date") <= last
         market = replace(market, prices=market.prices.where(F.col("date") <= last))
-    table.replace(table.read_periods(first, last).where(in_range), market.signals().where(in_range))
+    rows = derive(market.signals().where(in_range))
+    table.replace(table.read_periods(first, last).where(in_range), rows)
     return table.read_periods(first, last).where(in_range)
 
 
+def backfill_signals(
+    market: Market, table: UpsertTable, start: DateLike | None = None, end: DateLike | None = None
+) -> DataFrame:
+    """Replace the stored signals from ``start`` to ``end``, by default all, and read them back."""
+    return replace_dates(market, table, start, end, lambda signals: signals)
+
+
 def _touched_symbols(snapshot: DataFrame) -> DataFrame:
     return materialize(snapshot.groupBy("symbol").agg(F.min("date").alias("touched_from")))
 
@@ -67,9 +80,3 @@ def recompute_signals(market: Market, table: UpsertTable, touched: DataFrame) ->
 def update_signals(market: Market, table: UpsertTable, snapshot: DataFrame) -> DataFrame:
     """Bring stored signals up to date with an added snapshot that ``market`` already includes."""
     return recompute_signals(market, table, _touched_symbols(snapshot))
-
-
-def update_alerts(market: Market, table: UpsertTable, snapshot: DataFrame) -> None:
-    """Like ``update_signals``, for a table of passing rows. One that stops passing is withdrawn."""
-    stored, recomputed = _stored_and_recomputed(market, table, _touched_symbols(snapshot))
-    table.replace(stored, recomputed.where("passed"))

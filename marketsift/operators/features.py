@@ -63,12 +63,17 @@ def rolling_features(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return trailing.with_trailing(bars, feature_statistics(settings), PREVIOUS_BAR)
 
 
+def feature_reach(settings: Settings = DEFAULTS) -> int:
+    """How many earlier bars the features of a bar can see."""
+    return max(statistic.span.oldest for statistic in feature_statistics(settings).values())
+
+
 def bars_within_reach(bars: DataFrame, since: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each symbol's bars from its date ``since`` on, and those that their features can see.
 
     The reach is counted in bars, so the features of the later bars are the same as with all.
     """
-    reach = max(statistic.span.oldest for statistic in feature_statistics(settings).values())
+    reach = feature_reach(settings)
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("date"))
     bars_back = F.count_if(F.col("date") < F.col(since)).over(newest_first)
     return bars.withColumn("_back", bars_back).where(F.col("_back") <= reach).drop("_back")

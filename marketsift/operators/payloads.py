@@ -10,7 +10,9 @@ from marketsift.functions.dates import parse_date
 from marketsift.functions.json_bodies import holds_nothing, is_json, only_objects, records
 from marketsift.functions.numeric import is_true, parse_double, parse_long
 from marketsift.operators.ranking import latest_per_key
+from marketsift.operators.skew import as_lookup
 from marketsift.sources.schemas import PRICE_FIELDS
+from marketsift.sources.scratch import materialize
 
 # Of several responses to one request the latest counts, in this order.
 RESPONSE_ORDER = ("fetched_at", "response_id")
@@ -80,12 +82,30 @@ def unfold_extra_fields(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*_MEMBER_KEYS, *extras, "ingestion_date")
 
 
-def latest_price_responses(responses: DataFrame, members: DataFrame) -> DataFrame:
-    """Keep the latest response per member and day."""
-    return (
-        latest_per_key(responses, PRICE_REQUEST, RESPONSE_ORDER)
-        .join(members, "symbol", "left_semi")
-    )
+def count_copies(calls: DataFrame) -> DataFrame:
+    """Keep one row of a call that was delivered several times, and tell its ``n_copies``."""
+    return calls.groupBy(calls.columns).agg(F.count("*").alias("n_copies"))
+
+
+def latest_price_calls(responses: DataFrame, members: DataFrame) -> DataFrame:
+    """Choose the latest call per member and day, with its ``n_copies``, without reading a body."""
+    calls = count_copies(responses.select(*PRICE_REQUEST, *RESPONSE_ORDER))
+    return latest_per_key(calls, PRICE_REQUEST, RESPONSE_ORDER).join(members, "symbol", "left_semi")
+
+
+def chosen_responses(responses: DataFrame, calls: DataFrame) -> DataFrame:
+    """Give each of some stored calls its whole response, once.
+
+    Bodies are by far the widest column. They are picked by id and never sorted, so those of retries
+    and of non-members cost a scan and no more.
+    """
+    is_repeated = F.col("n_copies") > 1
+    n_calls, n_repeated = calls.agg(F.count("*"), F.count_if(is_repeated)).first()
+    wanted = as_lookup(calls.select("response_id", "n_copies"), n_calls)
+    chosen = responses.join(wanted, "response_id")
+    if n_repeated:
+        chosen = chosen.where(~is_repeated).union(chosen.where(is_repeated).distinct())
+    return chosen.select(responses.columns)
 
 
 def expected_price_responses(
@@ -95,8 +115,9 @@ def expected_price_responses(
     requests = members.select(
         "symbol", F.explode(literal_array(days, "date")).alias("ingestion_date")
     )
-    latest = latest_per_key(responses, PRICE_REQUEST, RESPONSE_ORDER)
-    return requests.join(latest, list(PRICE_REQUEST), "left")
+    calls = materialize(latest_price_calls(responses, members))
+    unanswered = requests.join(calls, list(PRICE_REQUEST), "left_anti")
+    return chosen_responses(responses, calls).unionByName(unanswered, allowMissingColumns=True)
 
 
 def _typed_bar(bar: Column) -> Column:
@@ -155,9 +176,9 @@ def judge_price_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def accepted_bars(judged: DataFrame) -> DataFrame:
+def accepted_bars(judged: DataFrame, *carried: str) -> DataFrame:
     """Give one typed snapshot row per accepted bar, under the symbol that was asked for."""
-    return judged.select("symbol", F.inline("bars"), "ingestion_date")
+    return judged.select("symbol", F.inline("bars"), "ingestion_date", *carried)
 
 
 def rejected_responses(judged: DataFrame) -> DataFrame:

@@ -15,6 +15,12 @@ from marketsift.kernels.copies import first_per_key
 ROWS_PER_SHARD = 250_000
 SALT = "_salt"
 
+# A few numbers each, so that a broadcast of this many keys stays around 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+_SAMPLED_PER_SHARD = 200
+_MAX_CROWDED_GROUPS = 20_000
+
 
 def shard_count(n_rows: ColumnOrName, rows_per_shard: int = ROWS_PER_SHARD) -> Column:
     """How many shards a key with that many rows is split into."""
@@ -37,6 +43,25 @@ def own_or_every_shard(to_all: Column, spread_by: ColumnOrName, n_shards: Column
     return F.explode(F.when(to_all, every).otherwise(F.array(own_shard(spread_by, n_shards))))
 
 
+def crowded_groups(rows: DataFrame, keys: list[str], rows_per_shard: int) -> dict[tuple, int]:
+    """Estimate from a sample how many shards the largest groups need, where that is several.
+
+    A group is that of any leading ``keys``, which must not be null. Use this to plan, not to count.
+    """
+    sampled = rows.select(keys).sample(min(_SAMPLED_PER_SHARD / rows_per_shard, 1.0), seed=0)
+    sizes = sampled.rollup(keys).agg(shard_count(F.count("*"), _SAMPLED_PER_SHARD).alias("_shards"))
+    largest = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).take(_MAX_CROWDED_GROUPS)
+    return {tuple(key for key in group if key is not None): n for *group, n in largest}
+
+
+def as_lookup(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Hint a table of numeric keys, so that a join to it never sorts the wide rows that it picks.
+
+    While the keys are few enough to broadcast, those rows are not even shuffled.
+    """
+    return keys.hint("broadcast" if n_keys <= MAX_BROADCAST_KEYS else "shuffle_hash")
+
+
 def drop_copies(stream: DataFrame, key: list[str]) -> DataFrame:
     """Keep one row per key of a stream.
 

@@ -46,9 +46,9 @@ class Dataset:
         """Read all rows; there are none before the first write."""
         return files.read_or_empty(self.spark, self.path, self.schema)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select the dataset's columns in the declared order and types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+    def conform(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Select the dataset's columns in the declared order and types, and any carried ones."""
+        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self._fields), *carried)
 
 
 class Snapshots(Dataset):
@@ -77,16 +77,14 @@ class Snapshots(Dataset):
 
     def read_days(self, days: Iterable[dt.date]) -> DataFrame:
         """Read the given days and no other files."""
-        wanted = set(days) & set(self.days())
         parts = files.glob(self.spark, self.path, "ingestion_date=????-??-??/*=*")
-        split = {dt.date.fromisoformat(_FILE_OF_DAY.fullmatch(part)[1]) for part in parts}
-        # One scan cannot read folders of different depths.
+        split_by = {m[1]: m[2].partition("=")[0] for m in map(_FILE_OF_DAY.fullmatch, parts)}
+        # One scan can read only folders that are split alike.
+        alike = defaultdict(list)
+        for day in sorted(set(days) & set(self.days())):
+            alike[split_by.get(str(day))].append(self.folder(day))
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        scans = [
-            reader.parquet(*map(self.folder, sorted(alike))).select(self.columns)
-            for alike in (wanted - split, wanted & split)
-            if alike
-        ]
+        scans = [reader.parquet(*folders).select(self.columns) for folders in alike.values()]
         return reduce(DataFrame.union, scans or [files.empty_table(self.spark, self.schema)])
 
     def read_newest(self) -> DataFrame:
@@ -107,16 +105,3 @@ class Snapshots(Dataset):
         if emptied:
             emptied -= set(rows.agg(F.collect_set("ingestion_date")).first()[0])
         self.write(rows, emptied)
-
-    def replace_parts(
-        self, rows: DataFrame, day: dt.date, split: Partitioning, parts: set[str]
-    ) -> None:
-        """Replace some parts of a day by their new rows. A day not yet split so starts afresh."""
-        rows, folder = self.conform(rows).drop("ingestion_date"), self.folder(day)
-        if not split.fits(self.spark, folder):
-            split.overwrite_all(split.clustered(rows), folder)
-            return
-        emptied = parts & split.folders(self.spark, folder).keys()
-        if emptied:
-            emptied -= split.values_in(rows)
-        split.overwrite(split.clustered(rows), folder, emptied)

@@ -1,6 +1,7 @@
 """File listings through Hadoop, so that every path may be local, HDFS or an object store."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace one small file, in UTF-8."""
+    system, location = locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name."""
     system, location = locate(spark, path)
@@ -61,6 +69,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether a path names a single file."""
     system, location = locate(spark, path)

@@ -3,17 +3,19 @@
 import atexit
 import contextlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketsift.errors import InvalidSettingsError
 from marketsift.functions import ColumnOrName
 from marketsift.sources import files, schemas
 from marketsift.sources.backlog import Backlog
 from marketsift.sources.datasets import Dataset, Snapshots
+from marketsift.sources.journals import Journal
 from marketsift.sources.partitions import PERIOD_STARTS, Partitioning, by_hash, by_period
 from marketsift.sources.scratch import scratch_folder
 from marketsift.sources.tables import NamedTable, Table, UpsertTable
@@ -118,12 +120,6 @@ class Lake:
             "silver/price_merged", schemas.MERGED_PRICES, self.by_period("date"), "symbol", "date"
         )
 
-    @property
-    def stories(self) -> UpsertTable:
-        """The stories of ``articles``, kept up by merging its batches."""
-        key = ("symbol", "story_key")
-        return self.upsert_table("silver/stories", schemas.STORIES, self.by_hash(*key), *key)
-
     @property
     def signals(self) -> UpsertTable:
         """The signals of every symbol and date."""
@@ -134,6 +130,11 @@ class Lake:
         """The screen of every date."""
         return self.daily_table("gold/screens", schemas.SCREENS)
 
+    @property
+    def past_reports(self) -> UpsertTable:
+        """The summary and bundle of every screen entry, with the news of its own days."""
+        return self.daily_table("gold/reports", schemas.REPORTS)
+
     @property
     def scored_symbols(self) -> Table:
         """The symbols that were active when the signals last caught up."""
@@ -170,6 +171,12 @@ class Lake:
         """Such a table with one row per symbol and ``run_date``."""
         return self.upsert_table(folder, schema, self.by_period("run_date"), "symbol", "run_date")
 
+    def journal(
+        self, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> Journal:
+        """A table under the root that batches are appended to, and that combines them on read."""
+        return Journal(self.spark, self.path(folder), schema, combine)
+
     def _ledger(self, job: str, dataset: str) -> Snapshots:
         return Snapshots(self.spark, self.path(f"ledgers/{job}/{dataset}"), schemas.LEDGER)
 

@@ -42,11 +42,6 @@ class Partitioning:
         """Tell whether a folder holds nothing that was written in another layout."""
         return len(files.visible(spark, root)) == len(self.folders(spark, root))
 
-    def overwrite_all(self, rows: DataFrame, root: str) -> None:
-        """Replace all that a folder holds by rows that have the partition column."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(root, mode="overwrite", partitionBy=self.name)
-
     def overwrite(self, rows: DataFrame, root: str, emptied: Iterable[str]) -> None:
         """Replace the partitions of rows that have the partition column, and empty some others."""
         writer = rows.write.option("partitionOverwriteMode", "dynamic")

@@ -51,6 +51,10 @@ SCREENS = """
     run_date date, symbol string, signal_rank int, ret_1d double, z_ret_1d double, rvol_60 double,
     event_flag_count int, interestingness_score double
 """
+REPORTS = """
+    run_date date, symbol string, signal_rank int, n_articles int, summary string,
+    file_name string, bundle string
+"""
 
 LEDGER = """
     symbol string, first_date date, periods array<string>, version string, ingestion_date date

@@ -65,11 +65,8 @@ class Table(Dataset):
 
     def overwrite(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Make the rows the whole table, or the whole of the ``partitions`` that they lie in."""
-        for mark in self._open_marks():
-            self._publish(mark)
-        rows = self.conform(rows)
-        if self.partitioning:
-            rows = self.partitioning.clustered(rows)
+        self._finish_writes()
+        rows = self._laid_out(rows)
         if not files.visible(self.spark, self.path):
             self._write_whole(rows)
             return
@@ -95,6 +92,17 @@ class Table(Dataset):
     def _staging(self) -> str:
         return f"{self.path}.staged"
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, unless they come with the partition column."""
+        if self._partition_column in rows.columns:
+            return self.conform(rows, self._partition_column)
+        rows = self.conform(rows)
+        return self.partitioning.clustered(rows) if self.partitioning else rows
+
+    def _finish_writes(self) -> None:
+        for mark in self._open_marks():
+            self._publish(mark)
+
     def _open_marks(self) -> list[str]:
         return files.glob(self.spark, self._staging, f"*/{{{_WHOLE},{_SOME}}}")
 

@@ -2,6 +2,7 @@
 
 Corrections and late articles of any age count, so no stream has a watermark. Each ``start_*``
 function returns a running query, and the function beside it reads that stream's table. Every
-batch is applied by upserts that change nothing when repeated, or through Spark's file sink, so a
-stream that stopped resumes from its checkpoint without losing or doubling rows.
+batch is applied by upserts that change nothing when repeated, appended to a journal under its id,
+or written through Spark's file sink, so a stream that stopped resumes from its checkpoint without
+losing or doubling rows.
 """

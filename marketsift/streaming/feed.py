@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
+from marketsift.sources.journals import Journal
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import short_lived_scratch
 
@@ -69,6 +70,23 @@ class Feed:
 
         return self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply_batch))
 
+    def record(
+        self, name: str, rows: DataFrame, journal: Journal, derive: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
+        """Append to a journal, once per batch, the rows that ``derive`` makes of it.
+
+        The append completes the batch. Whatever else ``derive`` writes must be safe to repeat.
+        """
+
+        def record_batch(batch: DataFrame, batch_id: int) -> None:
+            # A stream that starts over from a new checkpoint counts from 0 again, under a new id.
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if journal.last_batch() != (batch_name := f"{stream_id}.{batch_id}"):
+                with short_lived_scratch(self.lake.spark):
+                    journal.append(derive(batch), batch_name)
+
+        return self._start(name, rows.writeStream.foreachBatch(record_batch))
+
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append each batch exactly once to the lake's Parquet folder ``live/<name>``."""
         writer = rows.writeStream.format("parquet").option("path", self.lake.path(f"live/{name}"))

@@ -1,5 +1,7 @@
 """News streams that keep one row per thing: a symbol's current skew, a story, an earnings match."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,13 +19,13 @@ from marketsift.operators.payloads import (
     current_news_responses,
     decode_articles,
 )
-from marketsift.operators.ranking import superseding
+from marketsift.operators.ranking import latest_per_key
 from marketsift.operators.skew import drop_copies, every_shard, own_shard
 from marketsift.operators.universe import conform_universe
 from marketsift.sources.files import read_or_empty
+from marketsift.sources.journals import Journal
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
-from marketsift.sources.tables import UpsertTable
 from marketsift.streaming.feed import Feed
 
 DAYS_BEFORE_EARNINGS = 1
@@ -50,22 +52,24 @@ def distinct_articles(feed: Feed) -> DataFrame:
     return drop_copies(narrow, ["article_id"])
 
 
-def _digests(lake: Lake) -> UpsertTable:
-    return lake.upsert_table("live/news_skew", _DIGESTS, lake.by_hash("symbol"), "symbol")
+def _digests(lake: Lake) -> Journal:
+    standing = partial(latest_per_key, key=["symbol"], precedence=NEWS_RESPONSE_ORDER)
+    return lake.journal("live/news_digests", _DIGESTS, standing)
 
 
 def start_news_skew(feed: Feed) -> StreamingQuery:
-    """Keep a digest of each symbol's latest successful news response. No other is decoded."""
-    digests = _digests(feed.lake)
+    """Keep a digest of each symbol's latest successful news response.
+
+    A batch appends one digest for each of its symbols, without reading the stored ones. Which of
+    them stands is settled when the table is read or folded, so a late response does no harm.
+    """
 
-    def digest(batch: DataFrame) -> None:
-        arrived = current_news_responses(batch)
-        stored = digests.read_partitions(digests.partitioning.values_in(batch))
-        newer = materialize(superseding(arrived, stored, digests.key, NEWS_RESPONSE_ORDER))
-        articles = decode_articles(newer, feed.settings.articles_per_symbol)
-        digests.upsert(with_news_digest(newer, articles))
+    def digest(batch: DataFrame) -> DataFrame:
+        latest = materialize(current_news_responses(batch))
+        return with_news_digest(latest, decode_articles(latest, feed.settings.articles_per_symbol))
 
-    return feed.update("news_skew", feed.inputs.stream("news_payloads"), digest)
+    responses = feed.inputs.stream("news_payloads")
+    return feed.record("news_digests", responses, _digests(feed.lake), digest)
 
 
 def news_skew(lake: Lake) -> DataFrame:

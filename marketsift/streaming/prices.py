@@ -1,78 +1,96 @@
 """Price streams: responses into bronze, snapshot rows into silver, and bars into alerts."""
 
-from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketsift.functions.text import fill, or_else
-from marketsift.jobs.signals import update_alerts
+from marketsift.jobs.alerts import AlertBook
 from marketsift.jobs.silver import merge_prices
-from marketsift.market import Market
 from marketsift.operators import payloads
-from marketsift.operators.ranking import superseding
+from marketsift.operators.ranking import latest_per_key, superseding
 from marketsift.operators.signals import BRIEF_COLUMNS, SIGNAL_KEY
 from marketsift.operators.universe import conform_universe, current_members
-from marketsift.settings import to_date
-from marketsift.sources import schemas
+from marketsift.sources.journals import Journal
 from marketsift.sources.lake import Lake
-from marketsift.sources.partitions import Partitioning
+from marketsift.sources.pieces import SnapshotPieces
 from marketsift.sources.scratch import materialize
-from marketsift.sources.tables import UpsertTable
 from marketsift.streaming.feed import Feed
 
-_VERDICTS = f"""
-    {schemas.REJECTED_PRICES},
-    bars array<struct<date date, open double, high double, low double, close double,
-                      adj_close double, volume bigint>>
+_REQUEST = list(payloads.PRICE_REQUEST)
+_VERDICTS = """
+    symbol string, ingestion_date date, fetched_at timestamp, response_id bigint, reason string,
+    home string
 """
 
 
-def _verdicts(lake: Lake) -> UpsertTable:
-    split = lake.by_hash("symbol")
-    layout = Partitioning(f"day_part_{split.name}", fill("{ingestion_date}_{n}", n=split.value))
-    return lake.upsert_table("live/price_responses", _VERDICTS, layout, *payloads.PRICE_REQUEST)
+def _verdicts(lake: Lake) -> Journal:
+    """Each request's standing response, why it was rejected, and the piece that has its rows."""
+    standing = partial(latest_per_key, key=_REQUEST, precedence=payloads.RESPONSE_ORDER)
+    return lake.journal("live/price_verdicts", _VERDICTS, standing)
+
+
+def _route(judged: DataFrame, standing: DataFrame, lake: Lake) -> None:
+    """Withdraw the rows of the standing responses that judged ones supersede, and add theirs."""
+    is_accepted, day = F.isnull("reason"), F.col("ingestion_date")
+    superseded = standing.join(judged, _REQUEST, "left_semi").select(day, "reason", "home")
+    work = (
+        judged.select(day, "reason")
+        .unionByName(superseded, allowMissingColumns=True)
+        .groupBy(day, is_accepted)
+        .agg(F.collect_set("home"), F.bool_or(F.isnull("home")))
+    )
+    work = {(when, accepted): (stale, has_new) for when, accepted, stale, has_new in work.collect()}
+    for accepted, snapshots, rows in (
+        (True, lake.bronze_prices, payloads.accepted_bars(judged, "home")),
+        (False, lake.rejected_prices, payloads.rejected_responses(judged)),
+    ):
+        for when in sorted({when for when, _ in work}):
+            stale, has_new = work.get((when, accepted), ([], False))
+            pieces = SnapshotPieces.of(snapshots, when)
+            pieces.take_over(standing.where((day == when) & (is_accepted == accepted)))
+            if stale:
+                pieces.withdraw(judged.where(day == when), stale)
+            if has_new:
+                pieces.add(rows.where(day == when))
 
 
 def start_price_ingest(feed: Feed) -> StreamingQuery:
     """Route the current members' price responses to bronze or the quarantine as they land.
 
-    A later response replaces an earlier one's bars, even by none. So the standing verdicts are
-    stored first. Each day is split into parts by symbol, and the parts that a batch touches are
-    then written from the verdicts.
+    Each batch adds its own pieces to a day and leaves the stored ones alone, except that a later
+    response replaces an earlier one's rows, even by none. A journal of verdicts tells which piece
+    has those, and only that one is rewritten. The journal is written last, so a batch that is
+    repeated takes the same decisions and writes the same pieces.
     """
     members = materialize(current_members(feed.inputs.read("bronze_universe")))
-    lake, verdicts, split = feed.lake, _verdicts(feed.lake), feed.lake.by_hash("symbol")
+    verdicts, part = _verdicts(feed.lake), feed.lake.by_hash("symbol").value
 
-    def ingest(batch: DataFrame) -> None:
-        arrived = payloads.latest_price_responses(batch, members)
-        touched = verdicts.partitioning.values_in(arrived)
-        stored = verdicts.read_partitions(touched)
-        newer = superseding(arrived, stored, verdicts.key, payloads.RESPONSE_ORDER)
-        verdicts.upsert(payloads.judge_price_responses(newer))
+    def ingest(batch: DataFrame) -> DataFrame:
+        first, last = batch.agg(F.min("ingestion_date"), F.max("ingestion_date")).first()
+        standing = verdicts.read().where(F.col("ingestion_date").between(first, last))
+        arrived = payloads.latest_price_calls(batch, members)
+        newer = materialize(superseding(arrived, standing, _REQUEST, payloads.RESPONSE_ORDER))
+        home = fill("{number}_{part}", number=F.lit(verdicts.n_batches()), part=part)
+        judged = payloads.judge_price_responses(payloads.chosen_responses(batch, newer))
+        judged = materialize(judged.withColumn("home", home))
+        _route(judged, standing, feed.lake)
+        return judged
 
-        parts_of = defaultdict(set)
-        for day, part in (value.split("_") for value in touched):
-            parts_of[to_date(day)].add(part)
-        for day, parts in parts_of.items():
-            standing = verdicts.read_partitions(f"{day}_{part}" for part in parts)
-            rejects = payloads.rejected_responses(standing)
-            lake.bronze_prices.replace_parts(payloads.accepted_bars(standing), day, split, parts)
-            lake.rejected_prices.replace_parts(rejects, day, split, parts)
-
-    return feed.update("price_responses", feed.inputs.stream("price_payloads"), ingest)
+    return feed.record("price_verdicts", feed.inputs.stream("price_payloads"), verdicts, ingest)
 
 
 def price_ingest_status(lake: Lake) -> DataFrame:
     """Give each standing response's ``status`` with the count and last date of its stored bars."""
-    stored = lake.bronze_prices.read().groupBy(*payloads.PRICE_REQUEST).agg(
+    stored = lake.bronze_prices.read().groupBy(_REQUEST).agg(
         F.count("*").alias("n_bars"), F.max("date").alias("last_date")
     )
     verdicts = _verdicts(lake).read().select(
-        *payloads.PRICE_REQUEST, "response_id", or_else("reason", "accepted").alias("status")
+        *_REQUEST, "response_id", or_else("reason", "accepted").alias("status")
     )
-    return verdicts.join(stored, list(payloads.PRICE_REQUEST), "left").fillna({"n_bars": 0})
+    return verdicts.join(stored, _REQUEST, "left").fillna({"n_bars": 0})
 
 
 def start_price_upserts(feed: Feed) -> StreamingQuery:
@@ -88,28 +106,18 @@ def merged_prices(lake: Lake) -> DataFrame:
     return lake.merged_prices.read().drop("change_kind")
 
 
-def _alerts(lake: Lake) -> UpsertTable:
-    return lake.daily_table("live/alerts", schemas.SIGNALS)
-
-
 def start_alerts(feed: Feed) -> StreamingQuery:
     """Raise, revise and withdraw alerts as bars and their corrections arrive.
 
     A correction of any age changes up to a year of later signals, so the bars are kept in a table
-    of the stream's own and each batch's symbols are scored again from it.
+    of the stream's own, from which those around each change are scored again.
     """
     universe = materialize(conform_universe(feed.inputs.read("bronze_universe")))
-    bars = feed.lake.upsert_table(
-        "live/alert_bars", schemas.BRONZE_PRICES, feed.lake.by_period("date"), "symbol", "date"
-    )
-
-    def revise(batch: DataFrame) -> None:
-        prices = merge_prices(batch, bars).drop("ingestion_date")
-        update_alerts(Market(prices, universe, feed.settings), _alerts(feed.lake), batch)
-
-    return feed.update("alerts", feed.inputs.stream("bronze_prices"), revise)
+    book = AlertBook.of(feed.lake)
+    revise = partial(book.revise, universe=universe, settings=feed.settings)
+    return feed.record("alerts", feed.inputs.stream("bronze_prices"), book.counts, revise)
 
 
 def alerts(lake: Lake) -> DataFrame:
     """Read the standing alerts: the bars that pass the screen by all that has arrived."""
-    return _alerts(lake).read().select(*SIGNAL_KEY, *BRIEF_COLUMNS)
+    return AlertBook.of(lake).alerts.read().select(*SIGNAL_KEY, *BRIEF_COLUMNS)

@@ -9,9 +9,11 @@ from marketsift.jobs import catch_up as job
 from marketsift.jobs import news, silver
 from marketsift.operators.stories import STORY_COLUMNS
 from marketsift.settings import Settings
+from marketsift.sources.journals import Journal
 from marketsift.sources.lake import Lake
 from tests.builders import article, bar, day, fetch, frame, instant, listing, response
 from tests.comparison import assert_same_rows, stated
+from tests.stored_files import data_files, unreadable
 
 HISTORY = [bar(symbol, n, 10.0 + n % 7 + n // 100 * 9, 300) for symbol in "AB" for n in range(300)]
 
@@ -131,3 +133,38 @@ def test_news_versions_are_counted_once_across_repeats_and_a_stop(landing, lake,
             ("A", "url:u", "Strong end", None, 1, None, instant(99, 21), day(99), 3, 2),
             ("B", "url:v", "", None, 0, instant(1), at_21, day(1), 60, 60),
         ]
+
+
+def test_a_news_refresh_neither_reads_nor_rewrites_earlier_articles_or_stories(landing, lake):
+    archive = [article(number, "A") for number in range(200)]
+    landing.deliver(news_articles=archive)
+    inputs = landing.deliver(news_payloads=[response(1, "A", [{"url": "u"}])])
+    news.adopt_archive(inputs, lake)
+    news.refresh_news(inputs, lake)
+
+    urls = [f"https://news.example/{number}" for number in range(190, 240)]
+    again = response(2, "A", [{"title": "Edited", "url": url} for url in urls])
+    landing.deliver(news_payloads=[again, again, response(3, "A", "[")])
+    with unreadable(data_files(lake.articles.path) | data_files(news.story_table(lake).path)):
+        news.refresh_news(inputs, lake)
+    stored = data_files(lake.root)
+    stories = news.refresh_news(inputs, lake)
+    assert data_files(lake.root) == stored
+    assert fetch(stories.groupBy("title", "n_versions").count()) == [
+        ("", 1, 1), ("Edited", 1, 40), ("Edited", 2, 10), ("Quiet day", 1, 190),
+    ]
+    unfolded = stories.toArrow()
+    news.story_table(lake).fold()
+    assert_same_rows(news.story_table(lake).entries(), unfolded)
+
+
+def test_a_news_refresh_that_stopped_before_its_ledger_archives_nothing_twice(
+    landing, lake, monkeypatch
+):
+    inputs = landing.deliver(news_payloads=[response(1, "A", [{"url": "u"}])])
+    with monkeypatch.context() as patch, pytest.raises(StepError, match="archive responses"):
+        patch.setattr(Journal, "append", fail)
+        news.refresh_news(inputs, lake)
+    landing.deliver(news_payloads=[response(2, "A", [{"url": "u"}])])
+    assert fetch(news.refresh_news(inputs, lake), "n_versions") == [2]
+    assert fetch(lake.articles.read(), "batch_no", "response_id") == [(1, 1), (2, 2)]

@@ -6,12 +6,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from marketsift.jobs import ingest
 from marketsift.settings import Settings
+from marketsift.sources.journals import Journal
+from marketsift.sources.tables import Table
 from marketsift.streaming import fetch_health, news, news_windows, prices, universe
 from marketsift.streaming.feed import Feed
 from tests.builders import article, bar, day, fetch, frame, instant, listing, response, vendor_bar
 from tests.comparison import assert_same_rows, stated
+from tests.stored_files import data_files, stop, unreadable
 
 # For each stated result: how its stream starts, how its table is read and which tables stream in.
 STREAMS = {
@@ -119,6 +124,167 @@ def test_a_batch_rewrites_only_the_parts_of_a_day_that_it_touches(spark, feed, l
     assert fetch(bronze.read(), "symbol", "close") == sorted(expected.items())
 
 
+def test_first_time_symbols_leave_the_days_files_alone_and_a_replay_writes_nothing(
+    feed, landing, tmp_path
+):
+    def responses(numbers: range) -> list[dict]:
+        return [response(n, f"S{n}", [vendor_bar(0)] if n % 10 else "[") for n in numbers]
+
+    members = [listing(f"S{number}") for number in range(200)]
+    landing.deliver(bronze_universe=members, price_payloads=responses(range(100)))
+    prices.start_price_ingest(feed).awaitTermination()
+    landing.deliver(price_payloads=responses(range(100, 200)) * 2 + responses(range(5)))
+    with unreadable(data_files(feed.lake.root) - data_files(tmp_path / "lake/live")):
+        prices.start_price_ingest(feed).awaitTermination()
+
+    stored = data_files(feed.lake.root)
+    forget_last_commit(tmp_path / "lake")
+    prices.start_price_ingest(feed).awaitTermination()
+    assert data_files(feed.lake.root) == stored
+    assert fetch(feed.lake.bronze_prices.read(), "symbol") == sorted(
+        f"S{number}" for number in range(200) if number % 10
+    )
+    assert feed.lake.rejected_prices.read().count() == 20
+
+
+def test_a_batch_that_dies_while_it_rewrites_a_piece_loses_and_doubles_nothing(
+    feed, landing, monkeypatch
+):
+    def lose_pieces(self, rows, emptied):
+        self.partitioning.overwrite(rows.limit(0), self.path, self.partitioning.values_in(rows))
+        stop()
+
+    feed = replace(feed, lake=replace(feed.lake, n_parts=1))
+    bodies = {"A": [vendor_bar(0)], "B": [vendor_bar(0)], "C": "["}
+    first = [response(number, *request) for number, request in enumerate(bodies.items())]
+    landing.deliver(bronze_universe=list(map(listing, "ABC")), price_payloads=first)
+    prices.start_price_ingest(feed).awaitTermination()
+    late = [response(n, symbol, [vendor_bar(0, 20)], minute=1) for n, symbol in enumerate("AC", 3)]
+    landing.deliver(price_payloads=late)
+    for step in ((Table, "_write_some", lose_pieces), (Journal, "append", stop)):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
+            patch.setattr(*step)
+            prices.start_price_ingest(feed).awaitTermination()
+    prices.start_price_ingest(feed).awaitTermination()
+    stored = fetch(feed.lake.bronze_prices.read(), "symbol", "close")
+    assert stored == [("A", 20), ("B", 10), ("C", 20)]
+    assert feed.lake.rejected_prices.read().isEmpty()
+
+
+def test_a_day_that_the_batch_job_has_compacted_still_takes_late_responses(feed, landing):
+    landing.deliver(
+        bronze_universe=list(map(listing, "ABC")),
+        bronze_prices=[],
+        price_payloads=[response(1, "A", [vendor_bar(0)]), response(2, "B", [vendor_bar(0)])],
+    )
+    prices.start_price_ingest(feed).awaitTermination()
+    ingest.adopt_snapshots(feed.inputs, feed.lake)
+    assert len(ingest.ingest_prices(feed.inputs, feed.lake).inputFiles()) == 1
+    late = [response(n, symbol, [vendor_bar(0, 20)], minute=1) for n, symbol in enumerate("AC", 3)]
+    landing.deliver(price_payloads=late)
+    prices.start_price_ingest(feed).awaitTermination()
+    stored = fetch(feed.lake.bronze_prices.read(), "symbol", "close")
+    assert stored == [("A", 20), ("B", 10), ("C", 20)]
+    assert feed.lake.rejected_prices.read().isEmpty()
+
+
+def test_news_digests_are_appended_and_the_latest_success_stands(feed, landing, tmp_path):
+    good = [{"title": title} for title in ("Record year. ", "–", "Weak but strong", "Fourth")]
+    landing.deliver(
+        news_payloads=[
+            response(1, "A", good, minute=5),
+            response(2, "B", good),
+            response(3, "C", good, error="timeout"),
+        ]
+    )
+    news.start_news_skew(feed).awaitTermination()
+    landing.deliver(
+        news_payloads=[
+            response(4, "A", [{"title": "Lawsuit"}], minute=4),
+            response(5, "A", None, minute=6, error="timeout"),
+            response(6, "B", []),
+            *(response(100 + n, f"S{n}", [{"title": "Probe"}]) for n in range(40)),
+        ]
+    )
+    with unreadable(data_files(feed.lake.root)):
+        news.start_news_skew(feed).awaitTermination()
+    stored = data_files(feed.lake.root)
+    forget_last_commit(tmp_path / "lake")
+    news.start_news_skew(feed).awaitTermination()
+    assert data_files(feed.lake.root) == stored
+    assert fetch(news.news_skew(feed.lake)) == [
+        ("A", 1, 4, 1, 0, 3, "positive", "Record year; ; Weak but strong"),
+        ("B", 6, 0, 0, 0, 0, None, None),
+        ("C", None, 0, 0, 0, 0, None, None),
+        *sorted((f"S{n}", 100 + n, 1, 0, 1, 0, "negative", "Probe") for n in range(40)),
+    ]
+
+
+def test_a_stream_that_starts_from_a_new_checkpoint_is_not_taken_for_a_replay(feed, landing):
+    journal = feed.lake.journal("ids", "response_id bigint", lambda ids: ids.distinct())
+    for number, checkpoint in enumerate(["lost", "new"]):
+        landing.deliver(news_payloads=[response(number, "A", [])])
+        responses = feed.inputs.stream("news_payloads")
+        feed.record(checkpoint, responses, journal, lambda batch: batch).awaitTermination()
+    assert fetch(journal.read()) == [0, 1]
+
+
+def test_calls_count_in_their_own_clock_minute(feed, landing):
+    landing.deliver(
+        member_payloads=[response(1, 1, "[")],
+        price_payloads=[response(1, "A", None, minute=0.99999, error="")],
+        news_payloads=[response(number, "A", [], minute=1) for number in range(1_500)],
+    )
+    fetch_health.start_fetch_health(feed).awaitTermination()
+    assert fetch(fetch_health.fetch_health(feed.lake)) == [
+        (instant(100, 21), 1, 1, 0, 1, 2 / 750),
+        (instant(100, 21 + 1 / 60), 0, 0, 1_500, 0, 2.0),
+    ]
+
+
+def test_a_late_listing_adds_its_day_but_not_its_name(feed, landing):
+    landing.deliver(bronze_universe=[listing("A", 5, name="New")] * 2 + [listing("B", 4)])
+    universe.start_universe_state(feed).awaitTermination()
+    assert fetch(universe.universe_state(feed.lake).where("is_current"), "symbol") == ["A"]
+    landing.deliver(bronze_universe=[listing("A", 2, name="Old"), listing(None, 6)])
+    universe.start_universe_state(feed).awaitTermination()
+    assert fetch(universe.universe_state(feed.lake)) == [
+        ("A", "New", "Tech", "Software", day(2), day(5), 2, False),
+        ("B", "B Corp", "Tech", "Software", day(4), day(4), 1, False),
+    ]
+
+
+def test_earnings_meet_the_articles_from_24_hours_before_to_48_after(feed, landing):
+    second, report = 1 / 3600, {"symbol": "A", "announced_at": instant(10, 12)}
+    hours = [-24 - second, -24, -second, 0, 48, 48 + second]
+    articles = [
+        article(number, "A", "Beats estimates", publisheddate=f"{instant(10, 12 + offset):%F %T}")
+        for number, offset in enumerate(hours)
+    ]
+    articles += [articles[3], article(9, "A", fetched_at=instant(10, 12))]
+    landing.deliver(
+        earnings_reports=[report, report | {"eps_actual": 1.0}, {"symbol": "A"}],
+        news_articles=articles,
+    )
+    news.start_earnings_news(feed).awaitTermination()
+    assert fetch(news.earnings_news(feed.lake), "article_id", "phase", "sentiment") == [
+        (1, "before", 1), (2, "before", 1), (3, "after", 1), (4, "after", 1),
+    ]
+
+
+def test_an_article_counts_once_in_each_of_its_three_windows(feed, landing):
+    before_midnight = article(1, "A", "Rally", publisheddate="2025-01-11 23:59:59")
+    at_midnight = article(2, "A", "Slump", publisheddate="unknown", fetched_at=instant(11))
+    landing.deliver(news_articles=[before_midnight, before_midnight, at_midnight])
+    news_windows.start_sentiment_windows(feed).awaitTermination()
+    assert fetch(news_windows.sentiment_windows(feed.lake).drop("symbol")) == [
+        (instant(8), instant(11), 1, 1, 0, "positive"),
+        (instant(9), instant(12), 2, 1, 1, "mixed"),
+        (instant(10), instant(13), 2, 1, 1, "mixed"),
+        (instant(11), instant(14), 1, 0, 1, "negative"),
+    ]
+
+
 def test_stories_are_never_exchanged_on_the_symbol_alone(spark, feed, landing, as_if_large):
     landing.deliver(bronze_universe=[listing("A")], news_articles=[article(1, "A")])
     stream = news.start_new_stories(replace(feed, settings=Settings(stream_partitions=3)))
