@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsift.operators.bars import bar_changes, bar_versions, conform_prices
+from marketsift.operators.bars import bar_changes, bar_versions, conform_prices, conform_prices_for
 from marketsift.operators.coverage import story_sketches
 from marketsift.operators.news import conform_stories
 from marketsift.operators.universe import conform_universe, membership_periods
 from marketsift.sources.datasets import require_rows
 from marketsift.sources.lake import Lake
-from marketsift.sources.tables import UpsertTable
+from marketsift.sources.tables import Table, UpsertTable
 
 
 def build_universe(
@@ -20,10 +20,15 @@ def build_universe(
     return lake.silver_universe.replace(conform_universe(snapshots, retire_former_members))
 
 
+def _bars_for(table: Table, snapshots: DataFrame) -> DataFrame:
+    layout = table.partitioning
+    return conform_prices_for(layout, snapshots) if layout else conform_prices(snapshots)
+
+
 def build_prices(snapshots: DataFrame, lake: Lake) -> DataFrame:
     """Rebuild the table ``silver_price_daily`` from all price snapshots."""
     require_rows(snapshots, "there is no price snapshot to build the daily prices from")
-    return lake.silver_prices.replace(conform_prices(snapshots))
+    return lake.silver_prices.replace(_bars_for(lake.silver_prices, snapshots))
 
 
 def build_news(archive: DataFrame, lake: Lake) -> DataFrame:
@@ -56,9 +61,9 @@ def rebuild_periods(lake: Lake, periods: list[str]) -> None:
     """Rebuild some periods of ``silver_price_daily``, or all of a table that has no partitions."""
     table = lake.silver_prices
     if periods and table.is_partitioned():
-        table.overwrite(conform_prices(_bars_of_periods(lake, periods)), periods)
+        table.overwrite(_bars_for(table, _bars_of_periods(lake, periods)), periods)
     elif periods:
-        table.overwrite(conform_prices(lake.bronze_prices.read()))
+        table.overwrite(_bars_for(table, lake.bronze_prices.read()))
 
 
 def merge_prices(snapshot: DataFrame, table: UpsertTable) -> DataFrame:

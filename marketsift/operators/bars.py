@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketsift.functions import literal_array
 from marketsift.functions.numeric import finite, relative_change
 from marketsift.operators.ranking import latest_per_key, superseding
+from marketsift.operators.skew import crowded_groups, own_shard
+from marketsift.sources.partitions import Partitioning
 from marketsift.sources.schemas import BAR_FIELDS, PRICE_FIELDS
 
 BAR_KEY = ("symbol", "date")
+ROWS_PER_FILE = 4_000_000
 
 # The newest snapshot wins. The values settle conflicts within it, so row order never matters.
 _PRECEDENCE = ("ingestion_date", *BAR_FIELDS)
@@ -32,6 +36,28 @@ def conform_prices(snapshots: DataFrame) -> DataFrame:
     return latest_bars(snapshots).drop("ingestion_date")
 
 
+def conform_prices_for(
+    layout: Partitioning, snapshots: DataFrame, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Give the bars of ``conform_prices`` with their partition column, ready to be written.
+
+    One shuffle, by partition and a bucket of symbols, brings together both the versions of a bar
+    and the rows of a file. A sample tells how many buckets each partition needs, and which symbols
+    would overfill theirs; those alone are reduced beforehand, within each task that reads them.
+    """
+    rows, symbol = usable_rows(snapshots).withColumn(layout.name, layout.value), F.col("symbol")
+    crowded = crowded_groups(rows, [layout.name, "symbol"], rows_per_file)
+    if hot := sorted({group[1] for group in crowded if len(group) == 2}):
+        reduced = latest_per_key(rows.where(symbol.isin(hot)), (layout.name, *BAR_KEY), _PRECEDENCE)
+        rows = rows.where(symbol.isNull() | ~symbol.isin(hot)).union(reduced)
+    split = {group[0]: n_buckets for group, n_buckets in crowded.items() if len(group) == 1}
+    sizes = F.map_from_arrays(literal_array(split, "string"), literal_array(split.values(), "int"))
+    bucket = own_shard(symbol, F.coalesce(sizes[F.col(layout.name)], F.lit(1)))
+    gathered = rows.withColumn("bucket", bucket).repartition(layout.name, "bucket")
+    bars = latest_per_key(gathered, (layout.name, "bucket", *BAR_KEY), _PRECEDENCE)
+    return bars.drop("ingestion_date", "bucket")
+
+
 def bar_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Find the snapshot rows that must go into a table of ``latest_bars``.
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from marketsift.jobs import silver
 from marketsift.market import Market
+from marketsift.operators import payloads, skew
+from marketsift.operators.bars import conform_prices, conform_prices_for
 from marketsift.operators.co_mentions import co_mentioned_pairs
 from marketsift.operators.components import connected_groups, least_reachable
 from marketsift.operators.features import bars_within_reach
@@ -22,7 +24,8 @@ from marketsift.operators.skew import salted_join, with_key_summary
 from marketsift.operators.spillover import spillover
 from marketsift.plans import indicators, news, signals
 from marketsift.sources.inputs import Inputs
-from tests.builders import arrow_table, article, bar, day, fetch, frame, market_of
+from marketsift.sources.scratch import materialize
+from tests.builders import arrow_table, article, bar, day, fetch, frame, market_of, response
 from tests.comparison import assert_same_rows, stated
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -240,3 +243,37 @@ def test_article_texts_are_never_shuffled(spark, sample_folder):
 
 def test_news_is_decoded_and_ranked_with_one_shuffle(spark, sample_folder):
     assert shuffle_keys(news.notable_headlines(spark, sample_folder)) == ["symbol"]
+
+
+def test_the_daily_prices_reach_their_files_in_one_shuffle(spark, lake, sample_folder):
+    table, snapshots = lake.silver_prices, Inputs(spark, sample_folder).read("bronze_prices")
+    written = table._laid_out(conform_prices_for(table.partitioning, snapshots))
+    assert shuffle_keys(written) == ["month, bucket"]
+    assert plan_of(written).count("Exchange") == 1
+
+
+def test_a_crowded_month_is_split_and_a_hot_symbol_is_reduced_before_it_moves(spark, lake):
+    rows = [bar("HOT", number % 2, float(number), number % 9) for number in range(1_000)]
+    rows += [bar(f"S{n}", n % 20, 1.0, snapshot) for n in range(600) for snapshot in (1, 2)]
+    rows += [bar(f"S{n}", 40, 1.0) for n in range(30)] + [bar(None, 0, 1.0), bar("HOT", None, 1.0)]
+    snapshots = frame(spark, "bronze_prices", rows)
+    bars = conform_prices_for(lake.by_period("date"), snapshots, rows_per_file=200)
+    assert re.search(r"hashpartitioning\(month#\d+, symbol.*\n.*partial_max", plan_of(bars))
+    assert_same_rows(bars.drop("month"), conform_prices(snapshots))
+    tasks = bars.select("month", F.spark_partition_id()).distinct().groupBy("month").count()
+    (_, of_january), (_, of_february) = fetch(tasks)
+    assert of_january > 3 and of_february == 1
+
+
+@pytest.mark.parametrize("max_keys, n_shuffles", [(2, 0), (1, 2)])
+def test_bodies_are_never_sorted_to_choose_the_latest(spark, monkeypatch, max_keys, n_shuffles):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_keys)
+    rows = [response(9, "A", "retried"), response(1, "A", "later", minute=1)]
+    rows += [response(2, "B", "tied"), response(3, "B", "larger id"), response(4, "X", "no member")]
+    responses = materialize(frame(spark, "price_payloads", rows))
+    calls = payloads.latest_price_calls(responses, frame(spark, "symbol string", [("A",), ("B",)]))
+    assert "payload" not in plan_of(calls)
+    chosen = payloads.chosen_responses(responses, materialize(calls))
+    assert "Sort" not in plan_of(chosen)
+    assert len(shuffle_keys(chosen)) == n_shuffles
+    assert fetch(chosen, "payload") == ["larger id", "later"]
