@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from marketsift.errors import MarketSiftError
 from marketsift.jobs import ingest, refresh, reports, signals, silver, training
 from marketsift.jobs.catch_up import catch_up
-from marketsift.jobs.news import adopt_archive, refresh_news
+from marketsift.jobs.news import adopt_archive, refresh_news, story_table
 from marketsift.market import Market
 from marketsift.operators import calendars, screen
 from marketsift.plans.catalog import QUERIES, run_query
 from marketsift.session import get_session
 from marketsift.settings import DEFAULT_WORDING, DEFAULTS, Settings, Wording
+from marketsift.sources.datasets import require_rows
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
 from marketsift.sources.partitions import PERIOD_STARTS
@@ -51,6 +52,10 @@ _ARGUMENTS = {
     "--min-score": {"type": float, "help": "the score that a symbol must reach"},
     "--start": {"help": "the first date; by default the earliest"},
     "--end": {"help": "the last date; by default the latest"},
+    "--news-days": {
+        "type": int,
+        "help": "use the lake's archived news from so many days before the run date on",
+    },
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--retire-former-members": {
         "action": "store_true",
@@ -100,6 +105,17 @@ class Call:
     def market(self) -> Market:
         return Market.from_lake(self.lake, self.settings)
 
+    @cached_property
+    def archived_news(self) -> reports.ArchivedNews:
+        articles = self.lake.articles.read()
+        require_rows(articles, "the lake has no article archive; adopt or refresh the news first")
+        return self._overridden(reports.ArchivedNews(articles))
+
+    @cached_property
+    def news(self) -> reports.News:
+        is_current = self.options.news_days is None
+        return self.inputs.read("news_payloads") if is_current else self.archived_news
+
 
 Command = Callable[[Call], None]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -201,6 +217,12 @@ def _refresh_news(call: Call) -> None:
     refresh_news(call.inputs, call.lake)
 
 
+@_command("fold-news", "--lake")
+def _fold_news(call: Call) -> None:
+    """Fold the story table's batches into one, which makes it cheaper to read."""
+    story_table(call.lake).fold()
+
+
 @_command(
     "daily", "--input", "--lake", "--run-date", "--min-score", "--retire-former-members", *_WORDING
 )
@@ -230,17 +252,39 @@ def _screen(call: Call) -> None:
     _show(listed.orderBy("signal_rank"), call.settings.screen_size)
 
 
-@_command("symbol", "symbol", "--input", "--lake", "--run-date")
+@_command("symbol", "symbol", "--input", "--lake", "--run-date", "--news-days")
 def _symbol(call: Call) -> None:
     """Print one symbol's caption, summary, article cards, prices and signal row as Markdown."""
-    print(reports.symbol_page(call.market, call.inputs.read("news_payloads"), call.options.symbol))
+    print(reports.symbol_page(call.market, call.news, call.options.symbol))
 
 
-@_command("bundles", "--input", "--lake", "--output", "--run-date", *_WORDING)
+@_command("bundles", "--input", "--lake", "--output", "--run-date", "--news-days", *_WORDING)
 def _bundles(call: Call) -> None:
     """Save a day's text bundle of every symbol."""
-    responses = call.inputs.read("news_payloads")
-    reports.export_bundles(call.market, responses, call.options.output, wording=call.wording)
+    reports.export_bundles(call.market, call.news, call.options.output, wording=call.wording)
+
+
+@_command(
+    "bundle", "symbol", "--input", "--lake", "--output", "--run-date", "--news-days", *_WORDING
+)
+def _bundle(call: Call) -> None:
+    """Save one symbol's text bundle of a day as a file, and print its path."""
+    symbol, folder = call.options.symbol, call.options.output
+    print(reports.export_bundle(call.market, call.news, symbol, folder, wording=call.wording))
+
+
+@_command("backfill-reports", "--lake", "--start", "--end", "--news-days", *_WORDING)
+def _backfill_reports(call: Call) -> None:
+    """Store the summary and bundle of each screen entry of a date range, with its days' news."""
+    table, dates = call.lake.past_reports, (call.options.start, call.options.end)
+    reports.backfill_reports(call.market, call.archived_news, table, *dates, call.wording)
+
+
+@_command("stored-bundle", "symbol", "--lake", "--output", "--run-date")
+def _stored_bundle(call: Call) -> None:
+    """Save one of the backfilled bundles as a file, and print its path."""
+    symbol, day = call.options.symbol, call.market.resolve_run_date()
+    print(reports.export_stored_bundle(call.lake.past_reports, symbol, day, call.options.output))
 
 
 @_command("backfill", "--lake", "--start", "--end")

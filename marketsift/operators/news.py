@@ -35,10 +35,19 @@ def with_sentiment(articles: DataFrame, lexicon: Lexicon = MARKET_LEXICON) -> Da
     )
 
 
+def published_time() -> Column:
+    """When an article was published, from whichever time field the vendor filled."""
+    return parse_timestamp(F.coalesce(non_empty("publisheddate"), "published_at"))
+
+
 def score_articles(articles: DataFrame, lexicon: Lexicon = MARKET_LEXICON) -> DataFrame:
-    """Add the sentiment and ``published_ts``, from whichever time field the vendor filled."""
-    published = F.coalesce(non_empty("publisheddate"), "published_at")
-    return with_sentiment(articles, lexicon).withColumn("published_ts", parse_timestamp(published))
+    """Add the sentiment and ``published_ts``."""
+    return with_sentiment(articles, lexicon).withColumn("published_ts", published_time())
+
+
+def report_key(articles: DataFrame) -> list[str]:
+    """Whose articles these are: a symbol's on any date, unless they come with a ``run_date``."""
+    return [name for name in ("symbol", "run_date") if name in articles.columns]
 
 
 def story_key() -> Column:
@@ -87,7 +96,7 @@ def with_headlines(articles: DataFrame, lexicon: Lexicon = MARKET_LEXICON) -> Da
     ``headline`` is the cleaned title of a notable article and null for the others. An untitled
     article uses up its rank, so a symbol can have fewer than three headlines.
     """
-    order = Window.partitionBy("symbol").orderBy(
+    order = Window.partitionBy(report_key(articles)).orderBy(
         F.desc_nulls_last("published_ts"), F.abs("sentiment").desc(), "pos"
     )
     is_notable = F.col("headline_rank") <= NOTABLE_HEADLINES
@@ -105,13 +114,14 @@ def with_news_digest(
 
     A symbol without articles keeps its row, with counts of 0 and a null skew.
     """
-    digest = with_headlines(articles, lexicon).groupBy("symbol").agg(
+    key = report_key(articles)
+    digest = with_headlines(articles, lexicon).groupBy(key).agg(
         F.count("*").alias("n_articles"),
         *tone_counts(),
         F.count_if(F.col("sentiment") == 0).alias("n_neutral"),
         joined_in_order("headline", "headline_rank", "; ").alias("headlines"),
     )
-    return rows.join(digest.withColumn("skew", skew()), "symbol", "left").select(
+    return rows.join(digest.withColumn("skew", skew()), key, "left").select(
         *rows.columns,
         *(F.zeroifnull(name).cast("int").alias(name) for name in COUNT_COLUMNS),
         "skew",
