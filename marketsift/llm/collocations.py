@@ -5,29 +5,41 @@ Each task turns the documents that it reads into FM-indexes of bounded size (see
 enumerates the phrases of a shard, one word longer at a time, with their counts and their extensions
 to the left and to the right. Spark sums these across the shards.
 
-Most phrases are rare, but no shard can tell which. So after each length the shards pool their
-counts by hash, and each is told which of its phrases may be frequent; only those are extended, and
-only those are spelled out in the end. Hashes that collide can only let a rare phrase through, which
-the final sum by spelling removes, so all counts are exact. No list of phrases is broadcast, and the
-commonest phrase is one number per shard.
+Most phrases are rare, but no shard can tell which. So the shards first pool their counts by hash,
+length by length, and each is told which of its phrases may be frequent; only those are extended,
+and only those are spelled out in the end. Hashes that collide can only let a rare phrase through,
+which the final sum by spelling removes, so all counts are exact. No list of phrases is broadcast,
+and the commonest phrase is one number per shard.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketsift.errors import InvalidSettingsError
 from marketsift.llm.kernels.arrays import release_memory, shards
-from marketsift.llm.kernels.fm_index import EXTENSIONS, SHARD, FmIndex, build_shard
-from marketsift.llm.kernels.tallies import FREQUENT, TALLIES, deal_tallies, frequent_tallies
+from marketsift.llm.kernels.fm_index import SHARD, FmIndex, Phrases, build_shard
+from marketsift.llm.kernels.tallies import (
+    SPELLINGS,
+    TALLIES,
+    TOTALS,
+    VERDICTS,
+    deal_spellings,
+    deal_tallies,
+    judge_tallies,
+    read_verdicts,
+    sum_spellings,
+)
 from marketsift.llm.language_id import UNDETERMINED
 from marketsift.llm.tasks import MEBIBYTE
-from marketsift.operators.ranking import top_per_group
-from marketsift.operators.skew import SALT, salted_join, with_salt
+from marketsift.operators.ranking import with_position
+from marketsift.operators.skew import salted_join
 from marketsift.sources.files import empty_table
 from marketsift.sources.scratch import materialize, materialize_by, materialize_outcome
 
@@ -69,69 +81,87 @@ def _index(docs: DataFrame, mining: PhraseMining) -> DataFrame:
     return materialize_by(texts.mapInArrow(build, SHARD), "shard")
 
 
-def _in_each_shard(
+def _pooled(
     index: DataFrame,
-    known: DataFrame,
-    compute: Callable[[int, FmIndex, pa.Array], pa.Table],
+    verdicts: DataFrame,
+    n_buckets: int,
+    lengths: range,
+    n_judged: int,
+    deal: Callable[[FmIndex, Phrases], pa.Table],
     returns: str,
-) -> DataFrame:
-    """Bring each shard its ``known`` hashes, and compute rows from its number, index and those."""
+) -> GroupedData:
+    """Have each shard deal out its phrases of some lengths, and group the rows by their bucket.
+
+    Of phrases with up to ``n_judged`` words, only those that the verdicts pass are enumerated.
+    """
 
     def visit(stored: pa.Table, told: pa.Table) -> pa.Table:
-        (shard,) = stored.to_struct_array()
-        hashes = told["hashes"].combine_chunks().flatten()
-        rows = compute(shard["shard"].as_py(), FmIndex(shard), hashes)
+        shard = FmIndex(stored.to_struct_array()[0])
+
+        def may_be_frequent(phrases: Phrases) -> Phrases:
+            if len(phrases.words) > n_judged:
+                return phrases
+            own = told.filter(pc.equal(told["length"], len(phrases.words)))
+            return phrases.where(read_verdicts(own, shard.hashes(phrases), n_buckets))
+
+        walked = islice(shard.walk(may_be_frequent), lengths.start - 1, lengths.stop - 1)
+        return pa.concat_tables(deal(shard, phrases) for phrases in walked)
+
+    def visit_and_release(stored: pa.Table, told: pa.Table) -> pa.Table:
+        rows = visit(stored, told)
         release_memory()
         return rows
 
-    return index.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(visit, returns)
+    in_shards = index.groupBy("shard").cogroup(verdicts.groupBy("shard"))
+    n_partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = in_shards.applyInArrow(visit_and_release, returns)
+    return dealt.repartitionById(min(n_buckets, n_partitions), "bucket").groupBy("bucket")
 
 
-def _screen(
-    index: DataFrame, known: DataFrame, length: int, min_count: int, n_buckets: int
-) -> DataFrame:
-    """List per shard the hashes of its phrases of one length that may be frequent."""
+def _phrase_counts(index: DataFrame, n_buckets: int, mining: PhraseMining) -> DataFrame:
+    """Sum the counts of the frequent phrases over all shards."""
+    min_count, verdicts = mining.min_count, empty_table(index.sparkSession, VERDICTS)
 
-    def tally(number: int, shard: FmIndex, shorter: pa.Array) -> pa.Table:
-        *_, (phrases, hashes) = shard.walk(shorter, length - 1)
-        return deal_tallies(number, hashes, phrases.counts, n_buckets)
+    def tally(shard: FmIndex, phrases: Phrases) -> pa.Table:
+        hashes, counts = shard.hashes(phrases), phrases.counts.clip(max=min_count)
+        return deal_tallies(shard.number, len(phrases.words), hashes, counts, n_buckets)
 
-    def pool(bucket: pa.Table) -> pa.Table:
-        return frequent_tallies(bucket, min_count)
+    def spell(shard: FmIndex, phrases: Phrases) -> pa.Table:
+        hashes = shard.hashes(phrases)
+        return deal_spellings(*shard.spell(phrases), hashes, phrases.counts, n_buckets)
 
-    tallies = _in_each_shard(index, known, tally, TALLIES)
-    return tallies.groupBy("bucket").applyInArrow(pool, FREQUENT)
+    # A large corpus is nearly all frequent words, so pairs do not wait for the verdict on those.
+    for lengths in [range(1, 3), *(range(n, n + 1) for n in range(3, mining.max_words))]:
+        tallies = _pooled(index, verdicts, n_buckets, lengths, lengths.start - 1, tally, TALLIES)
+        judged = tallies.applyInArrow(lambda bucket: judge_tallies(bucket, min_count), VERDICTS)
+        verdicts = verdicts.union(materialize(judged))
+    all_lengths = range(1, mining.max_words + 1)
+    spellings = _pooled(index, verdicts, n_buckets, all_lengths, lengths[-1], spell, SPELLINGS)
+    return spellings.applyInArrow(lambda bucket: sum_spellings(bucket, min_count), TOTALS)
 
 
 def _frequent_phrases(docs: DataFrame, mining: PhraseMining) -> DataFrame:
-    index, n_known = _index(docs, mining), mining.max_words - 1
+    index = _index(docs, mining)
     totals = index.select(F.inline(F.arrays_zip("langs", "n_words")).alias("lang", "n_words"))
     totals = materialize(totals.groupBy("lang").agg(F.sum("n_words").alias("lang_words")))
     n_buckets = (totals.agg(F.sum("lang_words")).first()[0] or 0) // mining.bucket_words + 1
+    phrases = materialize(_phrase_counts(index, n_buckets, mining))
 
-    known = empty_table(docs.sparkSession, FREQUENT)
-    for length in range(1, n_known + 1):
-        known = known.union(materialize(_screen(index, known, length, mining.min_count, n_buckets)))
-
-    def spell(_: int, shard: FmIndex, hashes: pa.Array) -> pa.Table:
-        return pa.Table.from_batches(shard.extensions(hashes, n_known))
-
-    count, on_left = F.col("count"), F.col("on_left")
-    extensions = materialize(
-        _in_each_shard(index, known, spell, EXTENSIONS)
-        .groupBy(*_PHRASE, "on_left", "word")
-        .agg(F.sum(count).alias("count"))
-        .where(count >= mining.min_count)
+    n_spaces, on_left = F.regexp_count("phrase", F.lit(" ")), F.col("on_left")
+    extended = F.call_function(
+        "substring_index", "phrase", F.lit(" "), F.when(on_left, -n_spaces).otherwise(n_spaces)
     )
-    phrases = extensions.where(~on_left).select(
-        "lang", F.ltrim(F.concat_ws(" ", "phrase", "word")).alias("phrase"), count
-    )
-    neighbours = extensions.groupBy(_PHRASE).agg(
-        F.count_if(on_left).alias("n_left"),
-        F.count_if(~on_left).alias("n_right"),
-        F.max(count).alias("longer_count"),
+    extensions = (
+        phrases.where(n_spaces > 0)
+        .withColumn("on_left", F.explode(F.lit([True, False])))
+        .groupBy("lang", extended.alias("phrase"))
+        .agg(
+            F.count_if(on_left).alias("n_left"),
+            F.count_if(~on_left).alias("n_right"),
+            F.max("count").alias("longer_count"),
+        )
     )
-    described = phrases.join(neighbours, _PHRASE, "left").fillna(0, ["n_left", "n_right"])
+    described = phrases.join(extensions, _PHRASE, "left").fillna(0, ["n_left", "n_right"])
     return salted_join(materialize(described), totals, "lang", "phrase")
 
 
@@ -197,8 +227,8 @@ def top_collocations(
 
     Ties go to the higher count and then to the phrase whose UTF-8 bytes come first.
     """
+    # One language may hold most phrases, so they are numbered in slices and not by a window.
     order = [F.desc("score"), F.desc("count"), "phrase"]
-    # One language may hold most phrases, so it is cut down in slices first.
-    scored = with_salt(collocations(docs, mining), "phrase")
-    shortlists = top_per_group(scored, ["lang", SALT], order, per_language, "rank")
-    return top_per_group(shortlists.drop(SALT), ["lang"], order, per_language, "rank")
+    ranked = with_position(materialize(collocations(docs, mining)), ["lang"], order)
+    best = ranked.where(F.col("position") <= per_language)
+    return best.withColumnRenamed("position", "rank").drop("group_size")

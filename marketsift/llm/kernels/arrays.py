@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -128,12 +129,22 @@ def packed(numbers: np.ndarray) -> bytes:
     return numbers.astype(f"<u{width}").tobytes() + bytes([width])
 
 
+def packed_rows(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Each row's numbers, packed."""
+    return pa.array([packed(numbers[start:stop]) for start, stop in pairwise(offsets)], pa.binary())
+
+
 def unpacked(value: pa.BinaryScalar) -> np.ndarray:
     """The numbers that ``packed`` was given, without copying them."""
     data = np.frombuffer(value.as_buffer(), np.uint8)
     return data[:-1].view(f"<u{data[-1]}")
 
 
+def unpacked_rows(rows: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of one or more packed rows, one row after the other."""
+    return np.concatenate(list(map(unpacked, rows)), dtype=np.int64)
+
+
 def release_memory() -> None:
     """Return freed memory to the system. A worker outlives its task and would sit on its peak."""
     pa.default_memory_pool().release_unused()

@@ -7,9 +7,8 @@ phrase's occurrences and the backward one those to the right, so all extensions
 from its interval, without the text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -86,32 +85,29 @@ def build_shard(docs: pa.RecordBatch, number: int, depth: int) -> pa.RecordBatch
 
 @dataclass(frozen=True)
 class Phrases:
-    """Phrases of one length: where their intervals start in each transform, and their counts.
+    """Phrases of one length, a column each: their ids, counts and first rows in each transform."""
 
-    Each was made from the shorter phrase number ``parents`` by adding the id in ``words``.
-    """
-
-    starts: np.ndarray
-    counts: np.ndarray
-    parents: np.ndarray
     words: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray
 
     def where(self, chosen: np.ndarray) -> Self:
         """Those of the phrases that a mask chooses."""
         kept = np.flatnonzero(chosen)
-        fields = (self.starts, self.counts, self.parents, self.words)
-        return type(self)(*(field.take(kept, axis=-1) for field in fields))
+        return type(self)(*(part.take(kept, -1) for part in (self.words, self.counts, self.starts)))
 
 
 class FmIndex:
     """A stored shard, ready to extend phrases in either direction."""
 
     def __init__(self, shard: pa.StructScalar):
+        self.number = shard["shard"].as_py()
         self._transforms = unpacked(shard["forward"]), unpacked(shard["backward"])
-        self._first_column = np.sort(self._transforms[LEFT])
+        self._word_starts = offsets_of(np.bincount(self._transforms[LEFT]))
+        self._first_column = row_numbers(self._word_starts).astype(np.uint32)
         self._last_to_first = {}
         self._words, self._langs = shard["words"].values, shard["langs"].values
-        self._word_langs = unpacked(shard["word_langs"]).astype(np.int64)
+        self._word_langs = unpacked(shard["word_langs"]).astype(np.int32)
         # The hash of a name of any spelling is that of its hexadecimal digits, which are one word.
         names = pa.array([f"0{name.hex()}" for name in self._langs.cast(pa.binary()).to_pylist()])
         seeds = split_words(names, AS_WRITTEN).hashes()
@@ -126,24 +122,20 @@ class FmIndex:
             self._last_to_first[side][in_order] = rows
         return self._last_to_first[side]
 
-    def empty_phrase(self) -> Phrases:
-        """The phrase of no words, whose interval is all rows and whose extensions are the words."""
-        zero = np.zeros(1, np.int64)
-        return Phrases(np.stack([zero, zero]), zero + len(self._first_column), zero, zero)
+    def single_words(self) -> Phrases:
+        """Every word as a phrase. Its interval is the same in both transforms."""
+        starts = self._word_starts[1:]
+        ids = np.arange(1, len(starts))
+        return Phrases(ids[None], np.diff(starts), np.tile(starts[:-1], (2, 1)))
 
     def extend(self, phrases: Phrases, side: int) -> Phrases:
-        """Extend phrases by every word on one side that leaves one of them at that end, too.
-
-        So if the phrases are all that can be frequent, the same is true of the result.
-        """
+        """Extend phrases by every word that stands on one side of them."""
         offsets, rows = offsets_of(phrases.counts), ranges(phrases.starts[side], phrases.counts)
-        is_covered = np.zeros(len(self._first_column), bool)
-        is_covered[rows] = True
         parents = row_numbers(offsets)
         rows = np.sort(parents << 32 | self._steps(side)[rows]) & _LOW_HALF
         words = self._first_column[rows]
         runs = run_offsets(parents, words)
-        kept = np.flatnonzero(is_covered[rows[runs[:-1]]] & (words[runs[:-1]] != 0))
+        kept = np.flatnonzero(words[runs[:-1]])
         first = runs[kept]
         parents = parents[first]
 
@@ -151,42 +143,32 @@ class FmIndex:
         starts[side] = rows[first]
         # In the other transform the extensions divide their parent's interval, in order of id.
         starts[1 - side] = phrases.starts[1 - side][parents] + first - offsets[parents]
-        return Phrases(starts, runs[kept + 1] - first, parents, words[first].astype(np.int64))
+        old, new = phrases.words.take(parents, axis=1), words[first]
+        ids = np.vstack([old, new] if side == RIGHT else [new, old])
+        return Phrases(ids, runs[kept + 1] - first, starts)
 
-    def walk(self, known: pa.Array, n_known: int) -> Iterator[tuple[Phrases, np.ndarray]]:
-        """Enumerate phrases by length, from none to ``n_known + 1`` words, with their hashes.
+    def walk(self, may_be_frequent: Callable[[Phrases], Phrases]) -> Iterator[Phrases]:
+        """Enumerate, by length and without end, the phrases that a screen lets through.
 
-        Up to ``n_known`` words, only those with a ``known`` hash are kept and extended.
+        It sees all words and pairs. A longer phrase is put to it only if that is both the right
+        extension of one that has passed and the left extension of one, as any frequent phrase is.
         """
-        phrases, hashes = self.empty_phrase(), np.zeros(1, np.uint64)
-        yield phrases, hashes
-        for length in range(1, n_known + 2):
-            phrases = self.extend(phrases, RIGHT)
-            hashes = mix(hashes[phrases.parents] * GOLDEN_GAMMA + self._hashes[phrases.words - 1])
-            if length <= n_known:
-                is_known = pc.is_in(hashes.view(np.int64), known).to_numpy(zero_copy_only=False)
-                phrases, hashes = phrases.where(is_known), hashes[is_known]
-            yield phrases, hashes
-
-    def extensions(self, known: pa.Array, n_known: int) -> Iterator[pa.RecordBatch]:
-        """Spell out how each phrase of the ``walk`` extends, on either side, to a longer one."""
-        levels, spelled = [phrases for phrases, _ in self.walk(known, n_known)], pa.array([""])
-        for length, (phrases, to_right) in enumerate(pairwise(levels)):
-            yield self._spell(spelled, to_right, RIGHT)
-            words = self._words.take(to_right.words - 1)
-            if length:
-                to_left = self.extend(phrases, LEFT)
-                is_walked = np.isin(to_left.starts[LEFT], to_right.starts[LEFT], kind="table")
-                yield self._spell(spelled, to_left.where(is_walked), LEFT)
-                words = pc.binary_join_element_wise(spelled.take(to_right.parents), words, " ")
-            spelled = words
-
-    def _spell(self, shorter: pa.Array, longer: Phrases, side: int) -> pa.RecordBatch:
-        columns = {
-            "lang": self._langs.take(self._word_langs[longer.words - 1]),
-            "phrase": shorter.take(longer.parents),
-            "on_left": np.full(len(longer.words), side == LEFT),
-            "word": self._words.take(longer.words - 1),
-            "count": longer.counts,
-        }
-        return pa.record_batch(columns)
+        yield may_be_frequent(self.single_words())
+        phrases = may_be_frequent(self.extend(self.single_words(), RIGHT))
+        while True:
+            yield phrases
+            to_left, to_right = self.extend(phrases, LEFT), self.extend(phrases, RIGHT)
+            is_both = np.isin(to_right.starts[LEFT], to_left.starts[LEFT], kind="table")
+            phrases = may_be_frequent(to_right.where(is_both))
+
+    def hashes(self, phrases: Phrases) -> np.ndarray:
+        """A 64-bit hash of each phrase and its language, which is the same in every shard."""
+        hashes = np.zeros(len(phrases.counts), np.uint64)
+        for words in phrases.words:
+            hashes = mix(hashes * GOLDEN_GAMMA + self._hashes[words - 1])
+        return hashes
+
+    def spell(self, phrases: Phrases) -> tuple[pa.DictionaryArray, pa.Array]:
+        """The language of each phrase, and its words with a space between them."""
+        langs = pa.DictionaryArray.from_arrays(self._word_langs[phrases.words[0] - 1], self._langs)
+        return langs, pc.binary_join_element_wise(*map(self._words.take, phrases.words - 1), " ")

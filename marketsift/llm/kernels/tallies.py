@@ -1,41 +1,106 @@
-"""Summing counts by hash across shards, and telling each shard which of its hashes are frequent.
+"""Summing the counts of phrases across shards: roughly by hash, and exactly by spelling.
 
-Tallies travel as one row of arrays per shard and bucket, which is far cheaper than a row each.
+Counts travel as one packed row per shard and bucket, which is far cheaper than a row each. A
+*tally* takes about five bytes a phrase, and the *verdict* that answers it takes one bit.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from marketsift.llm.kernels.arrays import list_array, run_offsets
+from marketsift.llm.kernels.arrays import (
+    list_array,
+    offsets_of,
+    packed_rows,
+    run_offsets,
+    unpacked,
+    unpacked_rows,
+)
 
-TALLIES = "bucket bigint, shard bigint, hashes array<bigint>, counts array<int>"
-FREQUENT = "shard bigint, hashes array<bigint>"
+_ADDRESS = "shard bigint, length bigint, bucket int"
+TALLIES = f"{_ADDRESS}, hashes binary, counts binary"
+VERDICTS = f"{_ADDRESS}, size bigint, bits binary"
+SPELLINGS = "bucket int, lang string, phrases string, counts binary"
+TOTALS = "lang string, phrase string, count bigint"
 
 
-def deal_tallies(shard: int, hashes: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.Table:
-    """Deal a shard's counts into buckets by their unsigned 64-bit hashes."""
+def _by_bucket(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the hashes' upper halves choose, sorted, and the order that sorts them."""
     buckets = ((hashes >> 32) * n_buckets >> 32).view(np.int64)
     places = np.sort(buckets << 32 | np.arange(len(hashes)))
-    buckets, order = places >> 32, places & (2**32 - 1)
+    return (places >> 32).astype(np.int32), places & (2**32 - 1)
+
+
+def deal_tallies(
+    shard: int, length: int, hashes: np.ndarray, counts: np.ndarray, n_buckets: int
+) -> pa.Table:
+    """Deal a shard's phrases of one length into buckets, each with the lower half of its hash."""
+    buckets, order = _by_bucket(hashes, n_buckets)
     runs = run_offsets(buckets)
     columns = {
-        "bucket": buckets[runs[:-1]],
         "shard": np.full(len(runs) - 1, shard),
-        "hashes": list_array(runs, hashes[order].view(np.int64)),
-        "counts": list_array(runs, counts[order].astype(np.int32)),
+        "length": np.full(len(runs) - 1, length),
+        "bucket": buckets[runs[:-1]],
+        "hashes": packed_rows(hashes.astype(np.uint32)[order], runs),
+        "counts": packed_rows(counts[order], runs),
     }
     return pa.table(columns)
 
 
-def frequent_tallies(bucket: pa.Table, min_count: int) -> pa.Table:
-    """List for each shard those of its hashes whose counts add up to ``min_count`` or more."""
-    lists = bucket["hashes"].combine_chunks()
-    hashes, counts = lists.flatten().to_numpy(), bucket["counts"].combine_chunks().flatten()
-    order = np.argsort(hashes)
-    runs = run_offsets(hashes[order])
-    totals = np.add.reduceat(counts.to_numpy()[order], runs[:-1], dtype=np.int64)
-    passed = np.sort(order[np.repeat(totals >= min_count, np.diff(runs))])
-    senders = lists.value_parent_indices().to_numpy()[passed]
-    runs = run_offsets(senders)
-    shards = bucket["shard"].take(senders[runs[:-1]])
-    return pa.table({"shard": shards, "hashes": list_array(runs, hashes[passed])})
+def judge_tallies(bucket: pa.Table, min_count: int) -> pa.Table:
+    """Tell for each hash of each tally whether all its counts add up to ``min_count``."""
+    hashes, counts = (list(map(unpacked, bucket[name])) for name in ("hashes", "counts"))
+    offsets = offsets_of(list(map(len, hashes)))
+    entries = np.sort(np.concatenate(hashes, dtype=np.int64) << 32 | np.arange(offsets[-1]))
+    order, runs = entries & (2**32 - 1), run_offsets(entries >> 32)
+    totals = np.add.reduceat(np.concatenate(counts)[order], runs[:-1], dtype=np.int64)
+    passed = np.zeros(len(order), bool)
+    passed[order[np.repeat(totals >= min_count, np.diff(runs))]] = True
+    bits = [np.packbits(passed[start:stop]).tobytes() for start, stop in pairwise(offsets)]
+    address = {name: bucket[name] for name in ("shard", "length", "bucket")}
+    return pa.table(address | {"size": np.diff(offsets), "bits": bits})
+
+
+def read_verdicts(verdicts: pa.Table, hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Tell which hashes have passed, given the verdicts on the tallies that were dealt of them."""
+    rows = verdicts.sort_by("bucket").to_pylist()
+    bits = [np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=row["size"]) for row in rows]
+    passed = np.zeros(len(hashes), bool)
+    if bits:
+        passed[_by_bucket(hashes, n_buckets)[1]] = np.concatenate(bits)
+    return passed
+
+
+def deal_spellings(
+    langs: pa.DictionaryArray,
+    phrases: pa.Array,
+    hashes: np.ndarray,
+    counts: np.ndarray,
+    n_buckets: int,
+) -> pa.Table:
+    """Deal phrases into buckets, as one line each."""
+    buckets, order = _by_bucket(hashes, n_buckets)
+    order = order[np.lexsort((langs.indices.to_numpy()[order], buckets))]
+    runs = run_offsets(buckets, langs.indices.to_numpy()[order])
+    columns = {
+        "bucket": buckets[runs[:-1]],
+        "lang": langs.take(order[runs[:-1]]).dictionary_decode(),
+        "phrases": pc.binary_join(list_array(runs, phrases.take(order)), "\n"),
+        "counts": packed_rows(counts[order], runs),
+    }
+    return pa.table(columns)
+
+
+def sum_spellings(bucket: pa.Table, min_count: int) -> pa.Table:
+    """The exact count of each phrase of a bucket that reaches ``min_count``."""
+    lines = pc.split_pattern(bucket["phrases"].combine_chunks(), "\n")
+    columns = {
+        "lang": bucket["lang"].take(lines.value_parent_indices()),
+        "phrase": lines.flatten(),
+        "count": unpacked_rows(bucket["counts"]),
+    }
+    groups = pa.table(columns).group_by(["lang", "phrase"], use_threads=False)
+    totals = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    return totals.filter(pc.greater_equal(totals["count"], min_count))

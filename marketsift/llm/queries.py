@@ -165,7 +165,7 @@ def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
     short_names = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
     best = collocations.top_collocations(read_table(spark, folder, "documents"))
     return best.withColumnsRenamed(short_names).select(
-        "lang", F.col("rank").cast("bigint"), "phrase", *short_names.values(), "score"
+        "lang", "rank", "phrase", *short_names.values(), "score"
     )
 
 

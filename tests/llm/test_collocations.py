@@ -2,10 +2,12 @@
 
 import random
 import re
-from collections import Counter
+from collections import ChainMap, Counter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,8 +20,14 @@ from marketsift.llm.collocations import (
     frequent_phrases,
     top_collocations,
 )
-from marketsift.llm.kernels.fm_index import FmIndex, build_shard
-from marketsift.llm.kernels.tallies import deal_tallies, frequent_tallies
+from marketsift.llm.kernels.fm_index import LEFT, RIGHT, FmIndex, Phrases, build_shard
+from marketsift.llm.kernels.tallies import (
+    deal_spellings,
+    deal_tallies,
+    judge_tallies,
+    read_verdicts,
+    sum_spellings,
+)
 from tests.builders import arrow_table, fetch, frame
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
@@ -126,37 +134,55 @@ def index_of(rows: list[tuple], depth: int) -> FmIndex:
     return FmIndex(build_shard(docs, 0, depth).to_struct_array()[0])
 
 
+def counts_of(index: FmIndex, phrases: Phrases) -> dict:
+    langs, spelled = (column.to_pylist() for column in index.spell(phrases))
+    keys = zip(langs, (tuple(phrase.split()) for phrase in spelled), strict=True)
+    return dict(zip(keys, phrases.counts.tolist(), strict=True))
+
+
 @settings(max_examples=150, deadline=None)
 @given(
     st.lists(st.tuples(st.sampled_from("pq"), st.text("ab  .", max_size=40)), min_size=1),
     st.integers(1, 5),
+    st.lists(st.sampled_from([LEFT, RIGHT]), min_size=5, max_size=5),
 )
-def test_both_transforms_give_the_count_of_every_phrase(rows, depth):
-    index, known = index_of(rows, depth), np.zeros(0, np.int64)
-    for n_known in range(depth):
-        *_, (_, hashes) = index.walk(pa.array(known), n_known)
-        known = np.append(known, hashes.view(np.int64))
-    found = {True: Counter(), False: Counter()}
-    for row in pa.Table.from_batches(index.extensions(pa.array(known), depth)).to_pylist():
-        parts = [row["word"], row["phrase"]][:: 1 if row["on_left"] else -1]
-        found[row["on_left"]][row["lang"], tuple(" ".join(parts).split())] += row["count"]
-    expected = count_runs(rows, depth + 1)
-    assert found[False] == expected
-    assert found[True] == {key: count for key, count in expected.items() if len(key[1]) > 1}
-
-
-def test_a_phrase_with_an_unknown_part_is_not_enumerated():
-    index = index_of([("p", "a a rare a a a")], 2)
-    *_, (words, hashes) = index.walk(pa.array([], pa.int64()), 0)
-    *_, (pairs, _) = index.walk(pa.array(hashes[words.counts > 1].view(np.int64)), 1)
-    assert pairs.counts.tolist() == [3]
-
-
-def test_each_shard_is_told_only_its_own_frequent_hashes():
-    shards = {1: {10: 2, 20: 1, 2**63: 3}, 2: {10: 1, 20: 1, 30: 2}, 3: {40: 1}}
-    dealt = (
-        deal_tallies(shard, np.array(list(counts), np.uint64), np.array(list(counts.values())), 1)
+def test_extensions_in_any_directions_give_the_count_of_every_phrase(rows, depth, sides):
+    index, expected = index_of(rows, depth), count_runs(rows, depth + 1)
+    phrases, found = index.single_words(), {}
+    for side in sides[:depth]:
+        found |= counts_of(index, phrases)
+        phrases = index.extend(phrases, side)
+    assert found | counts_of(index, phrases) == expected
+    walked = islice(index.walk(lambda phrases: phrases), depth + 1)
+    assert dict(ChainMap(*(counts_of(index, phrases) for phrases in walked))) == expected
+
+
+def test_a_phrase_with_a_rare_part_at_either_end_is_not_enumerated():
+    index, seen = index_of([("p", "x a b. a b c. b c y. a b c")], 2), []
+
+    def twice_or_more(phrases: Phrases) -> Phrases:
+        seen.append(counts_of(index, phrases))
+        return phrases.where(phrases.counts > 1)
+
+    list(islice(index.walk(twice_or_more), 3))
+    assert seen[2] == {("p", ("a", "b", "c")): 2}
+
+
+def test_each_shard_is_told_which_of_its_hashes_are_frequent_in_all():
+    shards = {1: {2**63 + 7: 3, 10: 2, 20: 1}, 2: {30: 2, 20: 1, 10: 1}, 3: {7: 1}}
+    hashes = {shard: np.array(list(counts), np.uint64) for shard, counts in shards.items()}
+    tallies = pa.concat_tables(
+        deal_tallies(shard, 1, hashes[shard], np.array(list(counts.values())), 2)
         for shard, counts in shards.items()
     )
-    told = frequent_tallies(pa.concat_tables(dealt), min_count=3)
-    assert told.to_pydict() == {"shard": [1, 2], "hashes": [[10, -(2**63)], [10]]}
+    buckets = (tallies.filter(pc.field("bucket") == bucket) for bucket in (1, 0))
+    verdicts = pa.concat_tables(judge_tallies(bucket, min_count=3) for bucket in buckets)
+    told = [read_verdicts(verdicts.filter(pc.field("shard") == n), hashes[n], 2) for n in shards]
+    assert [passed.tolist() for passed in told] == [[1, 1, 0], [0, 0, 1], [0]]
+
+
+def test_phrases_with_one_hash_are_summed_apart():
+    langs = pa.array(["p", "q", "p", "p"]).dictionary_encode()
+    phrases, counts = pa.array(["a b", "a b", "c", "a b"]), np.array([300, 2, 2, 1])
+    dealt = deal_spellings(langs, phrases, np.zeros(4, np.uint64), counts, 5)
+    assert sum_spellings(dealt, 3).to_pylist() == [{"lang": "p", "phrase": "a b", "count": 301}]
