@@ -1,17 +1,16 @@
-"""Forests of random-projection trees (Dasgupta and Freund, 2008), searched best leaf first.
+"""A forest of random-projection trees (Dasgupta and Freund, 2008), searched best leaf first.
 
-A tree has one random direction per level, and each node splits its rows at their median along it.
-Nodes are numbered as in a heap: the root is 1, and the children of ``n`` are ``2n`` and ``2n + 1``.
+Each tree has its own random direction per level, and a node splits its rows at their median along
+it. A leaf's number is that of its tree followed by one bit per level, so a subtree is a range.
 
-Because directions are random, the chance that a neighbour at a given distance fell on the other
-side of a split follows from the query's margin. All trees share one priority queue, ordered by the
-chance that a node holds such a neighbour, and a query takes leaves from it until the chance of
-having missed one is small enough. So each query searches as widely as its own surroundings demand.
+All trees share one priority queue. A node's cost is the sum of the query's distances to the splits
+that lie between them, so the leaves in which a neighbour is likeliest come first, whatever their
+tree.
 """
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,153 +18,119 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketsift.llm.kernels.arrays import ranges
+from marketsift.llm.kernels.arrays import offsets_of
 
-# The median of a squared standard normal value.
-_MEDIAN_SQUARE = 0.455
+_MIN_ROWS_PER_MEDIAN = 16
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length as the rows of a matrix in double precision."""
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, dimension)
+    values = pc.list_flatten(vectors).to_numpy().astype(np.float64)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
-def _directions(n_trees: int, depth: int, dimension: int, seed: int) -> np.ndarray:
-    directions = np.random.default_rng(seed).normal(size=(n_trees, depth, dimension))
-    return directions / np.linalg.norm(directions, axis=2, keepdims=True)
+def _directions(depth: int, dimension: int, seed: int) -> np.ndarray:
+    """Random unit vectors, at right angles to each other as far as the space allows."""
+    directions = np.random.default_rng(seed).normal(size=(depth, dimension))
+    for start in range(0, depth, dimension):
+        some = directions[start : start + dimension]
+        some[:] = np.linalg.qr(some.T).Q.T
+    return directions
 
 
-def _median_and_variance(projections: np.ndarray, middle: int) -> np.ndarray:
-    """Per row of projections, the value of rank ``middle`` and a robust variance around it."""
-    median = np.partition(projections, middle, axis=1)[:, middle]
-    squares = np.partition((projections - median[:, None]) ** 2, middle, axis=1)[:, middle]
-    return np.column_stack([median, squares / _MEDIAN_SQUARE])
+def _medians(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """The median of each group. One without values takes those next to it."""
+    in_order = values[np.lexsort((values, groups))]
+    offsets = offsets_of(np.bincount(groups, minlength=n_groups))
+    middles = (offsets[:-1] + offsets[1:] - [[1], [0]]) // 2
+    return in_order.take(middles, mode="clip").mean(axis=0)
 
 
-def _chance_above(margin: float, offset_variance: float, node_variance: float) -> float:
-    """The chance that a neighbour lies above a split that the query exceeds by ``margin``.
+@dataclass(frozen=True)
+class Forest:
+    """The ``directions`` by tree and level, and the ``medians`` by tree, level and node.
 
-    A neighbour that is nearly as far away as any row of the node keeps little of that margin.
+    Below ``n_fitted`` levels a sample is too thin, and nodes use the sampled rows of their ancestor
+    there. So the forest's size grows with its depth, not with its leaves.
     """
-    if offset_variance == 0:
-        return float(margin >= 0)
-    kept = 1 - offset_variance / max(2 * node_variance, offset_variance)
-    return math.erfc(-kept * margin / math.sqrt(2 * offset_variance)) / 2
-
-
-@dataclass(frozen=True)
-class Trees:
-    """``directions`` by tree and level, and the (median, variance) ``splits`` by tree and node."""
 
     directions: np.ndarray
-    splits: list
-
-    def _split(self, tree: int, node: int) -> list[float]:
-        return self.splits[tree][node]
-
-    def likely_leaves(
-        self, query: np.ndarray, radius: float, recall: float
-    ) -> Iterator[tuple[int, int]]:
-        """Yield (tree, leaf) until a row within ``radius`` is in one with probability ``recall``.
-
-        A radius of 0 gives the query's own leaf in every tree, and an infinite one a whole tree.
-        """
-        n_trees, depth, dimension = self.directions.shape
-        offset_variance = radius * radius / dimension
-        if math.isinf(offset_variance):
-            yield from ((0, leaf) for leaf in range(2**depth))
-            return
-        projections = (self.directions @ query).tolist()
-        queue, unseen = [(-1.0, tree, 1) for tree in range(n_trees)], [1.0] * n_trees
-        while queue:
-            priority, tree, node = heapq.heappop(queue)
-            level = node.bit_length() - 1
-            if level == depth:
-                yield tree, node - 2**depth
-                unseen[tree] += priority
-                if offset_variance and math.prod(unseen) <= 1 - recall:
-                    return
-                continue
-            median, variance = self._split(tree, node)
-            above = _chance_above(projections[tree][level] - median, offset_variance, variance)
-            for child, chance in ((2 * node, 1 - above), (2 * node + 1, above)):
-                if chance:
-                    heapq.heappush(queue, (priority * chance, tree, child))
-
-
-class Trunk(Trees):
-    """The upper levels that all trees have in common. Its leaves are called cells.
-
-    The nodes of a level share one split, so a trunk of any depth takes next to no storage.
-    """
+    medians: np.ndarray
+    n_fitted: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> Self:
-        """Place each level's split at the median of a sample."""
-        directions = _directions(1, depth, sample.shape[1], seed=0)
-        splits = _median_and_variance(directions[0] @ sample.T, len(sample) // 2)
-        return cls(directions, splits.tolist())
-
-    def _split(self, tree: int, node: int) -> list[float]:
-        return self.splits[node.bit_length() - 1]
-
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each vector."""
-        is_above = vectors @ self.directions[0].T >= [median for median, _ in self.splits]
-        return is_above @ 2 ** np.arange(len(self.splits))[::-1]
-
-
-class Forest:
-    """Balanced trees over one block of vectors, which must be in ascending order of ``ids``."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_trees: int, leaf_rows: int):
-        self._ids, self._vectors = ids, vectors
-        n_rows, dimension = vectors.shape
-        depth = max(n_rows // leaf_rows, 1).bit_length() - 1
-        directions = _directions(n_trees, depth, dimension, seed=1)
-
-        # Each tree orders the rows so that every node owns a range of them.
-        self._members = np.tile(np.arange(n_rows), (n_trees, 1))
-        splits = np.zeros((n_trees, 2**depth, 2))
-        for level in range(depth):
-            projections = directions[:, level] @ vectors.T
-            bounds = (np.arange(2 ** (level + 1) + 1) * n_rows) >> (level + 1)
-            for place in range(2**level):
-                start, middle, stop = bounds[2 * place : 2 * place + 3]
-                members = self._members[:, start:stop]
-                values = np.take_along_axis(projections, members, axis=1)
-                splits[:, 2**level + place] = _median_and_variance(values, middle - start)
-                members[:] = np.take_along_axis(members, values.argpartition(middle - start), 1)
-        self._trees = Trees(directions, splits.tolist())
-        self._leaf_bounds = (np.arange(2**depth + 1) * n_rows) >> depth
-
-    def candidates(self, query: np.ndarray, radius: float, recall: float) -> np.ndarray:
-        """The numbers of the rows in the query's likely leaves, ascending."""
-        tree, leaf = np.array(list(self._trees.likely_leaves(query, radius, recall))).T
-        starts, stops = self._leaf_bounds[leaf], self._leaf_bounds[leaf + 1]
-        members = self._members.take(ranges(tree * len(self._ids) + starts, stops - starts))
-        return np.flatnonzero(np.bincount(members))
-
-    def _rerank(
-        self, rows: np.ndarray, query_id: int, query: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows[self._ids[rows] != query_id]
-        offsets = self._vectors.take(rows, axis=0)
+    def fit(cls, sample: np.ndarray, n_trees: int, depth: int) -> Self:
+        """Place the splits of independent trees at the medians of a sample."""
+        n_fitted = max(len(sample) // _MIN_ROWS_PER_MEDIAN, 1).bit_length() - 1
+        directions = np.stack([_directions(depth, sample.shape[1], n) for n in range(n_trees)])
+        medians = np.zeros((n_trees, depth, 2**n_fitted))
+        for tree in range(n_trees):
+            nodes = np.zeros(len(sample), np.int64)
+            for level, values in enumerate(directions[tree] @ sample.T):
+                medians[tree, level] = _medians(values, nodes, 2**n_fitted)
+                if level < n_fitted:
+                    nodes = 2 * nodes + (values > medians[tree, level, nodes])
+        return cls(directions, medians, n_fitted)
+
+    @property
+    def depth(self) -> int:
+        """How many splits lie above a leaf."""
+        return self.directions.shape[1]
+
+    def leaves(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's leaf in each tree."""
+        trees = np.arange(len(self.directions))
+        nodes = np.zeros((len(vectors), len(trees)), np.int64)
+        for level in range(self.depth):
+            splits = self.medians[trees, level, nodes >> max(level - self.n_fitted, 0)]
+            nodes = 2 * nodes + (vectors @ self.directions[:, level].T > splits)
+        return trees << self.depth | nodes
+
+    def best_leaves(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves of all trees, the most promising first."""
+        projections, depth = (self.directions @ query).tolist(), self.depth
+        queue = [(0.0, tree, 0, 0) for tree in range(len(projections))]
+        while queue:
+            cost, tree, top, node = heapq.heappop(queue)
+            for level in range(top, depth):
+                split = self.medians.item(tree, level, node >> max(level - self.n_fitted, 0))
+                margin = projections[tree][level] - split
+                node = 2 * node + (margin > 0)
+                heapq.heappush(queue, (cost + abs(margin), tree, level + 1, node ^ 1))
+            yield tree << depth | node
+
+    def leaves_needed(self, asked: list[tuple[np.ndarray, np.ndarray]], recall: float) -> int:
+        """How many leaves each of some queries must take to meet that share of their neighbours."""
+        queues, holders, n_wanted = [], {}, 0
+        for number, (query, neighbours) in enumerate(asked):
+            queues.append(self.best_leaves(query))
+            for n_wanted, leaves in enumerate(self.leaves(neighbours).tolist(), n_wanted + 1):
+                for leaf in leaves:
+                    holders.setdefault((number, leaf), []).append(n_wanted)
+        met, n_leaves = set(), 0
+        while len(met) < recall * n_wanted:
+            met.update(*(holders.get(visit, ()) for visit in enumerate(map(next, queues))))
+            n_leaves += 1
+        return n_leaves
+
+
+def rerank(
+    table: pa.Table, queries: pa.Table, candidates: Iterable[np.ndarray], k: int
+) -> pa.Table:
+    """Pick for each query the ``k`` nearest of its candidate rows that have another id, exactly."""
+    ids, vectors = table["vec_id"].to_numpy(), as_matrix(table["embedding"])
+
+    def nearest(query_id: int, query: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        rows = rows[ids[rows] != query_id]
+        offsets = vectors.take(rows, axis=0)
         offsets -= query
         distances = np.sqrt(np.square(offsets, out=offsets).sum(axis=1))
         farthest = np.partition(distances, k)[k] if len(rows) > k else math.inf
         near = np.flatnonzero(distances <= farthest)
-        best = near[distances[near].argsort(stable=True)[:k]]
-        return self._ids[rows[best]], distances[best]
-
-    def search(
-        self, query_id: int, query: np.ndarray, k: int, radius: float, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact distances of the k nearest other rows found, ties to smaller ids.
-
-        Rows beyond ``radius`` are not sought. The query's own leaves may narrow it further.
-        """
-        _, distances = self._rerank(self.candidates(query, 0, recall), query_id, query, k)
-        if len(distances) == k:
-            radius = min(radius, float(distances[-1]))
-        return self._rerank(self.candidates(query, radius, recall), query_id, query, k)
+        best = near[np.lexsort((ids[rows[near]], distances[near]))[:k]]
+        return np.full(len(best), query_id), rows[best], distances[best]
+
+    found = map(nearest, queries["vec_id"].to_numpy(), as_matrix(queries["embedding"]), candidates)
+    askers, rows, distances = map(np.concatenate, zip(*found, strict=True))
+    neighbours = {name: table[name].take(rows) for name in ("vec_id", "embedding")}
+    return pa.table({"query_id": askers} | neighbours | {"score": distances})

@@ -1,47 +1,63 @@
 """Approximate nearest neighbours from a forest of random-projection trees.
 
-The trees share a trunk, which gains a level whenever the table doubles and so deals the rows into
-cells of a steady size. Below it every cell has its own trees, built in the task that holds it. A
-query first searches its own cell. The distance that it finds there tells it which other cells, and
-within them which leaves, are likely enough to hold a nearer row (see ``kernels.forests``). All
-candidates are reranked by their exact distance.
-
-A crowded cell is cut into blocks that its queries all visit, and a cell with many queries is
-copied, so no task grows with the data and no row is left out.
+The trees are independent from root to leaf. They are fitted on a bounded sample and gain a level
+whenever the table doubles, and every row is listed in a leaf of each. A query takes its most
+promising leaves from one queue for all trees (see ``kernels.forests``), and their rows are reranked
+by exact distance. How many leaves it takes is measured: as many as a few of the sampled rows need
+to meet enough of their true neighbours.
+
+Leaves meet their queries in cells, which are subtrees of a steady size. A crowded cell is cut into
+blocks that its queries all visit, and a cell with many queries is copied, so no task grows with the
+data and no row is left out.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsift.llm.kernels.forests import Forest, Trunk, as_matrix
-from marketsift.operators.skew import own_or_every_shard, salted_join, shard_count
+from marketsift.errors import InvalidSettingsError
+from marketsift.llm.kernels.arrays import list_array, ranges, run_offsets
+from marketsift.llm.kernels.forests import Forest, as_matrix, rerank
+from marketsift.llm.tasks import per_batch, share
+from marketsift.operators.ranking import top_per_group
+from marketsift.operators.skew import own_or_every_shard, shard_count
 from marketsift.sources.files import empty_table
 from marketsift.sources.scratch import materialize
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
-_RANKED = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class ForestSearch:
-    """The ``recall`` that each query aims at, and the shape of the index.
+    """The ``recall`` to aim at, and the shape of the index.
 
-    The trunk's splits are fitted on ``sample_rows`` rows, and its cells hold at most ``cell_rows``
-    on average. A leaf holds from ``leaf_rows`` to twice as many.
+    A leaf holds from ``leaf_rows`` to twice as many, and a query takes ``min_leaves`` at least. The
+    splits are fitted on ``sample_rows`` rows, and the recall is measured on ``probe_rows`` of them.
+    The last three sizes bound a task and a shuffle, and change the cost but never the result.
     """
 
-    recall: float = 0.98
-    n_trees: int = 16
-    leaf_rows: int = 32
+    recall: float = 0.96
+    n_trees: int = 8
+    leaf_rows: int = 16
+    min_leaves: int = 128
+    sample_rows: int = 16_384
+    probe_rows: int = 128
     cell_rows: int = 8_192
-    sample_rows: int = 2_048
-    queries_per_task: int = 2_048
+    queries_per_task: int = 8_192
+    trees_per_pass: int = 2
+
+    def __post_init__(self):
+        if not 0 <= self.recall <= 1 or self.min_leaves < 1:
+            raise InvalidSettingsError("recall is a share, and a query takes one leaf at least")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -54,114 +70,136 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _first(rows: DataFrame, n: int, group: str, *order: str) -> DataFrame:
-    """The first rows of each group, with their ``rank``. Each task cuts its own rows first."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    """Rank each query's finds, of which several trees may have made the same, and keep the best."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
-def _fit_trunk(rows: DataFrame, n_rows: int, dimension: int, search: ForestSearch) -> Trunk:
+def _fit(rows: DataFrame, n_rows: int, k: int, search: ForestSearch) -> tuple[Forest, int]:
+    """Fit the forest, and measure in one scan of all rows how many leaves a query should take."""
     draw = F.pmod(F.xxhash64("vec_id"), 2**53) / 2**53
-    sample = (
-        rows.where(draw < (2 * search.sample_rows + 20) / n_rows)
-        .orderBy(draw, "vec_id")
-        .limit(search.sample_rows)
-        .toArrow()
-    )
-    depth = ((n_rows - 1) // search.cell_rows).bit_length()
-    return Trunk.fit(as_matrix(sample["embedding"], dimension), depth)
+    drawn = rows.where(draw < (2 * search.sample_rows + 20) / n_rows)
+    sample = drawn.orderBy(draw, "vec_id").limit(search.sample_rows).toArrow()
+    depth = max(n_rows // search.leaf_rows, 1).bit_length() - 1
+    forest = Forest.fit(as_matrix(sample["embedding"]), search.n_trees, depth)
+    probes = sample.take(np.arange(min(search.probe_rows, len(sample))))
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            every_row = repeat(np.arange(len(batch)), len(probes))
+            yield from rerank(pa.table(batch), probes, every_row, k).to_batches()
+
+    compared = rows.mapInArrow(scan, f"query_id bigint, {rows.schema.toDDL()}, score double")
+    truth = _nearest(compared, k).toArrow()
+    neighbours, askers = as_matrix(truth["embedding"]), truth["query_id"].to_numpy()
+    own = (neighbours[askers == probe] for probe in probes["vec_id"].to_pylist())
+    asked = list(zip(as_matrix(probes["embedding"]), own, strict=True))
+    return forest, max(forest.leaves_needed(asked, search.recall), search.min_leaves)
+
 
+def _visits(queries: DataFrame, forest: Broadcast, n_leaves: int, cell_bits: int) -> DataFrame:
+    """Store for each query its best leaves, as one sorted list per cell."""
 
-def _search_cells(
-    index: DataFrame, visits: DataFrame, k: int, dimension: int, search: ForestSearch
+    def choose(embeddings: pa.Array) -> Iterator[pa.Array]:
+        for query in as_matrix(embeddings):
+            leaves = np.sort(list(islice(forest.value.best_leaves(query), n_leaves)))
+            by_cell = list_array(run_offsets(leaves >> cell_bits), leaves)
+            yield list_array([0, len(by_cell)], by_cell)
+
+    chosen = per_batch(F.col("embedding"), choose, "array<array<bigint>>")
+    stored = materialize(queries.withColumn("leaves", chosen))
+    return stored.withColumn("leaves", F.explode("leaves")).withColumn("leaf", F.col("leaves")[0])
+
+
+def _search_leaves(
+    index: DataFrame, visits: DataFrame, depth: int, cell_bits: int, k: int, search: ForestSearch
 ) -> DataFrame:
-    """Search the ``cell`` of each visiting query, for rows within its ``radius``."""
-    n_trees, leaf_rows, recall = search.n_trees, search.leaf_rows, math.sqrt(search.recall)
+    """Rerank for each visit the rows of its ``leaves``, and rank each query's best."""
 
-    def search_block(block: pa.Table) -> pa.Table:
-        rows = block.filter(pc.field("radius").is_null()).sort_by("vec_id")
-        queries = block.filter(pc.field("radius").is_valid())
+    def visit(block: pa.Table) -> pa.Table:
+        rows = block.filter(pc.field("leaves").is_null()).sort_by("leaf")
+        queries = block.filter(pc.field("leaves").is_valid())
         if not (len(rows) and len(queries)):
             return pa.table({})
-        vectors, query_ids = as_matrix(rows["embedding"], dimension), queries["vec_id"].to_numpy()
-        forest = Forest(rows["vec_id"].to_numpy(), vectors, n_trees, leaf_rows)
-        radii = queries["radius"].to_pylist()
-        asked = zip(query_ids, as_matrix(queries["embedding"], dimension), radii, strict=True)
-        ids, distances = zip(
-            *(forest.search(one, vector, k, radius, recall) for one, vector, radius in asked)
-        )
-        return pa.table(
-            {
-                "query_id": np.repeat(query_ids, [len(found) for found in ids]),
-                "vec_id": np.concatenate(ids),
-                "score": np.concatenate(distances),
-            }
-        )
-
-    def parts(rows: DataFrame, rows_per_part: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(shard_count(F.count("*"), rows_per_part).alias(name))
-
-    grid = parts(index, 2 * search.cell_rows, "n_blocks").join(
-        parts(visits, search.queries_per_task, "n_copies"), "cell"
+        listed = rows["leaf"].to_numpy()
+
+        def members(leaves: pa.ListScalar) -> np.ndarray:
+            first, stop = (listed.searchsorted(leaves.values, side) for side in ("left", "right"))
+            return ranges(first, stop - first)
+
+        return rerank(rows, queries, map(members, queries["leaves"]), k).drop_columns("embedding")
+
+    is_query = F.isnotnull("leaves")
+    rows = index.unionByName(visits, allowMissingColumns=True)
+    rows = rows.withColumn("cell", F.shiftright("leaf", cell_bits))
+    grid = rows.groupBy("cell").agg(
+        shard_count(F.count_if(~is_query), 2 * search.cell_rows).alias("n_blocks"),
+        shard_count(F.count_if(is_query), search.queries_per_task).alias("n_copies"),
     )
-    is_query = F.isnotnull("radius")
-    return (
-        salted_join(index.unionByName(visits, allowMissingColumns=True), grid, "cell", "vec_id")
+    # Few cells are cut or copied. Stored apart, they let Spark join by their size.
+    crowded = materialize(grid.where(F.greatest("n_blocks", "n_copies") > 1))
+    dealt = (
+        rows.join(crowded, "cell", "left")
+        .fillna(1, ["n_blocks", "n_copies"])
         .withColumn("block", own_or_every_shard(is_query, "vec_id", "n_blocks"))
         .withColumn("copy", own_or_every_shard(~is_query, "vec_id", "n_copies"))
-        .groupBy("cell", "block", "copy")
-        .applyInArrow(search_block, _FOUND)
     )
+    best = _nearest(empty_table(index.sparkSession, _FOUND), k)
+    for first in range(0, search.n_trees, search.trees_per_pass):
+        in_pass = F.shiftright("leaf", depth).between(first, first + search.trees_per_pass - 1)
+        found = dealt.where(in_pass).groupBy("cell", "block", "copy").applyInArrow(visit, _FOUND)
+        best = materialize(_nearest(best.drop("rank").union(found), k))
+    return best
+
+
+def _search(
+    rows: DataFrame, n_rows: int, queries: DataFrame, k: int, search: ForestSearch
+) -> DataFrame:
+    """Index and search vectors of one length."""
+    forest, n_leaves = _fit(rows, n_rows, k, search)
+    shared, depth = share(rows.sparkSession, forest), forest.depth
+    cell_bits = min(max(search.cell_rows // (2 * search.leaf_rows), 1).bit_length() - 1, depth)
+
+    def own_leaves(embeddings: pa.Array) -> Iterator[pa.Array]:
+        leaves = shared.value.leaves(as_matrix(embeddings))
+        yield list_array(np.arange(len(leaves) + 1) * leaves.shape[1], leaves.ravel())
+
+    index = rows.withColumn("leaf", per_batch(F.col("embedding"), own_leaves, "array<bigint>"))
+    index, results = materialize(index).withColumn("leaf", F.explode("leaf")), []
+    # A query whose leaves hold fewer than k others starts again with more, until it has seen all.
+    while True:
+        visits = _visits(queries, shared, n_leaves, cell_bits)
+        best = _search_leaves(index, visits, depth, cell_bits, k, search)
+        answered = best.where(F.col("rank") == k).select("query_id")
+        queries = queries.join(answered.toDF("vec_id"), "vec_id", "left_anti")
+        if n_leaves >= search.n_trees << depth or queries.isEmpty():
+            return reduce(DataFrame.union, results, best)
+        results.append(best.join(answered, "query_id", "left_semi"))
+        n_leaves *= 8
 
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, search: ForestSearch = ForestSearch()
 ) -> DataFrame:
-    """Find for each query about the ``k`` nearest vectors that have another id.
+    """Find for each query about the ``k`` nearest vectors that have its length and another id.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The result has
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance in double
     precision. Ties go to the smaller id, and a query with fewer than ``k`` candidates gets all.
 
-    A row takes no part if its id or vector is null, if the vector is zero or has a null or
-    non-finite component, or if its length is not the commonest. Of rows that share an id, the
-    least vector counts. Without usable rows the result is empty.
+    A row takes no part if its id or vector is null, or if the vector is zero or has a null or
+    non-finite component. Of rows that share an id, the least vector counts. Without usable rows
+    the result is empty.
     """
     # Among equal vectors, none after the first k + 1 can ever be in a result.
-    rows = materialize(_first(_usable(vectors), k + 1, "embedding", "vec_id").drop("rank"))
-    length = F.size("embedding").alias("length")
-    commonest = rows.groupBy(length).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return empty_table(vectors.sparkSession, _RANKED)
-    dimension, n_rows = commonest
-    rows, queries = (side.where(length == dimension) for side in (rows, _usable(queries)))
-    trunk, recall = _fit_trunk(rows, n_rows, dimension, search), math.sqrt(search.recall)
-
-    @F.arrow_udf("bigint")
-    def own_cell(embeddings: pa.Array) -> pa.Array:
-        return pa.array(trunk.cells(as_matrix(embeddings, dimension)))
-
-    @F.arrow_udf("array<bigint>")
-    def likely_cells(embeddings: pa.Array, radii: pa.Array) -> pa.Array:
-        asked = zip(as_matrix(embeddings, dimension), radii.to_pylist(), strict=True)
-        cells = [[cell for _, cell in trunk.likely_leaves(*query, recall)] for query in asked]
-        return pa.array(cells, pa.list_(pa.int64()))
-
-    index, queries = (
-        materialize(side.withColumn("cell", own_cell("embedding"))) for side in (rows, queries)
-    )
-    unbounded = F.lit(math.inf)
-    at_home = _search_cells(index, queries.withColumn("radius", unbounded), k, dimension, search)
-    nearby = materialize(_first(at_home, k, "query_id", "score", "vec_id"))
-    radii = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-    visits = materialize(
-        queries.join(radii, "vec_id", "left")
-        .withColumn("radius", F.coalesce("score", unbounded))
-        .withColumn("cells", likely_cells("embedding", "radius"))
-        .withColumn("cell", F.explode(F.array_remove("cells", F.col("cell"))))
-        .drop("score", "cells")
-    )
-    found = nearby.drop("rank").union(_search_cells(index, visits, k, dimension, search))
-    return _first(found, k, "query_id", "score", "vec_id").select(
-        "query_id", "rank", "vec_id", "score"
+    rows = top_per_group(_usable(vectors), ["embedding"], ["vec_id"], k + 1, "copy").drop("copy")
+    rows, queries, length = materialize(rows), materialize(_usable(queries)), F.size("embedding")
+    asked = queries.select(length.alias("length")).distinct()
+    spaces = rows.groupBy(length.alias("length")).count().join(asked, "length").collect()
+    found = (
+        _search(rows.where(length == size), n_rows, queries.where(length == size), k, search)
+        for size, n_rows in spaces
     )
+    nothing = empty_table(vectors.sparkSession, f"{_FOUND}, rank int")
+    return reduce(DataFrame.union, found, nothing).select("query_id", "rank", "vec_id", "score")

@@ -1,6 +1,7 @@
 """The forest search, against brute force."""
 
 import math
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -61,11 +62,50 @@ def test_recall_holds_across_many_cells_blocks_and_copies(spark, kind):
     assert recall_of(found, vectors, range(0, 4_000, 20)) >= 0.9
 
 
+def share_reranked(vectors: np.ndarray) -> float:
+    """The candidates that a query has at the default recall, repeats included, over all rows."""
+    search = ForestSearch()
+    depth = (len(vectors) // search.leaf_rows).bit_length() - 1
+    forest = Forest.fit(vectors[: search.sample_rows], search.n_trees, depth)
+    squares = (vectors**2).sum(axis=1) - 2 * vectors[:64] @ vectors.T
+    asked = [(vectors[n], vectors[row.argsort()[1:11]]) for n, row in enumerate(squares)]
+    n_leaves = forest.leaves_needed(asked, search.recall)
+    sizes = np.bincount(forest.leaves(vectors).ravel(), minlength=search.n_trees << depth)
+    taken = [list(islice(forest.best_leaves(query), n_leaves)) for query, _ in asked]
+    return sizes[taken].sum(axis=1).mean() / len(vectors)
+
+
 def test_a_query_in_a_cluster_reranks_few_rows():
-    vectors = clustered(4_096)
-    forest = Forest(np.arange(4_096), vectors, n_trees=16, leaf_rows=32)
-    _, distances = forest.search(0, vectors[0], 10, math.inf, 0.99)
-    assert len(forest.candidates(vectors[0], distances[-1], 0.99)) < 4_096 / 5
+    assert share_reranked(clustered(4_096)) < 1 / 5
+
+
+def test_even_on_noise_the_share_of_pairs_falls_as_the_table_grows():
+    noise = np.random.default_rng(14).normal(size=(64_000, 32))
+    small, medium, large = (share_reranked(noise[:n_rows]) for n_rows in (1_000, 8_000, 64_000))
+    assert large < 0.7 * medium < 0.5 * small
+
+
+def test_one_queue_gives_every_leaf_once_and_a_querys_own_leaves_first():
+    vectors = clustered(500)
+    forest = Forest.fit(vectors[:100], n_trees=3, depth=5)
+    leaves, own = list(forest.best_leaves(vectors[200])), forest.leaves(vectors)
+    assert leaves[:3] == own[200].tolist()
+    assert sorted(leaves) == list(range(3 * 2**5))
+    assert len({tuple(sides) for sides in (own >> 4 & 1).T}) == 3
+
+
+def test_a_query_whose_leaves_are_too_small_takes_more(spark):
+    table = table_of(spark, enumerate(clustered(40).astype(np.float32)))
+    search = ForestSearch(recall=0, n_trees=1, leaf_rows=2, min_leaves=4)
+    found = nearest_neighbours(table, table, search=search)
+    assert fetch(found, "query_id", "rank") == [(n, r) for n in range(40) for r in range(1, 11)]
+
+
+def test_vectors_of_each_length_are_searched_among_their_like(spark):
+    table = table_of(spark, [(1, [1.0]), (2, [4.0]), (3, [1, 1]), (4, [4, 5])])
+    assert fetch(nearest_neighbours(table, table, search=ForestSearch(n_trees=1))) == [
+        (1, 1, 2, 3.0), (2, 1, 1, 3.0), (3, 1, 4, 5.0), (4, 1, 3, 5.0),
+    ]
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
