@@ -2,19 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.operators.bars import BAR_KEY, bar_changes
 from marketsift.operators.features import feature_reach
 from marketsift.operators.reach import (
-    PERIOD_KEY,
     bar_counts,
+    bars_of_periods,
     mark_affected,
     newest_counts,
     periods_in_reach,
 )
-from marketsift.operators.signals import SIGNAL_KEY, all_signals
+from marketsift.operators.signals import SIGNAL_KEY, all_signals, revisions
 from marketsift.operators.universe import only_active
 from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources import schemas
@@ -25,23 +25,33 @@ from marketsift.sources.tables import UpsertTable
 
 _BARS = f"{schemas.BRONZE_PRICES}, changed_in bigint"
 _COUNTS = "symbol string, period string, n_bars bigint"
+_NOTICES = """
+    batch_no bigint, symbol string, run_date date, change_kind string, old_score double,
+    new_score double
+"""
+_NOTICE_KINDS = {"new": "raised", "removed": "withdrawn"}
 
 
 @dataclass(frozen=True)
 class AlertBook:
-    """The standing ``alerts``, the ``bars`` behind them, and the bars' ``counts`` per period."""
+    """The standing ``alerts``, the ``bars`` behind them, and the bars' ``counts`` per period.
+
+    ``notices`` logs, once, each alert that a batch has "raised", "revised" or "withdrawn".
+    """
 
     alerts: UpsertTable
     bars: UpsertTable
     counts: Journal
+    notices: Journal
 
     @classmethod
     def of(cls, lake: Lake) -> "AlertBook":
-        """The three tables in a lake."""
+        """These tables in a lake."""
         return cls(
             lake.daily_table("live/alerts", schemas.SIGNALS),
             lake.upsert_table("live/alert_bars", _BARS, lake.by_period("date"), *BAR_KEY),
             lake.journal("live/alert_bar_counts", _COUNTS, newest_counts),
+            lake.journal("live/alert_notices", _NOTICES),
         )
 
     def revise(
@@ -67,9 +77,9 @@ class AlertBook:
         earlier = self.counts.entries().join(changed, "symbol", "left_semi")
         counts = newest_counts(changed.unionByName(earlier, allowMissingColumns=True))
         wanted = materialize(periods_in_reach(counts, reach))
-        if opened := set(wanted.agg(F.collect_set("period")).first()[0]):
-            near = self._read(opened).join(wanted, PERIOD_KEY, "left_semi")
-            self._rescore(near, is_changed, reach, settings)
+        if not wanted.isEmpty():
+            near = mark_affected(bars_of_periods(wanted, self._read), is_changed, reach)
+            self._rescore(near.drop("ingestion_date", "changed_in", "period"), number, settings)
         return counted
 
     def _read(self, periods: set[str]) -> DataFrame:
@@ -83,9 +93,12 @@ class AlertBook:
         self.bars.upsert(winners.withColumn("changed_in", stamp))
         return periods
 
-    def _rescore(self, near: DataFrame, is_changed: Column, reach: int, settings: Settings) -> None:
-        bars = mark_affected(near, is_changed, reach).drop("ingestion_date", "changed_in", "period")
-        due = all_signals(bars, settings).where("is_affected")
-        due = materialize(due.select(self.alerts.columns))
-        stored = self.alerts.read_partitions(self.alerts.partitioning.values_in(due))
-        self.alerts.replace(stored.join(due, list(SIGNAL_KEY), "left_semi"), due.where("passed"))
+    def _rescore(self, bars: DataFrame, number: int, settings: Settings) -> None:
+        """Swap the affected bars' alerts for those now due, after logging the difference."""
+        scored = all_signals(bars, settings).where("is_affected").select(self.alerts.columns)
+        scored = materialize(scored)
+        stored = self.alerts.read_partitions(self.alerts.partitioning.values_in(scored))
+        before, after = stored.join(scored, list(SIGNAL_KEY), "left_semi"), scored.where("passed")
+        notices = revisions(before, after).replace(_NOTICE_KINDS, subset="change_kind")
+        self.notices.append(notices.withColumn("batch_no", F.lit(number)), str(number))
+        self.alerts.replace(before, after)

@@ -5,6 +5,9 @@ features look, or how long a correction lingers in them. A count of each symbol'
 tells both exactly, and is a small fraction of the bars.
 """
 
+from collections.abc import Callable
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from marketsift.operators.features import history
 
 PERIOD_KEY = ["symbol", "period"]
 
+_MAX_NAMED = 500_000
+
 
 def bar_counts(bars: DataFrame, is_changed: Column) -> DataFrame:
     """Count each symbol's bars per ``period``, and find its changed bars among them.
@@ -53,6 +58,38 @@ def periods_in_reach(counts: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def bars_of_periods(
+    wanted: DataFrame, read: Callable[[set[str]], DataFrame], max_named: int = _MAX_NAMED
+) -> DataFrame:
+    """Give the bars of some stored pairs of symbol and period, from a reader of whole periods.
+
+    Old periods are usually wanted by a few sparse or corrected symbols only. Up to ``max_named``
+    such pairs are broadcast, so that the other bars of those periods never leave their scan.
+    """
+    demand = sorted(wanted.groupBy("period").count().collect(), key=lambda row: row["count"])
+    named = accumulate(n_symbols for _, n_symbols in demand)
+    thin = {period for (period, _), so_far in zip(demand, named) if so_far <= max_named}
+    few = F.broadcast(wanted.where(F.col("period").isin(thin)))
+    bars = read({period for period, _ in demand} - thin)
+    bars = bars.unionByName(read(thin).join(few, PERIOD_KEY, "left_semi"))
+    # Joining by symbol alone leaves the bars partitioned as their features need them.
+    periods = wanted.groupBy("symbol").agg(F.collect_set("period").alias("periods"))
+    is_wanted = F.array_contains("periods", F.col("period"))
+    return bars.join(periods, "symbol").where(is_wanted).select(bars.columns)
+
+
+def reach_report(counts: DataFrame, reach: int) -> DataFrame:
+    """Tell for each of the ``bar_counts`` whether it has a change, and whether it is near one."""
+    near = periods_in_reach(counts, reach).withColumn("is_in_reach", F.lit(True))
+    return counts.join(near, PERIOD_KEY, "left").select(
+        "symbol",
+        F.col("period").cast("date"),
+        "n_bars",
+        F.isnotnull("first_change").alias("has_change"),
+        F.isnotnull("is_in_reach").alias("is_in_reach"),
+    )
+
+
 def mark_affected(bars: DataFrame, is_changed: Column, reach: int) -> DataFrame:
     """Add ``is_affected`` to the bars of ``periods_in_reach``: whether one can see a change."""
     number = F.col("_number")

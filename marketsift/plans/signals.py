@@ -1,16 +1,21 @@
 """Queries for the features, the signals and the screen."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketsift.jobs.alerts import AlertBook
 from marketsift.jobs.catch_up import catch_up
 from marketsift.jobs.ingest import adopt_snapshots, ingest_price_reruns
 from marketsift.jobs.signals import backfill_signals, update_signals
 from marketsift.market import Market
-from marketsift.operators import calendars, features, requests, screen, signals
+from marketsift.operators import calendars, features, reach, requests, screen, signals
+from marketsift.operators.bars import BAR_KEY, bar_changes, latest_bars
 from marketsift.operators.signals import BRIEF_COLUMNS, SCORE, SIGNAL_KEY
+from marketsift.operators.universe import conform_universe, only_active
 from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.lake import Lake
+from marketsift.sources.partitions import by_period
 from marketsift.sources.scratch import materialize
 
 
@@ -40,6 +45,29 @@ def signal_revisions(spark: SparkSession, folder: str, settings: Settings = DEFA
     return update_signals(Market.from_folder(spark, folder, settings), table, snapshot)
 
 
+def alert_notices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Apply the newest snapshot to stored alerts, and list those raised, revised or withdrawn."""
+    inputs, book = Inputs(spark, folder), AlertBook.of(Lake.temporary(spark))
+    universe = materialize(conform_universe(inputs.read("bronze_universe")))
+    for batch in (calendars.earlier_snapshots, calendars.newest_snapshot):
+        counts = book.revise(batch(inputs.read("bronze_prices")), universe, settings)
+        book.counts.append(counts, batch.__name__)
+    return book.notices.read().where(F.col("batch_no") == 1).drop("batch_no")
+
+
+def snapshot_reach(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count each symbol's bars per month, and mark the months that the newest snapshot reaches."""
+    inputs = Inputs(spark, folder)
+    snapshots = inputs.read("bronze_prices")
+    stored = materialize(latest_bars(calendars.earlier_snapshots(snapshots)))
+    changes = bar_changes(stored, calendars.newest_snapshot(snapshots))
+    bars = stored.select(*BAR_KEY).join(changes, list(BAR_KEY), "full")
+    bars = only_active(bars, conform_universe(inputs.read("bronze_universe")))
+    monthly = bars.withColumn("period", by_period("date", "month").value)
+    counts = reach.bar_counts(monthly, F.col("change_kind") != "confirmed")
+    return reach.reach_report(materialize(counts), features.feature_reach(settings))
+
+
 def signal_rerun_revisions(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -22,6 +22,11 @@ from marketsift.sources.datasets import Dataset
 _MARK = re.compile(r".*/slot=(\d+)/_HOLDS_(\d+)_(\d+)_(.+)")
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """How a plain log combines its rows."""
+    return rows
+
+
 class Segment(NamedTuple):
     """The batches numbered ``first`` to ``last``, the name of the last, and where they lie."""
 

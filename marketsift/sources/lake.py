@@ -15,7 +15,7 @@ from marketsift.functions import ColumnOrName
 from marketsift.sources import files, schemas
 from marketsift.sources.backlog import Backlog
 from marketsift.sources.datasets import Dataset, Snapshots
-from marketsift.sources.journals import Journal
+from marketsift.sources.journals import Journal, keep_all
 from marketsift.sources.partitions import PERIOD_STARTS, Partitioning, by_hash, by_period
 from marketsift.sources.scratch import scratch_folder
 from marketsift.sources.tables import NamedTable, Table, UpsertTable
@@ -172,7 +172,7 @@ class Lake:
         return self.upsert_table(folder, schema, self.by_period("run_date"), "symbol", "run_date")
 
     def journal(
-        self, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+        self, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame] = keep_all
     ) -> Journal:
         """A table under the root that batches are appended to, and that combines them on read."""
         return Journal(self.spark, self.path(folder), schema, combine)

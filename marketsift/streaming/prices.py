@@ -28,7 +28,8 @@ _VERDICTS = """
 
 def _verdicts(lake: Lake) -> Journal:
     """Each request's standing response, why it was rejected, and the piece that has its rows."""
-    standing = partial(latest_per_key, key=_REQUEST, precedence=payloads.RESPONSE_ORDER)
+    # With the day first, folded rows come out in order of day, and a batch's scan skips most.
+    standing = partial(latest_per_key, key=_REQUEST[::-1], precedence=payloads.RESPONSE_ORDER)
     return lake.journal("live/price_verdicts", _VERDICTS, standing)
 
 

@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 
 from marketsift.jobs.alerts import AlertBook
-from marketsift.operators.reach import periods_in_reach
+from marketsift.operators.reach import bars_of_periods, periods_in_reach
 from marketsift.sources.tables import UpsertTable
 from tests.builders import arrow_table, bar, day, fetch, frame, listing
 from tests.comparison import assert_same_rows, stated
@@ -30,6 +30,7 @@ class Desk:
 
     def __init__(self, lake, monkeypatch):
         self.spark, self.book, self.fed, self.opened = lake.spark, AlertBook.of(lake), [], set()
+        self.universe = frame(self.spark, MEMBERS, [("A", True), ("B", True)])
         read = UpsertTable.read_partitions
 
         def noting(table: UpsertTable, periods: set[str]):
@@ -41,8 +42,7 @@ class Desk:
 
     def feed(self, rows: list[dict]) -> list[str]:
         self.fed, self.opened = self.fed + rows, set()
-        universe = frame(self.spark, MEMBERS, [("A", True), ("B", True)])
-        counts = self.book.revise(frame(self.spark, "bronze_prices", rows), universe)
+        counts = self.book.revise(frame(self.spark, "bronze_prices", rows), self.universe)
         self.book.counts.append(counts, str(len(self.fed)))
         return sorted(period[:7] for period in self.opened)
 
@@ -92,6 +92,33 @@ def test_a_batch_that_stopped_after_its_merge_still_revises_the_alerts(lake, mon
     desk.assert_equals_a_rebuild()
 
 
+def test_each_change_of_an_alert_is_noticed_once_even_if_its_batch_is_repeated(lake, monkeypatch):
+    desk = Desk(lake, monkeypatch)
+    desk.feed([bar(s, n, close) for s in "AB" for n, close in enumerate([10.0, 12.0, 110.0])])
+    later = [bar("A", 2, 11.0, 101), bar("A", 3, 90.0), bar("B", 2, 110.0, 101, volume=1_500)]
+    desk.book.revise(frame(lake.spark, "bronze_prices", later), desk.universe)
+    desk.feed(later)
+    usual, higher = pytest.approx(2.5), pytest.approx(2.65)
+    assert fetch(desk.book.notices.read().where("run_date = '2025-01-03'").drop("run_date")) == [
+        (0, "A", "raised", None, usual),
+        (0, "B", "raised", None, usual),
+        (1, "A", "withdrawn", usual, None),
+        (1, "B", "revised", usual, higher),
+    ]
+    assert fetch(desk.book.alerts.read(), "symbol", "run_date") == [("A", day(3)), ("B", day(2))]
+
+
+@pytest.mark.parametrize("max_named", [0, 2, 9])
+def test_the_wanted_bars_are_the_same_however_many_are_picked_in_the_scan(spark, max_named):
+    pairs = "symbol string, period string"
+    stored = frame(spark, pairs, [(symbol, period) for symbol in "ABC" for period in "wxyz"])
+    wanted = [("A", "x"), ("A", "z"), ("B", "y"), ("B", "z")]
+    found = bars_of_periods(
+        frame(spark, pairs, wanted), lambda some: stored.where(stored.period.isin(some)), max_named
+    )
+    assert fetch(found) == wanted
+
+
 def test_the_periods_in_reach_are_those_of_the_bars_in_reach(spark):
     chance, reach, counts, expected = random.Random(60), 5, [], set()
     for symbol in map(str, range(300)):

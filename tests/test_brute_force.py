@@ -90,6 +90,20 @@ def test_revisions_are_the_differences_between_two_full_runs(spark, folder):
     assert_same_rows(signals.signal_revisions(spark, folder), expected)
 
 
+def test_alert_notices_are_the_differences_between_two_full_runs(spark, folder):
+    runs = both_signal_runs(folder)
+    passing = {name: run_sql("FROM run WHERE passed", run=run) for name, run in runs.items()}
+    expected = run_sql(
+        """SELECT symbol, run_date,
+                  CASE change_kind WHEN 'new' THEN 'raised' WHEN 'removed' THEN 'withdrawn'
+                       ELSE 'revised' END AS change_kind, old_score, new_score
+           FROM differences""",
+        differences=revisions_between(**passing),
+    )
+    assert expected.num_rows > 0
+    assert_same_rows(signals.alert_notices(spark, folder), expected)
+
+
 def test_rerun_revisions_are_the_differences_between_two_full_runs(spark, folder):
     reruns = run_sql(
         "FROM landed WHERE ingestion_date IN (SELECT ingestion_date FROM bronze_prices)",

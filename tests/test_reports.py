@@ -96,7 +96,8 @@ def test_the_command_line_takes_current_news_unless_it_is_given_days(spark, land
         return [line.partition(": ")[2] for line in lines if line.startswith("  Title")]
 
     assert main(["backfill-reports", *target]) == 1
-    for command in (["adopt-news", *source], ["refresh-news", *source], ["backfill-reports"]):
+    steps = ["adopt-news", *source], ["refresh-news", *source], ["fold-news"], ["backfill-reports"]
+    for command in steps:
         assert main([*command, *target]) == 0
     assert titles("bundle", *source) == ["Of day 99"]
     assert titles("bundle", *source, "--news-days", "1") == ["Of day 9"]
