@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from marketsift.kernels import matrices
 from marketsift.operators.ranking import top_per_group
-from marketsift.operators.skew import own_or_every_shard, salted_join, shard_count
+from marketsift.operators.skew import (
+    MAX_BROADCAST_KEYS,
+    own_or_every_shard,
+    salted_join,
+    shard_count,
+)
 from marketsift.sources.files import empty_table
 from marketsift.sources.scratch import materialize
 
@@ -56,6 +61,17 @@ def _in_buckets(rows: DataFrame, tables: range, n_planes: int) -> DataFrame:
     return stored.withColumn("bucket", F.explode("bucket"))
 
 
+def _asked_for(index: DataFrame, seekers: DataFrame) -> DataFrame:
+    """Leave out, before they are shuffled, the profiles in buckets that no seeker visits.
+
+    Buckets too many to broadcast mean that most symbols still seek, and then little would go.
+    """
+    asked = materialize(seekers.select("bucket").distinct())
+    if asked.count() > MAX_BROADCAST_KEYS:
+        return index
+    return index.join(F.broadcast(asked), "bucket", "left_semi")
+
+
 def _search_buckets(seekers: DataFrame, index: DataFrame, search: Search) -> DataFrame:
     """Compare each bucket's seekers with its candidates, a crowded bucket in a grid of blocks."""
     is_seeker = F.col("is_seeker")
@@ -98,7 +114,8 @@ def similar_movers(profiles: DataFrame, search: Search = Search()) -> DataFrame:
     peers = _best(empty_table(profiles.sparkSession, matrices.MATCH_SCHEMA), search.n_peers)
 
     def improved(seekers: DataFrame, tables: range) -> DataFrame:
-        found = _search_buckets(seekers, _in_buckets(candidates, tables, n_planes), search)
+        index = _asked_for(_in_buckets(candidates, tables, n_planes), seekers)
+        found = _search_buckets(seekers, index, search)
         return materialize(_best(peers.drop("peer_rank").union(found), search.n_peers))
 
     seekers, tables = profiles.withColumn("n_tables", F.lit(math.inf)), range(_FIRST_TABLES)

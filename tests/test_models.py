@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketsift.jobs import training
 from marketsift.market import Market
 from marketsift.models import next_bar, themes, tone
+from marketsift.models import similar_movers as movers
 from marketsift.models.clusters import symbol_clusters
 from marketsift.models.factors import factor_shares
 from marketsift.models.similar_movers import Search, similar_movers
@@ -102,6 +103,22 @@ def test_a_symbol_opposite_to_all_others_still_gets_its_peers(spark):
     assert recall_of(similar_movers(as_frame(spark, profiles)).toPandas(), profiles) >= 0.85
 
 
+def test_a_pass_for_few_seekers_moves_only_the_buckets_that_they_ask_for(spark, monkeypatch):
+    centres, noise = random_profiles(20), random_profiles(621)[20:]
+    profiles = unit_rows(0.01 * noise + centres.to_numpy()[np.arange(601) % 20])
+    profiles.iloc[0] = noise.iloc[0]
+    search_buckets, shares = movers._search_buckets, []
+
+    def noting(seekers, index, search):
+        n_rows, n_tables = index.selectExpr("count(*)", "count(DISTINCT bucket >> 4)").first()
+        shares.append(n_rows / (n_tables * len(profiles)))
+        return search_buckets(seekers, index, search)
+
+    monkeypatch.setattr(movers, "_search_buckets", noting)
+    assert recall_of(similar_movers(as_frame(spark, profiles)).toPandas(), profiles) >= 0.85
+    assert shares[0] == 1 and 0 < max(shares[1:]) < 0.25
+
+
 def test_with_few_symbols_all_others_are_peers(spark):
     profiles = random_profiles(4)
     assert recall_of(similar_movers(as_frame(spark, profiles)).toPandas(), profiles) == 1
