@@ -29,16 +29,23 @@ class Screen(NamedTuple):
 
 @dataclass(frozen=True)
 class Market:
-    """Daily ``prices`` with one row per symbol and date, and a ``universe`` with one per symbol."""
+    """Daily ``prices`` with one row per symbol and date, and a ``universe`` with one per symbol.
+
+    ``newest_prices`` may name a part of the prices that has the latest bar, to spare a full scan.
+    """
 
     prices: DataFrame
     universe: DataFrame
     settings: Settings = DEFAULTS
+    newest_prices: DataFrame | None = None
 
     @classmethod
     def from_lake(cls, lake: Lake, settings: Settings = DEFAULTS) -> "Market":
         """Use the silver tables of a refreshed lake."""
-        return cls(lake.silver_prices.read(), lake.silver_universe.read(), settings)
+        table, newest = lake.silver_prices, None
+        if table.is_partitioned():
+            newest = table.read_partitions(sorted(table.partitions())[-1:])
+        return cls(table.read(), lake.silver_universe.read(), settings, newest)
 
     @classmethod
     def from_snapshots(
@@ -76,7 +83,11 @@ class Market:
 
     def resolve_run_date(self, run_date: DateLike | None = None) -> dt.date:
         """Take the day from the argument, else from the settings, else from the latest bar."""
-        chosen = run_date or self.settings.run_date or self.prices.agg(F.max("date")).first()[0]
+        chosen = run_date or self.settings.run_date
+        # A rerun may have emptied the newest part.
+        for bars in (self.newest_prices, self.prices):
+            if not chosen and bars is not None:
+                chosen = bars.agg(F.max("date")).first()[0]
         if chosen is None:
             raise NoDataError("the daily price table is empty; refresh the lake first")
         return to_date(chosen)
