@@ -70,7 +70,8 @@ def tree_merge(rows: DataFrame, fan_in: int) -> DataFrame:
             runs = (sorted_run(batch.to_struct_array()) for batch in batches if len(batch))
         return merge_and_deal(runs, TaskContext.get().partitionId(), n_partners)
 
-    n_partitions = rows.rdd.getNumPartitions()
+    # A scan may be split anew when executors come or go. The first round absorbs any surplus.
+    n_partitions = max(rows.rdd.getNumPartitions(), 2)
     level = rows.select("sha", "text", "first", F.lit(1).cast("bigint").alias("size"))
     are_runs = False
     for n_partners in partners_by_round(n_partitions, fan_in):

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from marketsift.errors import InvalidSettingsError
 from marketsift.llm import queries, sql
@@ -91,6 +92,15 @@ def test_any_number_of_partitions_ends_in_one_sorted_order_spread_over_all(spark
     assert_same_rows(table.select(["sha", "first", "size"]), expected.toDF("sha", "first", "size"))
 
 
+@pytest.mark.parametrize("planned", [1, 3])
+def test_more_partitions_than_were_planned_for_are_still_merged(spark, monkeypatch, planned):
+    monkeypatch.setattr(RDD, "getNumPartitions", lambda _: planned)
+    rows = spark.range(0, 70, numPartitions=7).selectExpr(
+        "unhex(md5(string(id % 10))) sha", "binary('') text", "id first"
+    )
+    assert fetch(tree_merge(rows, 2), "first", "size") == [(number, 7) for number in range(10)]
+
+
 def test_a_partition_passes_on_one_entry_of_a_text_however_many_copies_it_has():
     texts = pa.array([b"copy"] * 10_000 + [b"a", b"b"])
     numbers = {"first": pa.array(range(len(texts))), "size": pa.repeat(1, len(texts))}
