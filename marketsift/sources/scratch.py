@@ -108,7 +108,8 @@ def materialize_by(rows: DataFrame, key: str) -> DataFrame:
     Each task writes a file per bucket that it has rows of, which suits few and large rows.
     """
     spark, name = rows.sparkSession, f"marketsift_scratch_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
     with short_lived_shuffles(spark):
         writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "table"))
     # Only the catalog knows of buckets, but a table that has been looked up no longer needs it.
