@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketsift.errors import InvalidSettingsError
 from marketsift.llm.kernels.arrays import release_memory, shards
-from marketsift.llm.kernels.fm_index import SHARD, FmIndex, Phrases, build_shard
+from marketsift.llm.kernels.fm_index import BREAKS, SHARD, FmIndex, Phrases, build_shard
 from marketsift.llm.kernels.tallies import (
     SPELLINGS,
     TALLIES,
@@ -77,7 +77,10 @@ def _index(docs: DataFrame, mining: PhraseMining) -> DataFrame:
             release_memory()
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
-    texts = docs.select(lang, F.col("text").cast("string"))
+    # A text too long for one shard is cut where no phrase reaches across.
+    text = F.col("text").cast("string")
+    pieces = F.when(F.octet_length(text) > shard_bytes, F.split(text, f"[{BREAKS.decode()}]"))
+    texts = docs.select(lang, F.explode(pieces.otherwise(F.array(text))).alias("text"))
     return materialize_by(texts.mapInArrow(build, SHARD), "shard")
 
 

@@ -145,6 +145,19 @@ def unpacked_rows(rows: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(list(map(unpacked, rows)), dtype=np.int64)
 
 
+def compressed(ids: np.ndarray) -> bytes:
+    """32-bit ids as all their first bytes, then all second ones and so on, which compress well."""
+    planes = ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def decompressed(value: pa.BinaryScalar) -> np.ndarray:
+    """The ids that ``compressed`` was given."""
+    data = value.as_buffer()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes()), "zstd")
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view("<u4").ravel()
+
+
 def release_memory() -> None:
     """Return freed memory to the system. A worker outlives its task and would sit on its peak."""
     pa.default_memory_pool().release_unused()

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 from marketsift.llm.kernels.arrays import (
     GOLDEN_GAMMA,
+    compressed,
+    decompressed,
     mix,
     offsets_of,
     one_row,
@@ -34,14 +36,13 @@ SHARD = """
     shard bigint, langs array<string>, n_words array<bigint>, words array<string>,
     word_langs binary, forward binary, backward binary
 """
-EXTENSIONS = "lang string, phrase string, on_left boolean, word string, count bigint"
 
 LEFT, RIGHT = 0, 1
 
 # The characters that no phrase reaches across.
-_BREAKS = b".,;:!?\n\v\f\r"
-_IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
-_SPELLING = bytes(SPACE if byte in _BREAKS else byte for byte in LOWER_CASE)
+BREAKS = b".,;:!?\n\v\f\r"
+_IS_BREAK = np.isin(np.arange(256), list(BREAKS))
+_SPELLING = bytes(SPACE if byte in BREAKS else byte for byte in LOWER_CASE)
 _LOW_HALF = 2**32 - 1
 
 
@@ -78,8 +79,8 @@ def build_shard(docs: pa.RecordBatch, number: int, depth: int) -> pa.RecordBatch
         n_words=np.bincount(lang_of, minlength=len(langs.dictionary)),
         words=spellings.dictionary.take(vocabulary & _LOW_HALF),
         word_langs=packed(vocabulary >> 32),
-        forward=packed(_transform(text, depth)),
-        backward=packed(_transform(text[::-1], depth)),
+        forward=compressed(_transform(text, depth)),
+        backward=compressed(_transform(text[::-1], depth)),
     )
 
 
@@ -102,7 +103,7 @@ class FmIndex:
 
     def __init__(self, shard: pa.StructScalar):
         self.number = shard["shard"].as_py()
-        self._transforms = unpacked(shard["forward"]), unpacked(shard["backward"])
+        self._transforms = decompressed(shard["forward"]), decompressed(shard["backward"])
         self._word_starts = offsets_of(np.bincount(self._transforms[LEFT]))
         self._first_column = row_numbers(self._word_starts).astype(np.uint32)
         self._last_to_first = {}
