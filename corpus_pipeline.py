@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsift.llm import bpe, decontamination, language_id, simhash, substrings
+from marketsift.llm.documents import unpack
 from marketsift.llm.queries import read_table, token_digests
+from marketsift.llm.tasks import release_driver_memory, run_step
 from marketsift.session import get_session
-from marketsift.sources.scratch import materialize_outcome
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,11 +23,16 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The model learns from the rows that have a ``lang``, and judges all rows by their text alone.
     """
-    return language_id.drop_unidentified(docs, language_id.fit_language_id(docs))
+    model = language_id.fit_language_id(docs)
+    release_driver_memory(spark)
+    return language_id.drop_unidentified(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies; repeated rows become one."""
+    """Keep the smallest id of each group of near copies; repeated rows become one.
+
+    Null and wordless texts are one group, and a null id counts as the largest.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
@@ -42,13 +48,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item, or a shorter item whole."""
+    """Drop documents that hold ten words in a row of a benchmark item, or a shorter item whole.
+
+    Null texts stay, and so does a clean row that shares its id, or the lack of one, with a leak.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's ``token_ids``, none if it is null, and digests of the round trip."""
-    return bpe.round_trip(docs, bpe.load_tokenizer()).withColumns(token_digests()).drop("decoded")
+    """Add each text's ``token_ids``, none if it is null, and digests of the round trip.
+
+    These replace any columns of the same names, and all other columns stay.
+    """
+    encoded = bpe.round_trip(docs.select("text", F.struct("*").alias("row")), bpe.load_tokenizer())
+    return unpack(encoded, token_ids=F.col("token_ids"), **token_digests())
 
 
 STAGES = [
@@ -64,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each to the stored result of the last."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
+        docs = run_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

@@ -137,7 +137,7 @@ def document_frequencies(
                 rows = ngrams.count(batch["text"][piece])
                 cells = np.repeat(labels[piece] * shape[1], np.diff(rows.offsets)) + rows.columns
                 np.add.at(counts.ravel(), cells, np.int32(1))
-        yield to_blocks(TaskContext.get().partitionId(), counts)
+        yield from to_blocks(TaskContext.get().partitionId(), counts)
 
     texts = examples.select(F.col("text").cast("string"), "label")
     counts = sum_parts(texts.mapInArrow(count, BLOCKS), shape)

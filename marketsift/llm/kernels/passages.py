@@ -4,11 +4,15 @@ All of them take passages: rows with the ``doc`` and ``digest`` of a document, t
 the passage among its words, and the ``text``. A window is named by its first word.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+import pickle
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 
 from marketsift.llm.kernels.arrays import pieces, run_offsets
 from marketsift.llm.kernels.automata import SuffixAutomaton
@@ -63,13 +67,14 @@ def cut_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     """Cut the sorted ``runs`` of windows out of each passage, joining neighbours of one owner."""
     for passages, words in _with_words(batches):
         runs, text = passages["runs"].flatten(), passages["runs"].value_parent_indices().to_numpy()
-        first, n_windows, owner = (field.to_numpy() for field in runs.flatten())
+        first, n_windows, owner, section = (field.to_numpy() for field in runs.flatten())
         # Runs touch if the same number of windows was left out before each of them.
-        joined = run_offsets(text, owner, first + n_windows - np.cumsum(n_windows))
+        joined = run_offsets(text, owner, section, first + n_windows - np.cumsum(n_windows))
         stop = (first + n_windows + window - 1)[joined[1:] - 1]
-        text, first, owner = text[joined[:-1]], first[joined[:-1]], owner[joined[:-1]]
+        text, first = text[joined[:-1]], first[joined[:-1]]
+        home = {"owner": owner[joined[:-1]], "section": section[joined[:-1]]}
         cut = words.joined(words.offsets[text] + first, words.offsets[text] + stop)
-        yield _parts(passages, text, first, n_words=stop - first, text=cut, owner=owner)
+        yield _parts(passages, text, first, n_words=stop - first, text=cut, **home)
 
 
 def build_automaton(references: pa.Table) -> SuffixAutomaton:
@@ -79,6 +84,11 @@ def build_automaton(references: pa.Table) -> SuffixAutomaton:
     return SuffixAutomaton(words, references["doc"].to_numpy())
 
 
+def pack_automaton(automaton: SuffixAutomaton) -> bytes:
+    """An automaton in the compressed form in which it is broadcast."""
+    return zlib.compress(cloudpickle.dumps(automaton), level=1)
+
+
 def match(
     batches: Iterable[pa.RecordBatch], automaton: SuffixAutomaton, window: int
 ) -> Iterator[pa.RecordBatch]:
@@ -98,10 +108,12 @@ def match(
 
 
 def match_by_shard(
-    batches: Iterable[pa.RecordBatch], automata: Mapping[int, SuffixAutomaton], window: int
+    batches: Iterable[pa.RecordBatch], automata: pa.Table, window: int
 ) -> Iterator[pa.RecordBatch]:
-    """Stream each passage through the automaton of its ``shard``."""
+    """Stream each passage through the packed ``automaton`` of its ``shard``."""
+    packed = dict(zip(automata["shard"].to_pylist(), automata["automaton"], strict=True))
+    unpacked = cache(lambda shard: pickle.loads(zlib.decompress(packed[shard].as_buffer())))
     for batch in batches:
         for shard in batch["shard"].unique():
             own = batch.filter(pc.equal(batch["shard"], shard))
-            yield from match([own], automata[shard.as_py()], window)
+            yield from match([own], unpacked(shard.as_py()), window)

@@ -1,7 +1,8 @@
 """Arrays cut into blocks, so that Spark can add up those that many tasks have made."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ BLOCKS = "part bigint, start bigint, numbers binary"
 
 _SCHEMA = pa.schema({"part": pa.int64(), "start": pa.int64(), "numbers": pa.binary()})
 _BLOCK_LENGTH = 16_384
+_BLOCKS_AT_ONCE = 32
 
 
 def _as_rows(part: int, blocks: Mapping[int, np.ndarray]) -> pa.RecordBatch:
@@ -17,11 +19,14 @@ def _as_rows(part: int, blocks: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch([[part] * len(blocks), list(blocks), numbers], schema=_SCHEMA)
 
 
-def to_blocks(part: int, array: np.ndarray) -> pa.RecordBatch:
-    """One part of a sum, in single precision and without its blocks of zeros."""
+def to_blocks(
+    part: int, array: np.ndarray, length: int = _BLOCK_LENGTH
+) -> Iterator[pa.RecordBatch]:
+    """One part of a sum, a few blocks at a time, in single precision and without those of zeros."""
     flat = array.ravel().astype(np.float32, copy=False)
-    blocks = {at: flat[at : at + _BLOCK_LENGTH] for at in range(0, len(flat), _BLOCK_LENGTH)}
-    return _as_rows(part, {at: block for at, block in blocks.items() if block.any()})
+    starts = (at for at in range(0, len(flat), length) if flat[at : at + length].any())
+    for some in batched(starts, _BLOCKS_AT_ONCE):
+        yield _as_rows(part, {at: flat[at : at + length] for at in some})
 
 
 def read_blocks(rows: pa.RecordBatch | pa.Table, dtype: type) -> Iterator[tuple[int, np.ndarray]]:
@@ -30,11 +35,13 @@ def read_blocks(rows: pa.RecordBatch | pa.Table, dtype: type) -> Iterator[tuple[
         yield start, np.frombuffer(numbers.as_buffer(), dtype)
 
 
-def add_blocks(batches: Iterable[pa.RecordBatch], dtype: type) -> Iterator[pa.RecordBatch]:
+def add_blocks(
+    batches: Iterable[pa.RecordBatch], dtype: type, finish: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     """Add up a task's blocks by their place, in double precision, holding one array at most."""
     totals = defaultdict(np.float64)
     for batch in batches:
         for start, numbers in read_blocks(batch, dtype):
             totals[start] += numbers
     if totals:
-        yield _as_rows(0, totals)
+        yield _as_rows(0, {start: finish(total) for start, total in totals.items()})

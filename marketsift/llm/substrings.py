@@ -24,7 +24,6 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,16 +35,17 @@ from marketsift.llm.kernels.passages import (
     cut_runs,
     match,
     match_by_shard,
+    pack_automaton,
 )
 from marketsift.llm.membership import may_have_partner
-from marketsift.llm.tasks import MEBIBYTE, Pickled
+from marketsift.llm.tasks import MEBIBYTE, run_step, share
 from marketsift.operators.skew import SALT, own_or_every_shard, own_shard, shard_count, with_salt
 from marketsift.sources.scratch import materialize, materialize_outcome
 
 _PASSAGE = [*KEY, "origin"]
 _PLACE = "doc bigint, digest bigint, origin bigint"
 _ANCHOR_RUNS = f"{_PLACE}, first bigint, n_windows bigint, anchor bigint"
-_ROUTED = f"{_PLACE}, n_words bigint, text string, owner bigint"
+_ROUTED = f"{_PLACE}, n_words bigint, text string, owner bigint, section int"
 _MATCHED = f"{_PLACE}, n_words bigint, text string, repeated boolean"
 
 
@@ -54,30 +54,35 @@ class SubstringSearch:
     """The ``window``, in words, and sizes that change the cost but never the result.
 
     ``shard_bytes`` is the mean size of an automaton, ``broadcast_bytes`` bounds all those that are
-    broadcast in a pass, and a copy of any other streams about ``words_per_copy`` words.
+    broadcast in a pass, and a copy of any other streams about ``words_per_copy`` words. A long
+    document's passages go to different shards every ``section_words`` words.
     """
 
     window: int = 50
     shard_bytes: int = 8 * MEBIBYTE
     broadcast_bytes: int = 64 * MEBIBYTE
     words_per_copy: int = 2_000_000
+    section_words: int = 65_536
 
 
-def _owned_runs(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """List per passage its ``runs`` of windows whose anchor another document has too."""
-    find_runs = partial(anchor_runs, window=window, anchor_words=anchor_words)
+def _owned_runs(passages: DataFrame, search: SubstringSearch, anchor_words: int) -> DataFrame:
+    """List per passage its ``runs`` of windows whose anchor another document has too.
+
+    An anchor's ``section`` is the farthest part of a document in which it occurs.
+    """
+    find_runs = partial(anchor_runs, window=search.window, anchor_words=anchor_words)
     runs = with_salt(materialize(passages.mapInArrow(find_runs, _ANCHOR_RUNS)), "doc")
+    section = ((F.col("origin") + F.col("first")) / search.section_words).cast("int")
+    summaries = {"owner": (F.min, "doc"), "last": (F.max, "doc"), "section": (F.max, section)}
     # An anchor that everybody has is reduced per salt first, and joined back per salt.
     same_anchor = Window.partitionBy("anchor")
     owners = (
         runs.groupBy("anchor", SALT)
-        .agg(F.min("doc").alias("owner"), F.max("doc").alias("last"))
-        .withColumns(
-            {"owner": F.min("owner").over(same_anchor), "last": F.max("last").over(same_anchor)}
-        )
+        .agg(*(pick(value).alias(name) for name, (pick, value) in summaries.items()))
+        .withColumns({name: pick(name).over(same_anchor) for name, (pick, _) in summaries.items()})
         .where(F.col("owner") < F.col("last"))
     )
-    run = F.struct("first", "n_windows", "owner")
+    run = F.struct("first", "n_windows", "owner", "section")
     return (
         runs.join(owners, ["anchor", SALT])
         .groupBy(_PASSAGE)
@@ -85,20 +90,20 @@ def _owned_runs(passages: DataFrame, window: int, anchor_words: int) -> DataFram
     )
 
 
-def _route(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """Store the parts of passages that may be repeated, each with the ``owner`` to compare with."""
+def _route(passages: DataFrame, search: SubstringSearch, anchor_words: int) -> DataFrame:
+    """Give the parts of passages that may be repeated, each with the ``owner`` to compare with."""
     runs = materialize_outcome(
-        passages.sparkSession, lambda: _owned_runs(passages, window, anchor_words)
+        passages.sparkSession, lambda: _owned_runs(passages, search, anchor_words)
     )
-    cut = partial(cut_runs, window=window)
+    cut = partial(cut_runs, window=search.window)
     # The shuffle also parts the filter from the cutting, so that no task needs two Python workers.
     involved = passages.where(may_have_partner(runs, _PASSAGE)).join(runs.hint("merge"), _PASSAGE)
-    return materialize(involved.mapInArrow(cut, _ROUTED))
+    return involved.mapInArrow(cut, _ROUTED)
 
 
 def _match_by_broadcast(routed: DataFrame, window: int) -> DataFrame:
     def build(references: pa.Table) -> pa.Table:
-        automaton = cloudpickle.dumps(build_automaton(references))
+        automaton = pack_automaton(build_automaton(references))
         return pa.table({"shard": references["shard"][:1], "automaton": [automaton]})
 
     built = (
@@ -106,9 +111,7 @@ def _match_by_broadcast(routed: DataFrame, window: int) -> DataFrame:
         .groupBy("shard")
         .applyInArrow(build, "shard int, automaton binary")
     )
-    automata = routed.sparkSession.sparkContext.broadcast(
-        {shard: Pickled(automaton) for shard, automaton in built.collect()}
-    )
+    automata = share(routed.sparkSession, built.toArrow())
     return routed.where(~F.col("is_reference")).mapInArrow(
         lambda batches: match_by_shard(batches, automata.value, window), _MATCHED
     )
@@ -139,8 +142,9 @@ def _match(routed: DataFrame, search: SubstringSearch) -> DataFrame:
     demand = F.sum(F.when(~is_reference, F.col("n_words"))).alias("demand")
 
     n_shards = routed.agg(size).first()["size"] // search.shard_bytes + 1
+    home = F.struct("owner", "section")
     routed = routed.withColumns(
-        {"shard": own_shard("owner", F.lit(n_shards)), "is_reference": is_reference}
+        {"shard": own_shard(home, F.lit(n_shards)), "is_reference": is_reference}
     )
     shards = materialize(routed.groupBy("shard").agg(size, demand))
     busiest = shards.orderBy(F.desc("demand"), "shard").take(
@@ -164,9 +168,10 @@ def _repeated_spans(docs: DataFrame, search: SubstringSearch) -> DataFrame:
     passages = docs.select(
         *key_columns(), F.lit(0).cast("bigint").alias("origin"), F.col("text").cast("string")
     )
-    anchor_words, found = math.ceil(search.window / 2), []
+    spark, anchor_words, found = docs.sparkSession, math.ceil(search.window / 2), []
     while True:
-        matched = materialize(_match(_route(passages, search.window, anchor_words), search))
+        routed = run_step(spark, partial(_route, passages, search, anchor_words))
+        matched = run_step(spark, partial(_match, routed, search))
         found.append(matched.where("repeated"))
         passages = matched.where(~F.col("repeated")).select(*_PASSAGE, "text")
         anchor_words = search.window
@@ -195,7 +200,8 @@ def remove_repeated_passages(
     - ``kept_text``: the text without the removed words and the white space after each of them.
 
     A null text has no words and stays null. Repeats within a document, or between rows that share
-    an id, are kept. A row without an id counts as later than all others.
+    an id, are kept. A row without an id counts as later than all others. An empty table gives no
+    rows.
     """
     cut = _cut(docs, search)
     return unpack(cut, **{name: F.col(name) for name in cut.columns if name != "row"})

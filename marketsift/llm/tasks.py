@@ -1,10 +1,15 @@
 """Getting models to the tasks, texts through the kernels, and sums back from the tasks."""
 
+import contextlib
+import gc
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import ContextVar
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,26 +17,70 @@ from pyspark.sql import functions as F
 from marketsift.functions import ColumnOrName, as_column
 from marketsift.llm.kernels.arrays import PIECE_BYTES, pieces, release_memory
 from marketsift.llm.kernels.sums import BLOCKS, add_blocks, read_blocks
-from marketsift.sources.scratch import short_lived_shuffles
+from marketsift.sources.scratch import materialize_outcome, short_lived_shuffles
 
 MEBIBYTE = 1024**2
 
 _PARTS_PER_SUBTOTAL = 512
 
+_step_broadcasts: ContextVar[list[Broadcast]] = ContextVar("step_broadcasts")
 
-class Pickled:
-    """The bytes of a pickled value, which turn back into that value wherever they are sent."""
 
-    def __init__(self, pickled: bytes):
-        self._pickled = pickled
+class _Pickled:
+    """A pickled value beside its uncopied arrays, which becomes that value wherever it is sent."""
+
+    def __init__(self, value: object):
+        self._arrays = []
+        self._rest = cloudpickle.dumps(value, protocol=5, buffer_callback=self._arrays.append)
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (self._pickled,)
+        return partial(pickle.loads, buffers=self._arrays), (self._rest,)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size with its kernel classes, which executors may lack."""
-    return spark.sparkContext.broadcast(Pickled(cloudpickle.dumps(value)))
+    shared = spark.sparkContext.broadcast(_Pickled(value))
+    _step_broadcasts.get([]).append(shared)
+    return shared
+
+
+def run_step(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the outcome of one step of a long job, and free its tables, broadcasts and memory."""
+    token = _step_broadcasts.set([])
+    try:
+        return materialize_outcome(spark, compute)
+    finally:
+        for shared in _step_broadcasts.get():
+            shared.destroy()
+        _step_broadcasts.reset(token)
+        release_driver_memory(spark)
+
+
+def release_driver_memory(spark: SparkSession) -> None:
+    """Have both of the driver's processes return what finished steps no longer use.
+
+    The JVM shrinks its heap only in a full collection, and sits on the native memory in which it
+    has compiled code until it is told to trim that. A JVM without such a command is left as it is.
+    """
+    gc.collect()
+    release_memory()
+    jvm = spark._jvm
+    jvm.System.gc()
+
+    def array(kind: object, items: Sequence) -> object:
+        result = spark.sparkContext._gateway.new_array(kind, len(items))
+        result[:] = items
+        return result
+
+    # The server's own class is hidden, so it can be called only through its interface.
+    kinds = ("javax.management.ObjectName", "java.lang.String")
+    kinds += ("[Ljava.lang.Object;", "[Ljava.lang.String;")
+    signature = array(jvm.Class, [jvm.Class.forName(kind) for kind in kinds])
+    invoke = jvm.Class.forName("javax.management.MBeanServer").getMethod("invoke", signature)
+    commands = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    server = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    with contextlib.suppress(Py4JJavaError):
+        invoke.invoke(server, array(jvm.Object, [commands, "systemTrimNativeHeap", None, None]))
 
 
 def per_batch(
@@ -66,20 +115,27 @@ def per_text(
     )
 
 
-def sum_parts(blocks: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Add up arrays of one shape that tasks have cut into blocks, and fetch the sum.
+def fetch_sums(
+    blocks: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> pa.Table:
+    """Add up the blocks that tasks have cut arrays into, and fetch each total once it is finished.
 
     Subtotals come first, so that no task has to read a block from every part.
     """
-    result = np.zeros(shape)
     with short_lived_shuffles(blocks.sparkSession):
         # A table settles whether its shuffles are freed when it is defined, not when it is fetched.
-        totals = (
+        return (
             blocks.repartition("start", F.floor(F.col("part") / _PARTS_PER_SUBTOTAL))
-            .mapInArrow(lambda batches: add_blocks(batches, np.float32), BLOCKS)
+            .mapInArrow(lambda batches: add_blocks(batches, np.float32, np.asarray), BLOCKS)
             .repartition("start")
-            .mapInArrow(lambda batches: add_blocks(batches, np.float64), BLOCKS)
+            .mapInArrow(lambda batches: add_blocks(batches, np.float64, finish), BLOCKS)
+            .toArrow()
         )
-        for start, numbers in read_blocks(totals.toArrow(), np.float64):
-            result.ravel()[start : start + len(numbers)] = numbers
+
+
+def sum_parts(blocks: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up arrays of one shape that tasks have cut into blocks, and fetch the sum."""
+    result = np.zeros(shape)
+    for start, numbers in read_blocks(fetch_sums(blocks), np.float64):
+        result.ravel()[start : start + len(numbers)] = numbers
     return result

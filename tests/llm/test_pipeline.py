@@ -3,12 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketsift.llm.__main__ import main
+from marketsift.llm.tasks import run_step, share
+from marketsift.sources import files
 from marketsift.sources.scratch import materialize
 from tests.builders import fetch, frame
-from tests.llm.corpus import SYLLABLES, prose, sha256, with_clashing_columns
+from tests.llm.corpus import SYLLABLES, in_order, prose, sha256, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -55,6 +58,54 @@ def test_each_stage_removes_its_own_case_and_no_clean_document(spark, tmp_path,
     ]
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_has_its_result_on_odd_rows(spark, tmp_path, name):
+    chance = random.Random(18)
+    long, plain, question = prose(chance, 300_000), prose(chance, 70), prose(chance, 12)
+    rows = {
+        "null": (1, None),
+        "empty": (2, ""),
+        "long": (3, long),
+        "plain": (4, plain),
+        "repeat": (4, plain),
+        "copy without id": (None, plain),
+        "clean without id": (None, prose(chance, 30)),
+        "leak without id": (None, question),
+    }
+    gone = {
+        "language_id": {"null", "empty"},
+        "simhash_near_dedup": {"empty", "repeat", "copy without id"},
+        "substring_dedup": {"copy without id"},
+        "benchmark_decontamination": {"leak without id"},
+        "bpe_encoding": set(),
+    }[name]
+    own = dict.fromkeys(["lang", "decoded", "token_ids", "n_tokens"], F.lit("own"))
+    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows.values()))
+    docs, folder = docs.withColumns(own), write_tables(spark, tmp_path, {}, question)
+    kept = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+
+    assert kept.columns[: len(docs.columns)] == docs.columns
+    expected = in_order((*row, "own", "own") for case, row in rows.items() if case not in gone)
+    assert fetch(kept, "doc_id", "text", "decoded", "row") == expected
+    if name == "bpe_encoding":
+        for text, n_tokens, digest in fetch(kept, "text", "n_tokens", "decoded_sha256"):
+            assert (n_tokens > 0, digest) == (bool(text), sha256(text or ""))
+    else:
+        assert kept.dtypes == docs.dtypes
+
+
+def test_a_step_frees_its_own_broadcasts_and_tables_only(spark):
+    lasting, made = share(spark, "lasting"), {}
+
+    def compute():
+        made.update(shared=share(spark, "passing"), table=materialize(spark.range(2)))
+        return made["table"]
+
+    assert fetch(run_step(spark, compute)) == [0, 1]
+    assert (lasting._jbroadcast.isValid(), made["shared"]._jbroadcast.isValid()) == (True, False)
+    assert not any(files.exists(spark, path) for path in made["table"].inputFiles())
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, {}, "a question"))
     assert fetch(encoded, "token_ids") == []

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from marketsift.llm import queries, sql
-from marketsift.llm.substrings import SubstringSearch, remove_repeated_passages
+from marketsift.llm.substrings import SubstringSearch, _route, remove_repeated_passages
 from tests.builders import fetch
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns, words_of
@@ -68,6 +68,16 @@ def test_fifty_words_go_but_forty_nine_stay_and_odd_rows_have_their_results(spar
     assert {row[0]: row[2] for row in result if row[2]} == {None: 60, 22: 50, 31: 60_000}
 
 
+def test_a_long_repeated_document_is_dealt_into_overlapping_sections(spark):
+    long = prose(random.Random(7), 5_000)
+    rows = [(1, long), (2, f"new {long}"), (3, long[9_000:20_000])]
+    docs, search = documents(spark, rows), SubstringSearch(shard_bytes=30_000, section_words=500)
+    assert found(docs, search) == by_all_windows(rows, 50)
+    passages = docs.selectExpr("doc_id doc", "0L digest", "0L origin", "text")
+    sections = _route(passages, search, 25).where("doc = 1").groupBy("section").sum("n_words")
+    assert max(n_words for _, n_words in fetch(sections)) < 600
+
+
 def test_what_is_kept_keeps_its_white_space(spark):
     rows = [(1, "a b c"), (2, "\tKeep  this\na b\nc   and\r\nthis "), (3, None)]
     cut = remove_repeated_passages(documents(spark, rows), SubstringSearch(window=3))
