@@ -9,7 +9,6 @@ of the context is hashed, together with the class asked about, to one row of wei
 """
 
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -17,19 +16,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from marketsift.llm.kernels.arrays import (
+    GOLDEN_GAMMA,
+    compressed,
+    decompressed,
     list_array,
     mix,
     offsets_of,
+    one_row,
+    packed,
+    pieces,
     ranges,
-    row_sums,
     run_offsets,
-    struct_array,
+    unpacked,
 )
 from marketsift.llm.kernels.word_classes import WordClasses
-from marketsift.llm.kernels.words import LOWER_CASE, Words, split_words
+from marketsift.llm.kernels.words import AS_WRITTEN, LOWER_CASE, split_words
 
-_REACH = 2
-_WORD_BITS = 64 // _REACH
+_WORD_BITS = 32
 _ENDING_BITS = 8
 _WORD, _ENDING = 2**_WORD_BITS - 1, 2**_ENDING_BITS - 1
 
@@ -40,67 +43,88 @@ FEATURES = (_WORD, _WORD << _WORD_BITS | _WORD, _WORD << _WORD_BITS, _ENDING)
 _FEATURE_MASKS = np.array(FEATURES, np.uint64)[:, None]
 _FEATURE_SEEDS = mix(np.arange(1, len(FEATURES) + 1, dtype=np.uint64))[:, None]
 _BATCH_TOKENS = 1024
-_RARE = -1
+_ROWS_IN_CACHE = 768
+_WORDS_AT_ONCE = 16_384
+_CACHE_LINES = 128
+_LOW_HALF = 2**32 - 1
 
+# The end of a text is counted and placed like a word, under a spelling that no word has.
+END = ""
 
-def count_words(texts: pa.Array) -> pa.RecordBatch:
-    """How often each lower-cased word occurs in a batch of texts."""
-    counts = split_words(texts, LOWER_CASE).strings().value_counts()
-    return pa.record_batch(counts.flatten(), names=["word", "count"])
-
+SHARD = """
+    lengths array<bigint>, n_words bigint, words binary, codes binary, counts binary, tokens binary
+"""
 
-def contexts_of(words: Words) -> np.ndarray:
-    """The context of each text's words and then of its end. Before a text stand zeros.
 
-    The upper bits of a word's hash come from all its bytes, and the lowest from its last two.
-    """
-    last = words.starts[1:] - 2
-    endings = mix(words.data[last - 1].astype(np.uint64) << 8 | words.data[last]) & _ENDING
-    hashes = np.insert(words.hashes() & (_WORD - _ENDING) | endings, words.offsets[1:], 0)
-    position = ranges(np.zeros_like(words.counts()), words.counts() + 1)
-    contexts = np.zeros_like(hashes)
-    for back in range(1, _REACH + 1):
-        contexts |= np.where(position >= back, np.roll(hashes, back), 0) << _WORD_BITS * (back - 1)
-    return contexts.view(np.int64)
+def encode_shard(texts: pa.Array, **carried: pa.Array | int) -> pa.RecordBatch:
+    """Make one row of some texts, with their own vocabulary and their tokens as numbers in it."""
+    split = (split_words(texts[piece], LOWER_CASE) for piece in pieces(texts))
+    n_words, strings = zip(*((words.counts(), words.strings()) for words in split), strict=True)
+    encoded = pa.concat_arrays([pa.array([END]), *strings]).dictionary_encode()
+    words, n_words = encoded.dictionary, np.concatenate(n_words)
+    tokens = np.insert(encoded.indices.to_numpy()[1:], np.cumsum(n_words), 0)
+    return one_row(
+        **carried,
+        lengths=n_words + 1,
+        n_words=len(words),
+        words=pc.binary_join(list_array([0, len(words)], words), " ")[0].as_buffer().to_pybytes(),
+        codes=packed(word_codes(words)),
+        counts=packed(np.bincount(tokens)),
+        tokens=compressed(tokens),
+    )
+
+
+def word_codes(words: pa.Array) -> np.ndarray:
+    """What stands for each word in a context: its hash and that of its last two bytes, or 0."""
+    split, codes = split_words(words, AS_WRITTEN), np.zeros(len(words), np.uint32)
+    last = split.starts[1:] - 2
+    endings = mix(split.data[last - 1].astype(np.uint64) << 8 | split.data[last]) & _ENDING
+    codes[split.counts() > 0] = split.hashes() & (_WORD - _ENDING) | endings
+    return codes
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens whose place a task knows, by text, and each text's ``rare`` words in context."""
+    """Each token's number among some ``words`` and its context, and those words' ``places``."""
 
-    offsets: np.ndarray
-    places: np.ndarray
+    words: np.ndarray
     contexts: np.ndarray
-    counts: np.ndarray
-    rare: pa.ListArray
-
-
-@dataclass(frozen=True)
-class CommonWords:
-    """The ``words`` that tasks look up, with their places and counts and, last, the end's."""
-
-    words: pa.StringArray
     places: np.ndarray
-    counts: np.ndarray
-
-    def tokens(self, texts: pa.Array) -> Tokens:
-        """Split whole texts into their tokens."""
-        words = split_words(texts, LOWER_CASE)
-        strings, contexts = words.strings(), contexts_of(words)
-        found = pc.index_in(strings, self.words).fill_null(_RARE).to_numpy()
-        rare_words = np.flatnonzero(found == _RARE)
-        found = np.insert(found, words.offsets[1:], len(self.words))
-        is_rare = found == _RARE
-        rare_offsets = np.searchsorted(rare_words, words.offsets)
-        rare = struct_array(word=strings.take(rare_words), context=contexts[is_rare])
-        found = found[~is_rare]
-        return Tokens(
-            offsets_of(words.counts() + 1) - rare_offsets,
-            self.places[found],
-            contexts[~is_rare],
-            self.counts[found],
-            list_array(rare_offsets, rare),
-        )
+
+    @classmethod
+    def of(cls, shard: pa.StructScalar) -> Self:
+        """Read a shard that has been given its words' places. Before a text stand zeros."""
+        words = decompressed(shard["tokens"])
+        codes = unpacked(shard["codes"])[words]
+        contexts = np.zeros((len(words), 2), "<u4")
+        contexts[1:, 0] = codes[:-1]
+        contexts[2:, 1] = codes[:-2] * (words[1:-1] != 0)
+        return cls(words, contexts.view("<u8").ravel(), unpacked(shard["places"]).astype(np.int64))
+
+
+class _Questions:
+    """The questions that some tokens answer. Each word's path is traced once."""
+
+    def __init__(self, classes: WordClasses, tokens: Tokens):
+        depths, steps = [], []
+        narrow = np.min_scalar_type(max(classes.first_class[-1], classes.log_shares.shape[1]))
+        for places in np.array_split(tokens.places, 1 + len(tokens.places) // _WORDS_AT_ONCE):
+            owners, *path = classes.paths(places)
+            depths.append(np.bincount(owners))
+            steps.append(np.column_stack(path).astype(narrow)[owners.argsort(stable=True)])
+        offsets = offsets_of(np.concatenate(depths))
+        self._spans = np.column_stack([offsets[:-1], np.diff(offsets)]).astype(np.int32)
+        self._tokens, self._steps = tokens, np.concatenate(steps)
+
+    def of(self, batch: np.ndarray | slice, n_rows: int) -> tuple[np.ndarray, ...]:
+        """Per question of a batch: its token, its answer, its class's run and its active rows."""
+        starts, depths = self._spans.take(self._tokens.words[batch], axis=0).T
+        classes, answers, runs = self._steps.take(ranges(starts, depths), axis=0).T
+        tokens = np.repeat(np.arange(len(depths)), depths)
+        features = mix((self._tokens.contexts[batch] & _FEATURE_MASKS) ^ _FEATURE_SEEDS)
+        rows = (features.take(tokens, axis=1) ^ mix(classes.astype(np.uint64))) * GOLDEN_GAMMA
+        rows >>= 65 - n_rows.bit_length()
+        return tokens, answers, runs, rows.view(np.intp)
 
 
 @dataclass(frozen=True)
@@ -115,69 +139,92 @@ class MaxEnt:
     weights: np.ndarray
     visits: np.ndarray
 
-    def _predict(self, places: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per question: its token, its answer, each feature's row, and the odds of all answers."""
-        tokens, classes, answers, runs = self.classes.paths(places)
-        features = mix((contexts.view(np.uint64) & _FEATURE_MASKS) ^ _FEATURE_SEEDS)
-        keys = mix(features.take(tokens, axis=1) + classes.view(np.uint64))
-        rows = (keys & (len(self.weights) - 1)).view(np.intp)
-        logits = self.weights.take(rows[0], axis=0)
-        for active in rows[1:]:
-            logits += self.weights.take(active, axis=0)
-
-        # Within these bounds single precision neither overflows nor rounds a probability to zero.
-        logits.clip(-30, 30, out=logits)
-        logits += self.classes.log_shares.take(runs, axis=0)
-        return tokens, answers, rows, np.exp(logits, out=logits)
-
-    def log_probabilities(self, places: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The log10 probability of the word in each place, after its context."""
-        result = np.empty(len(places))
-        for start in range(0, len(places), _BATCH_TOKENS):
+    def _copy(self) -> Self:
+        """A copy whose rows begin where cache lines do, which makes them quicker to read."""
+        room = np.empty(self.weights.nbytes + _CACHE_LINES, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, room, -room.ctypes.data % _CACHE_LINES)
+        weights[:] = self.weights
+        return replace(self, weights=weights, visits=self.visits.copy())
+
+    def _odds(self, runs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The odds of all answers to each question."""
+        odds = np.empty((len(runs), self.weights.shape[1]), np.float32)
+        for start in range(0, len(runs), _ROWS_IN_CACHE):
+            part = slice(start, start + _ROWS_IN_CACHE)
+            logits = self.weights.take(rows[0, part], axis=0)
+            for active in rows[1:, part]:
+                logits += self.weights.take(active, axis=0)
+            # Within these bounds single precision neither overflows nor rounds a chance to zero.
+            logits.clip(-30, 30, out=logits)
+            logits += self.classes.log_shares.take(runs[part], axis=0)
+            np.exp(logits, out=odds[part])
+        return odds
+
+    def log_probabilities(self, tokens: Tokens) -> np.ndarray:
+        """The log10 probability of each token after its context."""
+        questions, result = _Questions(self.classes, tokens), np.empty(len(tokens.words))
+        copy = self._copy()
+        for start in range(0, len(result), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            tokens, answers, _, odds = self._predict(places[batch], contexts[batch])
-            chosen = odds[np.arange(len(odds)), answers] / _totals(odds)
-            result[batch] = np.bincount(tokens, np.log10(chosen, dtype=np.float64))
+            askers, answers, runs, rows = questions.of(batch, len(self.weights))
+            odds = copy._odds(runs, rows)
+            chosen = odds.ravel()[_cells(odds, answers)] / _totals(odds)
+            result[batch] = np.bincount(askers, np.log10(chosen, dtype=np.float64))
         return result
 
-    def _descend(self, places: np.ndarray, contexts: np.ndarray, learning_rate: float) -> None:
-        """Take one gradient step on the log loss of these tokens, in place."""
-        _, answers, rows, errors = self._predict(places, contexts)
-        errors /= _totals(errors)[:, None]
-        errors[np.arange(len(errors)), answers] -= 1
-        touched, n_visits, step = _sums_by_row(rows, errors)
-
-        self.visits[touched] = visits = self.visits[touched] + n_visits
+    def _descend(self, errors: np.ndarray, rows: np.ndarray, learning_rate: float) -> None:
+        """Take one gradient step, in place, given the errors of a batch's questions."""
+        touched, n_visits, sources, sums = _sums_by_row(rows, errors)
+        self.visits[touched] = visits = self.visits.take(touched) + n_visits
         # Steps shrink as a row matures, and never overshoot when many tokens pull on it at once.
-        stiffness = np.sqrt(visits) / learning_rate + n_visits * len(FEATURES) / 4
-        step /= stiffness.astype(np.float32)[:, None]
-        self.weights[touched] = np.subtract(self.weights.take(touched, axis=0), step, out=step)
-
-    def update_from(
-        self, places: np.ndarray, contexts: np.ndarray, learning_rate: float
-    ) -> np.ndarray:
-        """Train a copy on all tokens of a shard, in random order, and return what it learned.
-
-        A row of the result has the change of its weights times its visits, and then the visits.
+        stiffness = np.sqrt(visits) / learning_rate + n_visits * (len(FEATURES) / 4)
+        rates = -1 / stiffness.astype(np.float32)[:, None]
+        whole_rows = self.weights.view(f"V{self.weights.strides[0]}")
+        for start in range(0, len(touched), _ROWS_IN_CACHE):
+            part = slice(start, start + _ROWS_IN_CACHE)
+            moved = sums.take(sources[part], axis=0)
+            moved *= rates[part]
+            moved += self.weights.take(touched[part], axis=0)
+            whole_rows.put(touched[part], moved.view(whole_rows.dtype))
+
+    def learn_into(self, update: np.ndarray, tokens: Tokens, learning_rate: float) -> None:
+        """Train a copy on all tokens of a shard, in random order, and add what it learned.
+
+        A row of ``update`` has the change of its weights times its visits, and then the visits.
         """
-        # Sorting first makes the result independent of the order in which the tokens arrive.
-        order = np.argsort(mix(contexts.view(np.uint64)) + places.view(np.uint64))
-        np.random.default_rng(0).shuffle(order)
-        copy = replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+        questions, copy = _Questions(self.classes, tokens), self._copy()
+        order = np.random.default_rng(0).permutation(np.arange(len(tokens.words), dtype=np.uint32))
         for start in range(0, len(order), _BATCH_TOKENS):
-            batch = order[start : start + _BATCH_TOKENS]
-            copy._descend(places[batch], contexts[batch], learning_rate)
-        visits = (copy.visits - self.visits).astype(np.float32)[:, None]
+            batch = order[start : start + _BATCH_TOKENS].astype(np.intp)
+            _, answers, runs, rows = questions.of(batch, len(self.weights))
+            errors = copy._odds(runs, rows)
+            errors *= 1 / _totals(errors)[:, None]
+            errors.ravel()[_cells(errors, answers)] -= 1
+            copy._descend(errors, rows, learning_rate)
+        visits = (copy.visits - self.visits).astype(np.float32)
         changes = np.subtract(copy.weights, self.weights, out=copy.weights)
-        changes *= visits
-        return np.hstack([changes, visits])
+        changes *= visits[:, None]
+        update[:, :-1] += changes
+        update[:, -1] += visits
 
-    def updated(self, summed_updates: np.ndarray) -> Self:
-        """Move each row by the mean of the shards' changes, weighted by their visits to it."""
-        step, visits = summed_updates[:, :-1].astype(np.float32), summed_updates[:, -1]
-        step /= np.maximum(visits, 1)[:, None]
-        weights = np.add(self.weights, step, out=step)
-        return replace(self, weights=weights, visits=self.visits + visits)
+    def move(self, start: int, block: np.ndarray) -> None:
+        """Apply one block of ``mean_changes``, in place."""
+        block = block.reshape(-1, self.weights.shape[1] + 1)
+        rows = slice(start // block.shape[1], start // block.shape[1] + len(block))
+        self.weights[rows] += block[:, :-1]
+        self.visits[rows] += block[:, -1]
+
+
+def mean_changes(summed_updates: np.ndarray, width: int) -> np.ndarray:
+    """Turn whole rows of updates into their mean change, weighted by visits, and the visits."""
+    rows = summed_updates.reshape(-1, width + 1).astype(np.float32)
+    rows[:, :-1] /= np.maximum(rows[:, -1:], 1)
+    return rows
+
+
+def _cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Where one column of each row lies in the flattened matrix."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns
 
 
 def _totals(odds: np.ndarray) -> np.ndarray:
@@ -185,41 +232,18 @@ def _totals(odds: np.ndarray) -> np.ndarray:
 
 
 def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct active rows, how many questions have each, and the sum of their values.
+    """The distinct active rows, how many questions have each, and where in a table their sum is.
 
-    Rows with equally many questions are added up together, which takes few steps for all of them.
+    Most rows have one question, whose own values are that sum and need not be moved.
     """
     entries = np.sort((rows << 32) | np.arange(len(values)), axis=None)
-    row, question = entries >> 32, entries & (2**32 - 1)
+    row, question = entries >> 32, entries & _LOW_HALF
     runs = run_offsets(row)
-    by_length = np.sort((np.diff(runs) << 32) | runs[:-1])
-    lengths, starts = by_length >> 32, by_length & (2**32 - 1)
-    sums = np.empty((len(starts), values.shape[1]), values.dtype)
-    for first, stop in pairwise(run_offsets(lengths).tolist()):
-        chosen = question[starts[first:stop] + np.arange(lengths[first])[:, None]]
-        np.add.reduce(values.take(chosen, axis=0), out=sums[first:stop])
-    return row[starts], lengths, sums
-
-
-@dataclass(frozen=True)
-class Scorer:
-    """A model with the words whose places and training counts every task knows."""
-
-    model: MaxEnt
-    common: CommonWords
-
-    def partial_scores(self, texts: pa.Array) -> pa.StructArray:
-        """What can be told of each text without the places and counts of its ``rare`` words.
-
-        Over the other tokens, ``log_counts`` sums log10 of the count plus one, and ``score`` sums
-        log10 of the probability.
-        """
-        tokens = self.common.tokens(texts)
-        scores = self.model.log_probabilities(tokens.places, tokens.contexts)
-        return struct_array(
-            n_tokens=np.diff(tokens.offsets + tokens.rare.offsets.to_numpy()),
-            n_known=row_sums(np.sign(tokens.counts), tokens.offsets),
-            log_counts=row_sums(np.log10(tokens.counts + 1), tokens.offsets),
-            score=row_sums(scores, tokens.offsets),
-            rare=tokens.rare,
-        )
+    starts, lengths = runs[:-1], np.diff(runs)
+    sources, shared = question.take(starts), np.flatnonzero(lengths > 1)
+    terms = values.take(question.take(ranges(starts[shared], lengths[shared])), axis=0)
+    sources[shared] = len(values) + np.arange(len(shared))
+    # NumPy adds up such runs one column at a time, and so twice as fast as complex numbers.
+    paired = terms if terms.shape[1] % 2 else terms.view(np.complex64)
+    sums = np.add.reduceat(paired, offsets_of(lengths[shared])[:-1]).view(np.float32)
+    return row.take(starts), lengths, sources, np.concatenate([values, sums])

@@ -4,95 +4,85 @@ Tokens are the words that ASCII white space separates, with A to Z lower-cased,
 text. The model (see ``kernels.maxent``) predicts each token from the two words before it. Every
 training word, however rare or long, has its own place in the softmax; unseen words share one.
 
-Every word is counted exactly, in a table that is never gathered. Only the most common words are
-broadcast; the others get their counts and places by a join, in training as in scoring. Training is
-iterative parameter mixing (McDonald et al., 2010) in one pass over all tokens: in each step, tasks
-descend the gradient on their own shards from the broadcast weights, and Spark averages the changes.
-Shards follow from the rows' hashes, so the model does not depend on how the input is partitioned or
-on which tasks had to be repeated.
+Texts are split once, into stored shards that number their tokens in a vocabulary of their own.
+Every word is counted exactly, in a table that is never gathered or broadcast: each shard's
+vocabulary is joined to it, so even the commonest word is one row per shard. Training is iterative
+parameter mixing (McDonald et al., 2010) in one pass over all tokens: in each step, tasks descend
+the gradient on their own shards from the broadcast weights, and Spark averages the changes.
+Training shards follow from the rows' hashes, so the model does not depend on how the input is
+partitioned or on which tasks had to be repeated.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from marketsift.llm.kernels.arrays import pieces, release_memory
-from marketsift.llm.kernels.maxent import CommonWords, MaxEnt, Scorer, count_words
-from marketsift.llm.kernels.sums import BLOCKS, to_blocks
+from marketsift.llm.kernels import vocabularies
+from marketsift.llm.kernels.arrays import offsets_of, release_memory, row_sums, shards, unpacked
+from marketsift.llm.kernels.maxent import END, SHARD, MaxEnt, Tokens, encode_shard, mean_changes
+from marketsift.llm.kernels.sums import BLOCKS, read_blocks, to_blocks
 from marketsift.llm.kernels.word_classes import nest_classes
-from marketsift.llm.tasks import MEBIBYTE, per_batch, per_text, share, sum_parts
-from marketsift.operators.skew import own_shard, salted_join
-from marketsift.sources.scratch import materialize, materialize_outcome
+from marketsift.llm.tasks import MEBIBYTE, fetch_sums, release_driver_memory, share
+from marketsift.operators.skew import own_shard
+from marketsift.sources.scratch import materialize, materialize_by
 
-_PIECE_BYTES = 8 * MEBIBYTE
-_MAX_COMMON_WORD_BYTES = 32
 _SLICES_PER_COUNT = 1024
-_RARE_TOKENS = "array<struct<word: string, context: bigint>>"
-_PARTIAL_SCORES = (
-    f"n_tokens bigint, n_known bigint, log_counts double, score double, rare {_RARE_TOKENS}"
-)
+_ROWS_PER_BLOCK = 512
+_WORDS_PER_BUCKET = 250_000
 
 
 @dataclass(frozen=True)
 class MaxEntTraining:
     """The size of the model and how it is trained.
 
-    A class has ``width`` members. The table of weights has a row per training token, rounded up to
-    a power of two from ``2 ** bits`` to ``2 ** max_bits``. The weights are averaged ``steps``
-    times, over shards of about ``shard_bytes``. At most ``max_common_words`` words are broadcast,
-    which spares them a join and has no bearing on the scores.
+    A class has ``width`` members, and the table of weights has ``2 ** bits`` rows. The weights are
+    averaged ``steps`` times, over shards of about ``shard_bytes``.
     """
 
     width: int = 32
-    bits: int = 16
+    bits: int = 18
     learning_rate: float = 0.3
     steps: int = 4
     shard_bytes: int = 16 * MEBIBYTE
-    max_common_words: int = 500_000
-    max_bits: int = 18
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What tasks score with, the other words' counts and places, and the training totals."""
+    """The weights, each ``word`` with its ``code``, ``count`` and ``place``, and the totals."""
 
-    scorer: Scorer
-    rare_words: DataFrame
+    maxent: MaxEnt
+    words: DataFrame
     unseen_place: int
     n_tokens: int
     n_distinct: int
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (column,) in (batch.columns for batch in batches):
-            yield from (count_words(column[piece]) for piece in pieces(column, _PIECE_BYTES))
-
-    return materialize(
-        texts.select("text")
-        .mapInArrow(count, "word string, count bigint")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-    )
+def _training_shards(docs: DataFrame, training: MaxEntTraining) -> DataFrame:
+    """Store the texts' tokens in shards, each with the ``step`` that learns from it."""
+    text = F.col("text").cast("string")
+    n_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length(text)) + 1)).first()[0] or 0
+    n_shards = training.steps * (n_bytes // (training.steps * training.shard_bytes) + 1)
 
+    def encode(texts: pa.Table) -> pa.Table:
+        in_order = texts.sort_by("draw")["text"].combine_chunks()
+        shard = encode_shard(in_order, shard=texts["shard"][0].as_py())
+        release_memory()
+        return pa.table(shard)
 
-def _common_and_rare(counts: DataFrame, max_common: int) -> tuple[pa.Table, DataFrame]:
-    """Fetch the top bands of counts, as many as fit, most frequent first; and name the rest."""
-    is_short = F.octet_length("word") <= _MAX_COMMON_WORD_BYTES
-    band = F.when(is_short, F.floor(4 * F.log2("count"))).otherwise(-1)
-    lowest, n_common = math.inf, 0
-    for number, n_words in sorted(counts.groupBy(band).count().collect(), reverse=True):
-        n_common += n_words
-        if n_common <= max_common and number >= 0:
-            lowest = number
-    by_frequency = [("count", "descending"), ("word", "ascending")]
-    return counts.where(band >= lowest).toArrow().sort_by(by_frequency), counts.where(band < lowest)
+    encoded = (
+        docs.select(text.alias("text"), F.xxhash64("doc_id", text).alias("draw"))
+        .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+        .groupBy("shard")
+        .applyInArrow(encode, f"shard bigint, {SHARD}")
+    )
+    return materialize_by(encoded.withColumn("step", F.col("shard") % training.steps), "shard")
 
 
 def _with_places(counts: DataFrame, first_places: pa.Table) -> DataFrame:
@@ -108,135 +98,135 @@ def _with_places(counts: DataFrame, first_places: pa.Table) -> DataFrame:
     number = F.row_number().over(Window.partitionBy("count", "slice").orderBy("word"))
     return materialize(
         sliced.join(starts.hint("shuffle_hash"), ["count", "slice"]).select(
-            "word", "count", (F.col("start") + number - 1).alias("place")
+            "word", "code", "count", (F.col("start") + number - 1).alias("place")
         )
     )
 
 
-def _rare_tokens(shards: DataFrame, common: Broadcast, rare_words: DataFrame) -> DataFrame:
-    """The shard, place and context of each token whose word is not broadcast."""
-    rare = per_text(
-        "text", lambda texts: common.value.tokens(texts).rare, _RARE_TOKENS, _PIECE_BYTES
+def _in_buckets(stored: DataFrame, n_known: int = 0) -> tuple[GroupedData, int]:
+    """Group the shards' words in buckets that also have room for so many known ones."""
+    n_words = stored.agg(F.sum("n_words")).first()[0] or 0
+    n_buckets = (n_words + n_known) // _WORDS_PER_BUCKET + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (vocabularies.deal_words(row, n_buckets) for row in batch.to_struct_array())
+
+    words = stored.select("shard", "words", "codes", "counts")
+    return words.mapInArrow(deal, vocabularies.BLOCKS).groupBy("bucket"), n_buckets
+
+
+def _looked_up(stored: DataFrame, model: LanguageModel) -> DataFrame:
+    """Give each stored shard the ``places`` and training ``counts`` of its words."""
+    (asked, n_buckets), unseen_place = _in_buckets(stored, model.n_distinct), model.unseen_place
+    known = model.words.withColumn("bucket", F.shiftright(F.col("code") * n_buckets, 32))
+
+    def look_up(blocks: pa.Table, words: pa.Table) -> pa.Table:
+        return vocabularies.look_up(blocks, words, unseen_place)
+
+    answers = (
+        asked.cogroup(known.groupBy("bucket"))
+        .applyInArrow(look_up, vocabularies.ANSWERS)
+        .groupBy("shard")
+        .applyInArrow(vocabularies.gather_answers, vocabularies.LOOKED_UP)
     )
-    tokens = materialize(shards.select("shard", "draw", rare.alias("rare")))
-    tokens = tokens.select("shard", "draw", F.inline("rare"))
-    return salted_join(tokens, rare_words, "word", "draw").select("shard", "place", "context")
+    answers = materialize_by(answers, "shard").hint("merge")
+    return stored.drop("words", "counts").join(answers, "shard")
 
 
-def _mix_in(
-    model: MaxEnt, shards: DataFrame, rare: DataFrame, common: Broadcast, learning_rate: float
-) -> MaxEnt:
+def _mix_in(model: MaxEnt, stored: DataFrame, learning_rate: float) -> None:
     """Train a copy of the model on each shard, and move it by the mean of their changes."""
-    shared = share(shards.sparkSession, model)
-
-    def all_tokens(texts: pa.Array, joined: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        places, contexts = [joined["place"].to_numpy()], [joined["context"].to_numpy()]
-        for piece in pieces(texts, _PIECE_BYTES):
-            tokens = common.value.tokens(texts[piece])
-            places.append(tokens.places)
-            contexts.append(tokens.contexts)
-        return np.concatenate(places), np.concatenate(contexts)
-
-    def train(shard: pa.Table, joined: pa.Table) -> pa.Table:
-        tokens = all_tokens(shard["text"].combine_chunks(), joined)
-        release_memory()
-        update = shared.value.update_from(*tokens, learning_rate)
-        del tokens
-        release_memory()
-        return pa.table(to_blocks(shard["shard"][0].as_py(), update))
+    shared, (n_rows, width) = share(stored.sparkSession, model), model.weights.shape
 
-    n_rows, width = model.weights.shape
-    blocks = shards.groupBy("shard").cogroup(rare.groupBy("shard")).applyInArrow(train, BLOCKS)
-    updates = sum_parts(blocks, (n_rows, width + 1))
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        update, n_shards = np.zeros((n_rows, width + 1), np.float32), 0
+        release_memory()
+        for shard in (row for batch in batches for row in batch.to_struct_array()):
+            shared.value.learn_into(update, Tokens.of(shard), learning_rate)
+            n_shards += 1
+            release_memory()
+        if n_shards:
+            part = TaskContext.get().partitionId()
+            yield from to_blocks(part, update, _ROWS_PER_BLOCK * (width + 1))
+
+    changes = fetch_sums(stored.mapInArrow(train, BLOCKS), partial(mean_changes, width=width))
     shared.destroy()
-    release_memory()
-    return model.updated(updates)
+    for start, block in read_blocks(changes, np.float32):
+        model.move(start, block)
 
 
 def fit_language_model(
     docs: DataFrame, training: MaxEntTraining = MaxEntTraining()
 ) -> LanguageModel:
     """Count and learn from every token of every row. A null text has just an end."""
-    text = F.col("text").cast("string")
-    texts = docs.select(text.alias("text"), F.xxhash64("doc_id", text).alias("draw"))
-    n_texts, counts = texts.count(), _word_counts(texts)
-    size = F.col("count") * (F.octet_length("word") + 1)
-    totals = counts.agg(F.count("*"), F.sum("count"), F.sum(size)).first()
-    n_distinct, n_words, n_bytes = (total or 0 for total in totals)
-    n_tokens = n_words + n_texts
-
-    sizes = counts.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by("count")
-    groups = [(row["count"] + 1, row["size"]) for row in sizes.to_pylist()]
-    classes, (unseen_place, end_place, *first_places) = nest_classes(
-        [(1, 1), (n_texts + 1, 1), *groups], training.width
-    )
-    first_places = pa.table(
-        {"count": sizes["count"], "first_place": pa.array(first_places, pa.int64())}
-    )
-    listed, rare = _common_and_rare(_with_places(counts, first_places), training.max_common_words)
-    common = CommonWords(
-        listed["word"].combine_chunks(),
-        np.append(listed["place"].to_numpy(), end_place),
-        np.append(listed["count"].to_numpy(), n_texts),
+    spark, stored = docs.sparkSession, _training_shards(docs, training)
+    counts = _in_buckets(stored)[0].applyInArrow(vocabularies.count_words, vocabularies.COUNTS)
+    counts = materialize(counts)
+    if counts.isEmpty():
+        # The end needs a place even in a model of no texts.
+        counts = spark.createDataFrame(pa.table({"word": [END], "code": [0], "count": [0]}))
+    # Different counts are few: their sum is at most the number of tokens.
+    sizes = dict(sorted(counts.groupBy("count").agg(F.count("*")).collect()))
+    groups = [(count + 1, size) for count, size in sizes.items()]
+    classes, (unseen_place, *first_places) = nest_classes([(1, 1), *groups], training.width)
+
+    n_rows = 2**training.bits
+    model = LanguageModel(
+        MaxEnt(classes, np.zeros((n_rows, training.width), np.float32), np.zeros(n_rows)),
+        _with_places(counts, pa.table({"count": list(sizes), "first_place": first_places})),
+        unseen_place,
+        n_tokens=sum(count * size for count, size in sizes.items()),
+        n_distinct=sum(size for count, size in sizes.items() if count),
     )
-    n_rows = 2 ** max(training.bits, min(n_tokens.bit_length(), training.max_bits))
-    model = MaxEnt(classes, np.zeros((n_rows, training.width), np.float32), np.zeros(n_rows))
-
-    n_shards = training.steps * ((n_bytes + n_texts) // (training.steps * training.shard_bytes) + 1)
-    shards = texts.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-    shared = share(docs.sparkSession, common)
-    joined = materialize_outcome(docs.sparkSession, lambda: _rare_tokens(shards, shared, rare))
+    placed = _looked_up(stored, model)
     for step in range(training.steps):
-        in_step = F.col("shard") % training.steps == step
-        own_texts = shards.where(in_step).drop("draw")
-        model = _mix_in(model, own_texts, joined.where(in_step), shared, training.learning_rate)
-    shared.destroy()
-
-    scorer = Scorer(model, common)
-    return LanguageModel(scorer, rare, unseen_place, n_tokens, n_distinct + (n_texts > 0))
+        _mix_in(model.maxent, placed.where(F.col("step") == step), training.learning_rate)
+        release_driver_memory(spark)
+    return model
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, shard_bytes: int = MaxEntTraining.shard_bytes
+) -> DataFrame:
     """Give each row's ``doc_id`` and the log10 probabilities of its whole text, however long.
 
     ``score`` is that of the model. ``base_score``, a yardstick, is that of unigram counts plus one.
     ``n_tokens`` includes the end, and ``n_known`` counts the tokens that training has seen. A null
     text is empty. A model of no texts knows no token and still gives finite scores. Every row,
-    repeated or not, gives one row; other columns are ignored.
+    repeated or not, gives one row, so an empty table gives none; other columns are ignored.
     """
-    shared = share(docs.sparkSession, model.scorer)
-    scores = per_text(
-        "text", lambda texts: shared.value.partial_scores(texts), _PARTIAL_SCORES, _PIECE_BYTES
-    )
-
-    def score_joined(tokens: pa.StructArray) -> Iterator[pa.Array]:
-        places, contexts = (field.to_numpy() for field in tokens.flatten())
-        yield pa.array(shared.value.model.log_probabilities(places, contexts))
 
-    # Row numbers are safe from repeated tasks here, because they are read only once stored.
-    rows = materialize(
-        docs.select("doc_id", scores.alias("scores")).select(
-            "doc_id", "scores.*", F.monotonically_increasing_id().alias("row")
-        )
-    )
-    tokens = rows.select("row", F.inline("rare"))
-    place = F.coalesce("place", F.lit(model.unseen_place)).alias("place")
-    rare = (
-        salted_join(tokens, model.rare_words, "word", "row", "left")
-        .withColumn("score", per_batch(F.struct(place, "context"), score_joined, "double"))
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("n_rare"),
-            F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
-            F.sum("score").alias("rare_score"),
-        )
-    )
-    log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, texts in enumerate(shards(batches, shard_bytes), first):
+            yield encode_shard(texts["text"], shard=number, doc_ids=texts["doc_id"])
+            release_memory()
+
+    # The shards' numbers are safe from repeated tasks, because they are read only once stored.
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    encoded = texts.mapInArrow(encode, f"shard bigint, doc_ids array<{id_type}>, {SHARD}")
+    placed = _looked_up(materialize_by(encoded, "shard"), model)
+    shared = share(docs.sparkSession, model.maxent)
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
-    return rows.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0))).alias("score"),
+
+    def score_shard(shard: pa.StructScalar) -> pa.RecordBatch:
+        tokens, counts = Tokens.of(shard), unpacked(shard["counts"]).astype(np.int64)
+        offsets = offsets_of(shard["lengths"].values.to_numpy())
+        columns = {
+            "doc_id": shard["doc_ids"].values,
+            "n_tokens": np.diff(offsets),
+            "n_known": row_sums(np.sign(counts).take(tokens.words), offsets),
+            "base_score": row_sums((np.log10(counts + 1) - log_total).take(tokens.words), offsets),
+            "score": row_sums(shared.value.log_probabilities(tokens), offsets),
+        }
+        return pa.record_batch(columns)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(score_shard, batch.to_struct_array())
+            release_memory()
+
+    return placed.mapInArrow(
+        score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
     )

@@ -5,19 +5,20 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from marketsift.llm import queries
-from marketsift.llm.kernels.maxent import FEATURES, contexts_of
-from marketsift.llm.kernels.words import LOWER_CASE, split_words
+from marketsift.llm.kernels.arrays import GOLDEN_GAMMA, mix
+from marketsift.llm.kernels.maxent import END, FEATURES, Tokens, word_codes
 from marketsift.llm.language_model import MaxEntTraining, fit_language_model, score_texts
 from tests.builders import fetch
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns, words_of
 
-SMALL = MaxEntTraining(width=6, bits=12, steps=2, shard_bytes=4_000, max_common_words=40)
+SMALL = MaxEntTraining(width=6, bits=12, steps=2, shard_bytes=4_000)
 PHRASE = "red fox runs over green hills"
 
 
@@ -37,9 +38,33 @@ def unigram_scores(trained_on: list[tuple], rows: list[tuple]) -> list[tuple]:
 
 def places_and_counts(model) -> np.ndarray:
     """Those of every training word, of the end and of the unseen word."""
-    common, rare = model.scorer.common, fetch(model.rare_words, "place", "count")
-    listed = zip(common.places, common.counts, strict=True)
-    return np.array([*listed, *rare, (model.unseen_place, 0)]).T
+    return np.array([*fetch(model.words, "place", "count"), (model.unseen_place, 0)]).T
+
+
+def token_by_token(model, place_of: dict, text: str | None) -> float:
+    """A text's score from the fitted weights, one softmax at a time."""
+    weights, classes = model.maxent.weights.astype(float), model.maxent.classes
+    words = [word.decode() for word in words_of(text, lower=True)]
+    codes = [0, 0, *(int(word_codes(pa.array([word]))[0]) for word in words)]
+
+    def scrambled(number: int) -> int:
+        return int(mix(np.array([number], np.uint64))[0])
+
+    total = 0.0
+    for position, word in enumerate([*words, END]):
+        context, place = codes[position] << 32 | codes[position + 1], place_of.get(word)
+        place, is_top = model.unseen_place if place is None else place, False
+        while not is_top:
+            number, member = divmod(place, weights.shape[1])
+            run = max(run for run, first in enumerate(classes.first_class) if first <= number)
+            logits = classes.log_shares[run].astype(float)
+            for seed, mask in enumerate(FEATURES, 1):
+                key = scrambled(context & mask ^ scrambled(seed)) ^ scrambled(number)
+                logits += weights[key * GOLDEN_GAMMA % 2**64 * len(weights) >> 64]
+            total += math.log10(math.exp(logits[member]) / sum(map(math.exp, logits)))
+            place = int(classes.first_place[run] + number - classes.first_class[run])
+            is_top = number == classes.first_class[-1]
+    return total
 
 
 @pytest.fixture(scope="module")
@@ -84,39 +109,41 @@ def test_uncommon_words_with_one_ending_are_told_apart_as_context_and_as_next_wo
     pairs = [(f"first{n}ing", f"{'second' * (1 + n % 2 * 9)}{n}ing") for n in range(60)]
     texts = [" ".join(pair) for pair in pairs] * 30
     texts += [" ".join(f"common{n}" for n in range(800))] * 50
-    training = MaxEntTraining(max_common_words=800)
-    model = fit_language_model(documents(spark, enumerate(texts)), training)
+    model = fit_language_model(documents(spark, enumerate(texts)))
     usual = [" ".join(pair) for pair in pairs]
     exchanged = [f"{pairs[n - 1][0]} {pairs[n][1]}" for n in range(60)]
     scores = fetch(score_texts(documents(spark, enumerate(usual + exchanged)), model))
     for seen, unseen in zip(scores[:60], scores[60:], strict=True):
         assert seen[3] == pytest.approx(unseen[3])
         assert seen[4] > unseen[4] + 0.5
-    assert model.rare_words.count() == 120
+    assert model.words.count() == 120 + 800 + 1
 
 
-def test_scores_do_not_depend_on_which_words_are_broadcast(spark, corpus, model):
-    docs = documents(spark, corpus)
-    other = fit_language_model(docs, replace(SMALL, max_common_words=100_000))
-    scores = [[row[4] for row in fetch(score_texts(docs, fitted))] for fitted in (model, other)]
-    assert scores[0] == pytest.approx(scores[1])
+@pytest.mark.parametrize("shard_bytes", [500, 10**8])
+def test_scores_follow_from_the_weights_in_shards_of_any_size(spark, corpus, model, shard_bytes):
+    rows, place_of = [*corpus[-40:], (900, "never seen")], dict(fetch(model.words, "word", "place"))
+    scores = fetch(score_texts(documents(spark, rows), model, shard_bytes), "doc_id", "score")
+    expected = in_order((doc, token_by_token(model, place_of, text)) for doc, text in rows)
+    assert scores == [(doc, pytest.approx(score, abs=1e-4)) for doc, score in expected]
 
 
 def test_every_word_has_its_own_place_and_their_probabilities_add_up_to_one(model):
-    maxent, (places, counts) = model.scorer.model, places_and_counts(model)
+    maxent, (places, counts) = model.maxent, places_and_counts(model)
     assert len(set(places)) == model.n_distinct + 1
     untrained = replace(maxent, weights=0 * maxent.weights)
-    for context in contexts_of(split_words(pa.array([f"{PHRASE} never seen"]), LOWER_CASE)):
-        contexts = np.full(len(places), context)
-        total = (10 ** maxent.log_probabilities(places, contexts)).sum()
+    codes = [0, 0, *word_codes(pa.array(f"{PHRASE} never seen".split())).tolist()]
+    for earlier, last in pairwise(codes):
+        contexts = np.full(len(places), earlier << 32 | last, np.uint64)
+        tokens = Tokens(np.arange(len(places)), contexts, places)
+        total = (10 ** maxent.log_probabilities(tokens)).sum()
         assert total == pytest.approx(1, abs=1e-5)
-        unigrams = 10 ** untrained.log_probabilities(places, contexts)
+        unigrams = 10 ** untrained.log_probabilities(tokens)
         assert unigrams == pytest.approx((counts + 1) / (counts + 1).sum(), rel=1e-5)
 
 
 def test_every_token_is_trained_on_once_however_the_rows_are_partitioned(spark, corpus, model):
-    again = fit_language_model(documents(spark, corpus[::-1]).repartition(7), SMALL).scorer.model
-    assert again.weights == pytest.approx(model.scorer.model.weights, abs=1e-6)
+    again = fit_language_model(documents(spark, corpus[::-1]).repartition(7), SMALL).maxent
+    assert again.weights == pytest.approx(model.maxent.weights, abs=1e-6)
     places, counts = places_and_counts(model)
     assert counts.sum() == model.n_tokens
     n_questions = counts @ np.bincount(again.classes.paths(places)[0])
