@@ -54,7 +54,8 @@ def conform_prices_for(
     sizes = F.map_from_arrays(literal_array(split, "string"), literal_array(split.values(), "int"))
     bucket = own_shard(symbol, F.coalesce(sizes[F.col(layout.name)], F.lit(1)))
     gathered = rows.withColumn("bucket", bucket).repartition(layout.name, "bucket")
-    bars = latest_per_key(gathered, (layout.name, "bucket", *BAR_KEY), _PRECEDENCE)
+    # A sort is quickest if its first key tells most rows apart.
+    bars = latest_per_key(gathered, (*BAR_KEY, layout.name, "bucket"), _PRECEDENCE)
     return bars.drop("ingestion_date", "bucket")
 
 
