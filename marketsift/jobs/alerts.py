@@ -1,4 +1,4 @@
-"""Revising stored alerts after a batch of bars, at a cost that does not grow with history."""
+"""Revising stored alerts after a batch of bars, from just the periods around what it changed."""
 
 from dataclasses import dataclass
 

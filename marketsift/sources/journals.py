@@ -5,7 +5,8 @@ batches are now and then folded into one *segment*, together with any older segm
 much larger. A row is thus rewritten a logarithmic number of times in all.
 
 Each segment is a Parquet folder, which counts once a mark in it names the batches that it holds.
-So a write that is cut short is never read. The folders of folded segments are used again.
+So a write that is cut short is never read. The folders of folded segments are used again by later
+appends, so a read that was defined before a fold should not be kept beyond it.
 """
 
 import re
