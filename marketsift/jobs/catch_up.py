@@ -4,17 +4,20 @@ Late snapshots and reruns count like new ones. Each step can be repeated, and th
 recorded as applied only after the last, so a stopped run is finished by running it again.
 """
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketsift.jobs.bar_index import prices_in_reach
 from marketsift.jobs.signals import recompute_signals
 from marketsift.jobs.silver import rebuild_periods
 from marketsift.jobs.steps import step
 from marketsift.market import Market
+from marketsift.operators.features import feature_reach
 from marketsift.operators.screen import screen, screen_changes
-from marketsift.operators.universe import conform_universe
+from marketsift.operators.universe import conform_universe, only_active
 from marketsift.settings import DEFAULTS, Settings
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
@@ -64,7 +67,8 @@ def catch_up(lake: Lake, settings: Settings = DEFAULTS) -> CaughtUp:
         active = market.universe.where("is_active").select("symbol")
         switched = _switched_symbols(active, lake.scored_symbols.read())
         touched = _touched_symbols(prices.reach, switched)
-        revisions = recompute_signals(market, lake.signals, touched)
+        near = prices_in_reach(lake, only_active(touched, market.universe), feature_reach(settings))
+        revisions = recompute_signals(replace(market, prices=near), lake.signals, touched)
     with step("update screens"):
         before = materialize(lake.screens.read())
         if first := touched.agg(F.min("touched_from")).first()[0]:

@@ -58,6 +58,17 @@ def periods_in_reach(counts: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def periods_since(counts: DataFrame, start: Column, reach: int) -> DataFrame:
+    """Pick from all counts of some symbols the periods from ``start`` on, and those just before.
+
+    An earlier period is picked if it has one of the last ``reach`` bars before ``start``.
+    """
+    n_earlier = F.when(F.col("period") < start, F.col("n_bars")).otherwise(0)
+    n_between = F.sum(n_earlier).over(history().orderBy(F.desc("period"))) - n_earlier
+    near = counts.withColumn("n_between", n_between).where(F.col("n_between") < reach)
+    return near.select(PERIOD_KEY)
+
+
 def bars_of_periods(
     wanted: DataFrame, read: Callable[[set[str]], DataFrame], max_named: int = _MAX_NAMED
 ) -> DataFrame:

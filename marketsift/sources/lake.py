@@ -140,6 +140,12 @@ class Lake:
         """The symbols that were active when the signals last caught up."""
         return Table(self.spark, self.path("ledgers/scored_symbols"), "symbol string")
 
+    @property
+    def bar_counts(self) -> Table:
+        """How many bars each symbol has in each period of ``silver_prices``."""
+        schema = "symbol string, period string, n_bars bigint, version string"
+        return Table(self.spark, self.path("ledgers/bar_counts"), schema, self.by_period("period"))
+
     def price_backlog(self, job: str) -> Backlog:
         """Open the list of price snapshots that a job has yet to apply."""
         return Backlog(self.bronze_prices, self._ledger(job, "prices"), "date", self.period)

@@ -7,6 +7,7 @@ takes one writer at a time.
 """
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -49,6 +50,13 @@ class Table(Dataset):
         found = (self.partitioning.folders(self.spark, root) for root in self._roots())
         return {value: path for folders in found for value, path in folders.items()}
 
+    def versions(self) -> dict[str, str]:
+        """A digest of each partition's file names, which every write of that partition changes."""
+        return {
+            value: hashlib.sha256(str(sorted(files.visible(self.spark, path))).encode()).hexdigest()
+            for value, path in self.partitions().items()
+        }
+
     def read_partitions(self, values: Iterable[str]) -> DataFrame:
         """Read some partitions and no other files."""
         stored = self.partitions()

@@ -7,6 +7,7 @@ import pytest
 from marketsift.errors import StepError
 from marketsift.jobs import catch_up as job
 from marketsift.jobs import news, silver
+from marketsift.jobs.bar_index import current_counts
 from marketsift.operators.stories import STORY_COLUMNS
 from marketsift.settings import Settings
 from marketsift.sources.journals import Journal
@@ -86,6 +87,36 @@ def test_a_stopped_run_is_finished_even_if_its_snapshot_is_rerun_meanwhile(lake,
     assert_equals_a_rebuild(lake)
 
 
+def test_a_new_day_opens_old_prices_only_for_sparse_symbols_and_thinned_histories(lake):
+    old = [bar("A", n, 10.0 + n % 11, 300) for n in range(0, 730, 5)]
+    sparse = [bar("B", n, 10.0 + n % 7, 300) for n in range(0, 1_100, 90)]
+    dense = [bar("A", n, 10.0 + n % 13, 301) for n in range(730, 1_100)]
+    land(lake, old + sparse + dense, [listing("A"), listing("B")])
+    job.catch_up(lake)
+
+    years = lake.silver_prices.partitions()
+    land(lake, [bar("A", 1_100, 90.0, 302)])
+    with unreadable(data_files(years["2025-01-01"]) | data_files(years["2026-01-01"])):
+        assert fetch(job.catch_up(lake).revisions, "run_date") == [day(1_100)]
+
+    # The rerun takes the dense year away, so A's last 251 bars reach back to its first.
+    land(lake, [bar("A", 1_099, 20.0, 301)])
+    job.catch_up(lake)
+    land(lake, [bar("A", 1_101, 5.0, 303), bar("B", 1_101, 70.0, 303)])
+    job.catch_up(lake)
+    assert_equals_a_rebuild(lake)
+
+
+def test_the_bar_counts_follow_a_rebuild_of_the_prices_by_another_job(lake):
+    def counted(*day_numbers: int) -> list[tuple]:
+        bars = [bar("A", number, 1.0) for number in day_numbers]
+        silver.build_prices(frame(lake.spark, "bronze_prices", bars), lake)
+        return fetch(current_counts(lake), "period", "n_bars")
+
+    assert counted(0, 1, 400) == [("2025-01-01", 2), ("2026-01-01", 1)]
+    assert counted(0, 800) == [("2025-01-01", 1), ("2027-01-01", 1)]
+
+
 def test_a_retired_member_loses_its_signals_also_in_a_bucketed_lake(lake):
     lake, settings = replace(lake, n_buckets=2), Settings(retire_former_members=True)
     land(lake, [bar("A", 0, 1.0), bar("B", 0, 1.0)], [listing("A", 1), listing("B", 1)])
