@@ -21,10 +21,11 @@ from marketsift.sources import schemas
 from marketsift.sources.journals import Journal
 from marketsift.sources.lake import Lake
 from marketsift.sources.scratch import materialize
-from marketsift.sources.tables import UpsertTable
+from marketsift.sources.tables import Table, UpsertTable
 
 _BARS = f"{schemas.BRONZE_PRICES}, changed_in bigint"
 _COUNTS = "symbol string, period string, n_bars bigint"
+_MEMBERS = "symbol string, is_settled boolean"
 _NOTICES = """
     batch_no bigint, symbol string, run_date date, change_kind string, old_score double,
     new_score double
@@ -32,17 +33,25 @@ _NOTICES = """
 _NOTICE_KINDS = {"new": "raised", "removed": "withdrawn"}
 
 
+def _notices(before: DataFrame, after: DataFrame, number: int) -> DataFrame:
+    changes = revisions(before, after).replace(_NOTICE_KINDS, subset="change_kind")
+    return changes.withColumn("batch_no", F.lit(number))
+
+
 @dataclass(frozen=True)
 class AlertBook:
     """The standing ``alerts``, the ``bars`` behind them, and the bars' ``counts`` per period.
 
     ``notices`` logs, once, each alert that a batch has "raised", "revised" or "withdrawn".
+    ``member_notices`` logs alike what a change of the ``members`` did before batch ``batch_no``.
     """
 
     alerts: UpsertTable
     bars: UpsertTable
     counts: Journal
     notices: Journal
+    members: Table
+    member_notices: Journal
 
     @classmethod
     def of(cls, lake: Lake) -> "AlertBook":
@@ -52,8 +61,28 @@ class AlertBook:
             lake.upsert_table("live/alert_bars", _BARS, lake.by_period("date"), *BAR_KEY),
             lake.journal("live/alert_bar_counts", _COUNTS, newest_counts),
             lake.journal("live/alert_notices", _NOTICES),
+            Table(lake.spark, lake.path("live/alert_members"), _MEMBERS),
+            lake.journal("live/alert_member_notices", _NOTICES),
         )
 
+    def follow_members(self, universe: DataFrame, settings: Settings = DEFAULTS) -> None:
+        """Raise the past alerts of symbols that became active, and withdraw those of inactive ones.
+
+        Call this before ``revise`` whenever the universe may have changed; if it has not, no bar or
+        alert is read. Switched symbols are marked as unsettled first, so a call that stopped is
+        made good by the next, even if they have switched back meanwhile.
+        """
+        active = universe.where("is_active").select("symbol", "is_active").distinct()
+        is_settled = (F.col("is_active") & F.col("is_settled")).eqNullSafe(True)
+        states = active.join(self.members.read(), "symbol", "full")
+        states = materialize(states.withColumn("is_settled", is_settled))
+        if states.where(~F.col("is_settled")).isEmpty():
+            return
+        if self.bars.partitions():
+            self.members.overwrite(states)
+            self._settle(states, settings)
+        self.members.overwrite(states.where("is_active").withColumn("is_settled", F.lit(True)))
+
     def revise(
         self, snapshot_rows: DataFrame, universe: DataFrame, settings: Settings = DEFAULTS
     ) -> DataFrame:
@@ -99,6 +128,16 @@ class AlertBook:
         scored = materialize(scored)
         stored = self.alerts.read_partitions(self.alerts.partitioning.values_in(scored))
         before, after = stored.join(scored, list(SIGNAL_KEY), "left_semi"), scored.where("passed")
-        notices = revisions(before, after).replace(_NOTICE_KINDS, subset="change_kind")
-        self.notices.append(notices.withColumn("batch_no", F.lit(number)), str(number))
+        self.notices.append(_notices(before, after, number), str(number))
+        self.alerts.replace(before, after)
+
+    def _settle(self, states: DataFrame, settings: Settings) -> None:
+        """Swap all alerts of the unsettled symbols for those now due, logging the difference."""
+        switched, number = states.where(~F.col("is_settled")), self.counts.n_batches()
+        bars = only_active(self.bars.read().drop("ingestion_date", "changed_in"), switched)
+        before = self.alerts.read().join(states.where("is_settled"), "symbol", "left_anti")
+        after = materialize(all_signals(bars, settings).where("passed").select(self.alerts.columns))
+        # Named after who switched which way, the notices of a repeated call are not logged again.
+        switch = switched.agg(F.hex(F.bit_xor(F.xxhash64("symbol", "is_active")))).first()[0]
+        self.member_notices.append(_notices(before, after, number), f"{number}.{switch}")
         self.alerts.replace(before, after)

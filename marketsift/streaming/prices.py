@@ -111,10 +111,12 @@ def start_alerts(feed: Feed) -> StreamingQuery:
     """Raise, revise and withdraw alerts as bars and their corrections arrive.
 
     A correction of any age changes up to a year of later signals, so the bars are kept in a table
-    of the stream's own, from which those around each change are scored again.
+    of the stream's own, from which those around each change are scored again. Membership is read at
+    each start, when new members get their past alerts and retired ones lose theirs.
     """
-    universe = materialize(conform_universe(feed.inputs.read("bronze_universe")))
-    book = AlertBook.of(feed.lake)
+    listings, book = feed.inputs.read("bronze_universe"), AlertBook.of(feed.lake)
+    universe = materialize(conform_universe(listings, feed.settings.retire_former_members))
+    book.follow_members(universe, feed.settings)
     revise = partial(book.revise, universe=universe, settings=feed.settings)
     return feed.record("alerts", feed.inputs.stream("bronze_prices"), book.counts, revise)
 

@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 
 from marketsift.jobs.alerts import AlertBook
-from marketsift.operators.reach import bars_of_periods, periods_in_reach
+from marketsift.operators.reach import bars_of_periods, periods_in_reach, periods_since
 from marketsift.sources.tables import UpsertTable
 from tests.builders import arrow_table, bar, day, fetch, frame, listing
 from tests.comparison import assert_same_rows, stated
@@ -46,6 +46,10 @@ class Desk:
         self.book.counts.append(counts, str(len(self.fed)))
         return sorted(period[:7] for period in self.opened)
 
+    def admit(self, symbols: str) -> None:
+        self.universe = frame(self.spark, MEMBERS, [(s, s in symbols) for s in "AB"])
+        self.book.follow_members(self.universe)
+
     def assert_equals_a_rebuild(self) -> None:
         expected = stated(
             "stream_signal_alerts",
@@ -108,6 +112,36 @@ def test_each_change_of_an_alert_is_noticed_once_even_if_its_batch_is_repeated(l
     assert fetch(desk.book.alerts.read(), "symbol", "run_date") == [("A", day(3)), ("B", day(2))]
 
 
+def test_a_new_member_gets_its_past_alerts_and_settled_members_cost_no_scan(lake, monkeypatch):
+    desk = Desk(replace(lake, period="year"), monkeypatch)
+    desk.admit("A")
+    desk.feed(wander("A", range(400)) + wander("B", range(0, 800, 2)))
+    desk.admit("AB")
+    desk.assert_equals_a_rebuild()
+    raised = fetch(desk.book.alerts.read().where("symbol = 'B'"), "symbol", "run_date")
+    assert raised
+    assert fetch(desk.book.member_notices.read(), "symbol", "run_date") == raised
+    with unreadable(data_files(desk.book.bars.path) | data_files(desk.book.alerts.path)):
+        desk.admit("AB")
+
+
+def test_a_stopped_switch_is_noticed_once_and_undone_if_members_switch_back(lake, monkeypatch):
+    desk, swap = Desk(lake, monkeypatch), UpsertTable.replace
+    desk.admit("A")
+    desk.feed([bar(s, n, close) for s in "AB" for n, close in enumerate([10.0, 12.0, 110.0])])
+    for dying in (stop, lambda *arguments: stop(swap(*arguments))):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(UpsertTable, "replace", dying)
+            desk.admit("B")
+    assert fetch(desk.book.alerts.read(), "symbol") == ["B"]
+
+    desk.admit("A")
+    assert fetch(desk.book.alerts.read(), "symbol") == ["A"]
+    assert fetch(desk.book.member_notices.read(), "symbol", "change_kind") == [
+        ("A", "raised"), ("A", "withdrawn"), ("B", "raised"), ("B", "withdrawn"),
+    ]
+
+
 @pytest.mark.parametrize("max_named", [0, 2, 9])
 def test_the_wanted_bars_are_the_same_however_many_are_picked_in_the_scan(spark, max_named):
     pairs = "symbol string, period string"
@@ -132,3 +166,14 @@ def test_the_periods_in_reach_are_those_of_the_bars_in_reach(spark):
             expected |= {(symbol, p) for p in periods[max(place - reach, 0) : place + reach + 1]}
     schema = "symbol string, period string, n_bars bigint, first_change int, last_change int"
     assert fetch(periods_in_reach(frame(spark, schema, counts), reach)) == sorted(expected)
+
+
+def test_the_periods_since_a_start_are_its_own_and_those_of_the_bars_just_before(spark):
+    chance, reach, counts, expected = random.Random(61), 5, [], set()
+    for symbol in map(str, range(300)):
+        start, *periods = chance.choices("abcdefghijklmnop", k=chance.randint(2, 40))
+        counts += [(symbol, period, periods.count(period), start) for period in set(periods)]
+        n_earlier = sum(period < start for period in periods)
+        expected |= {(symbol, period) for period in sorted(periods)[max(n_earlier - reach, 0) :]}
+    counts = frame(spark, "symbol string, period string, n_bars bigint, start string", counts)
+    assert fetch(periods_since(counts, counts.start, reach)) == sorted(expected)

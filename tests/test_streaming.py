@@ -305,6 +305,16 @@ def test_a_correction_withdraws_its_alert(feed, landing):
     assert prices.alerts(feed.lake).isEmpty()
 
 
+def test_a_symbol_that_joins_between_two_starts_gets_its_alerts_without_a_new_bar(feed, landing):
+    spike = [bar("B", number, price, 10) for number, price in enumerate([10.0, 12.0, 110.0])]
+    landing.deliver(bronze_universe=[listing("A")], bronze_prices=spike)
+    prices.start_alerts(feed).awaitTermination()
+    assert prices.alerts(feed.lake).isEmpty()
+    landing.deliver(bronze_universe=[listing("B")])
+    prices.start_alerts(feed).awaitTermination()
+    assert fetch(prices.alerts(feed.lake), "symbol", "run_date") == [("B", day(2))]
+
+
 def test_a_late_article_merges_two_bursts(feed, landing):
     def published(*hours: float) -> list[dict]:
         return [
