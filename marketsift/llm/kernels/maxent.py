@@ -46,7 +46,9 @@ _BATCH_TOKENS = 1024
 _ROWS_IN_CACHE = 768
 _WORDS_AT_ONCE = 16_384
 _CACHE_LINES = 128
-_LOW_HALF = 2**32 - 1
+
+# Within this bound single precision neither overflows nor rounds a chance to zero.
+_MAX_LOGIT = np.float32(30)
 
 # The end of a text is counted and placed like a word, under a spelling that no word has.
 END = ""
@@ -111,7 +113,9 @@ class _Questions:
         for places in np.array_split(tokens.places, 1 + len(tokens.places) // _WORDS_AT_ONCE):
             owners, *path = classes.paths(places)
             depths.append(np.bincount(owners))
-            steps.append(np.column_stack(path).astype(narrow)[owners.argsort(stable=True)])
+            # NumPy fetches rows of four numbers much faster than rows of three.
+            padded = np.column_stack([*path, np.zeros_like(owners)]).astype(narrow)
+            steps.append(padded.take(owners.argsort(stable=True), axis=0))
         offsets = offsets_of(np.concatenate(depths))
         self._spans = np.column_stack([offsets[:-1], np.diff(offsets)]).astype(np.int32)
         self._tokens, self._steps = tokens, np.concatenate(steps)
@@ -119,14 +123,32 @@ class _Questions:
     def of(self, batch: np.ndarray | slice, n_rows: int) -> tuple[np.ndarray, ...]:
         """Per question of a batch: its token, its answer, its class's run and its active rows."""
         starts, depths = self._spans.take(self._tokens.words[batch], axis=0).T
-        classes, answers, runs = self._steps.take(ranges(starts, depths), axis=0).T
-        tokens = np.repeat(np.arange(len(depths)), depths)
+        tokens = np.arange(len(depths)).repeat(depths)
+        steps = (starts + depths - depths.cumsum()).take(tokens) + np.arange(len(tokens))
+        classes, answers, runs, _ = self._steps.take(steps, axis=0).T.astype(np.intp, order="C")
         features = mix((self._tokens.contexts[batch] & _FEATURE_MASKS) ^ _FEATURE_SEEDS)
-        rows = (features.take(tokens, axis=1) ^ mix(classes.astype(np.uint64))) * GOLDEN_GAMMA
+        rows = features.take(tokens, axis=1, mode="clip")
+        rows ^= mix(classes.view(np.uint64))
+        rows *= GOLDEN_GAMMA
         rows >>= 65 - n_rows.bit_length()
         return tokens, answers, runs, rows.view(np.intp)
 
 
+class _Room:
+    """Arrays that all batches work in, so that they stay in the processor's cache."""
+
+    def __init__(self, width: int):
+        self.total, self.term = _aligned(_ROWS_IN_CACHE, width), _aligned(_ROWS_IN_CACHE, width)
+        self._table = _aligned(0, width)
+
+    def table(self, n_questions: int) -> np.ndarray:
+        """A row for each question, and then for each active row that several of them may share."""
+        n_rows = n_questions + n_questions * len(FEATURES) // 2
+        if len(self._table) < n_rows:
+            self._table = _aligned(n_rows, self._table.shape[1])
+        return self._table
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """The words' ``classes``, hashed ``weights``, and how often each row was trained on.
@@ -140,52 +162,50 @@ class MaxEnt:
     visits: np.ndarray
 
     def _copy(self) -> Self:
-        """A copy whose rows begin where cache lines do, which makes them quicker to read."""
-        room = np.empty(self.weights.nbytes + _CACHE_LINES, np.uint8)
-        weights = np.ndarray(self.weights.shape, np.float32, room, -room.ctypes.data % _CACHE_LINES)
+        weights = _aligned(*self.weights.shape)
         weights[:] = self.weights
         return replace(self, weights=weights, visits=self.visits.copy())
 
-    def _odds(self, runs: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The odds of all answers to each question."""
-        odds = np.empty((len(runs), self.weights.shape[1]), np.float32)
+    def _odds(self, runs: np.ndarray, rows: np.ndarray, room: _Room) -> np.ndarray:
+        """The odds of all answers to each question, which head the room's table."""
+        odds = room.table(len(runs))[: len(runs)]
         for start in range(0, len(runs), _ROWS_IN_CACHE):
             part = slice(start, start + _ROWS_IN_CACHE)
-            logits = self.weights.take(rows[0, part], axis=0)
+            logits = _fetch(self.weights, rows[0, part], room.total)
             for active in rows[1:, part]:
-                logits += self.weights.take(active, axis=0)
-            # Within these bounds single precision neither overflows nor rounds a chance to zero.
-            logits.clip(-30, 30, out=logits)
-            logits += self.classes.log_shares.take(runs[part], axis=0)
+                logits += _fetch(self.weights, active, room.term)
+            logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+            logits += _fetch(self.classes.log_shares, runs[part], room.term)
             np.exp(logits, out=odds[part])
         return odds
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The log10 probability of each token after its context."""
         questions, result = _Questions(self.classes, tokens), np.empty(len(tokens.words))
-        copy = self._copy()
+        copy, room = self._copy(), _Room(self.weights.shape[1])
         for start in range(0, len(result), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             askers, answers, runs, rows = questions.of(batch, len(self.weights))
-            odds = copy._odds(runs, rows)
+            odds = copy._odds(runs, rows, room)
             chosen = odds.ravel()[_cells(odds, answers)] / _totals(odds)
             result[batch] = np.bincount(askers, np.log10(chosen, dtype=np.float64))
         return result
 
-    def _descend(self, errors: np.ndarray, rows: np.ndarray, learning_rate: float) -> None:
-        """Take one gradient step, in place, given the errors of a batch's questions."""
-        touched, n_visits, sources, sums = _sums_by_row(rows, errors)
+    def _descend(self, rows: np.ndarray, learning_rate: float, room: _Room) -> None:
+        """Take one gradient step, in place, on the errors that head the room's table."""
+        sums = room.table(rows.shape[1])
+        touched, n_visits, sources = _sums_by_row(rows, len(self.weights), sums)
         self.visits[touched] = visits = self.visits.take(touched) + n_visits
         # Steps shrink as a row matures, and never overshoot when many tokens pull on it at once.
-        stiffness = np.sqrt(visits) / learning_rate + n_visits * (len(FEATURES) / 4)
-        rates = -1 / stiffness.astype(np.float32)[:, None]
+        maturity = np.sqrt(visits.astype(np.float32))
+        rates = -1 / (maturity / learning_rate + n_visits * (len(FEATURES) / 4))[:, None]
         whole_rows = self.weights.view(f"V{self.weights.strides[0]}")
         for start in range(0, len(touched), _ROWS_IN_CACHE):
             part = slice(start, start + _ROWS_IN_CACHE)
-            moved = sums.take(sources[part], axis=0)
+            moved = _fetch(sums, sources[part], room.total)
             moved *= rates[part]
-            moved += self.weights.take(touched[part], axis=0)
-            whole_rows.put(touched[part], moved.view(whole_rows.dtype))
+            moved += _fetch(self.weights, touched[part], room.term)
+            whole_rows.put(touched[part], moved.view(whole_rows.dtype), mode="clip")
 
     def learn_into(self, update: np.ndarray, tokens: Tokens, learning_rate: float) -> None:
         """Train a copy on all tokens of a shard, in random order, and add what it learned.
@@ -193,14 +213,15 @@ class MaxEnt:
         A row of ``update`` has the change of its weights times its visits, and then the visits.
         """
         questions, copy = _Questions(self.classes, tokens), self._copy()
+        room = _Room(self.weights.shape[1])
         order = np.random.default_rng(0).permutation(np.arange(len(tokens.words), dtype=np.uint32))
         for start in range(0, len(order), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS].astype(np.intp)
             _, answers, runs, rows = questions.of(batch, len(self.weights))
-            errors = copy._odds(runs, rows)
+            errors = copy._odds(runs, rows, room)
             errors *= 1 / _totals(errors)[:, None]
             errors.ravel()[_cells(errors, answers)] -= 1
-            copy._descend(errors, rows, learning_rate)
+            copy._descend(rows, learning_rate, room)
         visits = (copy.visits - self.visits).astype(np.float32)
         changes = np.subtract(copy.weights, self.weights, out=copy.weights)
         changes *= visits[:, None]
@@ -231,19 +252,42 @@ def _totals(odds: np.ndarray) -> np.ndarray:
     return odds @ np.ones(odds.shape[1], np.float32)
 
 
-def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct active rows, how many questions have each, and where in a table their sum is.
+def _aligned(n_rows: int, width: int) -> np.ndarray:
+    """An empty table whose rows begin where cache lines do, which makes them quicker to read."""
+    space = np.empty(4 * n_rows * width + _CACHE_LINES, np.uint8)
+    return np.ndarray((n_rows, width), np.float32, space, -space.ctypes.data % _CACHE_LINES)
+
+
+def _fetch(table: np.ndarray, rows: np.ndarray, into: np.ndarray) -> np.ndarray:
+    """Copy some rows to the head of another table. Clipping spares NumPy a copy in between."""
+    return table.take(rows, axis=0, out=into[: len(rows)], mode="clip")
+
+
+def _sums_by_row(rows: np.ndarray, n_rows: int, table: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct active rows, how many questions have each, and where in the table their sum is.
 
-    Most rows have one question, whose own values are that sum and need not be moved.
+    The questions' values head the table. Most rows have one question, whose own values are that sum
+    and need not be moved; the other sums are written below.
     """
-    entries = np.sort((rows << 32) | np.arange(len(values)), axis=None)
-    row, question = entries >> 32, entries & _LOW_HALF
+    values, free = table[: rows.shape[1]], table[rows.shape[1] :]
+    bits = len(values).bit_length()
+    entries = rows.astype(np.min_scalar_type((n_rows << bits) - 1)) << bits
+    entries |= np.arange(len(values), dtype=entries.dtype)
+    entries = entries.ravel()
+    entries.sort()
+    row, question = entries >> bits, entries & (2**bits - 1)
     runs = run_offsets(row)
-    starts, lengths = runs[:-1], np.diff(runs)
-    sources, shared = question.take(starts), np.flatnonzero(lengths > 1)
-    terms = values.take(question.take(ranges(starts[shared], lengths[shared])), axis=0)
-    sources[shared] = len(values) + np.arange(len(shared))
+    starts, lengths = runs[:-1], runs[1:] - runs[:-1]
+    sources = question.take(starts).astype(np.intp)
+
+    twice, often = np.flatnonzero(lengths == 2), np.flatnonzero(lengths > 2)
+    pairs = _fetch(values, sources.take(twice), free)
+    pairs += values.take(question.take(starts.take(twice) + 1), axis=0)
+    n_terms = lengths.take(often)
+    terms = values.take(question.take(ranges(starts.take(often), n_terms)), axis=0)
     # NumPy adds up such runs one column at a time, and so twice as fast as complex numbers.
-    paired = terms if terms.shape[1] % 2 else terms.view(np.complex64)
-    sums = np.add.reduceat(paired, offsets_of(lengths[shared])[:-1]).view(np.float32)
-    return row.take(starts), lengths, sources, np.concatenate([values, sums])
+    lanes = terms if terms.shape[1] % 2 else terms.view(np.complex64)
+    sums = free[len(twice) : len(twice) + len(often)].view(lanes.dtype)
+    np.add.reduceat(lanes, n_terms.cumsum() - n_terms, out=sums)
+    sources[np.concatenate([twice, often])] = len(values) + np.arange(len(twice) + len(often))
+    return row.take(starts).astype(np.intp), lengths.astype(np.float32), sources
