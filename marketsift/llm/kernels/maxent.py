@@ -100,7 +100,7 @@ class Tokens:
         codes = unpacked(shard["codes"])[words]
         contexts = np.zeros((len(words), 2), "<u4")
         contexts[1:, 0] = codes[:-1]
-        contexts[2:, 1] = codes[:-2] * (words[1:-1] != 0)
+        np.multiply(codes[:-2], words[1:-1] != 0, out=contexts[2:, 1])
         return cls(words, contexts.view("<u8").ravel(), unpacked(shard["places"]).astype(np.int64))
 
 
@@ -207,14 +207,11 @@ class MaxEnt:
             moved += _fetch(self.weights, touched[part], room.term)
             whole_rows.put(touched[part], moved.view(whole_rows.dtype), mode="clip")
 
-    def learn_into(self, update: np.ndarray, tokens: Tokens, learning_rate: float) -> None:
-        """Train a copy on all tokens of a shard, in random order, and add what it learned.
-
-        A row of ``update`` has the change of its weights times its visits, and then the visits.
-        """
+    def trained_on(self, tokens: Tokens, learning_rate: float) -> Self:
+        """A copy that has learned from all tokens of a shard, in random order."""
         questions, copy = _Questions(self.classes, tokens), self._copy()
-        room = _Room(self.weights.shape[1])
-        order = np.random.default_rng(0).permutation(np.arange(len(tokens.words), dtype=np.uint32))
+        room, order = _Room(self.weights.shape[1]), np.arange(len(tokens.words), dtype=np.uint32)
+        np.random.default_rng(0).shuffle(order)
         for start in range(0, len(order), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS].astype(np.intp)
             _, answers, runs, rows = questions.of(batch, len(self.weights))
@@ -222,6 +219,13 @@ class MaxEnt:
             errors *= 1 / _totals(errors)[:, None]
             errors.ravel()[_cells(errors, answers)] -= 1
             copy._descend(rows, learning_rate, room)
+        return copy
+
+    def add_change(self, update: np.ndarray, copy: Self) -> None:
+        """Add what a trained copy has learned, which uses the copy up.
+
+        A row of ``update`` has the change of its weights times its visits, and then the visits.
+        """
         visits = (copy.visits - self.visits).astype(np.float32)
         changes = np.subtract(copy.weights, self.weights, out=copy.weights)
         changes *= visits[:, None]

@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marketsift.llm.kernels import vocabularies
@@ -64,25 +64,34 @@ class LanguageModel:
     n_distinct: int
 
 
-def _training_shards(docs: DataFrame, training: MaxEntTraining) -> DataFrame:
-    """Store the texts' tokens in shards, each with the ``step`` that learns from it."""
-    text = F.col("text").cast("string")
-    n_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length(text)) + 1)).first()[0] or 0
-    n_shards = training.steps * (n_bytes // (training.steps * training.shard_bytes) + 1)
+def _shard_schema(docs: DataFrame) -> str:
+    id_type = docs.select("doc_id").schema[0].dataType.simpleString()
+    return f"shard bigint, doc_ids array<{id_type}>, {SHARD}"
 
-    def encode(texts: pa.Table) -> pa.Table:
-        in_order = texts.sort_by("draw")["text"].combine_chunks()
-        shard = encode_shard(in_order, shard=texts["shard"][0].as_py())
+
+def _drawn_shards(docs: DataFrame, is_held_out: Column, training: MaxEntTraining) -> DataFrame:
+    """Store the texts' tokens in shards, each with the ``step`` that learns from it, if any."""
+    text, held_out = F.col("text").cast("string"), is_held_out.eqNullSafe(True).alias("held_out")
+    rows = docs.select("doc_id", text, F.xxhash64("doc_id", text).alias("draw"), held_out)
+    size = F.zeroifnull(F.octet_length("text")) + 1
+    n_bytes = dict(rows.groupBy("held_out").agg(F.sum(size)).collect())
+    n_per_step = n_bytes.get(False, 0) // (training.steps * training.shard_bytes) + 1
+    learned = F.pmod("draw", F.lit(training.steps * n_per_step))
+    set_aside = -1 - F.pmod("draw", F.lit(n_bytes.get(True, 0) // training.shard_bytes + 1))
+
+    def encode(drawn: pa.Table) -> pa.Table:
+        doc_ids, texts = (c.combine_chunks() for c in drawn.sort_by("draw").columns[:2])
+        shard = encode_shard(texts, shard=drawn["shard"][0].as_py(), doc_ids=doc_ids)
         release_memory()
         return pa.table(shard)
 
     encoded = (
-        docs.select(text.alias("text"), F.xxhash64("doc_id", text).alias("draw"))
-        .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+        rows.withColumn("shard", F.when(F.col("held_out"), set_aside).otherwise(learned))
         .groupBy("shard")
-        .applyInArrow(encode, f"shard bigint, {SHARD}")
+        .applyInArrow(encode, _shard_schema(docs))
     )
-    return materialize_by(encoded.withColumn("step", F.col("shard") % training.steps), "shard")
+    step = F.when(F.col("shard") >= 0, F.col("shard") % training.steps)
+    return materialize_by(encoded.withColumn("step", step), "shard")
 
 
 def _with_places(counts: DataFrame, first_places: pa.Table) -> DataFrame:
@@ -142,25 +151,25 @@ def _mix_in(model: MaxEnt, stored: DataFrame, learning_rate: float) -> None:
         update, n_shards = np.zeros((n_rows, width + 1), np.float32), 0
         release_memory()
         for shard in (row for batch in batches for row in batch.to_struct_array()):
-            shared.value.learn_into(update, Tokens.of(shard), learning_rate)
+            start = shared.value
+            start.add_change(update, start.trained_on(Tokens.of(shard), learning_rate))
             n_shards += 1
             release_memory()
         if n_shards:
             part = TaskContext.get().partitionId()
             yield from to_blocks(part, update, _ROWS_PER_BLOCK * (width + 1))
 
-    changes = fetch_sums(stored.mapInArrow(train, BLOCKS), partial(mean_changes, width=width))
+    updates = stored.select("tokens", "codes", "places").mapInArrow(train, BLOCKS)
+    changes = fetch_sums(updates, partial(mean_changes, width=width))
     shared.destroy()
     for start, block in read_blocks(changes, np.float32):
         model.move(start, block)
 
 
-def fit_language_model(
-    docs: DataFrame, training: MaxEntTraining = MaxEntTraining()
-) -> LanguageModel:
-    """Count and learn from every token of every row. A null text has just an end."""
-    spark, stored = docs.sparkSession, _training_shards(docs, training)
-    counts = _in_buckets(stored)[0].applyInArrow(vocabularies.count_words, vocabularies.COUNTS)
+def _fit(stored: DataFrame, training: MaxEntTraining) -> tuple[LanguageModel, DataFrame]:
+    """Count and learn from the shards that have a step, and look up the words of all."""
+    spark, learned = stored.sparkSession, stored.where(F.isnotnull("step"))
+    counts = _in_buckets(learned)[0].applyInArrow(vocabularies.count_words, vocabularies.COUNTS)
     counts = materialize(counts)
     if counts.isEmpty():
         # The end needs a place even in a model of no texts.
@@ -182,32 +191,12 @@ def fit_language_model(
     for step in range(training.steps):
         _mix_in(model.maxent, placed.where(F.col("step") == step), training.learning_rate)
         release_driver_memory(spark)
-    return model
-
-
-def score_texts(
-    docs: DataFrame, model: LanguageModel, shard_bytes: int = MaxEntTraining.shard_bytes
-) -> DataFrame:
-    """Give each row's ``doc_id`` and the log10 probabilities of its whole text, however long.
-
-    ``score`` is that of the model. ``base_score``, a yardstick, is that of unigram counts plus one.
-    ``n_tokens`` includes the end, and ``n_known`` counts the tokens that training has seen. A null
-    text is empty. A model of no texts knows no token and still gives finite scores. Every row,
-    repeated or not, gives one row, so an empty table gives none; other columns are ignored.
-    """
+    return model, placed
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for number, texts in enumerate(shards(batches, shard_bytes), first):
-            yield encode_shard(texts["text"], shard=number, doc_ids=texts["doc_id"])
-            release_memory()
 
-    # The shards' numbers are safe from repeated tasks, because they are read only once stored.
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    encoded = texts.mapInArrow(encode, f"shard bigint, doc_ids array<{id_type}>, {SHARD}")
-    placed = _looked_up(materialize_by(encoded, "shard"), model)
-    shared = share(docs.sparkSession, model.maxent)
+def _scores(placed: DataFrame, model: LanguageModel) -> DataFrame:
+    id_type = placed.schema["doc_ids"].dataType.elementType.simpleString()
+    shared = share(placed.sparkSession, model.maxent)
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
 
     def score_shard(shard: pa.StructScalar) -> pa.RecordBatch:
@@ -230,3 +219,45 @@ def score_texts(
     return placed.mapInArrow(
         score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
     )
+
+
+def fit_language_model(
+    docs: DataFrame, training: MaxEntTraining = MaxEntTraining()
+) -> LanguageModel:
+    """Count and learn from every token of every row. A null text has just an end."""
+    return _fit(_drawn_shards(docs, F.lit(False), training), training)[0]
+
+
+def score_texts(
+    docs: DataFrame, model: LanguageModel, shard_bytes: int = MaxEntTraining.shard_bytes
+) -> DataFrame:
+    """Give each row's ``doc_id`` and the log10 probabilities of its whole text, however long.
+
+    ``score`` is that of the model. ``base_score``, a yardstick, is that of unigram counts plus one.
+    ``n_tokens`` includes the end, and ``n_known`` counts the tokens that training has seen. A null
+    text is empty. A model of no texts knows no token and still gives finite scores. Every row,
+    repeated or not, gives one row, so an empty table gives none; other columns are ignored.
+    """
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, texts in enumerate(shards(batches, shard_bytes), first):
+            yield encode_shard(texts["text"], shard=number, doc_ids=texts["doc_id"])
+            release_memory()
+
+    # The shards' numbers are safe from repeated tasks, because they are read only once stored.
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    stored = materialize_by(texts.mapInArrow(encode, _shard_schema(docs)), "shard")
+    return _scores(_looked_up(stored, model), model)
+
+
+def fit_and_score(
+    docs: DataFrame, is_held_out: Column, training: MaxEntTraining = MaxEntTraining()
+) -> tuple[LanguageModel, DataFrame]:
+    """Learn from all rows but those for which ``is_held_out`` is true, and score every row.
+
+    The results, for odd rows and empty tables too, are those of ``fit_language_model`` followed by
+    ``score_texts``, but each text is split, stored and looked up once instead of twice.
+    """
+    model, placed = _fit(_drawn_shards(docs, is_held_out, training), training)
+    return model, _scores(placed, model)

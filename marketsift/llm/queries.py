@@ -148,8 +148,8 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train the language model on six sevenths of the documents, and score each with it."""
     docs, held_out = read_table(spark, folder, "documents"), is_held_out(7, 2)
-    model = language_model.fit_language_model(docs.where(~held_out))
-    return language_model.score_texts(docs, model).select(
+    model, scores = language_model.fit_and_score(docs, held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -10,11 +10,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marketsift.llm import queries
 from marketsift.llm.kernels.arrays import GOLDEN_GAMMA, mix
 from marketsift.llm.kernels.maxent import END, FEATURES, Tokens, word_codes
-from marketsift.llm.language_model import MaxEntTraining, fit_language_model, score_texts
+from marketsift.llm.language_model import (
+    MaxEntTraining,
+    fit_and_score,
+    fit_language_model,
+    score_texts,
+)
 from tests.builders import fetch
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns, words_of
 
@@ -150,6 +156,16 @@ def test_every_token_is_trained_on_once_however_the_rows_are_partitioned(spark,
     assert again.visits.sum() == len(FEATURES) * n_questions
 
 
+def test_held_out_rows_are_scored_in_the_same_pass_and_teach_nothing(spark, corpus, model):
+    rows = [*corpus, *enumerate([*ODD_TEXTS, "never seen", PHRASE, f"{PHRASE} " * 500], 1_000)]
+    docs = with_clashing_columns(documents(spark, rows))
+    again, scores = fit_and_score(docs, F.col("doc_id") >= 1_000, SMALL)
+    assert again.maxent.weights == pytest.approx(model.maxent.weights, abs=1e-6)
+    for found, expected in zip(fetch(scores), fetch(score_texts(docs, model)), strict=True):
+        assert found[:3] == expected[:3]
+        assert found[3:] == pytest.approx(expected[3:], rel=1e-5)
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     empty = fit_language_model(documents(spark, []), SMALL)
     ((*counts, score),) = fetch(score_texts(documents(spark, [(1, "two words")]), empty))
