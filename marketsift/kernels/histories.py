@@ -20,6 +20,8 @@ CLIPPED_SCHEMA = """
     clean_mean double, clean_std double, raw_std double
 """
 
+BAR_NO = "_bar_no"
+
 _CELLS_PER_BLOCK = 50_000
 
 
@@ -79,6 +81,33 @@ def extend_histories(
     return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
 
+def extend_bars(
+    batches: Iterable[pa.StructArray],
+    order: str,
+    statistics: Mapping[str, Statistic],
+    lagged: Mapping[str, str],
+) -> Iterator[pa.StructArray]:
+    """Give the lagged fields and statistics of bars that arrive history by history, oldest first.
+
+    ``BAR_NO`` numbers each history's bars from 1. A batch may end anywhere, so the bars that the
+    next one can still see are carried over to it.
+    """
+    names = list({**lagged, **statistics})
+    reach = max([1, *(statistic.span.oldest for statistic in statistics.values())])
+    carried = []
+    for batch in filter(len, batches):
+        bars = pa.concat_arrays([*carried, batch])
+        numbers = bars.field(BAR_NO).to_numpy()
+        starts = np.flatnonzero(np.diff(numbers) != 1) + 1
+        if (numbers[starts] != 1).any():
+            raise ValueError("the bars of a history did not arrive together and in order")
+        offsets = [0, *starts.tolist(), len(bars)]
+        histories = pa.ListArray.from_arrays(offsets, bars)
+        extended = extend_histories(histories, order, statistics, lagged).flatten()[-len(batch) :]
+        yield pa.StructArray.from_arrays([extended.field(name) for name in names], names)
+        carried = [bars[max(offsets[-2], len(bars) - reach) :]]
+
+
 def replay_histories(
     batches: Iterable[pa.RecordBatch],
     dates_as_of: Mapping[dt.date, Sequence[dt.date]],

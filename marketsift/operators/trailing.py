@@ -4,13 +4,13 @@ Spans count bars, not days, and use whatever shorter history exists. A null keep
 span but is skipped, and a span without values gives null.
 
 Spark's sliding window frames aggregate the whole frame again for every row, some 900 updates per
-bar for the standard features. ``with_trailing`` has Spark gather each symbol's history instead,
+bar for the standard features. ``with_trailing`` has Spark sort each symbol's history instead,
 and slides over it with NumPy, which is several times faster. ``at_last_bar`` needs one frame per
 symbol only, so it uses Spark's own aggregates.
 """
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketsift.functions import named, numeric
 from marketsift.kernels import histories as kernels
-from marketsift.kernels.histories import Span, Statistic
+from marketsift.kernels.histories import BAR_NO, Span, Statistic
 
 ALL_EARLIER = Span(oldest=2**31, newest=1)
 
@@ -87,14 +87,17 @@ def _histories(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(history.alias("history"))
 
 
-def _extended_bar(
+def _added_types(
     bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]
-) -> str:
-    types = dict(bars.drop("symbol").dtypes)
-    types |= (
+) -> dict[str, str]:
+    types = dict(bars.dtypes)
+    return (
         {name: types[column] for name, column in lagged.items()}
         | dict.fromkeys(statistics, "double")
     )
+
+
+def _schema(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
@@ -107,15 +110,25 @@ def with_trailing(
     """Add a column per statistic to bars that are unique in ``symbol`` and the date ``order``.
 
     ``lagged`` names further columns to add, each with the column whose previous value it holds.
-    A history has at most one bar per day, so no symbol's can outgrow a task.
+    Python holds one Arrow batch of bars and the end of one history, however large the task is.
     """
     lagged = lagged or {}
-
-    @F.arrow_udf(f"array<struct<{_extended_bar(bars, statistics, lagged)}>>")
-    def extend_histories(histories: pa.Array) -> pa.Array:
-        return kernels.extend_histories(histories, order, statistics, lagged)
-
-    return _histories(bars).select("symbol", F.inline(extend_histories("history")))
+    added = _added_types(bars, statistics, lagged)
+    measured = (column for statistic in statistics.values() for column in statistic.columns)
+    inputs = F.struct(*dict.fromkeys([BAR_NO, order, *lagged.values(), *measured]))
+
+    @F.arrow_udf(_schema(added))
+    def extend_bars(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return kernels.extend_bars(batches, order, statistics, lagged)
+
+    bar_no = F.row_number().over(Window.partitionBy("symbol").orderBy(order))
+    return (
+        bars.select("symbol", *bars.drop("symbol").columns, bar_no.alias(BAR_NO))
+        # A result depends on the rows before it, so Spark must not move later filters ahead of it.
+        .withColumn("_added", extend_bars.asNondeterministic()(inputs))
+        .withColumns({name: F.col("_added")[name] for name in added})
+        .drop(BAR_NO, "_added")
+    )
 
 
 def as_they_stood(
@@ -131,7 +144,8 @@ def as_they_stood(
     replay = partial(
         kernels.replay_histories, dates_as_of=dates_as_of, statistics=statistics, lagged=lagged
     )
-    schema = f"symbol string, as_of date, {_extended_bar(versions, statistics, lagged)}"
+    types = dict(versions.drop("symbol").dtypes) | _added_types(versions, statistics, lagged)
+    schema = f"symbol string, as_of date, {_schema(types)}"
     # Lists do not shrink when they are combined, so build each once, after the shuffle.
     return _histories(versions.repartition("symbol")).mapInArrow(replay, schema)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketsift.kernels import histories as kernels
 from marketsift.operators import trailing
-from tests.builders import day, frame
+from tests.builders import day, fetch, frame
 from tests.comparison import assert_same_rows
 
 PLAIN_VERSIONS = {
@@ -140,3 +140,29 @@ def test_both_operators_agree_with_window_frames(spark, set_option):
         .drop("next")
     )
     assert_same_rows(trailing.at_last_bar(bars, specs, {"last": "carried"}), last_bars)
+
+
+def many_histories(spark):
+    rows = [(f"S{n}", day(number), float(n + number)) for n in range(40) for number in range(30)]
+    return frame(spark, "symbol string, date date, x double", rows)
+
+
+def bars_held(span: kernels.Span) -> dict[str, kernels.Statistic]:
+    """A statistic that tells how many bars were in memory when it was computed."""
+    held = kernels.Statistic(lambda start, stop, x: np.full(len(start), len(x) * 1.0), ("x",), span)
+    return {"held": held}
+
+
+def test_python_holds_a_batch_of_bars_not_of_histories(spark, set_option):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    rows = trailing.with_trailing(many_histories(spark), bars_held(trailing.before(9)))
+    assert max(fetch(rows, "held")) <= 50 + 9
+
+
+def test_neither_batch_ends_nor_later_filters_hide_earlier_bars(spark, set_option):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    specs = {"mean": trailing.mean("x", trailing.before(9)), "all": trailing.decayed_mean("x", 0.9)}
+    rows = trailing.with_trailing(many_histories(spark), specs, lagged={"last": "x"})
+    assert fetch(rows.where(F.col("date") == day(29)), "last", "mean", "all") == [
+        (n + 28, n + 24, pytest.approx(n + 28 - 9 * (1 - 0.9**28))) for n in range(40)
+    ]
