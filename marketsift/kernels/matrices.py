@@ -8,7 +8,11 @@ import pyarrow.compute as pc
 
 MATCH_SCHEMA = "symbol string, peer_symbol string, similarity double"
 
-_SEEKERS_PER_PRODUCT = 256
+_CELLS_PER_PRODUCT = 2**20
+_MAX_PENDING_MATCHES = 2**18
+
+# Two products of the same profiles may differ in their last digits.
+_TIE = 1e-12
 
 
 def _matrix(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -34,29 +38,81 @@ def hyperplane_buckets(profiles: pa.Array, tables: range, n_planes: int) -> pa.A
     return pa.FixedSizeListArray.from_arrays(flat, len(tables)).cast(pa.list_(pa.int64()))
 
 
+def list_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold consecutive rows of a ``symbol`` into one, with a list of their ``buckets``."""
+    for batch in filter(len, batches):
+        offsets = [0, *pc.run_end_encode(batch["symbol"]).run_ends.to_pylist()]
+        kept = batch.select([name for name in batch.schema.names if name != "bucket"])
+        columns = dict(zip(kept.schema.names, kept.take(offsets[:-1]).columns, strict=True))
+        buckets = pa.ListArray.from_arrays(offsets, batch["bucket"])
+        yield pa.record_batch(columns | {"buckets": buckets})
+
+
+def _members(buckets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the distinct buckets, the numbers of their rows end to end, and each bucket's bounds."""
+    listed = np.asarray(pc.list_flatten(buckets))
+    names, sizes = np.unique(listed, return_counts=True)
+    rows = np.arange(len(buckets), dtype=np.int32).repeat(pc.list_value_length(buckets))
+    return names, rows[listed.argsort()], np.append(0, sizes.cumsum())
+
+
+def _meetings(seekers: pa.Table, candidates: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give the rows of seekers and of candidates that share a bucket, a crowded one in parts."""
+    asked, seeking, seeker_bounds = _members(seekers["buckets"])
+    filled, offered, bounds = _members(candidates["buckets"])
+    _, *shared = np.intersect1d(asked, filled, assume_unique=True, return_indices=True)
+    for one, other in zip(*shared, strict=True):
+        rows = seeking[seeker_bounds[one] : seeker_bounds[one + 1]]
+        columns = offered[bounds[other] : bounds[other + 1]]
+        step = max(1, _CELLS_PER_PRODUCT // len(columns))
+        for first in range(0, len(rows), step):
+            yield rows[first : first + step], columns
+
+
+def _leading(matches: list[tuple], n_peers: int) -> tuple[np.ndarray, ...]:
+    """Of arrays of seeker, peer and similarity keep each seeker's best peers, and rank them."""
+    seeker, peer, similarity = map(np.concatenate, zip(*matches, strict=True))
+    _, distinct = np.unique((seeker.astype(np.int64) << 32) + peer, return_index=True)
+    order = distinct[np.lexsort((-similarity[distinct], seeker[distinct]))]
+    rank = np.arange(len(order)) - np.searchsorted(seeker[order], seeker[order]) + 1
+    kept = order[rank <= n_peers]
+    return seeker[kept], peer[kept], similarity[kept], rank[rank <= n_peers]
+
+
 def best_matches(seekers: pa.Table, candidates: pa.Table, n_peers: int) -> pa.Table:
-    """Find each seeker's most similar candidates: at least ``n_peers``, never the seeker itself."""
-    wanted = min(n_peers + 1, candidates.num_rows)
+    """Find each seeker's most similar candidates in its ``buckets``, never the seeker itself.
+
+    They are at least the ``n_peers`` best of those that reach its ``to_beat``, which may be null.
+    """
+    if not seekers.num_rows or not candidates.num_rows:
+        return pa.table({})
     seeking, offered = _matrix(seekers["profile"]), _matrix(candidates["profile"])
-    peers, similarities = [], []
-    for first in range(0, len(seeking), _SEEKERS_PER_PRODUCT):
-        products = seeking[first : first + _SEEKERS_PER_PRODUCT] @ offered.T
-        best = np.argpartition(products, -wanted, axis=1)[:, -wanted:]
-        peers.append(best.ravel())
-        similarities.append(np.take_along_axis(products, best, axis=1).ravel())
+    symbols = pc.unique(candidates["symbol"]).sort()
+    peer_no = np.asarray(pc.index_in(candidates["symbol"], symbols))
+    to_beat = np.asarray(pc.fill_null(seekers["to_beat"], -np.inf)) - _TIE
+    wanted = n_peers + 1
+    found, n_pending = [], 0
+    for rows, columns in _meetings(seekers, candidates):
+        products = seeking.take(rows, axis=0) @ offered.take(columns, axis=0).T
+        row, column = np.nonzero(products >= to_beat.take(rows)[:, None])
+        if len(row) > wanted * len(rows):
+            row = np.arange(len(rows)).repeat(wanted)
+            column = np.argpartition(products, -wanted, axis=1)[:, -wanted:].ravel()
+        if len(row):
+            found.append((rows[row], peer_no[columns[column]], products[row, column]))
+            n_pending += len(row)
+        if n_pending > _MAX_PENDING_MATCHES:
+            seeker, peer, similarity, rank = _leading(found, wanted)
+            np.maximum.at(to_beat, seeker[rank == wanted], similarity[rank == wanted] - _TIE)
+            found, n_pending = [(seeker, peer, similarity)], 0
+    if not found:
+        return pa.table({})
+    seeker, peer, similarity, _ = _leading(found, wanted)
     matches = pa.table(
         {
-            "symbol": seekers["symbol"].take(np.repeat(np.arange(len(seeking)), wanted)),
-            "peer_symbol": candidates["symbol"].take(np.concatenate(peers)),
-            "similarity": np.concatenate(similarities),
+            "symbol": seekers["symbol"].take(seeker),
+            "peer_symbol": symbols.take(peer),
+            "similarity": similarity,
         }
     )
     return matches.filter(pc.not_equal(matches["symbol"], matches["peer_symbol"]))
-
-
-def search_block(block: pa.Table, n_peers: int) -> pa.Table:
-    """Match the rows of a block that are marked ``is_seeker`` against the others."""
-    seekers, candidates = block.filter(pc.field("is_seeker")), block.filter(~pc.field("is_seeker"))
-    if not seekers.num_rows or not candidates.num_rows:
-        return pa.table({})
-    return best_matches(seekers, candidates, n_peers)

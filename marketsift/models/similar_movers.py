@@ -5,6 +5,9 @@ and profiles that share a bucket are compared exactly. There is one more hyperpl
 market doubles, so buckets keep their size. The chance that two profiles share a bucket follows from
 their similarity. So each symbol goes on to further tables until a peer as good as its last one
 would probably have turned up: symbols with close peers stop early, and nobody sets another's pace.
+
+A larger market needs more tables, so profiles do not travel bucket by bucket. They are dealt into a
+grid of blocks, each with the list of its buckets, and one shuffle serves all tables of a pass.
 """
 
 import logging
@@ -17,12 +20,7 @@ from pyspark.sql import functions as F
 
 from marketsift.kernels import matrices
 from marketsift.operators.ranking import top_per_group
-from marketsift.operators.skew import (
-    MAX_BROADCAST_KEYS,
-    own_or_every_shard,
-    salted_join,
-    shard_count,
-)
+from marketsift.operators.skew import MAX_BROADCAST_KEYS, every_shard, own_shard
 from marketsift.sources.files import empty_table
 from marketsift.sources.scratch import materialize
 
@@ -30,6 +28,7 @@ log = logging.getLogger(__name__)
 
 _FIRST_TABLES = 4
 _MAX_TABLES_PER_PASS = 64
+_MIN_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -39,8 +38,8 @@ class Search:
     n_peers: int = 5
     target_recall: float = 0.85
     bucket_rows: int = 64
-    candidates_per_block: int = 8_192
-    seekers_per_block: int = 65_536
+    candidates_per_block: int = 131_072
+    seekers_per_block: int = 131_072
 
 
 def _best(matches: DataFrame, n_peers: int) -> DataFrame:
@@ -72,28 +71,35 @@ def _asked_for(index: DataFrame, seekers: DataFrame) -> DataFrame:
     return index.join(F.broadcast(asked), "bucket", "left_semi")
 
 
-def _search_buckets(seekers: DataFrame, index: DataFrame, search: Search) -> DataFrame:
-    """Compare each bucket's seekers with its candidates, a crowded bucket in a grid of blocks."""
-    is_seeker = F.col("is_seeker")
-    rows = index.withColumn("is_seeker", F.lit(False)).union(
-        seekers.select(*index.columns, F.lit(True))
+def _count_blocks(rows: DataFrame, symbols_per_block: int) -> int:
+    n_symbols = rows.select("symbol").distinct().count()
+    return max(math.ceil(n_symbols / symbols_per_block), min(n_symbols, _MIN_BLOCKS), 1)
+
+
+def _in_blocks(rows: DataFrame, n_blocks: int, n_partners: int) -> DataFrame:
+    """Deal profiles with their ``buckets`` into blocks, and repeat each per ``partner`` block."""
+    schema = f"{rows.drop('bucket').schema.toDDL()}, buckets array<bigint>"
+    return (
+        rows.mapInArrow(matrices.list_buckets, schema)
+        .withColumn("block", own_shard("symbol", F.lit(n_blocks)))
+        .withColumn("partner", every_shard(F.lit(n_partners)))
     )
-    n_seekers, n_candidates = F.count_if(is_seeker), F.count_if(~is_seeker)
-    grid = materialize(
-        rows.groupBy("bucket").agg(
-            shard_count(n_seekers, search.seekers_per_block).alias("n_rows"),
-            shard_count(n_candidates, search.candidates_per_block).alias("n_columns"),
-            (n_seekers * n_candidates).alias("n_pairs"),
-        )
-    ).where(F.col("n_pairs") > 0)
-    log.info("comparing %d pairs of profiles", grid.agg(F.sum("n_pairs")).first()[0] or 0)
+
+
+def _search_buckets(seekers: DataFrame, index: DataFrame, search: Search) -> DataFrame:
+    """Compare each bucket's seekers with its candidates, within each pair of blocks."""
+    n_rows = _count_blocks(seekers, search.seekers_per_block)
+    n_columns = _count_blocks(index, search.candidates_per_block)
+    log.info("comparing %d blocks of seekers with %d of candidates", n_rows, n_columns)
+    seeking = _in_blocks(seekers.select(*index.columns, "to_beat"), n_rows, n_columns)
+    offered = _in_blocks(index, n_columns, n_rows)
     n_peers = search.n_peers
     return (
-        salted_join(rows, grid, "bucket", "symbol")
-        .withColumn("row", own_or_every_shard(~is_seeker, "symbol", "n_rows"))
-        .withColumn("column", own_or_every_shard(is_seeker, "symbol", "n_columns"))
-        .groupBy("bucket", "row", "column")
-        .applyInArrow(lambda block: matrices.search_block(block, n_peers), matrices.MATCH_SCHEMA)
+        seeking.groupBy("block", "partner")
+        .cogroup(offered.groupBy("partner", "block"))
+        .applyInArrow(
+            lambda left, right: matrices.best_matches(left, right, n_peers), matrices.MATCH_SCHEMA
+        )
     )
 
 
@@ -118,7 +124,8 @@ def similar_movers(profiles: DataFrame, search: Search = Search()) -> DataFrame:
         found = _search_buckets(seekers, index, search)
         return materialize(_best(peers.drop("peer_rank").union(found), search.n_peers))
 
-    seekers, tables = profiles.withColumn("n_tables", F.lit(math.inf)), range(_FIRST_TABLES)
+    unmatched = profiles.withColumn("to_beat", F.lit(None).cast("double"))
+    seekers, tables = unmatched.withColumn("n_tables", F.lit(math.inf)), range(_FIRST_TABLES)
     while tables:
         is_needed = F.shiftright("bucket", n_planes) < F.col("n_tables")
         peers = improved(_in_buckets(seekers, tables, n_planes).where(is_needed), tables)
@@ -126,7 +133,7 @@ def similar_movers(profiles: DataFrame, search: Search = Search()) -> DataFrame:
         needed = _tables_needed(n_planes, search.target_recall).alias("n_tables")
         seekers = (
             profiles.join(last_peers, "symbol", "left")
-            .select("symbol", "profile", needed)
+            .select("symbol", "profile", F.col("similarity").alias("to_beat"), needed)
             .where(F.col("n_tables") > tables.stop)
         )
         most = math.ceil(seekers.agg(F.max("n_tables")).first()[0] or 0)
@@ -134,7 +141,7 @@ def similar_movers(profiles: DataFrame, search: Search = Search()) -> DataFrame:
         tables = range(done, min(most, 3 * done, done + _MAX_TABLES_PER_PASS))
 
     # A symbol that is opposite to nearly all others meets too few of them, and visits every bucket.
-    lonely = materialize(profiles.join(last_peers, "symbol", "left_anti"))
+    lonely = materialize(unmatched.join(last_peers, "symbol", "left_anti"))
     if not lonely.isEmpty():
         every_bucket = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(2**n_planes - 1)))
         peers = improved(lonely.withColumn("bucket", every_bucket), range(1))

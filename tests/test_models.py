@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketsift.jobs import training
+from marketsift.kernels import matrices
 from marketsift.market import Market
 from marketsift.models import next_bar, themes, tone
 from marketsift.models import similar_movers as movers
@@ -119,6 +120,40 @@ def test_a_pass_for_few_seekers_moves_only_the_buckets_that_they_ask_for(spark,
     assert shares[0] == 1 and 0 < max(shares[1:]) < 0.25
 
 
+def test_a_profile_is_shuffled_per_pass_not_per_table(spark):
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    profiles, before = random_profiles(600), shuffled_bytes()
+    # Buckets this small take about 80 tables, which fit into four or five passes.
+    peers = similar_movers(as_frame(spark, profiles), Search(bucket_rows=4)).toPandas()
+    assert shuffled_bytes() - before < 80 * profiles.to_numpy().nbytes
+    assert recall_of(peers, profiles) >= 0.85
+
+
+def test_a_block_finds_the_best_peers_in_shared_buckets_that_reach_the_mark(monkeypatch):
+    monkeypatch.setattr(matrices, "_CELLS_PER_PRODUCT", 50)
+    monkeypatch.setattr(matrices, "_MAX_PENDING_MATCHES", 100)
+    profiles = random_profiles(80)
+    buckets = np.random.default_rng(6).integers(4, size=(80, 3)) + [0, 4, 8]
+    to_beat = [None, 0.2] * 40
+    block = pa.table(
+        [list(profiles.index), profiles.to_numpy().tolist(), buckets.tolist(), to_beat],
+        names=["symbol", "profile", "buckets", "to_beat"],
+    )
+    # The end of a batch may cut a symbol's buckets into two rows.
+    parts = [block.set_column(2, "buckets", [part.tolist()]) for part in np.hsplit(buckets, [1])]
+    found = matrices.best_matches(block, pa.concat_tables(parts), 5).to_pandas()
+    meet = (buckets[:, None] == buckets).any(axis=2) & ~np.eye(80, dtype=bool)
+    similarities = (profiles @ profiles.T).where(meet)
+    for symbol, mark in zip(profiles.index, to_beat, strict=True):
+        best = similarities.loc[symbol].nlargest(5)
+        peers = found[(found.symbol == symbol) & (found.similarity >= (mark or -1))]
+        assert list(peers.peer_symbol[:5]) == list(best[best >= (mark or -1)].index)
+
+
 def test_with_few_symbols_all_others_are_peers(spark):
     profiles = random_profiles(4)
     assert recall_of(similar_movers(as_frame(spark, profiles)).toPandas(), profiles) == 1
