@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 CLIPPED_SCHEMA = """
@@ -108,15 +109,32 @@ def extend_bars(
         carried = [bars[max(offsets[-2], len(bars) - reach) :]]
 
 
+def _whole_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Give the symbols of rows that are sorted by ``symbol``, and each one's list of ``bar``.
+
+    A batch's last symbol waits for the next batch, where it may go on.
+    """
+    waiting = []
+    for batch in filter(len, batches):
+        rows = pa.concat_arrays([*waiting, batch.to_struct_array()])
+        runs = pc.run_end_encode(rows.field("symbol"))
+        starts = [0, *runs.run_ends[:-1].to_pylist()]
+        if len(starts) > 1:
+            yield runs.values[:-1], pa.ListArray.from_arrays(starts, rows.field("bar"))
+        waiting = [rows[starts[-1] :]]
+    for rows in waiting:
+        yield rows.field("symbol")[:1], pa.ListArray.from_arrays([0, len(rows)], rows.field("bar"))
+
+
 def replay_histories(
     batches: Iterable[pa.RecordBatch],
     dates_as_of: Mapping[dt.date, Sequence[dt.date]],
     statistics: Mapping[str, Statistic],
     lagged: Mapping[str, str],
 ) -> Iterator[pa.RecordBatch]:
-    """From each symbol's list of bar versions, extend the wanted bars as they stood on each day."""
-    for batch in batches:
-        versions, owners = _sorted_bars(batch["history"], "date")
+    """From bar versions sorted by symbol, extend the wanted bars as they stood on each day."""
+    for symbols, histories in _whole_histories(batches):
+        versions, owners = _sorted_bars(histories, "date")
         date, known_from, known_until = (
             np.asarray(versions.field(name)) for name in ("date", "known_from", "known_until")
         )
@@ -126,7 +144,7 @@ def replay_histories(
             if len(rows):
                 bars, owner = versions.filter(stands), owners[stands]
                 keys = {
-                    "symbol": batch["symbol"].take(owner[rows]),
+                    "symbol": symbols.take(owner[rows]),
                     "as_of": pa.repeat(as_of, len(rows)),
                 }
                 added = _added_fields(bars, owner, rows, statistics, lagged)

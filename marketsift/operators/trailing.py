@@ -82,11 +82,6 @@ def decayed_mean(column: str, decay: float) -> Statistic:
     return Statistic(partial(kernels.decayed_mean, decay=decay), (column,), ALL_EARLIER)
 
 
-def _histories(bars: DataFrame) -> DataFrame:
-    history = F.collect_list(F.struct(*bars.drop("symbol").columns))
-    return bars.groupBy("symbol").agg(history.alias("history"))
-
-
 def _added_types(
     bars: DataFrame, statistics: Mapping[str, Statistic], lagged: Mapping[str, str]
 ) -> dict[str, str]:
@@ -139,15 +134,20 @@ def as_they_stood(
 ) -> DataFrame:
     """Give for each day ``as_of`` its dates' ``with_trailing`` rows over the versions known then.
 
-    Each version is shuffled once, not once per day on which it stood.
+    Each version is shuffled once, not once per day on which it stood. Python holds one Arrow batch
+    of versions and the rest of one symbol's.
     """
     replay = partial(
         kernels.replay_histories, dates_as_of=dates_as_of, statistics=statistics, lagged=lagged
     )
     types = dict(versions.drop("symbol").dtypes) | _added_types(versions, statistics, lagged)
     schema = f"symbol string, as_of date, {_schema(types)}"
-    # Lists do not shrink when they are combined, so build each once, after the shuffle.
-    return _histories(versions.repartition("symbol")).mapInArrow(replay, schema)
+    return (
+        versions.repartition("symbol")
+        .sortWithinPartitions("symbol")
+        .select("symbol", F.struct(*versions.drop("symbol").columns).alias("bar"))
+        .mapInArrow(replay, schema)
+    )
 
 
 def at_last_bar(

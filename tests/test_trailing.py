@@ -166,3 +166,20 @@ def test_neither_batch_ends_nor_later_filters_hide_earlier_bars(spark, set_optio
     assert fetch(rows.where(F.col("date") == day(29)), "last", "mean", "all") == [
         (n + 28, n + 24, pytest.approx(n + 28 - 9 * (1 - 0.9**28))) for n in range(40)
     ]
+
+
+@pytest.mark.parametrize("batch_rows", [7, 50])
+def test_a_replay_holds_a_batch_of_versions_and_sees_whole_histories(spark, set_option, batch_rows):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    versions = many_histories(spark).withColumns(
+        {
+            "symbol": F.nullif("symbol", F.lit("S3")),
+            "known_from": F.col("date"),
+            "known_until": F.lit(None).cast("date"),
+        }
+    )
+    specs = bars_held(trailing.last(1)) | {"mean": trailing.mean("x", trailing.before(29))}
+    rows = trailing.as_they_stood(versions, specs, {}, {day(29): [day(29)]})
+    expected = [(n + 14, None if n == 3 else f"S{n}") for n in range(40)]
+    assert fetch(rows, "mean", "symbol") == expected
+    assert max(fetch(rows, "held")) <= batch_rows + 30
