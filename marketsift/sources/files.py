@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds a path, and the path in Hadoop's form."""
@@ -87,6 +89,23 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def read_in_splits(spark: SparkSession, path: str, schema: str, max_bytes: int) -> DataFrame:
+    """Read a Parquet dataset with about ``max_bytes`` per task at most, or one row group.
+
+    Spark takes the size of a split from the session that opened the table. A second session opens
+    it, so that the caller's options, and with them all other tables, stay as they are.
+    """
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_SIZE).lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit) <= max_bytes:
+        return spark.read.schema(schema).parquet(path)
+    opener = spark.newSession()
+    for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+        opener.conf.set(name, value)
+    opener.conf.set(_SPLIT_SIZE, max_bytes)
+    # A union belongs to the session of its first table.
+    return empty_table(spark, schema).union(opener.read.schema(schema).parquet(path))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet dataset, treating one that was never written as empty."""
     if not exists(spark, path):

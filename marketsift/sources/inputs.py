@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsift.sources import files
 from marketsift.sources.schemas import INPUT_TABLES
 
+# A task sorts the price rows that it reads to find each bar's newest version. In memory they take
+# over ten times their size in Parquet.
+PRICE_SPLIT_BYTES = 32 * 1024**2
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -25,7 +29,10 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
+        path, schema = self.path(table), INPUT_TABLES[table]
+        if table == "bronze_prices":
+            return files.read_in_splits(self.spark, path, schema, PRICE_SPLIT_BYTES)
+        return self.spark.read.schema(schema).parquet(path)
 
     def read_or_empty(self, table: str) -> DataFrame:
         """Read a table that may not have been delivered yet."""

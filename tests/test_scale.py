@@ -6,6 +6,7 @@ from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -196,6 +197,19 @@ def test_raw_rows_are_reduced_before_anything_is_shuffled_by_symbol(spark, sampl
     assert plan_of(all_signals.where("passed")).count("ArrowEvalPython") == 1
 
 
+def test_a_task_sorts_a_bounded_split_of_the_prices(spark, set_option, monkeypatch, tmp_path):
+    monkeypatch.setattr("marketsift.sources.inputs.PRICE_SPLIT_BYTES", 8_000, raising=False)
+    set_option("spark.sql.files.maxPartitionBytes", "1g")
+    rows = arrow_table("bronze_prices", [bar(f"S{n}", n % 9, float(n)) for n in range(2_000)])
+    pq.write_table(rows, tmp_path / "bronze_prices.parquet", row_group_size=100)
+    snapshots = Inputs(spark, str(tmp_path)).read("bronze_prices")
+    assert_same_rows(snapshots, rows)
+    assert max(fetch(snapshots.groupBy(F.spark_partition_id()).count(), "count")) <= 400
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    set_option("spark.sql.shuffle.partitions", "5")
+    assert snapshots.repartition("symbol").rdd.getNumPartitions() == 5
+
+
 def test_signals_of_a_bucketed_lake_need_no_shuffle(spark, lake, awkward_folder):
     inputs, bucketed = Inputs(spark, awkward_folder), replace(lake, n_buckets=3)
     silver.build_universe(inputs.read("bronze_universe"), bucketed)
