@@ -51,7 +51,9 @@ def in_fetch_order(members: DataFrame) -> DataFrame:
 
 def only_active(rows: DataFrame, universe: DataFrame) -> DataFrame:
     """Keep the rows of active symbols. A symbol listed twice does not double its rows."""
-    return rows.join(universe.where("is_active"), "symbol", "left_semi")
+    # Spark moves a semi-join ahead of the rows' aggregation if it expects a broadcast. Should it
+    # shuffle after all, every raw row of a symbol would meet in one task. An inner join stays put.
+    return rows.join(universe.where("is_active").select("symbol").distinct(), "symbol")
 
 
 def sector_name(column: str) -> Column:

@@ -96,7 +96,10 @@ def set_option(spark):
 
     yield set_for_test
     for name, value in originals.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

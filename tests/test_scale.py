@@ -23,10 +23,21 @@ from marketsift.operators.screen import price_history
 from marketsift.operators.signals import SCORE, signals_on
 from marketsift.operators.skew import salted_join, with_key_summary
 from marketsift.operators.spillover import spillover
+from marketsift.operators.universe import only_active
 from marketsift.plans import indicators, news, signals
 from marketsift.sources.inputs import Inputs
 from marketsift.sources.scratch import materialize
-from tests.builders import arrow_table, article, bar, day, fetch, frame, market_of, response
+from tests.builders import (
+    arrow_table,
+    article,
+    bar,
+    day,
+    fetch,
+    frame,
+    listing,
+    market_of,
+    response,
+)
 from tests.comparison import assert_same_rows, stated
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -38,6 +49,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_as_run(rows: DataFrame) -> str:
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
 def shuffle_keys(rows: DataFrame) -> list[str]:
     exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(rows))
     return sorted(re.sub(r"#\d+L?", "", keys) for keys in exchanges)
@@ -197,6 +213,28 @@ def test_raw_rows_are_reduced_before_anything_is_shuffled_by_symbol(spark, sampl
     assert plan_of(all_signals.where("passed")).count("ArrowEvalPython") == 1
 
 
+def test_raw_rows_are_reduced_first_when_a_broadcast_is_called_off(landing, set_option):
+    """The universe looks small enough to broadcast, until Spark has read it."""
+    set_option("spark.sql.autoBroadcastJoinThreshold", "10m")
+    set_option("spark.sql.adaptive.autoBroadcastJoinThreshold", "1")
+    inputs = landing.deliver(
+        bronze_prices=[bar("S0", number % 2, float(number)) for number in range(2_000)],
+        bronze_universe=[listing(f"S{number}") for number in range(200)],
+    )
+    market = Market.from_folder(inputs.spark, inputs.folder)
+    for rows in (market.returns(), market.signals()):
+        assert re.search(
+            r"Exchange hashpartitioning\(symbol#\d+, date.*\n.*partial_max", plan_as_run(rows)
+        )
+
+
+def test_active_rows_are_kept_once_and_as_they_are(spark):
+    listed = [("A", True), ("A", True), ("A", False), ("B", False), ("C", None), (None, True)]
+    universe = frame(spark, "symbol string, is_active boolean", listed)
+    rows = frame(spark, "symbol string, x int", [(symbol, 1) for symbol in [*"AABCD", None]])
+    assert fetch(only_active(rows, universe)) == [("A", 1), ("A", 1)]
+
+
 def test_a_task_sorts_a_bounded_split_of_the_prices(spark, set_option, monkeypatch, tmp_path):
     monkeypatch.setattr("marketsift.sources.inputs.PRICE_SPLIT_BYTES", 8_000, raising=False)
     set_option("spark.sql.files.maxPartitionBytes", "1g")
