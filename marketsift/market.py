@@ -67,7 +67,9 @@ class Market:
 
     def bars(self) -> DataFrame:
         """The bars of active symbols."""
-        return only_active(self.prices, self.universe)
+        # Histories need the shuffle by symbol anyway. A merge join would sort the bars by symbol
+        # alone, and its task would hold them a second time to sort them by date.
+        return only_active(self.prices, self.universe.hint("shuffle_hash"))
 
     def trading_days(self) -> list[dt.date]:
         """Fetch the dates on which any symbol, member or not, has a bar, oldest first."""

@@ -235,6 +235,13 @@ def test_active_rows_are_kept_once_and_as_they_are(spark):
     assert fetch(only_active(rows, universe)) == [("A", 1), ("A", 1)]
 
 
+def test_a_task_sorts_its_histories_only_once(spark, sample_folder):
+    market = Market.from_folder(spark, sample_folder)
+    for rows in (market.returns(), market.signals()):
+        last_stage = plan_of(rows).partition("Exchange")[0]
+        assert last_stage.count("Sort [") == 1
+
+
 def test_a_task_sorts_a_bounded_split_of_the_prices(spark, set_option, monkeypatch, tmp_path):
     monkeypatch.setattr("marketsift.sources.inputs.PRICE_SPLIT_BYTES", 8_000, raising=False)
     set_option("spark.sql.files.maxPartitionBytes", "1g")
