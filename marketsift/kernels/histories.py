@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 CLIPPED_SCHEMA = """
-    n_returns bigint, n_removed bigint, n_rounds int,
+    symbol string, n_returns bigint, n_removed bigint, n_rounds int,
     clean_mean double, clean_std double, raw_std double
 """
 
@@ -279,3 +279,9 @@ def clip_outliers(samples: pa.Array) -> pa.Array:
         [sizes, sizes - n_kept, n_passes, means, deviations, raw_deviations],
         ["n_returns", "n_removed", "n_rounds", "clean_mean", "clean_std", "raw_std"],
     )
+
+
+def clip_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From one value per ``bar``, sorted by symbol, give each symbol's ``clip_outliers`` row."""
+    for symbols, samples in _whole_histories(batches):
+        yield pa.record_batch({"symbol": symbols} | _fields(clip_outliers(samples)))

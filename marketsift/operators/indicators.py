@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsift.functions.numeric import reaches, simple_return, zscore
-from marketsift.kernels.histories import CLIPPED_SCHEMA, clip_outliers
+from marketsift.kernels.histories import CLIPPED_SCHEMA, clip_histories
 from marketsift.operators import trailing
 from marketsift.operators.features import baselines, previous
 from marketsift.settings import DEFAULTS, Settings
@@ -98,15 +98,13 @@ def clipped_baselines(returns: DataFrame) -> DataFrame:
     """Estimate each symbol's normal return and volatility by repeated three-sigma clipping.
 
     Every symbol needs its own number of passes, so they run inside the task that holds its
-    history rather than as one Spark job per pass.
+    history rather than as one Spark job per pass. Python holds one Arrow batch of returns and the
+    rest of one symbol's.
     """
-    clip = F.arrow_udf(clip_outliers, CLIPPED_SCHEMA)
-    histories = (
-        returns.where(F.isnotnull("ret_1d"))
-        .groupBy("symbol")
-        .agg(F.collect_list("ret_1d").alias("values"))
-    )
     return (
-        histories.select("symbol", clip("values").alias("baseline"))
-        .select("symbol", "baseline.*")
+        returns.where(F.isnotnull("ret_1d"))
+        .repartition("symbol")
+        .sortWithinPartitions("symbol")
+        .select("symbol", F.col("ret_1d").alias("bar"))
+        .mapInArrow(clip_histories, CLIPPED_SCHEMA)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketsift.kernels import histories as kernels
-from marketsift.operators import trailing
+from marketsift.operators import indicators, trailing
 from tests.builders import day, fetch, frame
 from tests.comparison import assert_same_rows
 
@@ -183,3 +183,19 @@ def test_a_replay_holds_a_batch_of_versions_and_sees_whole_histories(spark, set_
     expected = [(n + 14, None if n == 3 else f"S{n}") for n in range(40)]
     assert fetch(rows, "mean", "symbol") == expected
     assert max(fetch(rows, "held")) <= batch_rows + 30
+
+
+@pytest.mark.parametrize("batch_rows", [7, 50])
+def test_clipping_streams_plain_returns_and_sees_whole_histories(spark, set_option, batch_rows):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    returns = many_histories(spark).select(
+        F.nullif("symbol", F.lit("S3")).alias("symbol"),
+        F.when(F.col("date") == day(29), 1e6).when(F.col("date") > day(0), F.col("x"))
+        .alias("ret_1d"),
+    )
+    rows = indicators.clipped_baselines(returns)
+    assert fetch(rows, "clean_mean", "symbol", "n_returns", "n_removed", "n_rounds") == [
+        (n + 14.5, None if n == 3 else f"S{n}", 29, 1, 1) for n in range(40)
+    ]
+    assert indicators.clipped_baselines(returns.where(F.isnull("ret_1d"))).isEmpty()
+    assert "collect_list" not in rows._jdf.queryExecution().executedPlan().toString()
